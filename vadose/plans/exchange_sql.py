@@ -50,7 +50,9 @@ FROM daily_values WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude
 
 FEATURE_GAP_FILL_JOB = f"""
 WITH {_FEATURE_ENTRIES},
-steps AS (SELECT *, row_number() OVER (PARTITION BY path, row_no ORDER BY date) AS step FROM entries),
+steps AS (
+    SELECT *, row_number() OVER (PARTITION BY path, row_no ORDER BY date) AS step FROM entries WHERE date IS NOT NULL
+),
 anchored AS (
     SELECT *, max([step, value]) FILTER (value IS NOT NULL) OVER (PARTITION BY path, row_no ORDER BY step) AS a,
         min([step, value]) FILTER (value IS NOT NULL) OVER (PARTITION BY path, row_no ORDER BY step DESC) AS b
