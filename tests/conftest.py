@@ -1,5 +1,6 @@
 """One Spark session and the input tables for all tests."""
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from vadose.session import build_session
+from vadose.storage import write_text
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,21 @@ def awkward_folder(tables_folder, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(tables_folder, folder)
     return folder
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context in which a job is stopped just before it commits a load to a table whose path holds ``name``."""
+
+    @contextlib.contextmanager
+    def stopping(name: str) -> Iterator[None]:
+        def write_or_stop(location: str, text: str) -> None:
+            if f"{name}/commits" in location:
+                raise RuntimeError("stopped for the test")
+            write_text(location, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr("vadose.sinks.stored.write_text", write_or_stop)
+            yield
+
+    return stopping
