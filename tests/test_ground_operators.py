@@ -87,7 +87,7 @@ def test_roll_ups_use_the_sample_deviation(spark, crowded, like_a_cluster):
     groups = {"pair": [0.25, 0.5, None], "lone": [0.5], "empty": [None, None], "odd": [None, None, 1.0, 0.0, 0.5]}
     values = frame(spark, "site string, value double", [(site, value) for site, group in groups.items() for value in group])
     assert_same_rows(
-        sites.roll_up(values, ["site"], crowded=crowded),
+        sites.roll_up_crowded(values, ["site"]) if crowded else values.groupBy("site").agg(*sites.roll_ups("value")),
         [
             ("pair", 2, 0.375, 0.25, 0.5, 0.375, 0.125 * 2**0.5),
             ("lone", 1, 0.5, 0.5, 0.5, 0.5, None),
@@ -97,6 +97,14 @@ def test_roll_ups_use_the_sample_deviation(spark, crowded, like_a_cluster):
     )
 
 
+def test_a_crowded_site_gets_the_same_statistics(spark):
+    sensors = table(spark, "sensors", [{"sensor_key": key} for key in range(len(DAYS))])
+    observations = one_day_each(spark, [values for values, _ in DAYS])
+    ordinary, crowded = (sites.site_daily_statistics(sensors, observations, median_group_limit=limit) for limit in (99, 2))
+    assert ordinary.columns == crowded.columns
+    assert_same_rows(crowded, ordinary)
+
+
 @pytest.fixture
 def four_days(spark):
     """A sensor with daily means 0.25, none, -5 and 0.75, a silent one beside it, and a silent network."""

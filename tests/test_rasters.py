@@ -12,6 +12,7 @@ from tests.support import NAN, arrow_table, assert_same_rows, day, frame, table,
 from vadose.functions import backscatter
 from vadose.functions.spectral import INDICES, optical_variable
 from vadose.operators import optical, radar, scenes, terrain
+from vadose.operators.balancing import BROADCAST_LIMIT
 from vadose.operators.sampling import CellPicker
 from vadose.operators.sites import distinct_sites
 from vadose.operators.voids import fill_voids
@@ -67,9 +68,9 @@ def test_the_days_latest_unmasked_scene_wins_for_each_variable(spark, site, grid
     assert tuples(samples.select("variable", "value", "scene_id")) == [("B2", 2.0, -1), ("B3", 5.0, 0)]
 
 
-@pytest.mark.parametrize(("limit", "broadcasts"), [("1m", "Inner"), ("200b", "LeftSemi"), ("-1", None)])
+@pytest.mark.parametrize(("limit", "broadcasts"), [("1000", "Inner"), ("200", "LeftSemi"), ("10", None)])
 def test_cells_are_picked_alike_whatever_fits_a_broadcast(spark, set_option, limit, broadcasts):
-    set_option("spark.sql.autoBroadcastJoinThreshold", limit)
+    set_option(BROADCAST_LIMIT, limit)
     wanted = [(scene, 1, 2) for scene in range(30)]
     raster = frame(spark, "scene_id long, px long, py long", [(scene, 1, py) for scene in range(10, 40) for py in (2, 3)])
     picked = CellPicker(frame(spark, "scene_id long, px long, py long", wanted)).pick(raster)

@@ -15,7 +15,7 @@ from vadose.operators.ledger import work_items
 from vadose.operators.sensors import static_attributes
 from vadose.schemas import NETWORK, STATIC_ATTRIBUTES
 from vadose.sinks.exports import export_long_tables, export_wide_tables
-from vadose.sinks.files import mark_existing, raise_on_failure
+from vadose.sinks.files import pending_outputs, raise_on_failure
 from vadose.sinks.formats import file_format
 from vadose.sources.wide_csv import DAILY_TABLES
 from vadose.storage import materialize
@@ -55,9 +55,7 @@ def export_daily_tables(
 ) -> DataFrame:
     """Write the wide daily tables of loaded readings. Networks without observations get none."""
     statistics, chosen = check_statistics(statistics), file_format(format_name)
-    outputs = table_outputs(sensors, statistics)
-    if not overwrite:
-        outputs = mark_existing(outputs, root, chosen).where(~F.col("exists"))
+    outputs = pending_outputs(table_outputs(sensors, statistics), root, chosen, overwrite)
     daily = daily_statistics(observations, statistics)
     series = calendar_series(static_attributes(sensors), daily, *(f"sm_{name}" for name in statistics))
     observed = series.where(F.col("calendar_start").isNotNull())
@@ -69,12 +67,16 @@ def export_long_daily_tables(
     root: str,
     statistics: Iterable[str] = TABLE_STATISTICS,
     format_name: str = "parquet",
-    overwrite: bool = False,
+    overwrite: Iterable[str] = (),
 ) -> DataFrame:
-    """Write ``<root>/<statistic>/<continent>/<network>`` with a row per sensor and day, as ``LONG_TABLE_SCHEMA``."""
+    """Write ``<root>/<statistic>/<continent>/<network>`` with a row per sensor and day, as ``LONG_TABLE_SCHEMA``.
+
+    Outputs that exist are replaced for the statistics named in ``overwrite``, and otherwise kept.
+    """
     statistics, format_name = check_statistics(statistics), file_format(format_name).extension
     daily = materialize(daily_statistics(observations, statistics, keys=[*NETWORK, "sensor_key"]))
     values = [F.col(f"sm_{name}").alias(name) for name in statistics]
     rows = daily.unpivot([*NETWORK, "sensor_key", "date"], values, "statistic", "value")
     keys, order = ["statistic", *NETWORK], ["sensor_key", "date"]
-    return export_long_tables(rows.select(*keys, *order, "value"), root, keys, order, format_name, overwrite=overwrite)
+    is_replaced = F.col("statistic").isin(*overwrite)
+    return export_long_tables(rows.select(*keys, *order, "value"), root, keys, order, format_name, overwrite=is_replaced)

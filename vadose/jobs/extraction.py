@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vadose.functions.statistics import TABLE_STATISTICS, check_names, check_statistics
 from vadose.jobs.daily_tables import table_outputs, write_daily_tables
-from vadose.operators.balancing import lookup_table, spread
+from vadose.operators.balancing import large_table, lookup_table, spread
 from vadose.operators.calendars import calendar_series
 from vadose.operators.daily import daily_statistics
 from vadose.operators.ledger import FAILED, SKIPPED, STATUSES, SUCCESS, WORK_ITEM, finished_items
@@ -44,7 +44,7 @@ class ArchiveDays:
         """The daily statistics with each sensor's archive, file, station and position."""
         values = [name for name in self.daily.columns if name.startswith("sm_")]
         continent, network, *position = SITE
-        return self.daily.join(self.sensors, "sensor_key").select(
+        return large_table(self.daily).join(self.sensors, "sensor_key").select(
             *MEMBER, "date", continent, network, "station", *position, *values
         )
 

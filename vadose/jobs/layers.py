@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.names import is_variable
+from vadose.operators.balancing import lookup_table
 from vadose.operators.daily import daily_means, daily_statistics
 from vadose.operators.quality import SHORT_NAMES, sensor_profiles
 from vadose.operators.sensors import soil_moisture, static_attributes
-from vadose.schemas import LAND_CLASSES, NETWORK, SOIL_MOISTURE, SOIL_PROPERTIES, UNKNOWN
+from vadose.schemas import LAND_CLASSES, NETWORK, SITE, SOIL_MOISTURE, SOIL_PROPERTIES, UNKNOWN
 from vadose.sinks.exports import export_point_layer
 from vadose.sources.exported import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from vadose.storage import materialize
@@ -48,7 +49,8 @@ def write_daily_points(sensors: DataFrame, observations: DataFrame, folder: str,
 def write_long_csv(sensors: DataFrame, observations: DataFrame, path: str) -> DataFrame:
     """Write the unmasked daily mean of every soil-moisture sensor-day to a new CSV folder, and read it back."""
     means = daily_means(observations).where(F.col("reading_count") > 0)
-    rows = means.join(static_attributes(soil_moisture(sensors)), "sensor_key").select(
+    identities = static_attributes(soil_moisture(sensors).select("sensor_key", *SITE, "station"))
+    rows = means.join(lookup_table(identities), "sensor_key").select(
         *NETWORK, "sensor_id", "date", "station", F.col("raw_mean").alias("soil_moisture"), "latitude", "longitude"
     )
     rows.write.options(**CSV_WRITE_OPTIONS).csv(path)

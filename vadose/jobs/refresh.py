@@ -20,7 +20,7 @@ class CurrentReadings:
 
     def merge(self, observations: DataFrame, delivery: str) -> None:
         """Insert new keys and replace superseded rows. A later delivery wins even if it withdraws the value."""
-        self.table.merge(_winners(observations.withColumn("value", finite("value"))), _winners, delivery)
+        self.table.merge(observations.withColumn("value", finite("value")), _winners, delivery)
 
     def read(self) -> DataFrame:
         """The table as stored."""

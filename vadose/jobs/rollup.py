@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import first_known
 from vadose.functions.values import each_of, parse_decimal
-from vadose.operators.balancing import lookup_table
+from vadose.operators.balancing import large_table, lookup_table
 from vadose.operators.ranking import with_position
 from vadose.operators.series import packed_series
-from vadose.operators.sites import MEDIAN_GROUP_LIMIT, ROLL_UPS, roll_up
+from vadose.operators.sites import ROLL_UPS, has_crowded_site, roll_up_crowded, roll_ups
 from vadose.sinks.exports import export_wide_tables
-from vadose.sinks.files import mark_existing, raise_on_failure
+from vadose.sinks.files import pending_outputs, raise_on_failure
 from vadose.sinks.formats import file_format
 from vadose.sources.folders import list_files, table_path
-from vadose.sources.wide_csv import DAILY_TABLES, SITE_TABLES, records_in_folder, to_long
+from vadose.sources.wide_csv import DAILY_TABLES, SITE_TABLES, records_in_folder
 from vadose.storage import materialize, require_folder
 
 log = logging.getLogger(__name__)
 
-_TABLE = DAILY_TABLES.keys
-_POSITION = ["latitude", "longitude"]
+_POSITION = ["longitude", "latitude"]
+_SITE = [*_POSITION, "path"]
 _TEXT_COLUMNS = ("network", "station", "sensor_name", "geometry")
 
 
@@ -50,46 +50,61 @@ def roll_up_daily_tables(paths: DataFrame, records: DataFrame, output_root: str,
     """
     tables = paths.where(DAILY_TABLES.matches(F.col("path"))).select("path", *DAILY_TABLES.key_columns())
     outputs = tables.withColumn("roll_up", each_of(ROLL_UPS)).withColumn("output", F.concat_ws("/", *SITE_TABLES.segments()))
-    if not overwrite:
-        outputs = mark_existing(outputs, output_root, file_format("csv")).where(~F.col("exists"))
-    outputs = lookup_table(outputs)
-
-    rows = (
-        records.join(outputs, "path", "left_semi")
-        .where(F.size("labels") > len(DAILY_TABLES.leading))
-        .withColumns({name: parse_decimal(DAILY_TABLES.cell(name)) for name in _POSITION})
-        .where(has_position())
-    )
-    sites = with_position(_site_attributes(rows), _TABLE, ["longitude", "latitude"])
-    is_crowded = not sites.where(F.col("row_count") > MEDIAN_GROUP_LIMIT).isEmpty()
-    values = to_long(rows, DAILY_TABLES, *_POSITION).where(F.col("date").isNotNull())
-    site = [*_TABLE, *_POSITION]
-    site_days = roll_up(values, [*site, "date"], crowded=is_crowded)
-    series = materialize(sites.join(site_days.groupBy(*site).agg(packed_series(*ROLL_UPS).alias("series")), site, "left"))
+    outputs = lookup_table(pending_outputs(outputs, output_root, file_format("csv"), overwrite))
+
+    rows = materialize(_parsed_rows(records.join(outputs, "path", "left_semi"))).where(has_position())
+    sites = with_position(_site_attributes(rows), ["path"], _POSITION)
+    series = materialize(sites.join(large_table(_site_series(rows, has_crowded_site(sites))), _SITE, "left"))
 
     cells = F.coalesce(*(F.when(F.col("roll_up") == name, F.col(f"series.{name}")) for name in ROLL_UPS), F.array())
     labels = F.coalesce("series.date", F.array())
-    table_rows = series.join(outputs, _TABLE).withColumns({"labels": labels, "cells": cells})
+    table_rows = series.join(outputs, "path").withColumns({"labels": labels, "cells": cells})
     raise_on_failure(export_wide_tables(table_rows, output_root))
 
-    unusable = outputs.join(series, _TABLE, "left_anti").select("path").distinct()
+    unusable = outputs.select("path").subtract(sites.select("path"))
     count, example = unusable.agg(F.count("*"), F.min("path")).first()
     if count:
         log.warning("Skipped %d daily tables without readable rows, such as %s.", count, example)
-    located_days = series.select(*site, "attributes.station", F.inline("series"))
-    return SiteRollup(located_days.select(*site, "date", "station", *ROLL_UPS), unusable)
+    site = [*DAILY_TABLES.key_columns(), "latitude", "longitude"]
+    days = series.select(*site, "attributes.station", F.inline("series"))
+    return SiteRollup(days.select(*DAILY_TABLES.keys, "latitude", "longitude", "date", "station", *ROLL_UPS), unusable)
 
 
-def _site_attributes(rows: DataFrame) -> DataFrame:
-    """Each site's first non-missing cell, as written, in every column that isn't a date."""
+def _parsed_rows(records: DataFrame) -> DataFrame:
+    """Each row's position, its ``attributes`` as written or null where missing, and its dated ``values``."""
 
-    def first_cell(label: str) -> Column:
+    def known_cell(label: str) -> Column:
         cell = DAILY_TABLES.cell(label)
         is_known = cell.rlike(r"\S") if label in _TEXT_COLUMNS else parse_decimal(cell).isNotNull()
-        return first_known(F.when(is_known, cell), "row_no").alias(label)
+        return F.when(is_known, cell).alias(label)
+
+    dated = F.filter(DAILY_TABLES.dated_cells(), lambda entry: entry["date"].isNotNull())
+    values = F.transform(dated, lambda entry: F.struct(entry["date"], parse_decimal(entry["cell"]).alias("value")))
+    return records.where(F.size("labels") > len(DAILY_TABLES.leading)).select(
+        *(parse_decimal(DAILY_TABLES.cell(name)).alias(name) for name in _POSITION),
+        "path",
+        "row_no",
+        F.struct(*map(known_cell, DAILY_TABLES.leading)).alias("attributes"),
+        known_cell("geometry"),
+        values.alias("values"),
+    )
 
-    return rows.groupBy(*DAILY_TABLES.key_columns(), *_POSITION).agg(
-        F.count("*").alias("row_count"),
-        F.struct(*map(first_cell, DAILY_TABLES.leading)).alias("attributes"),
-        first_cell("geometry"),
+
+def _site_attributes(rows: DataFrame) -> DataFrame:
+    """Each site's first non-missing cell in every column that isn't a date."""
+    firsts = (first_known(F.col("attributes")[label], "row_no").alias(label) for label in DAILY_TABLES.leading)
+    return rows.groupBy(*_SITE).agg(
+        F.count("*").alias("sensor_count"),
+        F.struct(*firsts).alias("attributes"),
+        first_known("geometry", "row_no").alias("geometry"),
     )
+
+
+def _site_series(rows: DataFrame, is_crowded: bool) -> DataFrame:
+    """Each site's roll-ups in date order. Unless a site is crowded, one shuffle of whole rows serves both steps."""
+    site_day = [*_SITE, "date"]
+    if is_crowded:
+        days = roll_up_crowded(rows.select(*_SITE, F.inline("values")), site_day)
+    else:
+        days = rows.repartition(*_SITE).select(*_SITE, F.inline("values")).groupBy(*site_day).agg(*roll_ups("value"))
+    return days.groupBy(*_SITE).agg(packed_series(*ROLL_UPS).alias("series"))

@@ -1,14 +1,15 @@
 """Keep work evenly spread: fan out small inputs, and broadcast only what has been measured."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vadose.storage import materialize
 
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+# The session setting for the most bytes, as held in memory, that the library broadcasts.
+BROADCAST_LIMIT = "spark.vadose.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -22,19 +23,25 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    return int(number) * _BYTE_UNITS[unit]
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Measure ``rows`` against the ``BROADCAST_LIMIT``. Nothing fits where the session turns broadcasts off."""
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= int(settings.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def large_table(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which neither side may be broadcast.
+
+    Spark judges a derived table by the compressed files behind it, and readings compress some fifty times.
+    """
+    return rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -44,4 +51,4 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     shuffles, which is the only shape in which adaptive execution can split a hot key.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else large_table(rows)

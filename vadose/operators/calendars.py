@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.values import MOISTURE_RANGE, within
-from vadose.operators.balancing import lookup_table
+from vadose.operators.balancing import large_table, lookup_table
 from vadose.operators.daily import daily_means
 from vadose.operators.series import packed_series, padded_series
 from vadose.schemas import NETWORK
@@ -17,7 +17,7 @@ def with_calendar(sensors: DataFrame, daily: DataFrame, *summaries: Column) -> D
     Silent sensors stay, with null summaries. The calendar is null where the whole network is silent.
     """
     per_sensor = daily.groupBy("sensor_key").agg(F.min("date").alias("_first"), F.max("date").alias("_last"), *summaries)
-    summarised = materialize(sensors.join(per_sensor, "sensor_key", "left"))
+    summarised = materialize(sensors.join(large_table(per_sensor), "sensor_key", "left"))
     calendars = summarised.groupBy(*NETWORK).agg(
         F.min("_first").alias("calendar_start"), F.max("_last").alias("calendar_end")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import EARTH_RADIUS_KM, great_circle_km, unit_vector
-from vadose.operators.balancing import lookup_table
+from vadose.operators.balancing import large_table, lookup_table
 from vadose.operators.spatial import points_in_boxes
 from vadose.schemas import BOX, NETWORK, SITE
 from vadose.storage import materialize
@@ -30,7 +30,7 @@ def nearest_sites(sites: DataFrame, count: int = 3, within_km: float = 50.0) ->
     candidates = materialize(sites.select(*SITE, place_at_position.alias("place")).where(F.col("place") <= places))
 
     seeker, neighbour, distance = F.col("seeker"), F.col("neighbour"), F.col("distance_km")
-    points = candidates.select(F.struct(*SITE).alias("neighbour"), *_on_map())
+    points = large_table(candidates.select(F.struct(*SITE).alias("neighbour"), *_on_map()))
     ranking = Window.partitionBy("seeker").orderBy(F.floor(distance * _MILLIMETRES_PER_KM + 0.5), neighbour)
     rankings = (
         points_in_boxes(points, _search_boxes(_search_radii(candidates, count, within_km)), finest_level=_FINEST_LEVEL)

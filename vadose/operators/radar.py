@@ -38,7 +38,7 @@ def look_directions(
     factor = F.col("factor")
     blocks = (
         pixels.select(*PIXEL, finite("angle").alias("angle"))
-        .join(geometry, "scene_id")
+        .join(lookup_table(geometry), "scene_id")
         .distinct()
         .groupBy(
             "scene_id",

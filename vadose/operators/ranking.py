@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vadose.operators.balancing import lookup_table
 from vadose.storage import materialize
 
 
@@ -30,8 +31,8 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select("_group", "_range", (before - F.col("_first")).alias("_shift"), total.alias("group_size"))
     )
-    position = F.col("_serial") + F.col("_shift")
-    return ranges.join(offsets, ["_group", "_range"]).select(*rows.columns, position.alias("position"), "group_size")
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return ranges.join(lookup_table(offsets), ["_group", "_range"]).select(*rows.columns, position, "group_size")
 
 
 def ranked_quantile(value: str, fraction: float) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import cell_under
-from vadose.operators.balancing import fits_broadcast
+from vadose.operators.balancing import fits_broadcast, large_table
 from vadose.operators.scenes import acquisition_date
 from vadose.operators.spatial import points_in_boxes
 from vadose.schemas import BOX, PIXEL, SITE
@@ -48,7 +48,7 @@ class CellPicker:
         """The inner join of the raster's rows with the wanted cells."""
         if self._coordinates is not None:
             raster = raster.join(self._coordinates, self._keys[1:], "left_semi")
-        return raster.join(F.broadcast(self._wanted) if self._is_small else self._wanted, self._keys)
+        return raster.join(F.broadcast(self._wanted) if self._is_small else large_table(self._wanted), self._keys)
 
 
 def latest_per_day(samples: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
@@ -56,11 +56,15 @@ def latest_per_day(samples: DataFrame, variables: Mapping[str, Column]) -> DataF
 
     Scenes are never averaged. Ties go to the greatest ``scene_id``, and repeated rows change nothing.
     """
-    named = [value.alias(name) for name, value in variables.items()]
+    latest = [
+        F.max(F.when(F.col(name).isNotNull(), F.struct("acquired_at", "scene_id", F.col(name).alias("value")))).alias(name)
+        for name in variables
+    ]
     return (
-        samples.unpivot([*SITE, "acquired_at", "scene_id"], named, "variable", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy(*SITE, "variable", acquisition_date())
-        .agg(F.max(F.struct("acquired_at", "scene_id", "value")).alias("latest"))
+        samples.select(*SITE, "acquired_at", "scene_id", *(value.alias(name) for name, value in variables.items()))
+        .groupBy(*SITE, acquisition_date())
+        .agg(*latest)
+        .unpivot([*SITE, "date"], list(variables), "variable", "latest")
+        .where(F.col("latest").isNotNull())
         .select(*SITE, "variable", "date", "latest.value", "latest.scene_id")
     )

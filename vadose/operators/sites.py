@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import has_position
@@ -39,37 +39,46 @@ def network_boxes(sites: DataFrame) -> DataFrame:
     )
 
 
-def has_crowded_site(sensors: DataFrame, site: Sequence[str], limit: int = MEDIAN_GROUP_LIMIT) -> bool:
-    """Whether more than ``limit`` sensors share a site, as can happen at a placeholder position."""
-    return not sensors.groupBy(*site).count().where(F.col("count") > limit).isEmpty()
+def has_crowded_site(sites: DataFrame, limit: int = MEDIAN_GROUP_LIMIT) -> bool:
+    """Whether some site's ``sensor_count`` exceeds the limit, as can happen at a placeholder position."""
+    return not sites.where(F.col("sensor_count") > limit).isEmpty()
 
 
-def roll_up(values: DataFrame, keys: Sequence[str], *, crowded: bool = False) -> DataFrame:
-    """``sensor_count`` and the five ``ROLL_UPS`` of the column ``value``; the deviation is that of a sample.
+def roll_ups(value: str, median: Column | None = None) -> list[Column]:
+    """The aggregates ``sensor_count`` and ``ROLL_UPS`` of a column; the deviation is that of a sample."""
+    results = {name: statistic(name.removeprefix("agg_"), value, sample=True) for name in ROLL_UPS}
+    if median is not None:
+        results["agg_median"] = median
+    return [F.count(value).alias("sensor_count"), *(result.alias(name) for name, result in results.items())]
 
-    For ``crowded`` groups the median comes from a distributed sort, with the same result.
-    """
-    results = {name: statistic(name.removeprefix("agg_"), "value", sample=True) for name in ROLL_UPS}
-    if crowded:
-        flagged = values.select(*keys, "value", F.col("value").isNull().alias("is_missing"))
-        values = with_position(flagged, [*keys, "is_missing"], ["value"])
-        results["agg_median"] = ranked_quantile("value", 0.5)
-    named = [result.alias(name) for name, result in results.items()]
-    return values.groupBy(*keys).agg(F.count("value").alias("sensor_count"), *named)
+
+def roll_up_crowded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``roll_ups`` of ``value`` for groups too large for one task: the median comes from a distributed sort."""
+    flagged = values.select(*keys, "value", F.col("value").isNull().alias("is_missing"))
+    ranked = with_position(flagged, [*keys, "is_missing"], ["value"])
+    return ranked.groupBy(*keys).agg(*roll_ups("value", ranked_quantile("value", 0.5)))
 
 
 def site_daily_statistics(
-    sensors: DataFrame, observations: DataFrame, statistics: Iterable[str] = TABLE_STATISTICS
+    sensors: DataFrame,
+    observations: DataFrame,
+    statistics: Iterable[str] = TABLE_STATISTICS,
+    median_group_limit: int = MEDIAN_GROUP_LIMIT,
 ) -> DataFrame:
     """Each daily statistic of the sensors, rolled up five ways per site and day."""
     statistics = check_statistics(statistics)
     located = sensors.where(has_position()).select("sensor_key", *SITE)
-    values = (
-        daily_statistics(observations, statistics)
-        .join(located, "sensor_key")
-        .unpivot([*SITE, "date"], [F.col(f"sm_{name}").alias(name) for name in statistics], "statistic", "value")
-    )
-    return roll_up(values, [*SITE, "statistic", "date"], crowded=has_crowded_site(located, SITE))
+    days = daily_statistics(observations, statistics).join(located, "sensor_key")
+    days = days.select(*SITE, "date", *(F.col(f"sm_{name}").alias(name) for name in statistics))
+    keys = [*SITE, "statistic", "date"]
+    if has_crowded_site(site_attributes(sensors), median_group_limit):
+        return roll_up_crowded(days.unpivot([*SITE, "date"], list(statistics), "statistic", "value"), keys)
+
+    # The few sensors of a site-day lie in different tasks, so aggregating before the shuffle would only add work.
+    site_day = [*reversed(SITE), "date"]
+    rolled = F.array(*(F.struct(F.lit(name).alias("statistic"), *roll_ups(name)) for name in statistics))
+    site_days = days.repartition(*site_day).groupBy(*site_day).agg(rolled.alias("rolled"))
+    return site_days.select(*site_day, F.inline("rolled")).select(*keys, "sensor_count", *ROLL_UPS)
 
 
 def site_daily_means(sensor_days: DataFrame) -> DataFrame:

@@ -102,8 +102,7 @@ def export_partitioned(spark: SparkSession, folder: str, format_name: str = "par
     readings, root = soil_moisture(Tables(spark, folder).observations), new_work_folder(spark, "daily-tables")
     early, _ = split_deliveries(readings, cutoff)
     export_long_daily_tables(early, root, ["mean", "max"], format_name)
-    export_long_daily_tables(readings, root, ["mean"], format_name, overwrite=True)
-    export_long_daily_tables(readings, root, ["max"], format_name)
+    export_long_daily_tables(readings, root, ["mean", "max"], format_name, overwrite=["mean"])
     return read_exports(spark, root, format_name, LONG_TABLE_SCHEMA).groupBy("statistic", *NETWORK).agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),

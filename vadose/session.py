@@ -11,8 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stored tables have few partitions per task, so they can be written without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Readings compress to about two bytes a row, so even a file of a few megabytes is worth splitting.
+    # Readings compress to about two bytes a row, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,13 +6,13 @@ An *output* is named by its path below the root, without extension. Every export
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import point
 from vadose.functions.names import output_path
 from vadose.operators.balancing import lookup_table, task_count
-from vadose.sinks.files import mark_existing, raise_on_failure, write_files
+from vadose.sinks.files import pending_outputs, raise_on_failure, write_files
 from vadose.sinks.formats import FileFormat, file_format
 
 # An output continues in a further file after about this many cells: 100 to 200 MB of text.
@@ -39,20 +39,18 @@ def export_long_tables(
     order: Sequence[str],
     format_name: str = "csv",
     *,
-    overwrite: bool = False,
+    overwrite: bool | Column = False,
     cells_per_file: int = CELLS_PER_FILE,
 ) -> DataFrame:
     """Write one output ``<root>/<key>/.../<key>`` per value of ``keys``, with all columns and sorted by ``order``.
 
-    Outputs that exist are kept, or with ``overwrite`` replaced; no others are touched. ``order`` should identify a
-    row within its output. ``rows`` is read twice, so store it first if it is costly.
+    An output that exists is replaced only if ``overwrite``, which may be a condition on the keys, holds. ``order``
+    should identify a row within its output. ``rows`` is read twice, so store it first if it is costly.
     """
     chosen = file_format(format_name)
     file_count = F.ceil(F.count("*") * len(rows.columns) / cells_per_file)
     outputs = rows.groupBy(*keys).agg(file_count.alias("file_count")).withColumn("output", output_path(*keys))
-    if not overwrite:
-        outputs = mark_existing(outputs, root, chosen).where(~F.col("exists"))
-    parts = rows.join(lookup_table(outputs), list(keys)).select(
+    parts = rows.join(lookup_table(pending_outputs(outputs, root, chosen, overwrite)), list(keys)).select(
         "output",
         F.pmod(F.xxhash64(*order), "file_count").alias("part"),
         F.struct(*order).alias("position"),

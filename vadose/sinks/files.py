@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -50,6 +50,13 @@ def mark_existing(outputs: DataFrame, root: str, file_format: FileFormat) -> Dat
     return materialize(outputs.mapInArrow(look_up, StructType([*outputs.schema, StructField("exists", BooleanType())])))
 
 
+def pending_outputs(outputs: DataFrame, root: str, file_format: FileFormat, overwrite: bool | Column) -> DataFrame:
+    """The rows whose ``output`` doesn't exist yet, or for which ``overwrite`` holds."""
+    if overwrite is True:
+        return outputs
+    return mark_existing(outputs, root, file_format).where(~F.col("exists") | overwrite).drop("exists")
+
+
 def write_files(payload: DataFrame, root: str, file_format: FileFormat) -> DataFrame:
     """Write rendered rows, and return a receipt of ``output`` and ``error`` for each output.
 

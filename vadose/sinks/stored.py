@@ -7,7 +7,8 @@ load, so a load that is run again changes nothing. Files are never changed or re
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ class StoredTable:
         self.spark = spark
         self.root = qualify(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = (F.lit("all") if partition is None else partition).cast("string").alias(_PARTITION)
+        self._partition = (F.lit("all") if partition is None else partition).alias(_PARTITION)
 
     def loads(self) -> list[str]:
         """The names of the committed loads, oldest first."""
@@ -50,16 +51,19 @@ class StoredTable:
         """Whether the table holds no rows."""
         return not self._folders()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions."""
-        current = self._folders()
-        names = current if partitions is None else partitions
-        paths = [f"{self.root}/{folder}" for name in names for folder in current.get(name, [])]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._scan(chain.from_iterable(self._folders().values()))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which ``rows`` fall."""
+        return self._scan(chain.from_iterable(self._folders_touched_by(rows).values()))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which these rows fall."""
-        return [name for (name,) in rows.select(self._partition).distinct().collect()]
+    def read_written_by(self, load: str) -> DataFrame:
+        """The rows that a committed load wrote."""
+        number = self.loads().index(load)
+        before, after = (set(chain.from_iterable(self._folders(commits).values())) for commits in (number, number + 1))
+        return self._scan(after - before)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add rows, unless this load is committed already."""
@@ -69,16 +73,21 @@ class StoredTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
         """Upsert, unless this load is committed already. Only the partitions that ``changes`` fall into are rewritten.
 
-        ``changes`` hold one row per key. ``combine`` reduces their union with the stored rows to one row per key.
+        ``combine`` reduces the union of those partitions and the changes to the rows that are to be stored.
         """
-        if self.has(load):
-            return
-        if self.is_empty():
-            self._commit(changes, load, replaced=())
-            return
-        changes = materialize(changes.select(*self.schema.names))
-        touched = self.partitions_of(changes)
-        self._commit(combine(self.read(touched).unionByName(changes)), load, replaced=touched)
+        if not self.has(load):
+            touched = self._folders_touched_by(changes)
+            stored = self._scan(chain.from_iterable(touched.values()))
+            changes = changes.to(self.schema)
+            self._commit(combine(stored.unionByName(changes) if touched else changes), load, replaced=touched)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _folders_touched_by(self, rows: DataFrame) -> dict[str, list[str]]:
+        current = self._folders()
+        partitions = rows.select(self._partition).distinct().collect() if current else []
+        return {name: current[name] for name in current.keys() & {str(value) for (value,) in partitions}}
 
     def _commit(self, rows: DataFrame, load: str, replaced: Collection[str]) -> None:
         folder = f"data/{uuid.uuid4().hex}"
@@ -92,6 +101,7 @@ class StoredTable:
     def _commits(self) -> list[str]:
         return [name for name in list_names(f"{self.root}/commits") if name.endswith(".json")]
 
-    def _folders(self) -> dict[str, list[str]]:
-        commits = self._commits()
+    def _folders(self, commit_count: int | None = None) -> dict[str, list[str]]:
+        """The folders of each partition, now or after some number of commits."""
+        commits = self._commits()[:commit_count]
         return json.loads(read_text(f"{self.root}/commits/{commits[-1]}")) if commits else {}

@@ -27,8 +27,12 @@ _READING = (
 )
 
 
+def _untabbed(line: Column | str) -> Column:
+    return F.replace(line, F.lit("\t"), F.lit(" "))
+
+
 def _fields(line: Column | str) -> Column:
-    return F.regexp_extract_all(line, F.lit(r"[^ \t]++"), 0)
+    return F.array_remove(F.split(_untabbed(line), " "), "")
 
 
 def _header_field(name: str) -> Column:
@@ -68,7 +72,7 @@ def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
         .where((F.coalesce("first_line", F.lit(1)) == 1) | problem.isNull())
         .select(*MEMBER, "continent", "member_index", "variable_code", "problem", "first_line", F.posexplode(lines))
         .withColumns({"line_no": F.col("first_line") + F.col("pos"), "line": F.col("col")})
-        .where(problem.isNotNull() | ((F.btrim(line, F.lit(" \t")) != "") & ((F.col("line_no") > 1) | headers)))
+        .where(problem.isNotNull() | ((F.trim(_untabbed(line)) != "") & ((F.col("line_no") > 1) | headers)))
         .withColumn("fields", F.when(problem.isNull() & (F.col("line_no") > 1) & line.rlike(_READING), _fields(line)))
         .withColumns(
             {

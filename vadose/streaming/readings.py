@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vadose.functions.values import MOISTURE_RANGE, finite, is_measured
 from vadose.jobs.refresh import RunningDailyStatistics
+from vadose.operators.balancing import large_table
 from vadose.operators.daily import reading_date
 from vadose.operators.sensors import soil_moisture
 from vadose.schemas import NETWORK, TABLES
 from vadose.sinks.stored import StoredTable, by_bucket, by_period
-from vadose.storage import materialize, qualify
+from vadose.storage import qualify
 from vadose.streaming.runner import start_stream
 
 
@@ -74,7 +75,7 @@ class ReportingSessions:
         slots = batch.groupBy("sensor_key", slot).agg(
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("reading_count")
         )
-        self.table.merge(self._joined(slots), self._joined, str(number))
+        self.table.merge(slots, self._joined, str(number))
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         """Join the spans of a sensor that overlap or lie no more than the longest pause apart."""
@@ -98,7 +99,7 @@ class ScreenedReadings:
 
     _COUNTS = ("accepted_count", "repeat_count", "late_count")
     # Rows that agree in these are one reading, so a corrected value is a new one.
-    _READING = (*NETWORK, "sensor_key", "ts", "value")
+    _READING = ("sensor_key", "ts", "value", *NETWORK)
     _DETAILS = ("delivered_at", "variable", "quality_flag", "provider_flag")
 
     def __init__(self, spark: SparkSession, root: str, allowed_delay: datetime.timedelta = datetime.timedelta(days=7)):
@@ -118,15 +119,10 @@ class ScreenedReadings:
         return self._tallies.read().groupBy(*NETWORK, "date").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def _screen(self, batch: DataFrame, number: int) -> None:
-        load = str(number)
-        if self.accepted.has(load):
-            return
-        is_late = F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
-        fresh = materialize(self._unseen(batch.where(~is_late)))
+        load, is_late = str(number), F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
+        self.accepted.append(self._unseen(batch.where(~is_late)), load)
         self.late.append(batch.where(is_late), load)
-        self._tallies.append(self._tally(batch, is_late, fresh), load)
-        # Committed last, so that a replay of this batch finds the same readings to be new.
-        self.accepted.append(fresh, load)
+        self._tallies.append(self._tally(batch, is_late, self.accepted.read_written_by(load)), load)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """The first delivery of each reading that isn't stored yet."""
@@ -134,7 +130,7 @@ class ScreenedReadings:
         distinct = readings.agg(F.min(F.struct(*self._DETAILS)).alias("first")).select(*self._READING, "first.*")
         if self.accepted.is_empty():
             return distinct
-        stored = self.accepted.read(self.accepted.partitions_of(rows))
+        stored = large_table(self.accepted.read_partitions_of(rows))
         return distinct.join(stored, [distinct[name].eqNullSafe(stored[name]) for name in self._READING], "left_anti")
 
     @staticmethod
