@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.sample_archives import number, sensor_files, text_lines, unpack
-from tests.support import assert_same_rows
-from vadose.plans import downloads, updates
+from tests.support import assert_same_rows, duckdb_over
+from vadose.plans import downloads, exchange, updates
+from vadose.plans.exchange_sql import WIDE_CSV_TO_LONG
+from vadose.plans.shared_sql import GROUND_VIEWS
 from vadose.schemas import LAND_CLASSES, SOIL_PROPERTIES
 
 
@@ -69,6 +71,22 @@ def test_readings_load(spark, tables_folder, files):
     assert_same_rows(downloads.archive_readings_load(spark, tables_folder), expected)
 
 
+def test_every_line_that_is_no_reading_is_quarantined(spark, tables_folder, files):
+    quarantine = downloads.archive_quarantine(spark, tables_folder)
+    bad_lines = quarantine.where(quarantine.problem == "bad_line").select("archive", "file_path", "line_no")
+    assert_same_rows(bad_lines, [(file.archive, file.path, line_no) for file in files for line_no in file.bad_lines])
+
+
+def test_all_sources_of_daily_means_are_stacked(spark, tables_folder, daily_rows):
+    connection = duckdb_over(tables_folder)
+    loaded = f"WITH {GROUND_VIEWS} SELECT 'loaded', network, date, sm_mean FROM sensor_days"
+    exported = f"SELECT 'exported', network, date, value FROM ({WIDE_CSV_TO_LONG}) WHERE statistic = 'mean'"
+    expected = [("downloaded", row[4], row[2], row[8]) for row in daily_rows]
+    expected += connection.sql(loaded).fetchall() + connection.sql(exported).fetchall()
+    stacked = exchange.union_series(spark, tables_folder).select("source", "network", "date", "sm_mean")
+    assert_same_rows(stacked, [row for row in expected if None not in row])
+
+
 def test_sensor_metadata(spark, tables_folder, archives, files):
     def attributes(file) -> dict[str, str]:
         members, folder, depth = unpack(archives[file.archive]), posixpath.dirname(file.path), number(file.header[6])

@@ -1,5 +1,7 @@
 """Finding, unpacking and parsing archives. All file contents are made up, and some are damaged on purpose."""
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,22 @@ def test_damage_at_the_end_of_a_long_member_discards_all_of_it(spark):
     assert tuples(scan_members(archives).select("lines", F.col("error").isNotNull())) == [(None, True)]
 
 
+def test_no_damage_to_any_byte_stops_the_reader_or_yields_wrong_text(spark, tmp_path):
+    text = sensor_text("NET", "Hill", "2024/01/01 00:00 0.25 G M")
+    files = {}
+    for compression in (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2):
+        whole = zip_bytes({"N/a.stm": text}, compression)
+        for place, byte in enumerate(whole):
+            files[f"x/{compression}-{place}-cut.zip"] = whole[:place]
+            for flip in (1, 255):
+                files[f"x/{compression}-{place}-{flip}.zip"] = whole[:place] + bytes([byte ^ flip]) + whole[place + 1 :]
+    in_table = table(spark, "archives", [{"path": f"data/{path}", "content": data} for path, data in files.items()])
+    sources = (archives_in_table(in_table), archives_in_folder(spark, write_tree(tmp_path / "data", files)))
+    from_table, from_folder = (tuples(read_members(source, "").select("archive", "text")) for source in sources)
+    assert from_table == from_folder
+    assert {read for _, read in from_table} == {None, text.rstrip()}
+
+
 def test_lines_are_read_or_set_aside(spark):
     content = (
         b" EXP NET Hill 1e1 .5 x 0 0 P\xffrobe\r"

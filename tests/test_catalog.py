@@ -1,7 +1,6 @@
 """The coordinate rules and catalog reports on made-up files."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, table, tuples
 from vadose.operators import catalog

@@ -1,19 +1,24 @@
 """Sketches and models, checked against exact answers and held-out rows."""
 
+import itertools
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duckdb_over, frame, tuples
+from tests.support import assert_same_rows, day, duckdb_over, frame, tuples
+from vadose.jobs.retrieval import train_and_test
 from vadose.models.regimes import cluster_regimes
 from vadose.models.retrieval import RetrievalModel
 from vadose.operators.holdings import estimated_overview
 from vadose.plans import ground, reports, satellite
 from vadose.plans.satellite_sql import GROUND_SATELLITE_MATCHUPS, RASTER_VIEWS
 from vadose.plans.shared_sql import GROUND_VIEWS
+from vadose.schemas import SITE
 from vadose.sources.tables import Tables
 
-EXAMPLES = "vv double, vh double, ndvi double, soil_moisture double"
+EXAMPLES = "vv double, vh double, angle double, ndvi double, soil_moisture double"
 LEVELS = "sensor_key long, sm_mean double, sm_std double"
 
 
@@ -80,17 +85,33 @@ def test_retrieval_on_later_dates_is_as_good_as_a_line_on_vv(spark, tables_folde
 
 
 def test_a_saved_model_recovers_a_known_relation_and_stays_in_range(spark, tmp_path):
-    rows = [(-float(vv), -20.0, ndvi, 0.6 - 0.02 * vv - 0.1 * (ndvi or 0.5)) for vv in range(5, 20) for ndvi in (None, 0.2, 0.8)]
+    rows = [
+        (vv, vv - 7, angle, ndvi, 0.25 + 0.02 * vv + 0.01 * angle - 0.1 * (ndvi or 0.5))
+        for vv, angle, ndvi in itertools.product((-5.0, -10.0, -15.0), (30.0, 40.0), (None, 0.2, 0.8))
+    ] * 2000
     RetrievalModel.fit(frame(spark, EXAMPLES, rows)).save(spark, str(tmp_path / "model.json"))
     model = RetrievalModel.load(spark, str(tmp_path / "model.json"))
     assert model == RetrievalModel.fit(frame(spark, EXAMPLES, rows[::-1]).repartition(3))
-    unseen = frame(spark, EXAMPLES, [(-10.5, -20.0, 0.4, None), (90.0, -20.0, None, None), (None, -20.0, 0.4, None)])
-    assert [value for (value,) in tuples(unseen.select(model.prediction()))] == [None, pytest.approx(0.35, abs=0.005), 1.0]
+    unseen = [(-10.5, -17.5, None, 0.4, None), (90.0, 83.0, 35.0, None, None), (None, -20.0, 35.0, 0.4, None)]
+    estimates = tuples(frame(spark, EXAMPLES, unseen).select(model.prediction()))
+    assert [value for (value,) in estimates] == [None, pytest.approx(0.35, abs=0.002), 1.0]
+
+
+def test_later_labels_reach_no_prediction_and_without_earlier_ones_there_are_no_rows(spark, tmp_path):
+    def predictions(later_label: float, first_test_date: str) -> list[tuple]:
+        rows = [(-n, -20.0, None, None, n / 10 if n < 5 else later_label, day(f"2024-01-0{n}")) for n in range(1, 8)]
+        examples = frame(spark, f"{EXAMPLES}, date date", rows).withColumns(dict.fromkeys(SITE, F.lit(0)))
+        return tuples(train_and_test(examples, day(first_test_date), str(tmp_path)).select("predicted"))
+
+    assert predictions(0.1, "2024-01-05") == predictions(0.9, "2024-01-05")
+    errors = json.loads((tmp_path / "test_errors.json").read_text())
+    assert errors == pytest.approx({"example_count": 3, "bias": -0.3, "rmse": (0.29 / 3) ** 0.5})
+    assert predictions(0.1, "2024-01-01") == []
 
 
-@pytest.mark.parametrize("rows", [[(-10.0, -20.0, None, 0.25)], [(-10.0, -20.0, None, 0.125), (-10.0, -20.0, None, 0.375)]])
-def test_examples_that_say_nothing_give_their_mean(spark, rows):
-    examples = frame(spark, EXAMPLES, rows)
+@pytest.mark.parametrize("labels", [[0.25], [0.125, 0.375]])
+def test_examples_that_say_nothing_give_their_mean(spark, labels):
+    examples = frame(spark, EXAMPLES, [(-10.0, -20.0, None, None, label) for label in labels])
     assert_same_rows(examples.select(RetrievalModel.fit(examples).prediction()).distinct(), [(0.25,)])
     assert RetrievalModel.fit(examples.limit(0)) is None
 

@@ -117,6 +117,8 @@ def test_every_file_of_a_layer_is_geoparquet(spark, tmp_path):
     assert [b"geo" in pq.read_schema(path).metadata for path in tmp_path.iterdir()] == [True, True]
     points = {struct.pack("<BIdd", 1, 1, *position) for position in positions[:2]}
     assert set(pq.read_table(tmp_path)["geometry"].to_pylist()) == {*points, None}
+    with pytest.raises(FileExistsError):
+        export_point_layer(frame(spark, "longitude double, latitude double", []), str(tmp_path), "layer")
 
 
 def test_profile_columns_fit_ten_characters(spark, tmp_path):

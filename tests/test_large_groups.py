@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, table, tuples
+from tests.support import assert_same_rows, day, frame, table
 from vadose.operators.balancing import lookup_table
 from vadose.operators.clipping import sigma_clipped_statistics
 from vadose.operators.matchups import sensor_pair_fits

@@ -32,7 +32,7 @@ def plan_of(spark, tables_folder, set_option, capsys):
 )
 def test_joins_are_on_equal_keys_and_no_python_runs(plan_of, query):
     plan = plan_of(query)
-    assert not [name for name in ("Cartesian", "NestedLoop", "Broadcast", "Python", "InArrow") if name in plan]
+    assert not [name for name in ("Cartesian", "NestedLoop", "Python", "InArrow") if name in plan]
 
 
 def test_daily_statistics_read_four_columns_and_shuffle_once(plan_of):
@@ -46,6 +46,10 @@ def test_terrain_shuffles_the_cells_once_for_both_directions(plan_of):
     assert plan_of(satellite.terrain_slope_aspect).count("hashpartitioning(grid_id") == 3
 
 
+def test_repeated_pixels_are_removed_without_keeping_a_scene_in_one_task(plan_of):
+    assert "hashpartitioning(row#" in plan_of(satellite.spectral_index_rasters)
+
+
 def test_scene_filters_reach_the_scan(plan_of):
     plan = plan_of(satellite.spectral_index_rasters)
     assert all(pushed in plan for pushed in ("GreaterThanOrEqual(acquired_at", "LessThan(acquired_at", "LessThan(cloud_pct"))

@@ -45,8 +45,8 @@ def test_filling_by_days_agrees_with_numpy(spark, all_series):
 @few_examples
 @given(some_series)
 def test_pivot_and_unpivot_round_trip(spark, all_series):
-    rows = as_rows(all_series)
-    wide = series.pivot_dates(frame(spark, SERIES, rows), ["key"], "value", [START, *(date for _, date, _ in rows)])
+    rows = as_rows([*all_series, {0: 1.0}])
+    wide = series.pivot_dates(frame(spark, SERIES, rows), ["key"], "value")
     assert wide.columns[1:] == sorted(wide.columns[1:])
     assert tuples(series.unpivot_dates(wide, ["key"]).drop("label").dropna()) == tuples([row for row in rows if None not in row])
 

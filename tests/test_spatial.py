@@ -6,12 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, frame, table, tuples
 from vadose.operators.components import connected_components
 from vadose.operators.neighbours import nearest_sites
 from vadose.operators.proximity import proximity_groups
-from vadose.operators.spatial import overlapping_boxes, points_in_boxes
+from vadose.operators.spatial import aggregate_overlaps, overlapping_boxes, points_in_boxes
 
 BOXES = "{} int, min_lon double, min_lat double, max_lon double, max_lat double"
 
@@ -46,6 +47,14 @@ def test_boxes_of_any_size_meet_once(spark):
     assert tuples(pairs) == [(a[0], b[0]) for a, b in itertools.product(left, right) if overlap(a, b)]
 
 
+def test_bundled_boxes_add_up_like_single_ones(spark):
+    regions, boxes = random_boxes(5), [(n, *box[1:]) for n, box in enumerate(sum(map(random_boxes, range(20)), []))]
+    numbered = frame(spark, BOXES.format("total"), boxes).withColumn("least", F.col("total"))
+    found = aggregate_overlaps(frame(spark, BOXES.format("a"), regions), numbered, {"total": F.sum, "least": F.min})
+    touched = {region: [box[0] for box in boxes if overlap(region, box)] for region in regions}
+    assert tuples(found) == [(*region, sum(numbers), min(numbers)) for region, numbers in touched.items()]
+
+
 def distance_km(a: tuple, b: tuple) -> float:
     northward, eastward = (math.sin(math.radians(end - start) / 2) for start, end in zip(a, b))
     return 2 * 6371 * math.asin(math.sqrt(northward**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * eastward**2))

@@ -35,9 +35,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in (catalog, downloads, exchange, ground, reports, satellite, updates)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

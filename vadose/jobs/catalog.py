@@ -53,7 +53,7 @@ def report_unreadable(scanned: DataFrame) -> DataFrame:
 def build_catalog(members: DataFrame, output_folder: str, method: str = catalog.CASCADE) -> Catalog:
     """Write ``catalog.csv``, the point layer ``catalog.parquet``, ``rejects.parquet`` and ``report.json``.
 
-    Members without a ``member_id`` are numbered in the order of their archives.
+    The folder must not hold a catalog yet. Members without a ``member_id`` are numbered in the order of their archives.
     """
     searched = materialize(catalog.search(members, method))
     if "member_id" not in searched.columns:

@@ -1,31 +1,26 @@
 """Estimate surface soil moisture from radar backscatter and vegetation.
 
-Wet soil scatters more, roughly linearly in decibels, and vegetation shifts that line. The model is therefore a
-lightly regularised linear regression on VV, VH and NDVI. It is applied as a plain column expression, so scoring
-every pixel of every scene stays inside generated code.
+Wet soil scatters more, roughly linearly in decibels, and the viewing angle and vegetation shift that line. The model
+is therefore linear. It is fitted from the means and covariances that one aggregation gives, and applied as a column
+expression, so scoring every pixel of every scene stays inside generated code.
 """
 
 import json
 from dataclasses import asdict, dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.functions.geometry import cell_latitude, cell_longitude, clamp
-from vadose.functions.values import MOISTURE_RANGE, is_finite
-from vadose.operators.optical import ndvi_pixels
-from vadose.operators.scenes import acquisition_date
-from vadose.operators.series import join_most_recent
-from vadose.operators.terrain import slope_and_aspect
-from vadose.schemas import GRID_CELL, PIXEL
+from vadose.functions.backscatter import REFERENCE_ANGLE
+from vadose.functions.geometry import clamp
+from vadose.functions.values import MOISTURE_RANGE, finite
 from vadose.storage import qualify, read_text, write_text
 
-# NDVI older than this many days no longer describes the vegetation.
-NDVI_AGE_DAYS = 10
-# Beyond this slope, in degrees, backscatter follows the terrain more than the soil.
-STEEP_SLOPE = 15.0
+# With this many examples, the fit on all features and the plain line on VV are trusted equally. Examples from one
+# site resemble each other, so a few hundred don't pin the further weights down.
+EVEN_TRUST_EXAMPLES = 500
 # Coefficients are rounded, so that the order in which Spark adds numbers can't change a prediction.
 _DIGITS = 9
 
@@ -34,6 +29,7 @@ def _features() -> dict[str, Column]:
     return {
         "vv": F.col("vv"),
         "vh": F.col("vh"),
+        "angle": F.coalesce(finite("angle"), F.lit(REFERENCE_ANGLE)),
         "ndvi": F.coalesce("ndvi", F.lit(0.0)),
         "lacks_ndvi": F.col("ndvi").isNull().cast("double"),
     }
@@ -41,22 +37,26 @@ def _features() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class RetrievalModel:
-    """A fitted model over the columns ``vv``, ``vh`` and ``ndvi``, of which only the last may be null."""
+    """A fitted model over the columns ``vv``, ``vh``, ``angle`` and ``ndvi``, of which the last two may be null."""
 
     intercept: float
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, ridge: float = 1e-3) -> "RetrievalModel | None":
-        """Fit the model to the examples' ``soil_moisture``; there is none without examples."""
-        if examples.isEmpty():
-            return None
+    def fit(cls, examples: DataFrame) -> "RetrievalModel | None":
+        """Least squares on the examples' ``soil_moisture``, shrunk toward the line on VV. None without examples."""
         features = _features()
-        table = examples.select("soil_moisture", *(value.alias(name) for name, value in features.items()))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-        fitted = LinearRegression(labelCol="soil_moisture", regParam=ridge, solver="normal").fit(vectors)
-        weights = {name: round(float(weight), _DIGITS) for name, weight in zip(features, fitted.coefficients.toArray())}
-        return cls(round(fitted.intercept, _DIGITS), weights)
+        count, means, covariances = _moments(examples, [*features.values(), F.col("soil_moisture")])
+        if not count:
+            return None
+
+        def least_squares(used: int) -> np.ndarray:
+            weights = np.linalg.pinv(covariances[:used, :used], rcond=1e-10) @ covariances[:used, -1]
+            return np.pad(weights, (0, len(features) - used))
+
+        trust = count / (count + EVEN_TRUST_EXAMPLES)
+        weights = (trust * least_squares(len(features)) + (1 - trust) * least_squares(1)).round(_DIGITS)
+        return cls(round(float(means[-1] - weights @ means[:-1]), _DIGITS), dict(zip(features, weights.tolist())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RetrievalModel":
@@ -74,50 +74,19 @@ class RetrievalModel:
         return F.when(estimate.isNotNull(), clamp(estimate, *MOISTURE_RANGE))
 
 
+def _moments(rows: DataFrame, columns: list[Column]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and the means and covariance matrix of some columns."""
+    pairs = [F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)]
+    count, means, upper = rows.agg(F.count("*"), F.array(*map(F.avg, columns)), F.array(*pairs)).first()
+    covariances = np.empty((len(columns), len(columns)))
+    first, second = np.triu_indices(len(columns))
+    covariances[first, second] = covariances[second, first] = np.array(upper, float)
+    return count, np.array(means, float), covariances
+
+
 def prediction_errors(scored: DataFrame) -> DataFrame:
     """One row with ``example_count``, ``rmse`` and ``bias`` of ``predicted`` against ``observed``."""
     error = F.col("predicted") - F.col("observed")
-    return scored.agg(F.count("*").alias("example_count"), F.sqrt(F.avg(error**2)).alias("rmse"), F.avg(error).alias("bias"))
-
-
-def moisture_maps(
-    model: RetrievalModel | None,
-    radar_scenes: DataFrame,
-    radar_pixels: DataFrame,
-    optical_scenes: DataFrame,
-    optical_pixels: DataFrame,
-    grids: DataFrame,
-    dem: DataFrame,
-) -> DataFrame:
-    """``soil_moisture`` for every distinct radar pixel with both polarisations, placed on the map.
-
-    A pixel takes the most recent NDVI of its own cell. ``terrain`` says whether the ground is ``gentle``, as at
-    most stations, too ``steep`` to trust the estimate, or ``unknown``. Without a model the estimates are null.
-    """
-
-    def dated(scenes: DataFrame) -> DataFrame:
-        return scenes.select("scene_id", "grid_id", "acquired_at", acquisition_date())
-
-    vegetation = (
-        ndvi_pixels(optical_pixels)
-        .join(dated(optical_scenes), "scene_id")
-        .groupBy(*GRID_CELL, "date")
-        .agg(F.max(F.struct("acquired_at", "scene_id", "ndvi"))["ndvi"].alias("value"))
-    )
-    measured = radar_pixels.where(is_finite("vv") & is_finite("vh")).select(*PIXEL, "vv", "vh")
-    pixels = measured.join(dated(radar_scenes), "scene_id").distinct()
-    slope = F.col("slope")
-    return (
-        join_most_recent(pixels, vegetation, GRID_CELL, "ndvi", NDVI_AGE_DAYS)
-        .join(slope_and_aspect(dem, grids), list(GRID_CELL), "left")
-        .join(grids, "grid_id", "left")
-        .select(
-            *PIXEL,
-            "date",
-            cell_latitude().alias("latitude"),
-            cell_longitude().alias("longitude"),
-            "ndvi",
-            F.when(slope > STEEP_SLOPE, "steep").when(slope.isNotNull(), "gentle").otherwise("unknown").alias("terrain"),
-            (model.prediction() if model else F.lit(None).cast("double")).alias("soil_moisture"),
-        )
+    return scored.agg(
+        F.count("*").alias("example_count"), F.sqrt(F.avg(error**2)).alias("rmse"), F.avg(error).alias("bias")
     )

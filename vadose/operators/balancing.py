@@ -18,6 +18,14 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
 
 
+def distinct_evenly(rows: DataFrame) -> DataFrame:
+    """The distinct rows, spread by all their columns.
+
+    After a join, a plain ``distinct`` would keep the join's partitioning, and with it a hot key in one task.
+    """
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for a shuffle that adaptive execution must not merge."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from vadose.functions.values import MOISTURE_RANGE, within
 from vadose.operators.balancing import large_table, lookup_table
-from vadose.operators.daily import daily_means
-from vadose.operators.series import packed_series, padded_series
+from vadose.operators.daily import daily_means, daily_statistics
+from vadose.operators.series import date_axes, packed_series, padded_series
 from vadose.schemas import NETWORK
 from vadose.storage import materialize
 
@@ -54,6 +54,24 @@ def daily_calendar(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def daily_sums(sensors: DataFrame, observations: DataFrame, empty_sum_zero: bool = False) -> DataFrame:
+    """Each sensor's masked ``sm_sum`` on every day on which any sensor of its network has a row.
+
+    A day without values gives null, because 0 would read as dry soil. With ``empty_sum_zero`` it gives 0, as it
+    does in array libraries that hold a network's readings on one time axis.
+    """
+    daily = daily_statistics(observations, ["sum"])
+    values = ("reading_count", "sm_sum")
+    series = with_calendar(sensors.select("sensor_key", *NETWORK), daily, packed_series(*values).alias("series"))
+    axes = date_axes(series.select(*NETWORK, F.explode("series.date").alias("date")), NETWORK)
+    total = F.when(F.col("reading_count") > 0, F.col("sm_sum")).otherwise(0.0 if empty_sum_zero else None)
+    return (
+        series.join(lookup_table(axes), list(NETWORK))
+        .select("sensor_key", F.inline(padded_series(F.col("series"), F.col("dates"), *values)))
+        .select("sensor_key", "date", total.alias("sm_sum"))
+    )
+
+
 def data_gaps(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """Every maximal run of calendar days without a valid mean, found between the valid days without padding."""
     valid_dates = F.sort_array(F.collect_list(F.when(F.col("sm_mean").isNotNull(), F.col("date"))))

@@ -88,25 +88,22 @@ def station_daily_values(sensors: DataFrame, observations: DataFrame) -> DataFra
     Precipitation is summed over the day and the rest averaged. Only the latest plausible delivery of a reading
     counts, so that rain isn't added twice.
     """
+    # What is plausible depends on the sensor's variable. Working out all three cases lets the sensors be joined to
+    # sensor-days instead of to readings.
     variable, value = F.col("variable"), F.col("value")
-    sensors = sensors.where(variable.isin(*GROUND_VARIABLES))
-    kinds = sensors.select(
-        "sensor_key", (variable == SOIL_MOISTURE).alias("is_moisture"), (variable == PRECIPITATION).alias("is_rain")
-    )
-    is_plausible = (
-        F.when(F.col("is_moisture"), value.between(*MOISTURE_RANGE)).when(F.col("is_rain"), value >= 0).otherwise(True)
-    )
+    cases = {"moisture": value.between(*MOISTURE_RANGE), "rain": value >= 0, "other": F.lit(True)}
+    delivery = F.struct("delivered_at", "value")
     sensor_days = (
         observations.where(is_measured(value))
-        .join(kinds, "sensor_key")
-        .where(is_plausible)
-        .groupBy("sensor_key", "ts", "is_rain")
-        .agg(F.max(F.struct("delivered_at", "value"))["value"].alias("value"))
-        .groupBy("sensor_key", reading_date(), "is_rain")
-        .agg(F.when(F.col("is_rain"), F.sum(value)).otherwise(F.avg(value)).alias("value"))
+        .groupBy("sensor_key", "ts")
+        .agg(*(F.max(F.when(is_plausible, delivery))["value"].alias(case) for case, is_plausible in cases.items()))
+        .groupBy("sensor_key", reading_date())
+        .agg(F.avg("moisture").alias("moisture"), F.sum("rain").alias("rain"), F.avg("other").alias("other"))
     )
+    case_of = dict.fromkeys(GROUND_VARIABLES, "other") | {SOIL_MOISTURE: "moisture", PRECIPITATION: "rain"}
     return (
         sensor_days.join(sensors, "sensor_key")
         .groupBy(*NETWORK, "station", "date")
-        .agg(*(F.avg(F.when(variable == name, value)).alias(name) for name in GROUND_VARIABLES))
+        .agg(*(F.avg(F.when(variable == name, F.col(case))).alias(name) for name, case in case_of.items()))
+        .dropna(how="all", subset=GROUND_VARIABLES)
     )

@@ -1,5 +1,7 @@
 """Series set against each other: ground against satellite, and sensor against sensor."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ def surface_moisture(sensors: DataFrame, valid_days: DataFrame) -> DataFrame:
     return site_daily_means(valid_days.join(surface, "sensor_key")).drop("sensor_count")
 
 
-def with_backscatter(site_days: DataFrame, radar_samples: DataFrame) -> DataFrame:
-    """Add ``vv`` and ``vh`` of the same site and date, from rows of ``radar_features``."""
-    same_day = radar_samples.groupBy(*SITE, "date").agg(
-        *(F.max(F.when(F.col("variable") == name, F.col("value"))).alias(name.lower()) for name in POLARISATIONS)
+def with_same_day_samples(site_days: DataFrame, samples: DataFrame, variables: Iterable[str]) -> DataFrame:
+    """Add a column, in lower case, for each variable sampled at the same site on the same date."""
+    same_day = samples.groupBy(*SITE, "date").agg(
+        *(F.max(F.when(F.col("variable") == name, F.col("value"))).alias(name.lower()) for name in variables)
     )
     return site_days.join(same_day, [*SITE, "date"], "left")
 

@@ -30,10 +30,11 @@ def nearest_sites(sites: DataFrame, count: int = 3, within_km: float = 50.0) ->
     candidates = materialize(sites.select(*SITE, place_at_position.alias("place")).where(F.col("place") <= places))
 
     seeker, neighbour, distance = F.col("seeker"), F.col("neighbour"), F.col("distance_km")
-    points = large_table(candidates.select(F.struct(*SITE).alias("neighbour"), *_on_map()))
+    points = candidates.select(F.struct(*SITE).alias("neighbour"), *_on_map())
+    boxes = large_table(materialize(_search_boxes(_search_radii(candidates, count, within_km))))
     ranking = Window.partitionBy("seeker").orderBy(F.floor(distance * _MILLIMETRES_PER_KM + 0.5), neighbour)
     rankings = (
-        points_in_boxes(points, _search_boxes(_search_radii(candidates, count, within_km)), finest_level=_FINEST_LEVEL)
+        points_in_boxes(points, boxes, finest_level=_FINEST_LEVEL)
         .withColumn("distance_km", great_circle_km(*(side[name] for side in (seeker, neighbour) for name in _POSITION)))
         .where(distance <= F.least("radius_km", F.lit(within_km)))
         .withColumn("place", F.row_number().over(ranking))

@@ -15,11 +15,14 @@ from vadose.functions.statistics import check_names
 from vadose.functions.values import finite, is_finite
 from vadose.operators.balancing import lookup_table
 from vadose.operators.sampling import CellPicker, covering_scenes, latest_per_day
+from vadose.operators.scenes import pixels_of
 from vadose.operators.terrain import slope_and_aspect, slope_and_aspect_at
 from vadose.operators.tiles import with_differences
 from vadose.schemas import GRID_CELL, PIXEL, SITE
 
 POLARISATIONS = ("VV", "VH")
+# The bands as they are stored, under the names by which they can be sampled.
+PLAIN_VARIABLES = (*POLARISATIONS, "angle")
 UNCORRECTED_VARIABLES = ("VV_sigma0", "VH_sigma0", "VV_sigma0_dB", "VH_sigma0_dB")
 TERRAIN_CORRECTED_VARIABLES = (
     "local_incidence_angle", "VV_gamma0", "VH_gamma0", "VV_gamma0_norm", "VH_gamma0_norm", "VH_VV_ratio_norm_dB",
@@ -29,6 +32,11 @@ RADAR_VARIABLES = (*UNCORRECTED_VARIABLES, *TERRAIN_CORRECTED_VARIABLES)
 LOOK_DIRECTION_SCALE_M = 1000.0
 
 
+def _distinct_pixels(scenes: DataFrame, pixels: DataFrame, *bands: str) -> DataFrame:
+    """Some bands of the scenes' pixels, with missing values as null."""
+    return pixels_of(scenes, pixels.select(*PIXEL, *(finite(band).alias(band) for band in bands)))
+
+
 def look_directions(
     scenes: DataFrame, grids: DataFrame, pixels: DataFrame, scale_m: float = LOOK_DIRECTION_SCALE_M
 ) -> DataFrame:
@@ -37,9 +45,7 @@ def look_directions(
     geometry = scenes.join(grids, "grid_id").select("scene_id", "north", "cell_deg", cells_per_block.alias("factor"))
     factor = F.col("factor")
     blocks = (
-        pixels.select(*PIXEL, finite("angle").alias("angle"))
-        .join(lookup_table(geometry), "scene_id")
-        .distinct()
+        _distinct_pixels(lookup_table(geometry), pixels, "angle")
         .groupBy(
             "scene_id",
             "north",
@@ -55,21 +61,16 @@ def look_directions(
     )
 
 
-def _distinct_pixels(scenes: DataFrame, pixels: DataFrame, *bands: str) -> DataFrame:
-    """The scenes' pixels, once each, with the columns of ``scenes`` and with missing values as null."""
-    return pixels.select(*PIXEL, *(finite(band).alias(band) for band in bands)).join(scenes, "scene_id").distinct()
-
-
 def _with_incidence(pixels: DataFrame, terrain: DataFrame) -> DataFrame:
     cosine = backscatter.local_incidence_cosine(*map(F.col, ("angle", "look_direction", "slope", "aspect")))
     return pixels.join(terrain, list(GRID_CELL), "left").withColumn("incidence_cosine", cosine)
 
 
 def _formulas(reference_angle: float) -> dict[str, Column]:
-    """Every radar variable, over the columns ``vv``, ``vh`` and, where terrain matters, ``incidence_cosine``."""
+    """Every radar variable, over a pixel's bands and, where terrain matters, ``incidence_cosine``."""
     cosine = F.col("incidence_cosine")
     normalisation = backscatter.angle_normalisation(cosine, reference_angle)
-    formulas = {"local_incidence_angle": F.degrees(F.acos(cosine))}
+    formulas = {"angle": F.col("angle"), "local_incidence_angle": F.degrees(F.acos(cosine))}
     for name in POLARISATIONS:
         decibels = F.col(name.lower())
         formulas[name] = formulas[f"{name}_sigma0_dB"] = decibels
@@ -100,12 +101,12 @@ def radar_features(
     variables: Iterable[str] = RADAR_VARIABLES,
     reference_angle: float = REFERENCE_ANGLE,
 ) -> DataFrame:
-    """Radar variables, or plain ``VV`` and ``VH``, under each site: one value per site, variable and date.
+    """Radar variables, or the plain bands, under each site: one value per site, variable and date.
 
     Terrain is derived only at the sampled cells and look directions only for the sampled scenes. Neither is, and
     ``dem`` isn't needed, unless a terrain-corrected variable is asked for.
     """
-    variables = check_names(variables, (*POLARISATIONS, *RADAR_VARIABLES), "radar variable")
+    variables = check_names(variables, (*PLAIN_VARIABLES, *RADAR_VARIABLES), "radar variable")
     needs_terrain = not set(variables).isdisjoint(TERRAIN_CORRECTED_VARIABLES)
     if needs_terrain and dem is None:
         raise ValueError("Terrain-corrected radar variables need an elevation model.")

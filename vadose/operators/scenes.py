@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import METRES_PER_DEGREE, local_distance_m, longitude_reach
 from vadose.functions.spectral import is_clear
 from vadose.functions.values import is_finite
+from vadose.operators.balancing import distinct_evenly
 from vadose.operators.sites import network_boxes
-from vadose.operators.spatial import overlapping_boxes, points_in_boxes
-from vadose.schemas import BOX, NETWORK, OPTICAL_BANDS, PIXEL
+from vadose.operators.spatial import aggregate_overlaps, points_in_boxes
+from vadose.schemas import BOX, OPTICAL_BANDS, PIXEL
 
 OPTICAL, RADAR = "optical", "radar"
 # Optical scenes with this much cloud, in percent, or more are left out.
@@ -74,6 +75,11 @@ def radar_of_pass(scenes: DataFrame, orbit_pass: str = "DESCENDING", resolution_
     return wide_swath_radar(scenes).where((F.col("orbit_pass") == orbit_pass) & (F.col("resolution_m") == resolution_m))
 
 
+def pixels_of(scenes: DataFrame, pixels: DataFrame) -> DataFrame:
+    """The pixels of some scenes, each once, with the columns of both. Choose the needed columns first."""
+    return distinct_evenly(pixels.join(scenes, "scene_id"))
+
+
 def scenes_near(sites: DataFrame, scenes: DataFrame, buffer_m: float = SITE_BUFFER_M) -> DataFrame:
     """Each site with every scene whose footprint comes within ``buffer_m`` of it, and ``distance_m``."""
     west, south, east, north = map(F.col, BOX)
@@ -96,16 +102,14 @@ def scenes_near(sites: DataFrame, scenes: DataFrame, buffer_m: float = SITE_BUFF
 def scenes_per_network(sites: DataFrame, scenes: DataFrame) -> DataFrame:
     """Each network's bounding box, the number of scenes that touch it, and the earliest of them."""
     boxes = network_boxes(sites)
-    # A satellite revisits the same footprints, so those are matched once and not once per scene.
-    footprints = scenes.groupBy(*BOX).agg(
-        F.count("*").alias("scene_count"), F.min(F.struct("acquired_at", "scene_id")).alias("first")
-    )
-    matches = overlapping_boxes(boxes, footprints).groupBy(*NETWORK).agg(
-        F.sum("scene_count").alias("scene_count"),
-        F.min("first")["scene_id"].alias("first_scene_id"),
-        F.min("first")["acquired_at"].cast("date").alias("first_date"),
+    tallies = scenes.select(*BOX, F.lit(1).alias("scene_count"), F.struct("acquired_at", "scene_id").alias("first"))
+    touching = aggregate_overlaps(boxes, tallies, {"scene_count": F.sum, "first": F.min})
+    return boxes.join(touching, boxes.columns, "left").select(
+        *boxes.columns,
+        F.coalesce("scene_count", F.lit(0)).alias("scene_count"),
+        F.col("first.scene_id").alias("first_scene_id"),
+        F.col("first.acquired_at").cast("date").alias("first_date"),
     )
-    return boxes.join(matches, list(NETWORK), "left").fillna({"scene_count": 0})
 
 
 def audit_scenes(scenes: DataFrame, grids: DataFrame, optical_pixels: DataFrame, radar_pixels: DataFrame) -> DataFrame:

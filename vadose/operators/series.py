@@ -4,7 +4,6 @@ A series has at most one entry per date, so its length is bounded by the calenda
 lie behind it. That is what makes it safe to hold one series in an array or a window.
 """
 
-import datetime
 from collections.abc import Sequence
 from functools import reduce
 
@@ -49,11 +48,9 @@ def union_series(*tables: DataFrame) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
-def pivot_dates(rows: DataFrame, keys: Sequence[str], value: str, dates: Sequence[datetime.date]) -> DataFrame:
-    """One ``yyyy-MM-dd`` column for each of ``dates``, ascending, from at most one row per key and date."""
-    labels = [date.isoformat() for date in sorted(set(dates))]
-    labelled = rows.withColumn("label", F.col("date").cast("string"))
-    return labelled.groupBy(*keys).pivot("label", labels).agg(F.max(value))
+def pivot_dates(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One ``yyyy-MM-dd`` column per date, ascending, from at most one row per key and date. Reads ``rows`` twice."""
+    return rows.withColumn("label", F.col("date").cast("string")).groupBy(*keys).pivot("label").agg(F.max(value))
 
 
 def unpivot_dates(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

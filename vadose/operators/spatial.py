@@ -5,11 +5,14 @@ The cells of level n are 4**n degrees wide. A box is filed at the finest level a
 ``min_lon``, ``min_lat``, ``max_lon`` and ``max_lat``; their edges count as inside, and longitudes don't wrap.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import clamp
 from vadose.schemas import BOX
+from vadose.storage import materialize
 
 # Cells of about 7 km, a little smaller than the smallest usual scene footprint.
 FINEST_LEVEL = -2
@@ -35,20 +38,32 @@ def _in_touched_cells(boxes: DataFrame, box: Column) -> DataFrame:
     return boxes.withColumn("_column", F.explode(columns)).withColumn("_row", F.explode(rows))
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (
+        (a["min_lon"] <= b["max_lon"])
+        & (b["min_lon"] <= a["max_lon"])
+        & (a["min_lat"] <= b["max_lat"])
+        & (b["min_lat"] <= a["max_lat"])
+    )
+
+
 def points_in_boxes(
     points: DataFrame, boxes: DataFrame, box: Column | None = None, finest_level: int = FINEST_LEVEL
 ) -> DataFrame:
     """Each row of ``points`` (``longitude``, ``latitude``) with each row of ``boxes`` whose box holds it.
 
-    ``box`` is a struct of the four edges, if they aren't simply the columns of ``boxes``.
+    ``box`` is a struct of the four edges, if they aren't simply the columns of ``boxes``. ``boxes`` is read twice.
     """
     edges, longitude, latitude = F.col("_box"), F.col("longitude"), F.col("latitude")
-    filed = boxes.withColumn("_box", F.struct(*BOX) if box is None else box)
-    filed = _in_touched_cells(filed.withColumn("_level", _own_level(edges, finest_level)), edges)
-    levels = F.explode(F.sequence(F.lit(finest_level), F.lit(COARSEST_LEVEL)))
-    probes = points.withColumn("_level", levels).withColumns({"_column": _index(longitude), "_row": _index(latitude)})
+    levelled = boxes.withColumn("_box", F.struct(*BOX) if box is None else box)
+    levelled = levelled.withColumn("_level", _own_level(edges, finest_level))
+    # At most one row per level. Without it, all points would crowd into the few cells of unused coarse levels.
+    used_levels = F.broadcast(levelled.select("_level").distinct())
     return (
-        probes.join(filed, _CELL)
+        points.withColumn("_level", F.explode(F.sequence(F.lit(finest_level), F.lit(COARSEST_LEVEL))))
+        .join(used_levels, "_level", "left_semi")
+        .withColumns({"_column": _index(longitude), "_row": _index(latitude)})
+        .join(_in_touched_cells(levelled, edges), _CELL)
         .where(longitude.between(edges["min_lon"], edges["max_lon"]))
         .where(latitude.between(edges["min_lat"], edges["max_lat"]))
         .drop("_box", *_CELL)
@@ -76,11 +91,44 @@ def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
 
     a, b = F.col("_left"), F.col("_right")
     west, south = (F.greatest(a[edge], b[edge]) for edge in ("min_lon", "min_lat"))
-    east, north = (F.least(a[edge], b[edge]) for edge in ("max_lon", "max_lat"))
     return (
         filed(left, "_left", True)
         .join(filed(right, "_right", False), [*_CELL, "_left_is_larger"])
-        .where((west <= east) & (south <= north))
+        .where(_overlap(a, b))
         .where((_index(west) == F.col("_column")) & (_index(south) == F.col("_row")))
         .drop("_left", "_right", "_left_is_larger", *_CELL)
     )
+
+
+def aggregate_overlaps(
+    regions: DataFrame, boxes: DataFrame, aggregates: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """Aggregate columns of the ``boxes`` that each region overlaps, for the distinct regions that overlap any.
+
+    An aggregate must also apply to its own results, as sum and minimum do. Nearby boxes of like size are bundled,
+    and a region takes a bundle as a whole if it overlaps all of its boxes. A large region therefore meets single
+    boxes only along its border.
+    """
+    totals = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+
+    def edges(low: Callable[[str], Column], high: Callable[[str], Column]) -> list[Column]:
+        return [(low if name.startswith("min") else high)(name).alias(name) for name in BOX]
+
+    bundle = F.struct("_level", _index(F.col("min_lon")).alias("column"), _index(F.col("min_lat")).alias("row"))
+    members = boxes.withColumn("_level", _own_level(F.struct(*BOX), FINEST_LEVEL)).withColumn("_bundle", bundle)
+    # Whatever overlaps the innermost edges of a bundle overlaps each of its boxes.
+    bundles = members.groupBy("_bundle").agg(
+        *edges(F.min, F.max), F.struct(*edges(F.max, F.min)).alias("_innermost"), *totals
+    )
+    region = F.col("_region")
+    met = materialize(overlapping_boxes(regions.select(F.struct("*").alias("_region"), *BOX), bundles))
+    is_whole = _overlap(region, F.col("_innermost"))
+    singles = met.where(~is_whole).select(region, "_bundle").join(members, "_bundle")
+    return (
+        singles.where(_overlap(region, F.struct(*BOX)))
+        .select(region, *aggregates)
+        .unionByName(met.where(is_whole).select(region, *aggregates))
+        .groupBy(region)
+        .agg(*totals)
+        .select("_region.*", *aggregates)
+    )

@@ -74,6 +74,13 @@ def simple_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_catalog(spark, folder, new_work_folder(spark, "catalog"), catalog.SIMPLE).sensors
 
 
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that the catalog job sets aside for lack of coordinates, as read back from its output."""
+    output = new_work_folder(spark, "catalog")
+    schema = run_catalog(spark, folder, output).rejects.schema
+    return spark.read.schema(schema).option("pathGlobFilter", "rejects*.parquet").parquet(output)
+
+
 def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Both catalog methods compared by their counts and ranges, before and after cleaning."""
     return catalog.compare_methods(_members(spark, folder))

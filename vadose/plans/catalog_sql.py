@@ -143,6 +143,12 @@ SELECT member_id, latitude, longitude, coordinate_source, if(latitude IS NULL, '
 FROM identified LEFT JOIN by_cascade USING (member_id)
 """
 
+EXPORT_REJECTS = f"""
+WITH {_VIEWS}
+SELECT archive, file_path, 'no_coordinates_found' AS issue, lines[1:10] AS first_lines
+FROM members SEMI JOIN identified USING (member_id) ANTI JOIN by_cascade USING (member_id)
+"""
+
 _STAGE_SUMMARIES = " UNION ALL ".join(
     f"""SELECT '{method}' AS method, '{stage}' AS stage, count(*) AS sensor_count,
         count(DISTINCT station_id) AS station_count, count(DISTINCT network_id) AS network_count,

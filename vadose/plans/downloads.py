@@ -17,6 +17,12 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives_in_table(Tables(spark, folder).archives)
 
 
+def _loaded_store(spark: SparkSession, folder: str) -> ReadingStore:
+    store = ReadingStore(spark, new_work_folder(spark, "readings"))
+    store.load(_archives(spark, folder))
+    return store
+
+
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Which archives open, and what they hold."""
     return inventory(_archives(spark, folder))
@@ -30,9 +36,12 @@ def archive_member_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_readings_load(spark: SparkSession, folder: str) -> DataFrame:
     """All readings in the archives, parsed and stored, with bad lines, members and archives set aside."""
-    store = ReadingStore(spark, new_work_folder(spark, "readings"))
-    store.load(_archives(spark, folder))
-    return store.readings()
+    return _loaded_store(spark, folder).readings()
+
+
+def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the archives sets aside, and why: bad lines, bad headers, and damaged members and archives."""
+    return _loaded_store(spark, folder).quarantine()
 
 
 def archive_sensor_metadata(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from vadose.functions.names import from_path_segment
 from vadose.jobs.daily_tables import LONG_TABLE_SCHEMA, export_daily_tables, export_long_daily_tables
+from vadose.jobs.extraction import read_archive_days
+from vadose.jobs.features import read_station_lists
 from vadose.jobs.layers import write_daily_points, write_long_csv, write_sensor_profiles
-from vadose.jobs.rollup import roll_up_daily_tables
+from vadose.jobs.refresh import split_deliveries
+from vadose.jobs.rollup import SiteRollup, roll_up_daily_tables
+from vadose.operators import series
+from vadose.operators.daily import valid_daily_means
 from vadose.operators.sensors import soil_moisture
-from vadose.operators.series import fill_gaps
-from vadose.plans.updates import split_deliveries
-from vadose.schemas import NETWORK, STATIC_ATTRIBUTES
+from vadose.schemas import NETWORK, SITE, STATIC_ATTRIBUTES
 from vadose.sinks.exports import export_point_layer
 from vadose.sources import wide_csv
+from vadose.sources.archives import archives_in_table
 from vadose.sources.exported import read_exports, read_features
 from vadose.sources.tables import Tables
 from vadose.sources.wide_csv import DAILY_TABLES, FEATURE_TABLES
@@ -23,6 +27,11 @@ def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return wide_csv.below_root(Tables(spark, folder).csv_files)
 
 
+def _roll_up(spark: SparkSession, folder: str, root: str) -> SiteRollup:
+    files = _csv_files(spark, folder)
+    return roll_up_daily_tables(files, wide_csv.records_in_table(files, DAILY_TABLES), root)
+
+
 def _export_daily_means(spark: SparkSession, folder: str, format_name: str) -> str:
     tables, root = Tables(spark, folder), new_work_folder(spark, "daily-tables")
     export_daily_tables(soil_moisture(tables.sensors), tables.observations, root, ["mean"], format_name)
@@ -41,16 +50,34 @@ def wide_csv_to_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the site tables of all wide daily tables, and return their five roll-ups per location and date."""
-    files = _csv_files(spark, folder)
-    records = wide_csv.records_in_table(files, DAILY_TABLES)
-    return roll_up_daily_tables(files, records, new_work_folder(spark, "site-tables")).site_days
+    return _roll_up(spark, folder, new_work_folder(spark, "site-tables")).site_days
+
+
+def station_list_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The station list that satellite extraction reads from the site tables of the roll-up."""
+    root = new_work_folder(spark, "site-tables")
+    _roll_up(spark, folder, root)
+    return read_station_lists(spark, root)
+
+
+def union_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily mean known of any sensor, whether from loaded readings, new downloads or earlier exports."""
+    tables, columns = Tables(spark, folder), [*SITE, "station", "date", "sm_mean"]
+    loaded = valid_daily_means(tables.observations).join(soil_moisture(tables.sensors), "sensor_key")
+    downloaded = read_archive_days(archives_in_table(tables.archives), ["mean"]).located()
+    exported = wide_csv_to_long(spark, folder).where(F.col("statistic") == "mean").withColumnRenamed("value", "sm_mean")
+    return series.union_series(
+        loaded.select(F.lit("loaded").alias("source"), *columns, "sensor_key"),
+        downloaded.select(F.lit("downloaded").alias("source"), *columns, "archive", "file_path"),
+        exported.select(F.lit("exported").alias("source"), *columns, "row_no"),
+    ).dropna(subset=["date", "sm_mean"])
 
 
 def feature_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored satellite feature tables in long form, with the gaps in each site's series interpolated."""
     values = wide_csv.feature_values(wide_csv.records_in_table(_csv_files(spark, folder), FEATURE_TABLES))
     row = [*FEATURE_TABLES.keys, "row_no"]
-    return fill_gaps(values, row).select(*row, "date", "station", "value", "filled")
+    return series.fill_gaps(values, row).select(*row, "date", "station", "value", "filled")
 
 
 def export_wide_csv(spark: SparkSession, folder: str) -> DataFrame:

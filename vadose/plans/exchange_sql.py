@@ -48,6 +48,15 @@ SELECT continent, statistic, network, latitude, longitude, date,
 FROM daily_values WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
 """
 
+STATION_LIST_SCAN = f"""
+WITH {_DAILY_ENTRIES}
+SELECT continent, network, {decimal("trim(cells[6])")} AS latitude, {decimal("trim(cells[7])")} AS longitude,
+    coalesce(arg_min(cells[4], row_no) FILTER (trim(cells[4]) <> ''), '') AS station
+FROM records
+WHERE statistic = 'mean' AND row_no >= 0 AND path IN (SELECT path FROM header_labels WHERE width > 14)
+GROUP BY 1, 2, 3, 4 HAVING latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
 FEATURE_GAP_FILL_JOB = f"""
 WITH {_FEATURE_ENTRIES},
 steps AS (

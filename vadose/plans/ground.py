@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from vadose.functions.statistics import STATISTICS
 from vadose.models.regimes import cluster_regimes
-from vadose.operators import calendars, climatology, clipping, daily, matchups, neighbours, proximity, sensors, sites
+from vadose.operators import (
+    calendars,
+    climatology,
+    clipping,
+    daily,
+    matchups,
+    neighbours,
+    proximity,
+    sensors,
+    series,
+    sites,
+)
 from vadose.operators.quality import sensor_levels
 from vadose.operators.sensors import soil_moisture
 from vadose.sources.tables import Tables
+from vadose.storage import materialize
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +72,17 @@ def daily_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return calendars.daily_calendar(_sensors(spark, folder), Tables(spark, folder).observations)
 
 
+def daily_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sums on each network's shared days, with 0 for a sensor without values, as array libraries give them."""
+    return calendars.daily_sums(_sensors(spark, folder), Tables(spark, folder).observations, empty_sum_zero=True)
+
+
+def pivot_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid daily means as one wide DataFrame: a row per sensor and a column per date."""
+    means = materialize(daily.valid_daily_means(_readings(spark, folder)))
+    return series.pivot_dates(means, ["sensor_key"], "sm_mean")
+
+
 def sensor_data_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of days on which a soil-moisture sensor has no valid mean."""
     return calendars.data_gaps(_sensors(spark, folder), Tables(spark, folder).observations)

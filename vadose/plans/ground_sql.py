@@ -71,6 +71,15 @@ SELECT sensor_key, date, continent, network, sm_mean,
 FROM calendar_days
 """
 
+DAILY_SUM = f"""
+WITH {GROUND_VIEWS}
+SELECT sensor_key, date, {masked("coalesce(total, 0)")} AS sm_sum
+FROM moisture_sensors JOIN (SELECT DISTINCT continent, network, date FROM sensor_days) USING (continent, network)
+LEFT JOIN (SELECT sensor_key, date, sum(v) AS total FROM readings GROUP BY sensor_key, date) USING (sensor_key, date)
+"""
+
+PIVOT_DATES = f"WITH {GROUND_VIEWS} PIVOT valid_days ON date USING max(sm_mean) GROUP BY sensor_key"
+
 SENSOR_DATA_GAPS = f"""
 WITH {GROUND_VIEWS},
 empty_days AS (

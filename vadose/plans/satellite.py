@@ -1,24 +1,21 @@
 """Queries over optical, radar and elevation rasters, on their own and at the soil-moisture sites."""
 
 import datetime
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.spectral import OPTICAL_VARIABLES
 from vadose.functions.values import each_of
+from vadose.jobs import retrieval
 from vadose.jobs.features import export_samples, export_terrain, extract_features, sample_variables
-from vadose.models.retrieval import NDVI_AGE_DAYS, RetrievalModel, moisture_maps, prediction_errors
+from vadose.models.retrieval import RetrievalModel
 from vadose.operators import matchups, optical, radar, scenes, series, terrain, voids
-from vadose.operators.daily import valid_daily_means
 from vadose.operators.sensors import soil_moisture
 from vadose.operators.sites import distinct_sites, site_attributes
-from vadose.schemas import SITE
+from vadose.schemas import NETWORK, SITE
 from vadose.sources.tables import Tables
-from vadose.storage import materialize, new_work_folder
-
-log = logging.getLogger(__name__)
+from vadose.storage import new_work_folder
 
 # Matchups from this day on are held out to test the retrieval model.
 FIRST_TEST_DATE = datetime.date(2025, 3, 1)
@@ -36,11 +33,6 @@ def _clear_scenes(tables: Tables) -> DataFrame:
     return scenes.clear_optical(scenes.acquired_in(tables.scenes))
 
 
-def _radar_matchups(tables: Tables) -> DataFrame:
-    ground = matchups.surface_moisture(soil_moisture(tables.sensors), valid_daily_means(tables.observations))
-    return matchups.with_backscatter(ground, sample_variables(_sites(tables), tables, radar.POLARISATIONS))
-
-
 def raster_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check the raster tables before extraction: their columns, and each scene's pixels, repeats and usable cells."""
     tables = Tables(spark, folder)
@@ -121,6 +113,13 @@ def radar_mean_decibels(spark: SparkSession, folder: str) -> DataFrame:
     return radar.temporal_means(scenes.wide_swath_radar(scenes.acquired_in(tables.scenes)), tables.radar_pixels)
 
 
+def feature_date_axis(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates on which each network has a usable NDVI, VV or VH sample: the columns that its tables would get."""
+    tables = Tables(spark, folder)
+    samples = sample_variables(_sites(tables), tables, ["NDVI", *radar.POLARISATIONS])
+    return series.date_axes(samples, [*NETWORK, "variable"])
+
+
 def site_series_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's VV and VH backscatter as aligned lists of dates and values."""
     tables = Tables(spark, folder)
@@ -163,39 +162,21 @@ def satellite_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def ground_satellite_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's daily surface soil moisture with that day's backscatter and the most recent NDVI."""
     tables = Tables(spark, folder)
-    vegetation = sample_variables(_sites(tables), tables, ["NDVI"])
-    return series.join_most_recent(_radar_matchups(tables), vegetation, SITE, "ndvi", NDVI_AGE_DAYS)
+    return retrieval.with_recent_ndvi(retrieval.radar_matchups(tables), tables)
 
 
 def radar_moisture_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How well backscatter tracks surface soil moisture at each site."""
-    return matchups.backscatter_correlations(_radar_matchups(Tables(spark, folder)))
-
-
-def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(ground_satellite_matchups(spark, folder).where(F.col("vv").isNotNull() & F.col("vh").isNotNull()))
+    return matchups.backscatter_correlations(retrieval.radar_matchups(Tables(spark, folder)))
 
 
-def moisture_retrieval_model(spark: SparkSession, folder: str, first_test_date: datetime.date = FIRST_TEST_DATE) -> DataFrame:
+def moisture_retrieval_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a retrieval model on the earlier matchups, and return its estimates for the later ones."""
-    examples, is_test = _examples(spark, folder), F.col("date") >= first_test_date
-    observed = [*SITE, "date", F.col("soil_moisture").alias("observed")]
-    model = RetrievalModel.fit(examples.where(~is_test))
-    if model is None:
-        log.warning("There is no matchup before %s to train on.", first_test_date)
-        return examples.select(*observed, F.lit(None).cast("double").alias("predicted")).limit(0)
-    path = f"{new_work_folder(spark, 'retrieval')}/model.json"
-    model.save(spark, path)
-    scored = examples.where(is_test).select(*observed, model.prediction().alias("predicted"))
-    log.info("Saved the retrieval model as %s. Test errors: %s", path, prediction_errors(scored).first().asDict())
-    return scored
+    examples = retrieval.training_examples(Tables(spark, folder))
+    return retrieval.train_and_test(examples, FIRST_TEST_DATE, new_work_folder(spark, "retrieval"))
 
 
 def moisture_map_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """A soil-moisture map of every dual-polarised radar scene, from a model fitted to all station matchups."""
     tables = Tables(spark, folder)
-    model = RetrievalModel.fit(_examples(spark, folder))
-    if model is None:
-        log.warning("There is no matchup to train on, so no pixel gets an estimate.")
-    radar_scenes, optical_scenes = scenes.dual_polarised_radar(tables.scenes), scenes.clear_optical(tables.scenes)
-    return moisture_maps(model, radar_scenes, tables.radar_pixels, optical_scenes, tables.optical_pixels, tables.grids, tables.dem)
+    return retrieval.moisture_maps(RetrievalModel.fit(retrieval.training_examples(tables)), tables)

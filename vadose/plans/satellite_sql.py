@@ -221,6 +221,12 @@ WHERE collection = 'radar' AND instrument_mode = 'IW' AND orbit_pass IS NOT NULL
 GROUP BY grid_id, px, py, orbit_pass HAVING vv_count + vh_count > 0
 """
 
+FEATURE_DATE_AXIS = f"""
+WITH {RASTER_VIEWS}
+SELECT continent, network, variable, list(DISTINCT date ORDER BY date) AS dates
+FROM (SELECT * FROM optical_samples WHERE variable = 'NDVI' UNION ALL SELECT * FROM plain_samples) GROUP BY 1, 2, 3
+"""
+
 SITE_SERIES_ARRAYS = f"""
 WITH {RASTER_VIEWS}
 SELECT {SITE}, variable, coalesce(list(date ORDER BY date) FILTER (date IS NOT NULL), []) AS sample_dates,

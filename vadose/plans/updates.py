@@ -1,10 +1,9 @@
 """Queries that keep stored tables current, delivery by delivery or from a stream, and return the final table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vadose.jobs.ingest import ReadingStore
-from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics
+from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics, split_deliveries
 from vadose.operators.scenes import acquired_in, clear_optical
 from vadose.operators.sensors import soil_moisture
 from vadose.operators.sites import distinct_sites
@@ -16,12 +15,6 @@ from vadose.streaming.pixels import SiteNdvi
 from vadose.streaming.readings import LatestReadings, ReportingSessions, ScreenedReadings, follow_daily_statistics
 
 
-def split_deliveries(observations: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """The observations delivered before an ISO date, and the rest."""
-    is_early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return observations.where(is_early), observations.where(~is_early)
-
-
 def observation_upsert(spark: SparkSession, folder: str, cutoff: str = "2025-02-01") -> DataFrame:
     """Store the deliveries before ``cutoff``, merge in the later ones, and return one reading per sensor and time."""
     first, later = split_deliveries(Tables(spark, folder).observations, cutoff)

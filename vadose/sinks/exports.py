@@ -13,7 +13,8 @@ from vadose.functions.geometry import point
 from vadose.functions.names import output_path
 from vadose.operators.balancing import lookup_table, task_count
 from vadose.sinks.files import pending_outputs, raise_on_failure, write_files
-from vadose.sinks.formats import FileFormat, file_format
+from vadose.sinks.formats import file_format
+from vadose.storage import list_names, qualify
 
 # An output continues in a further file after about this many cells: 100 to 200 MB of text.
 CELLS_PER_FILE = 10_000_000
@@ -66,13 +67,17 @@ def export_point_layer(
     name: str,
     format_name: str = "parquet",
     position: tuple[str, str] | None = ("longitude", "latitude"),
+    *,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write all rows, with an EPSG:4326 point from the ``position`` columns, as the output ``<folder>/<name>``.
 
-    Nothing is shuffled: each partition becomes one file of the layer. An earlier layer of that name is replaced.
-    Without ``position`` the result is a plain table.
+    Nothing is shuffled: each partition becomes one file of the layer, and no rows give no file. It is an error if
+    the layer exists, unless ``overwrite`` is set. Without ``position`` the result is a plain table.
     """
     chosen = file_format(format_name)
+    if not overwrite and f"{name}.{chosen.extension}" in list_names(qualify(rows.sparkSession, folder)):
+        raise FileExistsError(f"{folder}/{name}.{chosen.extension} exists already.")
     geometry = [point(*position).alias("geometry")] if position else []
     table = rows.select(F.struct(*rows.columns).alias("attributes"), *geometry)
     payload = table.select(

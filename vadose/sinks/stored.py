@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vadose.storage import list_names, materialize, qualify, read_text, write_text
+from vadose.storage import list_names, qualify, read_text, write_text
 
 _PARTITION = "partition"
 

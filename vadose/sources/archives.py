@@ -32,7 +32,7 @@ BLOCK_CHARACTERS = 1 << 20
 # The continent of an archive that lies directly in the data root.
 NO_CONTINENT = "unassigned"
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OverflowError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 _MEMBER = [("archive", pa.string()), ("continent", pa.string()), ("file_path", pa.string()), ("member_index", pa.int32())]
 _LISTING = pa.schema([*_MEMBER, ("size_bytes", pa.int64()), ("unpacked_bytes", pa.int64()), ("error", pa.string())])
 _BLOCKS = pa.schema(
@@ -132,11 +132,15 @@ def _read(archives: DataFrame, pattern: str, slice_bytes: int, reader: Callable)
     return expand_rows(_dealt_out(sliced, "start"), partial(_member_rows, re.compile(pattern), reader), _BLOCKS)
 
 
+class StorageError(Exception):
+    """An archive could not be fetched. It is no ``OSError``, which the zip reader would take for damage."""
+
+
 class _StoredFile(io.RawIOBase):
-    """An Arrow file that, like a file in memory, lets a damaged directory point outside it without an I/O error."""
+    """An Arrow file that tells failures of the storage from the stray offsets of a damaged directory."""
 
     def __init__(self, file: pa.NativeFile):
-        self._file, self._position = file, 0
+        self._file, self._size, self._position = file, file.size(), 0
 
     def readable(self) -> bool:
         return True
@@ -145,12 +149,18 @@ class _StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._position = max(0, offset + (0, self._position, self._file.size())[whence])
-        return self._position
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("Can't seek to before the start of the archive.")
+        self._position = position
+        return position
 
     def readinto(self, buffer) -> int:
-        self._file.seek(min(self._position, self._file.size()))
-        count = self._file.readinto(buffer)
+        try:
+            self._file.seek(min(self._position, self._size))
+            count = self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
         self._position += count
         return count
 
@@ -166,6 +176,14 @@ def _open(archive: dict) -> IO[bytes]:
     return io.BufferedReader(_StoredFile(filesystem.open_input_file(path)), 1 << 20)
 
 
+def _unpacker(stream: IO[bytes]) -> zipfile.ZipFile:
+    """Many tools write UTF-8 names without marking them, so that is tried before the format's own code page."""
+    try:
+        return zipfile.ZipFile(stream, metadata_encoding="utf-8")
+    except UnicodeDecodeError:
+        return zipfile.ZipFile(stream)
+
+
 def _describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
@@ -174,7 +192,7 @@ def _directory_entries(archive: dict) -> list[dict]:
     origin = {name: archive[name] for name in ("archive", "continent", "size_bytes")}
     with _open(archive) as stream:
         try:
-            members = zipfile.ZipFile(stream).infolist()
+            members = _unpacker(stream).infolist()
         except _DAMAGE as error:
             return [{**origin, "error": _describe(error)}]
     entries = [
@@ -190,7 +208,7 @@ def _member_rows(pattern: re.Pattern, reader: Callable, archive: dict) -> Iterat
     networks = set(archive["networks"]) if "networks" in archive else None
     with _open(archive) as stream:
         try:
-            unpacker = zipfile.ZipFile(stream)
+            unpacker = _unpacker(stream)
         except _DAMAGE as error:
             if archive["start"] == 0:
                 yield {**origin, "error": _describe(error)}

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from vadose.schemas import TABLES
 
+# By default a file stream ignores a new file whose modification time is a week older than the newest one's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class SchemaError(ValueError):
     """An input lacks a required column or holds it in another type."""
@@ -53,7 +56,7 @@ class Tables:
 
     def stream(self, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
         """A table as a stream of its files, about ``batch_bytes`` at a time."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
         # A stream can't be pointed at a single file, but it can follow a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
