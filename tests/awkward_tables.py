@@ -17,7 +17,9 @@ def _sometimes(column: str, chooser: str, one_in: int, *values: str) -> str:
 
 
 _NOT_FINITE = ("'nan'::DOUBLE", "'inf'::DOUBLE", "'-inf'::DOUBLE")
-_NETWORK = _sometimes("network", "network", 12, "'a/b'", "'_x'", "''", "'007'", "'..'", "'n.part-00001'", "'Ü %2F+, \"q\":'")
+_NETWORK = _sometimes(
+    "network", "network", 12, "'a/b'", "'_x'", "''", "'007'", "'..'", "'n.part-00001'", "'Ü %2F+, \"q\":'"
+)
 _PIXEL = "scene_id, px, py"
 # Moving the origin of every grid puts its cells on both sides of zero, and so across tile borders.
 _MOVED = "px - 128 AS px, py - 128 AS py"
@@ -25,7 +27,9 @@ _MOVED = "px - 128 AS px, py - 128 AS py"
 _CHANGES = {
     "sensors": [
         _NETWORK,
-        _sometimes("station", "station", 20, "''", "' padded '", "'a,\"b\"'", "E'two\\nlines'", "E'cr\\r\\nlf'", "'back\\'"),
+        _sometimes(
+            "station", "station", 20, "''", "' padded '", "'a,\"b\"'", "E'two\\nlines'", "E'cr\\r\\nlf'", "'back\\'"
+        ),
         _sometimes("variable", "sensor_key", 40, "'Soil Moisture'", "'snow_depth'"),
         _sometimes("latitude", "sensor_key", 70, *_NOT_FINITE, "90", "89.99", "-89.999", "0"),
         _sometimes("longitude", "sensor_key", 70, *_NOT_FINITE, "179.999", "-179.999", "180", "1e-7"),
@@ -37,9 +41,14 @@ _CHANGES = {
         _sometimes("variable", "sensor_key, ts", 200, "'soil_moisture'", "'other'"),
         _sometimes("value", "sensor_key, ts", 300, *_NOT_FINITE, "0", "1"),
         _sometimes("quality_flag", "sensor_key, ts", 200, "''", "' G , D02,,G '", "' , '", "'none'", "'g'", "'é'"),
-        _sometimes("ts", "sensor_key, ts", 2000, "TIMESTAMP '2025-03-09 02:30:00'", "TIMESTAMP '2025-01-31 23:59:59.999999'"),
+        _sometimes(
+            "ts", "sensor_key, ts", 2000, "TIMESTAMP '2025-03-09 02:30:00'", "TIMESTAMP '2025-01-31 23:59:59.999999'"
+        ),
+    ],
+    "grids": [
+        "west + 128 * cell_deg AS west, north - 128 * cell_deg AS north",
+        _sometimes("grid_id", "grid_id", 15, "-grid_id"),
     ],
-    "grids": ["west + 128 * cell_deg AS west, north - 128 * cell_deg AS north", _sometimes("grid_id", "grid_id", 15, "-grid_id")],
     "scenes": [
         _sometimes("collection", "scene_id", 80, "'optical'", "'radar'", "'lidar'"),
         _sometimes("cloud_pct", "scene_id", 50, "'nan'::DOUBLE", "20"),
@@ -49,7 +58,9 @@ _CHANGES = {
             for name, edge in (("min_lon", -180), ("min_lat", -90), ("max_lon", 180), ("max_lat", 90))
         ),
     ],
-    "optical_pixels": [_MOVED, _sometimes("b8", _PIXEL, 60, *_NOT_FINITE, "0"), _sometimes("qa60", _PIXEL, 60, "-1", "512")],
+    "optical_pixels": [
+        _MOVED, _sometimes("b8", _PIXEL, 60, *_NOT_FINITE, "0"), _sometimes("qa60", _PIXEL, 60, "-1", "512")
+    ],
     "radar_pixels": [_MOVED, *(_sometimes(name, _PIXEL, 80, *_NOT_FINITE) for name in ("vv", "vh", "angle"))],
     "dem": [_MOVED, _sometimes("elevation", "grid_id, px, py", 150, *_NOT_FINITE)],
     "members": [
@@ -58,7 +69,16 @@ _CHANGES = {
             "['  # station 1 2.5', 'LAT .5', 'x 7 8', 'long -170']", "['t', ',1,2', '1e1\t2.5e1,x']",
             "['latitude: 91 latitude: 5', 'Latitude=4.', 'LONGITUDE :-0']",
         ),
-        _sometimes("file_path", "member_id", 40, "'N/S/sm_dir/'", "'N\\S\\sm_dir\\'", "'_N_/..a.b.csv'", "'only.stm'", "'N/...csv'"),
+        _sometimes(
+            "file_path",
+            "member_id",
+            40,
+            "'N/S/sm_dir/'",
+            "'N\\S\\sm_dir\\'",
+            "'_N_/..a.b.csv'",
+            "'only.stm'",
+            "'N/...csv'",
+        ),
     ],
 }
 
@@ -76,7 +96,7 @@ _ADDED = {
         },
         {"path": "data/asia/extracted_data/mean/NO_DATES.csv", "content": f"{_DAILY_HEADER},geometry\n0,0,N,S,p,1,2\n"},
         {"path": "data/asia/extracted_data/mean/NARROW.csv", "content": "a,b\n1,2\n"},
-        {"path": "other/asia/extracted_data/mean/ELSEWHERE.csv", "content": f"{_DAILY_HEADER},2024-01-01,g\n0,0,N,S,p,1,2\n"},
+        {"path": "other/asia/extracted_data/mean/N.csv", "content": f"{_DAILY_HEADER},2024-01-01,g\n0,0,N,S,p,1,2\n"},
         {
             "path": "data/satellite_data/asia/NDVI/ODD.csv",
             "content": "network,station,Latitude,Longitude,2024-03-01,note,2024-01-01,2024-01-02\nN,,1,2,4,9,1,\nN\n",

@@ -25,13 +25,19 @@ def with_damaged_member(members: dict[str, str], marker: bytes) -> bytes:
 
 
 HILL, DEEP, VALE = sensor_path("NET", "Hill"), sensor_path("NET", "Hill", probe="Deep"), sensor_path("NET", "Vale")
-ATTRIBUTES = "key;unit;depth_from;depth_to;value\nclay_fraction;%;0.00;0.30;12\nclay_fraction;%;0.30;1.00;20\nlc_2010;;;;grass\n"
+ATTRIBUTES = """key;unit;depth_from;depth_to;value
+clay_fraction;%;0.00;0.30;12
+clay_fraction;%;0.30;1.00;20
+lc_2010;;;;grass
+"""
 
 DOWNLOADS = {
     "africa/first.zip": zip_bytes(
         {
             "NET/": "",
-            HILL: sensor_text("NET", "Hill", "2024/01/01 00:00 0.125 G M", "2024/01/01 01:00 0.375", "2024/01/03 00:00 -9999 M"),
+            HILL: sensor_text(
+                "NET", "Hill", "2024/01/01 00:00 0.125 G M", "2024/01/01 01:00 0.375", "2024/01/03 00:00 -9999 M"
+            ),
             DEEP: sensor_text("NET", "Hill", "2024/01/01 00:00 0.5 G M", "2024/02/30 00:00 0.5", depth="0.30 0.50"),
             "NET/Hill/NET_NET_Hill_static_variables.csv": ATTRIBUTES,
             sensor_path("AIR", "Top", "ta"): sensor_text("AIR", "Top", "2024/01/01 00:00 21.5 G M"),

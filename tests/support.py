@@ -89,7 +89,9 @@ def tuples(result: DataFrame | pa.Table | list) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list) -> None:
     """The same rows in any order, with numbers equal to within 1e-9."""
     actual, expected = tuples(actual), tuples(expected)
-    differences = [(got, wanted) for got, wanted in zip(actual, expected) if got != wanted and not _is_close(got, wanted)]
+    differences = [
+        (got, wanted) for got, wanted in zip(actual, expected) if got != wanted and not _is_close(got, wanted)
+    ]
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {differences[:1]}"
     assert not differences, f"{len(differences)} rows differ, such as {differences[0][0]} from {differences[0][1]}"
 

@@ -40,7 +40,9 @@ def daily_rows(files) -> list[tuple]:
         place = (file.archive.split("/")[1], *file.header[1:3], *map(float, file.header[3:5]))
         for date, values in days.items():
             results = (reduce(values) for reduce in (statistics.fmean, max, min, statistics.pstdev, statistics.median))
-            rows.append((file.archive, file.path, date, *place, *(value if 0 <= value <= 1 else None for value in results)))
+            rows.append(
+                (file.archive, file.path, date, *place, *(value if 0 <= value <= 1 else None for value in results))
+            )
     return rows
 
 
@@ -58,7 +60,13 @@ def test_inventory(spark, tables_folder, archives):
 
 def test_member_scan(spark, tables_folder, archives):
     expected = [
-        (path, name, index, member is not None, None if member is None else member.decode(errors="ignore").split("\n")[:100])
+        (
+            path,
+            name,
+            index,
+            member is not None,
+            None if member is None else member.decode(errors="ignore").split("\n")[:100],
+        )
         for path, content in archives.items()
         for index, (name, member) in enumerate((unpack(content) or {}).items())
         if not name.endswith("/") and (name.endswith((".stm", ".csv")) or "sm_" in name.lower())
@@ -67,7 +75,9 @@ def test_member_scan(spark, tables_folder, archives):
 
 
 def test_readings_load(spark, tables_folder, files):
-    expected = [(file.archive, file.path, line_no, file.code, *rest) for file in files for line_no, *rest in file.readings]
+    expected = [
+        (file.archive, file.path, line_no, file.code, *rest) for file in files for line_no, *rest in file.readings
+    ]
     assert_same_rows(downloads.archive_readings_load(spark, tables_folder), expected)
 
 
@@ -90,7 +100,9 @@ def test_all_sources_of_daily_means_are_stacked(spark, tables_folder, daily_rows
 def test_sensor_metadata(spark, tables_folder, archives, files):
     def attributes(file) -> dict[str, str]:
         members, folder, depth = unpack(archives[file.archive]), posixpath.dirname(file.path), number(file.header[6])
-        names = [name for name in members if posixpath.dirname(name) == folder and name.endswith("_static_variables.csv")]
+        names = [
+            name for name in members if posixpath.dirname(name) == folder and name.endswith("_static_variables.csv")
+        ]
         found = {}
         for line in text_lines((members[min(names)] if names else None) or b"")[1:]:
             if line.count(";") >= 4:
@@ -102,8 +114,12 @@ def test_sensor_metadata(spark, tables_folder, archives, files):
 
     expected = [
         (
-            file.archive, file.path, file.code, *file.header[1:3], *map(number, file.header[3:8]), " ".join(file.header[8:]),
-            *(number(found.get(key, "")) for key in SOIL_PROPERTIES), *(found.get(key) or "Unknown" for key in LAND_CLASSES),
+            file.archive, file.path, file.code, *file.header[1:3], *map(
+                number, file.header[3:8]
+            ), " ".join(file.header[8:]),
+            *(number(found.get(key, "")) for key in SOIL_PROPERTIES), *(
+                found.get(key) or "Unknown" for key in LAND_CLASSES
+            ),
         )
         for file, found in zip(files, map(attributes, files))
     ]

@@ -107,7 +107,11 @@ def test_the_register_picks_attributes_by_depth_and_lists_what_it_skips(spark, d
     register = build_register(downloads, str(tmp_path / "out")).where(F.col("file_path").isin(HILL, DEEP, VALE))
     assert_same_rows(
         register.select("file_path", "instrument", "clay_fraction", "lc_2010"),
-        [(HILL, "Probe mk 2", 12.0, "grass"), (DEEP, "Probe mk 2", 20.0, "grass"), (VALE, "Probe mk 2", None, "Unknown")],
+        [
+            (HILL, "Probe mk 2", 12.0, "grass"),
+            (DEEP, "Probe mk 2", 20.0, "grass"),
+            (VALE, "Probe mk 2", None, "Unknown"),
+        ],
     )
     skipped = spark.read.parquet(str(tmp_path / "out/skipped.parquet")).groupBy("problem").count()
     assert dict(tuples(skipped)) == {"bad_header": 1, "unreadable_archive": 2, "unreadable_member": 1}

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, frame, table, tuples
-from vadose.operators import catalog
+from vadose.operators import catalog, catalog_reports
 
 STANDARD_NAME = "N/S/N_N_S_sm_0.050000_0.100000_Probe_20240101_20240103.stm"
 
@@ -30,10 +30,14 @@ SIMPLE_CASES = [
 
 
 @pytest.mark.parametrize(
-    ("method", "detail", "cases"), [("cascade", "coordinate_source", CASCADE_CASES), ("simple", "used_fallback", SIMPLE_CASES)]
+    ("method", "detail", "cases"), [
+        ("cascade", "coordinate_source", CASCADE_CASES), ("simple", "used_fallback", SIMPLE_CASES)
+    ]
 )
 def test_rules(spark, method, detail, cases):
-    rows = [{"member_id": n, "lines": lines, "file_path": path or "N/S/a.stm"} for n, (lines, path, _) in enumerate(cases)]
+    rows = [
+        {"member_id": n, "lines": lines, "file_path": path or "N/S/a.stm"} for n, (lines, path, _) in enumerate(cases)
+    ]
     found = catalog.search(table(spark, "members", rows), method).select("member_id", "latitude", "longitude", detail)
     assert tuples(found) == [(n, *expected) for n, (*_, expected) in enumerate(cases)]
 
@@ -53,8 +57,8 @@ def longitudes(spark, values: list[float]):
 
 def test_crowding_must_exceed_its_threshold_and_halves_round_to_even(spark):
     sensors = longitudes(spark, [0.0625] * 11 + [0.062] * 10 + [-0.0001] * 10 + [0.0001] * 10)
-    assert tuples(catalog.repeated_locations(sensors)) == [(1.0, 0.0625, 11)]
-    assert tuples(catalog.longitude_artifacts(sensors)) == [(0.062, 21)]
+    assert tuples(catalog_reports.repeated_locations(sensors)) == [(1.0, 0.0625, 11)]
+    assert tuples(catalog_reports.longitude_artifacts(sensors)) == [(0.062, 21)]
 
 
 @pytest.mark.parametrize(
@@ -62,8 +66,10 @@ def test_crowding_must_exceed_its_threshold_and_halves_round_to_even(spark):
     [([0.0, 1.0, 4.0], [(0, 0, 2, 2), (1, 2, 4, 1)]), ([3.0, 3.0], [(0, 2.5, 3, 0), (1, 3, 3.5, 2)]), ([], [])],
 )
 def test_histogram_edges(spark, values, expected):
-    assert tuples(catalog.longitude_histogram(longitudes(spark, values), bins=2)) == expected
+    assert tuples(catalog_reports.longitude_histogram(longitudes(spark, values), bins=2)) == expected
 
 
 def test_the_comparison_has_four_rows_even_without_members(spark):
-    assert [row[2:] for row in tuples(catalog.compare_methods(table(spark, "members", [])))] == [(0, 0, 0, 0, *[None] * 4)] * 4
+    assert [
+        row[2:] for row in tuples(catalog_reports.compare_methods(table(spark, "members", [])))
+    ] == [(0, 0, 0, 0, *[None] * 4)] * 4

@@ -24,8 +24,9 @@ LEVELS = "sensor_key long, sm_mean double, sm_std double"
 
 def test_distinct_estimates_are_close_and_ignore_repeats(spark, awkward_folder):
     exact = duckdb_over(awkward_folder).sql(
-        """SELECT coalesce(continent, '*'), count(*), count(DISTINCT sensor_key), count(DISTINCT (sensor_key, ts::DATE)),
-        count(DISTINCT (sensor_key, ts)) FROM observations GROUP BY ROLLUP (continent)"""
+        """SELECT coalesce(continent, '*'), count(*), count(DISTINCT sensor_key),
+            count(DISTINCT (sensor_key, ts::DATE)), count(DISTINCT (sensor_key, ts))
+        FROM observations GROUP BY ROLLUP (continent)"""
     )
     estimated = reports.approx_dataset_overview(spark, awkward_folder)
     for got, wanted in zip(tuples(estimated.drop("scope")), tuples(exact.fetchall()), strict=True):
@@ -52,7 +53,8 @@ def test_estimated_quantiles_are_values_near_their_rank(spark, awkward_folder):
 
 def test_regimes_are_compact_ordered_and_repeatable(spark, tables_folder):
     result = ground.sensor_regime_clusters(spark, tables_folder)
-    levels = f"WITH {GROUND_VIEWS} SELECT sensor_key, avg(sm_mean), stddev_pop(sm_mean) FROM valid_days GROUP BY 1 HAVING count(*) >= 10"
+    levels = f"""WITH {GROUND_VIEWS}
+        SELECT sensor_key, avg(sm_mean), stddev_pop(sm_mean) FROM valid_days GROUP BY 1 HAVING count(*) >= 10"""
     assert_same_rows(result.drop("regime"), duckdb_over(tables_folder).sql(levels).fetchall())
 
     sensors = result.toPandas().sort_values("sm_mean")
@@ -73,7 +75,9 @@ def test_few_or_equal_sensors_give_fewer_regimes(spark, means, regimes):
 
 
 def test_retrieval_on_later_dates_is_as_good_as_a_line_on_vv(spark, tables_folder):
-    examples = duckdb_over(tables_folder).sql(GROUND_SATELLITE_MATCHUPS).to_arrow_table().to_pandas().dropna(subset=["vv", "vh"])
+    examples = duckdb_over(tables_folder).sql(
+        GROUND_SATELLITE_MATCHUPS
+    ).to_arrow_table().to_pandas().dropna(subset=["vv", "vh"])
     is_test = examples["date"] >= satellite.FIRST_TEST_DATE
     train, test = examples[~is_test], examples[is_test]
     line_errors = np.polyval(np.polyfit(train["vv"], train["soil_moisture"], 1), test["vv"]) - test["soil_moisture"]

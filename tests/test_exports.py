@@ -113,7 +113,9 @@ def test_moving_files_into_place_can_be_repeated_after_a_lost_task(tmp_path):
 
 def test_every_file_of_a_layer_is_geoparquet(spark, tmp_path):
     positions = [(0.0, 0.0), (-0.0, 1 / 3), (INF, 1.0), (1.0, None)] * 3
-    export_point_layer(frame(spark, "longitude double, latitude double", positions).repartition(2), str(tmp_path), "layer")
+    export_point_layer(
+        frame(spark, "longitude double, latitude double", positions).repartition(2), str(tmp_path), "layer"
+    )
     assert [b"geo" in pq.read_schema(path).metadata for path in tmp_path.iterdir()] == [True, True]
     points = {struct.pack("<BIdd", 1, 1, *position) for position in positions[:2]}
     assert set(pq.read_table(tmp_path)["geometry"].to_pylist()) == {*points, None}

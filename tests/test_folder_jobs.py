@@ -47,7 +47,9 @@ def test_extraction_writes_tables_and_a_log_and_then_skips_them(spark, root):
     assert json.loads((root / "run_totals/1.json").read_text()) == {"success": 10, "skipped": 0, "failed": 7}
     failures = read_run_log(spark, str(root)).where(F.col("status") == "failed").select("archive", "network").distinct()
     assert_same_rows(
-        failures, [("my data/africa/first.zip", "AIR"), ("my data/asia/cut.zip", None), ("my data/asia/empty.zip", None)]
+        failures, [
+            ("my data/africa/first.zip", "AIR"), ("my data/asia/cut.zip", None), ("my data/asia/empty.zip", None)
+        ]
     )
 
     maximum.write_text("kept")
@@ -102,7 +104,9 @@ def test_roll_up_writes_site_tables_and_reports_unusable_files(spark, tmp_path):
 def imagery(tmp_path) -> str:
     """One grid under the station Hill, with a plane that rises northward by one metre per metre."""
     box = {"grid_id": 1, "min_lon": 2.0, "min_lat": 13.0, "max_lon": 3.0, "max_lat": 14.0}
-    scenes = [("2024-05-02 09:00", 1000.0), ("2024-01-07 09:00", 3000.0), ("2024-01-07 10:00", 0.0), ("2024-06-01 00:00", 0.0)]
+    scenes = [
+        ("2024-05-02 09:00", 1000.0), ("2024-01-07 09:00", 3000.0), ("2024-01-07 10:00", 0.0), ("2024-06-01 00:00", 0.0)
+    ]
     tables = {
         "grids": [{"grid_id": 1, "west": 2.5, "north": 13.5, "cell_deg": 1 / 111320}],
         "dem": [{"grid_id": 1, "px": px, "py": py, "elevation": -py} for px in (-1, 0, 1) for py in (-1, 0, 1)],
@@ -147,7 +151,11 @@ def test_site_means_resume_without_reading_the_archives_again(spark, root, tmp_p
         job.run(archives_in_folder(spark, str(root)))
     assert_same_rows(
         job.run(archives=None).select("continent", "date", "sensor_count", "soil_moisture"),
-        [("africa", day("2024-01-01"), 2, 0.375), ("africa", day("2024-01-03"), 0, None), ("asia", day("2024-03-10"), 1, 0.25)],
+        [
+            ("africa", day("2024-01-01"), 2, 0.375),
+            ("africa", day("2024-01-03"), 0, None),
+            ("asia", day("2024-03-10"), 1, 0.25),
+        ],
     )
     assert_same_rows(job.stations.read(), [("africa", "NET", 13.5, 2.5, "Hill"), ("asia", "NET", 13.5, 2.5, "East")])
 
@@ -158,7 +166,9 @@ def test_catalog_from_archives(spark, tmp_path):
         "NET_A/Hill/zero.stm": "latitude: 0\nlongitude: 0",
         "NET_A/Vale/none.csv": "no position\n",
     }
-    write_tree(tmp_path / "in", {"africa/a.zip": zip_bytes(members), "africa/again.zip": zip_bytes(members), "bad.zip": b"?"})
+    write_tree(
+        tmp_path / "in", {"africa/a.zip": zip_bytes(members), "africa/again.zip": zip_bytes(members), "bad.zip": b"?"}
+    )
     assert main(["catalog", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
     assert (tmp_path / "out/catalog.csv").read_text() == (
         "member_id,sensor_id,station_id,network_id,latitude,longitude,file_path,coordinate_source\n"
@@ -168,7 +178,9 @@ def test_catalog_from_archives(spark, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "out/rejects*.parquet")).drop("archive")
     assert tuples(rejects) == [("NET_A/Vale/none.csv", "no_coordinates_found", ["no position", ""])] * 2
     report = json.loads((tmp_path / "out/report.json").read_text())
-    assert report | {"sensor_count": 1, "filtered_count": 3, "rejected_count": 2, "largest_networks": {"NET A": 4}} == report
+    assert report | {
+        "sensor_count": 1, "filtered_count": 3, "rejected_count": 2, "largest_networks": {"NET A": 4}
+    } == report
 
 
 def test_catalog_fails_clearly_without_input_or_positions(spark, tmp_path, capsys):

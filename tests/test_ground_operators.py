@@ -59,7 +59,9 @@ def test_percentiles_can_be_chosen(spark):
 def test_absent_columns_get_defaults_but_a_position_is_required(spark):
     bare = frame(spark, "sensor_key long, latitude double, longitude double", [(9, 1.0, 2.0), (4, None, None)])
     assert_same_rows(
-        static_attributes(bare, "HOME").select("sensor_key", "sensor_id", "network", "station", "sensor_name", "depth_to"),
+        static_attributes(bare, "HOME").select(
+            "sensor_key", "sensor_id", "network", "station", "sensor_name", "depth_to"
+        ),
         [(4, 0, "HOME", "Station_0", "Sensor_0", None), (9, 1, "HOME", "Station_1", "Sensor_1", None)],
     )
     with pytest.raises(SchemaError, match="longitude"):
@@ -78,14 +80,18 @@ def test_a_site_takes_each_attribute_from_its_first_sensor_that_has_it(spark):
         {"sensor_key": 1, "depth_from": 0.05, "clay_fraction": NAN},
         {"sensor_key": 0, "latitude": None},
     ]
-    site = sites.site_attributes(table(spark, "sensors", rows)).select("sensor_count", "station", "depth_from", "clay_fraction")
+    site = sites.site_attributes(table(spark, "sensors", rows)).select(
+        "sensor_count", "station", "depth_from", "clay_fraction"
+    )
     assert tuples(site) == [(2, "Hill", 0.05, 12.0)]
 
 
 @pytest.mark.parametrize("crowded", [False, True])
 def test_roll_ups_use_the_sample_deviation(spark, crowded, like_a_cluster):
     groups = {"pair": [0.25, 0.5, None], "lone": [0.5], "empty": [None, None], "odd": [None, None, 1.0, 0.0, 0.5]}
-    values = frame(spark, "site string, value double", [(site, value) for site, group in groups.items() for value in group])
+    values = frame(
+        spark, "site string, value double", [(site, value) for site, group in groups.items() for value in group]
+    )
     assert_same_rows(
         sites.roll_up_crowded(values, ["site"]) if crowded else values.groupBy("site").agg(*sites.roll_ups("value")),
         [
@@ -100,7 +106,9 @@ def test_roll_ups_use_the_sample_deviation(spark, crowded, like_a_cluster):
 def test_a_crowded_site_gets_the_same_statistics(spark):
     sensors = table(spark, "sensors", [{"sensor_key": key} for key in range(len(DAYS))])
     observations = one_day_each(spark, [values for values, _ in DAYS])
-    ordinary, crowded = (sites.site_daily_statistics(sensors, observations, median_group_limit=limit) for limit in (99, 2))
+    ordinary, crowded = (
+        sites.site_daily_statistics(sensors, observations, median_group_limit=limit) for limit in (99, 2)
+    )
     assert ordinary.columns == crowded.columns
     assert_same_rows(crowded, ordinary)
 
@@ -110,7 +118,9 @@ def four_days(spark):
     """A sensor with daily means 0.25, none, -5 and 0.75, a silent one beside it, and a silent network."""
     sensors = [{"sensor_key": 1}, {"sensor_key": 2}, {"sensor_key": 3, "network": "QUIET"}]
     readings = [reading("2024-01-01", 0.25), reading("2024-01-03", -5.0), reading("2024-01-04", 0.75)]
-    return table(spark, "sensors", sensors).select("sensor_key", "continent", "network"), table(spark, "observations", readings)
+    return table(spark, "sensors", sensors).select("sensor_key", "continent", "network"), table(
+        spark, "observations", readings
+    )
 
 
 def test_coverage_counts_days_of_the_networks_calendar(four_days):
@@ -133,7 +143,9 @@ def test_gaps_cover_all_days_without_a_valid_mean(four_days):
 
 def test_overwrite_makes_finished_work_pending(spark):
     item = {"continent": "africa", "network": "NET", "statistic": "mean"}
-    log = table(spark, "run_log", [{**item, "run_id": 1, "status": "success"}, *[{**item, "run_id": 2, "status": "failed"}] * 2])
+    log = table(
+        spark, "run_log", [{**item, "run_id": 1, "status": "success"}, *[{**item, "run_id": 2, "status": "failed"}] * 2]
+    )
     items = ledger.work_items(log, ["mean", "max"])
     for overwrite, expected in ((False, [("max", 0)]), (True, [("max", 0), ("mean", 1)])):
         assert tuples(ledger.pending_work(items, log, overwrite).select("statistic", F.col("failed_runs"))) == expected

@@ -10,21 +10,30 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame, table
 from vadose.operators.balancing import lookup_table
+from vadose.operators.calibration import sensor_pair_fits
 from vadose.operators.clipping import sigma_clipped_statistics
-from vadose.operators.matchups import sensor_pair_fits
 from vadose.operators.ranking import ranked_quantile, with_position
 
 
 def test_positions_and_quantiles_of_a_group_that_spans_tasks(spark, like_a_cluster):
     chance = random.Random(1)
-    groups = {name: [float(chance.randrange(50)) for _ in range(size)] for name, size in (("hot", 600), ("one", 1), (None, 10))}
-    rows = frame(spark, "name string, value double", [(name, value) for name, values in groups.items() for value in values])
+    groups = {
+        name: [float(chance.randrange(50)) for _ in range(size)]
+        for name, size in (("hot", 600), ("one", 1), (None, 10))
+    }
+    rows = frame(
+        spark, "name string, value double", [(name, value) for name, values in groups.items() for value in values]
+    )
     ranked = with_position(rows, ["name"], ["value"])
-    expected = [(name, value, n, len(values)) for name, values in groups.items() for n, value in enumerate(sorted(values))]
+    expected = [
+        (name, value, n, len(values)) for name, values in groups.items() for n, value in enumerate(sorted(values))
+    ]
     assert_same_rows(ranked, expected)
     fractions = (0.0, 0.25, 0.5, 0.9, 1.0)
     quantiles = ranked.groupBy("name").agg(*(ranked_quantile("value", fraction) for fraction in fractions))
-    assert_same_rows(quantiles, [(name, *map(float, np.quantile(values, fractions))) for name, values in groups.items()])
+    assert_same_rows(
+        quantiles, [(name, *map(float, np.quantile(values, fractions))) for name, values in groups.items()]
+    )
 
 
 @pytest.mark.parametrize("histogram_limit", [1000, 5])
@@ -47,8 +56,14 @@ def test_clipping_agrees_with_a_plain_loop(spark, histogram_limit):
 
 
 def test_a_station_cut_into_blocks_gives_every_pair_once(spark, like_a_cluster):
-    sensors = table(spark, "sensors", [{"sensor_key": key, "station": "Hill" if key < 8 else "Vale"} for key in range(9)])
-    days = [(key, day("2024-01-01") + datetime.timedelta(n), key * n / 200) for key in range(9) for n in range(key, key + 15)]
+    sensors = table(
+        spark, "sensors", [{"sensor_key": key, "station": "Hill" if key < 8 else "Vale"} for key in range(9)]
+    )
+    days = [
+        (key, day("2024-01-01") + datetime.timedelta(n), key * n / 200)
+        for key in range(9)
+        for n in range(key, key + 15)
+    ]
     fits = sensor_pair_fits(sensors, frame(spark, "sensor_key long, date date, sm_mean double", days), block_size=3)
     expected = [
         (a, b, 15 - abs(a - b), *((a / b, 0.0, 1.0) if a and b else (None,) * 3))
@@ -63,7 +78,11 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, set
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 100))
-    joined = rows.join(lookup_table(rows.groupBy("key").agg(F.max("id").alias("last"))), "key").agg(F.sum(F.col("last") - F.col("id")))
+    rows = spark.range(60_000, numPartitions=6).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 100)
+    )
+    joined = rows.join(lookup_table(rows.groupBy("key").agg(F.max("id").alias("last"))), "key").agg(
+        F.sum(F.col("last") - F.col("id"))
+    )
     joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

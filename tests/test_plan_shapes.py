@@ -52,7 +52,9 @@ def test_repeated_pixels_are_removed_without_keeping_a_scene_in_one_task(plan_of
 
 def test_scene_filters_reach_the_scan(plan_of):
     plan = plan_of(satellite.spectral_index_rasters)
-    assert all(pushed in plan for pushed in ("GreaterThanOrEqual(acquired_at", "LessThan(acquired_at", "LessThan(cloud_pct"))
+    assert all(
+        pushed in plan for pushed in ("GreaterThanOrEqual(acquired_at", "LessThan(acquired_at", "LessThan(cloud_pct")
+    )
 
 
 def test_each_file_is_searched_once(plan_of):

@@ -41,27 +41,45 @@ def surface(grid_id: int, height, size: int = 3) -> list[dict]:
 
 def test_indices_and_the_cloud_mask(spark):
     bands = {"b3": 2000.0, "b4": 1000.0, "b8": 3000.0, "b11": 1500.0, "b12": 750.0}
-    changes = [{"qa60": flags} for flags in (0, 512, 1024, 2048, None)] + [{"b8": 0.0, "b4": 0.0}, {"b4": -1.0, "b12": NAN}]
-    pixels = table(spark, "optical_pixels", [{"px": n, "qa60": 0, **bands, **change} for n, change in enumerate(changes)])
+    changes = [{"qa60": flags} for flags in (0, 512, 1024, 2048, None)] + [
+        {"b8": 0.0, "b4": 0.0}, {"b4": -1.0, "b12": NAN}
+    ]
+    pixels = table(
+        spark, "optical_pixels", [{"px": n, "qa60": 0, **bands, **change} for n, change in enumerate(changes)]
+    )
     expected = [(0.5, -0.2, 0.6, 0.5)] * 2 + [(None,) * 4] * 3 + [(None, 1.0, -1.0, None), (None, -0.2, None, 0.5)]
     indices = pixels.select("px", *(optical_variable(name).alias(name) for name in INDICES))
     assert_same_rows(indices, [(n, *values) for n, values in enumerate(expected)])
 
 
 def test_the_end_of_the_period_and_the_cloud_limit_are_excluded(spark):
-    rows = [("2016-06-01", 19.9), ("2025-06-13 23:59:59", 0.0), ("2025-06-14", 0.0), ("2020-01-01", 20.0), ("2020-01-01", None)]
+    rows = [
+        ("2016-06-01", 19.9),
+        ("2025-06-13 23:59:59", 0.0),
+        ("2025-06-14", 0.0),
+        ("2020-01-01", 20.0),
+        ("2020-01-01", None),
+    ]
     catalogued = [
-        {"scene_id": n, "collection": "optical", "acquired_at": time(at), "cloud_pct": cloud} for n, (at, cloud) in enumerate(rows)
+        {
+            "scene_id": n, "collection": "optical", "acquired_at": time(at), "cloud_pct": cloud
+        } for n, (at, cloud) in enumerate(rows)
     ]
-    assert tuples(scenes.clear_optical(scenes.acquired_in(table(spark, "scenes", catalogued))).select("scene_id")) == [(0,), (1,)]
+    assert tuples(
+        scenes.clear_optical(scenes.acquired_in(table(spark, "scenes", catalogued))).select("scene_id")
+    ) == [(0,), (1,)]
     with pytest.raises(ValueError, match="must start before it ends"):
         scenes.Period(day("2024-01-01"), day("2024-01-01"))
 
 
 def test_the_days_latest_unmasked_scene_wins_for_each_variable(spark, site, grids):
     passes = [("09:00", 0, 1.0, 5.0), ("10:00", 0, 2.0, None), ("11:00", 1024, 3.0, 7.0)]
-    day_scenes = [{**FOOTPRINT, "scene_id": -n, "acquired_at": time(f"2024-01-01 {row[0]}")} for n, row in enumerate(passes)]
-    pixels = [{"scene_id": -n, "px": 0, "py": 0, "qa60": qa, "b2": b2, "b3": b3} for n, (_, qa, b2, b3) in enumerate(passes)]
+    day_scenes = [
+        {**FOOTPRINT, "scene_id": -n, "acquired_at": time(f"2024-01-01 {row[0]}")} for n, row in enumerate(passes)
+    ]
+    pixels = [
+        {"scene_id": -n, "px": 0, "py": 0, "qa60": qa, "b2": b2, "b3": b3} for n, (_, qa, b2, b3) in enumerate(passes)
+    ]
     samples = optical.optical_features(
         site, table(spark, "scenes", day_scenes), grids, table(spark, "optical_pixels", pixels * 2), ["B2", "B3"]
     )
@@ -72,10 +90,14 @@ def test_the_days_latest_unmasked_scene_wins_for_each_variable(spark, site, grid
 def test_cells_are_picked_alike_whatever_fits_a_broadcast(spark, set_option, limit, broadcasts):
     set_option(BROADCAST_LIMIT, limit)
     wanted = [(scene, 1, 2) for scene in range(30)]
-    raster = frame(spark, "scene_id long, px long, py long", [(scene, 1, py) for scene in range(10, 40) for py in (2, 3)])
+    raster = frame(
+        spark, "scene_id long, px long, py long", [(scene, 1, py) for scene in range(10, 40) for py in (2, 3)]
+    )
     picked = CellPicker(frame(spark, "scene_id long, px long, py long", wanted)).pick(raster)
     assert tuples(picked) == wanted[10:]
-    hinted = [line for line in picked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "broadcast" in line]
+    hinted = [
+        line for line in picked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "broadcast" in line
+    ]
     assert [broadcasts in line for line in hinted] == ([True] if broadcasts else [])
 
 
@@ -84,20 +106,27 @@ def test_slope_and_aspect_of_planes_across_tile_borders(spark, grids):
     result = terrain.slope_and_aspect(table(spark, "dem", dem), grids, tile_size=2)
     planes = {1: (45.0, 270.0), 2: (45.0, 180.0), 3: (0.0, 0.0)}
     cells = [(cell["grid_id"], cell["px"], cell["py"]) for cell in dem]
-    assert_same_rows(result, [(grid, px, py, *(planes[grid] if max(abs(px), abs(py)) < 3 else (None, None))) for grid, px, py in cells])
+    assert_same_rows(
+        result,
+        [(grid, px, py, *(planes[grid] if max(abs(px), abs(py)) < 3 else (None, None))) for grid, px, py in cells],
+    )
 
 
 def rough_ground(void_share: float) -> list[dict]:
     """Random heights with voids and absent cells."""
     chance = random.Random(3)
-    cells = surface(1, lambda px, py: chance.choice([None, NAN]) if chance.random() < void_share else chance.random(), size=9)
+    cells = surface(
+        1, lambda px, py: chance.choice([None, NAN]) if chance.random() < void_share else chance.random(), size=9
+    )
     return [cell for cell in cells if chance.random() > void_share / 4]
 
 
 def test_looking_up_cells_gives_the_same_terrain_as_deriving_all(spark, grids):
     dem = table(spark, "dem", rough_ground(0.1))
     everywhere = table(spark, "dem", surface(1, lambda px, py: None, size=10))
-    assert_same_rows(terrain.slope_and_aspect_at(everywhere, dem, grids), terrain.slope_and_aspect(dem, grids, tile_size=4))
+    assert_same_rows(
+        terrain.slope_and_aspect_at(everywhere, dem, grids), terrain.slope_and_aspect(dem, grids, tile_size=4)
+    )
 
 
 @pytest.mark.parametrize(("tile_size", "rounds_per_pass"), [(256, 32), (4, 3)])
@@ -107,7 +136,10 @@ def test_voids_fill_as_in_a_plain_loop(spark, tile_size, rounds_per_pass):
     known = {cell: height for cell, height in heights.items() if height is not None and not math.isnan(height)}
     voids, rounds = heights.keys() - known.keys(), {}
     for number in range(1, len(cells)):
-        rims = {(x, y): [known[at] for at in ((x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)) if at in known] for x, y in voids}
+        rims = {
+            (x, y): [known[at] for at in ((x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)) if at in known]
+            for x, y in voids
+        }
         filled = {cell: sum(rim) / len(rim) for cell, rim in rims.items() if rim and cell not in known}
         known |= filled
         rounds |= dict.fromkeys(filled, number)
@@ -119,14 +151,20 @@ def test_voids_fill_as_in_a_plain_loop(spark, tile_size, rounds_per_pass):
 def test_radar_on_flat_ground_needs_no_correction_at_the_reference_angle(spark, site, grids):
     # The angle grows eastward, so it falls toward the west.
     angles = {(0, 0): 35.0, (1000, 0): 36.0, (-1000, 0): 34.0, (0, 1000): 35.0, (0, -1000): 35.0}
-    pixels = [{"scene_id": 1, "px": px, "py": py, "vv": -10.0, "vh": -20.0, "angle": angle} for (px, py), angle in angles.items()]
+    pixels = [
+        {"scene_id": 1, "px": px, "py": py, "vv": -10.0, "vh": -20.0, "angle": angle}
+        for (px, py), angle in angles.items()
+    ]
     scene = table(spark, "scenes", [{**FOOTPRINT, "scene_id": 1, "acquired_at": time("2024-01-01")}])
     inputs = (scene, grids, table(spark, "radar_pixels", pixels))
     assert_same_rows(radar.look_directions(*inputs), [(1, 1, 270.0)])
 
     flat, gamma = table(spark, "dem", surface(1, lambda px, py: 0.0)), 0.1 / math.cos(math.radians(35))
     expected = (0.1, 0.01, -10.0, -20.0, 35.0, gamma, gamma / 10, gamma, gamma / 10, -10.0)
-    assert_same_rows(radar.radar_features(site, *inputs, flat).select("variable", "value"), list(zip(radar.RADAR_VARIABLES, expected)))
+    assert_same_rows(
+        radar.radar_features(site, *inputs, flat).select("variable", "value"),
+        list(zip(radar.RADAR_VARIABLES, expected)),
+    )
     from_above = radar.radar_features(site, *inputs, flat, ["VV_gamma0_norm"], reference_angle=0).select("value")
     assert_same_rows(from_above, [(0.1 / math.cos(math.radians(35)) ** 3,)])
 

@@ -12,7 +12,9 @@ from vadose.operators import series
 SERIES = "key int, date date, value double"
 START = day("2023-12-25")
 
-some_series = st.lists(st.dictionaries(st.integers(0, 60), st.none() | st.integers(-9, 9).map(float)), min_size=5, max_size=12)
+some_series = st.lists(
+    st.dictionaries(st.integers(0, 60), st.none() | st.integers(-9, 9).map(float)), min_size=5, max_size=12
+)
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 
@@ -48,14 +50,18 @@ def test_pivot_and_unpivot_round_trip(spark, all_series):
     rows = as_rows([*all_series, {0: 1.0}])
     wide = series.pivot_dates(frame(spark, SERIES, rows), ["key"], "value")
     assert wide.columns[1:] == sorted(wide.columns[1:])
-    assert tuples(series.unpivot_dates(wide, ["key"]).drop("label").dropna()) == tuples([row for row in rows if None not in row])
+    assert tuples(series.unpivot_dates(wide, ["key"]).drop("label").dropna()) == tuples(
+        [row for row in rows if None not in row]
+    )
 
 
 @few_examples
 @given(some_series)
 def test_the_most_recent_sample_is_never_later_or_too_old(spark, all_series):
     days = [(key, on(offset)) for key in range(len(all_series)) for offset in (*range(75), 20)]
-    joined = series.join_most_recent(frame(spark, "key int, date date", days), frame(spark, SERIES, as_rows(all_series)), ["key"], "v", 10)
+    joined = series.join_most_recent(
+        frame(spark, "key int, date date", days), frame(spark, SERIES, as_rows(all_series)), ["key"], "v", 10
+    )
 
     def recent(key: int, date: datetime.date) -> tuple:
         offset = max((offset for offset in all_series[key] if 0 <= (date - on(offset)).days <= 10), default=None)

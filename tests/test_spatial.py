@@ -38,7 +38,9 @@ def test_points_meet_each_box_that_holds_them_once(spark):
     points = [(n, west, north, west, north) for n, west, _, _, north in random_boxes(2)]
     located = frame(spark, "point int, longitude double, latitude double", [point[:3] for point in points])
     pairs = points_in_boxes(located, frame(spark, BOXES.format("box"), boxes)).select("point", "box")
-    assert tuples(pairs) == [(point[0], box[0]) for point, box in itertools.product(points, boxes) if overlap(point, box)]
+    assert tuples(pairs) == [
+        (point[0], box[0]) for point, box in itertools.product(points, boxes) if overlap(point, box)
+    ]
 
 
 def test_boxes_of_any_size_meet_once(spark):
@@ -57,7 +59,9 @@ def test_bundled_boxes_add_up_like_single_ones(spark):
 
 def distance_km(a: tuple, b: tuple) -> float:
     northward, eastward = (math.sin(math.radians(end - start) / 2) for start, end in zip(a, b))
-    return 2 * 6371 * math.asin(math.sqrt(northward**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * eastward**2))
+    return 2 * 6371 * math.asin(
+        math.sqrt(northward**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * eastward**2)
+    )
 
 
 def scattered_positions() -> list[tuple]:
@@ -110,17 +114,27 @@ def test_groups_follow_chains_exactly(spark, like_a_cluster):
     positions += positions[:40]
     random.Random(6).shuffle(positions)
     keys = range(len(positions))
-    label = smallest_reachable(keys, [(a, b) for a, b in itertools.combinations(keys, 2) if distance_km(positions[a], positions[b]) <= 5])
+    label = smallest_reachable(
+        keys, [(a, b) for a, b in itertools.combinations(keys, 2) if distance_km(positions[a], positions[b]) <= 5]
+    )
     sensor_counts = Counter(label.values())
     position_counts = Counter(group for group, _ in {(label[key], positions[key]) for key in keys})
-    rows = [{"sensor_key": key, "latitude": lat, "longitude": lon} for key, (lat, lon) in enumerate([*positions, (NAN, 0.0)])]
+    rows = [
+        {"sensor_key": key, "latitude": lat, "longitude": lon}
+        for key, (lat, lon) in enumerate([*positions, (NAN, 0.0)])
+    ]
     expected = [(key, group, sensor_counts[group], position_counts[group]) for key, group in label.items()]
     assert_same_rows(proximity_groups(table(spark, "sensors", rows)), expected)
 
 
 def test_components_of_long_chains_and_a_hub(spark, like_a_cluster):
     shuffled = random.Random(8).sample(range(1000, 1400), 400)
-    edges = [*itertools.pairwise(range(300)), *itertools.pairwise(shuffled), *((2000, leaf) for leaf in range(1500, 1700)), (7, 7)]
+    edges = [
+        *itertools.pairwise(range(300)),
+        *itertools.pairwise(shuffled),
+        *((2000, leaf) for leaf in range(1500, 1700)),
+        (7, 7),
+    ]
     label = smallest_reachable(set(itertools.chain(*edges)), edges)
     expected = [(node, root) for node, root in label.items() if node != root]
     assert_same_rows(connected_components(frame(spark, "a long, b long", edges * 2)), expected)

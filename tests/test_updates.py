@@ -129,7 +129,9 @@ def _screened(spark, root, tables):
         pytest.param(_screened, "accepted", updates_sql.STREAM_LATE_AND_REPEATED, id="screened"),
     ],
 )
-def test_a_stream_that_is_cut_stopped_and_replayed_ends_like_one_batch(spark, tmp_path, stop_at_commit, start, last_table, statement):
+def test_a_stream_that_is_cut_stopped_and_replayed_ends_like_one_batch(
+    spark, tmp_path, stop_at_commit, start, last_table, statement
+):
     rows, folder = shuffled_readings(), tmp_path / "in"
     (folder / "observations.parquet").mkdir(parents=True)
     pq.write_table(arrow_table("sensors", [{"sensor_key": key} for key in range(4)]), folder / "sensors.parquet")
@@ -158,16 +160,22 @@ def test_an_earlier_scene_that_arrives_later_does_not_replace_the_days_ndvi(spar
     sites, series = distinct_sites(table(spark, "sensors", [{"sensor_key": 1}])), SiteNdvi(spark, str(tmp_path / "out"))
     (tmp_path / "optical_pixels.parquet").mkdir()
     for part, arrived in enumerate([[1], [0, 1, 2, 3]]):
-        pixels = [{"scene_id": n, "px": 0, "py": 0, "qa60": 1024 * (n == 2), "b8": 3.0, "b4": float(n)} for n in arrived]
+        pixels = [
+            {"scene_id": n, "px": 0, "py": 0, "qa60": 1024 * (n == 2), "b8": 3.0, "b4": float(n)} for n in arrived
+        ]
         pq.write_table(arrow_table("optical_pixels", pixels), tmp_path / f"optical_pixels.parquet/{part}.parquet")
         series.follow(Tables(spark, str(tmp_path)).stream("optical_pixels"), sites, scenes, grids).awaitTermination()
-    assert_same_rows(series.read().select("date", "ndvi", "scene_id"), [(day("2024-01-01"), 0.5, 1), (day("2023-01-01"), 0.0, 3)])
+    assert_same_rows(
+        series.read().select("date", "ndvi", "scene_id"), [(day("2024-01-01"), 0.5, 1), (day("2023-01-01"), 0.0, 3)]
+    )
 
 
 def test_archives_are_picked_up_from_a_folder_once_each(spark, tmp_path):
     store = ReadingStore(spark, str(tmp_path / "store"))
     for continent, reading_count in (("africa", 5), ("asia", 6)):
-        root = write_tree(tmp_path / "data", {path: data for path, data in DOWNLOADS.items() if path.startswith(continent)})
+        root = write_tree(
+            tmp_path / "data", {path: data for path, data in DOWNLOADS.items() if path.startswith(continent)}
+        )
         ingest_archives(arriving_archives(spark, root), store).awaitTermination()
         assert store.readings().count() == reading_count
     assert_same_rows(

@@ -104,7 +104,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vadose", description="Soil-moisture sensor and satellite time series on Spark.")
+    parser = argparse.ArgumentParser(prog="vadose", description="Soil-moisture and satellite time series on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, **folders: str) -> argparse.ArgumentParser:
@@ -132,10 +132,10 @@ def _parser() -> argparse.ArgumentParser:
         resumable.add_argument("--overwrite", action="store_true", help="also write the outputs that exist")
 
     command("site-means", _site_means, data_root=_DATA_ROOT, output="folder for the stored tables")
-    locate = command("catalog", _catalog, input="folder of zip archives, or with a members table", output="folder to write to")
+    locate = command("catalog", _catalog, input="folder of zip archives or a members table", output="new folder")
     locate.add_argument("--method", default=CASCADE, choices=METHODS)
     ingest = command("ingest", _ingest, data_root=_DATA_ROOT, output="folder of the reading store")
-    ingest.add_argument("--watch", metavar="INTERVAL", help='keep looking for new archives, for example every "1 minute"')
+    ingest.add_argument("--watch", metavar="INTERVAL", help='keep looking for archives, say every "1 minute"')
     command("register", _register, data_root=_DATA_ROOT, output="new folder for the register")
     profile = command("profile", _profile, tables="folder with sensors and observations", output="folder for the layer")
     profile.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)

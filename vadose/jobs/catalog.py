@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.operators import catalog
+from vadose.operators import catalog, catalog_reports
 from vadose.operators.balancing import spread
 from vadose.operators.ranking import with_position
 from vadose.sinks.exports import export_point_layer
@@ -44,7 +44,8 @@ def report_unreadable(scanned: DataFrame) -> DataFrame:
     """Store the rows of ``scan_members``, warn about what couldn't be read, and return the rows of members."""
     scanned, is_archive = materialize(scanned), F.col("file_path").isNull()
     example = F.min(F.concat_ws(": ", "archive", "file_path", "error"))
-    failures = scanned.where(F.col("error").isNotNull()).agg(F.count_if(is_archive), F.count("file_path"), example).first()
+    unreadable = scanned.where(F.col("error").isNotNull())
+    failures = unreadable.agg(F.count_if(is_archive), F.count("file_path"), example).first()
     if failures[-1] is not None:
         log.warning("Could not read %d archives and %d members, such as %s", *failures)
     return scanned.where(~is_archive)
@@ -68,8 +69,8 @@ def build_catalog(members: DataFrame, output_folder: str, method: str = catalog.
     export_point_layer(sensors, output_folder, "catalog")
     export_point_layer(rejects, output_folder, "rejects", position=None)
 
-    totals = sensors.agg(F.count("*").alias("sensor_count"), *catalog.name_counts(), *catalog.coordinate_ranges()).first()
-    largest = catalog.top_networks(catalog.located(searched)).collect()
+    totals = catalog_reports.totals(sensors).first()
+    largest = catalog_reports.top_networks(catalog.located(searched)).collect()
     report = {
         "method": method,
         "rejected_count": candidate_count - located_count,

@@ -76,7 +76,7 @@ def export_long_daily_tables(
     statistics, format_name = check_statistics(statistics), file_format(format_name).extension
     daily = materialize(daily_statistics(observations, statistics, keys=[*NETWORK, "sensor_key"]))
     values = [F.col(f"sm_{name}").alias(name) for name in statistics]
-    rows = daily.unpivot([*NETWORK, "sensor_key", "date"], values, "statistic", "value")
     keys, order = ["statistic", *NETWORK], ["sensor_key", "date"]
+    rows = daily.unpivot([*NETWORK, *order], values, "statistic", "value").select(*keys, *order, "value")
     is_replaced = F.col("statistic").isin(*overwrite)
-    return export_long_tables(rows.select(*keys, *order, "value"), root, keys, order, format_name, overwrite=is_replaced)
+    return export_long_tables(rows, root, keys, order, format_name, overwrite=is_replaced)

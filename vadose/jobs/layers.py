@@ -23,15 +23,20 @@ LONG_CSV_SCHEMA = (
 )
 
 
-def write_sensor_profiles(sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet") -> DataFrame:
+def write_sensor_profiles(
+    sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet"
+) -> DataFrame:
     """Write the layer ``sensor_profiles``: attributes, statistics and coverage of each soil-moisture sensor."""
     profiles = sensor_profiles(static_attributes(soil_moisture(sensors)), observations).withColumnsRenamed(SHORT_NAMES)
-    export_point_layer(profiles, folder, "sensor_profiles", format_name, (SHORT_NAMES["longitude"], SHORT_NAMES["latitude"]))
+    position = (SHORT_NAMES["longitude"], SHORT_NAMES["latitude"])
+    export_point_layer(profiles, folder, "sensor_profiles", format_name, position)
     return profiles
 
 
-def write_daily_points(sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet") -> DataFrame:
-    """Write the layer ``daily_points``: unmasked statistics of every observed sensor-day, with the sensor's attributes."""
+def write_daily_points(
+    sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet"
+) -> DataFrame:
+    """Write the layer ``daily_points``: each observed sensor-day's unmasked statistics and attributes."""
     statistics = ["mean", "max", "min", "std"]
     attributes = sensors.where(is_variable("variable", SOIL_MOISTURE)).select(
         "sensor_key", "network", "station", "latitude", "longitude", "elevation", *SOIL_PROPERTIES,

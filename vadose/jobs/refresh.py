@@ -53,7 +53,7 @@ class RunningDailyStatistics:
         self.table = StoredTable(spark, root, schema, by_period("date"))
 
     def add(self, readings: DataFrame, load: int) -> None:
-        """Upsert the sensor-days that the readings touch. Loads are numbered upward; one that is repeated is ignored."""
+        """Upsert the sensor-days that the readings touch. Loads are numbered upward; a repeat is ignored."""
         value = finite("value")
         days = readings.groupBy("sensor_key", reading_date()).agg(
             F.count(value).alias("reading_count"),
@@ -65,7 +65,7 @@ class RunningDailyStatistics:
         self.table.merge(days.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), _pooled, str(load))
 
     def read(self) -> DataFrame:
-        """The masked statistics, and whether the latest load ``inserted`` or ``updated`` a day or left it ``unchanged``."""
+        """The masked statistics, and whether the latest load left each day inserted, updated or unchanged."""
         latest, count = max(map(int, self.table.loads()), default=0), F.col("reading_count")
         action = F.when(F.col("first_load") == latest, "inserted").when(F.col("last_load") == latest, "updated")
         return self.table.read().select(

@@ -36,7 +36,7 @@ class SiteRollup:
 
 
 def run_site_rollup(spark: SparkSession, data_root: str, overwrite: bool = False) -> SiteRollup:
-    """Roll up every ``<continent>/extracted_data/<statistic>/<network>.csv`` into ``<roll-up>/<network>.csv`` beside it."""
+    """Roll up every daily table under ``data_root`` into the five tables ``<roll-up>/<network>.csv`` beside it."""
     root = require_folder(spark, data_root)
     paths = list_files(spark, root, ".csv").select(table_path(F.col("path")).alias("path")).distinct()
     return roll_up_daily_tables(paths, records_in_folder(spark, root, DAILY_TABLES), root, overwrite)
@@ -49,7 +49,8 @@ def roll_up_daily_tables(paths: DataFrame, records: DataFrame, output_root: str,
     is empty, has another layout or has no row with a position is reported and skipped.
     """
     tables = paths.where(DAILY_TABLES.matches(F.col("path"))).select("path", *DAILY_TABLES.key_columns())
-    outputs = tables.withColumn("roll_up", each_of(ROLL_UPS)).withColumn("output", F.concat_ws("/", *SITE_TABLES.segments()))
+    outputs = tables.withColumn("roll_up", each_of(ROLL_UPS))
+    outputs = outputs.withColumn("output", F.concat_ws("/", *SITE_TABLES.segments()))
     outputs = lookup_table(pending_outputs(outputs, output_root, file_format("csv"), overwrite))
 
     rows = materialize(_parsed_rows(records.join(outputs, "path", "left_semi"))).where(has_position())

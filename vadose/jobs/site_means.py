@@ -10,7 +10,11 @@ from vadose.sinks.stored import StoredTable
 from vadose.sources.sensor_files import MEMBER
 
 _SITE = "continent string, network string, latitude double, longitude double"
-_STATISTICS = "sm_mean double, sm_max double, sm_min double, sm_std double, sm_median double"
+_DAILY = (
+    f"archive string, file_path string, date date, {_SITE}, station string, "
+    "sm_mean double, sm_max double, sm_min double, sm_std double, sm_median double"
+)
+_SITE_DAYS = f"{_SITE}, date date, sensor_count long, soil_moisture double"
 _FINISHED = "finished"
 
 
@@ -18,10 +22,8 @@ class SiteMeans:
     """The tables ``daily`` (per sensor), ``sites`` (per location) and ``stations`` (for satellite extraction)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.daily = StoredTable(
-            spark, f"{root}/daily", f"archive string, file_path string, date date, {_SITE}, station string, {_STATISTICS}"
-        )
-        self.sites = StoredTable(spark, f"{root}/sites", f"{_SITE}, date date, sensor_count long, soil_moisture double")
+        self.daily = StoredTable(spark, f"{root}/daily", _DAILY)
+        self.sites = StoredTable(spark, f"{root}/sites", _SITE_DAYS)
         self.stations = StoredTable(spark, f"{root}/stations", f"{_SITE}, station string")
 
     def run(self, archives: DataFrame) -> DataFrame:
@@ -31,5 +33,6 @@ class SiteMeans:
         daily = self.daily.read()
         self.sites.append(site_daily_means(daily), _FINISHED)
         sensors = daily.select(*SITE, *MEMBER, "station").distinct()
-        self.stations.append(sensors.groupBy(*SITE).agg(F.min_by("station", F.struct(*MEMBER)).alias("station")), _FINISHED)
+        first_station = F.min_by("station", F.struct(*MEMBER)).alias("station")
+        self.stations.append(sensors.groupBy(*SITE).agg(first_station), _FINISHED)
         return self.sites.read()

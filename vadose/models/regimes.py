@@ -49,17 +49,23 @@ def _standardised(levels: DataFrame) -> DataFrame:
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = [F.hypot(F.col("x") - x, F.col("y") - y) for x, y in centres.values()]
+    distances = [(F.col("x") - x) ** 2 + (F.col("y") - y) ** 2 for x, y in centres.values()]
     return F.array_min(F.arrays_zip(F.array(*distances), F.lit(list(centres)).alias("cluster")))["cluster"]
 
 
 def _assign(points: DataFrame, cluster: Column, before: Column) -> tuple[Centres, float]:
     """The centres of the clusters, and the share of the points that were in another cluster ``before``."""
+    has_moved = F.col("cluster") != F.col("before")
     clusters = (
         points.select("x", "y", cluster.alias("cluster"), before.alias("before"))
         .groupBy("cluster")
-        .agg(F.avg("x"), F.avg("y"), F.count("*"), F.count_if(F.col("cluster") != F.col("before")))
+        .agg(
+            F.avg("x").alias("x"),
+            F.avg("y").alias("y"),
+            F.count("*").alias("size"),
+            F.count_if(has_moved).alias("moved"),
+        )
         .collect()
     )
-    centres = {number: (round(x, _DIGITS), round(y, _DIGITS)) for number, x, y, _, _ in clusters}
-    return centres, sum(moved for *_, moved in clusters) / max(sum(size for *_, size, _ in clusters), 1)
+    centres = {row.cluster: (round(row.x, _DIGITS), round(row.y, _DIGITS)) for row in clusters}
+    return centres, sum(row.moved for row in clusters) / max(sum(row.size for row in clusters), 1)

@@ -16,7 +16,8 @@ def with_calendar(sensors: DataFrame, daily: DataFrame, *summaries: Column) -> D
 
     Silent sensors stay, with null summaries. The calendar is null where the whole network is silent.
     """
-    per_sensor = daily.groupBy("sensor_key").agg(F.min("date").alias("_first"), F.max("date").alias("_last"), *summaries)
+    span = [F.min("date").alias("_first"), F.max("date").alias("_last")]
+    per_sensor = daily.groupBy("sensor_key").agg(*span, *summaries)
     summarised = materialize(sensors.join(large_table(per_sensor), "sensor_key", "left"))
     calendars = summarised.groupBy(*NETWORK).agg(
         F.min("_first").alias("calendar_start"), F.max("_last").alias("calendar_end")
@@ -74,8 +75,8 @@ def daily_sums(sensors: DataFrame, observations: DataFrame, empty_sum_zero: bool
 
 def data_gaps(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """Every maximal run of calendar days without a valid mean, found between the valid days without padding."""
-    valid_dates = F.sort_array(F.collect_list(F.when(F.col("sm_mean").isNotNull(), F.col("date"))))
-    summarised = with_calendar(sensors.select("sensor_key", *NETWORK), daily_means(observations), valid_dates.alias("valid"))
+    valid_dates = F.sort_array(F.collect_list(F.when(F.col("sm_mean").isNotNull(), F.col("date")))).alias("valid")
+    summarised = with_calendar(sensors.select("sensor_key", *NETWORK), daily_means(observations), valid_dates)
     valid, first, last = F.coalesce("valid", F.array()), F.col("calendar_start"), F.col("calendar_end")
     fences = F.arrays_zip(
         F.concat(F.array(F.date_sub(first, 1)), valid).alias("before"),

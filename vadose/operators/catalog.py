@@ -1,14 +1,11 @@
-"""The sensor catalog: files of mixed layouts, named and located by heuristics, and checks for what those got wrong."""
+"""The sensor catalog: files of mixed layouts, named after their paths and located by heuristics."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions import coordinates
-from vadose.functions.geometry import great_circle_km
 from vadose.functions.names import CANDIDATE_FILE, clean_name, file_stem, path_segments
-from vadose.functions.statistics import check_names, value_range
-from vadose.functions.values import SPACE, each_of, parse_decimal
-from vadose.storage import materialize
+from vadose.functions.statistics import check_names
 
 CASCADE, SIMPLE = METHODS = ("cascade", "simple")
 IDENTIFIERS = ("sensor_id", "station_id", "network_id")
@@ -52,8 +49,8 @@ def located(searched: DataFrame) -> DataFrame:
 def method_rule(method: str) -> Column:
     """The coordinate rule of one of the catalog ``METHODS``."""
     check_names([method], METHODS, "catalog method")
-    lines = F.col("lines")
-    return coordinates.by_cascade(lines, F.col("file_path")) if method == CASCADE else coordinates.by_first_numbers(lines)
+    lines, path = F.col("lines"), F.col("file_path")
+    return coordinates.by_cascade(lines, path) if method == CASCADE else coordinates.by_first_numbers(lines)
 
 
 def search(members: DataFrame, method: str = CASCADE) -> DataFrame:
@@ -67,7 +64,8 @@ def search(members: DataFrame, method: str = CASCADE) -> DataFrame:
     ).drop("lines")
 
 
-def _passes_quality_filter() -> Column:
+def passes_quality_filter() -> Column:
+    """Whether a position is neither on a zero line nor one number twice, the marks of a misread file."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     return (latitude != 0) & (longitude != 0) & (latitude != longitude)
 
@@ -76,114 +74,6 @@ def final_catalog(searched: DataFrame, method: str = CASCADE) -> DataFrame:
     """The first member of every located sensor. The cascade also drops zero and equal coordinates."""
     kept, details = located(searched), ["file_path"]
     if method == CASCADE:
-        kept, details = kept.where(_passes_quality_filter()), [*details, "coordinate_source"]
+        kept, details = kept.where(passes_quality_filter()), [*details, "coordinate_source"]
     first = kept.groupBy(*IDENTITY).agg(F.min(F.struct("member_id", *details)).alias("first"))
     return first.select("first.member_id", *IDENTITY, *(f"first.{name}" for name in details))
-
-
-def coordinate_ranges() -> list[Column]:
-    """The aggregates ``lat_min``, ``lat_max``, ``lon_min`` and ``lon_max``."""
-    return [*value_range("latitude", "lat"), *value_range("longitude", "lon")]
-
-
-def name_counts() -> list[Column]:
-    """The aggregates ``station_count`` and ``network_count``. A station name in two networks counts once."""
-    return [F.count_distinct(f"{name}_id").alias(f"{name}_count") for name in ("station", "network")]
-
-
-def compare_methods(members: DataFrame) -> DataFrame:
-    """Counts and coordinate ranges of both methods, as ``located`` and as ``final``, from one pass over the files."""
-    attempts = [
-        F.struct(
-            F.lit(method).alias("method"),
-            F.transform(F.array(method_rule(method)), lambda at: F.struct(at.latitude, at.longitude))[0].alias("at"),
-        )
-        for method in METHODS
-    ]
-    is_final = F.col("stage") == "final"
-    summaries = (
-        identify(members)
-        .select(*IDENTIFIERS, F.inline(F.array(*attempts)))
-        .select("method", *IDENTIFIERS, "at.*")
-        .transform(located)
-        .groupBy("method", *IDENTITY)
-        .count()
-        .withColumn("stage", each_of(["located", "final"]))
-        .where(~is_final | (F.col("method") == SIMPLE) | _passes_quality_filter())
-        .groupBy("method", "stage")
-        .agg(F.sum(F.when(is_final, 1).otherwise(F.col("count"))).alias("sensor_count"), *name_counts(), *coordinate_ranges())
-    )
-    counts = ["sensor_count", "station_count", "network_count"]
-    stages = members.sparkSession.range(1, numPartitions=1).select(each_of(METHODS).alias("method"))
-    removed = F.max("sensor_count").over(Window.partitionBy("method")) - F.col("sensor_count")
-    return (
-        stages.withColumn("stage", each_of(["located", "final"]))
-        .join(summaries, ["method", "stage"], "left")
-        .fillna(0, counts)
-        .select("method", "stage", *counts, removed.alias("removed_count"), "lat_min", "lat_max", "lon_min", "lon_max")
-    )
-
-
-def _sensor_counts(sensors: DataFrame, *keys: Column | str) -> DataFrame:
-    return sensors.groupBy(*keys).agg(F.count("*").alias("sensor_count"))
-
-
-def source_counts(sensors: DataFrame) -> DataFrame:
-    """How many sensors each rule located, and over what range."""
-    return sensors.groupBy("coordinate_source").agg(F.count("*").alias("sensor_count"), *coordinate_ranges())
-
-
-def repeated_locations(sensors: DataFrame, more_than: int = 10, shown: int = 5) -> DataFrame:
-    """The first positions, from the south, that suspiciously many sensors share."""
-    crowded = _sensor_counts(sensors, "latitude", "longitude").where(F.col("sensor_count") > more_than)
-    return crowded.orderBy("latitude", "longitude").limit(shown)
-
-
-def longitude_artifacts(sensors: DataFrame, more_than: int = 20, shown: int = 5) -> DataFrame:
-    """The most crowded longitudes, to three places. A misread field shows on a map as such a vertical line."""
-    lines = _sensor_counts(sensors, (F.rint(F.col("longitude") * 1000) / 1000).alias("longitude"))
-    return lines.where(F.col("sensor_count") > more_than).orderBy(F.desc("sensor_count"), "longitude").limit(shown)
-
-
-def top_networks(sensors: DataFrame, shown: int = 5) -> DataFrame:
-    """The networks with the most sensors, with their ``place`` from 1."""
-    order = [F.desc("sensor_count"), "network_id"]
-    largest = _sensor_counts(sensors, "network_id").orderBy(*order).limit(shown)
-    return largest.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-
-
-def longitude_histogram(sensors: DataFrame, bins: int = 100) -> DataFrame:
-    """Sensors per equal bin from the least to the greatest longitude, empty bins included; the last bin is closed."""
-    counts = materialize(_sensor_counts(sensors, "longitude"))
-    low, high = counts.agg(F.min("longitude"), F.max("longitude")).first()
-    if low is None:
-        low, high, bins = 0.0, 1.0, 0
-    elif low == high:
-        low, high = low - 0.5, high + 0.5
-    number = F.least(F.floor((F.col("longitude") - low) / (high - low) * bins), F.lit(bins - 1))
-    filled = counts.groupBy(number.alias("id")).agg(F.sum("sensor_count").alias("sensor_count"))
-    return sensors.sparkSession.range(bins, numPartitions=1).join(filled, "id", "left").select(
-        F.col("id").cast("int").alias("bin"),
-        (low + F.col("id") * (high - low) / bins).alias("bin_start"),
-        (low + (F.col("id") + 1) * (high - low) / bins).alias("bin_end"),
-        F.coalesce("sensor_count", F.lit(0)).alias("sensor_count"),
-    )
-
-
-def audit_positions(members: DataFrame) -> DataFrame:
-    """For files with a standard header, how far the cascade's position lies from the header's own."""
-    fields = F.regexp_extract_all(F.get("lines", 0), F.lit(f"[^{SPACE}]+"), 0)
-    stated = identify(members).withColumn("fields", fields).withColumns(
-        {"header_latitude": parse_decimal(F.get("fields", 3)), "header_longitude": parse_decimal(F.get("fields", 4))}
-    )
-    header = [F.col("header_latitude"), F.col("header_longitude")]
-    standard = stated.where((F.size("fields") >= 9) & coordinates.is_in_range(*header))
-    return locate(standard, method_rule(CASCADE)).select(
-        "member_id",
-        "latitude",
-        "longitude",
-        "coordinate_source",
-        *header,
-        great_circle_km("latitude", "longitude", *header).alias("error_km"),
-        ((F.col("latitude") != header[0]) | (F.col("longitude") != header[1])).alias("is_misplaced"),
-    )

@@ -21,7 +21,9 @@ HISTOGRAM_LIMIT = 50_000
 
 _STATISTICS = ("mean", "std", "min", "max")
 _COLUMNS = ("rounds", "kept_count", "removed_count", *(f"sm_{name}" for name in _STATISTICS))
-_CLIPPED = "rounds int, kept_count long, removed_count long, sm_mean double, sm_std double, sm_min double, sm_max double"
+_CLIPPED = (
+    "rounds int, kept_count long, removed_count long, sm_mean double, sm_std double, sm_min double, sm_max double"
+)
 
 
 def sigma_clipped_statistics(
@@ -44,7 +46,8 @@ def _clip_histograms(histograms: DataFrame, deviations: float) -> DataFrame:
     def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip(*histogram, deviations) for histogram in zip(values, counts)], columns=_COLUMNS)
 
-    packed = histograms.groupBy("sensor_key").agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"))
+    bins = F.sort_array(F.collect_list(F.struct("value", "count")))
+    packed = histograms.groupBy("sensor_key").agg(bins.alias("bins"))
     return packed.select("sensor_key", clip("bins.value", "bins.count").alias("kept")).select("sensor_key", "kept.*")
 
 

@@ -84,7 +84,7 @@ def networks_without_data(
     sensors: DataFrame, observations: DataFrame, variables: Sequence[str] = GROUND_VARIABLES
 ) -> DataFrame:
     """The networks and variables without any finite reading, because of ``no_sensor`` or ``no_readings``."""
-    reporting = observations.where(is_finite("value")).select("sensor_key").distinct().withColumn("reports", F.lit(True))
+    reporting = observations.where(is_finite("value")).select("sensor_key").distinct()
 
     def tally(variable: str) -> Column:
         measures = F.col("variable") == variable
@@ -95,7 +95,7 @@ def networks_without_data(
         )
 
     return (
-        sensors.join(reporting, "sensor_key", "left")
+        sensors.join(reporting.withColumn("reports", F.lit(True)), "sensor_key", "left")
         .groupBy(*NETWORK)
         .agg(F.array(*map(tally, variables)).alias("tallies"))
         .select(*NETWORK, F.inline("tallies"))

@@ -1,4 +1,4 @@
-"""Series set against each other: ground against satellite, and sensor against sensor."""
+"""Ground measurements set against what the satellites saw at the same site."""
 
 from collections.abc import Iterable
 
@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import line_fit
 from vadose.functions.values import finite
-from vadose.operators.balancing import lookup_table, task_count
 from vadose.operators.radar import POLARISATIONS
-from vadose.operators.series import packed_series, padded_series
 from vadose.operators.sites import site_daily_means
-from vadose.schemas import NETWORK, SITE
-from vadose.storage import materialize
+from vadose.schemas import SITE
 
 # Radar senses about this much of the topsoil, in metres.
 SURFACE_DEPTH = 0.1
-# The sensors of a station are compared in blocks of about this many, one pair of blocks per task.
-SENSORS_PER_BLOCK = 64
 
 
 def surface_moisture(sensors: DataFrame, valid_days: DataFrame) -> DataFrame:
@@ -46,63 +41,3 @@ def backscatter_correlations(matchups: DataFrame, fewest_pairs: int = 3) -> Data
         .where(F.col("pair_count") >= fewest_pairs)
         .select(*SITE, "variable", "pair_count", "fit.correlation", F.col("fit.slope").alias("sensitivity"))
     )
-
-
-def sensor_pair_fits(
-    sensors: DataFrame, valid_days: DataFrame, fewest_days: int = 10, block_size: int = SENSORS_PER_BLOCK
-) -> DataFrame:
-    """The line that predicts each sensor's daily mean from each partner's at its station, over their shared days.
-
-    Whole series are paired, not days, so a pair is fitted where it is formed and only the fits are shuffled. A
-    large station is cut into blocks of sensors, which spreads its pairs over many tasks.
-    """
-    station = [*NETWORK, "station"]
-    first, last = F.col("first"), F.col("last")
-    series = materialize(
-        valid_days.groupBy("sensor_key")
-        .agg(F.min("date").alias("first"), F.max("date").alias("last"), packed_series("sm_mean").alias("days"))
-        .where(F.size("days") >= fewest_days)
-        .join(sensors.select("sensor_key", *station), "sensor_key")
-    )
-    sizes = series.groupBy(*station).count().where(F.col("count") > 1)
-    means = padded_series(F.col("days"), F.sequence(first, last), "sm_mean")["sm_mean"].alias("means")
-    block_count = F.ceil(F.col("count") / block_size)
-    dealt = series.join(lookup_table(sizes), station).select(
-        *station,
-        F.struct("sensor_key", first, last, means).alias("series"),
-        F.pmod(F.xxhash64("sensor_key"), block_count).alias("own_block"),
-        block_count.alias("block_count"),
-    )
-    dealt = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("block_count") - 1)))
-    left = dealt.withColumnsRenamed({"series": "a", "own_block": "block_a", "other_block": "block_b"})
-    right = dealt.withColumnsRenamed({"series": "b", "own_block": "block_b", "other_block": "block_a"})
-    block_pair = [*station, "block_a", "block_b"]
-    # A fixed number of tasks: adaptive execution would size them by their input, which is far smaller than the work.
-    tasks = task_count(sensors.sparkSession)
-
-    a, b = F.col("a"), F.col("b")
-    start = F.greatest(a["first"], b["first"])
-    length = F.datediff(F.least(a["last"], b["last"]), start) + 1
-    overlaps = [
-        F.slice(side["means"], F.datediff(start, side["first"]) + 1, length).alias(name)
-        for side, name in ((a, "mean_a"), (b, "mean_b"))
-    ]
-    fits = (
-        left.repartition(tasks, *block_pair)
-        .join(right.repartition(tasks, *block_pair), block_pair)
-        .where((a["sensor_key"] < b["sensor_key"]) & (length >= fewest_days))
-        .select(a["sensor_key"].alias("key_a"), b["sensor_key"].alias("key_b"), F.inline(F.arrays_zip(*overlaps)))
-        .dropna()
-        .groupBy("key_a", "key_b")
-        .agg(
-            F.count("*").alias("shared_days"),
-            line_fit("mean_a", "mean_b").alias("fit_a"),
-            line_fit("mean_b", "mean_a").alias("fit_b"),
-        )
-        .where(F.col("shared_days") >= fewest_days)
-    )
-    both_ways = F.stack(F.lit(2), "key_a", "key_b", "fit_a", "key_b", "key_a", "fit_b")
-    return fits.select(both_ways.alias("sensor_key", "partner_key", "fit"), "shared_days").select(
-        "sensor_key", "partner_key", "shared_days", "fit.slope", "fit.intercept",
-        (F.col("fit.correlation") ** 2).alias("r_squared"),
-    )

@@ -23,7 +23,7 @@ _FINEST_LEVEL = -10
 def nearest_sites(sites: DataFrame, count: int = 3, within_km: float = 50.0) -> DataFrame:
     """Each site's ``count`` nearest other sites within range, ranked by whole millimetres and then by their keys."""
     if count < 1 or not 0 <= within_km < EARTH_RADIUS_KM:
-        raise ValueError(f"Need at least one neighbour and a range below the Earth's radius, not {count}, {within_km} km.")
+        raise ValueError("Ask for at least one neighbour, within less than the Earth's radius.")
     # Sites at one position share one ranking. It needs a spare place, because each site leaves itself out.
     places = count + 1
     place_at_position = F.row_number().over(Window.partitionBy(*_POSITION).orderBy(*NETWORK))
@@ -96,7 +96,8 @@ def _search_boxes(radii: DataFrame) -> DataFrame:
             "wide": F.when(holds_pole, 180.0).otherwise(F.degrees(F.asin(F.sin(angle) / F.cos(F.radians(latitude))))),
         }
     )
-    turns = F.when(F.abs(longitude) + wide > 180, F.array(F.lit(0.0), -360 * F.signum(longitude))).otherwise(F.lit([0.0]))
+    crosses = F.abs(longitude) + wide > 180
+    turns = F.when(crosses, F.array(F.lit(0.0), -360 * F.signum(longitude))).otherwise(F.lit([0.0]))
     edges = (longitude + turn - wide, latitude - tall, longitude + turn + wide, latitude + tall)
     return centred.withColumn("turn", F.explode(turns)).select(
         "seeker", "radius_km", *(edge.alias(name) for edge, name in zip(edges, BOX))

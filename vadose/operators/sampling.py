@@ -56,14 +56,15 @@ def latest_per_day(samples: DataFrame, variables: Mapping[str, Column]) -> DataF
 
     Scenes are never averaged. Ties go to the greatest ``scene_id``, and repeated rows change nothing.
     """
-    latest = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct("acquired_at", "scene_id", F.col(name).alias("value")))).alias(name)
-        for name in variables
-    ]
+
+    def latest(name: str) -> Column:
+        sample = F.struct("acquired_at", "scene_id", F.col(name).alias("value"))
+        return F.max(F.when(F.col(name).isNotNull(), sample)).alias(name)
+
     return (
         samples.select(*SITE, "acquired_at", "scene_id", *(value.alias(name) for name, value in variables.items()))
         .groupBy(*SITE, acquisition_date())
-        .agg(*latest)
+        .agg(*map(latest, variables))
         .unpivot([*SITE, "date"], list(variables), "variable", "latest")
         .where(F.col("latest").isNotNull())
         .select(*SITE, "variable", "date", "latest.value", "latest.scene_id")

@@ -59,9 +59,14 @@ def clear_optical(scenes: DataFrame, cloud_limit: float = CLOUD_LIMIT) -> DataFr
     return scenes.where((F.col("collection") == OPTICAL) & (F.col("cloud_pct") < cloud_limit))
 
 
+def any_radar(scenes: DataFrame) -> DataFrame:
+    """All radar scenes."""
+    return scenes.where(F.col("collection") == RADAR)
+
+
 def wide_swath_radar(scenes: DataFrame) -> DataFrame:
     """Radar scenes in the mode used over land."""
-    return scenes.where((F.col("collection") == RADAR) & (F.col("instrument_mode") == WIDE_SWATH))
+    return any_radar(scenes).where(F.col("instrument_mode") == WIDE_SWATH)
 
 
 def dual_polarised_radar(scenes: DataFrame) -> DataFrame:
@@ -89,9 +94,9 @@ def scenes_near(sites: DataFrame, scenes: DataFrame, buffer_m: float = SITE_BUFF
     edges = (west - wide, south - tall, east + wide, north + tall)
     search_box = F.struct(*(edge.alias(name) for edge, name in zip(edges, BOX)))
     longitude, latitude, zero = F.col("longitude"), F.col("latitude"), F.lit(0.0)
-    distance = local_distance_m(
-        F.greatest(west - longitude, zero, longitude - east), F.greatest(south - latitude, zero, latitude - north), latitude
-    )
+    degrees_east = F.greatest(west - longitude, zero, longitude - east)
+    degrees_north = F.greatest(south - latitude, zero, latitude - north)
+    distance = local_distance_m(degrees_east, degrees_north, latitude)
     return (
         points_in_boxes(sites, scenes, search_box)
         .select(*sites.columns, "scene_id", "collection", "acquired_at", distance.alias("distance_m"))

@@ -80,7 +80,8 @@ def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
     def filed(boxes: DataFrame, name: str, is_left: bool) -> DataFrame:
         own, level = F.col("_own"), F.col("_level")
         # Where both boxes have the same level, the left one counts as the larger.
-        left_is_larger = F.when(level > own, F.lit([not is_left])).otherwise(F.lit([True] if is_left else [True, False]))
+        at_own_level = [True] if is_left else [True, False]
+        left_is_larger = F.when(level == own, F.lit(at_own_level)).otherwise(F.lit([not is_left]))
         lifted = (
             boxes.withColumn(name, F.struct(*BOX))
             .withColumn("_own", _own_level(F.col(name), FINEST_LEVEL))

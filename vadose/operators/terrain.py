@@ -68,9 +68,6 @@ def terrain_features(sites: DataFrame, dem: DataFrame, grids: DataFrame) -> Data
     )
     under = points_in_boxes(sites.select(*SITE), extents.join(grids, "grid_id"), box).withColumns(cell_under())
     cells = CellPicker(under.select(*SITE, *GRID_CELL), GRID_CELL)
-    first_grid = (
-        cells.pick(slope_and_aspect_at(cells.wanted, dem, grids))
-        .groupBy(*SITE)
-        .agg(F.min("grid_id").alias("grid_id"), *(F.min_by(name, "grid_id").alias(name) for name in ("slope", "aspect")))
-    )
+    of_first_grid = [F.min_by(name, "grid_id").alias(name) for name in ("grid_id", "slope", "aspect")]
+    first_grid = cells.pick(slope_and_aspect_at(cells.wanted, dem, grids)).groupBy(*SITE).agg(*of_first_grid)
     return sites.join(first_grid, list(SITE), "left")

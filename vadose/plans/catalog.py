@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vadose.functions import coordinates
 from vadose.jobs.catalog import run_catalog
-from vadose.operators import catalog
+from vadose.operators import catalog, catalog_reports
 from vadose.operators.balancing import spread
 from vadose.sources.tables import Tables
 from vadose.storage import new_work_folder
@@ -83,34 +83,34 @@ def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Both catalog methods compared by their counts and ranges, before and after cleaning."""
-    return catalog.compare_methods(_members(spark, folder))
+    return catalog_reports.compare_methods(_members(spark, folder))
 
 
 def catalog_position_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the recovered position lies from the one in the header, for files that have a standard header."""
-    return catalog.audit_positions(_members(spark, folder))
+    return catalog_reports.audit_positions(_members(spark, folder))
 
 
 def coordinate_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many files each rule of the cascade located, and where."""
-    return catalog.source_counts(_located(spark, folder))
+    return catalog_reports.source_counts(_located(spark, folder))
 
 
 def repeated_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The first five positions that more than ten located files share."""
-    return catalog.repeated_locations(_located(spark, folder))
+    return catalog_reports.repeated_locations(_located(spark, folder))
 
 
 def longitude_artifacts(spark: SparkSession, folder: str) -> DataFrame:
     """The five most crowded longitudes with more than twenty located files."""
-    return catalog.longitude_artifacts(_located(spark, folder))
+    return catalog_reports.longitude_artifacts(_located(spark, folder))
 
 
 def longitude_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The final catalog's longitudes in a hundred equal bins, where parsing artifacts stand out."""
-    return catalog.longitude_histogram(catalog.final_catalog(_located(spark, folder)))
+    return catalog_reports.longitude_histogram(catalog.final_catalog(_located(spark, folder)))
 
 
 def top_networks(spark: SparkSession, folder: str) -> DataFrame:
     """The five networks with the most files that the older rule locates."""
-    return catalog.top_networks(_located(spark, folder, catalog.SIMPLE))
+    return catalog_reports.top_networks(_located(spark, folder, catalog.SIMPLE))

@@ -81,7 +81,8 @@ by_data_rows AS (
 by_filename AS (
     SELECT member_id, TRY_CAST(pair.a AS DOUBLE) AS latitude, TRY_CAST(pair.b AS DOUBLE) AS longitude
     FROM (
-        SELECT member_id, regexp_extract(regexp_extract(file_path, '[^/\\]*$'), '({_NUMBER})_({_NUMBER})', ['a', 'b']) AS pair
+        SELECT member_id,
+            regexp_extract(regexp_extract(file_path, '[^/\\]*$'), '({_NUMBER})_({_NUMBER})', ['a', 'b']) AS pair
         FROM members
     ) WHERE {_PLAUSIBLE}
 ),
@@ -98,7 +99,8 @@ by_cascade AS (
 ),
 keyword_numbers AS (
     SELECT member_id, line_no, [line_no, place] AS turn, latitude AS number,
-        [line_no, place] = min([line_no, place]) FILTER (abs(latitude) <= 90) OVER (PARTITION BY member_id) AS is_latitude
+        [line_no, place] = min([line_no, place]) FILTER (abs(latitude) <= 90)
+            OVER (PARTITION BY member_id) AS is_latitude
     FROM {_KEYWORD_NUMBERS} WHERE abs(latitude) <= 180
 ),
 by_scan AS (
@@ -122,7 +124,9 @@ simply_located AS (
     SELECT member_id, sensor_id, station_id, network_id, latitude, longitude, file_path
     FROM identified JOIN by_first_numbers USING (member_id)
 ),
-catalogued AS (SELECT * FROM located WHERE latitude <> 0 AND longitude <> 0 AND latitude <> longitude {_FIRST_OF_SENSOR}),
+catalogued AS (
+    SELECT * FROM located WHERE latitude <> 0 AND longitude <> 0 AND latitude <> longitude {_FIRST_OF_SENSOR}
+),
 simply_catalogued AS (SELECT * FROM simply_located {_FIRST_OF_SENSOR})
 """
 

@@ -1,7 +1,9 @@
 """The run-log queries of ``downloads`` as DuckDB SQL. SQL can't open the zip archives that the others read."""
 
 PENDING_WORK = """
-WITH items AS (SELECT DISTINCT continent, network, unnest(['mean', 'max', 'min', 'std', 'median']) AS statistic FROM sensors)
+WITH items AS (
+    SELECT DISTINCT continent, network, unnest(['mean', 'max', 'min', 'std', 'median']) AS statistic FROM sensors
+)
 SELECT continent, network, statistic, count(DISTINCT run_id) FILTER (status = 'failed') AS failed_runs,
     max(logged_at) AS last_attempt
 FROM items LEFT JOIN run_log USING (continent, network, statistic)

@@ -44,8 +44,7 @@ def _continent_of_file() -> Column:
 
 def wide_csv_to_long(spark: SparkSession, folder: str) -> DataFrame:
     """All wide daily tables as one typed long table, each value under its own file's date."""
-    values = wide_csv.daily_values(wide_csv.records_in_table(_csv_files(spark, folder), DAILY_TABLES))
-    return values.select(*DAILY_TABLES.keys, "row_no", "label", "date", "station", "latitude", "longitude", "value")
+    return wide_csv.daily_values(wide_csv.records_in_table(_csv_files(spark, folder), DAILY_TABLES))
 
 
 def site_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +98,7 @@ def export_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """Write each network's sensors and daily means as GeoJSON, and return a digest of each feature as read back."""
     properties = F.col("properties")
     days = F.map_filter(properties, lambda name, value: value.isNotNull() & ~name.isin(*STATIC_ATTRIBUTES))
+    value_sum = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean)
     features = read_features(spark, _export_daily_means(spark, folder, "geojson"))
     return features.withColumn("means", F.map_values(days).cast("array<double>")).select(
         _continent_of_file(),
@@ -109,7 +109,7 @@ def export_geojson(spark: SparkSession, folder: str) -> DataFrame:
         "y",
         F.size(properties).cast("long").alias("property_count"),
         F.size("means").cast("long").alias("valid_days"),
-        F.when(F.size("means") > 0, F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean)).alias("value_sum"),
+        F.when(F.size("means") > 0, value_sum).alias("value_sum"),
     )
 
 
@@ -124,7 +124,9 @@ def export_geoparquet(spark: SparkSession, folder: str) -> DataFrame:
     return read_exports(spark, root, "parquet", columns).withColumn("geometry_hex", F.hex("geometry")).drop("geometry")
 
 
-def export_partitioned(spark: SparkSession, folder: str, format_name: str = "parquet", cutoff: str = "2025-02-01") -> DataFrame:
+def export_partitioned(
+    spark: SparkSession, folder: str, format_name: str = "parquet", cutoff: str = "2025-02-01"
+) -> DataFrame:
     """Export daily means and maxima as of ``cutoff``, later replace only the means, and summarise what is stored."""
     readings, root = soil_moisture(Tables(spark, folder).observations), new_work_folder(spark, "daily-tables")
     early, _ = split_deliveries(readings, cutoff)

@@ -25,7 +25,8 @@ def _wide_views(path_pattern: str, kind: str, leading: int, trailing: int) -> st
     entries AS (
         SELECT records.*, label, {decimal("trim(cells[place])")} AS value,
             CASE WHEN regexp_full_match(label, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST(label AS DATE) END AS date
-        FROM records JOIN header_labels USING (path) WHERE row_no >= 0 AND place > {leading} AND place <= width - {trailing}
+        FROM records JOIN header_labels USING (path)
+        WHERE row_no >= 0 AND place > {leading} AND place <= width - {trailing}
     )"""
 
 
@@ -106,9 +107,11 @@ stored AS (
     SELECT 'mean' AS statistic, continent, network, date, {masked("avg(v)")} AS v
     FROM moisture_readings GROUP BY continent, network, sensor_key, date
     UNION ALL
-    SELECT 'max', continent, network, date, {masked("max(v)")} FROM first_exported GROUP BY continent, network, sensor_key, date
+    SELECT 'max', continent, network, date, {masked("max(v)")}
+    FROM first_exported GROUP BY continent, network, sensor_key, date
 )
-SELECT statistic, continent, network, count(*) AS row_count, count(v) AS value_count, sum(v) AS value_sum, max(date) AS last_date
+SELECT statistic, continent, network, count(*) AS row_count, count(v) AS value_count, sum(v) AS value_sum,
+    max(date) AS last_date
 FROM stored GROUP BY statistic, continent, network
 """
 
@@ -138,7 +141,8 @@ days AS (
     SELECT sensor_key, date, avg(v) AS sm_mean, max(v) AS sm_max, min(v) AS sm_min, stddev_samp(v) AS sm_std
     FROM readings GROUP BY sensor_key, date
 )
-SELECT days.*, network, station, latitude, longitude, elevation, clay_fraction, sand_fraction, silt_fraction, organic_carbon,
+SELECT days.*, network, station, latitude, longitude, elevation, clay_fraction, sand_fraction, silt_fraction,
+    organic_carbon,
     saturation, coalesce(instrument, 'Unknown') AS instrument, variable, {_CLASSES}, timerange_from, timerange_to
 FROM days JOIN sensors USING (sensor_key) WHERE lower(variable) IN ('soil_moisture', 'soil moisture')
 """

@@ -9,10 +9,10 @@ from vadose.functions.statistics import STATISTICS
 from vadose.models.regimes import cluster_regimes
 from vadose.operators import (
     calendars,
+    calibration,
     climatology,
     clipping,
     daily,
-    matchups,
     neighbours,
     proximity,
     sensors,
@@ -39,7 +39,11 @@ def static_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_series(
-    spark: SparkSession, folder: str, network: str = "OROVANE", variable: str = "soil moisture", station: str | None = None
+    spark: SparkSession,
+    folder: str,
+    network: str = "OROVANE",
+    variable: str = "soil moisture",
+    station: str | None = None,
 ) -> DataFrame:
     """The readings of one network and variable in time order, without missing values."""
     tables = Tables(spark, folder)
@@ -132,7 +136,7 @@ def sigma_clipped_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_pair_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Lines between the soil-moisture sensors of a station, to spot drift and fill one's gaps from another."""
     valid_days = daily.valid_daily_means(Tables(spark, folder).observations)
-    return matchups.sensor_pair_fits(_sensors(spark, folder), valid_days)
+    return calibration.sensor_pair_fits(_sensors(spark, folder), valid_days)
 
 
 def sensor_regime_clusters(spark: SparkSession, folder: str, fewest_days: int = 10) -> DataFrame:

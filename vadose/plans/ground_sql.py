@@ -94,7 +94,9 @@ FROM empty_days GROUP BY sensor_key, first_date, last_date, run
 
 _FIRST_NUMBERS = ", ".join(
     f"arg_min({name}, sensor_key) FILTER (isfinite({name})) AS {name}"
-    for name in ("elevation", "depth_from", "depth_to", "clay_fraction", "sand_fraction", "silt_fraction", "organic_carbon")
+    for name in (
+        "elevation", "depth_from", "depth_to", "clay_fraction", "sand_fraction", "silt_fraction", "organic_carbon"
+    )
 )
 
 SITE_ATTRIBUTES = f"""
@@ -106,11 +108,14 @@ FROM sensors WHERE variable = 'soil_moisture' AND isfinite(latitude) AND isfinit
 SITE_DAILY_STATISTICS = f"""
 WITH {GROUND_VIEWS},
 days AS (
-    SELECT s.continent, s.network, latitude, longitude, date, [avg(v), max(v), min(v), stddev_pop(v), median(v)] AS results
+    SELECT s.continent, s.network, latitude, longitude, date,
+        [avg(v), max(v), min(v), stddev_pop(v), median(v)] AS results
     FROM moisture_sensors s JOIN readings USING (sensor_key) WHERE isfinite(latitude) AND isfinite(longitude)
     GROUP BY s.continent, s.network, latitude, longitude, sensor_key, date
 ),
-stacked AS (SELECT *, unnest(['mean', 'max', 'min', 'std', 'median']) AS statistic, unnest(results) AS result FROM days),
+stacked AS (
+    SELECT *, unnest(['mean', 'max', 'min', 'std', 'median']) AS statistic, unnest(results) AS result FROM days
+),
 kept AS (SELECT *, {masked("result")} AS v FROM stacked)
 SELECT {SITE}, statistic, date, count(v) AS sensor_count, avg(v) AS agg_mean, min(v) AS agg_min, max(v) AS agg_max,
     median(v) AS agg_median, stddev_samp(v) AS agg_std
@@ -138,7 +143,9 @@ WITH RECURSIVE positions AS (
     SELECT latitude, longitude, min(sensor_key) AS node, count(*) AS sensor_count
     FROM sensors WHERE isfinite(latitude) AND isfinite(longitude) GROUP BY latitude, longitude
 ),
-links AS MATERIALIZED (SELECT a.node AS origin, b.node AS target FROM positions a JOIN positions b ON {_PAIR_DISTANCE} <= 5),
+links AS MATERIALIZED (
+    SELECT a.node AS origin, b.node AS target FROM positions a JOIN positions b ON {_PAIR_DISTANCE} <= 5
+),
 reached AS (
     SELECT node, node AS other FROM positions
     UNION SELECT node, target FROM reached JOIN links ON origin = other
@@ -155,7 +162,8 @@ SELECT sensor_key, group_key, sensor_count, position_count FROM sensors JOIN lab
 WEEKLY_MONTHLY_STATISTICS = f"""
 WITH {GROUND_VIEWS},
 periods AS (
-    SELECT sensor_key, sm_mean AS v, 'week' AS period, date_trunc('week', date)::DATE AS period_start, 7 AS days FROM valid_days
+    SELECT sensor_key, sm_mean AS v, 'week' AS period, date_trunc('week', date)::DATE AS period_start, 7 AS days
+    FROM valid_days
     UNION ALL SELECT sensor_key, sm_mean, 'month', date_trunc('month', date)::DATE, day(last_day(date)) FROM valid_days
 )
 SELECT sensor_key, period, period_start, count(*) AS valid_days, 100e0 * count(*) / days AS coverage_pct,
@@ -171,14 +179,16 @@ baselines AS (
     FROM valid_days d LEFT JOIN valid_days b ON b.sensor_key = d.sensor_key AND d.date - b.date BETWEEN 1 AND 30
     GROUP BY d.sensor_key, d.date, d.sm_mean
 )
-SELECT *, CASE WHEN baseline_days >= 10 AND baseline_std >= 1e-6 THEN (sm_mean - baseline_mean) / baseline_std END AS z_score
+SELECT *, CASE WHEN baseline_days >= 10
+    AND baseline_std >= 1e-6 THEN (sm_mean - baseline_mean) / baseline_std END AS z_score
 FROM baselines
 """
 
 MOISTURE_BY_LAND_COVER = f"""
 WITH {GROUND_VIEWS}
 SELECT coalesce(climate_kg, 'Unknown') AS climate, coalesce(lc_2010, 'Unknown') AS land_cover,
-    CASE WHEN {finite("depth_from")} IS NULL THEN 'Unknown' WHEN depth_from < 0.3 THEN 'topsoil' ELSE 'subsoil' END AS layer,
+    CASE WHEN {finite("depth_from")} IS NULL THEN 'Unknown'
+        WHEN depth_from < 0.3 THEN 'topsoil' ELSE 'subsoil' END AS layer,
     date_trunc('month', date)::DATE AS month_start, count(DISTINCT sensor_key) AS sensor_count, count(*) AS sensor_days,
     avg(d.sm_mean) AS sm_mean, median(d.sm_mean) AS sm_median
 FROM sensor_days d JOIN sensors USING (sensor_key) WHERE d.sm_mean IS NOT NULL GROUP BY 1, 2, 3, 4

@@ -4,7 +4,8 @@ from vadose.plans.shared_sql import GROUND_VIEWS, finite
 
 QUALITY_REPORT = f"""
 WITH {GROUND_VIEWS}
-SELECT continent, network, count(*) AS sensor_count, max(days) AS calendar_days, sum(days - valid)::BIGINT AS invalid_days,
+SELECT continent, network, count(*) AS sensor_count, max(days) AS calendar_days,
+    sum(days - valid)::BIGINT AS invalid_days,
     avg(coverage) AS mean_coverage, count(*) FILTER (coverage > 50) AS sensors_above_half, min(raw_min) AS raw_min,
     max(raw_max) AS raw_max, min(sm_min) AS clean_min, max(sm_max) AS clean_max
 FROM profiles GROUP BY continent, network
@@ -35,14 +36,16 @@ fenced AS (
     SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS is_inside
     FROM metrics JOIN boxes USING (continent, network, metric)
 )
-SELECT continent, network, metric, count(*) AS sensor_count, q1, q2, q3, least(q1, min(v) FILTER (is_inside)) AS whisker_low,
+SELECT continent, network, metric, count(*) AS sensor_count, q1, q2, q3,
+    least(q1, min(v) FILTER (is_inside)) AS whisker_low,
     greatest(q3, max(v) FILTER (is_inside)) AS whisker_high, count(*) FILTER (NOT is_inside) AS outlier_count
 FROM fenced GROUP BY continent, network, metric, q1, q2, q3
 """
 
 DATASET_OVERVIEW = f"""
 SELECT continent, network, variable, count(*) AS row_count, count(*) - count({finite("value")}) AS missing_count,
-    count(DISTINCT sensor_key) AS sensor_count, count(DISTINCT ts) AS time_points, min(ts) AS first_ts, max(ts) AS last_ts
+    count(DISTINCT sensor_key) AS sensor_count, count(DISTINCT ts) AS time_points, min(ts) AS first_ts,
+    max(ts) AS last_ts
 FROM observations GROUP BY continent, network, variable
 """
 
@@ -50,11 +53,12 @@ QUALITY_FLAG_SUMMARY = """
 WITH flagged AS (
     SELECT continent, network, variable, date_trunc('month', ts)::DATE AS month_start, sensor_key,
         count(*) OVER (PARTITION BY continent, network, variable, date_trunc('month', ts)) AS all_rows,
-        list_distinct([trim(piece, ' ') FOR piece IN string_split(quality_flag, ',') IF trim(piece, ' ') <> '']) AS codes
+        list_distinct([trim(c, ' ') FOR c IN string_split(quality_flag, ',') IF trim(c, ' ') <> '']) AS codes
     FROM observations
 ),
 coded AS (SELECT *, unnest(if(len(codes) > 0, codes, ['none'])) AS code FROM flagged)
-SELECT continent, network, variable, month_start, code, count(*) AS row_count, count(DISTINCT sensor_key) AS sensor_count,
+SELECT continent, network, variable, month_start, code, count(*) AS row_count,
+    count(DISTINCT sensor_key) AS sensor_count,
     100e0 * count(*) / all_rows AS share_pct
 FROM coded GROUP BY continent, network, variable, month_start, code, all_rows
 """

@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vadose.functions.spectral import OPTICAL_VARIABLES
 from vadose.functions.values import each_of
@@ -91,13 +90,14 @@ def dem_void_fill(spark: SparkSession, folder: str) -> DataFrame:
 def scene_look_direction(spark: SparkSession, folder: str) -> DataFrame:
     """The direction from which each radar scene was seen."""
     tables = Tables(spark, folder)
-    return radar.look_directions(tables.scenes.where(F.col("collection") == scenes.RADAR), tables.grids, tables.radar_pixels)
+    return radar.look_directions(scenes.any_radar(tables.scenes), tables.grids, tables.radar_pixels)
 
 
 def radar_terrain_correction(spark: SparkSession, folder: str) -> DataFrame:
     """Linear, terrain-flattened and angle-normalised backscatter of every pixel of the dual-polarised scenes."""
     tables = Tables(spark, folder)
-    return radar.terrain_correction(scenes.dual_polarised_radar(tables.scenes), tables.grids, tables.radar_pixels, tables.dem)
+    dual_polarised = scenes.dual_polarised_radar(tables.scenes)
+    return radar.terrain_correction(dual_polarised, tables.grids, tables.radar_pixels, tables.dem)
 
 
 def layover_shadow_mask(spark: SparkSession, folder: str) -> DataFrame:

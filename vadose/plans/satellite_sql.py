@@ -19,7 +19,8 @@ def _with_neighbours(table: str, raster: str) -> str:
     """The table as ``c``, joined to its eastern, western, northern and southern neighbours."""
     steps = {"e": (1, 0), "w": (-1, 0), "n": (0, -1), "s": (0, 1)}
     return f"{table} c " + " ".join(
-        f"LEFT JOIN {table} {side} ON {side}.{raster} = c.{raster} AND {side}.px = c.px + {dx} AND {side}.py = c.py + {dy}"
+        f"LEFT JOIN {table} {side} ON {side}.{raster} = c.{raster} "
+        f"AND {side}.px = c.px + {dx} AND {side}.py = c.py + {dy}"
         for side, (dx, dy) in steps.items()
     )
 
@@ -51,7 +52,10 @@ site_cells AS (
 spectra AS (
     SELECT *, {_difference_index("b8", "b4")} AS ndvi, {_difference_index("b3", "b8")} AS ndwi,
         {_difference_index("b8", "b12")} AS nbr, b11 / nullif(b8, 0) AS msi
-    FROM (SELECT DISTINCT scene_id, px, py, coalesce(qa60 & 3072 = 0, false) AS is_clear, {_CLEAR_BANDS} FROM optical_pixels)
+    FROM (
+        SELECT DISTINCT scene_id, px, py, coalesce(qa60 & 3072 = 0, false) AS is_clear, {_CLEAR_BANDS}
+        FROM optical_pixels
+    )
     SEMI JOIN clear_scenes USING (scene_id)
 ),
 heights AS (SELECT grid_id, px, py, {finite("elevation")} AS z FROM dem),
@@ -99,7 +103,8 @@ ndvi_samples AS (SELECT {SITE}, date, value AS ndvi, scene_id FROM optical_sampl
 site_terrain AS (
     SELECT sites.*, grid_id, slope, aspect FROM sites LEFT JOIN (
         SELECT * FROM (
-            SELECT {SITE}, grid_id, floor((longitude - west) / cell_deg) AS px, floor((north - latitude) / cell_deg) AS py
+            SELECT {SITE}, grid_id, floor((longitude - west) / cell_deg) AS px,
+                floor((north - latitude) / cell_deg) AS py
             FROM sites, grids
         ) JOIN terrain USING (grid_id, px, py)
         QUALIFY grid_id = min(grid_id) OVER (PARTITION BY {SITE})
@@ -108,7 +113,8 @@ site_terrain AS (
 surface_days AS (
     SELECT s.continent, s.network, latitude, longitude, date, avg(sm_mean) AS soil_moisture
     FROM sensors s JOIN sensor_days USING (sensor_key)
-    WHERE sm_mean IS NOT NULL AND isfinite(latitude + longitude + depth_from + depth_to) AND depth_from >= 0 AND depth_to <= 0.1
+    WHERE sm_mean IS NOT NULL AND isfinite(latitude + longitude + depth_from + depth_to) AND depth_from >= 0
+        AND depth_to <= 0.1
     GROUP BY s.continent, s.network, latitude, longitude, date
 )"""
 
@@ -122,7 +128,8 @@ TERRAIN_FEATURES_JOB = f"WITH {RASTER_VIEWS} SELECT * FROM site_terrain"
 
 RASTER_TABLE_AUDIT = f"""
 WITH pixels AS (
-    SELECT 'optical' AS collection, scene_id, [px, py] AS cell, qa60 & 3072 = 0 AND isfinite({" + ".join(_BANDS)}) AS is_usable
+    SELECT 'optical' AS collection, scene_id, [px, py] AS cell, qa60 & 3072 = 0
+        AND isfinite({" + ".join(_BANDS)}) AS is_usable
     FROM optical_pixels
     UNION ALL SELECT 'radar', scene_id, [px, py], isfinite(vv + vh + angle) FROM radar_pixels
 )
@@ -159,7 +166,8 @@ FROM sites JOIN period_scenes ON latitude BETWEEN min_lat - 1 AND max_lat + 1 WH
 NDVI_MONTHLY_COMPOSITE = f"""
 WITH {RASTER_VIEWS}
 SELECT grid_id, px, py, date_trunc('month', date)::DATE AS month_start, count(*) AS scene_count,
-    median(ndvi) AS ndvi_median, max(ndvi) AS ndvi_max, last(scene_id ORDER BY ndvi, acquired_at, scene_id) AS greenest_scene_id
+    median(ndvi) AS ndvi_median, max(ndvi) AS ndvi_max,
+    last(scene_id ORDER BY ndvi, acquired_at, scene_id) AS greenest_scene_id
 FROM spectra JOIN clear_scenes USING (scene_id) WHERE ndvi IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
@@ -238,10 +246,12 @@ GROUP BY {SITE}, variable
 NDVI_SERIES_JOB = f"""
 WITH {RASTER_VIEWS},
 axes AS (
-    SELECT DISTINCT continent, network, date, dense_rank() OVER (PARTITION BY continent, network ORDER BY date) - 1 AS date_index
+    SELECT DISTINCT continent, network, date,
+        dense_rank() OVER (PARTITION BY continent, network ORDER BY date) - 1 AS date_index
     FROM ndvi_samples
 )
-SELECT {SITE}, date, date_index, ndvi FROM sites JOIN axes USING (continent, network) LEFT JOIN ndvi_samples USING ({SITE}, date)
+SELECT {SITE}, date, date_index, ndvi
+FROM sites JOIN axes USING (continent, network) LEFT JOIN ndvi_samples USING ({SITE}, date)
 """
 
 SATELLITE_FEATURES_JOB = f"""
@@ -275,7 +285,8 @@ LEFT JOIN recent_ndvi USING ({SITE}, date)
 RADAR_MOISTURE_CORRELATION = f"""
 WITH {RASTER_VIEWS},
 fits AS (
-    SELECT {SITE}, variable, count(*) AS pair_count, corr(value, soil_moisture) AS r, regr_slope(value, soil_moisture) AS slope,
+    SELECT {SITE}, variable, count(*) AS pair_count, corr(value, soil_moisture) AS r,
+        regr_slope(value, soil_moisture) AS slope,
         least(max(value) - min(value), max(soil_moisture) - min(soil_moisture)) >= 1e-9 AS varies
     FROM surface_days JOIN plain_samples USING ({SITE}, date) GROUP BY {SITE}, variable
 )

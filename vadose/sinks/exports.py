@@ -20,7 +20,9 @@ from vadose.storage import list_names, qualify
 CELLS_PER_FILE = 10_000_000
 
 
-def export_wide_tables(rows: DataFrame, root: str, format_name: str = "csv", cells_per_file: int = CELLS_PER_FILE) -> DataFrame:
+def export_wide_tables(
+    rows: DataFrame, root: str, format_name: str = "csv", cells_per_file: int = CELLS_PER_FILE
+) -> DataFrame:
     """Write table rows (see ``vadose.sinks.formats``) to their ``output``, in which ``position`` counts them from 0.
 
     An output that can't be written shows in the receipts and raises nothing.
@@ -80,9 +82,8 @@ def export_point_layer(
         raise FileExistsError(f"{folder}/{name}.{chosen.extension} exists already.")
     geometry = [point(*position).alias("geometry")] if position else []
     table = rows.select(F.struct(*rows.columns).alias("attributes"), *geometry)
-    payload = table.select(
-        F.lit(name).alias("output"), F.spark_partition_id().cast("long").alias("part"), *chosen.render(table, F.lit(True))
-    )
+    part = F.spark_partition_id().cast("long").alias("part")
+    payload = table.select(F.lit(name).alias("output"), part, *chosen.render(table, F.lit(True)))
     return raise_on_failure(write_files(payload, folder, chosen))
 
 

@@ -10,7 +10,7 @@ first file last. An output that exists is therefore whole, whichever tasks were
 
 import itertools
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from operator import itemgetter
 
@@ -65,8 +65,13 @@ def write_files(payload: DataFrame, root: str, file_format: FileFormat) -> DataF
     """
     root = qualify(payload.sparkSession, root)
     stage = partial(_stage, root, file_format.extension, file_format.write)
-    staged = payload.mapInArrow(stage, from_arrow_schema(_STAGED)).repartition("output").sortWithinPartitions("output", "part")
-    return materialize(staged.mapInArrow(partial(_publish, root, file_format.extension), from_arrow_schema(_RECEIPTS)))
+    publish = partial(_publish, root, file_format.extension)
+    return materialize(
+        payload.mapInArrow(stage, from_arrow_schema(_STAGED))
+        .repartition("output")
+        .sortWithinPartitions("output", "part")
+        .mapInArrow(publish, from_arrow_schema(_RECEIPTS))
+    )
 
 
 def raise_on_failure(receipts: DataFrame) -> DataFrame:
@@ -91,7 +96,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (output[start].as_py(), part[start].as_py()), batch.slice(start, stop - start)
 
 
-def _stage(root: str, extension: str, write, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stage(root: str, extension: str, write: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each part of one partition to a hidden file, and report where."""
     filesystem, base = open_filesystem(root)
     records = []
     for (output, part), runs in itertools.groupby(_runs(batches), itemgetter(0)):
@@ -110,6 +116,7 @@ def _stage(root: str, extension: str, write, batches: Iterator[pa.RecordBatch])
 
 
 def _publish(root: str, extension: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the staged files their names, for each output whose parts were all written."""
     filesystem, base = open_filesystem(root)
     receipts = []
     records = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -117,15 +124,16 @@ def _publish(root: str, extension: str, batches: Iterator[pa.RecordBatch]) -> It
         parts = list(group)
         error = next((part["error"] for part in parts if part["error"]), None)
         if error is None:
+            target = partial(_file, base, output, extension=extension)
             try:
-                _move_into_place(filesystem, [part["staged"] for part in parts], partial(_file, base, output, extension=extension))
+                _move_into_place(filesystem, [part["staged"] for part in parts], target)
             except OSError as failure:
                 error = str(failure)
         receipts.append({"output": output, "error": error})
     yield pa.RecordBatch.from_pylist(receipts, _RECEIPTS)
 
 
-def _move_into_place(filesystem: fs.FileSystem, staged: list[str], target) -> None:
+def _move_into_place(filesystem: fs.FileSystem, staged: list[str], target: Callable[[int], str]) -> None:
     def exists(path: str) -> bool:
         return filesystem.get_file_info(path).is_file
 

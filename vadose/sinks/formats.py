@@ -36,6 +36,7 @@ GEO_METADATA = {
 # A point in well-known binary: byte order (1 is little-endian), geometry type (1 is a point), x and y.
 _WKB_POINT = np.dtype([("order", "u1"), ("type", "<u4"), ("x", "<f8"), ("y", "<f8")])
 _ROW_GROUP_BYTES = 64 << 20
+_NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 @dataclass(frozen=True)
@@ -47,43 +48,59 @@ class FileFormat:
     write: Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
 
 
-def _attributes(rows: DataFrame) -> list[tuple[str, T.DataType, Column]]:
-    return [(field.name, field.dataType, F.col("attributes")[field.name]) for field in rows.schema["attributes"].dataType]
+def _attributes(rows: DataFrame) -> Iterator[tuple[T.StructField, Column]]:
+    return ((field, F.col("attributes")[field.name]) for field in rows.schema["attributes"].dataType)
+
+
+def _csv_cell(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return csv_quoted(value)
+    return csv_quoted(F.to_json(value)) if isinstance(kind, _NESTED) else value.cast("string")
 
 
 def _render_csv(rows: DataFrame, opens_file: Column) -> list[Column]:
-    attributes = _attributes(rows)
-    labels = [F.array(*(F.lit(name) if name.isidentifier() or not name else csv_quoted(F.lit(name)) for name, _, _ in attributes))]
-    cells = [
-        F.array(*(csv_quoted(value) if kind == T.StringType() else value.cast("string") for _, kind, value in attributes))
-    ]
+    names = rows.schema["attributes"].dataType.names
+    labels = [F.lit([_csv_label(name) for name in names])]
+    cells = [F.array(*(_csv_cell(value, field.dataType) for field, value in _attributes(rows)))]
     if "cells" in rows.columns:
         labels.append(F.col("labels").cast("array<string>"))
         cells.append(F.col("cells").cast("array<string>"))
     if "geometry" in rows.columns:
-        is_text = rows.schema["geometry"].dataType == T.StringType()
+        geometry, is_text = F.col("geometry"), isinstance(rows.schema["geometry"].dataType, T.StringType)
         labels.append(F.lit(["geometry"]))
-        cells.append(F.array((csv_quoted if is_text else point_wkt)(F.col("geometry"))))
+        cells.append(F.array(csv_quoted(geometry) if is_text else point_wkt(geometry)))
     header, line = (F.array_join(F.concat(*pieces), ",", "") for pieces in (labels, cells))
     return [F.when(opens_file, header).alias("head"), line.alias("line")]
 
 
+def _csv_label(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if set(name) & set('",\r\n') else name
+
+
 def _render_geojson(rows: DataFrame, opens_file: Column) -> list[Column]:
-    keep_nulls = {"ignoreNullFields": "false"}
-    values = ((finite(value) if kind == T.DoubleType() else value).alias(name) for name, kind, value in _attributes(rows))
-    properties = F.to_json(F.struct(*values), keep_nulls)
-    if "cells" in rows.columns:
-        dated = F.to_json(F.map_from_arrays(F.col("labels").cast("array<string>"), "cells"), keep_nulls)
-        merged = F.concat(F.regexp_replace(properties, r"\}\z", ","), F.substr(dated, F.lit(2)))
-        properties = F.when(F.size("labels") > 0, merged).otherwise(properties)
     geometry = F.lit("null")
     if "geometry" in rows.columns:
-        written = F.concat(F.lit('{"type":"Point","coordinates":['), "geometry.x", F.lit(","), "geometry.y", F.lit("]}"))
-        geometry = F.coalesce(written, geometry)
-    feature = F.concat(F.lit('{"type":"Feature","geometry":'), geometry, F.lit(',"properties":'), properties, F.lit("}"))
+        point = F.struct(F.lit("Point").alias("type"), F.array("geometry.x", "geometry.y").alias("coordinates"))
+        geometry = F.when(F.col("geometry").isNotNull(), F.to_json(point)).otherwise(geometry)
+    feature = F.format_string('{"type":"Feature","geometry":%s,"properties":%s}', geometry, _json_properties(rows))
     return [F.when(opens_file, '{"type":"FeatureCollection","features":[').alias("head"), feature.alias("line")]
 
 
+def _json_properties(rows: DataFrame) -> Column:
+    """Attributes and cells as one JSON object. JSON has no NaN, so every missing number is null."""
+    keep_nulls = {"ignoreNullFields": "false"}
+    values = [
+        (finite(value) if isinstance(field.dataType, T.DoubleType) else value).alias(field.name)
+        for field, value in _attributes(rows)
+    ]
+    attributes = F.to_json(F.struct(*values), keep_nulls)
+    if "cells" not in rows.columns:
+        return attributes
+    cells = F.to_json(F.map_from_arrays(F.col("labels").cast("array<string>"), "cells"), keep_nulls)
+    merged = F.concat(F.regexp_replace(attributes, r"\}\z", ","), F.substr(cells, F.lit(2)))
+    return F.when(F.size("labels") > 0, merged).otherwise(attributes)
+
+
 def _render_parquet(rows: DataFrame, opens_file: Column) -> list[Column]:
     payload = [F.col(name) for name in ("attributes", "cells", "geometry") if name in rows.columns]
     if "cells" in rows.columns:
@@ -102,11 +119,12 @@ def wkb_points(points: pa.StructArray) -> pa.Array:
     """Points (x, y) as well-known binary; null stays null."""
     encoded = np.ones(len(points), _WKB_POINT)
     encoded["x"], encoded["y"] = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
-    fixed = pa.array(encoded.view(f"S{_WKB_POINT.itemsize}"), pa.binary(_WKB_POINT.itemsize), mask=np.isnan(encoded["x"]))
-    return fixed.cast(pa.binary())
+    size = _WKB_POINT.itemsize
+    return pa.array(encoded.view(f"S{size}"), pa.binary(size), mask=np.isnan(encoded["x"])).cast(pa.binary())
 
 
 def _flatten(batch: pa.RecordBatch, labels: list[str]) -> pa.Table:
+    """The columns as they stand in the file: the attributes, one per label, and the geometry."""
     attributes = batch["attributes"]
     columns = dict(zip((field.name for field in attributes.type), attributes.flatten()))
     if labels:

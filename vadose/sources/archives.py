@@ -33,7 +33,9 @@ BLOCK_CHARACTERS = 1 << 20
 NO_CONTINENT = "unassigned"
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
-_MEMBER = [("archive", pa.string()), ("continent", pa.string()), ("file_path", pa.string()), ("member_index", pa.int32())]
+_MEMBER = [
+    ("archive", pa.string()), ("continent", pa.string()), ("file_path", pa.string()), ("member_index", pa.int32())
+]
 _LISTING = pa.schema([*_MEMBER, ("size_bytes", pa.int64()), ("unpacked_bytes", pa.int64()), ("error", pa.string())])
 _BLOCKS = pa.schema(
     [*_MEMBER, ("header", pa.string()), ("first_line", pa.int64()), ("text", pa.string()), ("error", pa.string())]

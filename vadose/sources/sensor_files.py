@@ -64,26 +64,37 @@ def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
     why not; ``line`` then holds the bad line or header, or the error. ``NaN`` is a reading without a value.
     """
     problem, line, fields = F.col("problem"), F.col("line"), F.col("fields")
-    lines = F.when(problem.isNull(), F.split("text", "\n")).otherwise(F.array(F.coalesce("error", "header")))
-    time = F.concat(F.replace(fields[0], F.lit("/"), F.lit("-")), F.lit(" "), fields[1])
-    is_bad_line = (F.col("line_no") > 1) & F.col("ts").isNull()
+    is_data, is_blank = F.col("line_no") > 1, F.trim(_untabbed(line)) == ""
+    iso_time = F.concat(F.replace(fields[0], F.lit("/"), F.lit("-")), F.lit(" "), fields[1])
+    reading = {
+        "ts": iso_time.try_cast("timestamp_ntz"),
+        "value": finite(fields[2].cast("double")),
+        "quality_flag": F.get(fields, 3),
+        "provider_flag": F.get(fields, 4),
+    }
+    return (
+        _numbered_lines(blocks)
+        .where(problem.isNotNull() | (~is_blank & (is_data | headers)))
+        .withColumn("fields", F.when(is_data & line.rlike(_READING), _fields(line)))
+        .withColumns(reading)
+        .withColumn("problem", F.when(is_data & F.col("ts").isNull(), "bad_line").otherwise(problem))
+        .drop("fields")
+    )
+
+
+def _numbered_lines(blocks: DataFrame) -> DataFrame:
+    """All lines of the usable members. A member with a ``problem`` gives one row, with its error or header."""
+    is_usable = F.col("problem").isNull()
+    lines = (
+        F.when(is_usable, F.split("text", "\n"))
+        .when(F.col("error").isNotNull(), F.array("error"))
+        .when(F.col("first_line") == 1, F.array("header"))
+    )
+    member = [*MEMBER, "continent", "member_index", "variable_code", "problem"]
     return (
         blocks.select("*", _variable_code(), member_problem().alias("problem"))
-        .where((F.coalesce("first_line", F.lit(1)) == 1) | problem.isNull())
-        .select(*MEMBER, "continent", "member_index", "variable_code", "problem", "first_line", F.posexplode(lines))
-        .withColumns({"line_no": F.col("first_line") + F.col("pos"), "line": F.col("col")})
-        .where(problem.isNotNull() | ((F.trim(_untabbed(line)) != "") & ((F.col("line_no") > 1) | headers)))
-        .withColumn("fields", F.when(problem.isNull() & (F.col("line_no") > 1) & line.rlike(_READING), _fields(line)))
-        .withColumns(
-            {
-                "ts": time.try_cast("timestamp_ntz"),
-                "value": finite(fields[2].cast("double")),
-                "quality_flag": F.get(fields, 3),
-                "provider_flag": F.get(fields, 4),
-            }
-        )
-        .withColumn("problem", F.coalesce(problem, F.when(is_bad_line, "bad_line")))
-        .drop("first_line", "pos", "col", "fields")
+        .select(*member, "first_line", F.posexplode(lines).alias("index", "line"))
+        .select(*member, (F.col("first_line") + F.col("index")).alias("line_no"), "line")
     )
 
 
@@ -102,10 +113,10 @@ def attribute_lines(archives: DataFrame) -> DataFrame:
             value.alias("value"),
         )
 
-    known = F.filter(
-        F.transform(F.split("text", "\n"), parse),
-        lambda line: (line["line_no"] > 1) & line["key"].isin(*SOIL_PROPERTIES, *LAND_CLASSES) & line["value"].isNotNull(),
-    )
+    def is_known(line: Column) -> Column:
+        return (line["line_no"] > 1) & line["key"].isin(*SOIL_PROPERTIES, *LAND_CLASSES) & line["value"].isNotNull()
+
+    known = F.filter(F.transform(F.split("text", "\n"), parse), is_known)
     return (
         blocks.select(*MEMBER, _folder(), known.alias("lines"))
         .repartition("archive", "folder")
@@ -130,8 +141,9 @@ def parse_headers(members: DataFrame) -> DataFrame:
 
 def with_station_attributes(sensors: DataFrame, archives: DataFrame) -> DataFrame:
     """Add soil, climate and land cover: for each, the first line of the station's file that fits the sensor's depth."""
-    depth = F.col("depth_from")
-    fitting = F.filter("attributes", lambda line: line["any_depth"] | ((line["top"] <= depth) & (depth < line["bottom"])))
+
+    def fits(line: Column) -> Column:
+        return line["any_depth"] | ((line["top"] <= F.col("depth_from")) & (F.col("depth_from") < line["bottom"]))
 
     def first_value(key: str) -> Column:
         return F.get("attributes.value", F.array_position("attributes.key", key).cast("int") - 1)
@@ -139,7 +151,7 @@ def with_station_attributes(sensors: DataFrame, archives: DataFrame) -> DataFram
     return (
         sensors.withColumn("folder", _folder())
         .join(attribute_lines(archives), ["archive", "folder"], "left")
-        .withColumn("attributes", fitting)
+        .withColumn("attributes", F.filter("attributes", fits))
         .select(
             *sensors.columns,
             *(parse_decimal(first_value(key)).alias(key) for key in SOIL_PROPERTIES),

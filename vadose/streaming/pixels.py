@@ -26,7 +26,8 @@ class SiteNdvi:
         self, pixels: DataFrame, sites: DataFrame, scenes: DataFrame, grids: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Upsert from a stream of pixels. The wanted cells are found once, from the static sites and scenes."""
-        cells = CellPicker(covering_scenes(sites, scenes, grids).select(*SITE, *PIXEL, "acquired_at", acquisition_date()))
+        covering = covering_scenes(sites, scenes, grids)
+        cells = CellPicker(covering.select(*SITE, *PIXEL, "acquired_at", acquisition_date()))
 
         def upsert(batch: DataFrame, number: int) -> None:
             self.table.merge(_latest(cells.pick(batch)), _latest, str(number))

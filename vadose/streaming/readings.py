@@ -1,6 +1,6 @@
 """Tables that follow the stream of readings. None depends on arrival order or on where batches are cut."""
 
-import datetime
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,12 @@ from vadose.storage import qualify
 from vadose.streaming.runner import start_stream
 
 
-def follow_daily_statistics(stream: DataFrame, daily: RunningDailyStatistics, interval: str | None = None) -> StreamingQuery:
+def follow_daily_statistics(
+    stream: DataFrame, daily: RunningDailyStatistics, interval: str | None = None
+) -> StreamingQuery:
     """Upsert the soil-moisture sensor-days that each batch touches."""
-    return start_stream(soil_moisture(stream).select("sensor_key", "ts", "value"), daily.add, daily.table.root, interval)
+    readings = soil_moisture(stream).select("sensor_key", "ts", "value")
+    return start_stream(readings, daily.add, daily.table.root, interval)
 
 
 class LatestReadings:
@@ -44,8 +47,8 @@ class LatestReadings:
         def upsert(batch: DataFrame, number: int) -> None:
             self.table.merge(newest(batch).join(places, "sensor_key"), lambda rows: newest(rows, *place), str(number))
 
-        plausible = stream.where(F.col("value").between(*MOISTURE_RANGE))
-        return start_stream(plausible.select("sensor_key", "ts", "delivered_at", "value"), upsert, self.table.root, interval)
+        readings = stream.select("sensor_key", "ts", "delivered_at", "value")
+        return start_stream(readings.where(F.col("value").between(*MOISTURE_RANGE)), upsert, self.table.root, interval)
 
     def read(self) -> DataFrame:
         """One row per sensor that has reported."""
@@ -55,14 +58,15 @@ class LatestReadings:
 class ReportingSessions:
     """Each sensor's unbroken reporting periods. A late delivery can join two of them."""
 
-    def __init__(self, spark: SparkSession, root: str, longest_pause: datetime.timedelta = datetime.timedelta(hours=36)):
+    def __init__(self, spark: SparkSession, root: str, longest_pause: timedelta = timedelta(hours=36)):
         schema = "sensor_key long, session_start timestamp_ntz, session_end timestamp_ntz, reading_count long"
         self.table = StoredTable(spark, root, schema, by_bucket("sensor_key"))
         self.longest_pause = longest_pause
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Extend and join the stored sessions with the measured readings of a stream of observations."""
-        return start_stream(stream.where(is_measured("value")).select("sensor_key", "ts"), self._add, self.table.root, interval)
+        times = stream.where(is_measured("value")).select("sensor_key", "ts")
+        return start_stream(times, self._add, self.table.root, interval)
 
     def read(self) -> DataFrame:
         """All sessions, including each sensor's last, which may still grow."""
@@ -102,13 +106,13 @@ class ScreenedReadings:
     _READING = ("sensor_key", "ts", "value", *NETWORK)
     _DETAILS = ("delivered_at", "variable", "quality_flag", "provider_flag")
 
-    def __init__(self, spark: SparkSession, root: str, allowed_delay: datetime.timedelta = datetime.timedelta(days=7)):
+    def __init__(self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=7)):
         self.root = qualify(spark, root)
         self.allowed_delay = allowed_delay
         self.accepted = StoredTable(spark, f"{self.root}/accepted", TABLES["observations"], by_period("ts"))
         self.late = StoredTable(spark, f"{self.root}/late", TABLES["observations"])
-        counts = ", ".join(f"{name} long" for name in self._COUNTS)
-        self._tallies = StoredTable(spark, f"{self.root}/counts", f"continent string, network string, date date, {counts}")
+        tally = "continent string, network string, date date, accepted_count long, repeat_count long, late_count long"
+        self._tallies = StoredTable(spark, f"{self.root}/counts", tally)
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Screen a stream of observations."""
