@@ -7,6 +7,7 @@ import struct
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_same_rows, day, frame, reading, table, tuples, write_tree
@@ -119,8 +120,27 @@ def test_every_file_of_a_layer_is_geoparquet(spark, tmp_path):
     assert [b"geo" in pq.read_schema(path).metadata for path in tmp_path.iterdir()] == [True, True]
     points = {struct.pack("<BIdd", 1, 1, *position) for position in positions[:2]}
     assert set(pq.read_table(tmp_path)["geometry"].to_pylist()) == {*points, None}
+
+
+def test_a_layer_is_replaced_only_on_request(spark, tmp_path):
+    schema = "longitude double, latitude double"
+    export_point_layer(frame(spark, schema, [(1.0, 2.0)]), str(tmp_path), "layer")
     with pytest.raises(FileExistsError):
-        export_point_layer(frame(spark, "longitude double, latitude double", []), str(tmp_path), "layer")
+        export_point_layer(frame(spark, schema, []), str(tmp_path), "layer")
+    assert read_exports(spark, str(tmp_path), "parquet", schema).count() == 1
+    export_point_layer(frame(spark, schema, []), str(tmp_path), "layer", overwrite=True)
+    assert read_exports(spark, str(tmp_path), "parquet", schema).isEmpty()
+
+
+def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(spark, tmp_path, like_a_cluster):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    rows = spark.range(9000, numPartitions=3).mapInArrow(fail_on_first_attempt, "id long")
+    export_point_layer(rows, str(tmp_path), "ids", "csv", position=None)
+    assert tuples(read_exports(spark, str(tmp_path), "csv", "id long")) == [(n,) for n in range(9000)]
 
 
 def test_profile_columns_fit_ten_characters(spark, tmp_path):

@@ -123,7 +123,7 @@ def rough_ground(void_share: float) -> list[dict]:
 
 def test_looking_up_cells_gives_the_same_terrain_as_deriving_all(spark, grids):
     dem = table(spark, "dem", rough_ground(0.1))
-    everywhere = table(spark, "dem", surface(1, lambda px, py: None, size=10))
+    everywhere = table(spark, "dem", surface(1, lambda px, py: None, size=10)).drop("elevation")
     assert_same_rows(
         terrain.slope_and_aspect_at(everywhere, dem, grids), terrain.slope_and_aspect(dem, grids, tile_size=4)
     )

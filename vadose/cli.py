@@ -71,7 +71,7 @@ def _site_means(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a located sensor catalog from files in mixed layouts."""
-    run_catalog(spark, options.input, options.output, options.method)
+    run_catalog(spark, options.input, options.output, options.method, options.overwrite)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +91,7 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a point layer with each sensor's statistics and coverage."""
     tables = Tables(spark, options.tables)
-    layers.write_sensor_profiles(tables.sensors, tables.observations, options.output, options.format)
+    layers.write_sensor_profiles(tables.sensors, tables.observations, options.output, options.format, options.overwrite)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,11 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--reference-angle", type=float, default=REFERENCE_ANGLE, help="in degrees")
     sample.add_argument("--site-means", metavar="FOLDER", help="take the stations from this output of site-means")
 
-    for resumable in (extract, roll_up, sample):
-        resumable.add_argument("--overwrite", action="store_true", help="also write the outputs that exist")
-
     command("site-means", _site_means, data_root=_DATA_ROOT, output="folder for the stored tables")
-    locate = command("catalog", _catalog, input="folder of zip archives or a members table", output="new folder")
+    locate = command("catalog", _catalog, input="folder of archives or a members table", output="folder to fill")
     locate.add_argument("--method", default=CASCADE, choices=METHODS)
     ingest = command("ingest", _ingest, data_root=_DATA_ROOT, output="folder of the reading store")
     ingest.add_argument("--watch", metavar="INTERVAL", help='keep looking for archives, say every "1 minute"')
@@ -140,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     profile = command("profile", _profile, tables="folder with sensors and observations", output="folder for the layer")
     profile.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
 
+    for writing in (extract, roll_up, sample, locate, profile):
+        writing.add_argument("--overwrite", action="store_true", help="replace the outputs that exist")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("tables", help="folder of input tables")

@@ -31,13 +31,15 @@ class Catalog:
     report: dict
 
 
-def run_catalog(spark: SparkSession, input_folder: str, output_folder: str, method: str = catalog.CASCADE) -> Catalog:
+def run_catalog(
+    spark: SparkSession, input_folder: str, output_folder: str, method: str = catalog.CASCADE, overwrite: bool = False
+) -> Catalog:
     """Catalog a folder that holds a ``members`` table of scanned files, or else zip archives at any depth."""
     if "members.parquet" in list_names(require_folder(spark, input_folder)):
         members = Tables(spark, input_folder).members
     else:
         members = report_unreadable(scan_members(archives_in_folder(spark, input_folder)))
-    return build_catalog(spread(members), output_folder, method)
+    return build_catalog(spread(members), output_folder, method, overwrite)
 
 
 def report_unreadable(scanned: DataFrame) -> DataFrame:
@@ -51,10 +53,13 @@ def report_unreadable(scanned: DataFrame) -> DataFrame:
     return scanned.where(~is_archive)
 
 
-def build_catalog(members: DataFrame, output_folder: str, method: str = catalog.CASCADE) -> Catalog:
+def build_catalog(
+    members: DataFrame, output_folder: str, method: str = catalog.CASCADE, overwrite: bool = False
+) -> Catalog:
     """Write ``catalog.csv``, the point layer ``catalog.parquet``, ``rejects.parquet`` and ``report.json``.
 
-    The folder must not hold a catalog yet. Members without a ``member_id`` are numbered in the order of their archives.
+    An earlier catalog is replaced only with ``overwrite``. Members without a ``member_id`` are numbered in the
+    order of their archives.
     """
     searched = materialize(catalog.search(members, method))
     if "member_id" not in searched.columns:
@@ -65,9 +70,9 @@ def build_catalog(members: DataFrame, output_folder: str, method: str = catalog.
 
     sensors = materialize(catalog.final_catalog(searched, method))
     rejects = searched.where(F.col("issue").isNotNull()).select("archive", "file_path", "issue", "first_lines")
-    export_point_layer(sensors, output_folder, "catalog", "csv", position=None)
-    export_point_layer(sensors, output_folder, "catalog")
-    export_point_layer(rejects, output_folder, "rejects", position=None)
+    export_point_layer(sensors, output_folder, "catalog", "csv", position=None, overwrite=overwrite)
+    export_point_layer(sensors, output_folder, "catalog", overwrite=overwrite)
+    export_point_layer(rejects, output_folder, "rejects", position=None, overwrite=overwrite)
 
     totals = catalog_reports.totals(sensors).first()
     largest = catalog_reports.top_networks(catalog.located(searched)).collect()

@@ -24,17 +24,17 @@ LONG_CSV_SCHEMA = (
 
 
 def write_sensor_profiles(
-    sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet"
+    sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet", overwrite: bool = False
 ) -> DataFrame:
     """Write the layer ``sensor_profiles``: attributes, statistics and coverage of each soil-moisture sensor."""
     profiles = sensor_profiles(static_attributes(soil_moisture(sensors)), observations).withColumnsRenamed(SHORT_NAMES)
     position = (SHORT_NAMES["longitude"], SHORT_NAMES["latitude"])
-    export_point_layer(profiles, folder, "sensor_profiles", format_name, position)
+    export_point_layer(profiles, folder, "sensor_profiles", format_name, position, overwrite=overwrite)
     return profiles
 
 
 def write_daily_points(
-    sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet"
+    sensors: DataFrame, observations: DataFrame, folder: str, format_name: str = "parquet", overwrite: bool = False
 ) -> DataFrame:
     """Write the layer ``daily_points``: each observed sensor-day's unmasked statistics and attributes."""
     statistics = ["mean", "max", "min", "std"]
@@ -47,7 +47,7 @@ def write_daily_points(
     if points.isEmpty():
         log.warning("There is no soil-moisture data, so no layer was written to %s.", folder)
     else:
-        export_point_layer(points, folder, "daily_points", format_name)
+        export_point_layer(points, folder, "daily_points", format_name, overwrite=overwrite)
     return points
 
 

@@ -115,7 +115,8 @@ def radar_features(
     if needs_terrain:
         sampled_scenes = scenes.join(cells.wanted.select("scene_id").distinct(), "scene_id", "left_semi")
         samples = samples.join(lookup_table(look_directions(sampled_scenes, grids, pixels)), "scene_id", "left")
-        samples = _with_incidence(samples, slope_and_aspect_at(cells.wanted, dem, grids))
+        sampled_cells = cells.wanted.select(*GRID_CELL).distinct()
+        samples = _with_incidence(samples, slope_and_aspect_at(sampled_cells, dem, grids))
     formulas = _formulas(reference_angle)
     return latest_per_day(samples, {name: formulas[name] for name in variables})
 

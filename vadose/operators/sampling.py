@@ -31,24 +31,22 @@ class CellPicker:
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str] = PIXEL):
+        self.wanted = materialize(wanted)
         self._keys = list(keys)
-        self._wanted = materialize(wanted)
         self._coordinates = None
-        self._is_small = fits_broadcast(self._wanted)
-        if not self._is_small:
-            coordinates = materialize(self._wanted.select(*keys[1:]).distinct())
-            self._coordinates = F.broadcast(coordinates) if fits_broadcast(coordinates) else None
-
-    @property
-    def wanted(self) -> DataFrame:
-        """The stored cells."""
-        return self._wanted
-
-    def pick(self, raster: DataFrame) -> DataFrame:
-        """The inner join of the raster's rows with the wanted cells."""
+        if fits_broadcast(self.wanted):
+            self._hinted = F.broadcast(self.wanted)
+            return
+        self._hinted = large_table(self.wanted)
+        coordinates = materialize(self.wanted.select(*keys[1:]).distinct())
+        if fits_broadcast(coordinates):
+            self._coordinates = F.broadcast(coordinates)
+
+    def pick(self, raster: DataFrame, how: str = "inner") -> DataFrame:
+        """The raster's rows joined with the wanted cells, or with ``left_semi`` only narrowed to them."""
         if self._coordinates is not None:
             raster = raster.join(self._coordinates, self._keys[1:], "left_semi")
-        return raster.join(F.broadcast(self._wanted) if self._is_small else large_table(self._wanted), self._keys)
+        return raster.join(self._hinted, self._keys, how)
 
 
 def latest_per_day(samples: DataFrame, variables: Mapping[str, Column]) -> DataFrame:

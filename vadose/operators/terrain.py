@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import METRES_PER_DEGREE, cell_latitude, cell_under, downhill_direction
+from vadose.functions.statistics import value_range
 from vadose.functions.values import finite
 from vadose.operators.sampling import CellPicker
 from vadose.operators.spatial import points_in_boxes
 from vadose.operators.tiles import TILE_SIZE, with_differences
 from vadose.schemas import GRID_CELL, SITE
+from vadose.storage import materialize
 
 # The cell itself and its neighbours, as steps in px and py.
 _STENCIL = {"centre": (0, 0), "east": (1, 0), "west": (-1, 0), "north": (0, -1), "south": (0, 1)}
@@ -33,41 +35,42 @@ def slope_and_aspect(dem: DataFrame, grids: DataFrame, tile_size: int = TILE_SIZ
 
 
 def slope_and_aspect_at(cells: DataFrame, dem: DataFrame, grids: DataFrame) -> DataFrame:
-    """The rows of ``slope_and_aspect`` for some cells only, looking up five elevations for each."""
-    steps = [
-        F.struct(F.lit(side).alias("side"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+    """Add ``slope`` and ``aspect`` to distinct rows that name a grid cell, looking up five elevations for each.
+
+    Rows whose cell isn't in the elevation model are dropped.
+    """
+    px, py = F.col("px"), F.col("py")
+    stencil = [
+        F.struct(F.lit(side).alias("side"), "grid_id", (px + dx).alias("px"), (py + dy).alias("py"))
         for side, (dx, dy) in _STENCIL.items()
     ]
-    px, py, dx, dy = map(F.col, ("px", "py", "dx", "dy"))
-    stencils = cells.select(*GRID_CELL).distinct().select("*", F.inline(F.array(*steps)))
-    found = CellPicker(stencils.withColumns({"px": px + dx, "py": py + dy}), GRID_CELL).pick(dem)
+    wanted = cells.select(F.struct("*").alias("row"), F.inline(F.array(*stencil)))
     at = {side: F.max(F.when(F.col("side") == side, finite("elevation"))) for side in _STENCIL}
-    differences = found.groupBy("grid_id", (px - dx).alias("px"), (py - dy).alias("py")).agg(
+    differences = CellPicker(wanted, GRID_CELL).pick(dem).groupBy("row").agg(
         F.bool_or(F.col("side") == "centre").alias("is_stored"),
         F.when(at["centre"].isNotNull(), at["east"] - at["west"]).alias("east_minus_west"),
         (at["north"] - at["south"]).alias("north_minus_south"),
     )
-    return differences.where("is_stored").join(grids, "grid_id").select(*GRID_CELL, *_slope_and_aspect())
+    stored = differences.where("is_stored").select("row.*", "east_minus_west", "north_minus_south")
+    return stored.join(grids, "grid_id").select(*cells.columns, *_slope_and_aspect())
 
 
 def terrain_features(sites: DataFrame, dem: DataFrame, grids: DataFrame) -> DataFrame:
     """Add ``grid_id``, ``slope`` and ``aspect`` of the cell under each site, on the smallest grid that stores it."""
+    under = points_in_boxes(sites.select(*SITE), materialize(_stored_extents(dem, grids))).withColumns(cell_under())
+    candidates = slope_and_aspect_at(under.select(*SITE, *GRID_CELL), dem, grids)
+    of_first_grid = [F.min_by(name, "grid_id").alias(name) for name in ("grid_id", "slope", "aspect")]
+    return sites.join(candidates.groupBy(*SITE).agg(*of_first_grid), list(SITE), "left")
+
+
+def _stored_extents(dem: DataFrame, grids: DataFrame) -> DataFrame:
+    """Each grid with the box around its stored cells, one cell too wide so that rounding can't lose a site."""
     west, north, size = F.col("west"), F.col("north"), F.col("cell_deg")
-    # The stored extent of each grid, with a margin of one cell against rounding.
-    extents = dem.groupBy("grid_id").agg(
-        (F.min("px") - 1).alias("left"),
-        (F.max("px") + 2).alias("right"),
-        (F.min("py") - 1).alias("top"),
-        (F.max("py") + 2).alias("bottom"),
-    )
-    box = F.struct(
-        (west + F.col("left") * size).alias("min_lon"),
-        (north - F.col("bottom") * size).alias("min_lat"),
-        (west + F.col("right") * size).alias("max_lon"),
-        (north - F.col("top") * size).alias("max_lat"),
+    extents = dem.groupBy("grid_id").agg(*value_range("px", "px"), *value_range("py", "py"))
+    return extents.join(grids, "grid_id").select(
+        *grids.columns,
+        (west + (F.col("px_min") - 1) * size).alias("min_lon"),
+        (north - (F.col("py_max") + 2) * size).alias("min_lat"),
+        (west + (F.col("px_max") + 2) * size).alias("max_lon"),
+        (north - (F.col("py_min") - 1) * size).alias("max_lat"),
     )
-    under = points_in_boxes(sites.select(*SITE), extents.join(grids, "grid_id"), box).withColumns(cell_under())
-    cells = CellPicker(under.select(*SITE, *GRID_CELL), GRID_CELL)
-    of_first_grid = [F.min_by(name, "grid_id").alias(name) for name in ("grid_id", "slope", "aspect")]
-    first_grid = cells.pick(slope_and_aspect_at(cells.wanted, dem, grids)).groupBy(*SITE).agg(*of_first_grid)
-    return sites.join(first_grid, list(SITE), "left")

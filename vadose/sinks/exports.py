@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import point
 from vadose.functions.names import output_path
 from vadose.operators.balancing import lookup_table, task_count
-from vadose.sinks.files import pending_outputs, raise_on_failure, write_files
+from vadose.sinks.files import overwrite_with_nothing, pending_outputs, raise_on_failure, write_files
 from vadose.sinks.formats import file_format
 from vadose.storage import list_names, qualify
 
@@ -74,8 +74,8 @@ def export_point_layer(
 ) -> DataFrame:
     """Write all rows, with an EPSG:4326 point from the ``position`` columns, as the output ``<folder>/<name>``.
 
-    Nothing is shuffled: each partition becomes one file of the layer, and no rows give no file. It is an error if
-    the layer exists, unless ``overwrite`` is set. Without ``position`` the result is a plain table.
+    Nothing is shuffled: each partition becomes one file of the layer. It is an error if the layer exists, unless
+    ``overwrite`` is set. Without ``position`` the result is a plain table.
     """
     chosen = file_format(format_name)
     if not overwrite and f"{name}.{chosen.extension}" in list_names(qualify(rows.sparkSession, folder)):
@@ -84,7 +84,10 @@ def export_point_layer(
     table = rows.select(F.struct(*rows.columns).alias("attributes"), *geometry)
     part = F.spark_partition_id().cast("long").alias("part")
     payload = table.select(F.lit(name).alias("output"), part, *chosen.render(table, F.lit(True)))
-    return raise_on_failure(write_files(payload, folder, chosen))
+    receipts = raise_on_failure(write_files(payload, folder, chosen))
+    if overwrite and receipts.isEmpty():
+        overwrite_with_nothing(qualify(rows.sparkSession, folder), name, chosen)
+    return receipts
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -74,6 +74,12 @@ def write_files(payload: DataFrame, root: str, file_format: FileFormat) -> DataF
     )
 
 
+def overwrite_with_nothing(root: str, output: str, file_format: FileFormat) -> None:
+    """Replace an output under a qualified folder by one without rows, so that its earlier rows aren't read on."""
+    filesystem, base = open_filesystem(root)
+    _move_into_place(filesystem, [], partial(_file, base, output, extension=file_format.extension))
+
+
 def raise_on_failure(receipts: DataFrame) -> DataFrame:
     """The receipts, or an ``ExportError`` that names a failed output."""
     failed = receipts.where(F.col("error").isNotNull())

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.names import CANDIDATE_FILE
+from vadose.operators.balancing import task_count
 from vadose.sources.folders import expand_rows, list_files
 from vadose.storage import open_filesystem, require_folder
 
@@ -118,11 +119,9 @@ def scan_members(archives: DataFrame, line_count: int = 100) -> DataFrame:
     return heads.select("archive", "continent", "file_path", "member_index", lines.alias("lines"), "error")
 
 
-def _dealt_out(archives: DataFrame, *keys: str) -> DataFrame:
+def _dealt_out(archives: DataFrame) -> DataFrame:
     """Spread archives that are still only locations over the cluster. Their rows are too small to size tasks by."""
-    if "location" not in archives.columns:
-        return archives
-    return archives.repartition(4 * archives.sparkSession.sparkContext.defaultParallelism, "archive", *keys)
+    return archives.repartition(task_count(archives.sparkSession)) if "location" in archives.columns else archives
 
 
 def _read(archives: DataFrame, pattern: str, slice_bytes: int, reader: Callable) -> DataFrame:
@@ -131,7 +130,7 @@ def _read(archives: DataFrame, pattern: str, slice_bytes: int, reader: Callable)
         sliced = archives.withColumn("start", F.explode(starts)).withColumn("stop", F.col("start") + slice_bytes)
     else:
         sliced = archives.withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
-    return expand_rows(_dealt_out(sliced, "start"), partial(_member_rows, re.compile(pattern), reader), _BLOCKS)
+    return expand_rows(_dealt_out(sliced), partial(_member_rows, re.compile(pattern), reader), _BLOCKS)
 
 
 class StorageError(Exception):

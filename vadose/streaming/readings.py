@@ -112,7 +112,7 @@ class ScreenedReadings:
         self.accepted = StoredTable(spark, f"{self.root}/accepted", TABLES["observations"], by_period("ts"))
         self.late = StoredTable(spark, f"{self.root}/late", TABLES["observations"])
         tally = "continent string, network string, date date, accepted_count long, repeat_count long, late_count long"
-        self._tallies = StoredTable(spark, f"{self.root}/counts", tally)
+        self._tallies = StoredTable(spark, f"{self.root}/counts", tally, by_period("date", "month"))
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Screen a stream of observations."""
@@ -120,13 +120,13 @@ class ScreenedReadings:
 
     def counts(self) -> DataFrame:
         """Accepted, repeated and late rows per network and day of the reading."""
-        return self._tallies.read().groupBy(*NETWORK, "date").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        return self._tallies.read()
 
     def _screen(self, batch: DataFrame, number: int) -> None:
         load, is_late = str(number), F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
         self.accepted.append(self._unseen(batch.where(~is_late)), load)
         self.late.append(batch.where(is_late), load)
-        self._tallies.append(self._tally(batch, is_late, self.accepted.read_written_by(load)), load)
+        self._tallies.merge(self._tally(batch, is_late, self.accepted.read_written_by(load)), self._summed, load)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """The first delivery of each reading that isn't stored yet."""
@@ -137,6 +137,9 @@ class ScreenedReadings:
         stored = large_table(self.accepted.read_partitions_of(rows))
         return distinct.join(stored, [distinct[name].eqNullSafe(stored[name]) for name in self._READING], "left_anti")
 
+    def _summed(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*NETWORK, "date").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+
     @staticmethod
     def _tally(batch: DataFrame, is_late: Column, fresh: DataFrame) -> DataFrame:
         arrived = batch.groupBy(*NETWORK, reading_date()).agg(
