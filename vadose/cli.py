@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vadose.functions.backscatter import REFERENCE_ANGLE
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     roll_up = command("roll-up", _roll_up, data_root="folder that extract wrote to")
 
     sample = command("features", _features, data_root="folder that roll-up wrote to", imagery="folder of raster tables")
-    sample.add_argument("--variables", nargs="+", default=features.STANDARD_VARIABLES, metavar="NAME")
+    sample.add_argument("--variables", nargs="+", default=features.STANDARD_VARIABLES, choices=features.ALL_VARIABLES)
     sample.add_argument("--start", type=datetime.date.fromisoformat, default=STUDY_PERIOD.start)
     sample.add_argument("--end", type=datetime.date.fromisoformat, default=STUDY_PERIOD.end, help="not included")
     sample.add_argument("--reference-angle", type=float, default=REFERENCE_ANGLE, help="in degrees")
@@ -154,7 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("vadose").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (OSError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"vadose: {error}", file=sys.stderr)
         return 1
     return 0

@@ -13,7 +13,7 @@ from vadose.operators.ranking import with_position
 from vadose.sinks.exports import export_point_layer
 from vadose.sources.archives import archives_in_folder, scan_members
 from vadose.sources.tables import Tables
-from vadose.storage import list_names, materialize, qualify, require_folder, write_text
+from vadose.storage import list_names, materialize, qualify, require_absent, require_folder, write_text
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,8 @@ def build_catalog(
     An earlier catalog is replaced only with ``overwrite``. Members without a ``member_id`` are numbered in the
     order of their archives.
     """
+    if not overwrite:
+        require_absent(members.sparkSession, f"{output_folder}/catalog.csv")
     searched = materialize(catalog.search(members, method))
     if "member_id" not in searched.columns:
         searched = with_position(searched, [], ["archive", "member_index"]).withColumnRenamed("position", "member_id")

@@ -24,7 +24,7 @@ from vadose.sinks.files import mark_existing
 from vadose.sinks.formats import file_format
 from vadose.sources.archives import archives_in_folder, list_members, network_folder, read_members
 from vadose.sources.sensor_files import MEMBER, MOISTURE_FILE, parse_headers, parse_lines, with_station_attributes
-from vadose.storage import list_names, materialize, qualify, write_text
+from vadose.storage import list_names, materialize, qualify, read_parquet, write_text
 
 log = logging.getLogger(__name__)
 
@@ -138,7 +138,7 @@ def extract_daily_tables(
 def read_run_log(spark: SparkSession, output_root: str) -> DataFrame:
     """The log of all runs into a folder; empty before the first."""
     location = f"{qualify(spark, output_root)}/{RUN_LOG}"
-    return spark.read.schema(TABLES["run_log"]).parquet(*([location] if list_names(location) else []))
+    return read_parquet(spark, TABLES["run_log"], filter(list_names, [location]))
 
 
 def _statuses(outputs: DataFrame, receipts: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.operators.balancing import lookup_table, spread
+from vadose.operators.balancing import sized_for_join, spread
 from vadose.sinks.stored import StoredTable
 from vadose.sources.archives import read_headers, read_members
 from vadose.sources.sensor_files import (
@@ -17,7 +17,7 @@ from vadose.sources.sensor_files import (
     parse_lines,
     with_station_attributes,
 )
-from vadose.storage import list_names, materialize, qualify
+from vadose.storage import list_names, materialize, qualify, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,10 @@ class ReadingStore:
     def load(self, archives: DataFrame) -> None:
         """Unpack and parse the archives that aren't in the ledger yet, in one pass."""
         if not self._ledger.is_empty():
-            new = lookup_table(archives.select("archive").join(self._ledger.read(), "archive", "left_anti"))
+            new = materialize(archives.select("archive").join(self._ledger.read(), "archive", "left_anti"))
             if new.isEmpty():
                 return
-            archives = archives.join(new, "archive")
+            archives = archives.join(sized_for_join(new), "archive")
         load, is_bad = uuid.uuid4().hex, F.col("problem").isNotNull()
         lines = parse_lines(spread(read_members(archives, SENSOR_FILE)), headers=False)
         records = lines.select(
@@ -77,7 +77,7 @@ class ReadingStore:
 
     def _read(self, kind: str, loads: list[str]) -> DataFrame:
         folders = (f"{self.root}/loads/{load}/kind={kind}" for load in loads)
-        return self.spark.read.schema(_SCHEMAS[kind]).parquet(*filter(list_names, folders))
+        return read_parquet(self.spark, _SCHEMAS[kind], filter(list_names, folders))
 
     def _entries(self, archives: DataFrame, load: str) -> DataFrame:
         files = self._read("readings", [load]).groupBy(*MEMBER).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import first_known
 from vadose.functions.values import each_of, parse_decimal
-from vadose.operators.balancing import large_table, lookup_table
+from vadose.operators.balancing import large_table, sized_for_join
 from vadose.operators.ranking import with_position
 from vadose.operators.series import packed_series
 from vadose.operators.sites import ROLL_UPS, has_crowded_site, roll_up_crowded, roll_ups
@@ -51,7 +51,8 @@ def roll_up_daily_tables(paths: DataFrame, records: DataFrame, output_root: str,
     tables = paths.where(DAILY_TABLES.matches(F.col("path"))).select("path", *DAILY_TABLES.key_columns())
     outputs = tables.withColumn("roll_up", each_of(ROLL_UPS))
     outputs = outputs.withColumn("output", F.concat_ws("/", *SITE_TABLES.segments()))
-    outputs = lookup_table(pending_outputs(outputs, output_root, file_format("csv"), overwrite))
+    pending = materialize(pending_outputs(outputs, output_root, file_format("csv"), overwrite))
+    outputs = sized_for_join(pending)
 
     rows = materialize(_parsed_rows(records.join(outputs, "path", "left_semi"))).where(has_position())
     sites = with_position(_site_attributes(rows), ["path"], _POSITION)
@@ -62,7 +63,7 @@ def roll_up_daily_tables(paths: DataFrame, records: DataFrame, output_root: str,
     table_rows = series.join(outputs, "path").withColumns({"labels": labels, "cells": cells})
     raise_on_failure(export_wide_tables(table_rows, output_root))
 
-    unusable = outputs.select("path").subtract(sites.select("path"))
+    unusable = pending.select("path").subtract(sites.select("path"))
     count, example = unusable.agg(F.count("*"), F.min("path")).first()
     if count:
         log.warning("Skipped %d daily tables without readable rows, such as %s.", count, example)

@@ -52,11 +52,15 @@ def large_table(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute the lesser side of a join up front, and mark it for broadcast if it proves small enough.
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Mark the lesser side of a join, which is stored already, for broadcast if it proves small enough.
 
     The greater side is then not shuffled at all. Beyond the limit the join is an ordinary one between two plain
     shuffles, which is the only shape in which adaptive execution can split a hot key.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else large_table(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else large_table(stored)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the lesser side of a join up front, and let its true size decide how it is joined."""
+    return sized_for_join(materialize(rows))

@@ -96,9 +96,10 @@ def longitude_artifacts(sensors: DataFrame, more_than: int = 20, shown: int = 5)
 
 def top_networks(sensors: DataFrame, shown: int = 5) -> DataFrame:
     """The networks with the most sensors, with their ``place`` from 1."""
-    order = [F.desc("sensor_count"), "network_id"]
-    largest = _sensor_counts(sensors, "network_id").orderBy(*order).limit(shown)
-    return largest.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    largest = _sensor_counts(sensors, "network_id").orderBy(F.desc("sensor_count"), "network_id").limit(shown)
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("sensor_count"), "network_id", "sensor_count")))
+    placed = largest.agg(ranking.alias("ranking")).select(F.posexplode("ranking").alias("index", "entry"))
+    return placed.select("entry.network_id", "entry.sensor_count", (F.col("index") + 1).alias("place"))
 
 
 def longitude_histogram(sensors: DataFrame, bins: int = 100) -> DataFrame:

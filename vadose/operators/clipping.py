@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vadose.functions.statistics import statistic
 from vadose.functions.values import MOISTURE_RANGE
-from vadose.operators.balancing import lookup_table
+from vadose.operators.balancing import lookup_table, sized_for_join
 from vadose.storage import materialize
 
 # Added to the limit, so that rounding can't remove values from a constant series.
@@ -32,13 +32,13 @@ def sigma_clipped_statistics(
     """Statistics of the plausible readings that each sensor keeps, and how many rounds removed how many."""
     values = readings.where(F.col("value").between(*MOISTURE_RANGE)).select("sensor_key", "value")
     histograms = materialize(values.groupBy("sensor_key", "value").count())
-    oversized = lookup_table(
-        histograms.groupBy("sensor_key").count().where(F.col("count") > histogram_limit).select("sensor_key")
-    )
-    clipped = _clip_histograms(histograms.join(oversized, "sensor_key", "left_anti"), deviations)
+    sizes = histograms.groupBy("sensor_key").count()
+    oversized = sizes.where(F.col("count") > histogram_limit).select("sensor_key")
     if oversized.isEmpty():
-        return clipped
-    return clipped.unionByName(_clip_by_aggregation(values.join(oversized, "sensor_key", "left_semi"), deviations))
+        return _clip_histograms(histograms, deviations)
+    oversized = lookup_table(oversized)
+    ordinary = _clip_histograms(histograms.join(oversized, "sensor_key", "left_anti"), deviations)
+    return ordinary.unionByName(_clip_by_aggregation(values.join(oversized, "sensor_key", "left_semi"), deviations))
 
 
 def _clip_histograms(histograms: DataFrame, deviations: float) -> DataFrame:
@@ -68,7 +68,7 @@ def _clip_by_aggregation(values: DataFrame, deviations: float) -> DataFrame:
     values, value = materialize(values), F.col("value")
     summary = [statistic(name, value).alias(f"sm_{name}") for name in _STATISTICS]
     kept, removed = F.count("*"), F.max("kept_count") - F.count("*")
-    state = lookup_table(
+    state = materialize(
         values.groupBy("sensor_key").agg(
             F.lit(0).alias("rounds"), kept.alias("kept_count"), F.lit(0).cast("long").alias("removed_count"), *summary
         )
@@ -79,8 +79,8 @@ def _clip_by_aggregation(values: DataFrame, deviations: float) -> DataFrame:
     rounds = 0
     while not state.where(F.col("rounds") == rounds).isEmpty():
         rounds += 1
-        state = lookup_table(
-            values.join(state, "sensor_key").where(stays).groupBy("sensor_key").agg(
+        state = materialize(
+            values.join(sized_for_join(state), "sensor_key").where(stays).groupBy("sensor_key").agg(
                 F.when(removed > 0, rounds).otherwise(F.max("rounds")).alias("rounds"),
                 kept.alias("kept_count"),
                 (F.max("removed_count") + removed).alias("removed_count"),

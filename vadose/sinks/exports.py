@@ -14,7 +14,7 @@ from vadose.functions.names import output_path
 from vadose.operators.balancing import lookup_table, task_count
 from vadose.sinks.files import overwrite_with_nothing, pending_outputs, raise_on_failure, write_files
 from vadose.sinks.formats import file_format
-from vadose.storage import list_names, qualify
+from vadose.storage import qualify, require_absent
 
 # An output continues in a further file after about this many cells: 100 to 200 MB of text.
 CELLS_PER_FILE = 10_000_000
@@ -78,8 +78,8 @@ def export_point_layer(
     ``overwrite`` is set. Without ``position`` the result is a plain table.
     """
     chosen = file_format(format_name)
-    if not overwrite and f"{name}.{chosen.extension}" in list_names(qualify(rows.sparkSession, folder)):
-        raise FileExistsError(f"{folder}/{name}.{chosen.extension} exists already.")
+    if not overwrite:
+        require_absent(rows.sparkSession, f"{folder}/{name}.{chosen.extension}")
     geometry = [point(*position).alias("geometry")] if position else []
     table = rows.select(F.struct(*rows.columns).alias("attributes"), *geometry)
     part = F.spark_partition_id().cast("long").alias("part")

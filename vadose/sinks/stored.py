@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vadose.storage import list_names, qualify, read_text, write_text
+from vadose.storage import list_names, qualify, read_parquet, read_text, write_text
 
 _PARTITION = "partition"
 
@@ -82,7 +82,7 @@ class StoredTable:
             self._commit(combine(stored.unionByName(changes) if touched else changes), load, replaced=touched)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return read_parquet(self.spark, self.schema, (f"{self.root}/{folder}" for folder in folders))
 
     def _folders_touched_by(self, rows: DataFrame) -> dict[str, list[str]]:
         current = self._folders()

@@ -4,22 +4,29 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Hadoop's names for file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on one machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="vadose-")
     if context.getCheckpointDir() is None:
@@ -41,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, locations: Iterable[str]) -> DataFrame:
+    """Any number of Parquet folders as one table, which is empty if there are none."""
+    locations = list(locations)
+    return spark.read.schema(schema).parquet(*locations) if locations else spark.createDataFrame([], schema).limit(0)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute location that Spark means by ``path``, with the scheme of its file system."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -69,6 +82,13 @@ def require_folder(spark: SparkSession, path: str) -> str:
     return location
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail clearly if writing to ``path`` would replace something."""
+    filesystem, target = open_filesystem(qualify(spark, path))
+    if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} exists already.")
+
+
 def list_names(location: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder doesn't exist."""
     filesystem, path = open_filesystem(location)
