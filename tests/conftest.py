@@ -14,8 +14,6 @@ from vadose.storage import write_text
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # The tests run thousands of tiny stages, for which the JVM's optimising compiler costs more than it gains.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, because no result may depend on the session's zone.

@@ -130,6 +130,16 @@ def test_daily_extraction(spark, tables_folder, daily_rows):
     assert_same_rows(downloads.daily_extraction_job(spark, tables_folder), daily_rows)
 
 
+def test_quality_of_the_downloads(spark, tables_folder, files, daily_rows):
+    sensor_counts = Counter((file.archive.split("/")[1], file.header[1]) for file in files if file.code == "sm")
+    valid_days = Counter(row[3:5] for row in daily_rows if row[8] is not None)
+    report = downloads.archive_quality_report(spark, tables_folder)
+    assert_same_rows(
+        report.selectExpr("continent", "network", "sensor_count", "sensor_count * calendar_days - invalid_days"),
+        [(*network, count, valid_days[network]) for network, count in sensor_counts.items()],
+    )
+
+
 def test_site_means(spark, tables_folder, daily_rows):
     sites = defaultdict(list)
     for _, _, date, continent, network, _, latitude, longitude, mean, *_ in daily_rows:

@@ -9,15 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sample_archives import DOWNLOADS
-from tests.support import arrow_table, assert_same_rows, day, time, tuples, write_tree, zip_bytes
+from tests.support import arrow_table, assert_same_rows, day, table, time, tuples, write_tree, zip_bytes
 from vadose.cli import main
 from vadose.jobs.catalog import EmptyCatalogError, run_catalog
 from vadose.jobs.extraction import read_run_log, run_extraction
 from vadose.jobs.features import extract_features, read_station_lists
-from vadose.jobs.rollup import run_site_rollup
+from vadose.jobs.layers import LONG_CSV_SCHEMA
+from vadose.jobs.rollup import roll_up_daily_tables, run_site_rollup
 from vadose.jobs.site_means import SiteMeans
 from vadose.sources.archives import archives_in_folder
+from vadose.sources.exported import read_exports
 from vadose.sources.tables import Tables
+from vadose.sources.wide_csv import DAILY_TABLES, records_in_table
 
 HEADER = (
     ",sensor_id,network,station,sensor_name,latitude,longitude,elevation,depth_from,depth_to,"
@@ -100,6 +103,12 @@ def test_roll_up_writes_site_tables_and_reports_unusable_files(spark, tmp_path):
     assert run_site_rollup(spark, str(tmp_path)).site_days.isEmpty()
 
 
+def test_a_crowded_site_is_rolled_up_to_the_same_table(spark, tmp_path):
+    files = table(spark, "csv_files", [{"path": "africa/extracted_data/mean/NET.csv", "content": MEAN_TABLE}])
+    roll_up_daily_tables(files, records_in_table(files, DAILY_TABLES), str(tmp_path), median_group_limit=1)
+    assert (tmp_path / "africa/extracted_data/mean/agg_median/NET.csv").read_text() == SITE_TABLE
+
+
 @pytest.fixture
 def imagery(tmp_path) -> str:
     """One grid under the station Hill, with a plane that rises northward by one metre per metre."""
@@ -160,6 +169,27 @@ def test_site_means_resume_without_reading_the_archives_again(spark, root, tmp_p
     assert_same_rows(job.stations.read(), [("africa", "NET", 13.5, 2.5, "Hill"), ("asia", "NET", 13.5, 2.5, "East")])
 
 
+def test_tables_built_from_archives_feed_the_layers(spark, root, tmp_path):
+    built, layers = str(tmp_path / "tables"), tmp_path / "layers"
+    assert main(["tables", str(root), built]) == 0
+    tables = Tables(spark, built)
+    tables.check("sensors", "observations")
+    air = tables.observations.join(
+        tables.sensors, ["sensor_key", "continent", "network", "variable"]
+    ).where("value > 1")
+    assert tuples(air.select("continent", "network", "variable", "timerange_to")) == [
+        ("africa", "AIR", "air_temperature", time("2024-01-03"))
+    ]
+
+    assert main(["profile", built, str(layers), "--format", "geojson"]) == 0
+    profiles = read_exports(spark, str(layers), "geojson", "station string, sm_mean double, invalid_ct long")
+    assert tuples(profiles) == [("East", 0.25, 0), ("Hill", 0.25, 2), ("Hill", 0.5, 2), ("Vale", None, 3)]
+    assert main(["daily-points", built, str(layers)]) == main(["long-csv", built, str(layers / "long")]) == 0
+    means = [(-9999.0,), (0.25,), (0.25,), (0.5,)]
+    assert tuples(read_exports(spark, str(layers), "parquet", "sm_mean double")) == means
+    assert tuples(read_exports(spark, str(layers), "csv", LONG_CSV_SCHEMA).select("soil_moisture")) == means
+
+
 def test_catalog_from_archives(spark, tmp_path):
     members = {
         "NET_A/Hill/a.stm": "latitude: 13.5\nlongitude: 2.5",

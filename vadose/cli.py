@@ -15,7 +15,8 @@ from vadose.functions.statistics import STATISTICS, TABLE_STATISTICS
 from vadose.jobs import features, layers
 from vadose.jobs.catalog import run_catalog
 from vadose.jobs.extraction import EVIDENCE, run_extraction
-from vadose.jobs.ingest import ReadingStore, build_register
+from vadose.jobs.ingest import ReadingStore
+from vadose.jobs.input_tables import build_input_tables
 from vadose.jobs.rollup import run_site_rollup
 from vadose.jobs.site_means import SiteMeans
 from vadose.operators.catalog import CASCADE, METHODS
@@ -28,6 +29,7 @@ from vadose.sources.tables import Tables
 from vadose.streaming.archives import arriving_archives, ingest_archives
 
 _DATA_ROOT = "folder with one subfolder of zip archives per continent"
+_TABLES = "folder of input tables"
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -84,9 +86,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         store.load(archives_in_folder(spark, options.data_root))
 
 
-def _register(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build the sensor register from file headers and station attributes."""
-    build_register(archives_in_folder(spark, options.data_root), options.output)
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the sensors and observations tables, which the queries and layers read, from zip archives."""
+    build_input_tables(archives_in_folder(spark, options.data_root), options.output)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,6 +97,18 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     layers.write_sensor_profiles(tables.sensors, tables.observations, options.output, options.format, options.overwrite)
 
 
+def _daily_points(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a point layer with every sensor-day's unmasked statistics and attributes."""
+    tables = Tables(spark, options.tables)
+    layers.write_daily_points(tables.sensors, tables.observations, options.output, options.format, options.overwrite)
+
+
+def _long_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the unmasked daily means as a long CSV table."""
+    tables = Tables(spark, options.tables)
+    layers.write_long_csv(tables.sensors, tables.observations, options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = named_queries()[options.name](spark, options.tables)
@@ -134,16 +148,19 @@ def _parser() -> argparse.ArgumentParser:
     locate.add_argument("--method", default=CASCADE, choices=METHODS)
     ingest = command("ingest", _ingest, data_root=_DATA_ROOT, output="folder of the reading store")
     ingest.add_argument("--watch", metavar="INTERVAL", help='keep looking for archives, say every "1 minute"')
-    command("register", _register, data_root=_DATA_ROOT, output="new folder for the register")
-    profile = command("profile", _profile, tables="folder with sensors and observations", output="folder for the layer")
-    profile.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
-
-    for writing in (extract, roll_up, sample, locate, profile):
+    command("tables", _tables, data_root=_DATA_ROOT, output="new folder for the tables")
+    command("long-csv", _long_csv, tables=_TABLES, output="new folder for the CSV files")
+    profile = command("profile", _profile, tables=_TABLES, output="folder for the layer")
+    points = command("daily-points", _daily_points, tables=_TABLES, output="folder for the layer")
+
+    for layer in (profile, points):
+        layer.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
+    for writing in (extract, roll_up, sample, locate, profile, points):
         writing.add_argument("--overwrite", action="store_true", help="replace the outputs that exist")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
-    query.add_argument("tables", help="folder of input tables")
+    query.add_argument("tables", help=_TABLES)
     query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
     return parser
 

@@ -1,7 +1,8 @@
 """What counts as a value: missing numbers, plausible ranges, and numbers and dates written as text."""
 
+import datetime
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def utc_time(moment: datetime.date | str | None = None) -> Column:
+    """A UTC date or time, by default the present, as a constant that the session's time zone can't shift."""
+    return F.lit(str(moment or datetime.datetime.now(datetime.UTC).replace(tzinfo=None))).cast("timestamp_ntz")
+
+
 def strip(text: Column) -> Column:
     """Text without outer white space of any kind; ``trim`` would leave tabs and carriage returns."""
     return F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
@@ -60,3 +66,8 @@ def strip(text: Column) -> Column:
 def each_of(names: Iterable[str]) -> Column:
     """Repeat every row once for each of a fixed list of names."""
     return F.explode(F.lit(list(names)))
+
+
+def chosen_by(name: str, choices: Mapping[str, Column]) -> Column:
+    """The one of ``choices`` that the row's column ``name`` names."""
+    return F.coalesce(*(F.when(F.col(name) == key, value) for key, value in choices.items()))

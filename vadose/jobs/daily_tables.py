@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import point
 from vadose.functions.names import output_path
 from vadose.functions.statistics import TABLE_STATISTICS, check_statistics
+from vadose.functions.values import chosen_by
 from vadose.operators.balancing import lookup_table
 from vadose.operators.calendars import calendar_series
 from vadose.operators.daily import daily_statistics
@@ -33,7 +34,7 @@ def write_daily_tables(
 ) -> DataFrame:
     """Write the given ``table_outputs`` from sensors with static attributes and a ``calendar_series``."""
     index = [F.col("sensor_id").alias("")] if file_format(format_name).extension == "csv" else []
-    cells = F.coalesce(*(F.when(F.col("statistic") == name, F.col(f"series.sm_{name}")) for name in statistics))
+    cells = chosen_by("statistic", {name: F.col(f"series.sm_{name}") for name in statistics})
     rows = series.join(lookup_table(outputs.select(*NETWORK, "statistic", "output")), list(NETWORK)).select(
         "output",
         F.col("sensor_id").alias("position"),

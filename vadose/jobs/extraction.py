@@ -3,7 +3,6 @@
 Each sensor file is unpacked once for all statistics, and the files of finished networks aren't unpacked at all.
 """
 
-import datetime
 import json
 import logging
 from collections.abc import Iterable
@@ -13,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.statistics import TABLE_STATISTICS, check_names, check_statistics
+from vadose.functions.values import utc_time
 from vadose.jobs.daily_tables import table_outputs, write_daily_tables
 from vadose.operators.balancing import large_table, lookup_table, spread
 from vadose.operators.calendars import calendar_series
 from vadose.operators.daily import daily_statistics
 from vadose.operators.ledger import FAILED, SKIPPED, STATUSES, SUCCESS, WORK_ITEM, finished_items
 from vadose.operators.sensors import static_attributes
-from vadose.schemas import NETWORK, SITE, TABLES
+from vadose.schemas import NETWORK, TABLES
 from vadose.sinks.files import mark_existing
-from vadose.sinks.formats import file_format
+from vadose.sinks.formats import FileFormat, file_format
 from vadose.sources.archives import archives_in_folder, list_members, network_folder, read_members
 from vadose.sources.sensor_files import MEMBER, MOISTURE_FILE, parse_headers, parse_lines, with_station_attributes
 from vadose.storage import list_names, materialize, qualify, read_parquet, write_text
@@ -43,9 +43,8 @@ class ArchiveDays:
     def located(self) -> DataFrame:
         """The daily statistics with each sensor's archive, file, station and position."""
         values = [name for name in self.daily.columns if name.startswith("sm_")]
-        continent, network, *position = SITE
         return large_table(self.daily).join(self.sensors, "sensor_key").select(
-            *MEMBER, "date", continent, network, "station", *position, *values
+            *MEMBER, "date", *NETWORK, "station", "latitude", "longitude", *values
         )
 
 
@@ -107,24 +106,15 @@ def extract_daily_tables(
     """
     statistics, chosen = check_statistics(statistics), file_format(format_name)
     check_names([finished_by], EVIDENCE, "evidence of finished outputs")
-    spark = archives.sparkSession
-    root = qualify(spark, output_root)
+    root = qualify(archives.sparkSession, output_root)
 
     network = F.when(F.col("file_path").endswith(".stm"), network_folder()).alias("network")
     contents = materialize(list_members(archives).select("archive", "continent", network, "error").distinct())
-    holdings = contents.where(F.col("network").isNotNull()).drop("error")
-    outputs = table_outputs(holdings, statistics)
-    if overwrite:
-        outputs = outputs.withColumn("exists", F.lit(False))
-    elif finished_by == "files":
-        outputs = mark_existing(outputs, root, chosen)
-    else:
-        finished = finished_items(read_run_log(spark, root)).withColumn("exists", F.lit(True))
-        outputs = materialize(outputs.join(finished, list(WORK_ITEM), "left").fillna({"exists": False}))
+    outputs = table_outputs(contents.where(F.col("network").isNotNull()), statistics)
+    outputs = _mark_finished(outputs, root, chosen, None if overwrite else finished_by)
     pending = outputs.where(~F.col("exists"))
     if not outputs.where("exists").isEmpty():
-        wanted = holdings.join(pending, list(NETWORK), "left_semi").groupBy("archive")
-        archives = archives.join(lookup_table(wanted.agg(F.collect_list("network").alias("networks"))), "archive")
+        archives = _with_networks(archives, contents.join(pending, list(NETWORK), "left_semi"))
 
     days = read_archive_days(archives, statistics)
     sensors = static_attributes(with_station_attributes(days.sensors, archives).withColumn("network", network_folder()))
@@ -141,6 +131,22 @@ def read_run_log(spark: SparkSession, output_root: str) -> DataFrame:
     return read_parquet(spark, TABLES["run_log"], filter(list_names, [location]))
 
 
+def _mark_finished(outputs: DataFrame, root: str, chosen: FileFormat, evidence: str | None) -> DataFrame:
+    """Add ``exists``, as the evidence shows it before this run writes anything."""
+    if evidence is None:
+        return outputs.withColumn("exists", F.lit(False))
+    if evidence == "files":
+        return mark_existing(outputs, root, chosen)
+    finished = finished_items(read_run_log(outputs.sparkSession, root)).withColumn("exists", F.lit(True))
+    return materialize(outputs.join(finished, list(WORK_ITEM), "left").fillna({"exists": False}))
+
+
+def _with_networks(archives: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The archives that hold a wanted ``network``, each with the list of the ``networks`` to unpack from it."""
+    networks = wanted.groupBy("archive").agg(F.collect_list("network").alias("networks"))
+    return archives.join(lookup_table(networks), "archive")
+
+
 def _statuses(outputs: DataFrame, receipts: DataFrame, sensors: DataFrame) -> DataFrame:
     exists, error, sensor_count = F.col("exists"), F.col("error"), F.col("count")
     succeeded = ~exists & sensor_count.isNotNull() & error.isNull()
@@ -165,12 +171,11 @@ def _record_run(root: str, statuses: DataFrame, contents: DataFrame) -> dict[str
     """Append the run to the log and write its totals, in which an unreadable archive counts as one failure."""
     spark = statuses.sparkSession
     run_id = (read_run_log(spark, root).agg(F.max("run_id")).first()[0] or 0) + 1
-    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None).isoformat()
     unreadable = contents.where(F.col("error").isNotNull()).select(
         "archive", "continent", F.lit(FAILED).alias("status"), F.col("error").alias("message")
     )
     entries = statuses.join(contents, list(NETWORK)).unionByName(unreadable, allowMissingColumns=True)
-    entries = entries.withColumns({"run_id": F.lit(run_id), "logged_at": F.lit(now).cast("timestamp_ntz")})
+    entries = entries.withColumns({"run_id": F.lit(run_id), "logged_at": utc_time()})
     entries.to(TABLES["run_log"]).write.mode("append").parquet(f"{root}/{RUN_LOG}")
 
     outcomes = statuses.select("status").unionByName(unreadable.select("status"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.functions.values import finite, within
+from vadose.functions.values import finite, utc_time, within
 from vadose.operators.daily import reading_date
 from vadose.sinks.stored import StoredTable, by_period
 
@@ -13,7 +13,7 @@ _PRECEDENCE = ("delivered_at", "value", "quality_flag")
 
 def split_deliveries(observations: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The observations delivered before an ISO date, and the rest."""
-    is_early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz")
+    is_early = F.col("delivered_at") < utc_time(cutoff)
     return observations.where(is_early), observations.where(~is_early)
 
 

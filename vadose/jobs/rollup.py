@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import first_known
-from vadose.functions.values import each_of, parse_decimal
+from vadose.functions.values import chosen_by, each_of, parse_decimal
 from vadose.operators.balancing import large_table, sized_for_join
 from vadose.operators.ranking import with_position
 from vadose.operators.series import packed_series
-from vadose.operators.sites import ROLL_UPS, has_crowded_site, roll_up_crowded, roll_ups
+from vadose.operators.sites import MEDIAN_GROUP_LIMIT, ROLL_UPS, has_crowded_site, roll_up_crowded, roll_ups
 from vadose.sinks.exports import export_wide_tables
 from vadose.sinks.files import pending_outputs, raise_on_failure
 from vadose.sinks.formats import file_format
@@ -42,34 +42,41 @@ def run_site_rollup(spark: SparkSession, data_root: str, overwrite: bool = False
     return roll_up_daily_tables(paths, records_in_folder(spark, root, DAILY_TABLES), root, overwrite)
 
 
-def roll_up_daily_tables(paths: DataFrame, records: DataFrame, output_root: str, overwrite: bool = False) -> SiteRollup:
+def roll_up_daily_tables(
+    paths: DataFrame,
+    records: DataFrame,
+    output_root: str,
+    overwrite: bool = False,
+    median_group_limit: int = MEDIAN_GROUP_LIMIT,
+) -> SiteRollup:
     """Write the site tables that don't exist yet, or all with ``overwrite``.
 
     ``paths`` lists the files below the data root, and ``records`` holds the rows of its daily tables. A table that
     is empty, has another layout or has no row with a position is reported and skipped.
     """
-    tables = paths.where(DAILY_TABLES.matches(F.col("path"))).select("path", *DAILY_TABLES.key_columns())
-    outputs = tables.withColumn("roll_up", each_of(ROLL_UPS))
-    outputs = outputs.withColumn("output", F.concat_ws("/", *SITE_TABLES.segments()))
-    pending = materialize(pending_outputs(outputs, output_root, file_format("csv"), overwrite))
+    pending = materialize(pending_outputs(_outputs(paths), output_root, file_format("csv"), overwrite))
     outputs = sized_for_join(pending)
 
     rows = materialize(_parsed_rows(records.join(outputs, "path", "left_semi"))).where(has_position())
     sites = with_position(_site_attributes(rows), ["path"], _POSITION)
-    series = materialize(sites.join(large_table(_site_series(rows, has_crowded_site(sites))), _SITE, "left"))
-
-    cells = F.coalesce(*(F.when(F.col("roll_up") == name, F.col(f"series.{name}")) for name in ROLL_UPS), F.array())
-    labels = F.coalesce("series.date", F.array())
-    table_rows = series.join(outputs, "path").withColumns({"labels": labels, "cells": cells})
-    raise_on_failure(export_wide_tables(table_rows, output_root))
+    series = _site_series(rows, has_crowded_site(sites, median_group_limit))
+    rolled_up = materialize(sites.join(large_table(series), _SITE, "left"))
+    raise_on_failure(export_wide_tables(_table_rows(rolled_up, outputs), output_root))
 
     unusable = pending.select("path").subtract(sites.select("path"))
     count, example = unusable.agg(F.count("*"), F.min("path")).first()
     if count:
         log.warning("Skipped %d daily tables without readable rows, such as %s.", count, example)
-    site = [*DAILY_TABLES.key_columns(), "latitude", "longitude"]
-    days = series.select(*site, "attributes.station", F.inline("series"))
-    return SiteRollup(days.select(*DAILY_TABLES.keys, "latitude", "longitude", "date", "station", *ROLL_UPS), unusable)
+    return SiteRollup(_site_days(rolled_up), unusable)
+
+
+def _outputs(paths: DataFrame) -> DataFrame:
+    """The ``output`` of each daily table and ``roll_up``."""
+    return (
+        paths.where(DAILY_TABLES.matches(F.col("path")))
+        .select("path", *DAILY_TABLES.key_columns(), each_of(ROLL_UPS).alias("roll_up"))
+        .select("path", "roll_up", F.concat_ws("/", *SITE_TABLES.segments()).alias("output"))
+    )
 
 
 def _parsed_rows(records: DataFrame) -> DataFrame:
@@ -110,3 +117,16 @@ def _site_series(rows: DataFrame, is_crowded: bool) -> DataFrame:
     else:
         days = rows.repartition(*_SITE).select(*_SITE, F.inline("values")).groupBy(*site_day).agg(*roll_ups("value"))
     return days.groupBy(*_SITE).agg(packed_series(*ROLL_UPS).alias("series"))
+
+
+def _table_rows(rolled_up: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Each site once per output. A daily table without dates gives its sites no series, and so no cells."""
+    cells = chosen_by("roll_up", {name: F.col(f"series.{name}") for name in ROLL_UPS})
+    return rolled_up.join(outputs, "path").withColumns(
+        {"labels": F.coalesce("series.date", F.array()), "cells": F.coalesce(cells, F.array())}
+    )
+
+
+def _site_days(rolled_up: DataFrame) -> DataFrame:
+    days = rolled_up.select(*DAILY_TABLES.key_columns(), *_POSITION, "attributes.station", F.inline("series"))
+    return days.select(*DAILY_TABLES.keys, "latitude", "longitude", "date", "station", *ROLL_UPS)

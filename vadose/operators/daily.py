@@ -92,12 +92,15 @@ def station_daily_values(sensors: DataFrame, observations: DataFrame) -> DataFra
     # sensor-days instead of to readings.
     variable, value = F.col("variable"), F.col("value")
     cases = {"moisture": value.between(*MOISTURE_RANGE), "rain": value >= 0, "other": F.lit(True)}
-    delivery = F.struct("delivered_at", "value")
+    latest = [F.max_by(case, F.when(F.col(case).isNotNull(), F.col("delivered_at"))).alias(case) for case in cases]
     sensor_days = (
         observations.where(is_measured(value))
-        .groupBy("sensor_key", "ts")
-        .agg(*(F.max(F.when(is_plausible, delivery))["value"].alias(case) for case, is_plausible in cases.items()))
-        .groupBy("sensor_key", reading_date())
+        .groupBy("sensor_key", reading_date(), "ts", "delivered_at")
+        .agg(*(F.max(F.when(is_plausible, value)).alias(case) for case, is_plausible in cases.items()))
+        .repartition("sensor_key", "date")
+        .groupBy("sensor_key", "date", "ts")
+        .agg(*latest)
+        .groupBy("sensor_key", "date")
         .agg(F.avg("moisture").alias("moisture"), F.sum("rain").alias("rain"), F.avg("other").alias("other"))
     )
     case_of = dict.fromkeys(GROUND_VARIABLES, "other") | {SOIL_MOISTURE: "moisture", PRECIPITATION: "rain"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vadose.functions.geometry import METRES_PER_DEGREE, local_distance_m, longitude_reach
 from vadose.functions.spectral import is_clear
-from vadose.functions.values import is_finite
+from vadose.functions.values import is_finite, utc_time
 from vadose.operators.balancing import distinct_evenly
 from vadose.operators.sites import network_boxes
 from vadose.operators.spatial import aggregate_overlaps, points_in_boxes
@@ -37,8 +37,7 @@ class Period:
 
     def holds(self, time: str) -> Column:
         """Whether a time column lies in the period, as a plain range that reaches the Parquet scan."""
-        start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (self.start, self.end))
-        return (F.col(time) >= start) & (F.col(time) < end)
+        return (F.col(time) >= utc_time(self.start)) & (F.col(time) < utc_time(self.end))
 
 
 STUDY_PERIOD = Period(datetime.date(2016, 6, 1), datetime.date(2025, 6, 14))

@@ -14,7 +14,7 @@ from vadose.schemas import NETWORK, PLACEMENT, SITE, SOIL_TEXTURE
 
 ROLL_UPS = ("agg_mean", "agg_min", "agg_max", "agg_median", "agg_std")
 # Up to this many sensors at a site, the values of one site-day are few enough for a median in one task.
-MEDIAN_GROUP_LIMIT = 100_000
+MEDIAN_GROUP_LIMIT = 10_000
 
 
 def distinct_sites(sensors: DataFrame) -> DataFrame:

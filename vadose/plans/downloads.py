@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from vadose.jobs.catalog import report_unreadable
 from vadose.jobs.extraction import RUN_LOG, extract_daily_tables
 from vadose.jobs.ingest import ReadingStore, build_register
+from vadose.jobs.input_tables import build_input_tables
 from vadose.jobs.site_means import SiteMeans
 from vadose.operators import ledger
+from vadose.operators.quality import quality_report
+from vadose.operators.sensors import soil_moisture
 from vadose.sources.archives import archives_in_table, inventory, scan_members
 from vadose.sources.tables import Tables
 from vadose.storage import new_work_folder
@@ -49,6 +52,12 @@ def archive_sensor_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return build_register(_archives(spark, folder), new_work_folder(spark, "register"))
 
 
+def archive_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each network's coverage and value ranges in the downloads, to judge them before they are loaded."""
+    downloaded = build_input_tables(_archives(spark, folder), new_work_folder(spark, "tables"))
+    return quality_report(soil_moisture(downloaded.sensors), downloaded.observations)
+
+
 def daily_extraction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the wide daily tables of all archives, and return the five statistics of each sensor file and day."""
     return extract_daily_tables(_archives(spark, folder), new_work_folder(spark, "extraction")).days.located()

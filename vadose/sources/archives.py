@@ -47,7 +47,7 @@ def archives_in_table(files: DataFrame) -> DataFrame:
     """The archives among rows of ``path`` and ``content``."""
     path = F.col("path")
     return files.where(path.endswith(".zip")).select(
-        path.alias("archive"), _continent(path), F.length("content").cast("long").alias("size_bytes"), "content"
+        path.alias("archive"), archive_continent(path), F.length("content").cast("long").alias("size_bytes"), "content"
     )
 
 
@@ -61,10 +61,11 @@ def archives_under(files: DataFrame, root: str) -> DataFrame:
     """Archives from rows of ``path`` and ``size_bytes`` under a qualified folder."""
     path = F.concat(F.lit(f"{root.rpartition('/')[2]}/"), "path")
     location = F.concat(F.lit(f"{root}/"), "path")
-    return files.select(path.alias("archive"), _continent(path), "size_bytes", location.alias("location"))
+    return files.select(path.alias("archive"), archive_continent(path), "size_bytes", location.alias("location"))
 
 
-def _continent(path: Column) -> Column:
+def archive_continent(path: Column) -> Column:
+    """The column ``continent``: the folder below the data root in which an archive lies."""
     segments = F.split(path, "/")
     return F.when(F.size(segments) > 2, segments[1]).otherwise(NO_CONTINENT).alias("continent")
 

@@ -17,6 +17,8 @@ MEMBER = ("archive", "file_path")
 SENSOR_FILE = r"\.stm\Z"
 MOISTURE_FILE = r"(?:^|_)sm(?:_[^_]*){5}\.stm\Z"
 ATTRIBUTE_FILE = r"_static_variables\.csv\Z"
+# What the variable codes in the names stand for.
+VARIABLE_NAMES = {"sm": "soil_moisture", "ts": "soil_temperature", "ta": "air_temperature", "p": "precipitation"}
 # The header's fields in their written order. The instrument takes up the rest of the line.
 HEADER_FIELDS = (
     "experiment", "network", "station", "latitude", "longitude", "elevation", "depth_from", "depth_to", "instrument",

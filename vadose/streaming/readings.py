@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vadose.functions.values import MOISTURE_RANGE, finite, is_measured
+from vadose.functions.values import MOISTURE_RANGE, finite, is_measured, utc_time
 from vadose.jobs.refresh import RunningDailyStatistics
 from vadose.operators.balancing import large_table
 from vadose.operators.daily import reading_date
@@ -74,7 +74,7 @@ class ReportingSessions:
 
     def _add(self, batch: DataFrame, number: int) -> None:
         # The readings in one slot of the pause's length are surely one session, so only slots have to be sorted.
-        seconds = (F.col("ts") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18, 6)")
+        seconds = (F.col("ts") - utc_time("1970-01-01")).cast("decimal(18, 6)")
         slot = F.floor(seconds.cast("double") / self.longest_pause.total_seconds())
         slots = batch.groupBy("sensor_key", slot).agg(
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("reading_count")
