@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, assert_same_rows, day, frame, reading, table, tuples, write_tree
 from vadose.functions.geometry import point
 from vadose.functions.names import from_path_segment, to_path_segment
+from vadose.jobs.daily_tables import export_daily_tables
 from vadose.jobs.layers import write_daily_points, write_sensor_profiles
 from vadose.sinks import files
 from vadose.sinks.exports import export_long_tables, export_point_layer, export_wide_tables
@@ -143,6 +144,17 @@ def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(spark, t
     assert tuples(read_exports(spark, str(tmp_path), "csv", "id long")) == [(n,) for n in range(9000)]
 
 
+def test_daily_tables_of_loaded_readings_leave_missing_values_empty_and_are_skipped_later(spark, tmp_path):
+    sensors = table(spark, "sensors", [{"sensor_key": 1, "elevation": NAN}, {"sensor_key": 2, "latitude": INF}])
+    observations = table(spark, "observations", [reading("2024-01-01", 0.25), reading("2024-01-03", 7.0)])
+    assert export_daily_tables(sensors, observations, str(tmp_path), ["mean"]).count() == 1
+    assert (tmp_path / "africa/extracted_data/mean/NET.csv").read_text().splitlines()[1:] == [
+        "0,0,NET,Hill,,10.0,2.0,,,,,,,,0.25,,,POINT (2.0 10.0)",
+        "1,1,NET,Hill,,,2.0,,,,,,,,,,,",
+    ]
+    assert export_daily_tables(sensors, observations, str(tmp_path), ["mean"]).isEmpty()
+
+
 def test_profile_columns_fit_ten_characters(spark, tmp_path):
     observations = table(spark, "observations", [reading("2024-01-01", 0.25)])
     write_sensor_profiles(table(spark, "sensors", [{"sensor_key": 1}]), observations, str(tmp_path))

@@ -19,8 +19,9 @@ def period_statistics(valid_days: DataFrame) -> DataFrame:
     is_week = F.col("period") == "week"
     start = F.when(is_week, F.trunc("date", "week")).otherwise(F.trunc("date", "month"))
     length = F.when(is_week, 7).otherwise(F.dayofmonth(F.last_day("period_start")))
-    periods = valid_days.withColumn("period", each_of(["week", "month"])).withColumn("period_start", start)
-    return periods.groupBy("sensor_key", "period", "period_start").agg(
+    # A sensor's days lie in different tasks, so they are brought together before each is doubled and aggregated.
+    periods = valid_days.repartition("sensor_key").withColumn("period", each_of(["week", "month"]))
+    return periods.withColumn("period_start", start).groupBy("sensor_key", "period", "period_start").agg(
         F.count("*").alias("valid_days"),
         (100.0 * F.count("*") / length).alias("coverage_pct"),
         *(statistic(name, "sm_mean").alias(f"sm_{name}") for name in ("mean", "min", "max", "median", "std")),

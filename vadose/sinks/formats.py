@@ -49,7 +49,10 @@ class FileFormat:
 
 
 def _attributes(rows: DataFrame) -> Iterator[tuple[T.StructField, Column]]:
-    return ((field, F.col("attributes")[field.name]) for field in rows.schema["attributes"].dataType)
+    """Each attribute for the text formats, in which NaN and infinity are written as missing."""
+    for field in rows.schema["attributes"].dataType:
+        value = F.col("attributes")[field.name]
+        yield field, finite(value) if isinstance(field.dataType, T.DoubleType) else value
 
 
 def _csv_cell(value: Column, kind: T.DataType) -> Column:
@@ -87,13 +90,9 @@ def _render_geojson(rows: DataFrame, opens_file: Column) -> list[Column]:
 
 
 def _json_properties(rows: DataFrame) -> Column:
-    """Attributes and cells as one JSON object. JSON has no NaN, so every missing number is null."""
+    """Attributes and cells as one JSON object."""
     keep_nulls = {"ignoreNullFields": "false"}
-    values = [
-        (finite(value) if isinstance(field.dataType, T.DoubleType) else value).alias(field.name)
-        for field, value in _attributes(rows)
-    ]
-    attributes = F.to_json(F.struct(*values), keep_nulls)
+    attributes = F.to_json(F.struct(*(value.alias(field.name) for field, value in _attributes(rows))), keep_nulls)
     if "cells" not in rows.columns:
         return attributes
     cells = F.to_json(F.map_from_arrays(F.col("labels").cast("array<string>"), "cells"), keep_nulls)
