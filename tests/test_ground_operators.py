@@ -104,7 +104,7 @@ def test_roll_ups_use_the_sample_deviation(spark, crowded, like_a_cluster):
 
 
 def test_a_crowded_site_gets_the_same_statistics(spark):
-    sensors = table(spark, "sensors", [{"sensor_key": key} for key in range(len(DAYS))])
+    sensors = table(spark, "sensors", [{"sensor_key": key, "latitude": float(key < 2)} for key in range(len(DAYS))])
     observations = one_day_each(spark, [values for values, _ in DAYS])
     ordinary, crowded = (
         sites.site_daily_statistics(sensors, observations, median_group_limit=limit) for limit in (99, 2)

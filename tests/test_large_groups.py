@@ -36,6 +36,13 @@ def test_positions_and_quantiles_of_a_group_that_spans_tasks(spark, like_a_clust
     )
 
 
+def test_a_run_of_copies_is_numbered_by_several_tasks(spark, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = with_position(spark.range(600, numPartitions=6).select(F.lit(0.25).alias("value")), [], ["value"])
+    assert_same_rows(ranked.select("position"), [(n,) for n in range(600)])
+    assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 100
+
+
 @pytest.mark.parametrize("histogram_limit", [1000, 5])
 def test_clipping_agrees_with_a_plain_loop(spark, histogram_limit):
     series = {1: [0.1] * 40, 2: [0.0] * 200 + [4.0**-power for power in range(6)], 3: [0.1, 0.2, 0.3, 0.4, 0.5, 0.6]}

@@ -27,12 +27,16 @@ def normalized_difference(a: Column, b: Column) -> Column:
     return F.when((a >= 0) & (b >= 0), F.try_divide(a - b, a + b))
 
 
+def input_bands(name: str) -> tuple[str, ...]:
+    """The bands from which one of ``OPTICAL_VARIABLES`` is computed."""
+    return (NORMALIZED_DIFFERENCES | RATIOS).get(name, (name.lower(),))
+
+
 def optical_variable(name: str) -> Column:
     """One of ``OPTICAL_VARIABLES``: an unscaled band or an index, null under cloud or without its inputs."""
+    bands = [finite(band) for band in input_bands(name)]
     if name in NORMALIZED_DIFFERENCES:
-        value = normalized_difference(*map(finite, NORMALIZED_DIFFERENCES[name]))
-    elif name in RATIOS:
-        value = F.try_divide(*map(finite, RATIOS[name]))
+        value = normalized_difference(*bands)
     else:
-        value = finite(name.lower())
+        value = F.try_divide(*bands) if name in RATIOS else bands[0]
     return F.when(is_clear(), value)

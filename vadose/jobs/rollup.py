@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import first_known
 from vadose.functions.values import chosen_by, each_of, parse_decimal
-from vadose.operators.balancing import large_table, sized_for_join
+from vadose.operators.balancing import large_table, sized_for_join, split_off
 from vadose.operators.ranking import with_position
 from vadose.operators.series import packed_series
-from vadose.operators.sites import MEDIAN_GROUP_LIMIT, ROLL_UPS, has_crowded_site, roll_up_crowded, roll_ups
+from vadose.operators.sites import MEDIAN_GROUP_LIMIT, ROLL_UPS, crowded_sites, roll_up_crowded, roll_ups
 from vadose.sinks.exports import export_wide_tables
 from vadose.sinks.files import pending_outputs, raise_on_failure
 from vadose.sinks.formats import file_format
@@ -59,7 +59,7 @@ def roll_up_daily_tables(
 
     rows = materialize(_parsed_rows(records.join(outputs, "path", "left_semi"))).where(has_position())
     sites = with_position(_site_attributes(rows), ["path"], _POSITION)
-    series = _site_series(rows, has_crowded_site(sites, median_group_limit))
+    series = _site_series(rows, crowded_sites(sites, median_group_limit).select(*_SITE))
     rolled_up = materialize(sites.join(large_table(series), _SITE, "left"))
     raise_on_failure(export_wide_tables(_table_rows(rolled_up, outputs), output_root))
 
@@ -109,13 +109,13 @@ def _site_attributes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _site_series(rows: DataFrame, is_crowded: bool) -> DataFrame:
+def _site_series(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each site's roll-ups in date order. Unless a site is crowded, one shuffle of whole rows serves both steps."""
     site_day = [*_SITE, "date"]
-    if is_crowded:
-        days = roll_up_crowded(rows.select(*_SITE, F.inline("values")), site_day)
-    else:
-        days = rows.repartition(*_SITE).select(*_SITE, F.inline("values")).groupBy(*site_day).agg(*roll_ups("value"))
+    rows, crowded_rows = split_off(rows.select(*_SITE, "values"), crowded)
+    days = rows.repartition(*_SITE).select(*_SITE, F.inline("values")).groupBy(*site_day).agg(*roll_ups("value"))
+    if crowded_rows is not None:
+        days = days.unionByName(roll_up_crowded(crowded_rows.select(*_SITE, F.inline("values")), site_day))
     return days.groupBy(*_SITE).agg(packed_series(*ROLL_UPS).alias("series"))
 
 

@@ -64,3 +64,11 @@ def sized_for_join(stored: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute the lesser side of a join up front, and let its true size decide how it is joined."""
     return sized_for_join(materialize(rows))
+
+
+def split_off(rows: DataFrame, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the ``hot_keys``, or None in the usual case that there is no hot key."""
+    if hot_keys.isEmpty():
+        return rows, None
+    rows, hot = materialize(rows), lookup_table(hot_keys)
+    return rows.join(hot, hot_keys.columns, "left_anti"), rows.join(hot, hot_keys.columns, "left_semi")

@@ -111,14 +111,15 @@ def radar_features(
     if needs_terrain and dem is None:
         raise ValueError("Terrain-corrected radar variables need an elevation model.")
     cells = CellPicker(covering_scenes(sites, scenes, grids).select(*SITE, *PIXEL, "grid_id", "acquired_at"))
-    samples = cells.pick(pixels).withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
+    samples = cells.pick_distinct(pixels).withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
     if needs_terrain:
         sampled_scenes = scenes.join(cells.wanted.select("scene_id").distinct(), "scene_id", "left_semi")
         samples = samples.join(lookup_table(look_directions(sampled_scenes, grids, pixels)), "scene_id", "left")
         sampled_cells = cells.wanted.select(*GRID_CELL).distinct()
         samples = _with_incidence(samples, slope_and_aspect_at(sampled_cells, dem, grids))
     formulas = _formulas(reference_angle)
-    return latest_per_day(samples, {name: formulas[name] for name in variables})
+    values = (formulas[name].alias(name) for name in variables)
+    return latest_per_day(samples.select(*SITE, "scene_id", "acquired_at", *values), variables)
 
 
 def layover_and_shadow(scenes: DataFrame, grids: DataFrame, pixels: DataFrame, dem: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
 
     The result is stored, so it can be used repeatedly without computing ``rows`` again.
     """
+    # Equal rows are told apart by the partition they come from, so that a run of copies can span ranges too.
     ranges = materialize(
-        rows.repartitionByRange(*groups, *order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*groups, *order, "_origin")
         .sortWithinPartitions(*groups, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     ).withColumn("_group", F.struct(*groups))

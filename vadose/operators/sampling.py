@@ -4,16 +4,16 @@ Sites are first turned into the exact cells that are wanted. The pixel table, by
 scanned once and matched against those cells, and formulas run only on the matches.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import cell_under
-from vadose.operators.balancing import fits_broadcast, large_table
+from vadose.operators.balancing import distinct_evenly, fits_broadcast, large_table
 from vadose.operators.scenes import acquisition_date
 from vadose.operators.spatial import points_in_boxes
-from vadose.schemas import BOX, PIXEL, SITE
+from vadose.schemas import BOX, PIXEL, SITE, SITE_FOR_SORTING
 from vadose.storage import materialize
 
 
@@ -42,17 +42,23 @@ class CellPicker:
         if fits_broadcast(coordinates):
             self._coordinates = F.broadcast(coordinates)
 
-    def pick(self, raster: DataFrame, how: str = "inner") -> DataFrame:
-        """The raster's rows joined with the wanted cells, or with ``left_semi`` only narrowed to them."""
-        if self._coordinates is not None:
-            raster = raster.join(self._coordinates, self._keys[1:], "left_semi")
-        return raster.join(self._hinted, self._keys, how)
+    def pick(self, raster: DataFrame) -> DataFrame:
+        """The rows of a raster without repeats, joined with the wanted cells."""
+        return self._thinned(raster).join(self._hinted, self._keys)
 
+    def pick_distinct(self, raster: DataFrame) -> DataFrame:
+        """Like ``pick``, for a raster that may repeat rows. They are removed before the join can multiply them."""
+        found = self._thinned(raster).join(self._hinted, self._keys, "left_semi")
+        return distinct_evenly(found).join(self._hinted, self._keys)
 
-def latest_per_day(samples: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
-    """One ``value`` per site, ``variable`` and ``date``, from the day's latest scene that has one.
+    def _thinned(self, raster: DataFrame) -> DataFrame:
+        return raster if self._coordinates is None else raster.join(self._coordinates, self._keys[1:], "left_semi")
 
-    Scenes are never averaged. Ties go to the greatest ``scene_id``, and repeated rows change nothing.
+
+def latest_per_day(samples: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The columns ``variables`` as one ``value`` per site, ``variable`` and ``date``, from the latest scene with one.
+
+    Scenes are never averaged. Ties go to the greatest ``scene_id``.
     """
 
     def latest(name: str) -> Column:
@@ -60,8 +66,7 @@ def latest_per_day(samples: DataFrame, variables: Mapping[str, Column]) -> DataF
         return F.max(F.when(F.col(name).isNotNull(), sample)).alias(name)
 
     return (
-        samples.select(*SITE, "acquired_at", "scene_id", *(value.alias(name) for name, value in variables.items()))
-        .groupBy(*SITE, acquisition_date())
+        samples.groupBy(*SITE_FOR_SORTING, acquisition_date())
         .agg(*map(latest, variables))
         .unpivot([*SITE, "date"], list(variables), "variable", "latest")
         .where(F.col("latest").isNotNull())

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import TABLE_STATISTICS, check_statistics, first_known, statistic
 from vadose.functions.values import finite
+from vadose.operators.balancing import split_off
 from vadose.operators.daily import daily_statistics
 from vadose.operators.ranking import ranked_quantile, with_position
-from vadose.schemas import NETWORK, PLACEMENT, SITE, SOIL_TEXTURE
+from vadose.schemas import NETWORK, PLACEMENT, SITE, SITE_FOR_SORTING, SOIL_TEXTURE
 
 ROLL_UPS = ("agg_mean", "agg_min", "agg_max", "agg_median", "agg_std")
 # Up to this many sensors at a site, the values of one site-day are few enough for a median in one task.
@@ -39,9 +40,9 @@ def network_boxes(sites: DataFrame) -> DataFrame:
     )
 
 
-def has_crowded_site(sites: DataFrame, limit: int = MEDIAN_GROUP_LIMIT) -> bool:
-    """Whether some site's ``sensor_count`` exceeds the limit, as can happen at a placeholder position."""
-    return not sites.where(F.col("sensor_count") > limit).isEmpty()
+def crowded_sites(sites: DataFrame, limit: int = MEDIAN_GROUP_LIMIT) -> DataFrame:
+    """The sites whose ``sensor_count`` exceeds the limit, as can happen at a placeholder position."""
+    return sites.where(F.col("sensor_count") > limit)
 
 
 def roll_ups(value: str, median: Column | None = None) -> list[Column]:
@@ -70,15 +71,22 @@ def site_daily_statistics(
     located = sensors.where(has_position()).select("sensor_key", *SITE)
     days = daily_statistics(observations, statistics).join(located, "sensor_key")
     days = days.select(*SITE, "date", *(F.col(f"sm_{name}").alias(name) for name in statistics))
-    keys = [*SITE, "statistic", "date"]
-    if has_crowded_site(site_attributes(sensors), median_group_limit):
-        return roll_up_crowded(days.unpivot([*SITE, "date"], list(statistics), "statistic", "value"), keys)
+    days, crowded_days = split_off(days, crowded_sites(site_attributes(sensors), median_group_limit).select(*SITE))
 
     # The few sensors of a site-day lie in different tasks, so aggregating before the shuffle would only add work.
-    site_day = [*reversed(SITE), "date"]
+    site_day, keys = [*SITE_FOR_SORTING, "date"], [*SITE, "statistic", "date"]
     rolled = F.array(*(F.struct(F.lit(name).alias("statistic"), *roll_ups(name)) for name in statistics))
-    site_days = days.repartition(*site_day).groupBy(*site_day).agg(rolled.alias("rolled"))
-    return site_days.select(*site_day, F.inline("rolled")).select(*keys, "sensor_count", *ROLL_UPS)
+    ordinary = (
+        days.repartition(*site_day)
+        .groupBy(*site_day)
+        .agg(rolled.alias("rolled"))
+        .select(*site_day, F.inline("rolled"))
+        .select(*keys, "sensor_count", *ROLL_UPS)
+    )
+    if crowded_days is None:
+        return ordinary
+    values = crowded_days.unpivot(site_day, list(statistics), "statistic", "value")
+    return ordinary.unionByName(roll_up_crowded(values, keys))
 
 
 def site_daily_means(sensor_days: DataFrame) -> DataFrame:

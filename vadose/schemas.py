@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 NETWORK = ("continent", "network")
 SITE = (*NETWORK, "latitude", "longitude")
+# The same columns, led by the most varied one, by which Spark can then order most rows alone.
+SITE_FOR_SORTING = SITE[::-1]
 PIXEL = ("scene_id", "px", "py")
 GRID_CELL = ("grid_id", "px", "py")
 BOX = ("min_lon", "min_lat", "max_lon", "max_lat")

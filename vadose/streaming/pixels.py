@@ -30,7 +30,7 @@ class SiteNdvi:
         cells = CellPicker(covering.select(*SITE, *PIXEL, "acquired_at", acquisition_date()))
 
         def upsert(batch: DataFrame, number: int) -> None:
-            self.table.merge(_latest(cells.pick(batch)), _latest, str(number))
+            self.table.merge(_latest(cells.pick_distinct(batch)), _latest, str(number))
 
         return start_stream(ndvi_pixels(pixels), upsert, self.table.root, interval)
 
