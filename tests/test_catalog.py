@@ -70,6 +70,5 @@ def test_histogram_edges(spark, values, expected):
 
 
 def test_the_comparison_has_four_rows_even_without_members(spark):
-    assert [
-        row[2:] for row in tuples(catalog_reports.compare_methods(table(spark, "members", [])))
-    ] == [(0, 0, 0, 0, *[None] * 4)] * 4
+    comparison = catalog_reports.compare_methods(table(spark, "members", []))
+    assert tuples(comparison.drop("method", "stage")) == [(0, 0, 0, 0, None, None, None, None)] * 4

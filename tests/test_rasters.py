@@ -65,9 +65,8 @@ def test_the_end_of_the_period_and_the_cloud_limit_are_excluded(spark):
             "scene_id": n, "collection": "optical", "acquired_at": time(at), "cloud_pct": cloud
         } for n, (at, cloud) in enumerate(rows)
     ]
-    assert tuples(
-        scenes.clear_optical(scenes.acquired_in(table(spark, "scenes", catalogued))).select("scene_id")
-    ) == [(0,), (1,)]
+    chosen = scenes.clear_optical(scenes.acquired_in(table(spark, "scenes", catalogued)))
+    assert tuples(chosen.select("scene_id")) == [(0,), (1,)]
     with pytest.raises(ValueError, match="must start before it ends"):
         scenes.Period(day("2024-01-01"), day("2024-01-01"))
 

@@ -59,6 +59,7 @@ def test_a_stopped_merge_changes_nothing_and_a_merge_leaves_other_weeks_alone(sp
     current.merge(second, "second")
     assert current.read().count() == 4
     assert files & set(current.read().inputFiles()) == {file for file in files if "2024-02-26" in file} != set()
+    assert [folder[-10:] for folder in current.table.obsolete_folders()] == ["2024-01-01"] * 2
 
 
 def test_a_late_reading_unmasks_a_day_and_a_repeated_refresh_is_ignored(spark, tmp_path):

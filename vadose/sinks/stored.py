@@ -65,6 +65,12 @@ class StoredTable:
         before, after = (set(chain.from_iterable(self._folders(commits).values())) for commits in (number, number + 1))
         return self._scan(after - before)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced partitions and stopped loads, which can be cleared while no job uses the table."""
+        current = set(chain.from_iterable(self._folders().values()))
+        written = (self._partitions_in(f"data/{name}").values() for name in list_names(f"{self.root}/data"))
+        return [f"{self.root}/{folder}" for folder in chain.from_iterable(written) if folder not in current]
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add rows, unless this load is committed already."""
         if not self.has(load):
@@ -93,11 +99,14 @@ class StoredTable:
         folder = f"data/{uuid.uuid4().hex}"
         rows.to(self.schema).select("*", self._partition).write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         current = {name: folders for name, folders in self._folders().items() if name not in replaced}
-        for entry in list_names(f"{self.root}/{folder}"):
-            if entry.startswith(f"{_PARTITION}="):
-                current.setdefault(entry.partition("=")[2], []).append(f"{folder}/{entry}")
+        for name, written in self._partitions_in(folder).items():
+            current.setdefault(name, []).append(written)
         write_text(f"{self.root}/commits/{len(self._commits()):010}-{quote(load, safe='')}.json", json.dumps(current))
 
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        entries = (entry for entry in list_names(f"{self.root}/{folder}") if entry.startswith(f"{_PARTITION}="))
+        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in entries}
+
     def _commits(self) -> list[str]:
         return [name for name in list_names(f"{self.root}/commits") if name.endswith(".json")]
 
