@@ -169,6 +169,16 @@ def test_site_means_resume_without_reading_the_archives_again(spark, root, tmp_p
     assert_same_rows(job.stations.read(), [("africa", "NET", 13.5, 2.5, "Hill"), ("asia", "NET", 13.5, 2.5, "East")])
 
 
+def test_features_can_take_their_stations_from_the_stored_site_means(spark, root, tmp_path, imagery, capsys):
+    sample = ["features", str(root), imagery, "--variables", "aspect"]
+    assert main(sample) == 1
+    assert "no station list" in capsys.readouterr().err
+    assert main(["site-means", str(root), str(tmp_path / "means")]) == 0
+    assert main([*sample, "--site-means", str(tmp_path / "means")]) == 0
+    _, *rows = (root / "satellite_data/asia/aspect/NET.csv").read_text().splitlines()
+    assert rows == ["NET,East,13.5,2.5,45.0,180.0"]
+
+
 def test_tables_built_from_archives_feed_the_layers(spark, root, tmp_path):
     built, layers = str(tmp_path / "tables"), tmp_path / "layers"
     assert main(["tables", str(root), built]) == 0

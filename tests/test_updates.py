@@ -188,3 +188,19 @@ def test_archives_are_picked_up_from_a_folder_once_each(spark, tmp_path):
             ("data/asia/cut.zip", "failed", 0),
         ],
     )
+
+
+def test_a_watching_stream_loads_a_download_once_it_is_complete(spark, tmp_path):
+    root = write_tree(tmp_path / "data", {"asia/new.zip.tmp": DOWNLOADS["asia/third.zip"]})
+    store = ReadingStore(spark, str(tmp_path / "store"))
+    watching = ingest_archives(arriving_archives(spark, root), store, "200 milliseconds")
+    try:
+        watching.processAllAvailable()
+        assert store.ledger().isEmpty()
+        (tmp_path / "data/asia/new.zip.tmp").rename(tmp_path / "data/asia/new.zip")
+        # The first wait may end with a look at the folder that began before the rename.
+        for _ in range(2):
+            watching.processAllAvailable()
+    finally:
+        watching.stop()
+    assert store.readings().count() == 1
