@@ -1,6 +1,8 @@
-"""Keep work evenly spread: fan out small inputs, and broadcast only what has been measured."""
+"""Keep work evenly spread: fan out small inputs, salt hot keys, and broadcast only what has been measured."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +12,8 @@ from vadose.storage import materialize
 BROADCAST_LIMIT = "spark.vadose.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+# As many salts as a long has bits, so that one aggregate can record which of them a key occurs with.
+_SALTS = 64
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -72,3 +76,34 @@ def split_off(rows: DataFrame, hot_keys: DataFrame) -> tuple[DataFrame, DataFram
         return rows, None
     rows, hot = materialize(rows), lookup_table(hot_keys)
     return rows.join(hot, hot_keys.columns, "left_anti"), rows.join(hot, hot_keys.columns, "left_semi")
+
+
+def salt(*columns: Column | str) -> Column:
+    """A small number that deals the rows of one key out over several tasks, by what tells those rows apart."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int")
+
+
+def salts_seen() -> Column:
+    """Aggregate the ``salt`` column of a group to the bit set ``salts``."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+
+
+def per_salt(groups: DataFrame) -> DataFrame:
+    """A copy of each row for every ``salt`` among its ``salts``. A rare key is thus copied once, a hot one 64 times."""
+    seen = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda bit: F.getbit("salts", bit) == 1)
+    return groups.withColumn("salt", F.explode(seen)).drop("salts")
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *values: Column, having: Column | None = None
+) -> DataFrame:
+    """Add aggregates of its group to each row, as a window would, but without gathering a group in one task.
+
+    Rows whose key is null, or whose group fails ``having``, are left out. ``rows`` is computed twice. The join is
+    salted, and lies between two plain shuffles, so adaptive execution can split a very hot key further.
+    """
+    salted = rows.withColumn("salt", salt(*spread_by))
+    groups = salted.groupBy(*keys).agg(*values, salts_seen())
+    if having is not None:
+        groups = groups.where(having)
+    return salted.join(large_table(per_salt(groups)), [*keys, "salt"]).drop("salt")
