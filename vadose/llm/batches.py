@@ -84,7 +84,8 @@ def spell_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and their offsets."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -83,9 +83,8 @@ def pack_documents(
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        # Only a row that is repeated very often can swell a pool; such a pool is packed part by part.
+        # A pool that a huge text or a much repeated row has swollen is packed part by part.
         for pool in slices(batches, 2 * pool_bytes, row_bytes):
-            pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             documents = [np.append(ids, ids.dtype.type(separator_id)) for ids in _encode_each(codec, pool)]
             lengths = np.array([len(ids) for ids in documents])
             placed = place_pieces(lengths.tolist(), capacity, hidden_size)
@@ -103,12 +102,13 @@ def pack_documents(
             used += sequence.max() + 1
 
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    pieces = pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    in_order = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    pieces = in_order.groupBy("pool").applyInArrow(pack, _PIECES)
     return pieces.withColumn("cost", attention_cost(F.col("length"), hidden_size))
 
 
 def join_sequences(pieces: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``token_ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Each sequence's ``token_ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     return pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("cost").alias("cost")).select(
         "sequence_id",

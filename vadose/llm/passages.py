@@ -50,10 +50,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, reach: int =
     def rewrite(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
         shortened = once(F.col("text").cast("binary"), lambda content: _without(content, spans))
+        removed = F.aggregate(spans, F.lit(0), lambda total, span: total + (span.end - span.start))
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(shortened),
             "removed_spans": spans,
-            "removed_bytes": F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start).cast("long"),
+            "removed_bytes": removed.cast("long"),
         }
 
     return with_results(docs, materialize(repeated_passages(docs, min_bytes, reach)), rewrite)
@@ -88,6 +89,10 @@ def _digest_chunks(batch: pa.RecordBatch, min_bytes: int, reach: int) -> tuple:
     has_room = boundaries[:-1] + min_bytes <= offsets[text + 1]
     text, starts = text[has_room], boundaries[:-1][has_room]
     ends = boundaries[np.searchsorted(boundaries, starts + min_bytes)]
+    # The last run of a text may stop short of its end. A second one goes all the way, so that a copy leaves no stub.
+    short = np.flatnonzero((np.diff(text, append=-1) != 0) & (ends < offsets[text + 1]))
+    ends, starts = np.append(ends, offsets[text[short] + 1]), np.append(starts, starts[short])
+    text = np.append(text, text[short])
     runs = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(starts))
     return *(batch[name].take(text) for name in KEY), starts - offsets[text], ends - starts, digests.view(np.int64)
