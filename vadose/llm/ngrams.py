@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.llm.batches import Words, byte_set, factorize, flat_bytes, map_slices, offsets_of, spell_out
-from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts
+from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty
 from vadose.operators.balancing import large_table, sized_for_join
 from vadose.storage import materialize
 
@@ -90,7 +90,7 @@ def frequent_words(docs: DataFrame, min_share: float) -> Vocabulary:
         spellings = pa.concat_arrays([words.spellings, pa.nulls(1, words.spellings.type)])
         return spellings, np.append(words.frequencies(), len(words.spelling))
 
-    partial = map_slices(keyed_texts(docs).select("text"), count, "word string, count long")
+    partial = map_slices(docs.select(text_or_empty().alias("text")), count, "word string, count long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
     leading = dict(counts.orderBy(F.desc("count"), "word").take(math.floor(1 / min_share) + 1))
     least = min_share * leading.pop(None, 0)
@@ -180,7 +180,7 @@ def _count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFr
     def count(batch: pa.RecordBatch) -> tuple:
         return np.unique(vocabulary.ngrams(batch["text"], order)[0][-1], return_counts=True)
 
-    partial = map_slices(keyed_texts(docs).select("text"), count, "gram long, count long")
+    partial = map_slices(docs.select(text_or_empty().alias("text")), count, "gram long, count long")
     return partial.groupBy("gram").agg(F.sum("count").alias("count"))
 
 

@@ -33,14 +33,18 @@ class QualityRules(NamedTuple):
     min_documents: int = 30
 
 
-def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training: DataFrame | None = None) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``perplexity``, ``min_perplexity``, ``max_perplexity`` and ``kept``.
 
     ``base_failed`` marks texts that are too short or too repetitive, which null and empty ones are. They are never
     kept, and have no say in the bands. Any other text is kept if its perplexity lies within the band of its ``lang``,
     limits included. A null ``lang`` is a language of its own. Repeated rows all count towards the model and the bands.
+
+    The model is counted over ``training``, by default all the documents. For a corpus of only a few pages, give other
+    texts, or the model learns the junk by heart.
     """
-    model = fit_kneser_ney(docs, frequent_words(docs, rules.word_share), rules.order)
+    training = docs if training is None else training
+    model = fit_kneser_ney(training, frequent_words(training, rules.word_share), rules.order)
     keys = {**key_columns(), "language": F.col("lang")}
     statistics = with_text_statistics(docs.select(*(column.alias(name) for name, column in keys.items()), "text"))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
