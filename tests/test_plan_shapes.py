@@ -1,5 +1,7 @@
 """Properties of query plans that decide whether they scale."""
 
+import re
+
 import pytest
 
 from vadose.plans import catalog, exchange, ground, reports, satellite
@@ -59,3 +61,19 @@ def test_scene_filters_reach_the_scan(plan_of):
 
 def test_each_file_is_searched_once(plan_of):
     assert plan_of(catalog.coords_from_metadata).count("location|coordinates|position") == 1
+
+
+@pytest.mark.parametrize("query", [ground.site_daily_statistics, ground.moisture_by_land_cover, reports.network_summary])
+def test_readings_of_other_sensors_are_dropped_before_the_first_aggregate(spark, tables_folder, capsys, query):
+    query(spark, tables_folder).explain()
+    steps = capsys.readouterr().out.splitlines()
+    scan = next(number for number, step in enumerate(steps) if "FileScan" in step and ",ts#" in step)
+    next_step = next(step for step in reversed(steps[:scan]) if re.search("Join|Aggregate|Exchange", step))
+    assert "BroadcastHashJoin" in next_step and "LeftSemi" in next_step
+
+
+def test_terrain_correction_shuffles_the_pixels_once_for_copies_and_terrain(spark, tables_folder, capsys):
+    satellite.radar_terrain_correction(spark, tables_folder).explain()
+    steps = capsys.readouterr().out.splitlines()
+    scan = next(number for number, step in enumerate(steps) if "FileScan" in step and ",vv#" in step)
+    assert sum("Exchange" in step for step in steps[:scan]) == 1

@@ -9,7 +9,7 @@ from vadose.functions.names import is_variable
 from vadose.operators.balancing import lookup_table
 from vadose.operators.daily import daily_means, daily_statistics
 from vadose.operators.quality import SHORT_NAMES, sensor_profiles
-from vadose.operators.sensors import soil_moisture, static_attributes
+from vadose.operators.sensors import readings_of, soil_moisture, static_attributes
 from vadose.schemas import LAND_CLASSES, NETWORK, SITE, SOIL_MOISTURE, SOIL_PROPERTIES, UNKNOWN
 from vadose.sinks.exports import export_point_layer
 from vadose.sources.exported import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
@@ -42,7 +42,8 @@ def write_daily_points(
         "sensor_key", "network", "station", "latitude", "longitude", "elevation", *SOIL_PROPERTIES,
         "instrument", "variable", *LAND_CLASSES, "timerange_from", "timerange_to",
     )
-    daily = daily_statistics(observations, statistics, valid_range=None, sample=True).drop("reading_count")
+    readings = readings_of(attributes, observations)
+    daily = daily_statistics(readings, statistics, valid_range=None, sample=True).drop("reading_count")
     points = materialize(daily).join(attributes.fillna(UNKNOWN, ["instrument", *LAND_CLASSES]), "sensor_key")
     if points.isEmpty():
         log.warning("There is no soil-moisture data, so no layer was written to %s.", folder)
@@ -53,7 +54,7 @@ def write_daily_points(
 
 def write_long_csv(sensors: DataFrame, observations: DataFrame, path: str) -> DataFrame:
     """Write the unmasked daily mean of every soil-moisture sensor-day to a new CSV folder, and read it back."""
-    means = daily_means(observations).where(F.col("reading_count") > 0)
+    means = daily_means(readings_of(soil_moisture(sensors), observations)).where(F.col("reading_count") > 0)
     identities = static_attributes(soil_moisture(sensors).select("sensor_key", *SITE, "station"))
     rows = means.join(lookup_table(identities), "sensor_key").select(
         *NETWORK, "sensor_id", "date", "station", F.col("raw_mean").alias("soil_moisture"), "latitude", "longitude"

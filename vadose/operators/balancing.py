@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,17 +35,39 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the ``BROADCAST_LIMIT``. Nothing fits where the session turns broadcasts off."""
-    settings = rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+def _total_bytes(rows: DataFrame) -> Column:
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= int(settings.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.sum(row_bytes).alias("bytes")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` against the ``BROADCAST_LIMIT``. Nothing fits where the session turns broadcasts off."""
+    limit = _broadcast_limit(rows.sparkSession)
+    return limit >= 0 and (rows.agg(_total_bytes(rows)).first()[0] or 0) <= limit
+
+
+def store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``materialize`` and ``fits_broadcast`` in one job: the rows are measured while they are stored."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, _total_bytes(rows)))
+    return stored, (measured.get["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+
+
+def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop at the scan the rows whose key isn't ``wanted``, if those keys fit a broadcast.
+
+    Otherwise all rows stay, since shuffling them to drop some costs more than it saves. A later join must decide.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
 
 
 def large_table(rows: DataFrame) -> DataFrame:
@@ -67,7 +89,8 @@ def sized_for_join(stored: DataFrame) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute the lesser side of a join up front, and let its true size decide how it is joined."""
-    return sized_for_join(materialize(rows))
+    stored, fits = store_and_measure(rows)
+    return F.broadcast(stored) if fits else large_table(stored)
 
 
 def split_off(rows: DataFrame, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vadose.functions.values import MOISTURE_RANGE, within
 from vadose.operators.balancing import large_table, lookup_table
 from vadose.operators.daily import daily_means, daily_statistics
+from vadose.operators.sensors import readings_of
 from vadose.operators.series import date_axes, packed_series, padded_series
 from vadose.schemas import NETWORK
 from vadose.storage import materialize
@@ -43,7 +44,7 @@ def calendar_series(sensors: DataFrame, daily: DataFrame, *values: str) -> DataF
 def daily_calendar(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per sensor and day of its network's calendar, with the valid mean or the reason for having none."""
     sensors = sensors.select("sensor_key", *NETWORK)
-    padded = calendar_series(sensors, daily_means(observations), "reading_count", "raw_mean")
+    padded = calendar_series(sensors, daily_means(readings_of(sensors, observations)), "reading_count", "raw_mean")
     state = (
         F.when(F.col("reading_count").isNull(), "silent")
         .when(F.col("reading_count") == 0, "missing")
@@ -61,7 +62,7 @@ def daily_sums(sensors: DataFrame, observations: DataFrame, empty_sum_zero: bool
     A day without values gives null, because 0 would read as dry soil. With ``empty_sum_zero`` it gives 0, as it
     does in array libraries that hold a network's readings on one time axis.
     """
-    daily = daily_statistics(observations, ["sum"])
+    daily = daily_statistics(readings_of(sensors, observations), ["sum"])
     values = ("reading_count", "sm_sum")
     series = with_calendar(sensors.select("sensor_key", *NETWORK), daily, packed_series(*values).alias("series"))
     axes = date_axes(series.select(*NETWORK, F.explode("series.date").alias("date")), NETWORK)
@@ -76,7 +77,8 @@ def daily_sums(sensors: DataFrame, observations: DataFrame, empty_sum_zero: bool
 def data_gaps(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """Every maximal run of calendar days without a valid mean, found between the valid days without padding."""
     valid_dates = F.sort_array(F.collect_list(F.when(F.col("sm_mean").isNotNull(), F.col("date")))).alias("valid")
-    summarised = with_calendar(sensors.select("sensor_key", *NETWORK), daily_means(observations), valid_dates)
+    means = daily_means(readings_of(sensors, observations))
+    summarised = with_calendar(sensors.select("sensor_key", *NETWORK), means, valid_dates)
     valid, first, last = F.coalesce("valid", F.array()), F.col("calendar_start"), F.col("calendar_end")
     fences = F.arrays_zip(
         F.concat(F.array(F.date_sub(first, 1)), valid).alias("before"),

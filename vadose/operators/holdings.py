@@ -47,11 +47,9 @@ def estimated_overview(observations: DataFrame) -> DataFrame:
         merged = F.hll_union_agg(name)
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
 
-    totals = sketches.rollup("continent").agg(F.sum("row_count").alias("row_count"), *map(estimate, identities))
-    scope = F.when(F.col("continent").isNull(), "total").otherwise("continent")
-    return totals.select(
-        scope.alias("scope"), F.coalesce("continent", F.lit("*")).alias("continent"), "row_count", *identities
-    )
+    results = F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), *map(estimate, identities)
+    continents = sketches.groupBy("continent").agg(*results).select(F.lit("continent").alias("scope"), "*")
+    return continents.union(sketches.agg(F.lit("total"), F.lit("*"), *results))
 
 
 def estimated_quantiles(readings: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:

@@ -9,6 +9,7 @@ from vadose.operators.balancing import lookup_table
 from vadose.operators.calendars import calendar_days, with_calendar
 from vadose.operators.daily import daily_means, valid_daily_means
 from vadose.operators.ranking import ranked_quantile, with_position
+from vadose.operators.sensors import readings_of
 from vadose.schemas import NETWORK
 
 PROFILE_STATISTICS = ("sm_mean", "sm_std", "sm_min", "sm_max", "sm_median")
@@ -41,7 +42,7 @@ def sensor_profiles(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """
     summarised = with_calendar(
         sensors,
-        daily_means(observations),
+        daily_means(readings_of(sensors, observations)),
         *_of_valid_means(*PROFILE_STATISTICS),
         F.count("sm_mean").alias("data_count"),
         *value_range("raw_mean", "original_range"),
@@ -81,7 +82,8 @@ def sensor_levels(observations: DataFrame) -> DataFrame:
 
 def network_summary(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """Each network's size, extent, elevations and depths, and how its sensors' mean moisture ranges."""
-    return sensors.join(sensor_levels(observations), "sensor_key", "left").groupBy(*NETWORK).agg(
+    levels = sensor_levels(readings_of(sensors, observations))
+    return sensors.join(levels, "sensor_key", "left").groupBy(*NETWORK).agg(
         F.count("*").alias("sensor_count"),
         F.count_distinct("station").alias("station_count"),
         *value_range(finite("latitude"), "lat"),
@@ -97,7 +99,7 @@ def level_box_plots(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of the sensors' mean and deviation, per network."""
     plot, value = [*NETWORK, "metric"], F.col("value")
     metrics = (
-        sensors.join(sensor_levels(observations), "sensor_key")
+        sensors.join(sensor_levels(readings_of(sensors, observations)), "sensor_key")
         .unpivot([*NETWORK, "sensor_key"], ["sm_mean", "sm_std"], "metric", "value")
     )
     ranked = with_position(metrics, plot, ["value", "sensor_key"])

@@ -13,7 +13,7 @@ from vadose.functions.backscatter import REFERENCE_ANGLE, to_decibels, to_linear
 from vadose.functions.geometry import METRES_PER_DEGREE, cell_latitude, downhill_direction
 from vadose.functions.statistics import check_names
 from vadose.functions.values import finite, is_finite
-from vadose.operators.balancing import lookup_table
+from vadose.operators.balancing import lookup_table, thinned
 from vadose.operators.sampling import CellPicker, covering_scenes, latest_per_day
 from vadose.operators.scenes import pixels_of
 from vadose.operators.terrain import slope_and_aspect, slope_and_aspect_at
@@ -87,7 +87,10 @@ def terrain_correction(
     """All ``RADAR_VARIABLES``, in lower case, for every distinct pixel. Each is null only without its own inputs."""
     looks = look_directions(scenes, grids, pixels).drop("block_count")
     views = lookup_table(scenes.select("scene_id", "grid_id").join(looks, "scene_id", "left"))
-    corrected = _with_incidence(_distinct_pixels(views, pixels, "vv", "vh", "angle"), slope_and_aspect(dem, grids))
+    bands = pixels.select(*PIXEL, *(finite(band).alias(band) for band in ("vv", "vh", "angle")))
+    # One shuffle by cell serves both to remove copies and to meet the terrain. A cell has one pixel for each scene.
+    distinct = bands.join(views, "scene_id").repartition(*GRID_CELL).distinct()
+    corrected = _with_incidence(distinct, slope_and_aspect(thinned(dem, scenes.select("grid_id").distinct()), grids))
     formulas = _formulas(reference_angle)
     return corrected.select(*PIXEL, *(formulas[name].alias(name.lower()) for name in RADAR_VARIABLES))
 
@@ -100,23 +103,26 @@ def radar_features(
     dem: DataFrame | None,
     variables: Iterable[str] = RADAR_VARIABLES,
     reference_angle: float = REFERENCE_ANGLE,
+    terrain: DataFrame | None = None,
 ) -> DataFrame:
     """Radar variables, or the plain bands, under each site: one value per site, variable and date.
 
     Terrain is derived only at the sampled cells and look directions only for the sampled scenes. Neither is, and
-    ``dem`` isn't needed, unless a terrain-corrected variable is asked for.
+    ``dem`` isn't needed, unless a terrain-corrected variable is asked for. ``terrain`` is the result of
+    ``terrain_under`` for these sites, if that is at hand already.
     """
     variables = check_names(variables, (*PLAIN_VARIABLES, *RADAR_VARIABLES), "radar variable")
     needs_terrain = not set(variables).isdisjoint(TERRAIN_CORRECTED_VARIABLES)
-    if needs_terrain and dem is None:
+    if needs_terrain and dem is None and terrain is None:
         raise ValueError("Terrain-corrected radar variables need an elevation model.")
     cells = CellPicker(covering_scenes(sites, scenes, grids).select(*SITE, *PIXEL, "grid_id", "acquired_at"))
     samples = cells.pick_distinct(pixels).withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
     if needs_terrain:
         sampled_scenes = scenes.join(cells.wanted.select("scene_id").distinct(), "scene_id", "left_semi")
         samples = samples.join(lookup_table(look_directions(sampled_scenes, grids, pixels)), "scene_id", "left")
-        sampled_cells = cells.wanted.select(*GRID_CELL).distinct()
-        samples = _with_incidence(samples, slope_and_aspect_at(sampled_cells, dem, grids))
+        if terrain is None:
+            terrain = slope_and_aspect_at(cells.wanted.select(*GRID_CELL).distinct(), dem, grids)
+        samples = _with_incidence(samples, terrain.select(*GRID_CELL, "slope", "aspect").distinct())
     formulas = _formulas(reference_angle)
     values = (formulas[name].alias(name) for name in variables)
     return latest_per_day(samples.select(*SITE, "scene_id", "acquired_at", *values), variables)

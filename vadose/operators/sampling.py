@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import cell_under
-from vadose.operators.balancing import distinct_evenly, fits_broadcast, large_table
+from vadose.operators.balancing import distinct_evenly, large_table, store_and_measure
 from vadose.operators.scenes import acquisition_date
 from vadose.operators.spatial import points_in_boxes
 from vadose.schemas import BOX, PIXEL, SITE, SITE_FOR_SORTING
-from vadose.storage import materialize
 
 
 def covering_scenes(sites: DataFrame, scenes: DataFrame, grids: DataFrame) -> DataFrame:
@@ -31,15 +30,15 @@ class CellPicker:
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str] = PIXEL):
-        self.wanted = materialize(wanted)
+        self.wanted, fits = store_and_measure(wanted)
         self._keys = list(keys)
         self._coordinates = None
-        if fits_broadcast(self.wanted):
+        if fits:
             self._hinted = F.broadcast(self.wanted)
             return
         self._hinted = large_table(self.wanted)
-        coordinates = materialize(self.wanted.select(*keys[1:]).distinct())
-        if fits_broadcast(coordinates):
+        coordinates, fits = store_and_measure(self.wanted.select(*keys[1:]).distinct())
+        if fits:
             self._coordinates = F.broadcast(coordinates)
 
     def pick(self, raster: DataFrame) -> DataFrame:

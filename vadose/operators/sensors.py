@@ -1,26 +1,49 @@
 """The sensor register: choosing sensors, numbering them, and pulling their readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.names import is_variable
-from vadose.functions.values import is_finite
-from vadose.operators.balancing import lookup_table
+from vadose.functions.values import finite, is_finite
+from vadose.operators.balancing import lookup_table, thinned
 from vadose.operators.ranking import with_position
 from vadose.schemas import NETWORK, PLACEMENT, SOIL_MOISTURE, SOIL_TEXTURE, STATIC_ATTRIBUTES, UNKNOWN
 from vadose.sources.tables import SchemaError
 
+# Radar senses about this much of the topsoil, in metres.
+SURFACE_DEPTH = 0.1
+
 
 def soil_moisture(rows: DataFrame) -> DataFrame:
     """The sensors, or the observations, whose variable is soil moisture."""
     return rows.where(F.col("variable") == SOIL_MOISTURE)
 
 
-def static_attributes(sensors: DataFrame, default_network: str = UNKNOWN) -> DataFrame:
+def at_surface(sensors: DataFrame) -> DataFrame:
+    """The sensors that lie wholly within the topsoil."""
+    return sensors.where((finite("depth_from") >= 0) & (finite("depth_to") <= SURFACE_DEPTH))
+
+
+def readings_of(sensors: DataFrame, observations: DataFrame) -> DataFrame:
+    """The observations to aggregate for these sensors. Others are dropped at the scan, as far as ``thinned`` can."""
+    return thinned(observations, sensors.select("sensor_key"))
+
+
+def current_readings(observations: DataFrame) -> DataFrame:
+    """One reading per sensor and time: the latest delivered, then the greatest value and flag. Missing is lowest."""
+    latest = F.max(F.struct("delivered_at", finite("value").alias("value"), "quality_flag")).alias("latest")
+    return observations.groupBy("sensor_key", "ts").agg(latest).select("sensor_key", "ts", "latest.*")
+
+
+def static_attributes(
+    sensors: DataFrame, default_network: str = UNKNOWN, order: Sequence[str] = ("sensor_key",)
+) -> DataFrame:
     """``sensor_key``, ``continent`` and the 13 attributes that lead every daily table.
 
-    ``sensor_id`` numbers the sensors of a network from 0 by key. A column that the input lacks altogether gets a
-    default, whereas null cells stay null. The position columns are required.
+    ``sensor_id`` numbers the sensors of a network from 0 by ``order``. A column that the input lacks altogether gets
+    a default, whereas null cells stay null. The position columns are required.
     """
     present = {name.lower() for name in sensors.columns}
     absent = [name for name in ("sensor_key", "latitude", "longitude") if name not in present]
@@ -31,9 +54,9 @@ def static_attributes(sensors: DataFrame, default_network: str = UNKNOWN) -> Dat
         return rows.withColumns({name: value for name, value in defaults.items() if name not in present})
 
     grouped = with_defaults(sensors, {"continent": F.lit(UNKNOWN), "network": F.lit(default_network)})
-    wanted = {"sensor_key", "continent", "instrument", *STATIC_ATTRIBUTES} - {"sensor_id", "sensor_name"}
+    wanted = {"sensor_key", "continent", "instrument", *STATIC_ATTRIBUTES, *order} - {"sensor_id", "sensor_name"}
     grouped = grouped.select(*(name for name in grouped.columns if name.lower() in wanted))
-    numbered = with_position(grouped, NETWORK, ["sensor_key"]).withColumnRenamed("position", "sensor_id")
+    numbered = with_position(grouped, NETWORK, order).withColumnRenamed("position", "sensor_id")
     defaults = {
         "station": F.concat(F.lit("Station_"), "sensor_id"),
         "instrument": F.concat(F.lit("Sensor_"), "sensor_id"),

@@ -11,6 +11,7 @@ from vadose.functions.values import finite
 from vadose.operators.balancing import split_off
 from vadose.operators.daily import daily_statistics
 from vadose.operators.ranking import ranked_quantile, with_position
+from vadose.operators.sensors import readings_of
 from vadose.schemas import NETWORK, PLACEMENT, SITE, SITE_FOR_SORTING, SOIL_TEXTURE
 
 ROLL_UPS = ("agg_mean", "agg_min", "agg_max", "agg_median", "agg_std")
@@ -69,7 +70,7 @@ def site_daily_statistics(
     """Each daily statistic of the sensors, rolled up five ways per site and day."""
     statistics = check_statistics(statistics)
     located = sensors.where(has_position()).select("sensor_key", *SITE)
-    days = daily_statistics(observations, statistics).join(located, "sensor_key")
+    days = daily_statistics(readings_of(located, observations), statistics).join(located, "sensor_key")
     days = days.select(*SITE, "date", *(F.col(f"sm_{name}").alias(name) for name in statistics))
     days, crowded_days = split_off(days, crowded_sites(site_attributes(sensors), median_group_limit).select(*SITE))
 

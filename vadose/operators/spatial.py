@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import clamp
+from vadose.operators.balancing import task_count
 from vadose.schemas import BOX
 from vadose.storage import materialize
 
@@ -18,6 +19,10 @@ from vadose.storage import materialize
 FINEST_LEVEL = -2
 COARSEST_LEVEL = 4
 
+# The points of a cell are dealt out over one task for each so many. Beyond the densest cells none can be hot.
+POINTS_PER_TASK = 256
+_DENSEST_CELLS = 10_000
+
 _CELL = ["_level", "_column", "_row"]
 _EXTENT = 4.0**COARSEST_LEVEL
 
@@ -52,21 +57,31 @@ def points_in_boxes(
 ) -> DataFrame:
     """Each row of ``points`` (``longitude``, ``latitude``) with each row of ``boxes`` whose box holds it.
 
-    ``box`` is a struct of the four edges, if they aren't simply the columns of ``boxes``. ``boxes`` is read twice.
+    ``box`` is a struct of the four edges, if they aren't simply the columns of ``boxes``. Both are read twice.
+    A dense cell has few rows but many pairs, so adaptive execution wouldn't split it; it is salted instead.
     """
     edges, longitude, latitude = F.col("_box"), F.col("longitude"), F.col("latitude")
     levelled = boxes.withColumn("_box", F.struct(*BOX) if box is None else box)
     levelled = levelled.withColumn("_level", _own_level(edges, finest_level))
     # At most one row per level. Without it, all points would crowd into the few cells of unused coarse levels.
     used_levels = F.broadcast(levelled.select("_level").distinct())
-    return (
+    placed = (
         points.withColumn("_level", F.explode(F.sequence(F.lit(finest_level), F.lit(COARSEST_LEVEL))))
         .join(used_levels, "_level", "left_semi")
         .withColumns({"_column": _index(longitude), "_row": _index(latitude)})
-        .join(_in_touched_cells(levelled, edges), _CELL)
+    )
+    tasks, salts = task_count(points.sparkSession), F.coalesce("_salts", F.lit(1))
+    needs = placed.groupBy(*_CELL).agg(F.least(F.ceil(F.count("*") / POINTS_PER_TASK), F.lit(tasks)).alias("_salts"))
+    dense = F.broadcast(needs.where(salts > 1).orderBy(F.desc("_salts"), *_CELL).limit(_DENSEST_CELLS))
+    filed = _in_touched_cells(levelled, edges).join(dense, _CELL, "left")
+    return (
+        placed.join(dense, _CELL, "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(longitude, latitude), salts))
+        .repartition(tasks, *_CELL, "_salt")
+        .join(filed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*_CELL, "_salt"])
         .where(longitude.between(edges["min_lon"], edges["max_lon"]))
         .where(latitude.between(edges["min_lat"], edges["max_lat"]))
-        .drop("_box", *_CELL)
+        .drop("_box", "_salt", "_salts", *_CELL)
     )
 
 

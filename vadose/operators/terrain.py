@@ -55,12 +55,21 @@ def slope_and_aspect_at(cells: DataFrame, dem: DataFrame, grids: DataFrame) -> D
     return stored.join(grids, "grid_id").select(*cells.columns, *_slope_and_aspect())
 
 
-def terrain_features(sites: DataFrame, dem: DataFrame, grids: DataFrame) -> DataFrame:
-    """Add ``grid_id``, ``slope`` and ``aspect`` of the cell under each site, on the smallest grid that stores it."""
+def terrain_under(sites: DataFrame, dem: DataFrame, grids: DataFrame) -> DataFrame:
+    """The cell under each site, with its ``slope`` and ``aspect``, on every grid that stores it."""
     under = points_in_boxes(sites.select(*SITE), materialize(_stored_extents(dem, grids))).withColumns(cell_under())
-    candidates = slope_and_aspect_at(under.select(*SITE, *GRID_CELL), dem, grids)
+    return slope_and_aspect_at(under.select(*SITE, *GRID_CELL), dem, grids)
+
+
+def with_terrain(sites: DataFrame, terrain: DataFrame) -> DataFrame:
+    """Add ``grid_id``, ``slope`` and ``aspect`` from ``terrain_under``, of the smallest grid that stores the site."""
     of_first_grid = [F.min_by(name, "grid_id").alias(name) for name in ("grid_id", "slope", "aspect")]
-    return sites.join(candidates.groupBy(*SITE).agg(*of_first_grid), list(SITE), "left")
+    return sites.join(terrain.groupBy(*SITE).agg(*of_first_grid), list(SITE), "left")
+
+
+def terrain_features(sites: DataFrame, dem: DataFrame, grids: DataFrame) -> DataFrame:
+    """The sites ``with_terrain`` from an elevation model."""
+    return with_terrain(sites, terrain_under(sites, dem, grids))
 
 
 def _stored_extents(dem: DataFrame, grids: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Times are ``timestamp_ntz`` and mean UTC. Positions are degrees in EPSG:4326.
 from pyspark.sql import types as T
 
 NETWORK = ("continent", "network")
+STATION = (*NETWORK, "station")
 SITE = (*NETWORK, "latitude", "longitude")
 # The same columns, led by the most varied one, by which Spark can then order most rows alone.
 SITE_FOR_SORTING = SITE[::-1]

@@ -82,10 +82,15 @@ def require_folder(spark: SparkSession, path: str) -> str:
     return location
 
 
+def exists(location: str) -> bool:
+    """Whether there is a file or folder at a qualified location."""
+    filesystem, path = open_filesystem(location)
+    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail clearly if writing to ``path`` would replace something."""
-    filesystem, target = open_filesystem(qualify(spark, path))
-    if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+    if exists(qualify(spark, path)):
         raise FileExistsError(f"{path} exists already.")
 
 
