@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.sample_archives import number, sensor_files, text_lines, unpack
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, time
 from vadose.plans import downloads, exchange, updates
 from vadose.plans.exchange_sql import WIDE_CSV_TO_LONG
 from vadose.plans.shared_sql import GROUND_VIEWS
@@ -30,7 +30,12 @@ def files(archives):
 
 
 @pytest.fixture(scope="module")
-def daily_rows(files) -> list[tuple]:
+def daily_rows(unmasked_rows) -> list[tuple]:
+    return [(*row[:8], *(value if 0 <= value <= 1 else None for value in row[8:])) for row in unmasked_rows]
+
+
+@pytest.fixture(scope="module")
+def unmasked_rows(files) -> list[tuple]:
     rows = []
     for file in (file for file in files if file.code == "sm"):
         days = defaultdict(list)
@@ -40,9 +45,7 @@ def daily_rows(files) -> list[tuple]:
         place = (file.archive.split("/")[1], *file.header[1:3], *map(float, file.header[3:5]))
         for date, values in days.items():
             results = (reduce(values) for reduce in (statistics.fmean, max, min, statistics.pstdev, statistics.median))
-            rows.append(
-                (file.archive, file.path, date, *place, *(value if 0 <= value <= 1 else None for value in results))
-            )
+            rows.append((file.archive, file.path, date, *place, *results))
     return rows
 
 
@@ -87,14 +90,14 @@ def test_every_line_that_is_no_reading_is_quarantined(spark, tables_folder, file
     assert_same_rows(bad_lines, [(file.archive, file.path, line_no) for file in files for line_no in file.bad_lines])
 
 
-def test_all_sources_of_daily_means_are_stacked(spark, tables_folder, daily_rows):
+def test_all_sources_of_daily_means_are_stacked_unmasked(spark, tables_folder, unmasked_rows):
     connection = duckdb_over(tables_folder)
-    loaded = f"WITH {GROUND_VIEWS} SELECT 'loaded', network, date, sm_mean FROM sensor_days"
+    loaded = f"WITH {GROUND_VIEWS} SELECT 'loaded', network, date, raw_mean FROM sensor_days"
     exported = f"SELECT 'exported', network, date, value FROM ({WIDE_CSV_TO_LONG}) WHERE statistic = 'mean'"
-    expected = [("downloaded", row[4], row[2], row[8]) for row in daily_rows]
+    expected = [("downloaded", row[4], row[2], row[8]) for row in unmasked_rows]
     expected += connection.sql(loaded).fetchall() + connection.sql(exported).fetchall()
-    stacked = exchange.union_series(spark, tables_folder).select("source", "network", "date", "sm_mean")
-    assert_same_rows(stacked, [row for row in expected if None not in row])
+    stacked = exchange.union_series(spark, tables_folder).select("source", "network", "date", "sm_mean", "is_valid")
+    assert_same_rows(stacked, [(*row, 0 <= row[3] <= 1) for row in expected if None not in row])
 
 
 def test_sensor_metadata(spark, tables_folder, archives, files):
@@ -140,12 +143,31 @@ def test_quality_of_the_downloads(spark, tables_folder, files, daily_rows):
     )
 
 
-def test_site_means(spark, tables_folder, daily_rows):
+def site_means(daily_rows: list[tuple]) -> list[tuple]:
     sites = defaultdict(list)
     for _, _, date, continent, network, _, latitude, longitude, mean, *_ in daily_rows:
         sites[continent, network, latitude, longitude, date] += [] if mean is None else [mean]
-    expected = [(*site, len(means), statistics.fmean(means) if means else None) for site, means in sites.items()]
-    assert_same_rows(downloads.archives_to_site_means(spark, tables_folder), expected)
+    return [(*site, len(means), statistics.fmean(means) if means else None) for site, means in sites.items()]
+
+
+def test_site_means(spark, tables_folder, daily_rows):
+    assert_same_rows(downloads.archives_to_site_means(spark, tables_folder), site_means(daily_rows))
+
+
+def test_site_means_over_three_runs(spark, tables_folder, daily_rows):
+    listed = pq.read_table(f"{tables_folder}/archives.parquet", columns=["path", "modified_at"]).to_pylist()
+    early = {row["path"] for row in listed if row["modified_at"] < time("2025-05-15")}
+    first = [row for row in daily_rows if row[0] in early]
+    second = {row[3:5]: "skipped" for row in first}
+    second |= {row[3:5]: "updated" if row[3:5] in second else "created" for row in daily_rows if row[0] not in early}
+    expected = []
+    for run, rows in enumerate([first, daily_rows, daily_rows], 1):
+        for network, days in itertools.groupby(sorted(site_means(rows)), lambda day: day[:2]):
+            *_, latitudes, longitudes, _, counts, means = zip(*days)
+            total = sum(filter(None, means), 0.0) if any(counts) else None
+            holdings = (len(counts), len(set(zip(latitudes, longitudes))), sum(counts), total)
+            expected.append((run, *network, ("created", second[network], "overwritten")[run - 1], *holdings))
+    assert_same_rows(downloads.site_means_refresh_job(spark, tables_folder), expected)
 
 
 def test_extraction_restart(spark, tables_folder, archives, files):

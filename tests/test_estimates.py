@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, duckdb_over, frame, tuples
+from tests.support import assert_same_rows, day, duckdb_over, frame, table, tuples
 from vadose.jobs.retrieval import train_and_test
 from vadose.models.regimes import cluster_regimes
 from vadose.models.retrieval import RetrievalModel
@@ -74,6 +74,10 @@ def test_few_or_equal_sensors_give_fewer_regimes(spark, means, regimes):
     assert [row[-1] for row in tuples(cluster_regimes(levels))] == regimes
 
 
+def test_an_empty_table_still_has_a_total(spark):
+    assert tuples(estimated_overview(table(spark, "observations", []))) == [("total", "*", 0, 0, 0, 0)]
+
+
 def test_retrieval_on_later_dates_is_as_good_as_a_line_on_vv(spark, tables_folder):
     examples = duckdb_over(tables_folder).sql(
         GROUND_SATELLITE_MATCHUPS
@@ -97,8 +101,9 @@ def test_a_saved_model_recovers_a_known_relation_and_stays_in_range(spark, tmp_p
     model = RetrievalModel.load(spark, str(tmp_path / "model.json"))
     assert model == RetrievalModel.fit(frame(spark, EXAMPLES, rows[::-1]).repartition(3))
     unseen = [(-10.5, -17.5, None, 0.4, None), (90.0, 83.0, 35.0, None, None), (None, -20.0, 35.0, 0.4, None)]
+    unseen += [(-5.0, None, 30.0, 0.8, None)]
     estimates = tuples(frame(spark, EXAMPLES, unseen).select(model.prediction()))
-    assert [value for (value,) in estimates] == [None, pytest.approx(0.35, abs=0.002), 1.0]
+    assert [value for (value,) in estimates] == [None, pytest.approx(0.35, abs=0.002), pytest.approx(0.45), 1.0]
 
 
 def test_later_labels_reach_no_prediction_and_without_earlier_ones_there_are_no_rows(spark, tmp_path):
@@ -120,7 +125,7 @@ def test_examples_that_say_nothing_give_their_mean(spark, labels):
     assert RetrievalModel.fit(examples.limit(0)) is None
 
 
-def test_the_map_covers_every_measured_pixel_and_beats_a_constant_at_the_stations(spark, tables_folder):
+def test_the_map_covers_every_pixel_and_beats_a_constant_at_the_stations(spark, tables_folder):
     connection = duckdb_over(tables_folder)
     connection.register("mapped", satellite.moisture_map_prediction(spark, tables_folder).toArrow())
 
@@ -128,8 +133,11 @@ def test_the_map_covers_every_measured_pixel_and_beats_a_constant_at_the_station
         return connection.sql(f"WITH {RASTER_VIEWS} {query}").fetchall()
 
     assert_same_rows(
-        rows("SELECT scene_id, px, py FROM mapped WHERE soil_moisture BETWEEN 0 AND 1"),
-        rows("SELECT scene_id, px, py FROM corrected WHERE vv + vh IS NOT NULL"),
+        rows("SELECT scene_id, px, py, soil_moisture BETWEEN 0 AND 1, basis = 'vv_and_vh' FROM mapped"),
+        rows(
+            """SELECT DISTINCT scene_id, px, py, nullif(isfinite(vv), false), coalesce(isfinite(vv + vh), false)
+            FROM radar_pixels"""
+        ),
     )
     [(error, deviation)] = rows(
         """SELECT sqrt(avg(pow(m.soil_moisture - s.soil_moisture, 2))), stddev_pop(s.soil_moisture)

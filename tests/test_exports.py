@@ -1,9 +1,12 @@
 """Exported files, read by other readers than the library's own, and wide CSV tables read back."""
 
 import csv
+import itertools
 import json
 import struct
+from unittest.mock import Mock
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
@@ -19,6 +22,7 @@ from vadose.sinks import files
 from vadose.sinks.exports import export_long_tables, export_point_layer, export_wide_tables
 from vadose.sources import wide_csv
 from vadose.sources.exported import read_exports
+from vadose.storage import qualify
 
 # Made-up names with every character that needs care.
 NAMES = ["plain", 'a,"b"', "two\nlines", " Süd 谷 ", "", None, "back\\slash"]
@@ -72,15 +76,48 @@ def test_geoparquet_has_date_columns_points_and_metadata(wide_rows, tmp_path):
     assert geo["columns"][geo["primary_column"]] == {"encoding": "WKB", "geometry_types": ["Point"]}
 
 
-def test_a_large_table_continues_in_further_files_and_shrinks_again(spark, wide_rows, tmp_path, like_a_cluster):
-    export_wide_tables(wide_rows, str(tmp_path), cells_per_file=9)
-    assert sorted(path.name for path in (tmp_path / "deep/er").iterdir()) == [
-        "table.csv", "table.part-00001.csv", "table.part-00002.csv",
-    ]
-    records = wide_csv.exported_records(spark, str(tmp_path)).select("path", F.col("labels")[1], F.col("cells")[0])
-    assert_same_rows(records, [("deep/er/table.csv", "2024-01-01", name or "") for name in NAMES])
-    export_wide_tables(wide_rows.where(F.col("position") < 2), str(tmp_path), cells_per_file=9)
-    assert wide_csv.exported_records(spark, str(tmp_path)).count() == 2
+@pytest.mark.parametrize("format_name", ["csv", "geojson", "parquet"])
+def test_a_table_written_by_many_tasks_is_the_same_single_file(wide_rows, tmp_path, format_name, like_a_cluster):
+    export_wide_tables(wide_rows, str(tmp_path / "one"), format_name)
+    export_wide_tables(wide_rows, str(tmp_path / "many"), format_name, cells_per_task=9)
+    many, one = sorted(path for path in tmp_path.rglob("*") if path.is_file())
+    assert many == tmp_path / f"many/deep/er/table.{format_name}"
+    if format_name == "parquet":
+        assert pq.read_metadata(many).num_row_groups == 3
+        assert pq.read_table(many).equals(pq.read_table(one), check_metadata=True)
+    else:
+        assert many.read_bytes() == one.read_bytes()
+
+
+def test_a_network_of_ten_million_cells_is_one_csv_table(spark, tmp_path):
+    rows = spark.range(3100).select(
+        F.lit("N").alias("output"),
+        F.col("id").alias("position"),
+        F.struct("id").alias("attributes"),
+        F.sequence(F.lit(day("2016-06-14")), F.lit(day("2025-06-14"))).alias("labels"),
+        F.array_repeat(F.lit(0.5), 3288).alias("cells"),
+    )
+    export_wide_tables(rows, str(tmp_path))
+    [written] = tmp_path.iterdir()
+    with written.open(newline="") as file:
+        assert [(row[0], len(row)) for row in csv.reader(file)] == [(str(n), 3289) for n in ["id", *range(3100)]]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 37])
+def test_cells_with_line_ends_are_read_back_wherever_a_block_ends(spark, wide_rows, tmp_path, block_bytes):
+    export_wide_tables(wide_rows, str(tmp_path))
+    path = "deep/er/table.csv"
+    listed = frame(spark, "path string, size_bytes long", [(path, (tmp_path / path).stat().st_size)])
+    records = wide_csv.records_in_files(listed, qualify(spark, str(tmp_path)), True, block_bytes)
+    expected = [(number, "2024-01-01", name or "") for number, name in enumerate(NAMES)]
+    assert_same_rows(records.select("row_no", F.col("labels")[1], F.col("cells")[0]), expected)
+
+
+def test_the_parts_of_a_long_table_follow_each_other_in_order(spark, tmp_path, like_a_cluster):
+    rows = frame(spark, LONG_SCHEMA, [("A", 7 * n % 200, "x", 0.5) for n in range(200)])
+    export_long_tables(rows, str(tmp_path), ["network"], ["id"])
+    assert len(list((tmp_path / "A.csv").iterdir())) > 1
+    assert ds.dataset(tmp_path / "A.csv", format="csv").to_table()["id"].to_pylist() == list(range(200))
 
 
 @pytest.mark.parametrize("format_name", ["csv", "GEOJSON", "Parquet"])
@@ -89,8 +126,8 @@ def test_long_tables_round_trip_and_only_chosen_outputs_are_replaced(spark, tmp_
         export_long_tables(frame(spark, LONG_SCHEMA, rows), str(tmp_path), ["network"], ["id"], format_name, **options)
 
     large = [("../A", n, NAMES[n % len(NAMES)], n / 3 if n % 2 else None) for n in range(40)]
-    export([*large, ("B", 0, "old", 1.0), ("C", 0, "old", 1.0)], cells_per_file=60)
-    assert len(list(tmp_path.iterdir())) == 5
+    export([*large, ("B", 0, "old", 1.0), ("C", 0, "old", 1.0)])
+    assert [path.is_dir() for path in tmp_path.iterdir()] == [True] * 3
     export([("B", 0, "ignored", 2.0), ("D", 0, "new", 2.0)])
     export([("C", 1, "replaced", 3.0)], overwrite=True)
     expected = [*large, ("B", 0, "old", 1.0), ("C", 1, "replaced", 3.0), ("D", 0, "new", 2.0)]
@@ -102,15 +139,39 @@ def test_a_failing_output_is_named_and_the_others_are_complete(spark, tmp_path):
     rows = frame(spark, LONG_SCHEMA, [("A", 0, "x", 1.0), ("B", 0, "x", 1.0)])
     with pytest.raises(files.ExportError, match="1 outputs could not be written, such as A/x"):
         export_long_tables(rows, str(tmp_path), ["network", "name"], ["id"])
-    assert (tmp_path / "B/x.csv").read_text() == "network,id,name,value\nB,0,x,1.0\n"
+    assert (tmp_path / "B/x.csv/part-00000.csv").read_text() == "network,id,name,value\nB,0,x,1.0\n"
+
 
+def contents(folder) -> dict[str, str]:
+    return {str(path.relative_to(folder)): path.read_text() for path in folder.rglob("*") if path.is_file()}
 
-def test_moving_files_into_place_can_be_repeated_after_a_lost_task(tmp_path):
-    write_tree(tmp_path, {".first": "0", "1": "1"})
+
+def test_publishing_can_be_repeated_after_a_lost_task(tmp_path):
+    write_tree(tmp_path, {"single": "s", "a-gathered/part-00000.csv": "a", "b": "b"})
+    local = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     for _ in range(2):
-        staged = [str(tmp_path / ".first"), str(tmp_path / ".already-moved")]
-        files._move_into_place(fs.LocalFileSystem(), staged, lambda number: str(tmp_path / str(number)))
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"0": "0", "1": "1"}
+        files._publish_file(local, ["single"], "file.csv", join=None)
+        files._publish_folder(local, ["a", "b"], "folder.csv")
+    assert contents(tmp_path) == {"file.csv": "s", "folder.csv/part-00000.csv": "a", "folder.csv/part-00001.csv": "b"}
+
+
+@pytest.mark.parametrize("failing_move", range(4))
+def test_an_overwrite_that_fails_at_any_step_leaves_the_whole_old_output(tmp_path, failing_move):
+    old = {f"part-0000{number}.csv": "old" for number in range(3)}
+    write_tree(tmp_path, {"a": "new", "b": "new", **{f"layer.csv/{name}": text for name, text in old.items()}})
+    local, moves = fs.LocalFileSystem(), itertools.count()
+
+    def move(source: str, target: str) -> None:
+        if next(moves) == failing_move:
+            raise OSError("failed for the test")
+        local.move(source, target)
+
+    arguments = ([str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "layer.csv"))
+    with pytest.raises(OSError, match="failed for the test"):
+        files._publish_folder(Mock(wraps=local, move=move), *arguments)
+    assert contents(tmp_path / "layer.csv") == old
+    files._publish_folder(local, *arguments)
+    assert contents(tmp_path / "layer.csv") == {"part-00000.csv": "new", "part-00001.csv": "new"}
 
 
 def test_every_file_of_a_layer_is_geoparquet(spark, tmp_path):
@@ -118,19 +179,33 @@ def test_every_file_of_a_layer_is_geoparquet(spark, tmp_path):
     export_point_layer(
         frame(spark, "longitude double, latitude double", positions).repartition(2), str(tmp_path), "layer"
     )
-    assert [b"geo" in pq.read_schema(path).metadata for path in tmp_path.iterdir()] == [True, True]
+    layer = tmp_path / "layer.parquet"
+    assert [b"geo" in pq.read_schema(path).metadata for path in layer.iterdir()] == [True, True]
     points = {struct.pack("<BIdd", 1, 1, *position) for position in positions[:2]}
-    assert set(pq.read_table(tmp_path)["geometry"].to_pylist()) == {*points, None}
+    assert set(pq.read_table(layer)["geometry"].to_pylist()) == {*points, None}
+
+
+@pytest.mark.parametrize("format_name", ["csv", "geojson", "parquet"])
+def test_a_layer_is_replaced_only_on_request_and_can_shrink_to_nothing(spark, tmp_path, format_name):
+    def export(count: int, **options) -> None:
+        rows = spark.range(count, numPartitions=3).withColumns({"longitude": F.lit(1.0), "latitude": F.lit(2.0)})
+        export_point_layer(rows, str(tmp_path), "layer", format_name, **options)
 
+    def stored_ids() -> list[int]:
+        layer = tmp_path / f"layer.{format_name}"
+        if format_name != "geojson":
+            return ds.dataset(layer, format=format_name).to_table()["id"].to_pylist()
+        collections = (json.loads(part.read_bytes()) for part in sorted(layer.iterdir()))
+        return [feature["properties"]["id"] for collection in collections for feature in collection["features"]]
 
-def test_a_layer_is_replaced_only_on_request(spark, tmp_path):
-    schema = "longitude double, latitude double"
-    export_point_layer(frame(spark, schema, [(1.0, 2.0)]), str(tmp_path), "layer")
+    export(6)
     with pytest.raises(FileExistsError):
-        export_point_layer(frame(spark, schema, []), str(tmp_path), "layer")
-    assert read_exports(spark, str(tmp_path), "parquet", schema).count() == 1
-    export_point_layer(frame(spark, schema, []), str(tmp_path), "layer", overwrite=True)
-    assert read_exports(spark, str(tmp_path), "parquet", schema).isEmpty()
+        export(1)
+    assert stored_ids() == list(range(6))
+    for count in (1, 0):
+        export(count, overwrite=True)
+        assert stored_ids() == list(range(count))
+    assert read_exports(spark, str(tmp_path), format_name, "id long").isEmpty()
 
 
 def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(spark, tmp_path, like_a_cluster):
@@ -158,7 +233,7 @@ def test_daily_tables_of_loaded_readings_leave_missing_values_empty_and_are_skip
 def test_profile_columns_fit_ten_characters(spark, tmp_path):
     observations = table(spark, "observations", [reading("2024-01-01", 0.25)])
     write_sensor_profiles(table(spark, "sensors", [{"sensor_key": 1}]), observations, str(tmp_path))
-    assert max(map(len, pq.read_table(tmp_path).column_names)) == 10
+    assert max(map(len, pq.read_table(tmp_path / "sensor_profiles.parquet").column_names)) == 10
 
 
 def test_without_soil_moisture_no_layer_is_written(spark, tmp_path, caplog):
@@ -177,15 +252,19 @@ def test_any_name_becomes_one_visible_path_segment_and_comes_back(spark):
         assert segment == name or name != names[0]
 
 
-def test_each_value_keeps_its_own_files_date_however_files_are_split(spark, tmp_path, set_option):
-    set_option("spark.sql.files.maxPartitionBytes", "90")
+def test_each_value_keeps_its_own_files_date_however_files_are_split(spark, tmp_path):
     header = "network,station,Latitude,Longitude"
     tables = {
-        "A.csv": f"{header},2024-01-01\r\n" + "".join(f"A,S{n},1,2,{n}\r\n" for n in range(30)),
-        "A.part-00001.csv": f"{header},2024-01-01\nA,S30,1,2,30\n",
-        "B +%.csv": f"{header},2023-06-07\n\nB,S0,1,2,0\n",
+        "A.csv": f"{header},2024-01-01\r\n" + "".join(f"A,S{n},1,2,{n}\r\n" for n in range(30)) + "A,S30,1,2,30",
+        "B +%.csv": f'{header},2023-06-07\n\nB,S0,1,2,0\nB,"cut\nB,S2,1,2,2\n',
+        "EMPTY.csv": "",
+        "deeper/A.csv": f"{header},2024-01-01\nA,S0,1,2,0\n",
     }
     write_tree(tmp_path / "satellite_data/asia/NDVI", tables)
-    values = wide_csv.feature_values(wide_csv.records_in_folder(spark, str(tmp_path), wide_csv.FEATURE_TABLES))
-    expected = [("A", n, f"S{n}", day("2024-01-01"), n) for n in range(31)] + [("B +%", 0, "S0", day("2023-06-07"), 0)]
+    root = qualify(spark, str(tmp_path))
+    listed = wide_csv.tables_in_folder(spark, root, wide_csv.FEATURE_TABLES)
+    values = wide_csv.feature_values(wide_csv.records_in_files(listed, root, block_bytes=90))
+    expected = [("A", n, f"S{n}", day("2024-01-01"), n) for n in range(31)]
+    expected += [("B +%", n, f"S{n}", day("2023-06-07"), n) for n in (0, 2)]
+    expected += [("B +%", 1, "cut", day("2023-06-07"), None)]
     assert_same_rows(values.select("network", "row_no", "station", "date", "value"), expected)

@@ -3,24 +3,25 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.sample_archives import DOWNLOADS
+from tests.sample_archives import DOWNLOADS, sensor_path, sensor_text
 from tests.support import arrow_table, assert_same_rows, day, table, time, tuples, write_tree, zip_bytes
 from vadose.cli import main
-from vadose.jobs.catalog import EmptyCatalogError, run_catalog
+from vadose.jobs.catalog import EmptyCatalogError, build_catalog, run_catalog
 from vadose.jobs.extraction import read_run_log, run_extraction
-from vadose.jobs.features import extract_features, read_station_lists
+from vadose.jobs.features import export_samples, export_terrain, extract_features, read_station_lists
 from vadose.jobs.layers import LONG_CSV_SCHEMA
 from vadose.jobs.rollup import roll_up_daily_tables, run_site_rollup
-from vadose.jobs.site_means import SiteMeans
-from vadose.sources.archives import archives_in_folder
+from vadose.jobs.site_means import SiteMeans, run_site_means
 from vadose.sources.exported import read_exports
+from vadose.sources.folders import expand_rows
 from vadose.sources.tables import Tables
-from vadose.sources.wide_csv import DAILY_TABLES, records_in_table
 
 HEADER = (
     ",sensor_id,network,station,sensor_name,latitude,longitude,elevation,depth_from,depth_to,"
@@ -43,7 +44,9 @@ def root(tmp_path) -> Path:
 
 
 def test_extraction_writes_tables_and_a_log_and_then_skips_them(spark, root):
-    assert main(["extract", str(root)]) == 0
+    with patch("vadose.sources.archives.expand_rows", wraps=expand_rows) as passes_over_archives:
+        assert main(["extract", str(root)]) == 0
+    assert passes_over_archives.call_count == 1
     mean, maximum = (root / f"africa/extracted_data/{name}/NET.csv" for name in ("mean", "max"))
     assert mean.read_text() == MEAN_TABLE
     assert len(list(root.glob("*/extracted_data/*/*"))) == 10
@@ -87,7 +90,8 @@ def test_extraction_rejects_unknown_names_before_writing(spark, root, options):
     assert not list(root.glob("*/extracted_data"))
 
 
-def test_roll_up_writes_site_tables_and_reports_unusable_files(spark, tmp_path):
+def test_roll_up_writes_site_tables_and_reports_unusable_files(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "vadose")
     folder = "africa/extracted_data/mean"
     files = {"NET.csv": MEAN_TABLE, "EMPTY.csv": "", "JUNK.csv": b"\x00\xff\n\x01", "old/NET.csv": MEAN_TABLE}
     write_tree(tmp_path / folder, {**files, "agg_max/NET.csv": "kept"})
@@ -100,12 +104,20 @@ def test_roll_up_writes_site_tables_and_reports_unusable_files(spark, tmp_path):
         result.site_days.dropna().drop("continent", "statistic", "network"),
         [(13.5, 2.5, day("2024-01-01"), "Hill", 0.375, 0.25, 0.5, 0.375, 0.125 * 2**0.5)],
     )
-    assert run_site_rollup(spark, str(tmp_path)).site_days.isEmpty()
+    assert f"Skipped {folder}/agg_max/NET," in caplog.text and f"Wrote {folder}/agg_min/NET." in caplog.text
+
+    again = run_site_rollup(spark, str(tmp_path))
+    assert again.site_days.isEmpty()
+    assert tuples(again.manifest().select("roll_up", "status", "site_count", "date_count", "value_count")) == [
+        (name, "skipped", 2, 3, 1) for name in ("agg_mean", "agg_median", "agg_min", "agg_std")
+    ]
 
 
 def test_a_crowded_site_is_rolled_up_to_the_same_table(spark, tmp_path):
-    files = table(spark, "csv_files", [{"path": "africa/extracted_data/mean/NET.csv", "content": MEAN_TABLE}])
-    roll_up_daily_tables(files, records_in_table(files, DAILY_TABLES), str(tmp_path), median_group_limit=1)
+    # A number too large for a double is as missing as an empty cell.
+    content = MEAN_TABLE.replace("0.25,,", "0.25,1e999,")
+    files = table(spark, "csv_files", [{"path": "africa/extracted_data/mean/NET.csv", "content": content}])
+    roll_up_daily_tables(files, str(tmp_path), median_group_limit=1)
     assert (tmp_path / "africa/extracted_data/mean/agg_median/NET.csv").read_text() == SITE_TABLE
 
 
@@ -127,6 +139,9 @@ def imagery(tmp_path) -> str:
             {"scene_id": n, "px": 0, "py": 0, "qa60": 0, "b8": 3000.0, "b4": red} for n, (_, red) in enumerate(scenes)
         ],
     }
+    radar = {"collection": "radar", "instrument_mode": "IW", "polarisations": ["VV", "VH"]}
+    tables["scenes"].append({**box, **radar, "scene_id": 9, "acquired_at": time("2024-02-03 06:00")})
+    tables["radar_pixels"] = [{"scene_id": 9, "px": 0, "py": 0, "vv": -10.0, "vh": -20.0}]
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
     return str(tmp_path)
@@ -143,10 +158,44 @@ def test_features_keep_sites_without_samples_and_resume(spark, tmp_path, imagery
     )
 
     arguments = (read_station_lists(spark, str(root)), Tables(spark, imagery), str(root), ["NDVI", "slope"])
-    assert_same_rows(extract_features(*arguments).manifest(), [("africa", "NET", "slope", 2, 0, 1, 45.0, 45.0, 45.0)])
+    for status in ("success", "skipped"):
+        assert_same_rows(
+            extract_features(*arguments).manifest(),
+            [
+                ("africa", "NET", "NDVI", "skipped", 2, 2, 2, 0.5, 1.0, 0.75),
+                ("africa", "NET", "slope", status, 2, 0, 1, 45.0, 45.0, 45.0),
+            ],
+        )
     with (root / "satellite_data/africa/slope/NET.csv").open() as file:
         assert [(row["slope"], row["aspect"]) for row in csv.DictReader(file)] == [("45.0", "180.0"), ("", "")]
-    assert extract_features(*arguments).manifest().isEmpty()
+
+
+@pytest.fixture
+def sites(spark):
+    return table(spark, "sensors", [{"latitude": 13.5, "longitude": 2.5}, {"station": "Vale", "longitude": 9.0}])
+
+
+def test_optical_and_radar_samples_are_written_by_continent_variable_and_network(spark, tmp_path, imagery, sites):
+    export_samples(sites, Tables(spark, imagery), str(tmp_path / "out"), ["NDVI", "VH_sigma0"])
+    written = {
+        str(path.relative_to(tmp_path / "out")): tuples(pq.read_table(path, columns=["date", "value"]))
+        for path in (tmp_path / "out").glob("*/*/*")
+    }
+    assert written == {
+        "africa/NDVI/NET.parquet": [(day("2024-01-07"), 1.0), (day("2024-05-02"), 0.5), (day("2024-06-01"), 1.0)],
+        "africa/VH_sigma0/NET.parquet": [(day("2024-02-03"), pytest.approx(0.01))],
+    }
+
+
+def test_the_terrain_table_is_written_and_then_skipped(spark, tmp_path, imagery, sites):
+    export_terrain(sites, Tables(spark, imagery), str(tmp_path / "out"))
+    written = tmp_path / "out/satellite_data/africa/terrain/NET.csv"
+    assert written.read_text() == (
+        "network,station,Latitude,Longitude,slope,aspect\nNET,Hill,13.5,2.5,45.0,180.0\nNET,Vale,10.0,9.0,,\n"
+    )
+    written.write_text("kept")
+    export_terrain(sites, Tables(spark, imagery), str(tmp_path / "out"))
+    assert written.read_text() == "kept"
 
 
 def test_features_reject_an_unknown_variable_before_any_work():
@@ -154,19 +203,33 @@ def test_features_reject_an_unknown_variable_before_any_work():
         extract_features(None, None, "unused", ["NDVI", "EVI"])
 
 
-def test_site_means_resume_without_reading_the_archives_again(spark, root, tmp_path, stop_at_commit):
-    job = SiteMeans(spark, str(tmp_path / "out"))
+def test_site_means_resume_take_in_new_archives_and_survive_a_stopped_overwrite(spark, root, tmp_path, stop_at_commit):
+    def run(overwrite: bool = False) -> list[tuple]:
+        report = run_site_means(spark, str(root), str(tmp_path / "out"), overwrite)
+        return tuples(report.select("continent", "status", "sensor_days"))
+
+    def stored() -> list[tuple]:
+        return tuples(means.sites.read().select("continent", "date", "sensor_count", "soil_moisture"))
+
+    means = SiteMeans(spark, str(tmp_path / "out"))
     with stop_at_commit("sites"):
-        job.run(archives_in_folder(spark, str(root)))
-    assert_same_rows(
-        job.run(archives=None).select("continent", "date", "sensor_count", "soil_moisture"),
-        [
-            ("africa", day("2024-01-01"), 2, 0.375),
-            ("africa", day("2024-01-03"), 0, None),
-            ("asia", day("2024-03-10"), 1, 0.25),
-        ],
-    )
-    assert_same_rows(job.stations.read(), [("africa", "NET", 13.5, 2.5, "Hill"), ("asia", "NET", 13.5, 2.5, "East")])
+        run()
+    # A finished archive isn't read again, so it makes no difference that this one is now damaged on purpose.
+    (root / "africa/first.zip").write_bytes(b"?")
+    assert run() == [("africa", "created", 2), ("asia", "created", 1)]
+    africa = [("africa", day("2024-01-01"), 2, 0.375), ("africa", day("2024-01-03"), 0, None)]
+    assert stored() == [*africa, ("asia", day("2024-03-10"), 1, 0.25)]
+    assert tuples(means.station_list()) == [("africa", "NET", 13.5, 2.5, "Hill"), ("asia", "NET", 13.5, 2.5, "East")]
+
+    member = {sensor_path("NET", "Dale"): sensor_text("NET", "Dale", "2024/03/10 00:00 0.75")}
+    write_tree(root, {"asia/new.zip": zip_bytes(member)})
+    assert run() == [("africa", "skipped", 2), ("asia", "updated", 2)]
+    assert tuples(means.station_list().select("station")) == [("Dale",), ("Hill",)]
+    with stop_at_commit("sites"):
+        run(overwrite=True)
+    assert stored() == [*africa, ("asia", day("2024-03-10"), 2, 0.5)]
+    assert run(overwrite=True) == [("asia", "overwritten", 2)]
+    assert stored() == [("asia", day("2024-03-10"), 2, 0.5)]
 
 
 def test_features_can_take_their_stations_from_the_stored_site_means(spark, root, tmp_path, imagery, capsys):
@@ -210,12 +273,12 @@ def test_catalog_from_archives(spark, tmp_path):
         tmp_path / "in", {"africa/a.zip": zip_bytes(members), "africa/again.zip": zip_bytes(members), "bad.zip": b"?"}
     )
     assert main(["catalog", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
-    assert (tmp_path / "out/catalog.csv").read_text() == (
+    assert (tmp_path / "out/catalog.csv/part-00000.csv").read_text() == (
         "member_id,sensor_id,station_id,network_id,latitude,longitude,file_path,coordinate_source\n"
         "0,a,Hill,NET A,13.5,2.5,NET_A/Hill/a.stm,header\n"
     )
-    assert b"geo" in pq.read_schema(tmp_path / "out/catalog.parquet").metadata
-    rejects = spark.read.parquet(str(tmp_path / "out/rejects*.parquet")).drop("archive")
+    assert b"geo" in pq.read_table(tmp_path / "out/catalog.parquet").schema.metadata
+    rejects = pq.read_table(tmp_path / "out/rejects.parquet").drop_columns("archive")
     assert tuples(rejects) == [("NET_A/Vale/none.csv", "no_coordinates_found", ["no position", ""])] * 2
     report = json.loads((tmp_path / "out/report.json").read_text())
     assert report | {
@@ -223,6 +286,15 @@ def test_catalog_from_archives(spark, tmp_path):
     } == report
 
 
+def test_one_path_opens_each_whole_output_of_a_catalog_from_many_tasks(spark, tables_folder, tmp_path, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    built = build_catalog(Tables(spark, tables_folder).members.repartition(3), str(tmp_path))
+    for name, rows in (("catalog.csv", built.sensors), ("catalog.parquet", built.sensors), ("rejects.parquet", built.rejects)):
+        stored = ds.dataset(tmp_path / name, format=name.partition(".")[2])
+        assert len(stored.files) > 1
+        assert tuples(stored.to_table(["file_path"])) == tuples(rows.select("file_path"))
+
+
 def test_catalog_fails_clearly_without_input_or_positions(spark, tmp_path, capsys):
     assert main(["catalog", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
     assert "does not exist" in capsys.readouterr().err

@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, table
-from vadose.operators.balancing import lookup_table
-from vadose.operators.calibration import sensor_pair_fits
+from tests.support import assert_same_rows, day, frame, table, tuples, write_tree
+from vadose.operators.balancing import lookup_table, thinned, with_group_values
+from vadose.operators.calibration import depth_neighbour_fits, sensor_pair_fits
 from vadose.operators.clipping import sigma_clipped_statistics
 from vadose.operators.ranking import ranked_quantile, with_position
+from vadose.operators.spatial import points_in_boxes
+from vadose.sources.folders import list_files
+from vadose.storage import qualify
 
 
 def test_positions_and_quantiles_of_a_group_that_spans_tasks(spark, like_a_cluster):
@@ -93,3 +96,48 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, set
     )
     joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_the_rows_of_a_hot_group_get_its_values_in_many_tasks(spark, like_a_cluster):
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 800, -1).otherwise(F.floor(F.col("id") / 99)))
+    valued = with_group_values(rows, ["key"], ["id"], F.count("*").alias("size"), having=F.col("size") > 9)
+    assert tuples(valued.select("id", "size")) == [(n, 800 if n < 800 else 91) for n in range(891)]
+    assert max(rows_per_task(valued)) < 300
+
+
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, set_option, capsys):
+    set_option("spark.vadose.broadcastBytes", "1000")
+    rows = spark.range(500)
+    for count, is_small in ((0, True), (10, True), (100, False)):
+        rows.join(lookup_table(spark.range(count)), "id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_small
+        assert thinned(rows, spark.range(count)).count() == (count if is_small else 500)
+
+
+def test_one_dominant_continent_is_listed_by_many_tasks(spark, tmp_path):
+    root = write_tree(tmp_path, {f"europe/all/{number}/a.zip": "" for number in range(40)} | {"asia/b.zip": ""})
+    counts = rows_per_task(list_files(spark, qualify(spark, root), ".zip"))
+    assert sum(counts) == 41 and max(counts) <= 10
+
+
+def test_the_pairs_of_one_dense_field_are_formed_by_many_tasks(spark):
+    points = spark.range(4000).select((5 + F.col("id") / 1e6).alias("longitude"), F.lit(5.01).alias("latitude"))
+    edges = {"min_lon": F.lit(4.99), "min_lat": F.lit(5.0), "max_lon": F.lit(5.02), "max_lat": F.lit(5.02)}
+    counts = rows_per_task(points_in_boxes(points.coalesce(1), spark.range(10).withColumns(edges)))
+    assert sum(counts) == 40_000 and max(counts) <= 20_000
+
+
+def test_a_dominant_station_is_calibrated_by_many_tasks_with_two_partners_for_each_sensor(spark, like_a_cluster):
+    depths = [7 * key % 60 for key in range(60)]
+    sensors = [{"sensor_key": key, "depth_from": depth, "depth_to": depth} for key, depth in enumerate(depths)]
+    days = [(key, day("2024-01-01") + datetime.timedelta(n), (key + 1) * n / 999) for key in range(60) for n in range(10)]
+    fits = depth_neighbour_fits(
+        table(spark, "sensors", sensors), frame(spark, "sensor_key long, date date, sm_mean double", days)
+    )
+    pairs = [(a, b) for a in range(60) for b in range(60) if abs(depths[a] - depths[b]) == 1]
+    assert_same_rows(fits, [(a, b, 10, (a + 1) / (b + 1), 0.0, 1.0) for a, b in pairs])
+    assert max(rows_per_task(fits)) < len(pairs) / 3

@@ -10,6 +10,7 @@ from tests.sample_archives import DOWNLOADS
 from tests.support import NAN, arrow_table, assert_same_rows, day, duckdb_over, reading, table, time, tuples, write_tree
 from vadose.jobs.ingest import ReadingStore
 from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics
+from vadose.operators.daily import daily_statistics
 from vadose.operators.sites import distinct_sites
 from vadose.plans import updates_sql
 from vadose.sources.tables import Tables
@@ -48,7 +49,7 @@ def test_deliveries_merge_to_the_same_table_in_any_order(spark, tmp_path, order)
     )
 
 
-def test_a_stopped_merge_changes_nothing_and_a_merge_leaves_other_weeks_alone(spark, tmp_path, stop_at_commit):
+def test_a_stopped_merge_changes_nothing_and_compacting_leaves_other_weeks_alone(spark, tmp_path, stop_at_commit):
     current = CurrentReadings(spark, str(tmp_path / "current"))
     first, second = (table(spark, "observations", rows) for rows in DELIVERIES)
     current.merge(first, "first")
@@ -57,7 +58,10 @@ def test_a_stopped_merge_changes_nothing_and_a_merge_leaves_other_weeks_alone(sp
         current.merge(second, "second")
     assert tuples(current.read()) == rows
     current.merge(second, "second")
-    assert current.read().count() == 4
+    rows = tuples(current.read())
+    assert len(rows) == 4 and files < set(current.read().inputFiles())
+    current.table.compact()
+    assert tuples(current.read()) == rows
     assert files & set(current.read().inputFiles()) == {file for file in files if "2024-02-26" in file} != set()
     assert [folder[-10:] for folder in current.table.obsolete_folders()] == ["2024-01-01"] * 2
 
@@ -77,6 +81,32 @@ def test_a_late_reading_unmasks_a_day_and_a_repeated_refresh_is_ignored(spark, t
     )
 
 
+def test_a_small_delivery_costs_what_it_brings_however_many_came_before(spark, tmp_path):
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    current, one = CurrentReadings(spark, str(tmp_path)), table(spark, "observations", [reading("2024-01-01", 0.5)])
+    many = one.withColumn("sensor_key", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    current.merge(many, "back-fill")
+    for number in range(1, 21):
+        correction = reading("2024-01-01", number / 100, f"2024-02-{number:02}", sensor_key=number % 3)
+        current.merge(table(spark, "observations", [correction]), f"delivery {number}")
+    current.merge(many, "back-fill")
+    assert 30_020 < stored_rows() < 30_030
+    assert len(current.read().inputFiles()) < 16 and current.read().count() == 30_001
+    assert tuples(current.read().where("value < 0.5").select("sensor_key", "value")) == [(0, 0.18), (1, 0.19), (2, 0.2)]
+
+
+def test_a_stream_after_back_fills_gives_what_a_rebuild_gives(spark, tmp_path):
+    rows, daily = shuffled_readings(), RunningDailyStatistics(spark, str(tmp_path / "out"))
+    for load in (0, 1):
+        daily.add(table(spark, "observations", rows[load::3]), load)
+    pq.write_table(arrow_table("observations", rows[2::3]), tmp_path / "observations.parquet")
+    follow_daily_statistics(Tables(spark, str(tmp_path)).stream("observations"), daily).awaitTermination()
+    rebuilt = daily_statistics(table(spark, "observations", rows), ["mean", "min", "max", "std"])
+    assert_same_rows(daily.read().drop("refresh_action"), rebuilt)
+
+
 def shuffled_readings() -> list[dict]:
     """Sparse readings with repeats, corrections and delays around the limits, in no order."""
     chance = random.Random(7)

@@ -18,7 +18,7 @@ from vadose.jobs.extraction import EVIDENCE, run_extraction
 from vadose.jobs.ingest import ReadingStore
 from vadose.jobs.input_tables import build_input_tables
 from vadose.jobs.rollup import run_site_rollup
-from vadose.jobs.site_means import SiteMeans
+from vadose.jobs.site_means import SiteMeans, run_site_means
 from vadose.operators.catalog import CASCADE, METHODS
 from vadose.operators.scenes import STUDY_PERIOD, Period
 from vadose.plans import catalog, downloads, exchange, ground, reports, satellite, updates
@@ -56,7 +56,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract optical, radar and terrain variables at the rolled-up sites."""
     period = Period(options.start, options.end)
     if options.site_means:
-        sites = SiteMeans(spark, options.site_means).stations.read()
+        sites = SiteMeans(spark, options.site_means).station_list()
     else:
         sites = features.read_station_lists(spark, options.data_root)
     if sites.isEmpty():
@@ -68,8 +68,8 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _site_means(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Go from zip archives to stored daily, site and station tables."""
-    SiteMeans(spark, options.output).run(archives_in_folder(spark, options.data_root))
+    """Take new zip archives into stored daily, site and station tables."""
+    run_site_means(spark, options.data_root, options.output, options.overwrite)
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--reference-angle", type=float, default=REFERENCE_ANGLE, help="in degrees")
     sample.add_argument("--site-means", metavar="FOLDER", help="take the stations from this output of site-means")
 
-    command("site-means", _site_means, data_root=_DATA_ROOT, output="folder for the stored tables")
+    means = command("site-means", _site_means, data_root=_DATA_ROOT, output="folder for the stored tables")
     locate = command("catalog", _catalog, input="folder of archives or a members table", output="folder to fill")
     locate.add_argument("--method", default=CASCADE, choices=METHODS)
     ingest = command("ingest", _ingest, data_root=_DATA_ROOT, output="folder of the reading store")
@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for layer in (profile, points):
         layer.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
-    for writing in (extract, roll_up, sample, locate, profile, points):
+    for writing in (extract, roll_up, sample, means, locate, profile, points):
         writing.add_argument("--overwrite", action="store_true", help="replace the outputs that exist")
 
     query = command("query", _query)

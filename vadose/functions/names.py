@@ -44,7 +44,7 @@ def to_path_segment(name: Column | str) -> Column:
     segment = as_column(name)
     for character, code in _ESCAPES.items():
         segment = F.replace(segment, F.lit(character), F.lit(code))
-    return F.regexp_replace(segment, r"^(?=[._]|\z)|(?=\.part-)", "%-")
+    return F.regexp_replace(segment, r"^(?=[._]|\z)", "%-")
 
 
 def from_path_segment(segment: Column) -> Column:

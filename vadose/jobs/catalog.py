@@ -58,8 +58,8 @@ def build_catalog(
 ) -> Catalog:
     """Write ``catalog.csv``, the point layer ``catalog.parquet``, ``rejects.parquet`` and ``report.json``.
 
-    An earlier catalog is replaced only with ``overwrite``. Members without a ``member_id`` are numbered in the
-    order of their archives.
+    The first three are folders of parts. An earlier catalog is replaced only with ``overwrite``. Members without a
+    ``member_id`` are numbered in the order of their archives.
     """
     if not overwrite:
         require_absent(members.sparkSession, f"{output_folder}/catalog.csv")

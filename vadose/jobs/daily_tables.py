@@ -13,10 +13,10 @@ from vadose.operators.balancing import lookup_table
 from vadose.operators.calendars import calendar_series
 from vadose.operators.daily import daily_statistics
 from vadose.operators.ledger import work_items
-from vadose.operators.sensors import static_attributes
+from vadose.operators.sensors import readings_of, static_attributes
 from vadose.schemas import NETWORK, STATIC_ATTRIBUTES
 from vadose.sinks.exports import export_long_tables, export_wide_tables
-from vadose.sinks.files import pending_outputs, raise_on_failure
+from vadose.sinks.files import mark_existing, raise_on_failure
 from vadose.sinks.formats import file_format
 from vadose.sources.wide_csv import DAILY_TABLES
 from vadose.storage import materialize
@@ -56,8 +56,8 @@ def export_daily_tables(
 ) -> DataFrame:
     """Write the wide daily tables of loaded readings. Networks without observations get none."""
     statistics, chosen = check_statistics(statistics), file_format(format_name)
-    outputs = pending_outputs(table_outputs(sensors, statistics), root, chosen, overwrite)
-    daily = daily_statistics(observations, statistics)
+    outputs = mark_existing(table_outputs(sensors, statistics), root, chosen, overwrite).where(~F.col("exists"))
+    daily = daily_statistics(readings_of(sensors, observations), statistics)
     series = calendar_series(static_attributes(sensors), daily, *(f"sm_{name}" for name in statistics))
     observed = series.where(F.col("calendar_start").isNotNull())
     return raise_on_failure(write_daily_tables(observed, outputs, statistics, root, format_name))

@@ -1,6 +1,6 @@
 """Daily extraction: from downloaded zip archives to one wide table per continent, statistic and network.
 
-Each sensor file is unpacked once for all statistics, and the files of finished networks aren't unpacked at all.
+A first run goes through the archives once, for all statistics. A later one doesn't unpack the finished networks.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.statistics import TABLE_STATISTICS, check_names, check_statistics
-from vadose.functions.values import utc_time
+from vadose.functions.values import MOISTURE_RANGE, utc_time
 from vadose.jobs.daily_tables import table_outputs, write_daily_tables
 from vadose.operators.balancing import large_table, lookup_table, spread
 from vadose.operators.calendars import calendar_series
@@ -23,8 +23,17 @@ from vadose.schemas import NETWORK, TABLES
 from vadose.sinks.files import mark_existing
 from vadose.sinks.formats import FileFormat, file_format
 from vadose.sources.archives import archives_in_folder, list_members, network_folder, read_members
-from vadose.sources.sensor_files import MEMBER, MOISTURE_FILE, parse_headers, parse_lines, with_station_attributes
-from vadose.storage import list_names, materialize, qualify, read_parquet, write_text
+from vadose.sources.sensor_files import (
+    ATTRIBUTE_FILE,
+    MEMBER,
+    MOISTURE_FILE,
+    NOT_PARSED,
+    SENSOR_FILE,
+    parse_headers,
+    parse_lines,
+    with_station_attributes,
+)
+from vadose.storage import exists, list_names, materialize, qualify, read_parquet, write_text
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +44,16 @@ EVIDENCE = ("files", "log")
 
 @dataclass(frozen=True)
 class ArchiveDays:
-    """The soil-moisture ``sensors`` of some archives and their ``daily`` statistics, linked by ``sensor_key``."""
+    """The soil-moisture ``sensors`` of some archives and their ``daily`` statistics, linked by ``sensor_key``.
+
+    That key is a hash of the archive and the member's place in it. ``attribute_blocks`` has the text of the stations'
+    attribute files, and ``listing`` names all sensor files and the archives that have an ``error``.
+    """
 
     sensors: DataFrame
     daily: DataFrame
+    attribute_blocks: DataFrame
+    listing: DataFrame
 
     def located(self) -> DataFrame:
         """The daily statistics with each sensor's archive, file, station and position."""
@@ -57,23 +72,33 @@ class Extraction:
     totals: dict[str, int]
 
 
-def read_archive_days(archives: DataFrame, statistics: Iterable[str] = TABLE_STATISTICS) -> ArchiveDays:
-    """Reduce all usable soil-moisture files to daily statistics, in one pass."""
-    lines = parse_lines(spread(read_members(archives, MOISTURE_FILE)))
-    is_header = (F.col("line_no") == 1) & F.col("problem").isNull()
-    # A header passes through the aggregation as a group of its own, so the readings can do with a short key.
+def read_archive_days(
+    archives: DataFrame,
+    statistics: Iterable[str] = TABLE_STATISTICS,
+    valid_range: tuple[float, float] | None = MOISTURE_RANGE,
+) -> ArchiveDays:
+    """Reduce all usable soil-moisture files to daily statistics, and note all else of interest, in one pass."""
+    lines = parse_lines(spread(read_members(archives, f"{MOISTURE_FILE}|{ATTRIBUTE_FILE}", listed=SENSOR_FILE)))
+    problem, line = F.col("problem"), F.col("line")
+    # Headers, attribute files and the names of other members pass through the aggregation as groups of their own, so
+    # the readings can do with one number as their key.
+    is_note = F.coalesce(problem != "bad_line", F.col("line_no") == 1)
     keyed = lines.select(
-        "archive",
-        "member_index",
-        F.when(is_header, F.struct("continent", "file_path", F.col("line").alias("header"))).alias("member"),
+        F.xxhash64("archive", "member_index").alias("sensor_key"),
+        F.when(is_note, F.struct(*MEMBER, "member_index", "continent", "problem", "line_no", "line")).alias("note"),
         F.when(F.col("value").isNotNull(), F.col("ts")).alias("ts"),
         "value",
     )
-    reduced = materialize(daily_statistics(keyed, statistics, keys=["archive", "member_index", "member"]))
-    reduced = reduced.withColumn("sensor_key", F.struct("archive", "member_index"))
+    reduced = materialize(daily_statistics(keyed, statistics, keys=["sensor_key", "note"], valid_range=valid_range))
+    notes = reduced.where(F.col("note").isNotNull()).select("sensor_key", "note.*")
+    headers = notes.where(problem.isNull()).drop("problem", "line_no").withColumnRenamed("line", "header")
     return ArchiveDays(
-        sensors=parse_headers(reduced.where(F.col("member").isNotNull()).select("sensor_key", "archive", "member.*")),
-        daily=reduced.where(F.col("date").isNotNull()).drop("archive", "member_index", "member"),
+        sensors=parse_headers(headers),
+        daily=reduced.where(F.col("date").isNotNull()).drop("note"),
+        attribute_blocks=notes.where(~F.col("file_path").endswith(".stm")).select(
+            *MEMBER, F.col("line_no").alias("first_line"), F.when(problem == NOT_PARSED, line).alias("text")
+        ),
+        listing=notes.select(*MEMBER, "continent", F.when(F.col("file_path").isNull(), line).alias("error")),
     )
 
 
@@ -108,16 +133,21 @@ def extract_daily_tables(
     check_names([finished_by], EVIDENCE, "evidence of finished outputs")
     root = qualify(archives.sparkSession, output_root)
 
+    # The archives' directories are read ahead only if that can spare unpacking the networks that are finished.
+    is_resumed = not overwrite and _has_evidence(root, finished_by)
+    days = None if is_resumed else read_archive_days(archives, statistics)
+    listing = list_members(archives) if is_resumed else days.listing
     network = F.when(F.col("file_path").endswith(".stm"), network_folder()).alias("network")
-    contents = materialize(list_members(archives).select("archive", "continent", network, "error").distinct())
+    contents = materialize(listing.select("archive", "continent", network, "error").distinct())
     outputs = table_outputs(contents.where(F.col("network").isNotNull()), statistics)
-    outputs = _mark_finished(outputs, root, chosen, None if overwrite else finished_by)
+    outputs = _mark_finished(outputs, root, chosen, finished_by if is_resumed else None)
     pending = outputs.where(~F.col("exists"))
-    if not outputs.where("exists").isEmpty():
-        archives = _with_networks(archives, contents.join(pending, list(NETWORK), "left_semi"))
+    if is_resumed:
+        unfinished = _with_networks(archives, contents.join(pending, list(NETWORK), "left_semi"))
+        days = read_archive_days(unfinished, statistics)
 
-    days = read_archive_days(archives, statistics)
-    sensors = static_attributes(with_station_attributes(days.sensors, archives).withColumn("network", network_folder()))
+    described = with_station_attributes(days.sensors, days.attribute_blocks).withColumn("network", network_folder())
+    sensors = static_attributes(described, order=["archive", "member_index"])
     series = calendar_series(sensors, days.daily, *(f"sm_{name}" for name in statistics))
     receipts = write_daily_tables(series, pending, statistics, root, format_name)
 
@@ -131,6 +161,13 @@ def read_run_log(spark: SparkSession, output_root: str) -> DataFrame:
     return read_parquet(spark, TABLES["run_log"], filter(list_names, [location]))
 
 
+def _has_evidence(root: str, evidence: str) -> bool:
+    """Whether an earlier run has left anything that could prove an output finished."""
+    if evidence == "log":
+        return exists(f"{root}/{RUN_LOG}")
+    return any(exists(f"{root}/{name}/extracted_data") for name in list_names(root) if not name.endswith(".zip"))
+
+
 def _mark_finished(outputs: DataFrame, root: str, chosen: FileFormat, evidence: str | None) -> DataFrame:
     """Add ``exists``, as the evidence shows it before this run writes anything."""
     if evidence is None:
@@ -148,10 +185,10 @@ def _with_networks(archives: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _statuses(outputs: DataFrame, receipts: DataFrame, sensors: DataFrame) -> DataFrame:
-    exists, error, sensor_count = F.col("exists"), F.col("error"), F.col("count")
-    succeeded = ~exists & sensor_count.isNotNull() & error.isNull()
+    is_finished, error, sensor_count = F.col("exists"), F.col("error"), F.col("count")
+    succeeded = ~is_finished & sensor_count.isNotNull() & error.isNull()
     message = (
-        F.when(exists, "already finished")
+        F.when(is_finished, "already finished")
         .when(succeeded, F.concat(F.lit("wrote "), "output"))
         .otherwise(F.coalesce(error, F.lit("no usable soil-moisture file")))
     )
@@ -160,7 +197,7 @@ def _statuses(outputs: DataFrame, receipts: DataFrame, sensors: DataFrame) -> Da
         .join(sensors.groupBy(*NETWORK).count(), list(NETWORK), "left")
         .select(
             *WORK_ITEM,
-            F.when(exists, SKIPPED).when(succeeded, SUCCESS).otherwise(FAILED).alias("status"),
+            F.when(is_finished, SKIPPED).when(succeeded, SUCCESS).otherwise(FAILED).alias("status"),
             F.when(succeeded, sensor_count).alias("sensor_count"),
             message.alias("message"),
         )

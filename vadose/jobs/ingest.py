@@ -10,6 +10,7 @@ from vadose.operators.balancing import sized_for_join, spread
 from vadose.sinks.stored import StoredTable
 from vadose.sources.archives import read_headers, read_members
 from vadose.sources.sensor_files import (
+    ATTRIBUTE_FILE,
     MEMBER,
     SENSOR_FILE,
     member_problem,
@@ -17,7 +18,7 @@ from vadose.sources.sensor_files import (
     parse_lines,
     with_station_attributes,
 )
-from vadose.storage import list_names, materialize, qualify, read_parquet
+from vadose.storage import materialize, open_filesystem, qualify, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -61,23 +62,29 @@ class ReadingStore:
             F.when(is_bad, "quarantine").otherwise("readings").alias("kind"),
         )
         records.write.partitionBy("kind").parquet(f"{self.root}/loads/{load}")
+        # With both folders always there, a reader needn't look into each load first.
+        filesystem, base = open_filesystem(self.root)
+        for kind in _SCHEMAS:
+            filesystem.create_dir(f"{base}/loads/{load}/kind={kind}")
         self._ledger.append(self._entries(archives, load), load)
 
     def readings(self) -> DataFrame:
         """All loaded readings."""
-        return self._read("readings", self._ledger.loads())
+        return self._read("readings", self._loads())
 
     def quarantine(self) -> DataFrame:
         """Each bad line, and each skipped member or archive, with its ``problem`` and the ``text`` or error."""
-        return self._read("quarantine", self._ledger.loads())
+        return self._read("quarantine", self._loads())
 
     def ledger(self) -> DataFrame:
         """Whether each archive was ``loaded`` or ``failed``, and the files, readings and time span that it gave."""
         return self._ledger.read().drop("load")
 
+    def _loads(self) -> list[str]:
+        return [row.load for row in self._ledger.read().select("load").distinct().collect()]
+
     def _read(self, kind: str, loads: list[str]) -> DataFrame:
-        folders = (f"{self.root}/loads/{load}/kind={kind}" for load in loads)
-        return read_parquet(self.spark, _SCHEMAS[kind], filter(list_names, folders))
+        return read_parquet(self.spark, _SCHEMAS[kind], (f"{self.root}/loads/{load}/kind={kind}" for load in loads))
 
     def _entries(self, archives: DataFrame, load: str) -> DataFrame:
         files = self._read("readings", [load]).groupBy(*MEMBER).agg(
@@ -102,7 +109,8 @@ def build_register(archives: DataFrame, folder: str) -> DataFrame:
     """Write ``sensors.parquet`` from headers and attribute files, and ``skipped.parquet``, to a new folder."""
     members = materialize(read_headers(archives, SENSOR_FILE).withColumn("problem", member_problem()))
     is_usable = F.col("problem").isNull()
-    register = with_station_attributes(parse_headers(members.where(is_usable).select(*MEMBER, "header")), archives)
+    sensors = parse_headers(members.where(is_usable).select(*MEMBER, "header"))
+    register = with_station_attributes(sensors, read_members(archives, ATTRIBUTE_FILE))
     register.write.parquet(f"{folder}/sensors.parquet")
     skipped = members.where(~is_usable).select(*MEMBER, "problem", F.coalesce("error", "header").alias("text"))
     skipped.write.parquet(f"{folder}/skipped.parquet")

@@ -1,15 +1,13 @@
 """Stored tables that follow new, late, corrected and withdrawn readings without being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.values import finite, utc_time, within
 from vadose.operators.daily import reading_date
+from vadose.operators.sensors import current_readings
 from vadose.sinks.stored import StoredTable, by_period
 
-# Of several rows for one sensor and time, the greatest by these columns wins. Missing is lowest.
-_PRECEDENCE = ("delivered_at", "value", "quality_flag")
-
 
 def split_deliveries(observations: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The observations delivered before an ISO date, and the rest."""
@@ -22,22 +20,17 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "sensor_key long, ts timestamp_ntz, value double, quality_flag string, delivered_at timestamp_ntz"
-        self.table = StoredTable(spark, root, schema, by_period("ts"))
+        self.table = StoredTable(spark, root, schema, by_period("ts"), ["sensor_key", "ts"], current_readings)
 
     def merge(self, observations: DataFrame, delivery: str) -> None:
         """Insert new keys and replace superseded rows. A later delivery wins even if it withdraws the value."""
-        self.table.merge(observations.withColumn("value", finite("value")), _winners, delivery)
+        self.table.append(current_readings(observations), delivery)
 
     def read(self) -> DataFrame:
         """The table as stored."""
         return self.table.read()
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("sensor_key", "ts").agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"))
-    return latest.select("sensor_key", "ts", "latest.*")
-
-
 class RunningDailyStatistics:
     """Daily statistics per sensor that are kept current load by load.
 
@@ -50,10 +43,10 @@ class RunningDailyStatistics:
             "sensor_key long, date date, reading_count long, total double, squared_deviations double, "
             "lowest double, highest double, first_load long, last_load long"
         )
-        self.table = StoredTable(spark, root, schema, by_period("date"))
+        self.table = StoredTable(spark, root, schema, by_period("date"), ["sensor_key", "date"], _pooled)
 
-    def add(self, readings: DataFrame, load: int) -> None:
-        """Upsert the sensor-days that the readings touch. Loads are numbered upward; a repeat is ignored."""
+    def add(self, readings: DataFrame, load: str | int) -> None:
+        """Upsert the sensor-days that the readings touch. A load whose name or number was used before is ignored."""
         value = finite("value")
         days = readings.groupBy("sensor_key", reading_date()).agg(
             F.count(value).alias("reading_count"),
@@ -62,11 +55,12 @@ class RunningDailyStatistics:
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
         )
-        self.table.merge(days.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), _pooled, str(load))
+        number = F.lit(self.table.load_count() + 1)
+        self.table.append(days.withColumns({"first_load": number, "last_load": number}), str(load))
 
     def read(self) -> DataFrame:
         """The masked statistics, and whether the latest load left each day inserted, updated or unchanged."""
-        latest, count = max(map(int, self.table.loads()), default=0), F.col("reading_count")
+        latest, count = self.table.load_count(), F.col("reading_count")
         action = F.when(F.col("first_load") == latest, "inserted").when(F.col("last_load") == latest, "updated")
         return self.table.read().select(
             "sensor_key",
@@ -81,14 +75,13 @@ class RunningDailyStatistics:
 
 
 def _pooled(days: DataFrame) -> DataFrame:
-    """Pool a day's stored and new summary, by the pairwise update of Chan, Golub and LeVeque (1983)."""
-    count = F.col("reading_count")
-    mean = F.try_divide("total", count)
-    between = (F.max(mean) - F.min(mean)) ** 2 * F.min(count) * F.try_divide(F.max(count), F.sum(count))
-    return days.groupBy("sensor_key", "date").agg(
+    """Pool the summaries of a day: its squared deviations are those within them, plus those of their means."""
+    count, day = F.col("reading_count"), Window.partitionBy("sensor_key", "date")
+    distance = F.try_divide("total", count) - F.try_divide(F.sum("total").over(day), F.sum(count).over(day))
+    return days.withColumn("between", count * distance**2).groupBy("sensor_key", "date").agg(
         F.sum(count).alias("reading_count"),
         F.sum("total").alias("total"),
-        (F.sum("squared_deviations") + between).alias("squared_deviations"),
+        (F.sum("squared_deviations") + F.sum("between")).alias("squared_deviations"),
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
         F.min("first_load").alias("first_load"),

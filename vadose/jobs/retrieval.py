@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import cell_latitude, cell_longitude
-from vadose.functions.values import is_finite
+from vadose.functions.values import finite
 from vadose.jobs.features import sample_variables
 from vadose.models.retrieval import RetrievalModel, prediction_errors
-from vadose.operators.daily import valid_daily_means
+from vadose.operators.balancing import distinct_evenly, lookup_table
 from vadose.operators.matchups import surface_moisture, with_same_day_samples
 from vadose.operators.optical import ndvi_pixels
 from vadose.operators.radar import PLAIN_VARIABLES, POLARISATIONS
-from vadose.operators.scenes import acquisition_date, clear_optical, dual_polarised_radar, pixels_of
+from vadose.operators.scenes import acquisition_date, clear_optical
 from vadose.operators.sensors import soil_moisture
 from vadose.operators.series import join_most_recent
 from vadose.operators.sites import distinct_sites
@@ -36,7 +36,7 @@ STEEP_SLOPE = 15.0
 def radar_matchups(tables: Tables, variables: Sequence[str] = POLARISATIONS) -> DataFrame:
     """Each site's daily surface ``soil_moisture`` with the radar variables of that very day, where there are any."""
     sensors = soil_moisture(tables.sensors)
-    ground = surface_moisture(sensors, valid_daily_means(tables.observations))
+    ground = surface_moisture(sensors, tables.observations)
     return with_same_day_samples(ground, sample_variables(distinct_sites(sensors), tables, variables), variables)
 
 
@@ -72,12 +72,24 @@ def train_and_test(examples: DataFrame, first_test_date: datetime.date, folder:
     return scored
 
 
-def moisture_maps(model: RetrievalModel | None, imagery: Tables) -> DataFrame:
-    """``soil_moisture`` for every distinct radar pixel with both polarisations, placed on the map.
+def train_model(tables: Tables, folder: str) -> str | None:
+    """Fit a model to all matchups, save it in a folder, and return its path. None if there is no matchup."""
+    model, path = RetrievalModel.fit(training_examples(tables)), f"{folder}/model.json"
+    if model is None:
+        log.warning("There is no matchup to train on.")
+        return None
+    model.save(tables.spark, path)
+    return path
+
+
+def moisture_maps(model_path: str | None, imagery: Tables) -> DataFrame:
+    """``soil_moisture`` from a saved model for every distinct pixel of every radar scene, placed on the map.
 
-    A pixel takes the most recent NDVI of its own cell. ``terrain`` says whether the ground is ``gentle``, too
-    ``steep`` to trust the estimate, or ``unknown``. Without a model the estimates are null.
+    ``basis`` says what the estimate rests on, ``vv_and_vh`` or ``vv_only``, or why it is null, ``no_vv`` or
+    ``no_model``. A pixel takes the most recent NDVI of its own cell. ``terrain`` says whether the ground is ``gentle``,
+    too ``steep`` to trust the estimate, or ``unknown``. The model learns from IW scenes, so ``instrument_mode`` is given.
     """
+    model = RetrievalModel.load(imagery.spark, model_path) if model_path else None
     scene = ["scene_id", "grid_id", "acquired_at", acquisition_date()]
     vegetation = (
         ndvi_pixels(imagery.optical_pixels)
@@ -85,8 +97,9 @@ def moisture_maps(model: RetrievalModel | None, imagery: Tables) -> DataFrame:
         .groupBy(*GRID_CELL, "date")
         .agg(F.max(F.struct("acquired_at", "scene_id", "ndvi"))["ndvi"].alias("value"))
     )
-    measured = imagery.radar_pixels.where(is_finite("vv") & is_finite("vh"))
-    pixels = pixels_of(dual_polarised_radar(imagery.scenes).select(*scene), measured)
+    bands = imagery.radar_pixels.withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
+    pixels = distinct_evenly(bands).join(lookup_table(imagery.scenes.select(*scene, "instrument_mode")), "scene_id", "left")
+    basis = F.when(F.col("vv").isNull(), "no_vv").when(F.col("vh").isNull(), "vv_only").otherwise("vv_and_vh")
     slope = F.col("slope")
     terrain = F.when(slope > STEEP_SLOPE, "steep").when(slope.isNotNull(), "gentle").otherwise("unknown")
     return (
@@ -98,8 +111,10 @@ def moisture_maps(model: RetrievalModel | None, imagery: Tables) -> DataFrame:
             "date",
             cell_latitude().alias("latitude"),
             cell_longitude().alias("longitude"),
+            "instrument_mode",
             "ndvi",
             terrain.alias("terrain"),
+            (basis if model else F.lit("no_model")).alias("basis"),
             (model.prediction() if model else F.lit(None).cast("double")).alias("soil_moisture"),
         )
     )

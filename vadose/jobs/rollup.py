@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import first_known
-from vadose.functions.values import chosen_by, each_of, parse_decimal
-from vadose.operators.balancing import large_table, sized_for_join, split_off
+from vadose.functions.values import chosen_by, each_of, finite, parse_decimal
+from vadose.operators.balancing import large_table, lookup_table, split_off
+from vadose.operators.ledger import SKIPPED, SUCCESS
 from vadose.operators.ranking import with_position
 from vadose.operators.series import packed_series
 from vadose.operators.sites import MEDIAN_GROUP_LIMIT, ROLL_UPS, crowded_sites, roll_up_crowded, roll_ups
 from vadose.sinks.exports import export_wide_tables
-from vadose.sinks.files import pending_outputs, raise_on_failure
+from vadose.sinks.files import log_outputs, mark_existing, raise_on_failure
 from vadose.sinks.formats import file_format
-from vadose.sources.folders import list_files, table_path
-from vadose.sources.wide_csv import DAILY_TABLES, SITE_TABLES, records_in_folder
-from vadose.storage import materialize, require_folder
+from vadose.sources.wide_csv import (
+    DAILY_TABLES,
+    SITE_TABLES,
+    exported_records,
+    records_in_files,
+    records_in_table,
+    tables_in_folder,
+)
+from vadose.storage import materialize, qualify, require_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,41 +40,53 @@ class SiteRollup:
 
     site_days: DataFrame
     unusable: DataFrame
+    outputs: DataFrame
+    root: str
+
+    def manifest(self) -> DataFrame:
+        """Each site table as it is stored now, with its ``status`` in this run and its sites, dates and values."""
+        cells = SITE_TABLES.dated_cells()["cell"]
+        stored = exported_records(self.outputs, self.root).groupBy(*SITE_TABLES.key_columns()).agg(
+            F.count("*").alias("site_count"),
+            F.max(F.size(cells)).cast("long").alias("date_count"),
+            F.sum(F.size(F.array_remove(cells, ""))).alias("value_count"),
+        )
+        status = F.when(F.col("exists"), SKIPPED).otherwise(SUCCESS).alias("status")
+        return self.outputs.select(*DAILY_TABLES.key_columns(), "roll_up", status).join(stored, SITE_TABLES.keys)
 
 
 def run_site_rollup(spark: SparkSession, data_root: str, overwrite: bool = False) -> SiteRollup:
     """Roll up every daily table under ``data_root`` into the five tables ``<roll-up>/<network>.csv`` beside it."""
     root = require_folder(spark, data_root)
-    paths = list_files(spark, root, ".csv").select(table_path(F.col("path")).alias("path")).distinct()
-    return roll_up_daily_tables(paths, records_in_folder(spark, root, DAILY_TABLES), root, overwrite)
+    return roll_up_daily_tables(tables_in_folder(spark, root, DAILY_TABLES), root, overwrite)
 
 
 def roll_up_daily_tables(
-    paths: DataFrame,
-    records: DataFrame,
-    output_root: str,
-    overwrite: bool = False,
-    median_group_limit: int = MEDIAN_GROUP_LIMIT,
+    files: DataFrame, output_root: str, overwrite: bool = False, median_group_limit: int = MEDIAN_GROUP_LIMIT
 ) -> SiteRollup:
-    """Write the site tables that don't exist yet, or all with ``overwrite``.
+    """Write the site tables that don't exist yet, or all with ``overwrite``. Finished daily tables aren't read.
 
-    ``paths`` lists the files below the data root, and ``records`` holds the rows of its daily tables. A table that
-    is empty, has another layout or has no row with a position is reported and skipped.
+    ``files`` has each ``path`` below the data root with its ``content``, or with ``size_bytes`` if it lies under
+    ``output_root``. A table that is empty, has another layout or has no row with a position is reported and skipped.
     """
-    pending = materialize(pending_outputs(_outputs(paths), output_root, file_format("csv"), overwrite))
-    outputs = sized_for_join(pending)
+    root = qualify(files.sparkSession, output_root)
+    outputs = mark_existing(_outputs(files), root, file_format("csv"), overwrite)
+    pending = lookup_table(outputs.where(~F.col("exists")))
+    files = files.join(pending, "path", "left_semi")
+    records = records_in_table(files, DAILY_TABLES) if "content" in files.columns else records_in_files(files, root)
 
-    rows = materialize(_parsed_rows(records.join(outputs, "path", "left_semi"))).where(has_position())
+    rows = materialize(_parsed_rows(records)).where(has_position())
     sites = with_position(_site_attributes(rows), ["path"], _POSITION)
     series = _site_series(rows, crowded_sites(sites, median_group_limit).select(*_SITE))
     rolled_up = materialize(sites.join(large_table(series), _SITE, "left"))
-    raise_on_failure(export_wide_tables(_table_rows(rolled_up, outputs), output_root))
+    raise_on_failure(export_wide_tables(_table_rows(rolled_up, pending), root))
 
-    unusable = pending.select("path").subtract(sites.select("path"))
+    unusable = outputs.where(~F.col("exists")).select("path").subtract(sites.select("path"))
     count, example = unusable.agg(F.count("*"), F.min("path")).first()
     if count:
         log.warning("Skipped %d daily tables without readable rows, such as %s.", count, example)
-    return SiteRollup(_site_days(rolled_up), unusable)
+    log_outputs(outputs.join(unusable, "path", "left_anti"))
+    return SiteRollup(_site_days(rolled_up), unusable, outputs, root)
 
 
 def _outputs(paths: DataFrame) -> DataFrame:
@@ -80,7 +99,7 @@ def _outputs(paths: DataFrame) -> DataFrame:
 
 
 def _parsed_rows(records: DataFrame) -> DataFrame:
-    """Each row's position, its ``attributes`` as written or null where missing, and its dated ``values``."""
+    """Each row's position, its ``attributes`` as written or null where missing, and its ``values`` by ``dates``."""
 
     def known_cell(label: str) -> Column:
         cell = DAILY_TABLES.cell(label)
@@ -88,13 +107,14 @@ def _parsed_rows(records: DataFrame) -> DataFrame:
         return F.when(is_known, cell).alias(label)
 
     dated = F.filter(DAILY_TABLES.dated_cells(), lambda entry: entry["date"].isNotNull())
-    values = F.transform(dated, lambda entry: F.struct(entry["date"], parse_decimal(entry["cell"]).alias("value")))
-    return records.where(F.size("labels") > len(DAILY_TABLES.leading)).select(
+    values = F.transform(F.transform("dated.cell", parse_decimal), lambda value: finite(value))
+    return records.where(F.size("labels") > len(DAILY_TABLES.leading)).withColumn("dated", dated).select(
         *(parse_decimal(DAILY_TABLES.cell(name)).alias(name) for name in _POSITION),
         "path",
         "row_no",
         F.struct(*map(known_cell, DAILY_TABLES.leading)).alias("attributes"),
         known_cell("geometry"),
+        F.col("dated.date").alias("dates"),
         values.alias("values"),
     )
 
@@ -111,11 +131,11 @@ def _site_attributes(rows: DataFrame) -> DataFrame:
 
 def _site_series(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each site's roll-ups in date order. Unless a site is crowded, one shuffle of whole rows serves both steps."""
-    site_day = [*_SITE, "date"]
-    rows, crowded_rows = split_off(rows.select(*_SITE, "values"), crowded)
-    days = rows.repartition(*_SITE).select(*_SITE, F.inline("values")).groupBy(*site_day).agg(*roll_ups("value"))
+    site_day, cells = [*_SITE, "date"], F.inline(F.arrays_zip("dates", "values")).alias("date", "value")
+    rows, crowded_rows = split_off(rows.select(*_SITE, "dates", "values"), crowded)
+    days = rows.repartition(*_SITE).select(*_SITE, cells).groupBy(*site_day).agg(*roll_ups("value"))
     if crowded_rows is not None:
-        days = days.unionByName(roll_up_crowded(crowded_rows.select(*_SITE, F.inline("values")), site_day))
+        days = days.unionByName(roll_up_crowded(crowded_rows.select(*_SITE, cells), site_day))
     return days.groupBy(*_SITE).agg(packed_series(*ROLL_UPS).alias("series"))
 
 

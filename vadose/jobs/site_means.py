@@ -1,38 +1,93 @@
-"""From zip archives to the daily mean soil moisture of each location, in stages that are stored one by one."""
+"""From zip archives to the daily mean soil moisture of each location, kept current as further archives arrive."""
+
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.jobs.extraction import read_archive_days
+from vadose.operators.balancing import lookup_table
 from vadose.operators.sites import site_daily_means
-from vadose.schemas import SITE
+from vadose.schemas import NETWORK, SITE
 from vadose.sinks.stored import StoredTable
+from vadose.sources.archives import archives_in_folder
 from vadose.sources.sensor_files import MEMBER
+from vadose.storage import materialize
+
+log = logging.getLogger(__name__)
 
 _SITE = "continent string, network string, latitude double, longitude double"
-_DAILY = (
-    f"archive string, file_path string, date date, {_SITE}, station string, "
-    "sm_mean double, sm_max double, sm_min double, sm_std double, sm_median double"
-)
+_STATIONS = f"{_SITE}, station string, archive string, file_path string"
+_DAILY = f"{_STATIONS}, date date, sm_mean double, sm_max double, sm_min double, sm_std double, sm_median double"
 _SITE_DAYS = f"{_SITE}, date date, sensor_count long, soil_moisture double"
-_FINISHED = "finished"
+_REBUILD = "rebuild"
+
+
+def run_site_means(spark: SparkSession, data_root: str, output_folder: str, overwrite: bool = False) -> DataFrame:
+    """Bring the ``SiteMeans`` in a folder up to date with the archives under ``data_root``."""
+    return SiteMeans(spark, output_folder).run(archives_in_folder(spark, data_root), overwrite)
 
 
 class SiteMeans:
-    """The tables ``daily`` (per sensor), ``sites`` (per location) and ``stations`` (for satellite extraction)."""
+    """The tables ``daily`` (per sensor) and ``sites`` (per location), and the station list.
+
+    A run commits one load to each in turn. If it is stopped in between, the next run passes that load on first.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.daily = StoredTable(spark, f"{root}/daily", _DAILY)
-        self.sites = StoredTable(spark, f"{root}/sites", _SITE_DAYS)
-        self.stations = StoredTable(spark, f"{root}/stations", f"{_SITE}, station string")
-
-    def run(self, archives: DataFrame) -> DataFrame:
-        """Run the stages that aren't finished yet, and return the site table."""
-        if not self.daily.has(_FINISHED):
-            self.daily.append(read_archive_days(archives).located(), _FINISHED)
-        daily = self.daily.read()
-        self.sites.append(site_daily_means(daily), _FINISHED)
-        sensors = daily.select(*SITE, *MEMBER, "station").distinct()
-        first_station = F.min_by("station", F.struct(*MEMBER)).alias("station")
-        self.stations.append(sensors.groupBy(*SITE).agg(first_station), _FINISHED)
-        return self.sites.read()
+        self.sites = StoredTable(spark, f"{root}/sites", _SITE_DAYS, keys=[*SITE, "date"], combine=_pooled)
+        self._stations = StoredTable(spark, f"{root}/stations", _STATIONS, keys=SITE, combine=_first_stations)
+
+    def station_list(self) -> DataFrame:
+        """Each site with the name of its first station, for satellite extraction."""
+        return self._stations.read().drop(*MEMBER)
+
+    def run(self, archives: DataFrame, overwrite: bool = False) -> DataFrame:
+        """Take in the archives that have given no rows yet, or with ``overwrite`` rebuild everything from all.
+
+        Returns each stored network with its ``status`` (created, updated, skipped or overwritten) and what it holds.
+        """
+        known = self._stations.read().select(*NETWORK, F.lit(True).alias("is_known")).distinct()
+        resumed = self._pass_on_latest_load()
+        if not (overwrite or self.daily.is_empty()):
+            finished = self.daily.read().select("archive").distinct()
+            archives = archives.join(lookup_table(finished), "archive", "left_anti")
+        load = f"{_REBUILD if overwrite else 'update'} {uuid.uuid4().hex}"
+        self.daily.append(read_archive_days(archives).located(), load, replace=overwrite)
+        changed = resumed.union(self._pass_on_latest_load()).distinct().withColumn("is_changed", F.lit(True))
+
+        status = F.when(F.col("is_known").isNull(), "created").when(F.col("is_changed"), "updated").otherwise("skipped")
+        holdings = self.sites.read().groupBy(*NETWORK).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("latitude", "longitude").alias("site_count"),
+            F.sum("sensor_count").alias("sensor_days"),
+            F.sum("soil_moisture").alias("value_sum"),
+        )
+        flagged = holdings.join(known, list(NETWORK), "left").join(changed, list(NETWORK), "left")
+        status = (F.lit("overwritten") if overwrite else status).alias("status")
+        report = materialize(flagged.select(*NETWORK, status, *holdings.drop(*NETWORK).columns))
+        for row in report.toLocalIterator():
+            log.info("Site means of %s/%s: %s, %d rows.", row.continent, row.network, row.status, row.row_count)
+        return report
+
+    def _pass_on_latest_load(self) -> DataFrame:
+        """Give the other tables the latest daily load if they lack it, and return the networks that it touches."""
+        load = self.daily.latest_load()
+        if load is None or self._stations.has(load):
+            return self.daily.read().select(*NETWORK).limit(0)
+        days, replace = self.daily.read_written_by(load), load.startswith(_REBUILD)
+        self.sites.append(site_daily_means(days), load, replace=replace)
+        self._stations.append(_first_stations(days.select(*SITE, *MEMBER, "station").distinct()), load, replace=replace)
+        return days.select(*NETWORK)
+
+
+def _pooled(site_days: DataFrame) -> DataFrame:
+    count = F.col("sensor_count")
+    mean = F.try_divide(F.sum(count * F.col("soil_moisture")), F.sum(count))
+    return site_days.groupBy(*SITE, "date").agg(F.sum(count).alias("sensor_count"), mean.alias("soil_moisture"))
+
+
+def _first_stations(sensors: DataFrame) -> DataFrame:
+    return sensors.groupBy(*SITE).agg(F.min(F.struct(*MEMBER, "station")).alias("first")).select(*SITE, "first.*")

@@ -37,10 +37,12 @@ def _features() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class RetrievalModel:
-    """A fitted model over the columns ``vv``, ``vh``, ``angle`` and ``ndvi``, of which the last two may be null."""
+    """A fitted model over the columns ``vv``, ``vh``, ``angle`` and ``ndvi``, and a plain line for where VH is null."""
 
     intercept: float
     weights: dict[str, float]
+    vv_intercept: float
+    vv_slope: float
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "RetrievalModel | None":
@@ -54,9 +56,13 @@ class RetrievalModel:
             weights = np.linalg.pinv(covariances[:used, :used], rcond=1e-10) @ covariances[:used, -1]
             return np.pad(weights, (0, len(features) - used))
 
+        def intercept(weights: np.ndarray) -> float:
+            return round(float(means[-1] - weights @ means[:-1]), _DIGITS)
+
         trust = count / (count + EVEN_TRUST_EXAMPLES)
-        weights = (trust * least_squares(len(features)) + (1 - trust) * least_squares(1)).round(_DIGITS)
-        return cls(round(float(means[-1] - weights @ means[:-1]), _DIGITS), dict(zip(features, weights.tolist())))
+        line = least_squares(1).round(_DIGITS)
+        weights = (trust * least_squares(len(features)) + (1 - trust) * line).round(_DIGITS)
+        return cls(intercept(weights), dict(zip(features, weights.tolist())), intercept(line), float(line[0]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RetrievalModel":
@@ -68,9 +74,9 @@ class RetrievalModel:
         write_text(qualify(spark, path), json.dumps(asdict(self), indent=2))
 
     def prediction(self) -> Column:
-        """The estimate in m³/m³, limited to the plausible range; null without backscatter."""
+        """The estimate in m³/m³, limited to the plausible range; null without VV."""
         terms = (self.weights[name] * value for name, value in _features().items())
-        estimate = sum(terms, F.lit(self.intercept))
+        estimate = F.coalesce(sum(terms, F.lit(self.intercept)), self.vv_intercept + self.vv_slope * F.col("vv"))
         return F.when(estimate.isNotNull(), clamp(estimate, *MOISTURE_RANGE))
 
 

@@ -1,31 +1,79 @@
 """Lines between the sensors of a station, to check for drift and to fill one sensor's gaps from another.
 
-The result has a row per pair, so it grows with the square of a station's sensors. Nothing else does: whole series
-are paired and not days, each pair is fitted where it is formed, and only the fits are shuffled. A large station is
-cut into blocks of sensors, which spreads its pairs over many tasks.
+``depth_neighbour_fits`` pairs each sensor with the next one up and down, and so suits a station of any size.
+``sensor_pair_fits`` has a row for every pair, which grows with the square of a station's sensors; it cuts a large station
+into blocks to spread them. Either way whole series are paired and not days, and each pair is fitted where it is formed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vadose.functions.geometry import clamp
 from vadose.functions.statistics import line_fit
-from vadose.operators.balancing import lookup_table, task_count
-from vadose.operators.series import packed_series, padded_series
-from vadose.schemas import NETWORK
+from vadose.functions.values import MOISTURE_RANGE, finite
+from vadose.operators.balancing import large_table, lookup_table, task_count
+from vadose.operators.ranking import with_position
+from vadose.operators.series import interpolate_daily, packed_series, padded_series
+from vadose.schemas import STATION
 from vadose.storage import materialize
 
 SENSORS_PER_BLOCK = 64
 
-_STATION = [*NETWORK, "station"]
-
 
 def sensor_pair_fits(
     sensors: DataFrame, valid_days: DataFrame, fewest_days: int = 10, block_size: int = SENSORS_PER_BLOCK
 ) -> DataFrame:
     """The line that predicts a sensor's daily mean from a partner's, where they share at least ``fewest_days``."""
-    series = _daily_series(valid_days, fewest_days).join(sensors.select("sensor_key", *_STATION), "sensor_key")
+    series = _daily_series(valid_days, fewest_days).join(sensors.select("sensor_key", *STATION), "sensor_key")
+    return _fits(_pairs(materialize(series), block_size), fewest_days)
+
+
+def depth_neighbour_fits(sensors: DataFrame, valid_days: DataFrame, fewest_days: int = 10) -> DataFrame:
+    """Like ``sensor_pair_fits``, but only between sensors that follow each other by depth.
+
+    The order is that of their mid-depths, unknown ones first, and then of their keys. A sensor with fewer than
+    ``fewest_days`` valid days is passed over, so it doesn't part its neighbours.
+    """
+    placed = sensors.select("sensor_key", *STATION, finite(F.col("depth_from") + F.col("depth_to")).alias("depth"))
+    series = _daily_series(valid_days, fewest_days).join(placed, "sensor_key")
+    ranked = with_position(series, STATION, ["depth", "sensor_key"])
+    whole = F.struct("sensor_key", "first", "last", "means")
+    upper = ranked.select(*STATION, "position", whole.alias("a"))
+    lower = ranked.select(*STATION, (F.col("position") - 1).alias("position"), whole.alias("b"))
+    return _fits(upper.join(large_table(lower), [*STATION, "position"]), fewest_days)
+
+
+def fill_from_partners(
+    days: DataFrame, fits: DataFrame, least_r_squared: float = 0.7, longest_gap_days: int = 4
+) -> DataFrame:
+    """``soil_moisture`` and its ``origin`` for sensor-days with or without ``sm_mean``.
+
+    A day is ``observed``; or predicted from the best-fitting ``partner`` that was observed then; or ``interpolated``
+    between observed days that are close enough; or else ``unfilled``. Filled values never feed another fill.
+    """
+    day, observed, quality = ["sensor_key", "date"], days.dropna(), F.round("r_squared", 6)
+    estimate = clamp(F.col("intercept") + F.col("slope") * F.col("sm_mean"), *MOISTURE_RANGE)
+    offers = fits.where(quality >= least_r_squared).join(observed.toDF("partner_key", "date", "sm_mean"), "partner_key")
+    best = F.max(F.struct(quality, F.bitwise_not("partner_key"), "partner_key", estimate.alias("estimate")))
+    lines = interpolate_daily(observed.withColumnRenamed("sm_mean", "value"), ["sensor_key"], longest_gap_days)
+    sources = {"observed": F.col("sm_mean"), "partner": F.col("best.estimate"), "interpolated": F.col("value")}
+    origin = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()), F.lit("unfilled"))
+    return (
+        days.join(large_table(offers.groupBy(*day).agg(best.alias("best"))), day, "left")
+        .join(large_table(lines.where("is_interpolated")), day, "left")
+        .select(
+            *day,
+            F.coalesce(*sources.values()).alias("soil_moisture"),
+            origin.alias("origin"),
+            F.when(origin == "partner", F.col("best.partner_key")).alias("partner_key"),
+        )
+    )
+
+
+def _fits(pairs: DataFrame, fewest_days: int) -> DataFrame:
+    """The line in both directions for each pair of series ``a`` and ``b``."""
     fits = (
-        _shared_days(_pairs(materialize(series), block_size), fewest_days)
+        _shared_days(pairs, fewest_days)
         .groupBy("key_a", "key_b")
         .agg(
             F.count("*").alias("shared_days"),
@@ -54,17 +102,17 @@ def _daily_series(valid_days: DataFrame, fewest_days: int) -> DataFrame:
 
 def _pairs(series: DataFrame, block_size: int) -> DataFrame:
     """Each two series of a station as ``a`` and ``b``, once, formed per pair of blocks."""
-    sizes = series.groupBy(*_STATION).count().where(F.col("count") > 1)
+    sizes = series.groupBy(*STATION).count().where(F.col("count") > 1)
     block_count = F.ceil(F.col("count") / block_size)
-    dealt = series.join(lookup_table(sizes), _STATION).select(
-        *_STATION,
+    dealt = series.join(lookup_table(sizes), list(STATION)).select(
+        *STATION,
         F.struct("sensor_key", "first", "last", "means").alias("series"),
         F.pmod(F.xxhash64("sensor_key"), block_count).alias("own_block"),
         F.explode(F.sequence(F.lit(0), block_count - 1)).alias("other_block"),
     )
     left = dealt.withColumnsRenamed({"series": "a", "own_block": "block_a", "other_block": "block_b"})
     right = dealt.withColumnsRenamed({"series": "b", "own_block": "block_b", "other_block": "block_a"})
-    block_pair = [*_STATION, "block_a", "block_b"]
+    block_pair = [*STATION, "block_a", "block_b"]
     # A fixed number of tasks: adaptive execution would size them by their input, which is far smaller than the work.
     tasks = task_count(series.sparkSession)
     return (

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from vadose.functions.geometry import has_position
 from vadose.functions.statistics import line_fit
-from vadose.functions.values import finite
+from vadose.operators.daily import valid_daily_means
 from vadose.operators.radar import POLARISATIONS
+from vadose.operators.sensors import at_surface, readings_of
 from vadose.operators.sites import site_daily_means
 from vadose.schemas import SITE
 
-# Radar senses about this much of the topsoil, in metres.
-SURFACE_DEPTH = 0.1
 
-
-def surface_moisture(sensors: DataFrame, valid_days: DataFrame) -> DataFrame:
+def surface_moisture(sensors: DataFrame, observations: DataFrame) -> DataFrame:
     """``soil_moisture`` per site and date: the mean of the valid daily means of its surface sensors."""
-    surface = sensors.where(has_position() & (finite("depth_from") >= 0) & (finite("depth_to") <= SURFACE_DEPTH))
+    surface = at_surface(sensors.where(has_position()))
+    valid_days = valid_daily_means(readings_of(surface, observations))
     return site_daily_means(valid_days.join(surface, "sensor_key")).drop("sensor_count")
 
 

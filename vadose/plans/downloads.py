@@ -1,8 +1,11 @@
 """Queries over downloaded zip archives and the log of their extraction."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vadose.functions.values import utc_time
 from vadose.jobs.catalog import report_unreadable
 from vadose.jobs.extraction import RUN_LOG, extract_daily_tables
 from vadose.jobs.ingest import ReadingStore, build_register
@@ -72,7 +75,20 @@ def daily_extraction_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def archives_to_site_means(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mean soil moisture of each location, straight from the archives."""
-    return SiteMeans(spark, new_work_folder(spark, "site-means")).run(_archives(spark, folder))
+    means = SiteMeans(spark, new_work_folder(spark, "site-means"))
+    means.run(_archives(spark, folder))
+    return means.sites.read()
+
+
+def site_means_refresh_job(spark: SparkSession, folder: str, cutoff: str = "2025-05-15") -> DataFrame:
+    """What three runs do to the stored site means: with the archives before ``cutoff``, with all, and overwriting."""
+    files, means = Tables(spark, folder).archives, SiteMeans(spark, new_work_folder(spark, "site-means"))
+    runs = [(files.where(F.col("modified_at") < utc_time(cutoff)), False), (files, False), (files, True)]
+    reports = [
+        means.run(archives_in_table(seen), overwrite).select(F.lit(number).alias("run_no"), "*")
+        for number, (seen, overwrite) in enumerate(runs, 1)
+    ]
+    return reduce(DataFrame.union, reports)
 
 
 def pending_work(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:

@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.names import from_path_segment
+from vadose.functions.spectral import OPTICAL_VARIABLES
+from vadose.functions.values import MOISTURE_RANGE, finite
 from vadose.jobs.daily_tables import LONG_TABLE_SCHEMA, export_daily_tables, export_long_daily_tables
 from vadose.jobs.extraction import read_archive_days
-from vadose.jobs.features import read_station_lists
+from vadose.jobs.features import extract_features, read_station_lists
 from vadose.jobs.layers import write_daily_points, write_long_csv, write_sensor_profiles
 from vadose.jobs.refresh import split_deliveries
-from vadose.jobs.rollup import SiteRollup, roll_up_daily_tables
+from vadose.jobs.rollup import roll_up_daily_tables
 from vadose.operators import series
-from vadose.operators.daily import valid_daily_means
-from vadose.operators.sensors import soil_moisture
+from vadose.operators.daily import daily_statistics
+from vadose.operators.sensors import readings_of, soil_moisture
+from vadose.operators.sites import site_attributes
 from vadose.schemas import NETWORK, SITE, STATIC_ATTRIBUTES
 from vadose.sinks.exports import export_point_layer
 from vadose.sources import wide_csv
@@ -27,11 +30,6 @@ def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return wide_csv.below_root(Tables(spark, folder).csv_files)
 
 
-def _roll_up(spark: SparkSession, folder: str, root: str) -> SiteRollup:
-    files = _csv_files(spark, folder)
-    return roll_up_daily_tables(files, wide_csv.records_in_table(files, DAILY_TABLES), root)
-
-
 def _export_daily_means(spark: SparkSession, folder: str, format_name: str) -> str:
     tables, root = Tables(spark, folder), new_work_folder(spark, "daily-tables")
     export_daily_tables(soil_moisture(tables.sensors), tables.observations, root, ["mean"], format_name)
@@ -49,27 +47,45 @@ def wide_csv_to_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the site tables of all wide daily tables, and return their five roll-ups per location and date."""
-    return _roll_up(spark, folder, new_work_folder(spark, "site-tables")).site_days
+    return roll_up_daily_tables(_csv_files(spark, folder), new_work_folder(spark, "site-tables")).site_days
 
 
 def station_list_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The station list that satellite extraction reads from the site tables of the roll-up."""
     root = new_work_folder(spark, "site-tables")
-    _roll_up(spark, folder, root)
+    roll_up_daily_tables(_csv_files(spark, folder), root)
     return read_station_lists(spark, root)
 
 
+def rollup_features_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish a roll-up and a satellite extraction that are half done, and report each table as written or skipped."""
+    tables, files, root = Tables(spark, folder), _csv_files(spark, folder), new_work_folder(spark, "resumed")
+    stations = site_attributes(soil_moisture(tables.sensors))
+    roll_up_daily_tables(files.select("*", *DAILY_TABLES.key_columns()).where(F.col("statistic") == "mean"), root)
+    extract_features(stations, tables, root, OPTICAL_VARIABLES)
+
+    def report(stage: str, manifest: DataFrame, name: Column) -> DataFrame:
+        counts = ("status", "site_count", "value_count")
+        return manifest.select(F.lit(stage).alias("stage"), *NETWORK, name.alias("table_name"), *counts)
+
+    rolled_up = roll_up_daily_tables(files, root).manifest().where(F.col("date_count") > 0)
+    features = report("features", extract_features(stations, tables, root).manifest(), F.col("variable"))
+    return report("rollup", rolled_up, F.concat_ws("/", "statistic", "roll_up")).union(features)
+
+
 def union_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Every daily mean known of any sensor, whether from loaded readings, new downloads or earlier exports."""
+    """Every daily mean from loaded readings, new downloads or earlier exports, unmasked, and whether it is valid."""
     tables, columns = Tables(spark, folder), [*SITE, "station", "date", "sm_mean"]
-    loaded = valid_daily_means(tables.observations).join(soil_moisture(tables.sensors), "sensor_key")
-    downloaded = read_archive_days(archives_in_table(tables.archives), ["mean"]).located()
-    exported = wide_csv_to_long(spark, folder).where(F.col("statistic") == "mean").withColumnRenamed("value", "sm_mean")
-    return series.union_series(
-        loaded.select(F.lit("loaded").alias("source"), *columns, "sensor_key"),
+    sensors = soil_moisture(tables.sensors)
+    loaded = daily_statistics(readings_of(sensors, tables.observations), ["mean"], valid_range=None)
+    downloaded = read_archive_days(archives_in_table(tables.archives), ["mean"], valid_range=None).located()
+    exported = wide_csv_to_long(spark, folder).where(F.col("statistic") == "mean").withColumn("sm_mean", finite("value"))
+    stacked = series.union_series(
+        loaded.join(sensors, "sensor_key").select(F.lit("loaded").alias("source"), *columns, "sensor_key"),
         downloaded.select(F.lit("downloaded").alias("source"), *columns, "archive", "file_path"),
         exported.select(F.lit("exported").alias("source"), *columns, "row_no"),
-    ).dropna(subset=["date", "sm_mean"])
+    )
+    return stacked.dropna(subset=["date", "sm_mean"]).withColumn("is_valid", F.col("sm_mean").between(*MOISTURE_RANGE))
 
 
 def feature_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +97,8 @@ def feature_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write each network's daily means as a wide CSV table, and return its rows as read back."""
-    dated = DAILY_TABLES.dated_cells()
-    return wide_csv.exported_records(spark, _export_daily_means(spark, folder, "csv")).select(
+    root, dated = _export_daily_means(spark, folder, "csv"), DAILY_TABLES.dated_cells()
+    return wide_csv.records_in_folder(spark, root, DAILY_TABLES, multiline=True).select(
         _continent_of_file(),
         DAILY_TABLES.cell("network").alias("network"),
         DAILY_TABLES.cell("sensor_id").cast("long").alias("sensor_id"),

@@ -1,5 +1,6 @@
 """What the queries of ``exchange`` return, as DuckDB SQL that goes without any files."""
 
+from vadose.plans.satellite_sql import SATELLITE_FEATURES_JOB
 from vadose.plans.shared_sql import GROUND_VIEWS, decimal, masked
 
 
@@ -49,6 +50,18 @@ SELECT continent, statistic, network, latitude, longitude, date,
 FROM daily_values WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
 """
 
+ROLLUP_FEATURES_RESUME_JOB = f"""
+SELECT 'rollup' AS stage, continent, network, statistic || '/' || roll_up AS table_name,
+    if(statistic = 'mean', 'skipped', 'success') AS status, count(DISTINCT (latitude, longitude)) AS site_count,
+    count(value) AS value_count
+FROM ({SITE_ROLLUP_JOB}) UNPIVOT INCLUDE NULLS (value FOR roll_up IN (agg_mean, agg_min, agg_max, agg_median, agg_std))
+GROUP BY continent, network, statistic, roll_up
+UNION ALL
+SELECT 'features', continent, network, variable,
+    if(regexp_full_match(variable, 'B[0-9]+|NDVI|NDWI|NBR|MSI'), 'skipped', 'success'), site_count, value_count
+FROM ({SATELLITE_FEATURES_JOB})
+"""
+
 STATION_LIST_SCAN = f"""
 WITH {_DAILY_ENTRIES}
 SELECT continent, network, {decimal("trim(cells[6])")} AS latitude, {decimal("trim(cells[7])")} AS longitude,

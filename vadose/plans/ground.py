@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.statistics import STATISTICS
+from vadose.jobs.cleaning import control_readings, write_filled_series
 from vadose.models.regimes import cluster_regimes
 from vadose.operators import (
     calendars,
@@ -13,16 +14,20 @@ from vadose.operators import (
     climatology,
     clipping,
     daily,
+    faults,
     neighbours,
     proximity,
     sensors,
     series,
     sites,
+    soil_water,
 )
+from vadose.operators.matchups import surface_moisture
 from vadose.operators.quality import sensor_levels
-from vadose.operators.sensors import soil_moisture
+from vadose.operators.sensors import readings_of, soil_moisture
+from vadose.schemas import NETWORK
 from vadose.sources.tables import Tables
-from vadose.storage import materialize
+from vadose.storage import materialize, new_work_folder
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +38,10 @@ def _sensors(spark: SparkSession, folder: str) -> DataFrame:
     return soil_moisture(Tables(spark, folder).sensors)
 
 
+def _valid_days(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.valid_daily_means(readings_of(_sensors(spark, folder), Tables(spark, folder).observations))
+
+
 def static_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Each soil-moisture sensor's number in its network, and the attributes that lead the daily tables."""
     return sensors.static_attributes(_sensors(spark, folder))
@@ -124,8 +133,7 @@ def rolling_moisture_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 
 def moisture_by_land_cover(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly soil moisture by climate class, land cover and soil layer."""
-    valid_days = daily.valid_daily_means(Tables(spark, folder).observations)
-    return climatology.moisture_by_land_cover(_sensors(spark, folder), valid_days)
+    return climatology.moisture_by_land_cover(_sensors(spark, folder), _valid_days(spark, folder))
 
 
 def sigma_clipped_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +143,46 @@ def sigma_clipped_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_pair_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Lines between the soil-moisture sensors of a station, to spot drift and fill one's gaps from another."""
-    valid_days = daily.valid_daily_means(Tables(spark, folder).observations)
-    return calibration.sensor_pair_fits(_sensors(spark, folder), valid_days)
+    return calibration.sensor_pair_fits(_sensors(spark, folder), _valid_days(spark, folder))
+
+
+def depth_neighbour_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines between each soil-moisture sensor and those just above and below it, for stations of any size."""
+    return calibration.depth_neighbour_fits(_sensors(spark, folder), _valid_days(spark, folder))
+
+
+def neighbour_gap_fill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return daily soil moisture with gaps filled from neighbours by depth or by short interpolation."""
+    tables = Tables(spark, folder)
+    return write_filled_series(tables.sensors, tables.observations, f"{new_work_folder(spark, 'filled')}/daily.parquet")
+
+
+def reading_quality_control_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the good soil-moisture readings, quarantine the others, and return all with their verdict."""
+    tables = Tables(spark, folder)
+    return control_readings(tables.sensors, tables.observations, new_work_folder(spark, "checked")).drop(*NETWORK)
+
+
+def stuck_sensor_runs(spark: SparkSession, folder: str, fewest_days: int = 3) -> DataFrame:
+    """The runs of days on which a soil-moisture sensor repeats one plausible value."""
+    return faults.stuck_runs(_readings(spark, folder), fewest_days)
+
+
+def wetting_without_rain(spark: SparkSession, folder: str, least_rise: float = 0.05) -> DataFrame:
+    """Sharp rises in surface soil moisture on days without rain, which point to irrigation or to a fault."""
+    tables = Tables(spark, folder)
+    return faults.wetting_without_rain(tables.sensors, tables.observations, least_rise)
+
+
+def soil_water_index(spark: SparkSession, folder: str, characteristic_days: float = 20) -> DataFrame:
+    """Each site's root-zone moisture, estimated from its surface series by an exponential filter."""
+    surface = surface_moisture(_sensors(spark, folder), Tables(spark, folder).observations)
+    return soil_water.soil_water_index(surface, characteristic_days)
+
+
+def profile_water_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """The millimetres of water in the top metre of soil at each station on each day."""
+    return soil_water.profile_storage(_sensors(spark, folder), _valid_days(spark, folder))
 
 
 def sensor_regime_clusters(spark: SparkSession, folder: str, fewest_days: int = 10) -> DataFrame:

@@ -223,3 +223,125 @@ SELECT sensor_key, partner_key, shared_days, if(varies, slope, NULL) AS slope, i
     if(varies, r * r, NULL) AS r_squared
 FROM fits WHERE shared_days >= 10
 """
+
+_NEIGHBOUR_FITS = f"""
+by_depth AS (
+    SELECT sensor_key, row_number() OVER (
+        PARTITION BY continent, network, station ORDER BY {finite("depth_from + depth_to")} NULLS FIRST, sensor_key
+    ) AS place
+    FROM moisture_sensors WHERE sensor_key IN (SELECT sensor_key FROM sensor_days GROUP BY 1 HAVING count(sm_mean) >= 10)
+),
+neighbour_fits AS (
+    SELECT f.* FROM ({SENSOR_PAIR_CALIBRATION}) f JOIN by_depth a USING (sensor_key)
+    JOIN by_depth b ON b.sensor_key = f.partner_key WHERE abs(a.place - b.place) = 1
+)"""
+
+DEPTH_NEIGHBOUR_CALIBRATION = f"WITH {GROUND_VIEWS}, {_NEIGHBOUR_FITS} SELECT * FROM neighbour_fits"
+
+NEIGHBOUR_GAP_FILL_JOB = f"""
+WITH {GROUND_VIEWS}, {_NEIGHBOUR_FITS},
+known AS (SELECT sensor_key, date, sm_mean FROM sensor_days WHERE sm_mean IS NOT NULL),
+offers AS (
+    SELECT f.sensor_key, date, partner_key, least(1, greatest(0, intercept + slope * sm_mean)) AS estimate
+    FROM neighbour_fits f JOIN known ON known.sensor_key = partner_key WHERE round(r_squared, 6) >= 0.7
+    QUALIFY row_number() OVER (PARTITION BY f.sensor_key, date ORDER BY round(r_squared, 6) DESC, partner_key) = 1
+),
+choices AS (
+    SELECT c.sensor_key, c.date, c.sm_mean, estimate, partner_key, CASE WHEN b.date - a.date <= 4
+        THEN a.sm_mean + (b.sm_mean - a.sm_mean) * (c.date - a.date) / (b.date - a.date) END AS on_line
+    FROM calendar_days c LEFT JOIN offers o ON o.sensor_key = c.sensor_key AND o.date = c.date
+    ASOF LEFT JOIN known a ON a.sensor_key = c.sensor_key AND a.date < c.date
+    ASOF LEFT JOIN known b ON b.sensor_key = c.sensor_key AND b.date > c.date
+)
+SELECT sensor_key, date, coalesce(sm_mean, estimate, on_line) AS soil_moisture,
+    CASE WHEN sm_mean NOTNULL THEN 'observed' WHEN estimate NOTNULL THEN 'partner'
+        WHEN on_line NOTNULL THEN 'interpolated' ELSE 'unfilled' END AS origin,
+    CASE WHEN sm_mean IS NULL THEN partner_key END AS partner_key
+FROM choices
+"""
+
+READING_QUALITY_CONTROL_JOB = f"""
+WITH {GROUND_VIEWS},
+latest AS (
+    SELECT sensor_key, ts, date, v, s.continent, s.network, station, s.variable, saturation
+    FROM readings JOIN sensors s USING (sensor_key)
+    QUALIFY row_number() OVER (PARTITION BY sensor_key, ts ORDER BY delivered_at DESC, v DESC NULLS LAST) = 1
+),
+frost AS (
+    SELECT DISTINCT continent, network, station, date, true AS is_frozen
+    FROM latest WHERE variable = 'soil_temperature' AND v < 0 AND v NOT IN (-9999, -999)
+),
+spikes AS (
+    SELECT sensor_key, ts,
+        lag(ts) OVER w >= ts - INTERVAL 24 HOUR AND lead(ts) OVER w <= ts + INTERVAL 24 HOUR AND (
+            v - lag(v) OVER w > 0.1 AND v - lead(v) OVER w > 0.1 OR lag(v) OVER w - v > 0.1 AND lead(v) OVER w - v > 0.1
+        ) AS is_spike
+    FROM latest WHERE v BETWEEN 0 AND 1 WINDOW w AS (PARTITION BY sensor_key ORDER BY ts)
+)
+SELECT sensor_key, ts, v AS value, CASE
+    WHEN v IS NULL OR v IN (-9999, -999) THEN 'missing' WHEN v NOT BETWEEN 0 AND 1 THEN 'out_of_range'
+    WHEN v > {finite("saturation")} THEN 'above_saturation' WHEN is_frozen THEN 'frozen' WHEN is_spike THEN 'spike'
+    ELSE 'good' END AS verdict
+FROM latest LEFT JOIN frost USING (continent, network, station, date) LEFT JOIN spikes USING (sensor_key, ts)
+WHERE variable = 'soil_moisture'
+"""
+
+STUCK_SENSOR_RUNS = f"""
+WITH {GROUND_VIEWS},
+flat AS (
+    SELECT sensor_key, date, min(v) AS level, count(DISTINCT ts) AS times
+    FROM moisture_readings WHERE v BETWEEN 0 AND 1 GROUP BY ALL HAVING min(v) = max(v)
+),
+breaks AS (
+    SELECT *, coalesce(lag(date) OVER w <> date - 1 OR lag(level) OVER w <> level, true) AS is_break
+    FROM flat WINDOW w AS (PARTITION BY sensor_key ORDER BY date)
+)
+SELECT sensor_key, min(date) AS run_start, max(date) AS run_end, count(*) AS run_days, min(level) AS stuck_value,
+    sum(times)::BIGINT AS reading_count
+FROM (SELECT *, sum(is_break::INT) OVER (PARTITION BY sensor_key ORDER BY date) AS run FROM breaks)
+GROUP BY sensor_key, run HAVING count(*) >= 3
+"""
+
+_SURFACE_MEANS = f"""
+surface_means AS (
+    SELECT s.*, date, sm_mean FROM moisture_sensors s JOIN sensor_days USING (sensor_key)
+    WHERE {finite("depth_from")} >= 0 AND {finite("depth_to")} <= 0.1 AND sm_mean IS NOT NULL
+)"""
+
+WETTING_WITHOUT_RAIN = f"""
+WITH {GROUND_VIEWS}, {_SURFACE_MEANS},
+dry AS (
+    SELECT m.* FROM surface_means m JOIN ({STATION_MULTI_VARIABLE_DAILY}) USING (continent, network, station, date)
+    WHERE precipitation = 0
+)
+SELECT b.sensor_key, b.date, b.continent, b.network, b.station, a.sm_mean AS previous_mean, b.sm_mean,
+    b.sm_mean - a.sm_mean AS rise
+FROM dry a JOIN dry b ON a.sensor_key = b.sensor_key AND a.date + 1 = b.date WHERE round(rise, 9) >= 0.05
+"""
+
+SOIL_WATER_INDEX = f"""
+WITH {GROUND_VIEWS}, {_SURFACE_MEANS},
+surface AS (
+    SELECT {SITE}, date, avg(sm_mean) AS moisture
+    FROM surface_means WHERE isfinite(latitude) AND isfinite(longitude) GROUP BY ALL
+)
+SELECT {SITE}, today.date, today.moisture AS surface_moisture,
+    sum(past.moisture * exp((past.date - today.date) / 20)) / sum(exp((past.date - today.date) / 20)) AS swi
+FROM surface today JOIN surface past USING ({SITE}) WHERE past.date <= today.date GROUP BY ALL
+"""
+
+PROFILE_WATER_STORAGE = f"""
+WITH {GROUND_VIEWS},
+depths AS (
+    SELECT s.continent, s.network, station, date, round(500 * (depth_from + depth_to)) AS mm, avg(sm_mean) AS moisture
+    FROM moisture_sensors s JOIN sensor_days USING (sensor_key)
+    WHERE depth_from >= 0 AND depth_to >= 0 AND mm <= 1000 AND sm_mean IS NOT NULL GROUP BY ALL
+),
+layers AS (
+    SELECT *, (lead(mm, 1, 2000 - mm) OVER w - lag(mm, 1, -mm) OVER w) / 2 AS thickness
+    FROM depths WINDOW w AS (PARTITION BY continent, network, station, date ORDER BY mm)
+)
+SELECT continent, network, station, date, count(*) AS depth_count, max(mm)::BIGINT AS deepest_mm,
+    sum(moisture * thickness) AS storage_mm
+FROM layers GROUP BY ALL
+"""

@@ -8,7 +8,6 @@ from vadose.functions.spectral import OPTICAL_VARIABLES
 from vadose.functions.values import each_of
 from vadose.jobs import retrieval
 from vadose.jobs.features import export_samples, export_terrain, extract_features, sample_variables
-from vadose.models.retrieval import RetrievalModel
 from vadose.operators import matchups, optical, radar, scenes, series, terrain, voids
 from vadose.operators.sensors import soil_moisture
 from vadose.operators.sites import distinct_sites, site_attributes
@@ -156,7 +155,7 @@ def ndvi_series_job(spark: SparkSession, folder: str) -> DataFrame:
 def satellite_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tables of all 25 optical, radar and terrain variables, and return their manifest."""
     tables = Tables(spark, folder)
-    return extract_features(_stations(tables), tables, new_work_folder(spark, "features")).manifest()
+    return extract_features(_stations(tables), tables, new_work_folder(spark, "features")).manifest().drop("status")
 
 
 def ground_satellite_matchups(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,6 +176,6 @@ def moisture_retrieval_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moisture_map_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """A soil-moisture map of every dual-polarised radar scene, from a model fitted to all station matchups."""
+    """A soil-moisture map of every radar scene, from a model that is fitted to all station matchups and saved."""
     tables = Tables(spark, folder)
-    return retrieval.moisture_maps(RetrievalModel.fit(retrieval.training_examples(tables)), tables)
+    return retrieval.moisture_maps(retrieval.train_model(tables, new_work_folder(spark, "retrieval")), tables)

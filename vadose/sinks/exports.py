@@ -1,38 +1,41 @@
 """Exports: wide tables with a column per date, long tables per key, and point layers.
 
-An *output* is named by its path below the root, without extension. Every export returns the receipts of
-``vadose.sinks.files.write_files``.
+An *output* is named by its path below the root, without extension. Whatever its size, a wide table is one file, and a
+long table or a layer is one folder of parts. Every export returns the receipts of ``vadose.sinks.files.write_files``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from vadose.functions.geometry import point
 from vadose.functions.names import output_path
 from vadose.operators.balancing import lookup_table, task_count
-from vadose.sinks.files import overwrite_with_nothing, pending_outputs, raise_on_failure, write_files
+from vadose.sinks.files import mark_existing, raise_on_failure, write_files, write_single_part
 from vadose.sinks.formats import file_format
 from vadose.storage import qualify, require_absent
 
-# An output continues in a further file after about this many cells: 100 to 200 MB of text.
-CELLS_PER_FILE = 10_000_000
+# One task sorts and writes about this many cells of a wide table, which are 100 to 200 MB of text.
+CELLS_PER_TASK = 10_000_000
 
 
 def export_wide_tables(
-    rows: DataFrame, root: str, format_name: str = "csv", cells_per_file: int = CELLS_PER_FILE
+    rows: DataFrame, root: str, format_name: str = "csv", cells_per_task: int = CELLS_PER_TASK
 ) -> DataFrame:
     """Write table rows (see ``vadose.sinks.formats``) to their ``output``, in which ``position`` counts them from 0.
 
     An output that can't be written shows in the receipts and raises nothing.
     """
     chosen, position = file_format(format_name), F.col("position")
-    rows_per_file = F.ceil(cells_per_file / (len(rows.schema["attributes"].dataType) + F.size("labels")))
-    part = F.floor(position / rows_per_file).alias("part")
-    # Rendering before the shuffle leaves the labels behind, except in the row that opens a file.
-    payload = rows.select("output", part, position, *chosen.render(rows, position % rows_per_file == 0))
-    return write_files(_in_file_order(payload), root, chosen)
+    rows_per_part = F.ceil(cells_per_task / (len(rows.schema["attributes"].dataType) + F.size("labels")))
+    part = F.floor(position / rows_per_part).alias("part")
+    # Rendering before the shuffle leaves the labels behind, except in the row that opens a part.
+    payload = rows.select("output", part, position, *chosen.render(rows, position % rows_per_part == 0))
+    # An explicit number of tasks: much of the cost lies in the number of files, which adaptive execution doesn't see.
+    clustered = payload.repartition(task_count(rows.sparkSession), "output", "part")
+    return write_files(clustered.sortWithinPartitions("output", "part", "position").drop("position"), root, chosen)
 
 
 def export_long_tables(
@@ -43,24 +46,22 @@ def export_long_tables(
     format_name: str = "csv",
     *,
     overwrite: bool | Column = False,
-    cells_per_file: int = CELLS_PER_FILE,
 ) -> DataFrame:
-    """Write one output ``<root>/<key>/.../<key>`` per value of ``keys``, with all columns and sorted by ``order``.
+    """Write one output ``<root>/<key>/.../<key>`` per value of ``keys``, whose parts follow each other by ``order``.
 
-    An output that exists is replaced only if ``overwrite``, which may be a condition on the keys, holds. ``order``
-    should identify a row within its output. ``rows`` is read twice, so store it first if it is costly.
+    An output that exists is replaced only if ``overwrite``, which may be a condition on the keys, holds. ``rows`` is
+    read three times, so store it first if it is costly.
     """
     chosen = file_format(format_name)
-    file_count = F.ceil(F.count("*") * len(rows.columns) / cells_per_file)
-    outputs = rows.groupBy(*keys).agg(file_count.alias("file_count")).withColumn("output", output_path(*keys))
-    parts = rows.join(lookup_table(pending_outputs(outputs, root, chosen, overwrite)), list(keys)).select(
-        "output",
-        F.pmod(F.xxhash64(*order), "file_count").alias("part"),
-        F.struct(*order).alias("position"),
-        F.struct(*rows.columns).alias("attributes"),
+    outputs = rows.select(*keys).distinct().withColumn("output", output_path(*keys))
+    pending = mark_existing(outputs, root, chosen, overwrite, as_folders=True).where(~F.col("exists"))
+    table = (
+        rows.join(lookup_table(pending), list(keys))
+        .select("output", F.struct(*order).alias("position"), F.struct(*rows.columns).alias("attributes"))
+        .repartitionByRange(task_count(rows.sparkSession), "output", "position")
+        .sortWithinPartitions("output", "position")
     )
-    payload = _in_file_order(parts).select("output", "part", *chosen.render(parts, F.lit(True)))
-    return raise_on_failure(write_files(payload, root, chosen))
+    return _write_folders(table, root, format_name)
 
 
 def export_point_layer(
@@ -74,23 +75,22 @@ def export_point_layer(
 ) -> DataFrame:
     """Write all rows, with an EPSG:4326 point from the ``position`` columns, as the output ``<folder>/<name>``.
 
-    Nothing is shuffled: each partition becomes one file of the layer. It is an error if the layer exists, unless
-    ``overwrite`` is set. Without ``position`` the result is a plain table.
+    Nothing is shuffled: each partition becomes one part, and a layer without rows has one part without rows. It is
+    an error if the layer exists, unless ``overwrite`` is set. Without ``position`` the result is a plain table.
     """
-    chosen = file_format(format_name)
+    spark, chosen = rows.sparkSession, file_format(format_name)
     if not overwrite:
-        require_absent(rows.sparkSession, f"{folder}/{name}.{chosen.extension}")
+        require_absent(spark, f"{folder}/{name}.{chosen.extension}")
     geometry = [point(*position).alias("geometry")] if position else []
-    table = rows.select(F.struct(*rows.columns).alias("attributes"), *geometry)
-    part = F.spark_partition_id().cast("long").alias("part")
-    payload = table.select(F.lit(name).alias("output"), part, *chosen.render(table, F.lit(True)))
-    receipts = raise_on_failure(write_files(payload, folder, chosen))
-    if overwrite and receipts.isEmpty():
-        overwrite_with_nothing(qualify(rows.sparkSession, folder), name, chosen)
+    table = rows.select(F.lit(name).alias("output"), F.struct(*rows.columns).alias("attributes"), *geometry)
+    receipts = _write_folders(table, folder, format_name)
+    if receipts.isEmpty():
+        blank = chosen.without_rows(to_arrow_schema(table.schema))
+        write_single_part(qualify(spark, folder), f"{name}.{chosen.extension}", blank)
     return receipts
 
 
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    # An explicit number of tasks: much of the cost lies in the number of files, which adaptive execution doesn't see.
-    clustered = rows.repartition(task_count(rows.sparkSession), "output", "part")
-    return clustered.sortWithinPartitions("output", "part", "position").drop("position")
+def _write_folders(table: DataFrame, root: str, format_name: str) -> DataFrame:
+    chosen, part = file_format(format_name), F.spark_partition_id().cast("long").alias("part")
+    payload = table.select("output", part, *chosen.render(table, F.lit(True)))
+    return raise_on_failure(write_files(payload, root, chosen, as_folders=True))

@@ -1,15 +1,19 @@
 """Write many named outputs, each with its own columns, in one Spark job.
 
 Spark's writers choose the file names themselves, give all files of a write the same header, and can't add GeoParquet
-metadata. Here each output becomes ``<output>.<extension>``. So that no task has to write a whole large output, it
-continues in ``<output>.part-00001.<extension>`` and so on, each a complete file of its format.
+metadata. Here each output becomes ``<output>.<extension>``, which at any size is either one file or a folder of parts.
 
-Tasks write under hidden, unique names. A second stage moves an output's files into place once all are complete, the
-first file last. An output that exists is therefore whole, whichever tasks were lost or ran twice.
+Tasks write the parts of all outputs in parallel, into a hidden folder of the run. A second stage puts each output
+together there, a file by streaming its parts end to end, and only then renames it. An output that exists is therefore
+whole, whichever tasks were lost or ran twice. A folder can't be renamed over another, so the one that it replaces is
+first set aside under a hidden name; a run that is killed just then leaves no output, and the next run writes it.
 """
 
+import contextlib
 import itertools
+import logging
 import posixpath
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 from operator import itemgetter
@@ -21,63 +25,68 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from vadose.sinks.formats import FileFormat
-from vadose.storage import list_names, materialize, open_filesystem, qualify, staging_path
+from vadose.sources.folders import with_file_info
+from vadose.storage import list_names, materialize, open_filesystem, qualify
+
+log = logging.getLogger(__name__)
 
 _RECEIPTS = pa.schema([("output", pa.string()), ("error", pa.string())])
-_STAGED = pa.schema([("output", pa.string()), ("part", pa.int64()), ("staged", pa.string()), ("error", pa.string())])
+_STAGED = pa.schema([("output", pa.string()), ("part", pa.int64()), ("staged", pa.string())])
 
 
 class ExportError(OSError):
     """Some outputs could not be written. All others are complete."""
 
 
-def mark_existing(outputs: DataFrame, root: str, file_format: FileFormat) -> DataFrame:
-    """Add ``exists`` to rows with an ``output``. The answer is stored, so later writes don't change it."""
+def mark_existing(
+    outputs: DataFrame, root: str, file_format: FileFormat, overwrite: bool | Column = False, as_folders: bool = False
+) -> DataFrame:
+    """Add ``exists`` to rows with an ``output``: whether it is there and, as ``overwrite`` doesn't hold, is to stay.
+
+    The answer is stored, so later writes don't change it.
+    """
     root = qualify(outputs.sparkSession, root)
-    if not list_names(root):
+    if overwrite is True or not list_names(root):
         return outputs.withColumn("exists", F.lit(False))
-    extension = file_format.extension
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = open_filesystem(root)
-        for batch in batches:
-            found = filesystem.get_file_info([_file(base, name, 0, extension) for name in batch["output"].to_pylist()])
-            yield batch.append_column("exists", pa.array([file.is_file for file in found], pa.bool_()))
-
-    return materialize(outputs.mapInArrow(look_up, StructType([*outputs.schema, StructField("exists", BooleanType())])))
+    found = with_file_info(outputs, root, F.concat("output", F.lit(f".{file_format.extension}")))
+    exists = F.col("is_folder") if as_folders else F.col("size_bytes").isNotNull()
+    return materialize(found.select(*outputs.columns, (exists & ~F.lit(overwrite)).alias("exists")))
 
 
-def pending_outputs(outputs: DataFrame, root: str, file_format: FileFormat, overwrite: bool | Column) -> DataFrame:
-    """The rows whose ``output`` doesn't exist yet, or for which ``overwrite`` holds."""
-    if overwrite is True:
-        return outputs
-    return mark_existing(outputs, root, file_format).where(~F.col("exists") | overwrite).drop("exists")
+def log_outputs(outputs: DataFrame) -> None:
+    """Name each of the outputs from ``mark_existing`` as skipped or as written."""
+    if log.isEnabledFor(logging.INFO):
+        for output, exists in outputs.select("output", "exists").orderBy("output").toLocalIterator():
+            log.info("Skipped %s, which exists." if exists else "Wrote %s.", output)
 
 
-def write_files(payload: DataFrame, root: str, file_format: FileFormat) -> DataFrame:
+def write_files(payload: DataFrame, root: str, file_format: FileFormat, as_folders: bool = False) -> DataFrame:
     """Write rendered rows, and return a receipt of ``output`` and ``error`` for each output.
 
     The rows of one ``output`` and ``part`` must stand together, in order, in one partition. An output that can't be
-    written keeps its earlier files and doesn't stop the others.
+    written stays as it was and doesn't stop the others.
     """
     root = qualify(payload.sparkSession, root)
-    stage = partial(_stage, root, file_format.extension, file_format.write)
-    publish = partial(_publish, root, file_format.extension)
-    return materialize(
-        payload.mapInArrow(stage, from_arrow_schema(_STAGED))
-        .repartition("output")
-        .sortWithinPartitions("output", "part")
-        .mapInArrow(publish, from_arrow_schema(_RECEIPTS))
-    )
-
-
-def overwrite_with_nothing(root: str, output: str, file_format: FileFormat) -> None:
-    """Replace an output under a qualified folder by one without rows, so that its earlier rows aren't read on."""
+    assemble = _publish_folder if as_folders else partial(_publish_file, join=file_format.join)
+    with _staging_folder(root) as staging:
+        return materialize(
+            payload.mapInArrow(partial(_stage, staging, file_format.write), from_arrow_schema(_STAGED))
+            .repartition("output")
+            .sortWithinPartitions("output", "part")
+            .mapInArrow(partial(_publish, root, file_format.extension, assemble), from_arrow_schema(_RECEIPTS))
+        )
+
+
+def write_single_part(root: str, name: str, content: bytes) -> None:
+    """Make ``name``, below a qualified folder, a folder with one part of this content."""
     filesystem, base = open_filesystem(root)
-    _move_into_place(filesystem, [], partial(_file, base, output, extension=file_format.extension))
+    with _staging_folder(root) as staging:
+        part = f"{open_filesystem(staging)[1]}/part"
+        with filesystem.open_output_stream(part) as stream:
+            stream.write(content)
+        _publish_folder(filesystem, [part], f"{base}/{name}")
 
 
 def raise_on_failure(receipts: DataFrame) -> DataFrame:
@@ -88,8 +97,18 @@ def raise_on_failure(receipts: DataFrame) -> DataFrame:
     return receipts
 
 
-def _file(base: str, output: str, number: int, extension: str) -> str:
-    return f"{base}/{output}.part-{number:05}.{extension}" if number else f"{base}/{output}.{extension}"
+@contextlib.contextmanager
+def _staging_folder(root: str) -> Iterator[str]:
+    """A new hidden folder for one write. It goes at the end, together with whatever lost tasks left in it."""
+    location = f"{root}/.staging-{uuid.uuid4().hex}"
+    filesystem, path = open_filesystem(location)
+    filesystem.create_dir(path)
+    try:
+        yield location
+    finally:
+        # A task that is still being killed may get in the way, which mustn't fail a write that is complete.
+        with contextlib.suppress(OSError):
+            filesystem.delete_dir(path)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
@@ -102,51 +121,63 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (output[start].as_py(), part[start].as_py()), batch.slice(start, stop - start)
 
 
-def _stage(root: str, extension: str, write: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each part of one partition to a hidden file, and report where."""
-    filesystem, base = open_filesystem(root)
+def _stage(staging: str, write: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each part of one partition under a name of its own, and report where."""
+    filesystem, folder = open_filesystem(staging)
     records = []
     for (output, part), runs in itertools.groupby(_runs(batches), itemgetter(0)):
-        record = {"output": output, "part": part, "staged": staging_path(_file(base, output, 0, extension))}
-        records.append(record)
-        try:
-            filesystem.create_dir(posixpath.dirname(record["staged"]))
-            stream = filesystem.open_output_stream(record["staged"])
-        except OSError as error:
-            record["error"] = str(error)
-            continue
-        # A failure from here on is the task's and not this output's, so it is left to Spark's retry.
-        with stream:
+        records.append({"output": output, "part": part, "staged": f"{folder}/{uuid.uuid4().hex}"})
+        with filesystem.open_output_stream(records[-1]["staged"]) as stream:
             write(stream, map(itemgetter(1), runs))
     yield pa.RecordBatch.from_pylist(records, _STAGED)
 
 
-def _publish(root: str, extension: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the staged files their names, for each output whose parts were all written."""
+def _publish(
+    root: str, extension: str, assemble: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn the staged parts of each output into the output."""
     filesystem, base = open_filesystem(root)
     receipts = []
     records = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-    for output, group in itertools.groupby(records, itemgetter("output")):
-        parts = list(group)
-        error = next((part["error"] for part in parts if part["error"]), None)
-        if error is None:
-            target = partial(_file, base, output, extension=extension)
-            try:
-                _move_into_place(filesystem, [part["staged"] for part in parts], target)
-            except OSError as failure:
-                error = str(failure)
-        receipts.append({"output": output, "error": error})
+    for output, parts in itertools.groupby(records, itemgetter("output")):
+        receipts.append({"output": output})
+        target = f"{base}/{output}.{extension}"
+        try:
+            filesystem.create_dir(posixpath.dirname(target))
+            assemble(filesystem, [part["staged"] for part in parts], target)
+        except OSError as failure:
+            receipts[-1]["error"] = str(failure)
     yield pa.RecordBatch.from_pylist(receipts, _RECEIPTS)
 
 
-def _move_into_place(filesystem: fs.FileSystem, staged: list[str], target: Callable[[int], str]) -> None:
-    def exists(path: str) -> bool:
-        return filesystem.get_file_info(path).is_file
-
-    # When a longer output is overwritten, its further files are overwritten too: with nothing.
-    for surplus in itertools.takewhile(exists, map(target, itertools.count(len(staged)))):
-        filesystem.open_output_stream(surplus).close()
-    for number, source in reversed(list(enumerate(staged))):
-        moved_by_earlier_attempt = not exists(source) and exists(target(number))
-        if not moved_by_earlier_attempt:
-            filesystem.move(source, target(number))
+def _exists(filesystem: fs.FileSystem, path: str) -> bool:
+    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+
+def _publish_file(filesystem: fs.FileSystem, parts: list[str], target: str, join: Callable) -> None:
+    whole = parts[0]
+    if len(parts) > 1:
+        whole = f"{whole}-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(whole) as stream:
+            join(stream, map(filesystem.open_input_file, parts))
+    moved_by_earlier_attempt = not _exists(filesystem, whole) and _exists(filesystem, target)
+    if not moved_by_earlier_attempt:
+        filesystem.move(whole, target)
+
+
+def _publish_folder(filesystem: fs.FileSystem, parts: list[str], target: str) -> None:
+    whole, (folder, name) = f"{parts[0]}-gathered", posixpath.split(target)
+    for number, part in enumerate(parts):
+        if _exists(filesystem, part):
+            filesystem.create_dir(whole)
+            filesystem.move(part, f"{whole}/part-{number:05}{posixpath.splitext(name)[1]}")
+    if not _exists(filesystem, target):
+        filesystem.move(whole, target)
+    elif _exists(filesystem, whole):
+        replaced = f"{folder}/.{name}.replaced-{uuid.uuid4().hex}"
+        filesystem.move(target, replaced)
+        try:
+            filesystem.move(whole, target)
+        except BaseException:
+            filesystem.move(replaced, target)
+            raise

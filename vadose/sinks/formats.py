@@ -9,6 +9,7 @@ A format receives *table rows*, with these columns:
 Spark renders each row. All that is left for Python is to put the rendered rows into a file.
 """
 
+import io
 import itertools
 import json
 from collections.abc import Callable, Iterator
@@ -35,17 +36,24 @@ GEO_METADATA = {
 }
 # A point in well-known binary: byte order (1 is little-endian), geometry type (1 is a point), x and y.
 _WKB_POINT = np.dtype([("order", "u1"), ("type", "<u4"), ("x", "<f8"), ("y", "<f8")])
+_COLLECTION_HEAD, _COLLECTION_TAIL = '{"type":"FeatureCollection","features":[', "\n]}\n"
 _ROW_GROUP_BYTES = 64 << 20
+_COPY_BYTES = 8 << 20
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """``render`` makes the payload columns of table rows, given which rows open a file; ``write`` stores them."""
+    """``render`` makes the payload columns of table rows, given which rows open a file, and ``write`` stores them.
+
+    ``join`` streams such files into one. ``without_rows`` is the content of an empty table, given its rows' schema.
+    """
 
     extension: str
     render: Callable[[DataFrame, Column], list[Column]]
     write: Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
+    join: Callable[[pa.NativeFile, Iterator[pa.NativeFile]], None]
+    without_rows: Callable[[pa.Schema], bytes]
 
 
 def _attributes(rows: DataFrame) -> Iterator[tuple[T.StructField, Column]]:
@@ -86,7 +94,7 @@ def _render_geojson(rows: DataFrame, opens_file: Column) -> list[Column]:
         point = F.struct(F.lit("Point").alias("type"), F.array("geometry.x", "geometry.y").alias("coordinates"))
         geometry = F.when(F.col("geometry").isNotNull(), F.to_json(point)).otherwise(geometry)
     feature = F.format_string('{"type":"Feature","geometry":%s,"properties":%s}', geometry, _json_properties(rows))
-    return [F.when(opens_file, '{"type":"FeatureCollection","features":[').alias("head"), feature.alias("line")]
+    return [F.when(opens_file, _COLLECTION_HEAD).alias("head"), feature.alias("line")]
 
 
 def _json_properties(rows: DataFrame) -> Column:
@@ -114,6 +122,31 @@ def _write_lines(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch], separ
     stream.write(tail.encode())
 
 
+def _join_lines(stream: pa.NativeFile, parts: Iterator[pa.NativeFile], separator: str, tail: str) -> None:
+    """Copy the parts end to end, with the head line of the first alone, and one tail."""
+    for number, part in enumerate(parts):
+        with io.BufferedReader(part) as reader:
+            if number:
+                reader.readline()
+                stream.write(separator.encode())
+            end = part.size() - len(tail)
+            while chunk := reader.read(min(_COPY_BYTES, end - reader.tell())):
+                stream.write(chunk)
+    stream.write(tail.encode())
+
+
+def _csv_header(schema: pa.Schema) -> str:
+    names = [field.name for field in schema.field("attributes").type] + ["geometry"] * ("geometry" in schema.names)
+    return ",".join(map(_csv_label, names))
+
+
+def _text_format(
+    extension: str, render: Callable, head: Callable[[pa.Schema], str], separator: str, tail: str
+) -> FileFormat:
+    write, join = (partial(step, separator=separator, tail=tail) for step in (_write_lines, _join_lines))
+    return FileFormat(extension, render, write, join, lambda schema: (head(schema) + tail).encode())
+
+
 def wkb_points(points: pa.StructArray) -> pa.Array:
     """Points (x, y) as well-known binary; null stays null."""
     encoded = np.ones(len(points), _WKB_POINT)
@@ -147,10 +180,26 @@ def _write_parquet(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) ->
         writer.write_table(pa.concat_tables(row_group))
 
 
+def _join_parquet(stream: pa.NativeFile, parts: Iterator[pa.NativeFile]) -> None:
+    files = map(pq.ParquetFile, parts)
+    first = next(files)
+    with pq.ParquetWriter(stream, first.schema_arrow) as writer:
+        for file in itertools.chain([first], files):
+            for group in range(file.num_row_groups):
+                writer.write_table(file.read_row_group(group))
+            file.close(force=True)
+
+
+def _parquet_without_rows(schema: pa.Schema) -> bytes:
+    stream = pa.BufferOutputStream()
+    _write_parquet(stream, iter([pa.RecordBatch.from_pylist([], schema)]))
+    return stream.getvalue().to_pybytes()
+
+
 FORMATS = {
-    "csv": FileFormat("csv", _render_csv, partial(_write_lines, separator="\n", tail="\n")),
-    "geojson": FileFormat("geojson", _render_geojson, partial(_write_lines, separator=",\n", tail="\n]}\n")),
-    "parquet": FileFormat("parquet", _render_parquet, _write_parquet),
+    "csv": _text_format("csv", _render_csv, _csv_header, "\n", "\n"),
+    "geojson": _text_format("geojson", _render_geojson, lambda _: _COLLECTION_HEAD, ",\n", _COLLECTION_TAIL),
+    "parquet": FileFormat("parquet", _render_parquet, _write_parquet, _join_parquet, _parquet_without_rows),
 }
 
 

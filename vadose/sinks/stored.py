@@ -1,23 +1,31 @@
 """Parquet tables that take appends and upserts, and survive a stop at any point.
 
-A load writes the partitions that it touches into a new folder and then commits a small JSON file that lists the
-current folders of every partition. Until then readers see the table as it was. A commit carries the name of its
-load, so a load that is run again changes nothing. Files are never changed or removed. One job writes at a time.
+A load writes only its own rows, into a new folder, and then replaces a small JSON file that lists the current folders
+of every partition. Until then readers see the table as it was. A load has a name, so running it again changes nothing.
+Rows of one key from several loads are combined when they are read, and for good once small folders have piled up.
+Data files are never changed or removed. One job writes at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vadose.storage import list_names, qualify, read_parquet, read_text, write_text
+from vadose.operators.balancing import lookup_table
+from vadose.storage import exists, list_names, open_filesystem, qualify, read_parquet, read_text, write_text
 
 _PARTITION = "partition"
+# The newest folders of a partition become one when there are this many of comparable size.
+_PILE = 8
+
+# The bytes in each folder of a partition, oldest first.
+Folders = dict[str, int]
 
 
 def by_period(time: str, period: str = "week") -> Column:
@@ -25,92 +33,139 @@ def by_period(time: str, period: str = "week") -> Column:
     return F.trunc(F.col(time).cast("date"), period)
 
 
-def by_bucket(key: str, buckets: int = 8) -> Column:
-    """Partition by a hash of a key."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 class StoredTable:
-    """A table under ``root``. ``partition`` must have few values, such as weeks, that are plain folder names."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition: Column | None = None):
+    """A table under ``root``. ``partition`` must have few values, such as weeks, that are plain folder names.
+
+    For upserts, ``combine`` reduces rows with the same ``keys`` to those that are to count. It must give the same
+    when applied in steps, and each load must bring rows that are combined already.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+        keys: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = qualify(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = (F.lit("all") if partition is None else partition).alias(_PARTITION)
+        self._keys, self._combine = list(keys), combine
 
-    def loads(self) -> list[str]:
-        """The names of the committed loads, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._commits()]
+    def latest_load(self) -> str | None:
+        """The name of the last committed load."""
+        return self._state()["load"]
+
+    def load_count(self) -> int:
+        """The number of committed loads."""
+        return self._state()["load_count"]
 
     def has(self, load: str) -> bool:
         """Whether the load of that name is committed."""
-        return load in self.loads()
+        return load == self.latest_load() or exists(self._record_of(load))
 
     def is_empty(self) -> bool:
         """Whether the table holds no rows."""
-        return not self._folders()
+        return not self._state()["partitions"]
 
     def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self._scan(chain.from_iterable(self._folders().values()))
+        """The table as it is now. Only the keys that later loads have brought go through ``combine``."""
+        partitions = [list(folders) for folders in self._state()["partitions"].values()]
+        layered = [folders for folders in partitions if len(folders) > 1]
+        if not (layered and self._combine):
+            return self._scan(chain.from_iterable(partitions))
+        settled = self._scan(folders[0] for folders in partitions if len(folders) == 1)
+        oldest = self._scan(folders[0] for folders in layered)
+        newer = self._scan(chain.from_iterable(folders[1:] for folders in layered))
+        changed = lookup_table(newer.select(*self._keys).distinct())
+        combined = self._combine(newer.unionByName(oldest.join(changed, self._keys, "left_semi")))
+        return settled.unionByName(oldest.join(changed, self._keys, "left_anti")).unionByName(combined)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``rows`` fall."""
-        return self._scan(chain.from_iterable(self._folders_touched_by(rows).values()))
+        """The stored rows, not combined, of the partitions into which ``rows`` fall."""
+        partitions = self._state()["partitions"]
+        touched = {str(value) for (value,) in rows.select(self._partition).distinct().collect()}
+        return self._scan(chain.from_iterable(partitions[name] for name in touched & partitions.keys()))
 
     def read_written_by(self, load: str) -> DataFrame:
-        """The rows that a committed load wrote."""
-        number = self.loads().index(load)
-        before, after = (set(chain.from_iterable(self._folders(commits).values())) for commits in (number, number + 1))
-        return self._scan(after - before)
+        """The rows that a committed load brought."""
+        state = self._state()
+        return self._scan(state["written"] if load == state["load"] else json.loads(read_text(self._record_of(load))))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced partitions and stopped loads, which can be cleared while no job uses the table."""
-        current = set(chain.from_iterable(self._folders().values()))
+        """The folders that were merged, replaced or never committed. They can be cleared while no job uses the table."""
+        state = self._state()
+        needed = {*state["written"], *chain.from_iterable(state["partitions"].values())}
         written = (self._partitions_in(f"data/{name}").values() for name in list_names(f"{self.root}/data"))
-        return [f"{self.root}/{folder}" for folder in chain.from_iterable(written) if folder not in current]
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add rows, unless this load is committed already."""
-        if not self.has(load):
-            self._commit(rows, load, replaced=())
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
-        """Upsert, unless this load is committed already. Only the partitions that ``changes`` fall into are rewritten.
-
-        ``combine`` reduces the union of those partitions and the changes to the rows that are to be stored.
-        """
-        if not self.has(load):
-            touched = self._folders_touched_by(changes)
-            stored = self._scan(chain.from_iterable(touched.values()))
-            changes = changes.to(self.schema)
-            self._commit(combine(stored.unionByName(changes) if touched else changes), load, replaced=touched)
+        return [f"{self.root}/{folder}" for folder in chain.from_iterable(written) if folder not in needed]
+
+    def append(self, rows: DataFrame, load: str, *, replace: bool = False) -> None:
+        """Add rows, or ``replace`` all others by them, unless this load is committed already."""
+        if self.has(load):
+            return
+        state, written = self._state(), self._write(rows)
+        if state["load"] is not None:
+            write_text(self._record_of(state["load"]), json.dumps(state["written"]))
+        partitions = {} if replace else state["partitions"]
+        for name, folder in written.items():
+            partitions[name] = partitions.get(name, {}) | folder
+        folders = list(chain.from_iterable(written.values()))
+        self._commit({"load": load, "load_count": state["load_count"] + 1, "written": folders, "partitions": partitions})
+        self._merge_folders(_piled_up)
+
+    def compact(self) -> None:
+        """Rewrite each partition that has several folders as one, so that nothing is left to combine on reading."""
+        self._merge_folders(lambda folders: list(folders) if len(folders) > 1 else [])
+
+    def _merge_folders(self, choose: Callable[[Folders], list[str]]) -> None:
+        state = self._state()
+        chosen = set(chain.from_iterable(map(choose, state["partitions"].values())))
+        if chosen:
+            rows = self._scan(chosen)
+            merged = self._write(self._combine(rows) if self._combine else rows.hint("rebalance"))
+            for name, folders in state["partitions"].items():
+                kept = {folder: size for folder, size in folders.items() if folder not in chosen}
+                state["partitions"][name] = kept | merged.get(name, {})
+            self._commit(state)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, (f"{self.root}/{folder}" for folder in folders))
 
-    def _folders_touched_by(self, rows: DataFrame) -> dict[str, list[str]]:
-        current = self._folders()
-        partitions = rows.select(self._partition).distinct().collect() if current else []
-        return {name: current[name] for name in current.keys() & {str(value) for (value,) in partitions}}
-
-    def _commit(self, rows: DataFrame, load: str, replaced: Collection[str]) -> None:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.to(self.schema).select("*", self._partition).write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
-        current = {name: folders for name, folders in self._folders().items() if name not in replaced}
-        for name, written in self._partitions_in(folder).items():
-            current.setdefault(name, []).append(written)
-        write_text(f"{self.root}/commits/{len(self._commits()):010}-{quote(load, safe='')}.json", json.dumps(current))
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        entries = (entry for entry in list_names(f"{self.root}/{folder}") if entry.startswith(f"{_PARTITION}="))
-        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in entries}
-
-    def _commits(self) -> list[str]:
-        return [name for name in list_names(f"{self.root}/commits") if name.endswith(".json")]
-
-    def _folders(self, commit_count: int | None = None) -> dict[str, list[str]]:
-        """The folders of each partition, now or after some number of commits."""
-        commits = self._commits()[:commit_count]
-        return json.loads(read_text(f"{self.root}/commits/{commits[-1]}")) if commits else {}
+    def _write(self, rows: DataFrame) -> dict[str, Folders]:
+        """Write rows to a new place, and return the folder that each partition got."""
+        place, (filesystem, base) = f"data/{uuid.uuid4().hex}", open_filesystem(self.root)
+        rows.to(self.schema).select("*", self._partition).write.partitionBy(_PARTITION).parquet(f"{self.root}/{place}")
+        return {
+            name: {folder: sum(file.size for file in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}")))}
+            for name, folder in self._partitions_in(place).items()
+        }
+
+    def _partitions_in(self, place: str) -> dict[str, str]:
+        entries = (entry for entry in list_names(f"{self.root}/{place}") if entry.startswith(f"{_PARTITION}="))
+        return {entry.partition("=")[2]: f"{place}/{entry}" for entry in entries}
+
+    def _record_of(self, load: str) -> str:
+        """The file that proves an earlier load, so that no list of all loads is ever read."""
+        return f"{self.root}/commits/loads/{quote(load, safe='')}.json"
+
+    def _state(self) -> dict:
+        location = f"{self.root}/commits/current.json"
+        new = {"load": None, "load_count": 0, "written": [], "partitions": {}}
+        return json.loads(read_text(location)) if exists(location) else new
+
+    def _commit(self, state: dict) -> None:
+        write_text(f"{self.root}/commits/current.json", json.dumps(state))
+
+
+def _piled_up(folders: Folders) -> list[str]:
+    """The newest folders, if they are due for merging.
+
+    A folder that is larger than all later ones together is left alone. Merging thus at least doubles a folder, so a
+    row is rewritten only a logarithmic number of times, and a partition keeps a logarithmic number of folders.
+    """
+    sizes = list(folders.values())
+    first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+    return list(folders)[first:] if len(sizes) - first >= _PILE else []

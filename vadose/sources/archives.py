@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.names import CANDIDATE_FILE
-from vadose.operators.balancing import task_count
-from vadose.sources.folders import expand_rows, list_files
+from vadose.sources.folders import deal_out, expand_rows, list_files
 from vadose.storage import open_filesystem, require_folder
 
 # An archive in a folder is read by one task per slice of this many bytes.
@@ -98,14 +97,20 @@ def inventory(archives: DataFrame) -> DataFrame:
 
 
 def read_members(
-    archives: DataFrame, pattern: str, *, slice_bytes: int = SLICE_BYTES, block_characters: int = BLOCK_CHARACTERS
+    archives: DataFrame,
+    pattern: str,
+    *,
+    listed: str | None = None,
+    slice_bytes: int = SLICE_BYTES,
+    block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
     """The whole text of the members whose name matches ``pattern``, in blocks of lines.
 
     Each block has ``text`` with LF line ends, the number of its ``first_line``, and the member's ``header`` (its
     first line). Invalid UTF-8 is dropped. If ``archives`` has a column ``networks``, other folders are passed over.
+    Further members that match ``listed`` aren't unpacked, and give one row with just their name.
     """
-    return _read(archives, pattern, slice_bytes, partial(_text_blocks, block_characters))
+    return _read(archives, pattern, slice_bytes, partial(_text_blocks, block_characters), listed)
 
 
 def read_headers(archives: DataFrame, pattern: str) -> DataFrame:
@@ -121,17 +126,19 @@ def scan_members(archives: DataFrame, line_count: int = 100) -> DataFrame:
 
 
 def _dealt_out(archives: DataFrame) -> DataFrame:
-    """Spread archives that are still only locations over the cluster. Their rows are too small to size tasks by."""
-    return archives.repartition(task_count(archives.sparkSession)) if "location" in archives.columns else archives
+    return deal_out(archives) if "location" in archives.columns else archives
 
 
-def _read(archives: DataFrame, pattern: str, slice_bytes: int, reader: Callable) -> DataFrame:
+def _read(
+    archives: DataFrame, pattern: str, slice_bytes: int, reader: Callable, listed: str | None = None
+) -> DataFrame:
     if "location" in archives.columns:
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(slice_bytes))
         sliced = archives.withColumn("start", F.explode(starts)).withColumn("stop", F.col("start") + slice_bytes)
     else:
         sliced = archives.withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
-    return expand_rows(_dealt_out(sliced), partial(_member_rows, re.compile(pattern), reader), _BLOCKS)
+    wanted = re.compile(f"{pattern}|{listed}" if listed else pattern)
+    return expand_rows(_dealt_out(sliced), partial(_member_rows, wanted, re.compile(pattern), reader), _BLOCKS)
 
 
 class StorageError(Exception):
@@ -204,8 +211,8 @@ def _directory_entries(archive: dict) -> list[dict]:
     return entries or [origin]
 
 
-def _member_rows(pattern: re.Pattern, reader: Callable, archive: dict) -> Iterator[dict]:
-    """What ``reader`` makes of each wanted member that starts in this slice of the archive."""
+def _member_rows(wanted: re.Pattern, unpacked: re.Pattern, reader: Callable, archive: dict) -> Iterator[dict]:
+    """The wanted members that start in this slice of the archive, with what ``reader`` makes of those to unpack."""
     origin = {name: archive[name] for name in ("archive", "continent")}
     networks = set(archive["networks"]) if "networks" in archive else None
     with _open(archive) as stream:
@@ -217,13 +224,14 @@ def _member_rows(pattern: re.Pattern, reader: Callable, archive: dict) -> Iterat
             return
         for index, member in enumerate(unpacker.infolist()):
             offset = min(max(member.header_offset, 0), archive["size_bytes"] - 1)
-            if not (archive["start"] <= offset < archive["stop"] and pattern.search(member.filename)):
+            if not (archive["start"] <= offset < archive["stop"] and wanted.search(member.filename)):
                 continue
             if networks is not None and member.filename.partition("/")[0] not in networks:
                 continue
             identity = {**origin, "file_path": member.filename, "member_index": index}
             try:
-                yield from ({**identity, **part} for part in reader(partial(unpacker.open, member)))
+                parts = reader(partial(unpacker.open, member)) if unpacked.search(member.filename) else [{}]
+                yield from ({**identity, **part} for part in parts)
             except _DAMAGE as error:
                 yield {**identity, "error": _describe(error)}
 

@@ -1,0 +1,100 @@
+"""CSV files of any size as small tables of whole, numbered records, each under its file's header.
+
+A file is read in blocks of bytes, and a record belongs to the block in which it starts. If a file has several blocks,
+a first pass counts their records and quotes. That tells each block the number of its first row, and whether it begins
+inside a quoted cell. Python only cuts the text; Spark parses it.
+"""
+
+import io
+from collections.abc import Iterator
+from functools import partial
+from typing import IO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from vadose.sources.folders import deal_out, expand_rows
+from vadose.storage import open_filesystem
+
+BLOCK_BYTES = 32 << 20
+_CHUNK_BYTES = 1 << 20
+
+_TALLIES = pa.schema({
+    "path": pa.string(), "start": pa.int64(), "stop": pa.int64(),
+    "has_odd_quotes": pa.bool_(), "records": pa.int64(), "records_if_quoted": pa.int64(),
+})
+_CHUNKS = pa.schema({"path": pa.string(), "first_row": pa.int64(), "content": pa.string()})
+
+
+def read_chunks(files: DataFrame, root: str, multiline: bool, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Rows of ``path``, ``content`` (the header and about a megabyte of records) and the number of its ``first_row``."""
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
+    blocks = files.where(F.col("size_bytes") > 0).select("path", "size_bytes", F.explode(starts).alias("start"))
+    blocks = blocks.withColumn("stop", F.col("start") + block_bytes)
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    records = F.when(F.col("is_quoted"), F.col("records_if_quoted")).otherwise(F.col("records"))
+    placed = (
+        expand_rows(deal_out(blocks), partial(_tally, root, multiline), _TALLIES)
+        .withColumn("is_quoted", F.count_if("has_odd_quotes").over(earlier) % 2 == 1)
+        .withColumn("records_before", F.coalesce(F.sum(records).over(earlier), F.lit(0)))
+    )
+    return expand_rows(deal_out(placed), partial(_chunks, root, multiline), _CHUNKS)
+
+
+def _open(root: str, path: str) -> IO[bytes]:
+    filesystem, base = open_filesystem(root)
+    return io.BufferedReader(filesystem.open_input_file(f"{base}/{path}"), _CHUNK_BYTES)
+
+
+def _lines(file: IO[bytes], start: int) -> Iterator[tuple[int, bytes]]:
+    """Each line that starts at or after an offset, with its own offset."""
+    file.seek(max(start - 1, 0))
+    offset = start - 1 + len(file.readline()) if start else 0
+    for line in file:
+        yield offset, line
+        offset += len(line)
+
+
+def _tally(root: str, multiline: bool, block: dict) -> Iterator[dict]:
+    """Count the records that start in a block, for both states it may begin in. No later block needs the last one's."""
+    is_odd, records = False, [0, 0]
+    if block["stop"] < block["size_bytes"]:
+        with _open(root, block["path"]) as file:
+            for offset, line in _lines(file, block["start"]):
+                if offset >= block["stop"]:
+                    break
+                records[is_odd] += bool(line.strip(b"\r\n"))
+                is_odd ^= multiline and line.count(b'"') % 2 == 1
+    yield {**block, "has_odd_quotes": is_odd, "records": records[False], "records_if_quoted": records[True]}
+
+
+def _records(file: IO[bytes], start: int, stop: int, is_quoted: bool, multiline: bool) -> Iterator[bytes]:
+    """The non-empty records that start within a range of offsets."""
+    lines, is_own = [], False
+    for offset, line in _lines(file, start):
+        if not is_quoted:
+            if offset >= stop:
+                return
+            lines, is_own = [], True
+        lines.append(line)
+        is_quoted ^= multiline and line.count(b'"') % 2 == 1
+        if is_own and not is_quoted and line.strip(b"\r\n"):
+            yield b"".join(lines)
+
+
+def _chunks(root: str, multiline: bool, block: dict) -> Iterator[dict]:
+    with _open(root, block["path"]) as file:
+        header = next(_records(file, 0, block["stop"], False, multiline), b"")
+        records = _records(file, block["start"], block["stop"], block["is_quoted"], multiline)
+        if not block["records_before"]:
+            next(records, None)
+        row = max(block["records_before"] - 1, 0)
+        for first in records:
+            chunk, size = [first], len(first)
+            while size < _CHUNK_BYTES and (record := next(records, None)):
+                chunk.append(record)
+                size += len(record)
+            content = b"".join([header, *chunk]).decode("utf-8-sig", "replace")
+            yield {"path": block["path"], "first_row": row, "content": content}
+            row += len(chunk)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.sinks.formats import file_format
-from vadose.sources.folders import files_under, relative_path, table_path
+from vadose.sources.folders import files_under, relative_path
 from vadose.storage import require_folder
 
 # Spark's CSV options for RFC 4180, under which text survives unchanged and empty text differs from null.
@@ -22,7 +22,7 @@ def read_features(spark: SparkSession, folder: str, properties: str = "map<strin
         {"mode": "FAILFAST"},
     )
     position = F.col("feature.geometry.coordinates")
-    return lines.select(table_path(relative_path(root)).alias("path"), feature.alias("feature")).select(
+    return lines.select(relative_path(root).alias("path"), feature.alias("feature")).select(
         "path", position[0].alias("x"), position[1].alias("y"), "feature.properties"
     )
 

@@ -1,18 +1,22 @@
 """Files in a folder tree, read with their path relative to its root."""
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from vadose.storage import list_names, materialize, open_filesystem, path_part
+from vadose.operators.balancing import task_count
+from vadose.storage import materialize, open_filesystem, path_part
 
 _BATCH_CHARACTERS = 8 << 20
-_CONTINUATION = r"\.part-([0-9]{5,})(\.[a-z]+)\z"
+_INFO = pa.schema([("is_folder", pa.bool_()), ("size_bytes", pa.int64())])
 
 
 def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
@@ -33,39 +37,71 @@ def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schem
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Spread rows that only name files or folders over the cluster. They are too small to size tasks by."""
+    return rows.repartition(task_count(rows.sparkSession))
+
+
 def list_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
     """``path`` and ``size_bytes`` of the files at any depth below a qualified folder.
 
-    Spark's file sources would pass over empty files, which have to be reported as failed downloads or exports.
+    The folders of each level are dealt out anew, so a large branch is listed by many tasks. Spark's file sources would
+    list on one machine, and pass over empty files, which have to be reported as failed downloads or exports.
     """
+    levels = [materialize(_entries_of(_top(spark), root))]
+    while not (folders := levels[-1].where("is_folder")).isEmpty():
+        levels.append(materialize(_entries_of(deal_out(folders), root)))
+    return _files(reduce(DataFrame.union, levels)).where(F.col("path").endswith(ending))
+
+
+def list_files_in(spark: SparkSession, root: str, folders: Sequence[str | None]) -> DataFrame:
+    """Like ``list_files``, but only at the end of one chain of folder names, in which None stands for any."""
+    entries = _entries_of(_top(spark), root)
+    for name in folders:
+        is_wanted = F.col("is_folder") & (name is None or F.substring_index("path", "/", -1) == name)
+        entries = _entries_of(deal_out(entries.where(is_wanted)), root)
+    return _files(entries)
+
+
+def with_file_info(rows: DataFrame, root: str, path: Column) -> DataFrame:
+    """Add ``is_folder`` and ``size_bytes``, which only a file has, for a path below a qualified folder."""
 
-    def files_in(entry: dict) -> Iterator[dict]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(root)
-        found = [filesystem.get_file_info(f"{base}/{entry['name']}")]
-        if found[0].type == fs.FileType.Directory:
-            found = filesystem.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-        for file in found:
-            if file.is_file and file.path.endswith(ending):
-                yield {"path": file.path[len(base) + 1 :], "size_bytes": file.size}
+        for batch in batches:
+            found = filesystem.get_file_info([f"{base}/{name}" for name in batch["_path"].to_pylist()])
+            info = pa.RecordBatch.from_pylist(list(map(_describe, found)), _INFO)
+            yield pa.record_batch([*batch.columns, *info.columns], [*batch.schema.names, *_INFO.names])
 
-    entries = spark.createDataFrame(pa.table({"name": pa.array(list_names(root), pa.string())}))
-    return materialize(expand_rows(entries, files_in, pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])))
+    asked = rows.withColumn("_path", path)
+    return asked.mapInArrow(look_up, StructType([*asked.schema, *from_arrow_schema(_INFO)])).drop("_path")
 
 
-def relative_path(root: str) -> Column:
-    """The path of a row's source file below a qualified folder."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(F.regexp_replace(decoded, "^[^:/]+:(?://[^/]*)?", ""), F.lit(len(path_part(root).rstrip("/")) + 2))
+def _describe(entry: fs.FileInfo) -> dict:
+    return {"is_folder": entry.type == fs.FileType.Directory, "size_bytes": entry.size if entry.is_file else None}
 
 
-def table_path(path: Column) -> Column:
-    """The path of the table that a file belongs to: ``x.csv`` both for itself and for ``x.part-00001.csv``."""
-    return F.regexp_replace(path, _CONTINUATION, "$2")
+def _top(spark: SparkSession) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
 
 
-def part_number(path: Column) -> Column:
-    """Which of its table's files a file is, from 0."""
-    return F.coalesce(F.regexp_extract(path, _CONTINUATION, 1).try_cast("int"), F.lit(0))
+def _entries_of(folders: DataFrame, root: str) -> DataFrame:
+    def entries(folder: dict) -> Iterator[dict]:
+        filesystem, base = open_filesystem(root)
+        for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder['path']}".rstrip("/"))):
+            yield {"path": posixpath.join(folder["path"], entry.base_name), **_describe(entry)}
+
+    return expand_rows(folders.select("path"), entries, _INFO.insert(0, pa.field("path", pa.string())))
+
+
+def _files(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("size_bytes").isNotNull()).drop("is_folder")
+
+
+def relative_path(root: str) -> Column:
+    """The path of a row's source file below a qualified folder."""
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(F.regexp_replace(decoded, "^[^:/]+:(?://[^/]*)?", ""), F.lit(len(path_part(root).rstrip("/")) + 2))
 
 
 def files_under(spark: SparkSession, extension: str) -> DataFrameReader:

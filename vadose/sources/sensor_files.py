@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from vadose.functions.values import DECIMAL, finite, parse_decimal
 from vadose.schemas import LAND_CLASSES, SOIL_PROPERTIES, UNKNOWN
-from vadose.sources.archives import read_members
 
 MEMBER = ("archive", "file_path")
 # Member names, for the readers of vadose.sources.archives. The variable code is the sixth field from the end.
@@ -19,6 +18,8 @@ MOISTURE_FILE = r"(?:^|_)sm(?:_[^_]*){5}\.stm\Z"
 ATTRIBUTE_FILE = r"_static_variables\.csv\Z"
 # What the variable codes in the names stand for.
 VARIABLE_NAMES = {"sm": "soil_moisture", "ts": "soil_temperature", "ta": "air_temperature", "p": "precipitation"}
+# The problem of a member that is no sensor file, or that was only listed.
+NOT_PARSED = "not_parsed"
 # The header's fields in their written order. The instrument takes up the rest of the line.
 HEADER_FIELDS = (
     "experiment", "network", "station", "latitude", "longitude", "elevation", "depth_from", "depth_to", "instrument",
@@ -55,6 +56,7 @@ def member_problem() -> Column:
     return (
         F.when(F.col("file_path").isNull(), "unreadable_archive")
         .when(F.col("error").isNotNull(), "unreadable_member")
+        .when(F.col("header").isNull() | ~F.col("file_path").endswith(".stm"), NOT_PARSED)
         .when(_header_field("instrument").isNull() | latitude.isNull() | longitude.isNull(), "bad_header")
     )
 
@@ -66,7 +68,7 @@ def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
     why not; ``line`` then holds the bad line or header, or the error. ``NaN`` is a reading without a value.
     """
     problem, line, fields = F.col("problem"), F.col("line"), F.col("fields")
-    is_data, is_blank = F.col("line_no") > 1, F.trim(_untabbed(line)) == ""
+    is_data, is_blank = problem.isNull() & (F.col("line_no") > 1), F.trim(_untabbed(line)) == ""
     iso_time = F.concat(F.replace(fields[0], F.lit("/"), F.lit("-")), F.lit(" "), fields[1])
     reading = {
         "ts": iso_time.try_cast("timestamp_ntz"),
@@ -85,11 +87,12 @@ def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
 
 
 def _numbered_lines(blocks: DataFrame) -> DataFrame:
-    """All lines of the usable members. A member with a ``problem`` gives one row, with its error or header."""
+    """All lines of the usable members. Any other member gives one row with its error or header, or its blocks."""
     is_usable = F.col("problem").isNull()
     lines = (
         F.when(is_usable, F.split("text", "\n"))
         .when(F.col("error").isNotNull(), F.array("error"))
+        .when(F.col("problem") == NOT_PARSED, F.array("text"))
         .when(F.col("first_line") == 1, F.array("header"))
     )
     member = [*MEMBER, "continent", "member_index", "variable_code", "problem"]
@@ -100,9 +103,8 @@ def _numbered_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def attribute_lines(archives: DataFrame) -> DataFrame:
+def attribute_lines(blocks: DataFrame) -> DataFrame:
     """The ``attributes`` of each station ``folder``: the lines of its first attribute file that have a known key."""
-    blocks = read_members(archives, ATTRIBUTE_FILE)
 
     def parse(line: Column, index: Column) -> Column:
         key, _, top, bottom, value = (F.get(F.split(line, ";", 5), field) for field in range(5))
@@ -141,7 +143,7 @@ def parse_headers(members: DataFrame) -> DataFrame:
     )
 
 
-def with_station_attributes(sensors: DataFrame, archives: DataFrame) -> DataFrame:
+def with_station_attributes(sensors: DataFrame, attribute_blocks: DataFrame) -> DataFrame:
     """Add soil, climate and land cover: for each, the first line of the station's file that fits the sensor's depth."""
 
     def fits(line: Column) -> Column:
@@ -152,7 +154,7 @@ def with_station_attributes(sensors: DataFrame, archives: DataFrame) -> DataFram
 
     return (
         sensors.withColumn("folder", _folder())
-        .join(attribute_lines(archives), ["archive", "folder"], "left")
+        .join(attribute_lines(attribute_blocks), ["archive", "folder"], "left")
         .withColumn("attributes", F.filter("attributes", fits))
         .select(
             *sensors.columns,

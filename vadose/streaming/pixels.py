@@ -20,7 +20,7 @@ class SiteNdvi:
             "continent string, network string, latitude double, longitude double, date date, ndvi double, "
             "scene_id long, acquired_at timestamp_ntz"
         )
-        self.table = StoredTable(spark, root, schema, by_period("date", "year"))
+        self.table = StoredTable(spark, root, schema, by_period("date", "year"), [*SITE, "date"], _latest)
 
     def follow(
         self, pixels: DataFrame, sites: DataFrame, scenes: DataFrame, grids: DataFrame, interval: str | None = None
@@ -29,8 +29,8 @@ class SiteNdvi:
         covering = covering_scenes(sites, scenes, grids)
         cells = CellPicker(covering.select(*SITE, *PIXEL, "acquired_at", acquisition_date()))
 
-        def upsert(batch: DataFrame, number: int) -> None:
-            self.table.merge(_latest(cells.pick_distinct(batch)), _latest, str(number))
+        def upsert(batch: DataFrame, load: str) -> None:
+            self.table.append(_latest(cells.pick_distinct(batch)), load)
 
         return start_stream(ndvi_pixels(pixels), upsert, self.table.root, interval)
 

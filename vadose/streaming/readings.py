@@ -12,7 +12,7 @@ from vadose.operators.balancing import large_table
 from vadose.operators.daily import reading_date
 from vadose.operators.sensors import soil_moisture
 from vadose.schemas import NETWORK, TABLES
-from vadose.sinks.stored import StoredTable, by_bucket, by_period
+from vadose.sinks.stored import StoredTable, by_period
 from vadose.storage import qualify
 from vadose.streaming.runner import start_stream
 
@@ -28,24 +28,21 @@ def follow_daily_statistics(
 class LatestReadings:
     """The newest plausible reading of every soil-moisture sensor, with its position, for a live map."""
 
+    _PLACE = ("network", "station", "latitude", "longitude")
+
     def __init__(self, spark: SparkSession, root: str):
         schema = (
             "sensor_key long, network string, station string, latitude double, longitude double, "
             "ts timestamp_ntz, value double, delivered_at timestamp_ntz"
         )
-        self.table = StoredTable(spark, root, schema, by_bucket("sensor_key"))
+        self.table = StoredTable(spark, root, schema, keys=["sensor_key"], combine=self._newest)
 
     def follow(self, stream: DataFrame, sensors: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert from a stream of observations. A reading that arrives late never replaces a newer one."""
-        place = ["network", "station", "latitude", "longitude"]
-        places = soil_moisture(sensors).select("sensor_key", *place)
-
-        def newest(rows: DataFrame, *carried: str) -> DataFrame:
-            row = F.max(F.struct("ts", "delivered_at", "value", *carried))
-            return rows.groupBy("sensor_key").agg(row.alias("row")).select("sensor_key", "row.*")
+        places = soil_moisture(sensors).select("sensor_key", *self._PLACE)
 
-        def upsert(batch: DataFrame, number: int) -> None:
-            self.table.merge(newest(batch).join(places, "sensor_key"), lambda rows: newest(rows, *place), str(number))
+        def upsert(batch: DataFrame, load: str) -> None:
+            self.table.append(self._newest(batch).join(places, "sensor_key"), load)
 
         readings = stream.select("sensor_key", "ts", "delivered_at", "value")
         return start_stream(readings.where(F.col("value").between(*MOISTURE_RANGE)), upsert, self.table.root, interval)
@@ -54,13 +51,17 @@ class LatestReadings:
         """One row per sensor that has reported."""
         return self.table.read().drop("delivered_at")
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        row = F.struct("ts", "delivered_at", "value", *(name for name in self._PLACE if name in rows.columns))
+        return rows.groupBy("sensor_key").agg(F.max(row).alias("row")).select("sensor_key", "row.*")
+
 
 class ReportingSessions:
     """Each sensor's unbroken reporting periods. A late delivery can join two of them."""
 
     def __init__(self, spark: SparkSession, root: str, longest_pause: timedelta = timedelta(hours=36)):
         schema = "sensor_key long, session_start timestamp_ntz, session_end timestamp_ntz, reading_count long"
-        self.table = StoredTable(spark, root, schema, by_bucket("sensor_key"))
+        self.table = StoredTable(spark, root, schema, keys=["sensor_key"], combine=self._joined)
         self.longest_pause = longest_pause
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -72,14 +73,14 @@ class ReportingSessions:
         """All sessions, including each sensor's last, which may still grow."""
         return self.table.read()
 
-    def _add(self, batch: DataFrame, number: int) -> None:
+    def _add(self, batch: DataFrame, load: str) -> None:
         # The readings in one slot of the pause's length are surely one session, so only slots have to be sorted.
         seconds = (F.col("ts") - utc_time("1970-01-01")).cast("decimal(18, 6)")
         slot = F.floor(seconds.cast("double") / self.longest_pause.total_seconds())
         slots = batch.groupBy("sensor_key", slot).agg(
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("reading_count")
         )
-        self.table.merge(slots, self._joined, str(number))
+        self.table.append(self._joined(slots), load)
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         """Join the spans of a sensor that overlap or lie no more than the longest pause apart."""
@@ -112,7 +113,7 @@ class ScreenedReadings:
         self.accepted = StoredTable(spark, f"{self.root}/accepted", TABLES["observations"], by_period("ts"))
         self.late = StoredTable(spark, f"{self.root}/late", TABLES["observations"])
         tally = "continent string, network string, date date, accepted_count long, repeat_count long, late_count long"
-        self._tallies = StoredTable(spark, f"{self.root}/counts", tally, by_period("date", "month"))
+        self._tallies = StoredTable(spark, f"{self.root}/counts", tally, keys=[*NETWORK, "date"], combine=self._summed)
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Screen a stream of observations."""
@@ -122,11 +123,11 @@ class ScreenedReadings:
         """Accepted, repeated and late rows per network and day of the reading."""
         return self._tallies.read()
 
-    def _screen(self, batch: DataFrame, number: int) -> None:
-        load, is_late = str(number), F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
+    def _screen(self, batch: DataFrame, load: str) -> None:
+        is_late = F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
         self.accepted.append(self._unseen(batch.where(~is_late)), load)
         self.late.append(batch.where(is_late), load)
-        self._tallies.merge(self._tally(batch, is_late, self.accepted.read_written_by(load)), self._summed, load)
+        self._tallies.append(self._tally(batch, is_late, self.accepted.read_written_by(load)), load)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """The first delivery of each reading that isn't stored yet."""
