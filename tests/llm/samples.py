@@ -38,7 +38,8 @@ def documents(spark: SparkSession, rows: list) -> DataFrame:
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    unsortable = F.create_map(F.lit(1), F.lit(2)).alias("map")
+    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING), unsortable)
 
 
 def rows_of(result: DataFrame) -> list[dict]:

@@ -38,13 +38,14 @@ def test_templates_are_those_of_plain_loops(spark, like_a_cluster):
     chance, rules = random.Random(3), TemplateRules(min_texts=3)
 
     def line() -> str:
-        return " ".join(chance.choices(["a", "b", "c", "d", "e", "7", "v2"], [20, 8, 2, 1, 1, 2, 2], k=chance.randint(1, 6)))
+        return " ".join(chance.choices("a b c d e 7 v2".split(), [20, 8, 2, 1, 1, 2, 2], k=chance.randint(1, 6)))
 
     texts = ["\n".join(line() for _ in range(6)) for _ in range(120)]
     texts += texts[:10]
     expected = recurring_by_loops(texts, rules)
     assert 100 < len(expected) < 500
-    assert tuples(recurring_lines(documents(spark, texts), rules).select("doc_order", "line_number", "template")) == expected
+    found = recurring_lines(documents(spark, texts), rules)
+    assert tuples(found.select("doc_order", "line_number", "template")) == expected
 
 
 def test_variable_fields_are_generalised_and_prose_stays(spark):

@@ -91,7 +91,8 @@ def test_classes_are_those_of_all_pairs_but_few_pairs_are_compared(spark, like_a
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
-    rows, expected = rows_of(near_duplicates.near_duplicate_classes(documents(spark, texts))), classes_of_all_pairs(texts)
+    rows = rows_of(near_duplicates.near_duplicate_classes(documents(spark, texts)))
+    expected = classes_of_all_pairs(texts)
     assert [(row["class_id"], row["class_size"], row["is_duplicate"]) for row in rows] == [
         (first, expected.count(first), first != number) for number, first in enumerate(expected)
     ]
@@ -100,7 +101,8 @@ def test_classes_are_those_of_all_pairs_but_few_pairs_are_compared(spark, like_a
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, edited(prose(905, 200_000), 7)), (950, "two words")]))
+    further = [(None, edited(prose(905, 200_000), 7)), (950, "two words")]
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *further]))
     rows = rows_of(near_duplicates.near_duplicate_classes(docs))
     assert Counter((row["doc_id"], row["class_id"], row["class_size"], row["is_duplicate"]) for row in rows) == {
         (-7, -7, 4, False): 1, (900, -7, 4, True): 1, (901, -7, 4, True): 1, (None, -7, 4, True): 1,

@@ -65,7 +65,8 @@ def test_losses_of_seen_and_unseen_texts(spark, like_a_cluster, order, resident_
         assert sum(textbook.probability((*gram[:-1], END + n)) for n in range(vocabulary.size)) == pytest.approx(1)
 
     scored = [*texts[:4], prose(99, 50), prose(5, 30, "bb"), "NEW 123 ???"]
-    losses = token_losses(documents(spark, scored), fit_kneser_ney(documents(spark, texts), vocabulary, order), resident_share)
+    model = fit_kneser_ney(documents(spark, texts), vocabulary, order)
+    losses = token_losses(documents(spark, scored), model, resident_share)
     expected = [(number, len(text.split()) + 1, textbook.loss(text)) for number, text in enumerate(scored)]
     assert_same_rows(losses.drop("text_hash"), expected)
 

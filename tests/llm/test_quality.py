@@ -18,6 +18,7 @@ from vadose.llm.queries import perplexity_quality
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+PIECES = st.sampled_from(["a ", "b ", "a\n", "\n", "\r", "é|", "\xa0", "🙂<"])
 
 
 def counted_by_loops(text: str) -> tuple[int, ...]:
@@ -25,19 +26,19 @@ def counted_by_loops(text: str) -> tuple[int, ...]:
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", "\r", "é|", "\xa0", "🙂<"])).map("".join), min_size=1))
+@given(st.lists(st.lists(PIECES).map("".join), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_statistics_of_any_texts(texts):
     assert list(zip(*text_statistics._measure(pa.array(texts)))) == list(map(counted_by_loops, texts))
 
 
 def test_each_language_has_its_own_band_with_two_ends(spark, like_a_cluster):
-    chance = random.Random(0)
-    marks = ["Q", "z", "7", ".", ",", "%"]
-    noise = " ".join(f"{chance.choice(marks)}{n:0{chance.choice([1, 9, 30])}}{chance.choice(marks)}" for n in range(300))
+    pick, marks = random.Random(0).choice, "Qz7.,%"
+    noise = " ".join(f"{pick(marks)}{n:0{pick([1, 9, 30])}}{pick(marks)}" for n in range(300))
     table = " | ".join(f"Cell{n}" for n in range(150))
     texts = [(n, prose(n, 200, name), name) for n, name in enumerate(["aa", "cc"] * 40)]
     texts += [(100, noise, "aa"), (101, table, "aa"), (102, noise, "rare"), (103, prose(1, 200), "rare")]

@@ -52,7 +52,8 @@ def test_cuts_are_optimal_and_use_every_shard(spark, monkeypatch, sizes, shards)
 def test_rows_follow_the_order_of_their_groups(spark, like_a_cluster):
     sizes = random_sizes(4, 300)
     rows = [(n, None if n < 5 else 20 if n % 3 == 0 else n % 41, size) for n, size in enumerate(sizes)]
-    placed = sharding.assign_shards(frame(spark, "doc_id long, host long, size long", rows), 4, F.col("host"), F.col("size"))
+    pages = frame(spark, "doc_id long, host long, size long", rows)
+    placed = sharding.assign_shards(pages, 4, F.col("host"), F.col("size"))
     in_order = tuples(placed.select("host", "doc_id", "size", "shard", "slot"))
     counts, by_shard, by_host = Counter(), Counter(), Counter()
     for host, _, size, shard, slot in in_order:

@@ -76,7 +76,7 @@ def rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], input
     """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     result = operator(docs.select("doc_id", "text", *inputs, others))
-    return result.select(*(F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+    return result.select(*("text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -75,5 +75,6 @@ def as_text(signatures: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal signatures, from 0 to 1, among the subsets in which either document has a term."""
-    compared = F.array_compact(F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))))
+    agreements = F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
+    compared = F.array_compact(agreements)
     return F.size(F.array_remove(compared, False)) / F.size(compared)

@@ -36,7 +36,7 @@ class LanguageModel(NamedTuple):
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text`` under its ``lang``. Rows that lack either, or a letter, teach nothing."""
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
     partial = map_slices(texts, _count_features, "lang string, feature int, count double")
     counted = materialize(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
     languages = sorted(row.lang for row in counted.select("lang").distinct().take(MAX_LANGUAGES + 1))
@@ -51,7 +51,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, span_words: int = 4, penalty: float = 4.0) -> DataFrame:
-    """Add ``languages``, the chosen set with each one's ``share`` of the text, largest first, and that as ``lang_pred``.
+    """Add ``languages``, the chosen set with each one's ``share`` of the text, and the largest as ``lang_pred``.
 
     ``score`` is the largest share, times the probability of its language against those left out. A further language
     must add ``penalty`` × log(1 + words) to the log-likelihood. Ties go to the first language in alphabetical order. A
@@ -68,7 +68,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, span_words: int =
         names, ranking = pa.array([UNDETERMINED, *model.languages]), np.argsort(-shares.T, axis=1, kind="stable")
         ranked = np.take_along_axis(shares.T, ranking, axis=1)
         entries = pa.StructArray.from_arrays([names.take(ranking[ranked > 0]), ranked[ranked > 0]], ["lang", "share"])
-        return names.take(ranking[:, 0]), scores, pa.ListArray.from_arrays(offsets_of((ranked > 0).sum(axis=1)), entries)
+        sets = pa.ListArray.from_arrays(offsets_of((ranked > 0).sum(axis=1)), entries)
+        return names.take(ranking[:, 0]), scores, sets
 
     schema = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
     return with_computed(docs, text_or_empty(), identify, schema)

@@ -54,8 +54,8 @@ def language_mixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each document in 16 shards of nearly equal bytes that keep equal texts together."""
-    checksum = F.crc32(text_or_empty()).alias("text_crc32")
-    sized = read_table(spark, sf_dir).select("doc_id", stored_size().alias("size"), checksum, equal_texts().alias("group"))
+    docs, checksum = read_table(spark, sf_dir), F.crc32(text_or_empty()).alias("text_crc32")
+    sized = docs.select("doc_id", stored_size().alias("size"), checksum, equal_texts().alias("group"))
     placed = assign_shards(sized, SHARDS, F.col("group"), F.col("size"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
