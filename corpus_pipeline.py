@@ -6,6 +6,9 @@ later stages, used alone, treat them as empty. Null or repeated ids and empty ta
 repeated rows end as one at the removal of near duplicates.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines with a recurring template. The first document keeps them, so a family of near copies leaves one."""
-    return _recounted(rewritten(docs, lambda texts: _not_emptied(drop_template_lines(texts, keep_first=True), "removed_lines")))
+    return _shortened(docs, partial(drop_template_lines, keep_first=True), "removed_lines")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document holds."""
-    return _recounted(rewritten(docs, lambda texts: _not_emptied(remove_repeated_passages(texts), "removed_bytes")))
+    return _shortened(docs, remove_repeated_passages, "removed_bytes")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir``, and reread."""
+    """Apply the stages to ``documents``. Each result is written under ``spark.checkpoint.dir``, and reread."""
     docs, folder = read_table(spark, sf_dir), new_work_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
@@ -63,10 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _not_emptied(shortened: DataFrame, removed: str) -> DataFrame:
-    """Without the documents that have just lost all their words."""
-    return shortened.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
-
-
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _shortened(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], removed: str) -> DataFrame:
+    """Apply an operator that cuts texts, drop the documents that lose all their words, and recount ``n_chars``."""
+    stays = (F.col(removed) == 0) | F.col("text").rlike(r"\S")
+    result = rewritten(docs, lambda texts: operator(texts).where(stays))
+    return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result
