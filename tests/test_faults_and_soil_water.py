@@ -38,7 +38,8 @@ def test_each_verdict_and_where_its_readings_are_stored(spark, tmp_path):
 def test_a_stuck_run_ignores_fill_values_and_ends_at_a_gap_or_another_value(spark):
     rows = [reading(f"2024-01-{number:02}", 0.25) for number in (1, 2, 2, 3, 5, 6, 7, 8, 9)]
     rows += [reading("2024-01-02 06:00", -9999.0), reading("2024-01-03 06:00", 0.25), reading("2024-01-07", 0.5)]
-    assert tuples(stuck_runs(table(spark, "observations", rows))) == [(1, day("2024-01-01"), day("2024-01-03"), 3, 0.25, 4)]
+    runs = stuck_runs(table(spark, "observations", rows))
+    assert tuples(runs) == [(1, day("2024-01-01"), day("2024-01-03"), 3, 0.25, 4)]
 
 
 def test_unknown_rain_is_not_dry_weather(spark):

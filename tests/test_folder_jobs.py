@@ -289,7 +289,8 @@ def test_catalog_from_archives(spark, tmp_path):
 def test_one_path_opens_each_whole_output_of_a_catalog_from_many_tasks(spark, tables_folder, tmp_path, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     built = build_catalog(Tables(spark, tables_folder).members.repartition(3), str(tmp_path))
-    for name, rows in (("catalog.csv", built.sensors), ("catalog.parquet", built.sensors), ("rejects.parquet", built.rejects)):
+    outputs = {"catalog.csv": built.sensors, "catalog.parquet": built.sensors, "rejects.parquet": built.rejects}
+    for name, rows in outputs.items():
         stored = ds.dataset(tmp_path / name, format=name.partition(".")[2])
         assert len(stored.files) > 1
         assert tuples(stored.to_table(["file_path"])) == tuples(rows.select("file_path"))

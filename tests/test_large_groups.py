@@ -134,7 +134,7 @@ def test_the_pairs_of_one_dense_field_are_formed_by_many_tasks(spark):
 def test_a_dominant_station_is_calibrated_by_many_tasks_with_two_partners_for_each_sensor(spark, like_a_cluster):
     depths = [7 * key % 60 for key in range(60)]
     sensors = [{"sensor_key": key, "depth_from": depth, "depth_to": depth} for key, depth in enumerate(depths)]
-    days = [(key, day("2024-01-01") + datetime.timedelta(n), (key + 1) * n / 999) for key in range(60) for n in range(10)]
+    days = [(key, day(f"2024-01-1{n}"), (key + 1) * n / 999) for key in range(60) for n in range(10)]
     fits = depth_neighbour_fits(
         table(spark, "sensors", sensors), frame(spark, "sensor_key long, date date, sm_mean double", days)
     )

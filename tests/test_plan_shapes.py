@@ -63,7 +63,7 @@ def test_each_file_is_searched_once(plan_of):
     assert plan_of(catalog.coords_from_metadata).count("location|coordinates|position") == 1
 
 
-@pytest.mark.parametrize("query", [ground.site_daily_statistics, ground.moisture_by_land_cover, reports.network_summary])
+@pytest.mark.parametrize("query", [ground.site_daily_statistics, ground.soil_water_index, reports.network_summary])
 def test_readings_of_other_sensors_are_dropped_before_the_first_aggregate(spark, tables_folder, capsys, query):
     query(spark, tables_folder).explain()
     steps = capsys.readouterr().out.splitlines()

@@ -99,11 +99,12 @@ def test_a_small_delivery_costs_what_it_brings_however_many_came_before(spark, t
 
 def test_a_stream_after_back_fills_gives_what_a_rebuild_gives(spark, tmp_path):
     rows, daily = shuffled_readings(), RunningDailyStatistics(spark, str(tmp_path / "out"))
+    for part, name in enumerate(["0", "1", "observations"]):
+        pq.write_table(arrow_table("observations", rows[part::3]), tmp_path / f"{name}.parquet")
     for load in (0, 1):
-        daily.add(table(spark, "observations", rows[load::3]), load)
-    pq.write_table(arrow_table("observations", rows[2::3]), tmp_path / "observations.parquet")
+        daily.add(spark.read.parquet(f"{tmp_path}/{load}.parquet"), load)
     follow_daily_statistics(Tables(spark, str(tmp_path)).stream("observations"), daily).awaitTermination()
-    rebuilt = daily_statistics(table(spark, "observations", rows), ["mean", "min", "max", "std"])
+    rebuilt = daily_statistics(spark.read.parquet(f"{tmp_path}/*.parquet"), ["mean", "min", "max", "std"])
     assert_same_rows(daily.read().drop("refresh_action"), rebuilt)
 
 

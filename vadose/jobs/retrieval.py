@@ -87,7 +87,7 @@ def moisture_maps(model_path: str | None, imagery: Tables) -> DataFrame:
 
     ``basis`` says what the estimate rests on, ``vv_and_vh`` or ``vv_only``, or why it is null, ``no_vv`` or
     ``no_model``. A pixel takes the most recent NDVI of its own cell. ``terrain`` says whether the ground is ``gentle``,
-    too ``steep`` to trust the estimate, or ``unknown``. The model learns from IW scenes, so ``instrument_mode`` is given.
+    too ``steep`` to trust the estimate, or ``unknown``. ``instrument_mode`` is given, as models learn from IW alone.
     """
     model = RetrievalModel.load(imagery.spark, model_path) if model_path else None
     scene = ["scene_id", "grid_id", "acquired_at", acquisition_date()]
@@ -98,7 +98,8 @@ def moisture_maps(model_path: str | None, imagery: Tables) -> DataFrame:
         .agg(F.max(F.struct("acquired_at", "scene_id", "ndvi"))["ndvi"].alias("value"))
     )
     bands = imagery.radar_pixels.withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
-    pixels = distinct_evenly(bands).join(lookup_table(imagery.scenes.select(*scene, "instrument_mode")), "scene_id", "left")
+    described = lookup_table(imagery.scenes.select(*scene, "instrument_mode"))
+    pixels = distinct_evenly(bands).join(described, "scene_id", "left")
     basis = F.when(F.col("vv").isNull(), "no_vv").when(F.col("vh").isNull(), "vv_only").otherwise("vv_and_vh")
     slope = F.col("slope")
     terrain = F.when(slope > STEEP_SLOPE, "steep").when(slope.isNotNull(), "gentle").otherwise("unknown")

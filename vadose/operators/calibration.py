@@ -1,8 +1,8 @@
 """Lines between the sensors of a station, to check for drift and to fill one sensor's gaps from another.
 
 ``depth_neighbour_fits`` pairs each sensor with the next one up and down, and so suits a station of any size.
-``sensor_pair_fits`` has a row for every pair, which grows with the square of a station's sensors; it cuts a large station
-into blocks to spread them. Either way whole series are paired and not days, and each pair is fitted where it is formed.
+``sensor_pair_fits`` has a row for every pair, and so grows with the square of a station's sensors; it cuts a large
+station into blocks to spread them. Both pair whole series and not days, and fit each pair where it is formed.
 """
 
 from pyspark.sql import DataFrame

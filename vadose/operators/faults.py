@@ -87,7 +87,7 @@ def stuck_runs(readings: DataFrame, fewest_days: int = 3) -> DataFrame:
 
 
 def wetting_without_rain(sensors: DataFrame, observations: DataFrame, least_rise: float = 0.05) -> DataFrame:
-    """The days on which a surface sensor's mean rose sharply, though its station measured no rain then or the day before.
+    """The days when a surface sensor's mean rose sharply, though its station had no rain then or the day before.
 
     Rain that wasn't measured doesn't count as dry weather.
     """

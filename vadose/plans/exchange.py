@@ -79,7 +79,7 @@ def union_series(spark: SparkSession, folder: str) -> DataFrame:
     sensors = soil_moisture(tables.sensors)
     loaded = daily_statistics(readings_of(sensors, tables.observations), ["mean"], valid_range=None)
     downloaded = read_archive_days(archives_in_table(tables.archives), ["mean"], valid_range=None).located()
-    exported = wide_csv_to_long(spark, folder).where(F.col("statistic") == "mean").withColumn("sm_mean", finite("value"))
+    exported = wide_csv_to_long(spark, folder).where("statistic = 'mean'").withColumn("sm_mean", finite("value"))
     stacked = series.union_series(
         loaded.join(sensors, "sensor_key").select(F.lit("loaded").alias("source"), *columns, "sensor_key"),
         downloaded.select(F.lit("downloaded").alias("source"), *columns, "archive", "file_path"),

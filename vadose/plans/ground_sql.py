@@ -229,7 +229,8 @@ by_depth AS (
     SELECT sensor_key, row_number() OVER (
         PARTITION BY continent, network, station ORDER BY {finite("depth_from + depth_to")} NULLS FIRST, sensor_key
     ) AS place
-    FROM moisture_sensors WHERE sensor_key IN (SELECT sensor_key FROM sensor_days GROUP BY 1 HAVING count(sm_mean) >= 10)
+    FROM moisture_sensors
+    WHERE sensor_key IN (SELECT sensor_key FROM sensor_days GROUP BY 1 HAVING count(sm_mean) >= 10)
 ),
 neighbour_fits AS (
     SELECT f.* FROM ({SENSOR_PAIR_CALIBRATION}) f JOIN by_depth a USING (sensor_key)

@@ -96,7 +96,7 @@ class StoredTable:
         return self._scan(state["written"] if load == state["load"] else json.loads(read_text(self._record_of(load))))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that were merged, replaced or never committed. They can be cleared while no job uses the table."""
+        """The folders that were merged, replaced or never committed, which can be cleared while no job runs."""
         state = self._state()
         needed = {*state["written"], *chain.from_iterable(state["partitions"].values())}
         written = (self._partitions_in(f"data/{name}").values() for name in list_names(f"{self.root}/data"))
@@ -112,8 +112,8 @@ class StoredTable:
         partitions = {} if replace else state["partitions"]
         for name, folder in written.items():
             partitions[name] = partitions.get(name, {}) | folder
-        folders = list(chain.from_iterable(written.values()))
-        self._commit({"load": load, "load_count": state["load_count"] + 1, "written": folders, "partitions": partitions})
+        folders, count = list(chain.from_iterable(written.values())), state["load_count"] + 1
+        self._commit({"load": load, "load_count": count, "written": folders, "partitions": partitions})
         self._merge_folders(_piled_up)
 
     def compact(self) -> None:

@@ -28,7 +28,7 @@ _CHUNKS = pa.schema({"path": pa.string(), "first_row": pa.int64(), "content": pa
 
 
 def read_chunks(files: DataFrame, root: str, multiline: bool, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Rows of ``path``, ``content`` (the header and about a megabyte of records) and the number of its ``first_row``."""
+    """Rows of ``path``, ``content`` (the header and a megabyte of records) and the number of its ``first_row``."""
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
     blocks = files.where(F.col("size_bytes") > 0).select("path", "size_bytes", F.explode(starts).alias("start"))
     blocks = blocks.withColumn("stop", F.col("start") + block_bytes)
