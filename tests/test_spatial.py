@@ -127,7 +127,8 @@ def test_groups_follow_chains_exactly(spark, like_a_cluster):
     assert_same_rows(proximity_groups(table(spark, "sensors", rows)), expected)
 
 
-def test_components_of_long_chains_and_a_hub(spark, like_a_cluster):
+@pytest.mark.parametrize("edges_per_task", [100, 1000])
+def test_components_of_long_chains_and_a_hub(spark, like_a_cluster, edges_per_task):
     shuffled = random.Random(8).sample(range(1000, 1400), 400)
     edges = [
         *itertools.pairwise(range(300)),
@@ -137,7 +138,7 @@ def test_components_of_long_chains_and_a_hub(spark, like_a_cluster):
     ]
     label = smallest_reachable(set(itertools.chain(*edges)), edges)
     expected = [(node, root) for node, root in label.items() if node != root]
-    assert_same_rows(connected_components(frame(spark, "a long, b long", edges * 2)), expected)
+    assert_same_rows(connected_components(frame(spark, "a long, b long", edges * 2), edges_per_task), expected)
 
 
 def test_impossible_distances_are_rejected():

@@ -5,6 +5,7 @@ Beyond" (2014): the number of edges never grows, and a chain of n nodes takes ab
 every task merges what it can see in its own share of the edges, which saves most of the steps.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 from vadose.operators.balancing import lookup_table
 from vadose.storage import materialize
 
+# The more edges a task sees, the more it can merge. This many take about a hundred megabytes to work on.
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``root``. The roots themselves get no row.
 
     ``edges`` has two integer columns, in any order, with or without repeats.
@@ -24,8 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(name).cast("long") for name in edges.columns)
     links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     while True:
-        links = materialize(links.distinct().mapInArrow(_merge_locally, "node long, root long"))
-        if _is_settled(links):
+        links = materialize(links.distinct())
+        tasks = math.ceil(links.count() / edges_per_task)
+        if not tasks:
+            return links
+        links = materialize(links.coalesce(tasks).mapInArrow(_merge_locally, "node long, root long"))
+        if tasks == 1 or _is_settled(links):
             return links
         links = _small_star(materialize(_large_star(links)))
 
