@@ -5,8 +5,8 @@ texts themselves. The classes are the connected components of all such links, bu
 
 1. Exact copies are one node from the start, known by the 64-bit hash of their text.
 2. Each text is compared with the most central text of its buckets, which settles a family of near copies in one step.
-3. Only texts that still lie in different classes are paired, and only if the shingles that they share with any other
-   text could make them similar enough. That rules out the texts that merely quote one popular passage.
+3. Where a bucket still holds several classes, its texts are paired only if they share one of their rarest shingles,
+   with enough shingles left to be similar. That is exact, and rules out texts that merely quote one popular passage.
 """
 
 from functools import partial
@@ -78,9 +78,10 @@ def _classes_of_texts(docs: DataFrame, rules: Similarity) -> DataFrame:
 
     spokes = members.where(F.col("node") != F.col("centre"))
     roots = connected_components(_verified(spokes.select("node", F.col("centre").alias("other")), texts, rules))
-    unsettled = _unsettled_members(spokes, roots)
+    unsettled = _unsettled_nodes(spokes, roots)
     if not unsettled.isEmpty():
-        roots = connected_components(roots.union(_verified(_possible_pairs(unsettled, texts, rules), texts, rules)))
+        pairs = _possible_pairs(texts.join(large_table(unsettled), "node"), rules)
+        roots = connected_components(roots.union(_verified(pairs, texts, rules)))
 
     nodes = distinct.select(F.col("text_hash").alias("node"), *KEY, "rows", "salts")
     values = F.min(F.struct(*KEY)).alias("first"), F.sum("rows").alias("class_size")
@@ -120,46 +121,61 @@ def _verified(pairs: DataFrame, texts: DataFrame, rules: Similarity) -> DataFram
     return map_slices(halves.join(large_table(texts.toDF("other", "other_text")), "other"), verify, "node long, other long")
 
 
-def _unsettled_members(spokes: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``bucket``, ``node`` and ``root`` where the nodes of a bucket, apart from its centre, lie in several classes."""
-    rooted = _with_roots(spokes.select("bucket", "node"), roots)
-    is_mixed = (F.min("root") < F.max("root")).alias("is_mixed")
-    return materialize(with_group_values(rooted, ["bucket"], ["node"], is_mixed, having=F.col("is_mixed")).drop("is_mixed"))
+def _unsettled_nodes(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``node``, with its ``root``, of the buckets whose nodes, apart from the centre, lie in several classes."""
+    rooted, is_mixed = _with_roots(spokes.select("bucket", "node"), roots), F.min("root") < F.max("root")
+    mixed = with_group_values(rooted, ["bucket"], ["node"], is_mixed.alias("is_mixed"), having=F.col("is_mixed"))
+    return materialize(mixed.select("node", "root").distinct())
 
 
-def _shared_mass(texts: DataFrame, rules: Similarity) -> DataFrame:
-    """For each ``node``, the ``size`` of its bag, and how much of that is ``shared`` with any other of these texts."""
+def _rarest_shingles(texts: DataFrame, rules: Similarity) -> DataFrame:
+    """Those shingles of each text that can be the rarest one it has in common with a similar text.
+
+    ``rest`` is the weight of such a shingle and of all more frequent ones, and ``size`` that of the whole bag.
+    """
 
     def entries(batch: pa.RecordBatch) -> tuple:
-        """A row for each shingle, and one for each text that carries its size under a shingle of its own."""
-        bags, nodes = shingle_bags(batch["text"], rules.shingle_words), batch["node"].to_numpy()
-        return (
-            np.append(nodes, nodes[bags.bag]),
-            np.append(nodes, bags.element.view(np.int64)),
-            np.pad(bags.weight, (len(nodes), 0)),
-            np.pad(bags.sizes().astype(np.int64), (0, len(bags.bag))),
-        )
-
-    shingles = map_slices(texts, entries, "node long, shingle long, weight long, size long").groupBy("shingle")
-    private = shingles.agg(*(F.max(name).alias(name) for name in ("node", "weight", "size")), F.count("*").alias("texts"))
-    mass = F.sum("size").alias("size"), (F.sum("size") - F.sum("weight")).alias("shared")
-    return private.where(F.col("texts") == 1).groupBy("node").agg(*mass)
-
-
-def _possible_pairs(unsettled: DataFrame, texts: DataFrame, rules: Similarity) -> DataFrame:
-    """The pairs in a bucket, from different classes, whose shared shingles could reach the threshold."""
-    mass = _shared_mass(texts.join(large_table(unsettled.select("node")), "node", "left_semi"), rules)
-    hopeful = large_table(mass.where(F.col("shared") / F.col("size") >= rules.threshold))
-    members = materialize(unsettled.join(hopeful, "node").withColumn("salt", salt("node")))
-    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"), salts_seen())
-    largest = F.max(F.struct("nodes", "root"))["root"].alias("largest")
-    buckets = classes.groupBy("bucket").agg(largest, F.bit_or("salts").alias("salts"))
-    # Only the nodes outside a bucket's largest class look for partners, in each salted part of the bucket.
-    seekers = members.drop("salt").join(lookup_table(buckets), "bucket").where(F.col("root") != F.col("largest"))
-    partners = members.select("bucket", "salt", F.struct("node", "root", "size", "shared").alias("partner"))
+        bags = shingle_bags(batch["text"], rules.shingle_words)
+        owners = (batch[name].take(bags.bag) for name in ("node", "root"))
+        return *owners, bags.sizes().astype(np.int64)[bags.bag], bags.element.view(np.int64), bags.weight
+
+    shingles = map_slices(texts, entries, "node long, root long, size long, shingle long, weight long")
+    shared = with_group_values(shingles, ["shingle"], ["node"], F.count("*").alias("texts"), having=F.col("texts") > 1)
+    rest = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")).alias("rest")
+    ranked = shared.select("node", "root", "size", "shingle", rest)
+    return ranked.where(F.col("rest") / F.col("size") >= rules.threshold)
+
+
+def _possible_pairs(texts: DataFrame, rules: Similarity) -> DataFrame:
+    """The pairs from different classes that could reach the threshold, by prefix filtering (Xiao et al., 2008).
+
+    Two texts overlap by at most the smaller ``rest`` at their rarest common shingle, so no similar pair is missed.
+    """
+
+    def could_match(rest: Column, size: Column) -> Column:
+        overlap = F.least("rest", rest)
+        return overlap / (F.col("size") + size - overlap) >= rules.threshold
+
+    members = materialize(_rarest_shingles(texts, rules).withColumn("salt", salt("node")))
+    classes = members.groupBy("shingle", "root").agg(
+        F.count("*").alias("nodes"), F.min("size").alias("smallest"), salts_seen()
+    )
+    groups = classes.groupBy("shingle").agg(
+        F.max(F.struct("nodes", "root"))["root"].alias("main_root"),
+        F.min("smallest").alias("smallest"),
+        F.bit_or("salts").alias("salts"),
+        F.count("*").alias("classes"),
+    )
+    # Only the texts outside a shingle's main class look for partners, in each salted part of its group.
+    seekers = members.drop("salt").join(lookup_table(groups.where(F.col("classes") > 1)), "shingle")
+    seekers = seekers.where(F.col("root") != F.col("main_root"))
+    seekers = seekers.where(could_match(F.col("rest"), F.greatest("smallest", "rest")))
+    partners = members.select("shingle", "salt", F.struct("node", "root", "size", "rest").alias("partner"))
     partner = F.col("partner")
-    overlap = F.least("shared", partner["shared"])
-    is_new = (partner["root"] == F.col("largest")) | (partner["root"] < F.col("root"))
-    could_match = overlap / (F.col("size") + partner["size"] - overlap) >= rules.threshold
-    pairs = per_salt(seekers).join(large_table(partners), ["bucket", "salt"]).where(is_new & could_match)
-    return pairs.select("node", partner["node"].alias("other"))
+    is_new = (partner["root"] == F.col("main_root")) | (partner["root"] < F.col("root"))
+    return (
+        per_salt(seekers)
+        .join(large_table(partners), ["shingle", "salt"])
+        .where(is_new & could_match(partner["rest"], partner["size"]))
+        .select("node", partner["node"].alias("other"))
+    )
