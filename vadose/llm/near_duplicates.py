@@ -44,10 +44,11 @@ def near_duplicate_classes(docs: DataFrame, rules: Similarity = Similarity()) ->
     own = key_columns()
 
     def columns(found: Column) -> dict[str, Column]:
+        first = found["first"]
         return {
-            "class_id": F.nullif(found["first"]["doc_order"], F.lit(NULL_ID_ORDER)),
+            "class_id": F.nullif(first["doc_order"], F.lit(NULL_ID_ORDER)),
             "class_size": found["class_size"],
-            "is_duplicate": found["first"] != F.struct(*(column.alias(name) for name, column in own.items())),
+            "is_duplicate": (first["doc_order"] != own["doc_order"]) | (first["text_hash"] != found["text_hash"]),
         }
 
     keys = {"text_hash": own["text_hash"], "salt": salt(own["doc_order"])}
