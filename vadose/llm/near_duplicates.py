@@ -56,7 +56,7 @@ def near_duplicate_classes(docs: DataFrame, rules: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, rules: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class of ``near_duplicate_classes``: its first document, with the columns it came with."""
+    """Exactly one row of each of the ``near_duplicate_classes``: its first document, with its own columns."""
     firsts = _classes_of_texts(docs, rules).where(F.col("first.text_hash") == F.col("text_hash")).select("first.*")
     names = [spare_name(docs, name) for name in KEY]
     keyed = docs.withColumns(dict(zip(names, key_columns().values())))
@@ -70,7 +70,12 @@ def _classes_of_texts(docs: DataFrame, rules: Similarity) -> DataFrame:
     distinct = materialize(
         signed.withColumn("salt", salt("doc_order"))
         .groupBy("text_hash")
-        .agg(F.min("doc_order").alias("doc_order"), F.first("buckets").alias("buckets"), F.count("*").alias("rows"), salts_seen())
+        .agg(
+            F.min("doc_order").alias("doc_order"),
+            F.first("buckets").alias("buckets"),
+            F.count("*").alias("rows"),
+            salts_seen(),
+        )
     )
     members = _shared_buckets(distinct)
     wanted = lookup_table(members.select("doc_order", F.col("node").alias("text_hash")).distinct())
@@ -94,7 +99,8 @@ def _sign(batch: pa.RecordBatch, rules: Similarity) -> tuple:
     components = signatures(shingle_bags(batch["text"], rules.shingle_words), rules.bands * rules.band_size)
     # Components are random numbers, each tied to its place, so their sum is a good hash of a band.
     buckets = components.reshape(-1, rules.band_size).sum(axis=1).view(np.int64)
-    return *(batch[name] for name in KEY), pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, rules.bands), buckets)
+    by_text = pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, rules.bands), buckets)
+    return *(batch[name] for name in KEY), by_text
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
@@ -119,7 +125,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, rules: Similarity) -> DataFram
 
     # The hot side, ``other``, comes last. Its rows then carry a text, so adaptive execution sees their true weight.
     halves = pairs.distinct().join(large_table(texts), "node")
-    return map_slices(halves.join(large_table(texts.toDF("other", "other_text")), "other"), verify, "node long, other long")
+    wholes = halves.join(large_table(texts.toDF("other", "other_text")), "other")
+    return map_slices(wholes, verify, "node long, other long")
 
 
 def _unsettled_nodes(spokes: DataFrame, roots: DataFrame) -> DataFrame:
