@@ -77,8 +77,8 @@ def simple_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The files that the catalog job sets aside for lack of coordinates, as read back from its output."""
     output = new_work_folder(spark, "catalog")
-    schema = run_catalog(spark, folder, output).rejects.schema
-    return spark.read.schema(schema).option("pathGlobFilter", "rejects*.parquet").parquet(output)
+    run_catalog(spark, folder, output)
+    return spark.read.parquet(f"{output}/rejects.parquet")
 
 
 def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
