@@ -15,9 +15,9 @@ from vadose.llm.documents import text_or_empty
 from vadose.operators.balancing import sized_for_join
 from vadose.storage import materialize
 
-# The share of the lexicon in each subset, from all of it to 1 term in 590. Large subsets tell near copies from looser
+# The share of the lexicon in each subset, from all of it to 1 term in 630. Large subsets tell near copies from looser
 # relatives, and small ones still match after heavy edits, so documents of any length get a graded likeness.
-SUBSET_SHARES = tuple(2 ** (-0.4 * step) for step in range(24))
+SUBSET_SHARES = tuple(2 ** (-0.3 * step) for step in range(32))
 
 
 def _distinct_terms(text: Column) -> Column:

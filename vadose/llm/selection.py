@@ -15,7 +15,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 2,
     The score is in nats for each token, and lower means closer to the target. The two models have the same order and
     smoothing, and share one vocabulary: the words that make up at least ``word_share`` of the target. Other words
     count as their shape. A null or empty text has one token, its end. Repeated rows all count towards the models. An
-    empty target gives a model under which all shapes are equally likely.
+    empty target gives a model under which all shapes are equally likely. Documents that are themselves part of the
+    target score lower than others of their kind, and more so the smaller the target is.
     """
     vocabulary = frequent_words(target, word_share)
     difference = subtract(fit_kneser_ney(target, vocabulary, order), fit_kneser_ney(docs, vocabulary, order))
