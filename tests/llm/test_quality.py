@@ -57,6 +57,12 @@ def test_each_language_has_its_own_band_with_two_ends(spark, like_a_cluster):
         assert np.log(band) == pytest.approx([lower - margin, upper + margin], abs=0.005)
 
 
+def test_a_flood_of_copies_neither_fails_itself_nor_its_language(spark):
+    texts = [(n, prose(n, 200, name), name) for n, name in enumerate(["aa", "aa", "cc"] * 35)]
+    texts += [(1000 + n, prose(-1, 200, "cc"), "cc") for n in range(300)]
+    assert all(row["kept"] for row in rows_of(rate_quality(documents(spark, texts))))
+
+
 def test_odd_rows(spark):
     odd = [*ODD_ROWS, (902, prose(902, 80), "bb")]
     rows = rows_of(rate_quality(with_clashing_columns(documents(spark, odd))))

@@ -9,14 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vadose.llm.documents import KEY, key_columns, with_results
+from vadose.llm.documents import KEY, key_columns, keyed_texts, with_results
 from vadose.llm.ngrams import fit_kneser_ney, frequent_words, token_losses
 from vadose.llm.text_statistics import with_text_statistics
 from vadose.operators.balancing import large_table, sized_for_join
 from vadose.storage import materialize
 
-# Quartiles come from counts of all documents by their loss, rounded to this many decimals.
+# Quartiles come from counts of all texts by their loss, rounded to this many decimals.
 _LOSS_DECIMALS = 3
+# A text whose copies exceed this share of the documents would be learned by heart. There are under 10,000 such texts.
+_MUCH_COPIED_SHARE = 1e-4
 
 
 class QualityRules(NamedTuple):
@@ -29,8 +31,8 @@ class QualityRules(NamedTuple):
     fence: float = 3.0
     # The least such range, in nats, so that a language of mostly one text doesn't reject all its others.
     min_range: float = 0.2
-    # A language with fewer documents takes the band of the whole corpus.
-    min_documents: int = 30
+    # A language with fewer different texts takes the band of the whole corpus.
+    min_texts: int = 30
 
 
 def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training: DataFrame | None = None) -> DataFrame:
@@ -38,19 +40,19 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
 
     ``base_failed`` marks texts that are too short or too repetitive, which null and empty ones are. They are never
     kept, and have no say in the bands. Any other text is kept if its perplexity lies within the band of its ``lang``,
-    limits included. A null ``lang`` is a language of its own. Repeated rows all count towards the model and the bands.
+    limits included. A null ``lang`` is a language of its own. Copies of a text have one say in the bands together.
 
-    The model is counted over ``training``, by default all the documents. For a corpus of only a few pages, give other
-    texts, or the model learns the junk by heart.
+    The model is counted over ``training``, by default all the documents, with a much copied text taken once. For a
+    corpus of only a few pages, give other texts, or the model learns the junk by heart.
     """
-    training = docs if training is None else training
+    training = _much_copied_once(docs if training is None else training)
     model = fit_kneser_ney(training, frequent_words(training, rules.word_share), rules.order)
     keys = {**key_columns(), "language": F.col("lang")}
     statistics = with_text_statistics(docs.select(*(column.alias(name) for name, column in keys.items()), "text"))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     measured = materialize(
-        statistics.groupBy(*statistics.drop("text").columns)
-        .agg(F.count("*").alias("rows"))
+        statistics.drop("text")
+        .distinct()
         .withColumn("base_failed", (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words))
         .join(large_table(token_losses(docs, model).drop("n_tokens")), list(KEY))
     )
@@ -66,24 +68,33 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
             "kept": ~F.col("base_failed") & F.col("loss").between(low, high),
         }
 
-    own_bands = bands.where(~F.col("is_overall") & (F.col("documents") >= rules.min_documents))
+    own_bands = bands.where(~F.col("is_overall") & (F.col("texts") >= rules.min_texts))
     rated = with_results(measured, own_bands, verdict, {"language": F.col("language")}, sized_for_join)
-    return with_results(docs, rated.drop("rows", "loss"), keys=keys)
+    return with_results(docs, rated.drop("loss"), keys=keys)
+
+
+def _much_copied_once(docs: DataFrame) -> DataFrame:
+    """All texts, but of a much copied one only its first document."""
+    texts = keyed_texts(docs)
+    copies = texts.groupBy("text_hash").agg(F.count("*").alias("rows"), F.min("doc_order").alias("first"))
+    much_copied = F.broadcast(copies.where(F.col("rows") > _MUCH_COPIED_SHARE * docs.count()))
+    return texts.join(much_copied, "text_hash", "left").where(F.col("doc_order") == F.coalesce("first", "doc_order"))
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``low`` and ``high`` limit of the loss for each language, and in a row that ``is_overall``."""
     bins = (
-        measured.withColumn("bin", F.round("loss", _LOSS_DECIMALS))
+        measured.groupBy("language", "text_hash")
+        .agg(F.round(F.min("loss"), _LOSS_DECIMALS).alias("bin"))
         .groupingSets([["bin", "language"], ["bin"]], "bin", "language")
-        .agg((F.grouping("language") == 1).alias("is_overall"), F.sum("rows").alias("rows"))
+        .agg((F.grouping("language") == 1).alias("is_overall"), F.count("*").alias("texts"))
     )
     language = Window.partitionBy("is_overall", "language")
-    reached = F.sum("rows").over(language.orderBy("bin")) / F.sum("rows").over(language)
+    reached = F.sum("texts").over(language.orderBy("bin")) / F.sum("texts").over(language)
     lower, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in (0.25, 0.75))
     margin = rules.fence * F.greatest(upper - lower, F.lit(rules.min_range))
     return (
         bins.withColumn("reached", reached)
         .groupBy("is_overall", "language")
-        .agg(F.sum("rows").alias("documents"), (lower - margin).alias("low"), (upper + margin).alias("high"))
+        .agg(F.sum("texts").alias("texts"), (lower - margin).alias("low"), (upper + margin).alias("high"))
     )
