@@ -9,7 +9,9 @@ import pytest
 
 from tests.llm.samples import ODD_ROWS, assert_columns_passed_through, documents, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows
+from vadose.llm.documents import read_table
 from vadose.llm.ngrams import END, START, Vocabulary, fit_kneser_ney, frequent_words, token_losses
+from vadose.llm.queries import cross_entropy_scores
 from vadose.llm.selection import cross_entropy_difference
 
 
@@ -93,3 +95,10 @@ def test_odd_rows_against_an_empty_target(spark):
         assert row["score"] == pytest.approx(math.log(background.vocabulary.size) - background.loss(text))
     assert_columns_passed_through(rows)
     assert cross_entropy_difference(nothing, nothing).isEmpty()
+
+
+def test_junk_scores_worse_than_good_documents_outside_the_target(spark, tables_folder):
+    labelled = cross_entropy_scores(spark, tables_folder).join(read_table(spark, tables_folder, "labels"), "doc_id")
+    outside = labelled.where("quality = 0 OR toxic = 1").collect()
+    junk, good = ([row.score for row in outside if row.quality == quality] for quality in (0, 1))
+    assert np.greater.outer(junk, good).mean() > 0.95
