@@ -6,6 +6,7 @@ subsets of the lexicon, and survive an edit that misses the subset. See Chowdhur
 and Alspector, "Improved Robustness of Signature-Based Near-Replica Detection via Lexicon Randomization" (2004).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from vadose.storage import materialize
 # The share of the lexicon in each subset, from all of it to 1 term in 630. Large subsets tell near copies from looser
 # relatives, and small ones still match after heavy edits, so documents of any length get a graded likeness.
 SUBSET_SHARES = tuple(2 ** (-0.3 * step) for step in range(32))
+# Subsets form six independent chains, each ruled by ten bits of a term's hash. Within a chain, each subset is drawn
+# from the one before it, so the small ones cost next to nothing.
+_CHAINS, _CHAIN_BITS = 6, 10
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -25,6 +29,13 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
 
 
+def _random_subset(terms: str, chain: int, share: float) -> Column:
+    """Those ``terms`` that lie in this share of the whole lexicon."""
+    mask, limit = 2**_CHAIN_BITS - 1, math.ceil(share * 2**_CHAIN_BITS)
+    shift = chain * _CHAIN_BITS
+    return F.filter(terms, lambda term: term.bitwiseAND(mask << shift) < limit << shift)
+
+
 def idf_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 10.0) -> DataFrame:
     """The hash of every ``term`` whose ln(documents / documents with the term) lies within the band, stored.
 
@@ -58,12 +69,11 @@ def imatch_signatures(
     kept = terms.join(known, F.col("term") == F.col("known"), "left").where("known IS NOT NULL OR place = 0")
     documents = kept.groupBy(*aliases, "text_hash").agg(F.sort_array(F.collect_set("known")).alias("terms"))
 
-    def signature(number: int, share: float) -> Column:
-        limit = round(share * (2**32 - 1)) - 2**31
-        subset = F.filter("terms", lambda term: F.hash(term, F.lit(number)) <= limit)
-        return F.get(F.transform(F.array(subset), lambda chosen: F.when(F.size(chosen) > 0, F.xxhash64(chosen))), 0)
-
-    first, *others = (signature(number, share) for number, share in enumerate(shares))
+    subsets = [f"subset_{number}" for number in range(len(shares))]
+    for number, share in enumerate(sorted(shares, reverse=True)):
+        larger = subsets[number - _CHAINS] if number >= _CHAINS else "terms"
+        documents = documents.withColumn(subsets[number], _random_subset(larger, number % _CHAINS, share))
+    first, *others = (F.when(F.size(subset) > 0, F.xxhash64(subset)) for subset in subsets)
     signatures = F.array(F.coalesce(first, "text_hash"), *others)
     return documents.select(*aliases, F.size("terms"), signatures).toDF(*keys, "n_terms", "signatures")
 
