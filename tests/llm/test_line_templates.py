@@ -34,7 +34,9 @@ def recurring_by_loops(texts: list[str], rules: TemplateRules) -> list[tuple]:
     )
 
 
-def test_templates_are_those_of_plain_loops(spark, like_a_cluster):
+def test_templates_are_those_of_plain_loops(spark, like_a_cluster, monkeypatch):
+    # The leaves that start with the most common tokens are crowded, and the others aren't.
+    monkeypatch.setattr("vadose.llm.line_templates.CROWDED_LEAF_TOKENS", 120)
     chance, rules = random.Random(3), TemplateRules(min_texts=3)
 
     def line() -> str:

@@ -8,7 +8,7 @@ wildcards. Templates thus don't depend on the order of the lines, and no leaf ha
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.llm.documents import KEY, keyed_texts, once, with_results
@@ -16,6 +16,8 @@ from vadose.operators.balancing import large_table, lookup_table, per_salt, salt
 from vadose.storage import materialize
 
 WILDCARD = "<*>"
+# A leaf with more tokens than this is counted by many tasks, with the same result.
+CROWDED_LEAF_TOKENS = 100_000
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 
@@ -37,14 +39,16 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     ``texts`` counts the different texts with that template, and ``first`` is the least ``doc_order`` among them.
     """
     lines = _parse_lines(docs, rules)
-    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_texts).select("leaf")
-    candidates = materialize(lines.join(lookup_table(busy_leaves), "leaf", "left_semi").withColumn("salt", salt(*KEY)))
-    shapes = candidates.groupBy("leaf", "shape").agg(F.count_distinct("text_hash").alias("texts"), salts_seen())
-    templates = per_salt(_generalise(materialize(shapes), rules))
+    is_crowded, texts = F.sum("length") > CROWDED_LEAF_TOKENS, F.count_distinct("text_hash").alias("texts")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), is_crowded.alias("is_crowded"))
+    busy_leaves = lookup_table(leaves.where(F.col("lines") >= rules.min_texts).drop("lines"))
+    candidates = materialize(lines.drop("length").join(busy_leaves, "leaf").withColumn("salt", salt(*KEY)))
+    shapes = materialize(candidates.groupBy("leaf", "is_crowded", "shape").agg(texts, salts_seen()))
+    templates = per_salt(_templates(shapes, rules))
     placed = candidates.select(*KEY, "line_number", "salt", F.xxhash64("shape").alias("shape_id"))
     templated = materialize(placed.join(large_table(templates), ["shape_id", "salt"]).drop("shape_id", "salt"))
-    spread = F.count_distinct("text_hash").alias("texts"), F.min("doc_order").alias("first")
-    return with_group_values(templated, ["template"], KEY, *spread, having=F.col("texts") >= rules.min_texts)
+    first = F.min("doc_order").alias("first")
+    return with_group_values(templated, ["template"], KEY, texts, first, having=F.col("texts") >= rules.min_texts)
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False) -> DataFrame:
@@ -76,7 +80,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
 
 
 def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line's ``leaf``, and its ``shape``: its masked tokens between single spaces."""
+    """Each line's ``leaf``, its ``length`` in tokens, and its ``shape``: its masked tokens between single spaces."""
     line, tokens = F.col("line"), F.col("tokens")
     # A line of numbers alone is data. Masked, it would match every other such line.
     is_mixed = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
@@ -88,31 +92,39 @@ def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         # Exploding keeps the filter from splitting each line a second time.
         .select(*KEY, "line_number", F.explode(F.array(F.array_remove(F.split(masked, r"\s"), ""))).alias("tokens"))
         .where(F.size(tokens) >= max(rules.min_tokens, 1))
-        .select(*KEY, "line_number", leaf.alias("leaf"), F.array_join(tokens, " ").alias("shape"))
+        .withColumns({"leaf": leaf, "length": F.size(tokens), "shape": F.array_join(tokens, " ")})
+        .drop("tokens")
     )
 
 
-def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Generalise shapes by the ``support`` of each token: the number of lines of the leaf that have it at its place."""
+
+    def tokens(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("shape_id", F.xxhash64("shape"))
+        return named.select("*", F.posexplode(F.split("shape", " ")).alias("place", "token")).drop("shape")
+
+    field, support, is_crowded = ["leaf", "place", "token"], F.sum("texts"), F.col("is_crowded")
+    # An ordinary leaf is counted where its lines meet. Only a crowded one is worth shuffling token by token.
+    ordinary = tokens(shapes.where(~is_crowded).repartition("leaf"))
+    ordinary = ordinary.withColumn("support", support.over(Window.partitionBy(*field)))
+    crowded = with_group_values(tokens(shapes.where(is_crowded)), field, ["shape_id"], support.alias("support"))
+    return _generalise(ordinary, rules).union(_generalise(crowded, rules))
+
+
+def _generalise(tokens: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each ``shape_id``, beside its ``salts``.
 
-    A token's support is the number of lines of the leaf that have it at that position. The best-supported tokens
-    are the fixed part of the line, and any token with at most half the support of the weakest of them is a variable.
+    The best-supported tokens are the fixed part of a line. Any token with at most half the support of the weakest of
+    them is a variable.
     """
-    shapes = shapes.withColumns({"shape_id": F.xxhash64("shape"), "tokens": F.split("shape", " ")})
-    fields = shapes.select("shape_id", "leaf", "texts", F.posexplode("tokens").alias("place", "token")).select(
-        "shape_id", "place", "texts", F.xxhash64("leaf", "place", "token").alias("field")
-    )
-    supported = with_group_values(fields, ["field"], ["shape_id"], F.sum("texts").alias("support"))
-    by_place = F.sort_array(F.collect_list(F.struct("place", "support")))["support"]
-    supports = supported.groupBy("shape_id").agg(by_place.alias("supports"))
-
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("tokens")
     length = F.size("tokens")
     fixed = F.least(length, rules.depth + F.ceil(rules.similarity * (length - rules.depth)).cast("int"))
 
-    def template(weakest: Column) -> Column:
-        return F.zip_with("tokens", "supports", lambda token, own: F.when(2 * own > weakest, token).otherwise(WILDCARD))
+    def generalised(weakest: Column) -> Column:
+        return F.transform("tokens", lambda own: F.when(2 * own.support > weakest, own.token).otherwise(WILDCARD))
 
-    tokens = once(F.get(F.sort_array("supports", asc=False), fixed - 1), template)
-    return shapes.join(large_table(supports), "shape_id").select(
-        "shape_id", "salts", F.array_join(tokens, " ").alias("template")
-    )
+    template = F.array_join(once(F.get(F.sort_array("tokens.support", asc=False), fixed - 1), generalised), " ")
+    lines = tokens.groupBy("leaf", "shape_id", "salts").agg(in_order)
+    return lines.select("shape_id", "salts", template.alias("template"))
