@@ -2,6 +2,7 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import NAN, arrow_table, assert_same_rows, day, frame, table, time, tuples
 from vadose.functions import backscatter
 from vadose.functions.spectral import INDICES, optical_variable
+from vadose.jobs.features import sample_variables
 from vadose.operators import optical, radar, scenes, terrain
 from vadose.operators.balancing import BROADCAST_LIMIT
 from vadose.operators.sampling import CellPicker
@@ -85,6 +87,19 @@ def test_the_days_latest_unmasked_scene_wins_for_each_variable(spark, site, grid
     assert tuples(samples.select("variable", "value", "scene_id")) == [("B2", 2.0, -1), ("B3", 5.0, 0)]
 
 
+def test_pixels_count_only_for_scenes_of_their_own_collection(spark, site, grids):
+    usable = {"acquired_at": time("2024-01-01"), "cloud_pct": 0.0, "instrument_mode": "IW"}
+    catalogued = [
+        {**FOOTPRINT, **usable, "polarisations": ["VV", "VH"], "scene_id": n, "collection": collection}
+        for n, collection in ((1, "optical"), (2, "radar"))
+    ]
+    pixels = [{"scene_id": n, "px": 0, "py": 0, "qa60": 0, "b2": float(n), "vv": -float(n)} for n in (1, 2)]
+    rasters = {name: table(spark, name, pixels) for name in ("optical_pixels", "radar_pixels")}
+    imagery = SimpleNamespace(scenes=table(spark, "scenes", catalogued), grids=grids, **rasters)
+    samples = sample_variables(site, imagery, ["B2", "VV"])
+    assert tuples(samples.select("variable", "value", "scene_id")) == [("B2", 1.0, 1), ("VV", -2.0, 2)]
+
+
 @pytest.mark.parametrize(("limit", "broadcasts"), [("1000", "Inner"), ("200", "LeftSemi"), ("10", None)])
 def test_cells_are_picked_alike_whatever_fits_a_broadcast(spark, set_option, limit, broadcasts):
     set_option(BROADCAST_LIMIT, limit)
@@ -147,7 +162,9 @@ def test_voids_fill_as_in_a_plain_loop(spark, tile_size, rounds_per_pass):
     assert_same_rows(result, [(1, *cell, known.get(cell), rounds.get(cell)) for cell in voids])
 
 
-def test_radar_on_flat_ground_needs_no_correction_at_the_reference_angle(spark, site, grids):
+@pytest.mark.parametrize("limit", ["1000000", "10"])
+def test_radar_on_flat_ground_needs_no_correction_at_the_reference_angle(spark, site, grids, set_option, limit):
+    set_option(BROADCAST_LIMIT, limit)
     # The angle grows eastward, so it falls toward the west.
     angles = {(0, 0): 35.0, (1000, 0): 36.0, (-1000, 0): 34.0, (0, 1000): 35.0, (0, -1000): 35.0}
     pixels = [

@@ -3,7 +3,7 @@
 Every function uses all the ``scenes`` it is given; choose them with ``vadose.operators.scenes`` first.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from vadose.functions.geometry import METRES_PER_DEGREE, cell_latitude, downhill
 from vadose.functions.statistics import check_names
 from vadose.functions.values import finite, is_finite
 from vadose.operators.balancing import lookup_table, thinned
-from vadose.operators.sampling import CellPicker, covering_scenes, latest_per_day
+from vadose.operators.sampling import CellPicker, cells_under, latest_per_day
 from vadose.operators.scenes import pixels_of
 from vadose.operators.terrain import slope_and_aspect, slope_and_aspect_at
 from vadose.operators.tiles import with_differences
@@ -41,11 +41,18 @@ def look_directions(
     scenes: DataFrame, grids: DataFrame, pixels: DataFrame, scale_m: float = LOOK_DIRECTION_SCALE_M
 ) -> DataFrame:
     """Each scene's ``look_direction``: the plain mean downhill direction of its coarsened incidence-angle band."""
+    return _look_directions(lookup_table(_block_geometry(scenes, grids, scale_m)), pixels)
+
+
+def _block_geometry(scenes: DataFrame, grids: DataFrame, scale_m: float = LOOK_DIRECTION_SCALE_M) -> DataFrame:
     cells_per_block = F.greatest(F.floor(scale_m / (F.col("cell_deg") * METRES_PER_DEGREE) + 0.5), F.lit(1))
-    geometry = scenes.join(grids, "grid_id").select("scene_id", "north", "cell_deg", cells_per_block.alias("factor"))
+    return scenes.join(grids, "grid_id").select("scene_id", "north", "cell_deg", cells_per_block.alias("factor"))
+
+
+def _look_directions(geometry: DataFrame, pixels: DataFrame) -> DataFrame:
     factor = F.col("factor")
     blocks = (
-        _distinct_pixels(lookup_table(geometry), pixels, "angle")
+        _distinct_pixels(geometry, pixels, "angle")
         .groupBy(
             "scene_id",
             "north",
@@ -103,23 +110,37 @@ def radar_features(
     dem: DataFrame | None,
     variables: Iterable[str] = RADAR_VARIABLES,
     reference_angle: float = REFERENCE_ANGLE,
-    terrain: DataFrame | None = None,
 ) -> DataFrame:
     """Radar variables, or the plain bands, under each site: one value per site, variable and date.
 
     Terrain is derived only at the sampled cells and look directions only for the sampled scenes. Neither is, and
-    ``dem`` isn't needed, unless a terrain-corrected variable is asked for. ``terrain`` is the result of
-    ``terrain_under`` for these sites, if that is at hand already.
+    ``dem`` isn't needed, unless a terrain-corrected variable is asked for.
     """
     variables = check_names(variables, (*PLAIN_VARIABLES, *RADAR_VARIABLES), "radar variable")
-    needs_terrain = not set(variables).isdisjoint(TERRAIN_CORRECTED_VARIABLES)
-    if needs_terrain and dem is None and terrain is None:
+    if _need_terrain(variables) and dem is None:
         raise ValueError("Terrain-corrected radar variables need an elevation model.")
-    cells = CellPicker(covering_scenes(sites, scenes, grids).select(*SITE, *PIXEL, "grid_id", "acquired_at"))
+    return sample_radar(cells_under(sites, scenes, grids), grids, pixels, dem, variables, reference_angle)
+
+
+def _need_terrain(variables: Iterable[str]) -> bool:
+    return not set(variables).isdisjoint(TERRAIN_CORRECTED_VARIABLES)
+
+
+def sample_radar(
+    cells: CellPicker,
+    grids: DataFrame,
+    pixels: DataFrame,
+    dem: DataFrame | None,
+    variables: Sequence[str],
+    reference_angle: float = REFERENCE_ANGLE,
+    terrain: DataFrame | None = None,
+) -> DataFrame:
+    """The ``radar_features`` at the ``cells_under`` some sites. ``terrain`` is their ``terrain_under``, if at hand."""
     samples = cells.pick_distinct(pixels).withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
-    if needs_terrain:
-        sampled_scenes = scenes.join(cells.wanted.select("scene_id").distinct(), "scene_id", "left_semi")
-        samples = samples.join(lookup_table(look_directions(sampled_scenes, grids, pixels)), "scene_id", "left")
+    if _need_terrain(variables):
+        # Both lookups have one short row for each sampled scene.
+        geometry = cells.lookup(_block_geometry(cells.wanted.select("scene_id", "grid_id").distinct(), grids))
+        samples = samples.join(cells.lookup(_look_directions(geometry, pixels)), "scene_id", "left")
         if terrain is None:
             terrain = slope_and_aspect_at(cells.wanted.select(*GRID_CELL).distinct(), dem, grids)
         samples = _with_incidence(samples, terrain.select(*GRID_CELL, "slope", "aspect").distinct())

@@ -4,13 +4,14 @@ Sites are first turned into the exact cells that are wanted. The pixel table, by
 scanned once and matched against those cells, and formulas run only on the matches.
 """
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import cell_under
-from vadose.operators.balancing import distinct_evenly, large_table, store_and_measure
+from vadose.operators.balancing import distinct_evenly, large_table, lookup_table, store_and_measure
 from vadose.operators.scenes import acquisition_date
 from vadose.operators.spatial import points_in_boxes
 from vadose.schemas import BOX, PIXEL, SITE, SITE_FOR_SORTING
@@ -18,7 +19,7 @@ from vadose.schemas import BOX, PIXEL, SITE, SITE_FOR_SORTING
 
 def covering_scenes(sites: DataFrame, scenes: DataFrame, grids: DataFrame) -> DataFrame:
     """Each site with every scene whose footprint holds it, that scene's grid, and the cell under the site."""
-    gridded = scenes.select("scene_id", "grid_id", "acquired_at", *BOX).join(grids, "grid_id")
+    gridded = scenes.select("scene_id", "collection", "grid_id", "acquired_at", *BOX).join(grids, "grid_id")
     return points_in_boxes(sites.select(*SITE), gridded).withColumns(cell_under()).drop(*BOX)
 
 
@@ -30,16 +31,22 @@ class CellPicker:
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str] = PIXEL):
-        self.wanted, fits = store_and_measure(wanted)
+        self.wanted, self._fits = store_and_measure(wanted)
         self._keys = list(keys)
         self._coordinates = None
-        if fits:
-            self._hinted = F.broadcast(self.wanted)
-            return
-        self._hinted = large_table(self.wanted)
-        coordinates, fits = store_and_measure(self.wanted.select(*keys[1:]).distinct())
-        if fits:
-            self._coordinates = F.broadcast(coordinates)
+        if not self._fits:
+            coordinates, fits = store_and_measure(self.wanted.select(*keys[1:]).distinct())
+            self._coordinates = F.broadcast(coordinates) if fits else None
+
+    def where(self, condition: Column) -> "CellPicker":
+        """A picker of some of the cells, which aren't stored or measured again."""
+        narrowed = copy.copy(self)
+        narrowed.wanted = self.wanted.where(condition)
+        return narrowed
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The ``lookup_table`` of rows that take no more room than the cells, and so fit a broadcast if those do."""
+        return F.broadcast(rows) if self._fits else lookup_table(rows)
 
     def pick(self, raster: DataFrame) -> DataFrame:
         """The rows of a raster without repeats, joined with the wanted cells."""
@@ -50,10 +57,20 @@ class CellPicker:
         found = self._thinned(raster).join(self._hinted, self._keys, "left_semi")
         return distinct_evenly(found).join(self._hinted, self._keys)
 
+    @property
+    def _hinted(self) -> DataFrame:
+        return F.broadcast(self.wanted) if self._fits else large_table(self.wanted)
+
     def _thinned(self, raster: DataFrame) -> DataFrame:
         return raster if self._coordinates is None else raster.join(self._coordinates, self._keys[1:], "left_semi")
 
 
+def cells_under(sites: DataFrame, scenes: DataFrame, grids: DataFrame) -> CellPicker:
+    """A picker of the pixel under each site in every scene that covers it."""
+    covering = covering_scenes(sites, scenes, grids)
+    return CellPicker(covering.select(*SITE, *PIXEL, "collection", "grid_id", "acquired_at"))
+
+
 def latest_per_day(samples: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The columns ``variables`` as one ``value`` per site, ``variable`` and ``date``, from the latest scene with one.
 

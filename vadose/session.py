@@ -1,7 +1,9 @@
 """A Spark session tuned for these jobs. Results don't depend on it: any session gives the same rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from vadose.storage import is_local
@@ -31,3 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
     return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at the same time so that one's short stages don't leave the cluster idle.
+
+    Their Spark jobs keep the caller's job group and tags. If a step fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
