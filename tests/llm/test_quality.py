@@ -59,8 +59,11 @@ def test_each_language_has_its_own_band_with_two_ends(spark, like_a_cluster):
 
 def test_a_flood_of_copies_neither_fails_itself_nor_its_language(spark):
     texts = [(n, prose(n, 200, name), name) for n, name in enumerate(["aa", "aa", "cc"] * 35)]
-    texts += [(1000 + n, prose(-1, 200, "cc"), "cc") for n in range(300)]
-    assert all(row["kept"] for row in rows_of(rate_quality(documents(spark, texts))))
+    flood = [(doc_id, prose(-1, 200, "cc"), "cc") for n in range(300) for doc_id in (1000 + n, 1000, None)]
+    flooded, single = (rows_of(rate_quality(documents(spark, texts + copies))) for copies in (flood, flood[:1]))
+    assert len(flooded) == len(texts) + len(flood) and all(row["kept"] for row in flooded)
+    perplexities = [{row["text"]: row["perplexity"] for row in rows} for rows in (flooded, single)]
+    assert perplexities[0] == pytest.approx(perplexities[1])
 
 
 def test_odd_rows(spark):

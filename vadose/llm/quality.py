@@ -74,11 +74,11 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
 
 
 def _much_copied_once(docs: DataFrame) -> DataFrame:
-    """All texts, but of a much copied one only its first document."""
-    texts = keyed_texts(docs)
-    copies = texts.groupBy("text_hash").agg(F.count("*").alias("rows"), F.min("doc_order").alias("first"))
-    much_copied = F.broadcast(copies.where(F.col("rows") > _MUCH_COPIED_SHARE * docs.count()))
-    return texts.join(much_copied, "text_hash", "left").where(F.col("doc_order") == F.coalesce("first", "doc_order"))
+    """All texts, but a much copied one only once, whether its copies have different ids, the same id or none."""
+    texts, limit = keyed_texts(docs).drop("doc_order"), max(_MUCH_COPIED_SHARE * docs.count(), 1)
+    much_copied = F.broadcast(materialize(texts.groupBy("text_hash").count().where(F.col("count") > limit)))
+    single = materialize(texts.join(much_copied, "text_hash", "left_semi").distinct())
+    return texts.join(much_copied, "text_hash", "left_anti").unionByName(single)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
