@@ -10,7 +10,7 @@ import pytest
 from tests.llm.samples import ODD_ROWS, assert_columns_passed_through, documents, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows
 from vadose.llm.documents import read_table
-from vadose.llm.ngrams import END, START, Vocabulary, fit_kneser_ney, frequent_words, token_losses
+from vadose.llm.ngrams import END, START, Vocabulary, fit_kneser_ney, frequent_words, repeated_words, token_losses
 from vadose.llm.queries import cross_entropy_scores
 from vadose.llm.selection import cross_entropy_difference
 
@@ -49,6 +49,11 @@ class TextbookModel:
         return -float(np.mean([math.log(self.probability(gram)) for gram in self.ngrams(text)]))
 
 
+def all_repeated_words(texts: list[str]) -> Vocabulary:
+    counts = Counter(word for text in texts for word in text.split())
+    return Vocabulary(pa.array([word for word, count in counts.items() if count > 1]))
+
+
 def test_the_vocabulary_holds_the_frequent_words_and_others_count_as_their_shape(spark):
     vocabulary = frequent_words(documents(spark, ["a a a b", " b\nc c d ", "a a a b d d e a a a a a", None]), 0.15)
     assert vocabulary.words.to_pylist() == ["a", "b", "d"]
@@ -76,14 +81,32 @@ def test_losses_of_seen_and_unseen_texts(spark, like_a_cluster, order, resident_
 def test_the_difference_of_two_models_ranks_unseen_texts_of_the_target_first(spark):
     target = [prose(seed, 200, "bb") for seed in range(8)]
     texts = [prose(50 + number, 60, "bb" if number < 3 else "aa") for number in range(12)]
-    vocabulary = frequent_words(documents(spark, target), 0.005)
-    near, far = (TextbookModel(corpus, vocabulary, 2) for corpus in (target, texts))
-    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), word_share=0.005))
+    near, far = (TextbookModel(corpus, all_repeated_words(target), 2) for corpus in (target, texts))
+    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), resident_share=0.005))
     scores = [row["score"] for row in rows]
     assert scores == pytest.approx([near.loss(text) - far.loss(text) for text in texts])
     assert max(scores[:3]) < min(scores[3:])
 
 
+def test_joined_words_score_like_resident_ones(spark):
+    target = [prose(seed, 200, "bb") for seed in range(8)]
+    texts = [prose(50 + number, 60, "bb" if number < 3 else "aa") for number in range(12)] + [""]
+    table = repeated_words(documents(spark, target), 0.018)
+    assert len(table.resident) and table.others.count()
+    near, far = (TextbookModel(corpus, all_repeated_words(target), 3) for corpus in (target, texts))
+    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), 3, 0.018))
+    assert [row["score"] for row in rows] == pytest.approx([near.loss(text) - far.loss(text) for text in texts])
+
+
+def test_a_word_seen_twice_in_a_large_target_differs_from_others_of_its_shape(spark):
+    target = [" ".join(f"w{number:05}" for number in range(60_000))] * 2
+    texts = ["w59997 w59998 w59999", "x59997 x59998 x59999"]
+    near, far = (TextbookModel(corpus, all_repeated_words(target), 2) for corpus in (target, texts))
+    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target)))
+    assert [row["score"] for row in rows] == pytest.approx([near.loss(text) - far.loss(text) for text in texts])
+    assert rows[0]["score"] < rows[1]["score"]
+
+
 def test_odd_rows_against_an_empty_target(spark):
     nothing = documents(spark, [])
     rows = rows_of(cross_entropy_difference(with_clashing_columns(documents(spark, ODD_ROWS)), nothing))

@@ -8,6 +8,7 @@ n-grams in sorted hash arrays that every task holds, and all the others by a joi
 
 import math
 import string
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vadose.llm.batches import Words, byte_set, factorize, flat_bytes, map_slices, offsets_of, spell_out
-from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty
+from vadose.llm.batches import Words, byte_set, factorize, flat_bytes, hash_strings, map_slices, offsets_of, spell_out
+from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty, with_results
 from vadose.operators.balancing import large_table, sized_for_join
 from vadose.storage import materialize
 
@@ -38,8 +39,13 @@ _FIRST_WORD = _FIRST_SHAPE + math.prod(_SHAPES)
 # The discounts for counts of 1, 2 and more where the counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Gives the token ids of all texts of a batch, each followed by ``END``, and the number of them for each text.
+Tokenize = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
 
 class Vocabulary(NamedTuple):
+    """A short list of words that every task holds. Their ids are so small that those of an n-gram fit in one long."""
+
     words: pa.Array
 
     @property
@@ -54,29 +60,56 @@ class Vocabulary(NamedTuple):
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, each followed by ``END``, and the number of them for each text."""
         words = Words.of(texts)
-        data, offsets = flat_bytes(words.spellings)
-        first, last = (_BYTE_KIND[np.append(data, np.uint8(0))[at]] for at in (offsets[:-1], offsets[1:] - 1))
-        shape = np.ravel_multi_index((first, last, np.searchsorted(_LENGTH_LIMITS, np.diff(offsets))), _SHAPES)
         known = pc.index_in(words.spellings, self.words).fill_null(-1).to_numpy()
-        ids = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + shape)[words.spelling]
-        return np.insert(ids, np.cumsum(words.counts), END), words.counts + 1
+        return _tokens(words, known >= 0, _FIRST_WORD + known)
+
+    def prepare(self, texts: DataFrame) -> tuple[DataFrame, Tokenize]:
+        """The rows to send to the tasks, and what turns them into tokens there."""
+        return texts, lambda batch: self.tokens(batch["text"])
+
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each order from 1, the hash of the n-gram that ends at each token; and the tokens of each text.
+class WordTable(NamedTuple):
+    """A vocabulary of any size, in which the id of a word is its 64-bit hash."""
 
-        The hash is the n-gram's ids side by side, so it has no collisions, and shifts give its context and its suffix.
-        """
-        tokens, counts = self.tokens(texts)
-        hashes, padding = [tokens], 0
-        for _ in range(1, order):
-            context, padding = np.roll(hashes[-1], 1), padding << self.bits | START
-            context[offsets_of(counts)[:-1]] = padding
-            hashes.append(context << self.bits | tokens)
-        return hashes, counts
+    size: int  # the words, the shapes and the end of a text
+    resident: np.ndarray  # the sorted ids that every task holds
+    others: DataFrame | None  # the id of every other ``word``, if there is any
+
+    @property
+    def bits(self) -> int:
+        """The width of the ids that are no hashes."""
+        return _FIRST_WORD.bit_length()
+
+    def prepare(self, texts: DataFrame) -> tuple[DataFrame, Tokenize]:
+        """The texts, each beside those of its words that a join finds among the ``others``, and their tokenizer."""
+        resident = self.resident
+
+        def ask(batch: pa.RecordBatch) -> tuple:
+            words = Words.of(batch["text"])
+            ids = _word_ids(words)
+            is_open = ~_is_among(ids, resident)[words.spelling]
+            text, spelling = np.divmod(np.unique((words.text * len(ids) + words.spelling)[is_open]), len(ids))
+            return batch["text_hash"].take(text), ids[spelling]
+
+        def tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            words = Words.of(batch["text"])
+            ids = _word_ids(words)
+            is_known = _is_among(ids, resident)
+            if "joined" in batch.schema.names:
+                is_known |= np.isin(ids, batch["joined"].flatten().to_numpy())
+            return _tokens(words, is_known, ids)
+
+        if self.others is None:
+            return texts, tokenize
+        key = {"text_hash": F.xxhash64("text")}
+        asked = map_slices(texts.select("text").withColumns(key), ask, "text_hash long, word long")
+        found = asked.join(large_table(self.others), "word", "left_semi")
+        by_text = materialize(found.groupBy("text_hash").agg(F.collect_set("word").alias("joined")))
+        return with_results(texts, by_text, keys=key), tokenize
 
 
 class NgramModel(NamedTuple):
-    vocabulary: Vocabulary
+    vocabulary: Vocabulary | WordTable
     order: int
     weights: DataFrame  # gram, weight, and the gram's share of all tokens
 
@@ -97,19 +130,42 @@ def frequent_words(docs: DataFrame, min_share: float) -> Vocabulary:
     return Vocabulary(pa.array([word for word, count in leading.items() if count >= least], pa.string()))
 
 
-def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary, order: int) -> NgramModel:
+def repeated_words(docs: DataFrame, resident_share: float = RESIDENT_SHARE) -> WordTable:
+    """All words that occur more than once.
+
+    Up to 1 / ``resident_share`` words go to every task. Of more, those with that share do, and the others are joined.
+    """
+
+    def count(batch: pa.RecordBatch) -> tuple:
+        words = Words.of(batch["text"])
+        return _word_ids(words), words.frequencies()
+
+    partial = map_slices(docs.select(text_or_empty().alias("text")), count, "word long, count long")
+    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1))
+    size, total = counts.agg(F.count("*"), F.sum("count")).first()
+    is_resident = F.col("count") >= (resident_share * total if resident_share * size > 1 else 0)
+    resident = np.sort(counts.where(is_resident).select("word").toArrow()["word"].to_numpy())
+    others = counts.where(~is_resident).select("word") if len(resident) < size else None
+    return WordTable(_FIRST_WORD + size - END, resident, others)
+
+
+def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary | WordTable, order: int) -> NgramModel:
     """An interpolated model of every whole text. Without any document, all tokens are equally likely."""
     bits, gram, count = vocabulary.bits, F.col("gram"), F.col("count")
     if not 1 <= order <= 63 // bits:
         raise ValueError(f"With this vocabulary, the order must be from 1 to {63 // bits}.")
 
     def suffix(length: int) -> Column:
-        return gram.bitwiseAND((1 << bits * length) - 1)
+        return F.col(_suffixes(length)[-1]) if length else F.lit(0).cast("long")
+
+    def context(length: int) -> Column:
+        rotated = suffix(length).bitwiseXOR(suffix(1))
+        return F.shiftrightunsigned(rotated, bits).bitwiseOR(F.shiftleft(rotated, 64 - bits))
 
     # The highest order has plain counts; below it, an n-gram counts the different tokens that it follows.
-    levels = [materialize(_count_ngrams(docs, vocabulary, order)).withColumn("seen", count)]
+    levels = [_count_ngrams(docs, vocabulary, order).withColumn("seen", count)]
     for length in range(order - 1, 0, -1):
-        shorter = levels[0].groupBy(suffix(length).alias("gram"))
+        shorter = levels[0].groupBy(*_suffixes(length))
         levels.insert(0, materialize(shorter.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))))
     share = (F.col("seen") / (levels[0].agg(F.sum("seen")).first()[0] or 1)).alias("share")
 
@@ -117,9 +173,10 @@ def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary, order: int) -> Ngram
     gains, backoffs = [lower.select("gram", F.log("p").alias("weight"), F.lit(1.0).alias("share"))], []
     for length, counts in enumerate(levels, 1):
         discount = F.element_at(F.lit(list(_discounts(counts))), F.least(count, F.lit(3)).cast("int"))
-        counts = counts.withColumns({"context": F.shiftright(gram, bits), "suffix": suffix(length - 1)})
+        counts = counts.withColumns({"gram": suffix(length), "context": context(length), "suffix": suffix(length - 1)})
+        is_start = (context(min(length, 2)) == START).alias("is_start")
         freed = (F.sum(discount) / F.sum(count)).alias("backoff")
-        contexts = materialize(counts.groupBy("context").agg(F.sum(count).alias("total"), freed))
+        contexts = materialize(counts.groupBy("context", is_start).agg(F.sum(count).alias("total"), freed))
         suffixes = lower.select(gram.alias("suffix"), F.col("p").alias("lower_p"))
         backed_off = F.col("backoff") * F.col("lower_p")
         p = (count - discount) / F.col("total") + backed_off
@@ -127,17 +184,19 @@ def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary, order: int) -> Ngram
         lower = level.select("gram", p.alias("p"), F.log(p / backed_off).alias("weight"), share)
         lower = materialize(lower) if length < order else lower
         gains.append(lower.drop("p"))
-        backoffs.append(contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("weight")))
+        backoffs.append(contexts.select("context", "is_start", F.log("backoff").alias("weight")))
 
     # Every text has one start and one end, so backing off from the start is charged to the end.
-    charged = F.when(suffix(1) == START, END).otherwise(gram).alias("gram")
+    charged = F.when(F.col("is_start"), END).otherwise(F.col("context")).alias("gram")
     costs = reduce(DataFrame.union, backoffs).select(charged, "weight", F.lit(0.0).alias("share"))
     return NgramModel(vocabulary, order, _add_up(costs, *gains[:-1]).union(gains[-1]))
 
 
 def subtract(model: NgramModel, other: NgramModel) -> NgramModel:
     """The weights whose sum over a text is its log-likelihood under ``model`` less that under ``other``."""
-    if model.order != other.order or not model.vocabulary.words.equals(other.vocabulary.words):
+    ours, theirs = model.vocabulary, other.vocabulary
+    are_lists = isinstance(ours, Vocabulary) and isinstance(theirs, Vocabulary)
+    if model.order != other.order or not (ours.words.equals(theirs.words) if are_lists else ours is theirs):
         raise ValueError("Only models with the same order and vocabulary can be compared.")
     return model._replace(weights=_add_up(model.weights, other.weights.withColumn("weight", -F.col("weight"))))
 
@@ -148,16 +207,17 @@ def token_losses(docs: DataFrame, model: NgramModel, resident_share: float = RES
     resident = weights.where(is_resident).select("gram", "weight").toArrow().sort_by("gram")
     hashes = np.append(resident["gram"].to_numpy(), np.iinfo(np.int64).max)
     values = np.append(resident["weight"].to_numpy(), 0.0)
-    vocabulary, order = model.vocabulary, model.order
+    texts, tokenize = model.vocabulary.prepare(keyed_texts(docs))
+    bits, order = model.vocabulary.bits, model.order
 
     def look_up(batch: pa.RecordBatch) -> tuple:
         """A row for each text with the sum of its resident weights, and a row for each of its other n-grams."""
-        ngrams, counts = vocabulary.ngrams(batch["text"], order)
+        tokens, counts = tokenize(batch)
         text, _ = spell_out(counts)
-        # The empty n-gram comes first, and counts for every token. A text's own row gets a hash that matches nothing.
-        sums, owners = counts * values[0], [np.arange(len(counts))]
-        asked = [(batch["doc_order"].to_numpy() ^ batch["text_hash"].to_numpy()) | np.iinfo(np.int64).min]
-        for grams in ngrams:
+        # The empty n-gram counts for every token. The hash in a text's own row only spreads those rows over the tasks.
+        sums, owners = counts * values[np.searchsorted(hashes, 0)], [np.arange(len(counts))]
+        asked = [batch["doc_order"].to_numpy() ^ batch["text_hash"].to_numpy()]
+        for grams in _ngram_hashes(tokens, counts, bits, order):
             distinct, which = factorize(grams)
             at = np.searchsorted(hashes, distinct)
             is_found = hashes[at] == distinct
@@ -170,18 +230,67 @@ def token_losses(docs: DataFrame, model: NgramModel, resident_share: float = RES
         keys = (batch[name].take(owner) for name in KEY)
         return *keys, np.concatenate(asked), np.pad(sums, padding), np.pad(counts, padding)
 
-    parts = map_slices(keyed_texts(docs), look_up, f"{KEY_SCHEMA}, gram long, resident double, tokens long")
+    parts = map_slices(texts, look_up, f"{KEY_SCHEMA}, gram long, resident double, tokens long")
     joined = parts.join(large_table(weights.where(~is_resident).select("gram", "weight")), "gram", "left")
-    loss = -F.sum(F.coalesce("weight", "resident")) / F.sum("tokens")
+    loss = -F.sum(F.when(F.col("tokens") > 0, F.col("resident")).otherwise(F.col("weight"))) / F.sum("tokens")
     return joined.groupBy(*KEY).agg(F.max("tokens").alias("n_tokens"), loss.alias("loss"))
 
 
-def _count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> tuple:
-        return np.unique(vocabulary.ngrams(batch["text"], order)[0][-1], return_counts=True)
+def _word_ids(words: Words) -> np.ndarray:
+    return hash_strings(words.spellings).view(np.int64)
+
+
+def _is_among(ids: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, ids), mode="clip") == ids if len(ordered) else np.zeros(len(ids), bool)
+
+
+def _tokens(words: Words, is_known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and their number for each text, where a known spelling has its id and any other that of its shape."""
+    data, offsets = flat_bytes(words.spellings)
+    first, last = (_BYTE_KIND[np.append(data, np.uint8(0))[at]] for at in (offsets[:-1], offsets[1:] - 1))
+    shape = np.ravel_multi_index((first, last, np.searchsorted(_LENGTH_LIMITS, np.diff(offsets))), _SHAPES)
+    tokens = np.where(is_known, ids, _FIRST_SHAPE + shape)[words.spelling]
+    return np.insert(tokens, np.cumsum(words.counts), END), words.counts + 1
+
 
-    partial = map_slices(docs.select(text_or_empty().alias("text")), count, "gram long, count long")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
+def _ngram_hashes(tokens: np.ndarray, counts: np.ndarray, bits: int, order: int) -> list[np.ndarray]:
+    """For each order from 1, the hash of the n-gram that ends at each token.
+
+    It is the hash of the context, rotated by ``bits``, xor the token. Ids of that width thus stand side by side.
+    """
+    hashes, padding = [tokens], 0
+    for _ in range(1, order):
+        context, padding = np.roll(hashes[-1], 1).view(np.uint64), padding << bits | START
+        context[offsets_of(counts)[:-1]] = padding
+        hashes.append((context << bits | context >> 64 - bits).view(np.int64) ^ tokens)
+    return hashes
+
+
+def _suffixes(order: int) -> list[str]:
+    """The columns for the hashes of an n-gram's last token, its last two, and so on up to all of it."""
+    return [f"last_{length}" for length in range(1, order + 1)]
+
+
+def _count_ngrams(docs: DataFrame, vocabulary: Vocabulary | WordTable, order: int) -> DataFrame:
+    """The stored ``count`` of each n-gram, beside its ``_suffixes``."""
+    texts, tokenize = vocabulary.prepare(docs.select(text_or_empty().alias("text")))
+    bits, names = vocabulary.bits, _suffixes(order)
+    # Where the ids stand side by side, masks give the shorter suffixes, which then needn't be shuffled.
+    masked = order - 1 if isinstance(vocabulary, Vocabulary) else 0
+
+    def count(batch: pa.RecordBatch) -> tuple:
+        hashes = _ngram_hashes(*tokenize(batch), bits, order)
+        distinct, which = factorize(hashes[-1])
+        place = np.empty(len(distinct), np.int64)
+        place[which] = np.arange(len(which))
+        # Sorted rows compress better in the shuffle.
+        ranked = np.argsort(distinct)
+        return *(grams[place[ranked]] for grams in hashes[masked:]), np.bincount(which)[ranked]
+
+    partial = map_slices(texts, count, ", ".join(f"{name} long" for name in (*names[masked:], "count")))
+    counts = materialize(partial.groupBy(*names[masked:]).agg(F.sum("count").alias("count")))
+    masks = {name: (1 << bits * length) - 1 for length, name in enumerate(names[:masked], 1)}
+    return counts.select("*", *(F.col(names[-1]).bitwiseAND(mask).alias(name) for name, mask in masks.items()))
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:

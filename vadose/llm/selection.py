@@ -6,22 +6,26 @@ This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection
 from pyspark.sql import Column, DataFrame
 
 from vadose.llm.documents import with_results
-from vadose.llm.ngrams import fit_kneser_ney, frequent_words, subtract, token_losses
+from vadose.llm.ngrams import RESIDENT_SHARE, fit_kneser_ney, repeated_words, subtract, token_losses
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, order: int = 2, word_share: float = 2e-5) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, order: int = 2, resident_share: float = RESIDENT_SHARE
+) -> DataFrame:
     """Add ``n_tokens`` and ``score``: the loss under a model of ``target`` less that under a model of all ``docs``.
 
     The score is in nats for each token, and lower means closer to the target. The two models have the same order and
-    smoothing, and share one vocabulary: the words that make up at least ``word_share`` of the target. Other words
+    smoothing, and share one vocabulary: all the words that occur more than once in the target. Other words
     count as their shape. A null or empty text has one token, its end. Repeated rows all count towards the models. An
     empty target gives a model under which all shapes are equally likely. Documents that are themselves part of the
     target score lower than others of their kind, and more so the smaller the target is.
+
+    ``resident_share`` decides which words and n-grams every task holds and which are joined. It changes no score.
     """
-    vocabulary = frequent_words(target, word_share)
+    vocabulary = repeated_words(target, resident_share)
     difference = subtract(fit_kneser_ney(target, vocabulary, order), fit_kneser_ney(docs, vocabulary, order))
 
     def columns(found: Column) -> dict[str, Column]:
         return {"n_tokens": found["n_tokens"], "score": found["loss"]}
 
-    return with_results(docs, token_losses(docs, difference), columns)
+    return with_results(docs, token_losses(docs, difference, resident_share), columns)
