@@ -63,6 +63,24 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert rows[3]["removed_templates"] == ["All rights reserved.", "Posted by <*> on <*> in the forum"]
 
 
+def test_short_boilerplate_goes_and_short_lines_that_recur_by_chance_stay(spark, like_a_cluster):
+    # "Yes." is in more texts than "Advert", but is also a frequent word. Each "Step" line has its own number.
+    bodies = [f"{prose(n, 90)}{' yes' * 5}\n{'Yes.' if n < 12 else f'Title{n}'}\nStep {n}" for n in range(150)]
+    footers = ["\nRead  more"] * 50 + ["\nAdvert" * 3] * 11 + ["\nPage 1"] * 5 + [""] * 84
+    bodies += [prose(-1, 20_000)] + ["advert " * 50 + "\nOnly here"] * 40
+    texts = [body + footer for body, footer in zip(bodies, footers)] + bodies[150:]
+    rows = rows_of(drop_template_lines(documents(spark, texts)))
+    assert [row["text"] for row in rows] == bodies
+    assert [rows[n]["removed_templates"] for n in (0, 50, 61)] == [["Read more"], ["Advert"], ["Page 1"]]
+
+
+def test_a_footer_goes_from_texts_without_spaces(spark):
+    chance, characters = random.Random(5), [chr(0x4E00 + n) for n in range(500)]
+    bodies = ["".join(chance.choices(characters, k=400)) for _ in range(8)]
+    texts = [f"{body}\n版权所有，未经许可不得转载。" for body in bodies[:5]] + bodies[5:]
+    assert [row["text"] for row in rows_of(drop_template_lines(documents(spark, texts)))] == bodies
+
+
 def test_odd_rows_and_the_first_document_keeping_its_lines(spark):
     notice = "This page uses cookies."
     pages = [(doc_id, f"{notice}\n{prose(n, 9)}") for n, doc_id in enumerate([10, 11, 11, None])]

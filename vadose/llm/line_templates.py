@@ -4,15 +4,31 @@ As in the log parser Drain (He et al., 2017), tokens with a digit are masked, an
 to a leaf by its number of tokens and its first tokens. Drain then compares the lines of a leaf one after another. Here
 the tokens at each position of a leaf are counted instead, and those much rarer than the rest of their line become
 wildcards. Templates thus don't depend on the order of the lines, and no leaf has to fit in one task.
+
+A short line is its own template. Since lines such as "Yes." also recur by chance, it must be in far more texts than the
+frequencies of its words predict.
 """
 
+import string
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vadose.llm.batches import Words, factorize, map_slices
 from vadose.llm.documents import KEY, keyed_texts, once, with_results
-from vadose.operators.balancing import large_table, lookup_table, per_salt, salt, salts_seen, with_group_values
+from vadose.operators.balancing import (
+    large_table,
+    lookup_table,
+    per_salt,
+    salt,
+    salts_seen,
+    sized_for_join,
+    with_group_values,
+)
 from vadose.storage import materialize
 
 WILDCARD = "<*>"
@@ -20,6 +36,9 @@ WILDCARD = "<*>"
 CROWDED_LEAF_TOKENS = 100_000
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
+_UNSPACED_CHARACTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+# Added to the count of every word, because a few pages can't show that a word is rare.
+_PRIOR_WORD_COUNT = 100
 
 
 class TemplateRules(NamedTuple):
@@ -29,8 +48,10 @@ class TemplateRules(NamedTuple):
     depth: int = 2
     # The share of the other tokens that is never generalised.
     similarity: float = 0.5
-    # Shorter lines, such as "Yes.", recur in ordinary prose and have no template.
+    # Shorter lines are neither masked nor generalised, since too little of them would be left.
     min_tokens: int = 3
+    # Such a line must also be this many times as frequent as chance would make it, for each of its words.
+    min_excess: float = 10.0
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -44,7 +65,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     busy_leaves = lookup_table(leaves.where(F.col("lines") >= rules.min_texts).drop("lines"))
     candidates = materialize(lines.drop("length").join(busy_leaves, "leaf").withColumn("salt", salt(*KEY)))
     shapes = materialize(candidates.groupBy("leaf", "is_crowded", "shape").agg(texts, salts_seen()))
-    templates = per_salt(_templates(shapes, rules))
+    templates = per_salt(_templates(_without_chance_lines(shapes, docs, rules), rules))
     placed = candidates.select(*KEY, "line_number", "salt", F.xxhash64("shape").alias("shape_id"))
     templated = materialize(placed.join(large_table(templates), ["shape_id", "salt"]).drop("shape_id", "salt"))
     first = F.min("doc_order").alias("first")
@@ -84,19 +105,85 @@ def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     line, tokens = F.col("line"), F.col("tokens")
     # A line of numbers alone is data. Masked, it would match every other such line.
     is_mixed = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
-    masked = F.when(is_mixed, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.depth))
+    is_long = line.rlike(rf"^\s*+(?:\S++\s*+){{{max(rules.min_tokens, 1)}}}")
+    masked = F.when(is_mixed & is_long, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
+    path = F.when(F.size(tokens) < rules.min_tokens, tokens).otherwise(F.slice(tokens, 1, rules.depth))
+    leaf = F.xxhash64(F.size(tokens), path)
     return (
         keyed_texts(docs)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         # Exploding keeps the filter from splitting each line a second time.
         .select(*KEY, "line_number", F.explode(F.array(F.array_remove(F.split(masked, r"\s"), ""))).alias("tokens"))
-        .where(F.size(tokens) >= max(rules.min_tokens, 1))
+        .where(F.size(tokens) > 0)
         .withColumns({"leaf": leaf, "length": F.size(tokens), "shape": F.array_join(tokens, " ")})
         .drop("tokens")
     )
 
 
+def _without_chance_lines(shapes: DataFrame, docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Leave out the short lines that chance explains, were all lines of their size filled with words drawn from prose."""
+
+    def spell(batch: pa.RecordBatch) -> tuple:
+        words = _plain_words(batch["shape"])
+        own = (batch[name].take(words.text) for name in ("leaf", "texts"))
+        return *own, _size_terms(words.counts[words.text]), words.spellings.take(words.spelling)
+
+    short = shapes.where((F.col("texts") >= rules.min_texts) & (F.size(F.split("shape", " ")) < rules.min_tokens))
+    schema = "leaf long, texts long, size string, term string"
+    words = materialize(map_slices(short.select("leaf", "texts", "shape"), spell, schema))
+    if words.isEmpty():
+        return shapes
+    counts = materialize(_count_terms(docs, words.select("term").distinct(), rules))
+    total, known = counts.where(F.col("term") == " ").first()["count"], sized_for_join(counts)
+    share = (F.coalesce("count", F.lit(0)) + _PRIOR_WORD_COUNT) / (total + _PRIOR_WORD_COUNT)
+    factor = F.sum(F.log(rules.min_excess * share)).alias("log_factor")
+    lines = words.join(known, "term", "left").groupBy("leaf", "texts", "size").agg(factor)
+    sized = lines.withColumnRenamed("size", "term").join(known, "term")
+    by_chance = sized.where(F.log("texts") < F.log("count") + F.col("log_factor"))
+    return shapes.join(lookup_table(by_chance.select("leaf")), "leaf", "left_anti")
+
+
+def _count_terms(docs: DataFrame, wanted: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``count`` of each ``term`` over the different texts.
+
+    The terms are the ``wanted`` words, counted in lines that aren't short; a space, for all the words of those lines;
+    and the ``_size_terms``, for the lines of each size.
+    """
+
+    def count(batch: pa.RecordBatch) -> tuple:
+        lines = pc.split_pattern(batch["text"], "\n")
+        words = _plain_words(lines.flatten())
+        weights = 1 / batch["copies"].fill_null(1).take(pc.list_parent_indices(lines)).to_numpy()
+        in_prose = (weights * (words.counts >= rules.min_tokens))[words.text]
+        frequencies = np.bincount(words.spelling, in_prose, len(words.spellings))
+        sizes, size = factorize(words.counts)
+        terms = pa.concat_arrays([words.spellings.cast(pa.string()), pa.array([" "]), _size_terms(sizes)])
+        return terms, np.concatenate([frequencies, [frequencies.sum()], np.bincount(size, weights)])
+
+    texts = keyed_texts(docs)
+    copied = lookup_table(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
+    weighted = texts.join(copied, "text_hash", "left").select("text", "copies")
+    return (
+        map_slices(weighted, count, "term string, count double")
+        .join(lookup_table(wanted.withColumn("is_wanted", F.lit(True))), "term", "left")
+        .where(F.col("is_wanted") | F.col("term").startswith(" "))
+        .groupBy("term")
+        .agg(F.round(F.sum("count")).alias("count"))
+    )
+
+
+def _plain_words(lines: pa.Array) -> Words:
+    """The words in lower case and without outer punctuation. In a script without spaces, each character is a word."""
+    words = Words.of(pc.replace_substring_regex(lines, _UNSPACED_CHARACTER, r" \1 "))
+    plain = pc.utf8_lower(pc.ascii_trim(words.spellings, string.punctuation))
+    return words._replace(spellings=pc.if_else(pc.equal(plain, ""), words.spellings, plain))
+
+
+def _size_terms(sizes: np.ndarray) -> pa.Array:
+    """Numbers of words in a line, each after a space, which no word has."""
+    return pc.binary_join_element_wise("", pa.array(sizes).cast(pa.string()), " ")
+
+
 def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """Generalise shapes by the ``support`` of each token: the number of lines of the leaf that have it at its place."""
 
