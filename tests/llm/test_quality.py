@@ -57,6 +57,13 @@ def test_each_language_has_its_own_band_with_two_ends(spark, like_a_cluster):
         assert np.log(band) == pytest.approx([lower - margin, upper + margin], abs=0.005)
 
 
+def test_a_small_language_keeps_its_own_frequent_words(spark):
+    # "uno" and "dos" are all of one language, but under the word share of the whole corpus.
+    training = documents(spark, [(n, prose(n, 2000), "aa") for n in range(20)] + [(20, "uno dos " * 5, None)])
+    own, unknown = rows_of(rate_quality(documents(spark, ["uno dos uno dos", "qqq zzz qqq zzz"]), training=training))
+    assert own["perplexity"] != pytest.approx(unknown["perplexity"])
+
+
 def test_a_flood_of_copies_neither_fails_itself_nor_its_language(spark):
     texts = [(n, prose(n, 200, name), name) for n, name in enumerate(["aa", "aa", "cc"] * 35)]
     flood = [(doc_id, prose(-1, 200, "cc"), "cc") for n in range(300) for doc_id in (1000 + n, 1000, None)]

@@ -114,20 +114,28 @@ class NgramModel(NamedTuple):
     weights: DataFrame  # gram, weight, and the gram's share of all tokens
 
 
-def frequent_words(docs: DataFrame, min_share: float) -> Vocabulary:
-    """The words that occur more than once and make up at least ``min_share`` of all: at most 1 / ``min_share``."""
+def frequent_words(docs: DataFrame, min_share: float, within: str | None = None) -> Vocabulary:
+    """The words that occur more than once in a group and make up at least ``min_share`` of its words.
+
+    The column ``within`` tells the groups apart; by default there is one. Each gives at most 1 / ``min_share`` words.
+    """
 
     def count(batch: pa.RecordBatch) -> tuple:
-        words = Words.of(batch["text"])
-        # The null word carries the total.
-        spellings = pa.concat_arrays([words.spellings, pa.nulls(1, words.spellings.type)])
-        return spellings, np.append(words.frequencies(), len(words.spelling))
-
-    partial = map_slices(docs.select(text_or_empty().alias("text")), count, "word string, count long")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-    leading = dict(counts.orderBy(F.desc("count"), "word").take(math.floor(1 / min_share) + 1))
-    least = min_share * leading.pop(None, 0)
-    return Vocabulary(pa.array([word for word, count in leading.items() if count >= least], pa.string()))
+        words, (groups, group) = Words.of(batch["text"]), factorize(batch["group"].to_numpy())
+        pairs, pair = factorize(words.spelling * len(groups) + group[words.text])
+        spelling, owner = np.divmod(pairs, len(groups))
+        # The null word carries the total of a group.
+        spellings = pa.concat_arrays([words.spellings.take(spelling), pa.nulls(len(groups), words.spellings.type)])
+        totals = np.bincount(group[words.text], minlength=len(groups))
+        return np.append(groups[owner], groups), spellings, np.append(np.bincount(pair), totals)
+
+    texts = docs.select(F.xxhash64(within or F.lit(0)).alias("group"), text_or_empty().alias("text"))
+    partial, added = map_slices(texts, count, "group long, word string, count long"), F.sum("count").alias("count")
+    counts = materialize(partial.groupBy("group", "word").agg(added).where(F.col("count") > 1))
+    limits = counts.where(F.isnull("word")).select("group", (min_share * F.col("count")).alias("least"))
+    frequent = counts.dropna().join(sized_for_join(limits), "group").where(F.col("count") >= F.col("least"))
+    leading = frequent.groupBy("word").agg(added).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return Vocabulary(leading["word"].combine_chunks().cast(pa.string()))
 
 
 def repeated_words(docs: DataFrame, resident_share: float = RESIDENT_SHARE) -> WordTable:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vadose.llm.documents import KEY, key_columns, keyed_texts, with_results
+from vadose.llm.documents import KEY, key_columns, text_or_empty, with_results
 from vadose.llm.ngrams import fit_kneser_ney, frequent_words, token_losses
 from vadose.llm.text_statistics import with_text_statistics
 from vadose.operators.balancing import large_table, sized_for_join
@@ -25,7 +25,7 @@ class QualityRules(NamedTuple):
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 3
-    # Words with a smaller share of the corpus count as their shape, so the model judges the form, not the topic.
+    # Words with a smaller share of every language count as their shape, so the model judges the form, not the topic.
     word_share: float = 4e-4
     # A band reaches this many interquartile ranges beyond the quartiles of log-perplexity: Tukey's outer fences.
     fence: float = 3.0
@@ -43,10 +43,11 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
     limits included. A null ``lang`` is a language of its own. Copies of a text have one say in the bands together.
 
     The model is counted over ``training``, by default all the documents, with a much copied text taken once. For a
-    corpus of only a few pages, give other texts, or the model learns the junk by heart.
+    corpus of only a few pages, give other texts, or the model learns the junk by heart. Each ``lang`` brings its own
+    frequent words, however small its part of the corpus. Training texts without that column are one language.
     """
     training = _much_copied_once(docs if training is None else training)
-    model = fit_kneser_ney(training, frequent_words(training, rules.word_share), rules.order)
+    model = fit_kneser_ney(training, frequent_words(training, rules.word_share, "language"), rules.order)
     keys = {**key_columns(), "language": F.col("lang")}
     statistics = with_text_statistics(docs.select(*(column.alias(name) for name, column in keys.items()), "text"))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -75,9 +76,12 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
 
 def _much_copied_once(docs: DataFrame) -> DataFrame:
     """All texts, but a much copied one only once, whether its copies have different ids, the same id or none."""
-    texts, limit = keyed_texts(docs).drop("doc_order"), max(_MUCH_COPIED_SHARE * docs.count(), 1)
+    language = F.xxhash64("lang" if "lang" in map(str.lower, docs.columns) else F.lit(None)).alias("language")
+    texts = docs.select(key_columns()["text_hash"].alias("text_hash"), text_or_empty().alias("text"), language)
+    limit = max(_MUCH_COPIED_SHARE * docs.count(), 1)
     much_copied = F.broadcast(materialize(texts.groupBy("text_hash").count().where(F.col("count") > limit)))
-    single = materialize(texts.join(much_copied, "text_hash", "left_semi").distinct())
+    copies = texts.join(much_copied, "text_hash", "left_semi").groupBy("text_hash", "text")
+    single = materialize(copies.agg(F.min("language").alias("language")))
     return texts.join(much_copied, "text_hash", "left_anti").unionByName(single)
 
 
