@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vadose.llm.divergence import audit_sources
 from vadose.llm.documents import read_table, text_or_empty
 from vadose.llm.languages import fit_languages, identify_languages
 from vadose.llm.line_templates import drop_template_lines
@@ -12,12 +13,15 @@ from vadose.llm.passages import remove_repeated_passages
 from vadose.llm.quality import rate_quality
 from vadose.llm.selection import cross_entropy_difference
 from vadose.llm.sharding import assign_shards, equal_texts, stored_size
+from vadose.llm.token_files import read_token_files, write_token_files
 from vadose.llm.tokenization import round_trip, tokenizer_file
 from vadose.operators.balancing import lookup_table
+from vadose.storage import new_work_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 16
+END_OF_DOCUMENT = 2
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,3 +83,15 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoded = round_trip(read_table(spark, sf_dir).select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the others in its language, and which words set it apart."""
+    return audit_sources(read_table(spark, sf_dir))
+
+
+def compressed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus as compressed token ids, and return each document's place and checksum as read back."""
+    folder = f"{new_work_folder(spark, 'tokens')}/corpus"
+    write_token_files(read_table(spark, sf_dir), folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -7,7 +7,7 @@ every machine decodes what any other has encoded.
 
 import numpy as np
 
-from vadose.llm.batches import GOLDEN
+from vadose.llm.batches import GOLDEN, mix
 
 ID_BITS = 20
 _LANE_IDS = 511
@@ -33,7 +33,7 @@ class _Mixture:
     """
 
     def __init__(self, alphabet: int, steps: int, lanes: int):
-        self._slot_bits = (steps * lanes).bit_length()
+        self._slot_bits = max((steps * lanes).bit_length() - 2, 12)
         self._memory = np.zeros(2 << self._slot_bits, np.int64)
         self._contexts = np.zeros((2, lanes), np.uint64)
         self._unguessed = np.zeros(alphabet, np.int64)
@@ -43,7 +43,7 @@ class _Mixture:
     def predict(self) -> None:
         if self._step % _STEPS_BETWEEN_ESTIMATES == 0 or self._step.bit_count() == 1:
             self._estimate()
-        hashes = (self._contexts + 1) * GOLDEN
+        hashes = mix(self._contexts + GOLDEN)
         self._slots = (hashes >> 64 - self._slot_bits).view(np.int64)
         self._slots[1] += 1 << self._slot_bits
         self._checks = (hashes << 20).view(np.int64) & _CHECK_MASK
@@ -61,7 +61,7 @@ class _Mixture:
         return low.astype(np.uint64), (self._mass_below(ids + 1) - low).astype(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold the targets: the lowest guess that isn't passed, unless order 0 stops earlier."""
+        """The ids whose intervals hold the targets: the lowest guess not passed, unless order 0 stops earlier."""
         is_passed = self._mass_below(self._guesses + 1) <= targets
         in_base = (targets - (self._spikes * is_passed).sum(0, np.int32)) // self._base_weight
         lowest_guess = (self._guesses | is_passed * np.int32(1 << ID_BITS)).min(0)
