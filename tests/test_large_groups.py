@@ -124,7 +124,9 @@ def test_one_dominant_continent_is_listed_by_many_tasks(spark, tmp_path):
     assert sum(counts) == 41 and max(counts) <= 10
 
 
-def test_the_pairs_of_one_dense_field_are_formed_by_many_tasks(spark):
+@pytest.mark.parametrize("limit", [0, 1 << 25])
+def test_the_pairs_of_one_dense_field_are_formed_by_many_tasks(spark, set_option, limit):
+    set_option("spark.vadose.broadcastBytes", str(limit))
     points = spark.range(4000).select((5 + F.col("id") / 1e6).alias("longitude"), F.lit(5.01).alias("latitude"))
     edges = {"min_lon": F.lit(4.99), "min_lat": F.lit(5.0), "max_lon": F.lit(5.02), "max_lat": F.lit(5.02)}
     counts = rows_per_task(points_in_boxes(points.coalesce(1), spark.range(10).withColumns(edges)))

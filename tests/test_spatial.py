@@ -33,7 +33,9 @@ def overlap(a: tuple, b: tuple) -> bool:
     return a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
 
 
-def test_points_meet_each_box_that_holds_them_once(spark):
+@pytest.mark.parametrize("limit", [0, 1 << 25])
+def test_points_meet_each_box_that_holds_them_once_whether_broadcast_or_not(spark, set_option, limit):
+    set_option("spark.vadose.broadcastBytes", str(limit))
     boxes = random_boxes(1)
     points = [(n, west, north, west, north) for n, west, _, _, north in random_boxes(2)]
     located = frame(spark, "point int, longitude double, latitude double", [point[:3] for point in points])

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vadose.storage import materialize
+from vadose.storage import materialize, store_observing
 
 # The session setting for the most bytes, as held in memory, that the library broadcasts.
 BROADCAST_LIMIT = "spark.vadose.broadcastBytes"
@@ -40,7 +40,7 @@ def _total_bytes(rows: DataFrame) -> Column:
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.sum(row_bytes).alias("bytes")
+    return F.sum(row_bytes)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -55,11 +55,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and (rows.agg(_total_bytes(rows)).first()[0] or 0) <= limit
 
 
-def store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """``materialize`` and ``fits_broadcast`` in one job: the rows are measured while they are stored."""
-    measured = Observation()
-    stored = materialize(rows.observe(measured, _total_bytes(rows)))
-    return stored, (measured.get["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+def store_and_measure(rows: DataFrame, copies: int = 1) -> tuple[DataFrame, bool]:
+    """``materialize`` and ``fits_broadcast`` in one job, for a broadcast that will hold so many copies of each row."""
+    stored, size = store_observing(rows, bytes=_total_bytes(rows))
+    return stored, copies * (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
 
 
 def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -93,6 +92,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits else large_table(stored)
 
 
+def lookup_unless_empty(rows: DataFrame) -> DataFrame | None:
+    """A ``lookup_table``, or None if it has no rows, so that the join can be left out."""
+    stored, size = store_observing(rows, bytes=_total_bytes(rows))
+    if size["bytes"] is None:
+        return None
+    return F.broadcast(stored) if size["bytes"] <= _broadcast_limit(rows.sparkSession) else large_table(stored)
+
+
 def split_off(rows: DataFrame, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of the ``hot_keys``, or None in the usual case that there is no hot key."""
     if hot_keys.isEmpty():

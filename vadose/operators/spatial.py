@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import clamp
-from vadose.operators.balancing import task_count
+from vadose.operators.balancing import store_and_measure, task_count
 from vadose.schemas import BOX
-from vadose.storage import materialize
+from vadose.storage import materialize, store_observing
 
 # Cells of about 7 km, a little smaller than the smallest usual scene footprint.
 FINEST_LEVEL = -2
@@ -57,31 +57,49 @@ def points_in_boxes(
 ) -> DataFrame:
     """Each row of ``points`` (``longitude``, ``latitude``) with each row of ``boxes`` whose box holds it.
 
-    ``box`` is a struct of the four edges, if they aren't simply the columns of ``boxes``. Both are read twice.
-    A dense cell has few rows but many pairs, so adaptive execution wouldn't split it; it is salted instead.
+    ``box`` is a struct of the four edges, if they aren't simply the columns of ``boxes``. Each side is computed once.
+    Points that are measured to be few are broadcast as an index of their cells at every level, and the boxes stay where
+    they are. Otherwise both sides are shuffled by cell.
     """
-    edges, longitude, latitude = F.col("_box"), F.col("longitude"), F.col("latitude")
+    edges, levels = F.col("_box"), list(range(finest_level, COARSEST_LEVEL + 1))
     levelled = boxes.withColumn("_box", F.struct(*BOX) if box is None else box)
     levelled = levelled.withColumn("_level", _own_level(edges, finest_level))
-    # At most one row per level. Without it, all points would crowd into the few cells of unused coarse levels.
-    used_levels = F.broadcast(levelled.select("_level").distinct())
-    placed = (
-        points.withColumn("_level", F.explode(F.sequence(F.lit(finest_level), F.lit(COARSEST_LEVEL))))
-        .join(used_levels, "_level", "left_semi")
-        .withColumns({"_column": _index(longitude), "_row": _index(latitude)})
+    # A point's cell takes no more room than the point.
+    points, fits = store_and_measure(points, copies=2 * len(levels))
+    if fits:
+        pairs = F.broadcast(_in_cells(points, levels)).join(_in_touched_cells(levelled, edges), _CELL)
+    else:
+        pairs = _shuffled_by_cell(points, levelled)
+    return (
+        pairs.where(F.col("longitude").between(edges["min_lon"], edges["max_lon"]))
+        .where(F.col("latitude").between(edges["min_lat"], edges["max_lat"]))
+        .drop("_box", *_CELL)
     )
+
+
+def _in_cells(points: DataFrame, levels: list[int]) -> DataFrame:
+    at_levels = points.withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
+    return at_levels.withColumns({"_column": _index(F.col("longitude")), "_row": _index(F.col("latitude"))})
+
+
+def _shuffled_by_cell(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The points and boxes that share a cell.
+
+    A dense cell has few rows but many pairs, so adaptive execution wouldn't split it; it is salted instead.
+    """
+    # At a coarse level that no box uses, all points would crowd into a few cells for nothing.
+    boxes, used = store_observing(boxes, levels=F.collect_set("_level"))
+    placed = _in_cells(points, used["levels"])
     tasks, salts = task_count(points.sparkSession), F.coalesce("_salts", F.lit(1))
     needs = placed.groupBy(*_CELL).agg(F.least(F.ceil(F.count("*") / POINTS_PER_TASK), F.lit(tasks)).alias("_salts"))
     dense = F.broadcast(needs.where(salts > 1).orderBy(F.desc("_salts"), *_CELL).limit(_DENSEST_CELLS))
-    filed = _in_touched_cells(levelled, edges).join(dense, _CELL, "left")
+    filed = _in_touched_cells(boxes, F.col("_box")).join(dense, _CELL, "left")
     return (
         placed.join(dense, _CELL, "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(longitude, latitude), salts))
+        .withColumn("_salt", F.pmod(F.xxhash64("longitude", "latitude"), salts))
         .repartition(tasks, *_CELL, "_salt")
         .join(filed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*_CELL, "_salt"])
-        .where(longitude.between(edges["min_lon"], edges["max_lon"]))
-        .where(latitude.between(edges["min_lat"], edges["max_lat"]))
-        .drop("_box", "_salt", "_salts", *_CELL)
+        .drop("_salt", "_salts")
     )
 
 

@@ -4,11 +4,11 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
@@ -48,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_observing(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and aggregates over all rows, which the same job takes on the way."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, *(total.alias(name) for name, total in totals.items())))
+    return stored, dict(observed.get)
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, locations: Iterable[str]) -> DataFrame:
     """Any number of Parquet folders as one table, which is empty if there are none."""
     locations = list(locations)
@@ -56,8 +63,22 @@ def read_parquet(spark: SparkSession, schema: StructType | str, locations: Itera
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute location that Spark means by ``path``, with the scheme of its file system."""
+    filesystem, hadoop_path = _on_hadoop(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a qualified location that is free. Unlike Arrow, Hadoop can do that on object storage too."""
+    arrow_filesystem, path = open_filesystem(target)
+    arrow_filesystem.create_dir(posixpath.dirname(path))
+    (filesystem, old), (_, new) = _on_hadoop(spark, source), _on_hadoop(spark, target)
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def _on_hadoop(spark: SparkSession, path: str) -> tuple:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_part(location: str) -> str:
@@ -100,6 +121,16 @@ def list_names(location: str) -> list[str]:
     return sorted(entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)))
 
 
+def folders_along(location: str, names: Sequence[str | None]) -> list[str]:
+    """The folders at the end of a chain of names below a qualified folder, in which None stands for any."""
+    if not names:
+        return [location]
+    filesystem, path = open_filesystem(location)
+    entries = filesystem.get_file_info(fs.FileSelector(path) if names[0] is None else [f"{path}/{names[0]}"])
+    folders = sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+    return [found for name in folders for found in folders_along(f"{location}/{name}", names[1:])]
+
+
 def staging_path(path: str) -> str:
     """A hidden, unique neighbour of ``path`` to write to before the file is moved into place."""
     return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.staged")
