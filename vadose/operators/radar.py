@@ -5,7 +5,7 @@ Every function uses all the ``scenes`` it is given; choose them with ``vadose.op
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.functions import backscatter
@@ -17,8 +17,9 @@ from vadose.operators.balancing import lookup_table, thinned
 from vadose.operators.sampling import CellPicker, cells_under, latest_per_day
 from vadose.operators.scenes import pixels_of
 from vadose.operators.terrain import slope_and_aspect, slope_and_aspect_at
-from vadose.operators.tiles import with_differences
+from vadose.operators.tiles import TILE, tile_of, with_differences
 from vadose.schemas import GRID_CELL, PIXEL, SITE
+from vadose.storage import materialize
 
 POLARISATIONS = ("VV", "VH")
 # The bands as they are stored, under the names by which they can be sampled.
@@ -31,46 +32,61 @@ RADAR_VARIABLES = (*UNCORRECTED_VARIABLES, *TERRAIN_CORRECTED_VARIABLES)
 # The incidence angle changes too slowly to show a direction between neighbouring pixels.
 LOOK_DIRECTION_SCALE_M = 1000.0
 
+_BANDS = ("vv", "vh", "angle")
+# A *block* is a tile of about that scale in one scene.
+_BLOCK = ["scene_id", *TILE]
+# Whole scenes are corrected in patches of so many cells squared: few enough to deal one grid out over many tasks, and
+# enough for the partial sums of a block to be far fewer than its pixels.
+_PATCH_SIZE = 8
+
+
+def _bands(pixels: DataFrame, *bands: str) -> DataFrame:
+    """Some bands of the pixels, with missing values as null."""
+    return pixels.select(*PIXEL, *(finite(band).alias(band) for band in bands))
+
 
 def _distinct_pixels(scenes: DataFrame, pixels: DataFrame, *bands: str) -> DataFrame:
-    """Some bands of the scenes' pixels, with missing values as null."""
-    return pixels_of(scenes, pixels.select(*PIXEL, *(finite(band).alias(band) for band in bands)))
+    return pixels_of(scenes, _bands(pixels, *bands))
 
 
 def look_directions(
     scenes: DataFrame, grids: DataFrame, pixels: DataFrame, scale_m: float = LOOK_DIRECTION_SCALE_M
 ) -> DataFrame:
     """Each scene's ``look_direction``: the plain mean downhill direction of its coarsened incidence-angle band."""
-    return _look_directions(lookup_table(_block_geometry(scenes, grids, scale_m)), pixels)
+    geometry = lookup_table(_block_geometry(scenes, grids, scale_m).where(F.col("cell_deg").isNotNull()))
+    return _look_directions(_block_means(_by_block(geometry, pixels, "angle")), geometry)
 
 
 def _block_geometry(scenes: DataFrame, grids: DataFrame, scale_m: float = LOOK_DIRECTION_SCALE_M) -> DataFrame:
-    cells_per_block = F.greatest(F.floor(scale_m / (F.col("cell_deg") * METRES_PER_DEGREE) + 0.5), F.lit(1))
-    return scenes.join(grids, "grid_id").select("scene_id", "north", "cell_deg", cells_per_block.alias("factor"))
-
-
-def _look_directions(geometry: DataFrame, pixels: DataFrame) -> DataFrame:
-    factor = F.col("factor")
-    blocks = (
-        _distinct_pixels(geometry, pixels, "angle")
-        .groupBy(
-            "scene_id",
-            "north",
-            (factor * F.col("cell_deg")).alias("cell_deg"),
-            *(F.floor(F.col(axis) / factor).alias(axis) for axis in ("px", "py")),
-        )
-        .agg(F.avg("angle").alias("angle"))
-    )
+    """Each scene's grid, if it has one, and the cells along the side of its blocks as ``factor``."""
+    factor = F.greatest(F.floor(scale_m / (F.col("cell_deg") * METRES_PER_DEGREE) + 0.5), F.lit(1)).alias("factor")
+    return scenes.join(grids, "grid_id", "left").select("scene_id", "grid_id", "north", "cell_deg", factor)
+
+
+def _by_block(geometry: DataFrame, pixels: DataFrame, *bands: str) -> DataFrame:
+    """The distinct pixels of the scenes. The exchange that finds the copies also brings each block into one task."""
+    placed = _bands(pixels, *bands).join(geometry, "scene_id").withColumns(tile_of(F.col("factor")))
+    return placed.select(*_BLOCK, "px", "py", *bands).repartition(*_BLOCK).distinct()
+
+
+def _block_means(distinct: DataFrame, *further: Column) -> DataFrame:
+    return distinct.groupBy(*_BLOCK).agg(F.avg("angle").alias("angle"), *further)
+
+
+def _look_directions(means: DataFrame, geometry: DataFrame) -> DataFrame:
+    """The look directions from ``_block_means``, which are taken as the cells of a coarser grid."""
+    cells = means.select("scene_id", *(F.col(name).alias(axis) for name, axis in zip(TILE, ("px", "py"))), "angle")
+    coarse = with_differences(cells, ["scene_id"], "angle").join(geometry, "scene_id")
     eastward = F.col("east_minus_west") / F.cos(F.radians(cell_latitude()))
     aspect = downhill_direction(eastward, F.col("north_minus_south"))
-    return with_differences(blocks, ["scene_id"], "angle").groupBy("scene_id").agg(
+    return coarse.withColumn("cell_deg", F.col("factor") * F.col("cell_deg")).groupBy("scene_id").agg(
         F.count(aspect).alias("block_count"), F.avg(aspect).alias("look_direction")
     )
 
 
-def _with_incidence(pixels: DataFrame, terrain: DataFrame) -> DataFrame:
+def _with_incidence(pixels: DataFrame) -> DataFrame:
     cosine = backscatter.local_incidence_cosine(*map(F.col, ("angle", "look_direction", "slope", "aspect")))
-    return pixels.join(terrain, list(GRID_CELL), "left").withColumn("incidence_cosine", cosine)
+    return pixels.withColumn("incidence_cosine", cosine)
 
 
 def _formulas(reference_angle: float) -> dict[str, Column]:
@@ -91,13 +107,31 @@ def _formulas(reference_angle: float) -> dict[str, Column]:
 def terrain_correction(
     scenes: DataFrame, grids: DataFrame, pixels: DataFrame, dem: DataFrame, reference_angle: float = REFERENCE_ANGLE
 ) -> DataFrame:
-    """All ``RADAR_VARIABLES``, in lower case, for every distinct pixel. Each is null only without its own inputs."""
-    looks = look_directions(scenes, grids, pixels).drop("block_count")
-    views = lookup_table(scenes.select("scene_id", "grid_id").join(looks, "scene_id", "left"))
-    bands = pixels.select(*PIXEL, *(finite(band).alias(band) for band in ("vv", "vh", "angle")))
-    # One shuffle by cell serves both to remove copies and to meet the terrain. A cell has one pixel for each scene.
-    distinct = bands.join(views, "scene_id").repartition(*GRID_CELL).distinct()
-    corrected = _with_incidence(distinct, slope_and_aspect(thinned(dem, scenes.select("grid_id").distinct()), grids))
+    """All ``RADAR_VARIABLES``, in lower case, for every distinct pixel. Each is null only without its own inputs.
+
+    The pixels are scanned and shuffled once. Sorted by cell and scene, each follows its cell's terrain and its own
+    copies, so one window finds both. The stored result then serves the look directions and the formulas.
+    """
+    geometry = lookup_table(_block_geometry(scenes, grids))
+    seen = _bands(pixels, *_BANDS).join(geometry, "scene_id").select(*PIXEL, *_BANDS, "grid_id", "factor")
+    terrain = slope_and_aspect(thinned(dem, scenes.select("grid_id").distinct()), grids)
+    in_cell, scene = Window.partitionBy("px", "py", "grid_id", *TILE).orderBy("scene_id"), F.col("scene_id")
+    distinct = materialize(
+        seen.unionByName(terrain, allowMissingColumns=True)
+        .withColumns(tile_of(_PATCH_SIZE))
+        .repartition("grid_id", *TILE)
+        .select(
+            *PIXEL,
+            *_BANDS,
+            "factor",
+            *(F.nth_value(name, 1).over(in_cell).alias(name) for name in ("slope", "aspect")),
+            F.lag(scene).over(in_cell).alias("previous"),
+        )
+        .where(~scene.eqNullSafe(F.col("previous")))
+        .drop("previous")
+    )
+    looks = _look_directions(_block_means(distinct.withColumns(tile_of(F.col("factor")))), geometry)
+    corrected = _with_incidence(distinct.join(lookup_table(looks), "scene_id"))
     formulas = _formulas(reference_angle)
     return corrected.select(*PIXEL, *(formulas[name].alias(name.lower()) for name in RADAR_VARIABLES))
 
@@ -136,19 +170,29 @@ def sample_radar(
     terrain: DataFrame | None = None,
 ) -> DataFrame:
     """The ``radar_features`` at the ``cells_under`` some sites. ``terrain`` is their ``terrain_under``, if at hand."""
-    samples = cells.pick_distinct(pixels).withColumns({band: finite(band) for band in ("vv", "vh", "angle")})
     if _need_terrain(variables):
-        # Both lookups have one short row for each sampled scene.
-        geometry = cells.lookup(_block_geometry(cells.wanted.select("scene_id", "grid_id").distinct(), grids))
-        samples = samples.join(cells.lookup(_look_directions(geometry, pixels)), "scene_id", "left")
         if terrain is None:
             terrain = slope_and_aspect_at(cells.wanted.select(*GRID_CELL).distinct(), dem, grids)
-        samples = _with_incidence(samples, terrain.select(*GRID_CELL, "slope", "aspect").distinct())
+        slopes = terrain.select(*GRID_CELL, "slope", "aspect").distinct()
+        samples = _with_incidence(_picked_with_look_direction(cells, grids, pixels).join(slopes, [*GRID_CELL], "left"))
+    else:
+        samples = cells.pick_distinct(_bands(pixels, *_BANDS))
     formulas = _formulas(reference_angle)
     values = (formulas[name].alias(name) for name in variables)
     return latest_per_day(samples.select(*SITE, "scene_id", "acquired_at", *values), variables)
 
 
+def _picked_with_look_direction(cells: CellPicker, grids: DataFrame, pixels: DataFrame) -> DataFrame:
+    """The wanted pixels with their scene's look direction. One aggregate gives each block's mean and its picks."""
+    # None of these lookups has more rows than there are wanted cells.
+    geometry = cells.lookup(_block_geometry(cells.wanted.select("scene_id", "grid_id").distinct(), grids))
+    flags = cells.lookup(cells.wanted.select(*PIXEL, F.lit(True).alias("is_wanted")).distinct())
+    picks = F.collect_list(F.when(F.col("is_wanted"), F.struct("px", "py", *_BANDS))).alias("picks")
+    blocks = materialize(_block_means(_by_block(geometry, pixels, *_BANDS).join(flags, list(PIXEL), "left"), picks))
+    picked = cells.pick(blocks.select("scene_id", F.inline("picks")))
+    return picked.join(cells.lookup(_look_directions(blocks, geometry)), "scene_id")
+
+
 def layover_and_shadow(scenes: DataFrame, grids: DataFrame, pixels: DataFrame, dem: DataFrame) -> DataFrame:
     """Flag every distinct pixel by the older terrain rule; all flags are null without angle or terrain.
 
