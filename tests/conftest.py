@@ -2,14 +2,16 @@
 
 import contextlib
 import os
+import threading
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from vadose.session import build_session
-from vadose.storage import write_text
+from vadose.storage import rename
 
 
 @pytest.fixture(scope="session")
@@ -70,13 +72,58 @@ def stop_at_commit(monkeypatch):
 
     @contextlib.contextmanager
     def stopping(name: str) -> Iterator[None]:
-        def write_or_stop(location: str, text: str) -> None:
-            if f"{name}/commits" in location:
+        def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+            if f"{name}/version=" in target:
                 raise RuntimeError("stopped for the test")
-            write_text(location, text)
+            rename(spark, source, target)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr("vadose.sinks.stored.write_text", write_or_stop)
+            patch.setattr("vadose.sinks.staging.rename", rename_or_stop)
             yield
 
     return stopping
+
+
+@pytest.fixture
+def spark_jobs(spark, request) -> Iterator[Callable[[], list[int]]]:
+    """The ids of the Spark jobs that the test has run so far."""
+    context, tag = spark.sparkContext, str(id(request))
+    context.addJobTag(tag)
+
+    def ids() -> list[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+    yield ids
+    context.removeJobTag(tag)
+
+
+@pytest.fixture
+def executor_lost_while_writing(spark, spark_jobs, set_option):
+    """A context in which all shuffle output is lost, as with its executor, once a folder has some finished parts."""
+    set_option("spark.sql.shuffle.partitions", "48")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    @contextlib.contextmanager
+    def losing(folder: Path) -> Iterator[None]:
+        has_ended, tracker = threading.Event(), spark.sparkContext.statusTracker()
+
+        def count_parts() -> int:
+            return sum(not name.endswith(".crc") for _, _, names in os.walk(folder) for name in names)
+
+        def lose(enough: int) -> None:
+            while count_parts() < enough and not has_ended.wait(0.002):
+                pass
+            spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+
+        watcher = threading.Thread(target=lose, args=[count_parts() + 12])
+        watcher.start()
+        try:
+            yield
+        finally:
+            has_ended.set()
+            watcher.join()
+        stages = (tracker.getStageInfo(stage) for job in spark_jobs() for stage in tracker.getJobInfo(job).stageIds)
+        assert any(stage and stage.currentAttemptId > 0 for stage in stages), "No stage had to run again."
+
+    return losing

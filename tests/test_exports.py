@@ -1,15 +1,13 @@
 """Exported files, read by other readers than the library's own, and wide CSV tables read back."""
 
 import csv
-import itertools
 import json
 import struct
-from unittest.mock import Mock
+from pathlib import Path
 
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -19,10 +17,11 @@ from vadose.functions.names import from_path_segment, to_path_segment
 from vadose.jobs.daily_tables import export_daily_tables
 from vadose.jobs.layers import write_daily_points, write_sensor_profiles
 from vadose.sinks import files
-from vadose.sinks.exports import export_long_tables, export_point_layer, export_wide_tables
+from vadose.sinks.exports import export_point_layer, export_wide_tables
+from vadose.sinks.tables import export_partitioned, export_table, stored_keys
 from vadose.sources import wide_csv
 from vadose.sources.exported import read_exports
-from vadose.storage import qualify
+from vadose.storage import materialize, rename
 
 # Made-up names with every character that needs care.
 NAMES = ["plain", 'a,"b"', "two\nlines", " Süd 谷 ", "", None, "back\\slash"]
@@ -35,6 +34,7 @@ def wide_rows(spark):
     return frame(spark, "position long, name string, longitude double, cells array<double>", rows).select(
         F.lit("deep/er/table").alias("output"),
         "position",
+        F.lit(len(NAMES)).alias("group_size"),
         F.struct("name").alias("attributes"),
         F.lit([day("2024-01-01"), day("2024-01-05")]).alias("labels"),
         "cells",
@@ -93,6 +93,7 @@ def test_a_network_of_ten_million_cells_is_one_csv_table(spark, tmp_path):
     rows = spark.range(3100).select(
         F.lit("N").alias("output"),
         F.col("id").alias("position"),
+        F.lit(3100).alias("group_size"),
         F.struct("id").alias("attributes"),
         F.sequence(F.lit(day("2016-06-14")), F.lit(day("2025-06-14"))).alias("labels"),
         F.array_repeat(F.lit(0.5), 3288).alias("cells"),
@@ -103,75 +104,133 @@ def test_a_network_of_ten_million_cells_is_one_csv_table(spark, tmp_path):
         assert [(row[0], len(row)) for row in csv.reader(file)] == [(str(n), 3289) for n in ["id", *range(3100)]]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 37])
-def test_cells_with_line_ends_are_read_back_wherever_a_block_ends(spark, wide_rows, tmp_path, block_bytes):
-    export_wide_tables(wide_rows, str(tmp_path))
-    path = "deep/er/table.csv"
-    listed = frame(spark, "path string, size_bytes long", [(path, (tmp_path / path).stat().st_size)])
-    records = wide_csv.records_in_files(listed, qualify(spark, str(tmp_path)), True, block_bytes)
-    expected = [(number, "2024-01-01", name or "") for number, name in enumerate(NAMES)]
+@pytest.mark.parametrize("split_bytes", [3, 37])
+def test_cells_with_line_ends_are_read_back_wherever_a_split_ends(spark, wide_rows, tmp_path, set_option, split_bytes):
+    names = F.replace("attributes.name", F.lit("\n"), F.lit('\n\n"\r\n')).alias("name")
+    export_wide_tables(wide_rows.withColumn("attributes", F.struct(names)), str(tmp_path))
+    set_option("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    records = wide_csv.records_in_folder(spark, str(tmp_path), wide_csv.Layout("deep/er/{name}", ()), multiline=True)
+    expected = [(number, "2024-01-01", (name or "").replace("\n", '\n\n"\r\n')) for number, name in enumerate(NAMES)]
     assert_same_rows(records.select("row_no", F.col("labels")[1], F.col("cells")[0]), expected)
 
 
 def test_the_parts_of_a_long_table_follow_each_other_in_order(spark, tmp_path, like_a_cluster):
     rows = frame(spark, LONG_SCHEMA, [("A", 7 * n % 200, "x", 0.5) for n in range(200)])
-    export_long_tables(rows, str(tmp_path), ["network"], ["id"])
-    assert len(list((tmp_path / "A.csv").iterdir())) > 1
-    assert ds.dataset(tmp_path / "A.csv", format="csv").to_table()["id"].to_pylist() == list(range(200))
+    export_partitioned(rows, str(tmp_path), ["network"], ["id"])
+    stored = ds.dataset(tmp_path, format="csv", partitioning="hive")
+    assert len(stored.files) > 1
+    assert stored.to_table(["network", "id"]).to_pylist() == [{"network": "A", "id": n} for n in range(200)]
 
 
 @pytest.mark.parametrize("format_name", ["csv", "GEOJSON", "Parquet"])
 def test_long_tables_round_trip_and_only_chosen_outputs_are_replaced(spark, tmp_path, format_name, like_a_cluster):
     def export(rows: list[tuple], **options) -> None:
-        export_long_tables(frame(spark, LONG_SCHEMA, rows), str(tmp_path), ["network"], ["id"], format_name, **options)
+        export_partitioned(frame(spark, LONG_SCHEMA, rows), str(tmp_path), ["network"], ["id"], format_name, **options)
 
     large = [("../A", n, NAMES[n % len(NAMES)], n / 3 if n % 2 else None) for n in range(40)]
-    export([*large, ("B", 0, "old", 1.0), ("C", 0, "old", 1.0)])
-    assert [path.is_dir() for path in tmp_path.iterdir()] == [True] * 3
-    export([("B", 0, "ignored", 2.0), ("D", 0, "new", 2.0)])
+    kept = [(network, 0, "old", 1.0) for network in ("B", "", "007", 'Ü %2F+=, "q":')]
+    export([])
+    export([*large, *kept, ("C", 0, "old", 1.0), ("E", 0, "old", 1.0)])
+    again = [(network, 0, "ignored", 2.0) for network, *_ in kept]
+    export([*again, ("D", 0, "new", 2.0), ("E", 1, "chosen", 2.0)], overwrite=F.col("network") == "E")
     export([("C", 1, "replaced", 3.0)], overwrite=True)
-    expected = [*large, ("B", 0, "old", 1.0), ("C", 1, "replaced", 3.0), ("D", 0, "new", 2.0)]
-    assert tuples(read_exports(spark, str(tmp_path), format_name, LONG_SCHEMA)) == tuples(expected)
-
-
-def test_a_failing_output_is_named_and_the_others_are_complete(spark, tmp_path):
-    (tmp_path / "A").write_text("a file where a folder is needed")
-    rows = frame(spark, LONG_SCHEMA, [("A", 0, "x", 1.0), ("B", 0, "x", 1.0)])
-    with pytest.raises(files.ExportError, match="1 outputs could not be written, such as A/x"):
-        export_long_tables(rows, str(tmp_path), ["network", "name"], ["id"])
-    assert (tmp_path / "B/x.csv/part-00000.csv").read_text() == "network,id,name,value\nB,0,x,1.0\n"
-
-
-def contents(folder) -> dict[str, str]:
-    return {str(path.relative_to(folder)): path.read_text() for path in folder.rglob("*") if path.is_file()}
-
+    expected = [*large, *kept, ("C", 1, "replaced", 3.0), ("D", 0, "new", 2.0), ("E", 1, "chosen", 2.0)]
+    assert tuples(read_exports(spark, str(tmp_path), format_name, LONG_SCHEMA, ["network"])) == tuples(expected)
+    assert set(tuples(stored_keys(spark, str(tmp_path), ["network"]))) == {row[:1] for row in expected}
+    assert len(list(tmp_path.glob(".network=[CE].replaced-*"))) == 2
+
+
+@pytest.mark.parametrize(("format_name", "is_overwrite"), [("parquet", False), ("csv", True), ("geojson", True)])
+def test_a_partitioned_export_loses_no_row_when_its_stage_runs_again(
+    spark, tmp_path, executor_lost_while_writing, format_name, is_overwrite
+):
+    rows = spark.range(6000, numPartitions=3).withColumn("network", (F.col("id") % 3).cast("string"))
+    if is_overwrite:
+        write_tree(tmp_path, {f"network=1/part-0.{format_name}": "id\n-1\n"})
+    with executor_lost_while_writing(tmp_path):
+        export_partitioned(rows, str(tmp_path), ["network"], ["id"], format_name, overwrite=is_overwrite)
+    stored = read_exports(spark, str(tmp_path), format_name, "id long, network string", ["network"])
+    assert tuples(stored) == tuples(rows)
+
+
+@pytest.mark.parametrize("export", [export_table, export_point_layer])
+def test_a_folder_has_all_its_parts_when_its_stage_runs_again(spark, tmp_path, executor_lost_while_writing, export):
+    rows = spark.range(6000, numPartitions=3).withColumns({"longitude": F.lit(1.0), "latitude": F.lit(2.0)})
+    with executor_lost_while_writing(tmp_path):
+        export(rows.repartition("id"), str(tmp_path), "ids")
+    assert sorted(pq.read_table(tmp_path / "ids.parquet")["id"].to_pylist()) == list(range(6000))
+
+
+def three_parts(spark, first: int = 0):
+    return spark.range(first, first + 6, numPartitions=3).withColumns({"longitude": F.lit(1.0), "latitude": F.lit(2.0)})
+
+
+def stored_ids(layer: Path) -> list[int]:
+    return pq.read_table(layer)["id"].to_pylist()
+
+
+def test_parts_that_are_staged_and_gathered_again_are_published_once(spark, tmp_path, monkeypatch):
+    def staged_twice(parts):
+        listed = materialize(parts)
+        parts.collect()
+        return listed
+
+    def gathered_twice(*arguments):
+        put_together(*arguments).collect()
+        return put_together(*arguments)
+
+    put_together = files._put_together
+    monkeypatch.setattr(files, "materialize", staged_twice)
+    monkeypatch.setattr(files, "_put_together", gathered_twice)
+    export_point_layer(three_parts(spark), str(tmp_path), "layer")
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == [f"part-0000{n}.parquet" for n in range(3)]
+    assert stored_ids(tmp_path / "layer.parquet") == list(range(6))
+
+
+@pytest.mark.parametrize("damage", [Path.unlink, lambda part: part.write_bytes(part.read_bytes()[:-1])])
+def test_a_layer_that_lacks_a_part_is_not_published(spark, tmp_path, monkeypatch, damage):
+    def listed_and_damaged(parts):
+        listed = materialize(parts)
+        damage(Path(listed.where("part = 1").first().staged))
+        return listed
+
+    export_point_layer(three_parts(spark), str(tmp_path), "layer")
+    monkeypatch.setattr(files, "materialize", listed_and_damaged)
+    with pytest.raises(files.ExportError, match="such as layer.parquet: part 1 should have"):
+        export_point_layer(three_parts(spark, 10), str(tmp_path), "layer", overwrite=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["layer.parquet"]
+    assert stored_ids(tmp_path / "layer.parquet") == list(range(6))
+
+
+@pytest.mark.parametrize("failing_source", ["out/layer.parquet", ".staging"])
+def test_an_overwrite_that_fails_at_either_rename_leaves_the_old_output(spark, tmp_path, monkeypatch, failing_source):
+    def rename_or_fail(session, source: str, target: str) -> None:
+        if failing_source in source:
+            raise OSError("failed for the test")
+        rename(session, source, target)
 
-def test_publishing_can_be_repeated_after_a_lost_task(tmp_path):
-    write_tree(tmp_path, {"single": "s", "a-gathered/part-00000.csv": "a", "b": "b"})
-    local = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    for _ in range(2):
-        files._publish_file(local, ["single"], "file.csv", join=None)
-        files._publish_folder(local, ["a", "b"], "folder.csv")
-    assert contents(tmp_path) == {"file.csv": "s", "folder.csv/part-00000.csv": "a", "folder.csv/part-00001.csv": "b"}
+    export_table(three_parts(spark), str(tmp_path / "out"), "layer")
+    monkeypatch.setattr("vadose.sinks.staging.rename", rename_or_fail)
+    with pytest.raises(OSError, match="failed for the test"):
+        export_table(three_parts(spark, 10), str(tmp_path / "out"), "layer", overwrite=True)
+    assert stored_ids(tmp_path / "out/layer.parquet") == list(range(6))
 
 
-@pytest.mark.parametrize("failing_move", range(4))
-def test_an_overwrite_that_fails_at_any_step_leaves_the_whole_old_output(tmp_path, failing_move):
-    old = {f"part-0000{number}.csv": "old" for number in range(3)}
-    write_tree(tmp_path, {"a": "new", "b": "new", **{f"layer.csv/{name}": text for name, text in old.items()}})
-    local, moves = fs.LocalFileSystem(), itertools.count()
+@pytest.mark.parametrize("cells_per_task", [9, 1000])
+def test_a_failing_output_is_named_and_the_others_are_complete(wide_rows, tmp_path, cells_per_task):
+    (tmp_path / "deep").write_text("a file where a folder is needed")
+    rows = wide_rows.union(wide_rows.withColumn("output", F.lit("other")))
+    receipts = export_wide_tables(rows, str(tmp_path), "parquet", cells_per_task)
+    with pytest.raises(files.ExportError, match="1 outputs could not be written, such as deep/er/table"):
+        receipts.checked()
+    assert receipts.written == 1 and pq.read_table(tmp_path / "other.parquet")["name"].to_pylist() == NAMES
 
-    def move(source: str, target: str) -> None:
-        if next(moves) == failing_move:
-            raise OSError("failed for the test")
-        local.move(source, target)
 
-    arguments = ([str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "layer.csv"))
-    with pytest.raises(OSError, match="failed for the test"):
-        files._publish_folder(Mock(wraps=local, move=move), *arguments)
-    assert contents(tmp_path / "layer.csv") == old
-    files._publish_folder(local, *arguments)
-    assert contents(tmp_path / "layer.csv") == {"part-00000.csv": "new", "part-00001.csv": "new"}
+def test_nested_and_missing_values_fit_a_csv_table(spark, tmp_path):
+    rows = frame(spark, "lines array<string>, longitude double, latitude double", [(["a"], NAN, 1.0), ([], 2.0, 1.0)])
+    export_point_layer(rows.coalesce(1), str(tmp_path), "layer", "csv")
+    [part] = tmp_path.glob("layer.csv/*.csv")
+    assert part.read_text() == 'lines,longitude,latitude,geometry\n"[""a""]",,1.0,\n[],2.0,1.0,POINT (2.0 1.0)\n'
 
 
 def test_every_file_of_a_layer_is_geoparquet(spark, tmp_path):
@@ -191,7 +250,7 @@ def test_a_layer_is_replaced_only_on_request_and_can_shrink_to_nothing(spark, tm
         rows = spark.range(count, numPartitions=3).withColumns({"longitude": F.lit(1.0), "latitude": F.lit(2.0)})
         export_point_layer(rows, str(tmp_path), "layer", format_name, **options)
 
-    def stored_ids() -> list[int]:
+    def ids_in_layer() -> list[int]:
         layer = tmp_path / f"layer.{format_name}"
         if format_name != "geojson":
             return ds.dataset(layer, format=format_name).to_table()["id"].to_pylist()
@@ -201,33 +260,34 @@ def test_a_layer_is_replaced_only_on_request_and_can_shrink_to_nothing(spark, tm
     export(6)
     with pytest.raises(FileExistsError):
         export(1)
-    assert stored_ids() == list(range(6))
+    assert ids_in_layer() == list(range(6))
     for count in (1, 0):
         export(count, overwrite=True)
-        assert stored_ids() == list(range(count))
+        assert ids_in_layer() == list(range(count))
     assert read_exports(spark, str(tmp_path), format_name, "id long").isEmpty()
 
 
-def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(spark, tmp_path, like_a_cluster):
+@pytest.mark.parametrize("format_name", ["csv", "geojson"])
+def test_tasks_that_die_in_the_middle_of_a_file_lose_and_double_nothing(spark, tmp_path, like_a_cluster, format_name):
     def fail_on_first_attempt(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost for the test")
 
     rows = spark.range(9000, numPartitions=3).mapInArrow(fail_on_first_attempt, "id long")
-    export_point_layer(rows, str(tmp_path), "ids", "csv", position=None)
-    assert tuples(read_exports(spark, str(tmp_path), "csv", "id long")) == [(n,) for n in range(9000)]
+    export_table(rows, str(tmp_path), "ids", format_name)
+    assert tuples(read_exports(spark, str(tmp_path), format_name, "id long")) == [(n,) for n in range(9000)]
 
 
 def test_daily_tables_of_loaded_readings_leave_missing_values_empty_and_are_skipped_later(spark, tmp_path):
     sensors = table(spark, "sensors", [{"sensor_key": 1, "elevation": NAN}, {"sensor_key": 2, "latitude": INF}])
     observations = table(spark, "observations", [reading("2024-01-01", 0.25), reading("2024-01-03", 7.0)])
-    assert export_daily_tables(sensors, observations, str(tmp_path), ["mean"]).count() == 1
+    assert export_daily_tables(sensors, observations, str(tmp_path), ["mean"]).written == 1
     assert (tmp_path / "africa/extracted_data/mean/NET.csv").read_text().splitlines()[1:] == [
         "0,0,NET,Hill,,10.0,2.0,,,,,,,,0.25,,,POINT (2.0 10.0)",
         "1,1,NET,Hill,,,2.0,,,,,,,,,,,",
     ]
-    assert export_daily_tables(sensors, observations, str(tmp_path), ["mean"]).isEmpty()
+    assert export_daily_tables(sensors, observations, str(tmp_path), ["mean"]).written == 0
 
 
 def test_profile_columns_fit_ten_characters(spark, tmp_path):
@@ -252,19 +312,43 @@ def test_any_name_becomes_one_visible_path_segment_and_comes_back(spark):
         assert segment == name or name != names[0]
 
 
-def test_each_value_keeps_its_own_files_date_however_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [17, 90, 1 << 20])
+def test_each_value_keeps_its_row_and_its_own_files_date_in_any_split(spark, tmp_path, set_option, split_bytes):
     header = "network,station,Latitude,Longitude"
     tables = {
         "A.csv": f"{header},2024-01-01\r\n" + "".join(f"A,S{n},1,2,{n}\r\n" for n in range(30)) + "A,S30,1,2,30",
-        "B +%.csv": f'{header},2023-06-07\n\nB,S0,1,2,0\nB,"cut\nB,S2,1,2,2\n',
+        "B +%.csv": f'\ufeff\n\n{header},2023-06-07\n\nB,S0,1,2,0\nB,"cut\nB,S2,1,2,2\n',
         "EMPTY.csv": "",
         "deeper/A.csv": f"{header},2024-01-01\nA,S0,1,2,0\n",
     }
-    write_tree(tmp_path / "satellite_data/asia/NDVI", tables)
-    root = qualify(spark, str(tmp_path))
-    listed = wide_csv.tables_in_folder(spark, root, wide_csv.FEATURE_TABLES)
-    values = wide_csv.feature_values(wide_csv.records_in_files(listed, root, block_bytes=90))
+    root = write_tree(tmp_path / "a [b] {c}*", {f"satellite_data/asia/NDVI/{name}": tables[name] for name in tables})
+    set_option("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    set_option("spark.sql.files.openCostInBytes", "0")
+    set_option("spark.sql.files.minPartitionNum", "1")
+    set_option("spark.vadose.broadcastBytes", "1000")
+    values = wide_csv.feature_values(wide_csv.records_in_folder(spark, root, wide_csv.FEATURE_TABLES))
     expected = [("A", n, f"S{n}", day("2024-01-01"), n) for n in range(31)]
     expected += [("B +%", n, f"S{n}", day("2023-06-07"), n) for n in (0, 2)]
     expected += [("B +%", 1, "cut", day("2023-06-07"), None)]
     assert_same_rows(values.select("network", "row_no", "station", "date", "value"), expected)
+
+
+def test_a_folder_is_read_without_python_and_unwanted_files_are_not_opened(spark, tmp_path, capsys):
+    table_text = "network,station,Latitude,Longitude\nA,S\xff,1,2\n".encode("latin-1")
+    write_tree(tmp_path / "satellite_data/asia/NDVI", {"A.csv": table_text, "B.csv": table_text})
+    only = ["satellite_data/asia/NDVI/A.csv"]
+    records = wide_csv.records_in_folder(spark, str(tmp_path), wide_csv.FEATURE_TABLES, only=only)
+    (tmp_path / "satellite_data/asia/NDVI/B.csv").unlink()
+    assert tuples(records.select("path", "row_no", F.col("cells")[1])) == [(only[0], 0, "S\ufffd")]
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and not [name for name in ("Python", "Arrow", "Sort") if name in plan]
+    assert wide_csv.records_in_folder(spark, str(tmp_path), wide_csv.DAILY_TABLES).isEmpty()
+
+
+def test_rows_are_never_misnumbered_if_the_splits_change_between_the_passes(spark, tmp_path, set_option):
+    write_tree(tmp_path, {"satellite_data/asia/NDVI/A.csv": "header\n" + "row\n" * 20})
+    records = wide_csv.records_in_folder(spark, str(tmp_path), wide_csv.FEATURE_TABLES)
+    set_option("spark.sql.files.maxPartitionBytes", "30")
+    with pytest.raises(Exception, match="A.csv was cut differently"):
+        records.collect()

@@ -15,7 +15,7 @@ from tests.support import arrow_table, assert_same_rows, day, table, time, tuple
 from vadose.cli import main
 from vadose.jobs.catalog import EmptyCatalogError, build_catalog, run_catalog
 from vadose.jobs.extraction import read_run_log, run_extraction
-from vadose.jobs.features import export_samples, export_terrain, extract_features, read_station_lists
+from vadose.jobs.features import export_samples, export_terrain, extract_features, read_samples, read_station_lists
 from vadose.jobs.layers import LONG_CSV_SCHEMA
 from vadose.jobs.rollup import roll_up_daily_tables, run_site_rollup
 from vadose.jobs.site_means import SiteMeans, run_site_means
@@ -176,15 +176,18 @@ def sites(spark):
 
 
 def test_optical_and_radar_samples_are_written_by_continent_variable_and_network(spark, tmp_path, imagery, sites):
-    export_samples(sites, Tables(spark, imagery), str(tmp_path / "out"), ["NDVI", "VH_sigma0"])
+    samples = export_samples(sites, Tables(spark, imagery), str(tmp_path / "out"), ["NDVI", "VH_sigma0"])
     written = {
         str(path.relative_to(tmp_path / "out")): tuples(pq.read_table(path, columns=["date", "value"]))
         for path in (tmp_path / "out").glob("*/*/*")
     }
     assert written == {
-        "africa/NDVI/NET.parquet": [(day("2024-01-07"), 1.0), (day("2024-05-02"), 0.5), (day("2024-06-01"), 1.0)],
-        "africa/VH_sigma0/NET.parquet": [(day("2024-02-03"), pytest.approx(0.01))],
+        "continent=africa/variable=NDVI/network=NET": [
+            (day("2024-01-07"), 1.0), (day("2024-05-02"), 0.5), (day("2024-06-01"), 1.0)
+        ],
+        "continent=africa/variable=VH_sigma0/network=NET": [(day("2024-02-03"), pytest.approx(0.01))],
     }
+    assert_same_rows(read_samples(spark, str(tmp_path / "out")), samples)
 
 
 def test_the_terrain_table_is_written_and_then_skipped(spark, tmp_path, imagery, sites):
@@ -273,7 +276,7 @@ def test_catalog_from_archives(spark, tmp_path):
         tmp_path / "in", {"africa/a.zip": zip_bytes(members), "africa/again.zip": zip_bytes(members), "bad.zip": b"?"}
     )
     assert main(["catalog", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
-    assert (tmp_path / "out/catalog.csv/part-00000.csv").read_text() == (
+    assert next(tmp_path.glob("out/catalog.csv/*.csv")).read_text() == (
         "member_id,sensor_id,station_id,network_id,latitude,longitude,file_path,coordinate_source\n"
         "0,a,Hill,NET A,13.5,2.5,NET_A/Hill/a.stm,header\n"
     )

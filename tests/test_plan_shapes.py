@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from vadose.plans import catalog, exchange, ground, reports, satellite
+from vadose.plans import catalog, downloads, exchange, ground, reports, satellite
 
 
 @pytest.fixture
@@ -72,8 +72,57 @@ def test_readings_of_other_sensors_are_dropped_before_the_first_aggregate(spark,
     assert "BroadcastHashJoin" in next_step and "LeftSemi" in next_step
 
 
-def test_terrain_correction_shuffles_the_pixels_once_for_copies_and_terrain(spark, tables_folder, capsys):
-    satellite.radar_terrain_correction(spark, tables_folder).explain()
-    steps = capsys.readouterr().out.splitlines()
-    scan = next(number for number, step in enumerate(steps) if "FileScan" in step and ",vv#" in step)
-    assert sum("Exchange" in step for step in steps[:scan]) == 1
+@pytest.fixture
+def all_plans_of(spark, tables_folder, monkeypatch, capsys):
+    """The lines of the physical plans of all that a query stores on the way, and last of its result."""
+
+    def explained(query) -> list[list[str]]:
+        plans, frames = [], type(spark.range(0))
+        checkpoint = frames.checkpoint
+
+        def note(rows):
+            rows.explain()
+            plans.append(capsys.readouterr().out.splitlines())
+            return rows
+
+        monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(note(rows)))
+        note(query(spark, tables_folder))
+        return plans
+
+    return explained
+
+
+def scans_of(column: str, plans: list[list[str]]) -> int:
+    return sum("FileScan" in step and f",{column}#" in step for plan in plans for step in plan)
+
+
+def test_terrain_correction_scans_and_shuffles_the_pixels_once(all_plans_of):
+    plans = all_plans_of(satellite.radar_terrain_correction)
+    assert scans_of("angle", plans) == 1
+    steps = next(plan for plan in plans if scans_of("angle", [plan]))
+    scan = next(number for number, step in enumerate(steps) if scans_of("angle", [[step]]))
+    assert sum("Exchange hash" in step for step in steps[:scan] + plans[-1]) == 1
+
+
+@pytest.mark.parametrize("query", [satellite.scene_look_direction, satellite.radar_features_job])
+def test_one_exchange_by_block_serves_the_copies_the_look_direction_and_the_samples(all_plans_of, query):
+    plans = all_plans_of(query)
+    assert scans_of("angle", plans) == 1
+    steps = next(plan for plan in plans if scans_of("angle", [plan]))
+    mean = next(number for number, step in enumerate(steps) if "[avg(angle" in step)
+    scan = next(number for number, step in enumerate(steps) if scans_of("angle", [[step]]))
+    assert sum("Exchange hash" in step for step in steps[mean:scan]) == 1
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 25])
+def test_sites_and_scenes_are_each_scanned_once_and_few_sites_spare_all_shuffles(all_plans_of, set_option, limit):
+    set_option("spark.vadose.broadcastBytes", str(limit))
+    plans = all_plans_of(satellite.scenes_near_sites)
+    assert scans_of("latitude", plans) == scans_of("min_lon", plans) == 1
+    assert any("Exchange hash" in step for step in plans[-1]) == (limit == 0)
+
+
+@pytest.mark.parametrize("query", [downloads.daily_extraction_job, exchange.site_rollup_job])
+def test_the_main_jobs_take_few_spark_jobs(spark, tables_folder, spark_jobs, query):
+    query(spark, tables_folder).write.format("noop").mode("overwrite").save()
+    assert 0 < len(spark_jobs()) < 25

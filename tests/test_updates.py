@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.sample_archives import DOWNLOADS
 from tests.support import NAN, arrow_table, assert_same_rows, day, duckdb_over, reading, table, time, tuples, write_tree
+from vadose.functions.statistics import STATISTICS
 from vadose.jobs.ingest import ReadingStore
-from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics
+from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics, RunningDailyValues
 from vadose.operators.daily import daily_statistics
 from vadose.operators.sites import distinct_sites
 from vadose.plans import updates_sql
 from vadose.sources.tables import Tables
 from vadose.streaming.archives import arriving_archives, ingest_archives
-from vadose.streaming.pixels import SiteNdvi
+from vadose.streaming.pixels import SiteSamples
 from vadose.streaming.readings import LatestReadings, ReportingSessions, ScreenedReadings, follow_daily_statistics
 
 DELIVERIES = [
@@ -49,7 +50,7 @@ def test_deliveries_merge_to_the_same_table_in_any_order(spark, tmp_path, order)
     )
 
 
-def test_a_stopped_merge_changes_nothing_and_compacting_leaves_other_weeks_alone(spark, tmp_path, stop_at_commit):
+def test_a_stopped_merge_or_compaction_changes_nothing(spark, tmp_path, stop_at_commit):
     current = CurrentReadings(spark, str(tmp_path / "current"))
     first, second = (table(spark, "observations", rows) for rows in DELIVERIES)
     current.merge(first, "first")
@@ -60,10 +61,36 @@ def test_a_stopped_merge_changes_nothing_and_compacting_leaves_other_weeks_alone
     current.merge(second, "second")
     rows = tuples(current.read())
     assert len(rows) == 4 and files < set(current.read().inputFiles())
+    with stop_at_commit("current"):
+        current.table.compact()
+    assert current.table.loads() == ["first", "second"]
     current.table.compact()
-    assert tuples(current.read()) == rows
-    assert files & set(current.read().inputFiles()) == {file for file in files if "2024-02-26" in file} != set()
-    assert [folder[-10:] for folder in current.table.obsolete_folders()] == ["2024-01-01"] * 2
+    assert tuples(current.read()) == rows and current.table.loads() == ["compacted"]
+
+
+def test_a_table_is_nothing_but_parquet_with_one_partition_for_each_load(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path))
+    for name, rows in zip(("1", "late/2: 100%", "nothing"), [*DELIVERIES, []]):
+        current.merge(table(spark, "observations", rows), name)
+    assert current.table.loads() == ["1", "late/2: 100%", "nothing"]
+    assert tuples(spark.read.parquet(str(tmp_path)).groupBy("load").count()) == [("1", 3), ("late/2: 100%", 3)]
+    assert {path.suffix or path.name for path in tmp_path.rglob("*") if path.is_file()} <= {
+        ".parquet", ".crc", "_SUCCESS"
+    }
+
+
+def test_a_load_is_known_even_after_it_was_compacted_and_its_files_cleared(spark, tmp_path):
+    daily, rows = RunningDailyStatistics(spark, str(tmp_path)), table(spark, "observations", DELIVERIES[0])
+    for load in (1, 2):
+        daily.add(rows, load)
+    daily.table.compact()
+    for file in tmp_path.glob("version=*1/*/*"):
+        file.unlink()
+    for load in (2, 3):
+        daily.add(rows, load)
+    assert tuples(daily.read().select("reading_count")) == [(3,), (6,)]
+    with pytest.raises(ValueError, match="has been compacted"):
+        daily.read_changes(2)
 
 
 def test_a_late_reading_unmasks_a_day_and_a_repeated_refresh_is_ignored(spark, tmp_path):
@@ -72,11 +99,11 @@ def test_a_late_reading_unmasks_a_day_and_a_repeated_refresh_is_ignored(spark, t
     for _ in range(2):
         daily.add(table(spark, "observations", [reading("2024-01-01", 0.25), reading("2024-01-03", 0.5)]), 2)
     assert_same_rows(
-        daily.read().drop("sensor_key"),
+        daily.read_changes(2).drop("sensor_key"),
         [
-            (day("2024-01-01"), 2, 0.75, 0.25, None, 0.5, "updated"),
-            (day("2024-01-02"), 0, None, None, None, None, "unchanged"),
-            (day("2024-01-03"), 1, 0.5, 0.5, 0.5, 0.0, "inserted"),
+            (day("2024-01-01"), 2, 0.75, 0.25, None, 0.5, None, "updated"),
+            (day("2024-01-02"), 0, None, None, None, None, None, "unchanged"),
+            (day("2024-01-03"), 1, 0.5, 0.5, 0.5, 0.0, 0.5, "inserted"),
         ],
     )
 
@@ -92,9 +119,12 @@ def test_a_small_delivery_costs_what_it_brings_however_many_came_before(spark, t
         correction = reading("2024-01-01", number / 100, f"2024-02-{number:02}", sensor_key=number % 3)
         current.merge(table(spark, "observations", [correction]), f"delivery {number}")
     current.merge(many, "back-fill")
-    assert 30_020 < stored_rows() < 30_030
+    assert stored_rows() == 30_020
+    corrected = [(0, 0.18), (1, 0.19), (2, 0.2)]
+    assert tuples(current.read().where("value < 0.5").select("sensor_key", "value")) == corrected
+    current.table.compact()
     assert len(current.read().inputFiles()) < 16 and current.read().count() == 30_001
-    assert tuples(current.read().where("value < 0.5").select("sensor_key", "value")) == [(0, 0.18), (1, 0.19), (2, 0.2)]
+    assert tuples(current.read().where("value < 0.5").select("sensor_key", "value")) == corrected
 
 
 def test_a_stream_after_back_fills_gives_what_a_rebuild_gives(spark, tmp_path):
@@ -104,8 +134,8 @@ def test_a_stream_after_back_fills_gives_what_a_rebuild_gives(spark, tmp_path):
     for load in (0, 1):
         daily.add(spark.read.parquet(f"{tmp_path}/{load}.parquet"), load)
     follow_daily_statistics(Tables(spark, str(tmp_path)).stream("observations"), daily).awaitTermination()
-    rebuilt = daily_statistics(spark.read.parquet(f"{tmp_path}/*.parquet"), ["mean", "min", "max", "std"])
-    assert_same_rows(daily.read().drop("refresh_action"), rebuilt)
+    rebuilt = daily_statistics(spark.read.parquet(f"{tmp_path}/*.parquet"), ["mean", "min", "max", "std", "sum"])
+    assert_same_rows(daily.read(), rebuilt)
 
 
 def shuffled_readings() -> list[dict]:
@@ -128,7 +158,18 @@ def shuffled_readings() -> list[dict]:
 
 def _daily(spark, root, tables):
     daily = RunningDailyStatistics(spark, root)
-    return follow_daily_statistics(tables.stream("observations"), daily), lambda: daily.read().drop("refresh_action")
+    return follow_daily_statistics(tables.stream("observations"), daily), lambda: daily.read().drop("sm_sum")
+
+
+def _medians(spark, root, tables):
+    daily = RunningDailyValues(spark, root)
+    columns = ["sensor_key", "date", "reading_count", *(f"sm_{name}" for name in STATISTICS)]
+
+    def compacted():
+        daily.table.compact()
+        return daily.read().select(*columns)
+
+    return follow_daily_statistics(tables.stream("observations"), daily), compacted
 
 
 def _latest(spark, root, tables):
@@ -145,6 +186,7 @@ def _screened(spark, root, tables):
     screened = ScreenedReadings(spark, root)
 
     def counts():
+        screened.compact()
         totals = screened.counts().agg(F.sum("accepted_count"), F.sum("late_count")).first()
         assert (screened.accepted.read().count(), screened.late.read().count()) == totals
         return screened.counts()
@@ -156,6 +198,7 @@ def _screened(spark, root, tables):
     ("start", "last_table", "statement"),
     [
         pytest.param(_daily, "out", updates_sql.STREAM_DAILY_STATISTICS, id="daily"),
+        pytest.param(_medians, "out", updates_sql.STREAM_DAILY_MEDIANS, id="medians"),
         pytest.param(_latest, "out", updates_sql.STREAM_LATEST_READING, id="latest"),
         pytest.param(_sessions, "out", updates_sql.STREAM_REPORTING_SESSIONS, id="sessions"),
         pytest.param(_screened, "accepted", updates_sql.STREAM_LATE_AND_REPEATED, id="screened"),
@@ -189,7 +232,8 @@ def test_an_earlier_scene_that_arrives_later_does_not_replace_the_days_ndvi(spar
     times = ["2024-01-01 09:00", "2024-01-01 10:00", "2024-01-01 11:00", "2023-01-01 09:00"]
     scenes = table(spark, "scenes", [{**box, "scene_id": n, "acquired_at": time(at)} for n, at in enumerate(times)])
     grids = table(spark, "grids", [{"grid_id": 1, "west": 2.0, "north": 10.0, "cell_deg": 0.1}])
-    sites, series = distinct_sites(table(spark, "sensors", [{"sensor_key": 1}])), SiteNdvi(spark, str(tmp_path / "out"))
+    sites = distinct_sites(table(spark, "sensors", [{"sensor_key": 1}]))
+    series = SiteSamples(spark, str(tmp_path / "out"), ["NDVI"])
     (tmp_path / "optical_pixels.parquet").mkdir()
     for part, arrived in enumerate([[1], [0, 1, 2, 3]]):
         pixels = [
@@ -198,7 +242,7 @@ def test_an_earlier_scene_that_arrives_later_does_not_replace_the_days_ndvi(spar
         pq.write_table(arrow_table("optical_pixels", pixels), tmp_path / f"optical_pixels.parquet/{part}.parquet")
         series.follow(Tables(spark, str(tmp_path)).stream("optical_pixels"), sites, scenes, grids).awaitTermination()
     assert_same_rows(
-        series.read().select("date", "ndvi", "scene_id"), [(day("2024-01-01"), 0.5, 1), (day("2023-01-01"), 0.0, 3)]
+        series.read().select("date", "value", "scene_id"), [(day("2024-01-01"), 0.5, 1), (day("2023-01-01"), 0.0, 3)]
     )
 
 

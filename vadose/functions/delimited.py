@@ -8,10 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def csv_records(content: Column, multiline: bool = False) -> Column:
-    """The non-empty records of a file. Only with ``multiline`` can a quoted cell hold a line end."""
-    if multiline:
-        return F.regexp_extract_all(content, F.lit(r'(?:"[^"]*+"|[^"\r\n]++)++'), 0)
+def csv_records(content: Column) -> Column:
+    """The non-empty lines of a file."""
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 

@@ -41,10 +41,14 @@ def is_variable(variable: Column | str, wanted: str) -> Column:
 
 def to_path_segment(name: Column | str) -> Column:
     """A name as one visible path segment, so that no name can hide its output or leave the output folder."""
+    return F.regexp_replace(_escaped(name), r"^(?=[._]|\z)", "%-")
+
+
+def _escaped(name: Column | str) -> Column:
     segment = as_column(name)
     for character, code in _ESCAPES.items():
         segment = F.replace(segment, F.lit(character), F.lit(code))
-    return F.regexp_replace(segment, r"^(?=[._]|\z)", "%-")
+    return segment
 
 
 def from_path_segment(segment: Column) -> Column:
@@ -58,3 +62,9 @@ def from_path_segment(segment: Column) -> Column:
 def output_path(*names: Column | str) -> Column:
     """A relative path with one segment per name."""
     return F.array_join(F.transform(F.array(*names), to_path_segment), "/")
+
+
+def partition_path(*keys: str) -> Column:
+    """The relative path ``<key>=<value>/...`` from which Spark reads these text columns back."""
+    values = (F.when(F.col(key) != "", _escaped(key)).otherwise("__HIVE_DEFAULT_PARTITION__") for key in keys)
+    return F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in zip(keys, values)))

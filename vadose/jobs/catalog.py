@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from vadose.operators import catalog, catalog_reports
 from vadose.operators.balancing import spread
 from vadose.operators.ranking import with_position
+from vadose.session import side_by_side
 from vadose.sinks.exports import export_point_layer
+from vadose.sinks.tables import export_table
 from vadose.sources.archives import archives_in_folder, scan_members
 from vadose.sources.tables import Tables
-from vadose.storage import list_names, materialize, qualify, require_absent, require_folder, write_text
+from vadose.storage import list_names, materialize, qualify, require_absent, require_folder, store_observing, write_text
 
 log = logging.getLogger(__name__)
 
@@ -58,26 +60,28 @@ def build_catalog(
 ) -> Catalog:
     """Write ``catalog.csv``, the point layer ``catalog.parquet``, ``rejects.parquet`` and ``report.json``.
 
-    The first three are folders of parts. An earlier catalog is replaced only with ``overwrite``. Members without a
-    ``member_id`` are numbered in the order of their archives.
+    The first three are folders of parts, and the report is written once they are all there. An earlier catalog is
+    replaced only with ``overwrite``. Members without a ``member_id`` are numbered in the order of their archives.
     """
     if not overwrite:
         require_absent(members.sparkSession, f"{output_folder}/catalog.csv")
-    searched = materialize(catalog.search(members, method))
-    if "member_id" not in searched.columns:
-        searched = with_position(searched, [], ["archive", "member_index"]).withColumnRenamed("position", "member_id")
-    candidate_count, located_count = searched.agg(F.count("*"), F.count("latitude")).first()
+    searched, counts = store_observing(catalog.search(members, method), all=F.count("*"), located=F.count("latitude"))
+    candidate_count, located_count = counts["all"], counts["located"]
     if not located_count:
         raise EmptyCatalogError(f"None of the {candidate_count} candidate sensor files holds coordinates.")
+    if "member_id" not in searched.columns:
+        searched = with_position(searched, [], ["archive", "member_index"]).withColumnRenamed("position", "member_id")
 
     sensors = materialize(catalog.final_catalog(searched, method))
     rejects = searched.where(F.col("issue").isNotNull()).select("archive", "file_path", "issue", "first_lines")
-    export_point_layer(sensors, output_folder, "catalog", "csv", position=None, overwrite=overwrite)
-    export_point_layer(sensors, output_folder, "catalog", overwrite=overwrite)
-    export_point_layer(rejects, output_folder, "rejects", position=None, overwrite=overwrite)
-
-    totals = catalog_reports.totals(sensors).first()
-    largest = catalog_reports.top_networks(catalog.located(searched)).collect()
+    totals, largest, *_ = side_by_side(
+        members.sparkSession,
+        catalog_reports.totals(sensors).first,
+        catalog_reports.top_networks(catalog.located(searched)).collect,
+        lambda: export_table(sensors, output_folder, "catalog", "csv", overwrite=overwrite),
+        lambda: export_point_layer(sensors, output_folder, "catalog", overwrite=overwrite),
+        lambda: export_table(rejects, output_folder, "rejects", overwrite=overwrite),
+    )
     report = {
         "method": method,
         "rejected_count": candidate_count - located_count,

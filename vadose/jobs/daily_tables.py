@@ -2,42 +2,44 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import point
 from vadose.functions.names import output_path
 from vadose.functions.statistics import TABLE_STATISTICS, check_statistics
-from vadose.functions.values import chosen_by
-from vadose.operators.balancing import lookup_table
+from vadose.functions.values import chosen_by, each_of
 from vadose.operators.calendars import calendar_series
 from vadose.operators.daily import daily_statistics
-from vadose.operators.ledger import work_items
 from vadose.operators.sensors import readings_of, static_attributes
 from vadose.schemas import NETWORK, STATIC_ATTRIBUTES
-from vadose.sinks.exports import export_long_tables, export_wide_tables
-from vadose.sinks.files import mark_existing, raise_on_failure
+from vadose.sinks.exports import export_wide_tables
+from vadose.sinks.files import Receipts, existing_outputs, unfinished
 from vadose.sinks.formats import file_format
+from vadose.sinks.tables import export_partitioned
+from vadose.sources.exported import read_exports
 from vadose.sources.wide_csv import DAILY_TABLES
 from vadose.storage import materialize
 
-LONG_TABLE_SCHEMA = "statistic string, continent string, network string, sensor_key long, date date, value double"
+_LONG_TABLE = "statistic string, continent string, network string, sensor_key long, date date, value double"
+_LONG_TABLE_KEYS = ("statistic", *NETWORK)
 
 
-def table_outputs(networks: DataFrame, statistics: Iterable[str]) -> DataFrame:
-    """One row per network and statistic, with the ``output`` that holds its daily table."""
-    return work_items(networks, statistics).withColumn("output", output_path(*DAILY_TABLES.segments()))
+def with_table_outputs(rows: DataFrame, statistics: Iterable[str]) -> DataFrame:
+    """Each row of a network once per ``statistic``, with the ``output`` that holds that daily table."""
+    return rows.withColumn("statistic", each_of(statistics)).withColumn("output", output_path(*DAILY_TABLES.segments()))
 
 
 def write_daily_tables(
-    series: DataFrame, outputs: DataFrame, statistics: Sequence[str], root: str, format_name: str
-) -> DataFrame:
-    """Write the given ``table_outputs`` from sensors with static attributes and a ``calendar_series``."""
+    series: DataFrame, statistics: Sequence[str], root: str, format_name: str, finished: DataFrame | None
+) -> Receipts:
+    """Write the tables that aren't ``finished``, from sensors with static attributes and a ``calendar_series``."""
     index = [F.col("sensor_id").alias("")] if file_format(format_name).extension == "csv" else []
     cells = chosen_by("statistic", {name: F.col(f"series.sm_{name}") for name in statistics})
-    rows = series.join(lookup_table(outputs.select(*NETWORK, "statistic", "output")), list(NETWORK)).select(
+    rows = unfinished(with_table_outputs(series, statistics), finished).select(
         "output",
         F.col("sensor_id").alias("position"),
+        F.col("network_size").alias("group_size"),
         F.struct(*index, *STATIC_ATTRIBUTES).alias("attributes"),
         F.col("dates").alias("labels"),
         cells.alias("cells"),
@@ -53,14 +55,15 @@ def export_daily_tables(
     statistics: Iterable[str] = TABLE_STATISTICS,
     format_name: str = "csv",
     overwrite: bool = False,
-) -> DataFrame:
+) -> Receipts:
     """Write the wide daily tables of loaded readings. Networks without observations get none."""
     statistics, chosen = check_statistics(statistics), file_format(format_name)
-    outputs = mark_existing(table_outputs(sensors, statistics), root, chosen, overwrite).where(~F.col("exists"))
+    outputs = with_table_outputs(sensors.select(*NETWORK).distinct(), statistics)
+    finished = None if overwrite else existing_outputs(outputs, root, chosen)
     daily = daily_statistics(readings_of(sensors, observations), statistics)
     series = calendar_series(static_attributes(sensors), daily, *(f"sm_{name}" for name in statistics))
     observed = series.where(F.col("calendar_start").isNotNull())
-    return raise_on_failure(write_daily_tables(observed, outputs, statistics, root, format_name))
+    return write_daily_tables(observed, statistics, root, format_name, finished).checked()
 
 
 def export_long_daily_tables(
@@ -69,15 +72,18 @@ def export_long_daily_tables(
     statistics: Iterable[str] = TABLE_STATISTICS,
     format_name: str = "parquet",
     overwrite: Iterable[str] = (),
-) -> DataFrame:
-    """Write ``<root>/<statistic>/<continent>/<network>`` with a row per sensor and day, as ``LONG_TABLE_SCHEMA``.
+) -> None:
+    """Write a row per sensor and day, partitioned by statistic, continent and network.
 
     Outputs that exist are replaced for the statistics named in ``overwrite``, and otherwise kept.
     """
     statistics, format_name = check_statistics(statistics), file_format(format_name).extension
     daily = materialize(daily_statistics(observations, statistics, keys=[*NETWORK, "sensor_key"]))
-    values = [F.col(f"sm_{name}").alias(name) for name in statistics]
-    keys, order = ["statistic", *NETWORK], ["sensor_key", "date"]
-    rows = daily.unpivot([*NETWORK, *order], values, "statistic", "value").select(*keys, *order, "value")
-    is_replaced = F.col("statistic").isin(*overwrite)
-    return export_long_tables(rows, root, keys, order, format_name, overwrite=is_replaced)
+    values, order = [F.col(f"sm_{name}").alias(name) for name in statistics], ["sensor_key", "date"]
+    rows = daily.unpivot([*NETWORK, *order], values, "statistic", "value").select(*_LONG_TABLE_KEYS, *order, "value")
+    export_partitioned(rows, root, _LONG_TABLE_KEYS, order, format_name, overwrite=F.col("statistic").isin(*overwrite))
+
+
+def read_long_daily_tables(spark: SparkSession, root: str, format_name: str = "parquet") -> DataFrame:
+    """All that ``export_long_daily_tables`` has written under a root."""
+    return read_exports(spark, root, format_name, _LONG_TABLE, _LONG_TABLE_KEYS)

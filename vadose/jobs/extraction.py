@@ -1,26 +1,27 @@
 """Daily extraction: from downloaded zip archives to one wide table per continent, statistic and network.
 
-A first run goes through the archives once, for all statistics. A later one doesn't unpack the finished networks.
+A first run goes through the archives once, for all statistics. A later one doesn't unpack the finished networks. All
+that has to be known about a whole network, from its calendar to its entries in the log, comes from one small table.
 """
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.statistics import TABLE_STATISTICS, check_names, check_statistics
 from vadose.functions.values import MOISTURE_RANGE, utc_time
-from vadose.jobs.daily_tables import table_outputs, write_daily_tables
-from vadose.operators.balancing import large_table, lookup_table, spread
-from vadose.operators.calendars import calendar_series
+from vadose.jobs.daily_tables import with_table_outputs, write_daily_tables
+from vadose.operators.balancing import large_table, lookup_table, lookup_unless_empty, spread, store_and_measure
+from vadose.operators.calendars import padded_to_calendar
 from vadose.operators.daily import daily_statistics
 from vadose.operators.ledger import FAILED, SKIPPED, STATUSES, SUCCESS, WORK_ITEM, finished_items
-from vadose.operators.sensors import static_attributes
 from vadose.schemas import NETWORK, TABLES
-from vadose.sinks.files import mark_existing
+from vadose.session import side_by_side
+from vadose.sinks.files import Receipts, existing_outputs, unfinished, with_exists
 from vadose.sinks.formats import FileFormat, file_format
 from vadose.sources.archives import archives_in_folder, list_members, network_folder, read_members
 from vadose.sources.sensor_files import (
@@ -31,6 +32,7 @@ from vadose.sources.sensor_files import (
     SENSOR_FILE,
     parse_headers,
     parse_lines,
+    station_attributes,
     with_station_attributes,
 )
 from vadose.storage import exists, list_names, materialize, qualify, read_parquet, write_text
@@ -41,26 +43,38 @@ RUN_LOG = "run_log.parquet"
 # What can prove that an output is finished: its file, or a success in the run log.
 EVIDENCE = ("files", "log")
 
+# A *stretch* is the files of one network among so many consecutive members of an archive.
+_STRETCH_MEMBERS = 512
+_STRETCH = [*NETWORK, "archive", "stretch"]
+
 
 @dataclass(frozen=True)
 class ArchiveDays:
-    """The soil-moisture ``sensors`` of some archives and their ``daily`` statistics, linked by ``sensor_key``.
+    """What some archives hold: a stored row for each sensor file, block of an attribute file and unreadable archive.
 
-    That key is a hash of the archive and the member's place in it. ``attribute_blocks`` has the text of the stations'
-    attribute files, and ``listing`` names all sensor files and the archives that have an ``error``.
+    A usable soil-moisture file has no ``problem``, its header as ``line``, and its daily statistics as ``series``.
     """
 
-    sensors: DataFrame
-    daily: DataFrame
-    attribute_blocks: DataFrame
-    listing: DataFrame
+    members: DataFrame
+
+    @property
+    def sensors(self) -> DataFrame:
+        """The usable soil-moisture files with the fields of their header, and their ``series``."""
+        usable = self.members.where(F.col("problem").isNull())
+        return parse_headers(usable.drop("problem", "line_no").withColumnRenamed("line", "header"))
+
+    @property
+    def attribute_blocks(self) -> DataFrame:
+        """The text of the stations' attribute files."""
+        text = F.when(F.col("problem") == NOT_PARSED, F.col("line")).alias("text")
+        others = self.members.where(~F.col("file_path").endswith(".stm"))
+        return others.select(*MEMBER, F.col("line_no").alias("first_line"), text)
 
     def located(self) -> DataFrame:
         """The daily statistics with each sensor's archive, file, station and position."""
-        values = [name for name in self.daily.columns if name.startswith("sm_")]
-        return large_table(self.daily).join(self.sensors, "sensor_key").select(
-            *MEMBER, "date", *NETWORK, "station", "latitude", "longitude", *values
-        )
+        place = [*NETWORK, "station", "latitude", "longitude"]
+        days = self.sensors.select(*MEMBER, *place, F.inline("series"))
+        return days.select(*MEMBER, "date", *place, *(name for name in days.columns if name.startswith("sm_")))
 
 
 @dataclass(frozen=True)
@@ -79,27 +93,21 @@ def read_archive_days(
 ) -> ArchiveDays:
     """Reduce all usable soil-moisture files to daily statistics, and note all else of interest, in one pass."""
     lines = parse_lines(spread(read_members(archives, f"{MOISTURE_FILE}|{ATTRIBUTE_FILE}", listed=SENSOR_FILE)))
-    problem, line = F.col("problem"), F.col("line")
     # Headers, attribute files and the names of other members pass through the aggregation as groups of their own, so
     # the readings can do with one number as their key.
-    is_note = F.coalesce(problem != "bad_line", F.col("line_no") == 1)
+    is_note = F.coalesce(F.col("problem") != "bad_line", F.col("line_no") == 1)
     keyed = lines.select(
-        F.xxhash64("archive", "member_index").alias("sensor_key"),
+        F.xxhash64("archive", "member_index").alias("member"),
         F.when(is_note, F.struct(*MEMBER, "member_index", "continent", "problem", "line_no", "line")).alias("note"),
         F.when(F.col("value").isNotNull(), F.col("ts")).alias("ts"),
         "value",
     )
-    reduced = materialize(daily_statistics(keyed, statistics, keys=["sensor_key", "note"], valid_range=valid_range))
-    notes = reduced.where(F.col("note").isNotNull()).select("sensor_key", "note.*")
-    headers = notes.where(problem.isNull()).drop("problem", "line_no").withColumnRenamed("line", "header")
-    return ArchiveDays(
-        sensors=parse_headers(headers),
-        daily=reduced.where(F.col("date").isNotNull()).drop("note"),
-        attribute_blocks=notes.where(~F.col("file_path").endswith(".stm")).select(
-            *MEMBER, F.col("line_no").alias("first_line"), F.when(problem == NOT_PARSED, line).alias("text")
-        ),
-        listing=notes.select(*MEMBER, "continent", F.when(F.col("file_path").isNull(), line).alias("error")),
+    days = daily_statistics(keyed, statistics, keys=["member", "note"], valid_range=valid_range)
+    day = F.when(F.col("date").isNotNull(), F.struct(*days.drop("member", "note", "reading_count").columns))
+    members = days.groupBy("member", F.coalesce("note.line_no", F.lit(1))).agg(
+        F.any_value("note", True).alias("note"), F.sort_array(F.collect_list(day)).alias("series")
     )
+    return ArchiveDays(materialize(members.select("note.*", "series")))
 
 
 def run_extraction(
@@ -134,25 +142,31 @@ def extract_daily_tables(
     root = qualify(archives.sparkSession, output_root)
 
     # The archives' directories are read ahead only if that can spare unpacking the networks that are finished.
-    is_resumed = not overwrite and _has_evidence(root, finished_by)
-    days = None if is_resumed else read_archive_days(archives, statistics)
-    listing = list_members(archives) if is_resumed else days.listing
-    network = F.when(F.col("file_path").endswith(".stm"), network_folder()).alias("network")
-    contents = materialize(listing.select("archive", "continent", network, "error").distinct())
-    outputs = table_outputs(contents.where(F.col("network").isNotNull()), statistics)
-    outputs = _mark_finished(outputs, root, chosen, finished_by if is_resumed else None)
-    pending = outputs.where(~F.col("exists"))
-    if is_resumed:
-        unfinished = _with_networks(archives, contents.join(pending, list(NETWORK), "left_semi"))
-        days = read_archive_days(unfinished, statistics)
-
-    described = with_station_attributes(days.sensors, days.attribute_blocks).withColumn("network", network_folder())
-    sensors = static_attributes(described, order=["archive", "member_index"])
-    series = calendar_series(sensors, days.daily, *(f"sm_{name}" for name in statistics))
-    receipts = write_daily_tables(series, pending, statistics, root, format_name)
-
-    statuses = materialize(_statuses(outputs, receipts, sensors))
-    return Extraction(days, statuses, _record_run(root, statuses, contents))
+    listed = finished = None
+    if not overwrite and _has_evidence(root, finished_by):
+        listed = materialize(list_members(archives).select("archive", "continent", _network(), "error").distinct())
+        finished = _finished_outputs(listed, statistics, root, chosen, finished_by)
+        archives = _with_networks(archives, unfinished(with_table_outputs(_in_network(listed), statistics), finished))
+    days = read_archive_days(archives, statistics)
+
+    (stretches, fits), attributes = side_by_side(
+        archives.sparkSession,
+        lambda: store_and_measure(_stretches(days, listed)),
+        lambda: station_attributes(days.attribute_blocks),
+    )
+    sensors = (
+        with_station_attributes(days.sensors, attributes)
+        .withColumns({"network": network_folder(), "stretch": _stretch(), "sensor_name": F.col("instrument")})
+        .join(F.broadcast(stretches) if fits else large_table(stretches), _STRETCH)
+        .withColumn("sensor_id", F.col("sensors_before") + F.array_position("usable", F.col("member_index")) - 1)
+    )
+    series = padded_to_calendar(sensors, *(f"sm_{name}" for name in statistics))
+    receipts = write_daily_tables(series, statistics, root, format_name, finished)
+
+    statuses = _statuses(with_table_outputs(_in_network(stretches), statistics), finished, receipts)
+    totals = _record_run(root, statuses.where("opens_archive"), stretches.where(F.col("error").isNotNull()))
+    of_networks = statuses.where("opens_network").select(*WORK_ITEM, "status", "sensor_count", "message")
+    return Extraction(days, of_networks, totals)
 
 
 def read_run_log(spark: SparkSession, output_root: str) -> DataFrame:
@@ -161,6 +175,18 @@ def read_run_log(spark: SparkSession, output_root: str) -> DataFrame:
     return read_parquet(spark, TABLES["run_log"], filter(list_names, [location]))
 
 
+def _network() -> Column:
+    return F.when(F.col("file_path").endswith(".stm"), network_folder()).alias("network")
+
+
+def _in_network(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("network").isNotNull())
+
+
+def _stretch() -> Column:
+    return F.floor(F.col("member_index") / _STRETCH_MEMBERS).alias("stretch")
+
+
 def _has_evidence(root: str, evidence: str) -> bool:
     """Whether an earlier run has left anything that could prove an output finished."""
     if evidence == "log":
@@ -168,55 +194,95 @@ def _has_evidence(root: str, evidence: str) -> bool:
     return any(exists(f"{root}/{name}/extracted_data") for name in list_names(root) if not name.endswith(".zip"))
 
 
-def _mark_finished(outputs: DataFrame, root: str, chosen: FileFormat, evidence: str | None) -> DataFrame:
-    """Add ``exists``, as the evidence shows it before this run writes anything."""
-    if evidence is None:
-        return outputs.withColumn("exists", F.lit(False))
+def _finished_outputs(
+    listed: DataFrame, statistics: Sequence[str], root: str, chosen: FileFormat, evidence: str
+) -> DataFrame | None:
+    """The outputs that the evidence shows finished before this run writes anything, if any."""
+    outputs = with_table_outputs(_in_network(listed).select(*NETWORK).distinct(), statistics)
     if evidence == "files":
-        return mark_existing(outputs, root, chosen)
-    finished = finished_items(read_run_log(outputs.sparkSession, root)).withColumn("exists", F.lit(True))
-    return materialize(outputs.join(finished, list(WORK_ITEM), "left").fillna({"exists": False}))
+        return existing_outputs(outputs, root, chosen)
+    logged = finished_items(read_run_log(listed.sparkSession, root))
+    return lookup_unless_empty(outputs.join(logged, list(WORK_ITEM), "left_semi").select("output"))
 
 
 def _with_networks(archives: DataFrame, wanted: DataFrame) -> DataFrame:
     """The archives that hold a wanted ``network``, each with the list of the ``networks`` to unpack from it."""
-    networks = wanted.groupBy("archive").agg(F.collect_list("network").alias("networks"))
+    networks = wanted.groupBy("archive").agg(F.collect_set("network").alias("networks"))
     return archives.join(lookup_table(networks), "archive")
 
 
-def _statuses(outputs: DataFrame, receipts: DataFrame, sensors: DataFrame) -> DataFrame:
-    is_finished, error, sensor_count = F.col("exists"), F.col("error"), F.col("count")
-    succeeded = ~is_finished & sensor_count.isNotNull() & error.isNull()
-    message = (
-        F.when(is_finished, "already finished")
-        .when(succeeded, F.concat(F.lit("wrote "), "output"))
-        .otherwise(F.coalesce(error, F.lit("no usable soil-moisture file")))
+def _stretches(days: ArchiveDays, listed: DataFrame | None) -> DataFrame:
+    """Each stretch with its ``usable`` members, the sensors before them, and its network's size and calendar.
+
+    So no task needs all sensors of a network to number them. An unreadable archive, and a network that was only
+    ``listed``, has a stretch without members.
+    """
+    files = days.members.select(
+        "archive",
+        "continent",
+        _network(),
+        F.when(F.col("file_path").isNull(), F.col("line")).alias("error"),
+        _stretch(),
+        F.when(F.col("problem").isNull(), F.col("member_index")).alias("usable"),
+        F.array_min("series.date").alias("first"),
+        F.array_max("series.date").alias("last"),
     )
+    if listed is not None:
+        files = files.unionByName(listed, allowMissingColumns=True)
+    so_far, size = Window.partitionBy(*NETWORK).orderBy("archive", "stretch"), F.size("usable")
+    network = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        outputs.join(receipts, "output", "left")
-        .join(sensors.groupBy(*NETWORK).count(), list(NETWORK), "left")
+        files.where(F.coalesce("network", "error").isNotNull())
+        .groupBy(*_STRETCH, "error")
+        .agg(F.collect_list("usable").alias("usable"), F.min("first").alias("first"), F.max("last").alias("last"))
         .select(
-            *WORK_ITEM,
-            F.when(is_finished, SKIPPED).when(succeeded, SUCCESS).otherwise(FAILED).alias("status"),
-            F.when(succeeded, sensor_count).alias("sensor_count"),
-            message.alias("message"),
+            *_STRETCH,
+            "error",
+            F.sort_array("usable").alias("usable"),
+            (F.sum(size).over(so_far) - size).alias("sensors_before"),
+            F.sum(size).over(network).alias("network_size"),
+            F.min("first").over(network).alias("calendar_start"),
+            F.max("last").over(network).alias("calendar_end"),
+            (F.row_number().over(so_far) == 1).alias("opens_network"),
+            (~F.lag("archive").over(so_far).eqNullSafe(F.col("archive"))).alias("opens_archive"),
         )
     )
 
 
-def _record_run(root: str, statuses: DataFrame, contents: DataFrame) -> dict[str, int]:
-    """Append the run to the log and write its totals, in which an unreadable archive counts as one failure."""
-    spark = statuses.sparkSession
-    run_id = (read_run_log(spark, root).agg(F.max("run_id")).first()[0] or 0) + 1
-    unreadable = contents.where(F.col("error").isNotNull()).select(
-        "archive", "continent", F.lit(FAILED).alias("status"), F.col("error").alias("message")
+def _statuses(outputs: DataFrame, finished: DataFrame | None, receipts: Receipts) -> DataFrame:
+    """Add ``status``, ``sensor_count`` and ``message``. The receipts are looked at only if any tells of a failure."""
+    if receipts.failed:
+        outputs = outputs.drop("error").join(receipts.rows.select("output", "error"), "output", "left")
+    is_finished, error, sensor_count = F.col("exists"), F.col("error"), F.col("network_size")
+    succeeded = ~is_finished & (sensor_count > 0) & error.isNull()
+    message = (
+        F.when(is_finished, "already finished")
+        .when(succeeded, F.concat(F.lit("wrote "), "output"))
+        .otherwise(F.coalesce(error, F.lit("no usable soil-moisture file")))
     )
-    entries = statuses.join(contents, list(NETWORK)).unionByName(unreadable, allowMissingColumns=True)
+    status = F.when(is_finished, SKIPPED).when(succeeded, SUCCESS).otherwise(FAILED)
+    return with_exists(outputs, finished).withColumns(
+        {"status": status, "sensor_count": F.when(succeeded, sensor_count), "message": message}
+    )
+
+
+def _record_run(root: str, statuses: DataFrame, unreadable: DataFrame) -> dict[str, int]:
+    """Append the run to the log, and write the totals that are counted on the way.
+
+    The log has an entry for each archive of an output, but the output counts once, as does an unreadable archive.
+    """
+    run_id = 1
+    if list_names(f"{root}/{RUN_LOG}"):
+        run_id += read_run_log(statuses.sparkSession, root).agg(F.max("run_id")).first()[0] or 0
+    failures = unreadable.withColumns({"status": F.lit(FAILED), "message": F.col("error")})
+    entries = statuses.unionByName(failures, allowMissingColumns=True)
+    counted = F.when(F.col("opens_network") | F.col("network").isNull(), F.col("status"))
+    observed = Observation()
+    entries = entries.observe(observed, *(F.count_if(counted == name).alias(name) for name in STATUSES))
     entries = entries.withColumns({"run_id": F.lit(run_id), "logged_at": utc_time()})
     entries.to(TABLES["run_log"]).write.mode("append").parquet(f"{root}/{RUN_LOG}")
 
-    outcomes = statuses.select("status").unionByName(unreadable.select("status"))
-    totals = outcomes.agg(*(F.count_if(F.col("status") == name).alias(name) for name in STATUSES)).first().asDict()
+    totals = {name: observed.get[name] for name in STATUSES}
     write_text(f"{root}/run_totals/{run_id}.json", json.dumps(totals))
     log.info("Extraction run %d: %s", run_id, totals)
     return totals

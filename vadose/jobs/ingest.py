@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.operators.balancing import sized_for_join, spread
+from vadose.operators.balancing import lookup_table, sized_for_join, spread
 from vadose.sinks.stored import StoredTable
 from vadose.sources.archives import read_headers, read_members
 from vadose.sources.sensor_files import (
@@ -16,9 +16,10 @@ from vadose.sources.sensor_files import (
     member_problem,
     parse_headers,
     parse_lines,
+    station_attributes,
     with_station_attributes,
 )
-from vadose.storage import materialize, open_filesystem, qualify, read_parquet
+from vadose.storage import materialize, qualify, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,15 @@ _SCHEMAS = {
 }
 _LEDGER = (
     "archive string, status string, sensor_file_count long, reading_count long, first_ts timestamp_ntz, "
-    "last_ts timestamp_ntz, load string"
+    "last_ts timestamp_ntz, batch string"
 )
 
 
 class ReadingStore:
     """The readings of all archives loaded so far, what was set aside, and a ledger with one row per archive.
 
-    The ledger is committed last and names the folder of each load. A load that was stopped is therefore invisible,
-    and an archive that is in the ledger is never loaded again.
+    The archives that are loaded together are one ``batch``, and one partition. The ledger names it, and is written
+    last. A load that was stopped is therefore invisible, and an archive that is in the ledger is never loaded again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -49,45 +50,49 @@ class ReadingStore:
 
     def load(self, archives: DataFrame) -> None:
         """Unpack and parse the archives that aren't in the ledger yet, in one pass."""
-        if not self._ledger.is_empty():
+        if not self._ledger.is_new():
             new = materialize(archives.select("archive").join(self._ledger.read(), "archive", "left_anti"))
             if new.isEmpty():
                 return
             archives = archives.join(sized_for_join(new), "archive")
-        load, is_bad = uuid.uuid4().hex, F.col("problem").isNotNull()
+        batch, is_bad = uuid.uuid4().hex, F.col("problem").isNotNull()
         lines = parse_lines(spread(read_members(archives, SENSOR_FILE)), headers=False)
         records = lines.select(
             *MEMBER, "line_no", "variable_code", "ts", "value", "quality_flag", "provider_flag", "problem",
             F.when(is_bad, F.col("line")).alias("text"),
             F.when(is_bad, "quarantine").otherwise("readings").alias("kind"),
         )
-        records.write.partitionBy("kind").parquet(f"{self.root}/loads/{load}")
-        # With both folders always there, a reader needn't look into each load first.
-        filesystem, base = open_filesystem(self.root)
-        for kind in _SCHEMAS:
-            filesystem.create_dir(f"{base}/loads/{load}/kind={kind}")
-        self._ledger.append(self._entries(archives, load), load)
+        records.write.partitionBy("kind").parquet(f"{self.root}/lines/batch={batch}")
+        self._ledger.append(self._entries(archives, batch), batch)
 
     def readings(self) -> DataFrame:
         """All loaded readings."""
-        return self._read("readings", self._loads())
+        return self._in_ledger("readings")
 
     def quarantine(self) -> DataFrame:
         """Each bad line, and each skipped member or archive, with its ``problem`` and the ``text`` or error."""
-        return self._read("quarantine", self._loads())
+        return self._in_ledger("quarantine")
 
     def ledger(self) -> DataFrame:
         """Whether each archive was ``loaded`` or ``failed``, and the files, readings and time span that it gave."""
-        return self._ledger.read().drop("load")
+        return self._ledger.read().drop("batch")
 
-    def _loads(self) -> list[str]:
-        return [row.load for row in self._ledger.read().select("load").distinct().collect()]
+    def compact(self) -> None:
+        """Rewrite the ledger, which every load reads, as one partition."""
+        self._ledger.compact()
 
-    def _read(self, kind: str, loads: list[str]) -> DataFrame:
-        return read_parquet(self.spark, _SCHEMAS[kind], (f"{self.root}/loads/{load}/kind={kind}" for load in loads))
+    def _in_ledger(self, kind: str) -> DataFrame:
+        lines = self._read(kind, [] if self._ledger.is_new() else [f"{self.root}/lines"])
+        complete = lookup_table(self._ledger.read().select("batch").distinct())
+        return lines.join(complete, "batch", "left_semi").drop("batch")
 
-    def _entries(self, archives: DataFrame, load: str) -> DataFrame:
-        files = self._read("readings", [load]).groupBy(*MEMBER).agg(
+    def _read(self, kind: str, folders: list[str]) -> DataFrame:
+        lines = read_parquet(self.spark, f"{_SCHEMAS[kind]}, batch string, kind string", folders)
+        return lines.where(F.col("kind") == kind).drop("kind")
+
+    def _entries(self, archives: DataFrame, batch: str) -> DataFrame:
+        folder = f"{self.root}/lines/batch={batch}"
+        files = self._read("readings", [folder]).groupBy(*MEMBER).agg(
             F.count("*").alias("readings"), F.min("ts").alias("first"), F.max("ts").alias("last")
         )
         counts = files.groupBy("archive").agg(
@@ -96,9 +101,9 @@ class ReadingStore:
             F.min("first").alias("first_ts"),
             F.max("last").alias("last_ts"),
         )
-        failed = self._read("quarantine", [load]).where(F.col("file_path").isNull())
+        failed = self._read("quarantine", [folder]).where(F.col("file_path").isNull())
         return (
-            archives.select("archive", F.lit(load).alias("load"))
+            archives.select("archive", F.lit(batch).alias("batch"))
             .join(counts, "archive", "left")
             .join(failed.select("archive", F.lit("failed").alias("status")), "archive", "left")
             .fillna({"status": "loaded", "sensor_file_count": 0, "reading_count": 0})
@@ -110,7 +115,7 @@ def build_register(archives: DataFrame, folder: str) -> DataFrame:
     members = materialize(read_headers(archives, SENSOR_FILE).withColumn("problem", member_problem()))
     is_usable = F.col("problem").isNull()
     sensors = parse_headers(members.where(is_usable).select(*MEMBER, "header"))
-    register = with_station_attributes(sensors, read_members(archives, ATTRIBUTE_FILE))
+    register = with_station_attributes(sensors, station_attributes(read_members(archives, ATTRIBUTE_FILE)))
     register.write.parquet(f"{folder}/sensors.parquet")
     skipped = members.where(~is_usable).select(*MEMBER, "problem", F.coalesce("error", "header").alias("text"))
     skipped.write.parquet(f"{folder}/skipped.parquet")

@@ -1,12 +1,14 @@
 """Stored tables that follow new, late, corrected and withdrawn readings without being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.values import finite, utc_time, within
 from vadose.operators.daily import reading_date
 from vadose.operators.sensors import current_readings
-from vadose.sinks.stored import StoredTable, by_period
+from vadose.sinks.stored import StoredTable, week_of
+
+_SENSOR_DAY = ["sensor_key", "date"]
 
 
 def split_deliveries(observations: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -20,7 +22,7 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = "sensor_key long, ts timestamp_ntz, value double, quality_flag string, delivered_at timestamp_ntz"
-        self.table = StoredTable(spark, root, schema, by_period("ts"), ["sensor_key", "ts"], current_readings)
+        self.table = StoredTable(spark, root, schema, current_readings, week_of("ts"))
 
     def merge(self, observations: DataFrame, delivery: str) -> None:
         """Insert new keys and replace superseded rows. A later delivery wins even if it withdraws the value."""
@@ -41,9 +43,9 @@ class RunningDailyStatistics:
     def __init__(self, spark: SparkSession, root: str):
         schema = (
             "sensor_key long, date date, reading_count long, total double, squared_deviations double, "
-            "lowest double, highest double, first_load long, last_load long"
+            "lowest double, highest double"
         )
-        self.table = StoredTable(spark, root, schema, by_period("date"), ["sensor_key", "date"], _pooled)
+        self.table = StoredTable(spark, root, schema, _pooled)
 
     def add(self, readings: DataFrame, load: str | int) -> None:
         """Upsert the sensor-days that the readings touch. A load whose name or number was used before is ignored."""
@@ -55,35 +57,75 @@ class RunningDailyStatistics:
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
         )
-        number = F.lit(self.table.load_count() + 1)
-        self.table.append(days.withColumns({"first_load": number, "last_load": number}), str(load))
+        self.table.append(days, str(load))
+
+    def read(self) -> DataFrame:
+        """Each sensor-day's ``reading_count``, and its masked mean, minimum, maximum, deviation and sum."""
+        return _masked(self.table.read())
+
+    def read_changes(self, load: str | int) -> DataFrame:
+        """``read``, and whether a load has left each day ``inserted``, ``updated`` or ``unchanged`` from all others."""
+        if str(load) not in self.table.loads():
+            raise ValueError(f"The load {load} is unknown, or has been compacted with the others.")
+        touched = self.table.read_load(str(load)).select(*_SENSOR_DAY, F.lit(True).alias("is_touched"))
+        days = self.table.read_uncombined().unionByName(touched, allowMissingColumns=True)
+        action = F.when(F.count("is_touched") == 0, "unchanged").when(F.count("reading_count") > 1, "updated")
+        return _masked(_pooled(days, action.otherwise("inserted").alias("refresh_action")), "refresh_action")
+
+
+class RunningDailyValues:
+    """Like ``RunningDailyStatistics``, with the exact median too. For that it stores how often each value came."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = StoredTable(spark, root, "sensor_key long, date date, value double, count long", self._added_up)
+
+    def add(self, readings: DataFrame, load: str | int) -> None:
+        """Count the readings in. A load whose name or number was used before is ignored."""
+        counts = readings.groupBy("sensor_key", reading_date(), finite("value").alias("value")).count()
+        self.table.append(counts, str(load))
 
     def read(self) -> DataFrame:
-        """The masked statistics, and whether the latest load left each day inserted, updated or unchanged."""
-        latest, count = self.table.load_count(), F.col("reading_count")
-        action = F.when(F.col("first_load") == latest, "inserted").when(F.col("last_load") == latest, "updated")
-        return self.table.read().select(
-            "sensor_key",
-            "date",
-            count,
-            within(F.try_divide("total", count)).alias("sm_mean"),
-            within("lowest").alias("sm_min"),
-            within("highest").alias("sm_max"),
-            within(F.sqrt(F.try_divide("squared_deviations", count))).alias("sm_std"),
-            action.otherwise("unchanged").alias("refresh_action"),
+        """All six masked statistics of each sensor-day."""
+        value, count = F.col("value"), F.col("count")
+        summaries = self.table.read_uncombined().withColumns(
+            {
+                "reading_count": F.when(value.isNotNull(), count).otherwise(0),
+                "total": value * count,
+                "squared_deviations": F.lit(0.0),
+                "lowest": value,
+                "highest": value,
+            }
         )
+        return _masked(_pooled(summaries, within(F.percentile(value, 0.5, count)).alias("sm_median")), "sm_median")
+
+    @staticmethod
+    def _added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*_SENSOR_DAY, "value").agg(F.sum("count").alias("count"))
 
 
-def _pooled(days: DataFrame) -> DataFrame:
+def _pooled(days: DataFrame, *further: Column) -> DataFrame:
     """Pool the summaries of a day: its squared deviations are those within them, plus those of their means."""
-    count, day = F.col("reading_count"), Window.partitionBy("sensor_key", "date")
+    count, day = F.col("reading_count"), Window.partitionBy(*_SENSOR_DAY)
     distance = F.try_divide("total", count) - F.try_divide(F.sum("total").over(day), F.sum(count).over(day))
-    return days.withColumn("between", count * distance**2).groupBy("sensor_key", "date").agg(
+    return days.withColumn("between", count * distance**2).groupBy(*_SENSOR_DAY).agg(
         F.sum(count).alias("reading_count"),
         F.sum("total").alias("total"),
         (F.sum("squared_deviations") + F.sum("between")).alias("squared_deviations"),
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
-        F.min("first_load").alias("first_load"),
-        F.max("last_load").alias("last_load"),
+        *further,
+    )
+
+
+def _masked(days: DataFrame, *further: str) -> DataFrame:
+    count = F.col("reading_count")
+    return days.select(
+        *_SENSOR_DAY,
+        count,
+        within(F.try_divide("total", count)).alias("sm_mean"),
+        within("lowest").alias("sm_min"),
+        within("highest").alias("sm_max"),
+        within(F.sqrt(F.try_divide("squared_deviations", count))).alias("sm_std"),
+        within("total").alias("sm_sum"),
+        *further,
     )

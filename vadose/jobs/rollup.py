@@ -1,4 +1,8 @@
-"""Site roll-up: from wide daily tables, one row per sensor, to wide site tables, one row per location."""
+"""Site roll-up: from wide daily tables, one row per sensor, to wide site tables, one row per location.
+
+A first pass reads only the positions. It numbers the sites, and finds the crowded ones and the unusable files. The
+values are then shuffled once, by site, as whole rows.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -13,22 +17,26 @@ from vadose.operators.balancing import large_table, lookup_table, split_off
 from vadose.operators.ledger import SKIPPED, SUCCESS
 from vadose.operators.ranking import with_position
 from vadose.operators.series import packed_series
-from vadose.operators.sites import MEDIAN_GROUP_LIMIT, ROLL_UPS, crowded_sites, roll_up_crowded, roll_ups
+from vadose.operators.sites import ROLL_UPS, crowded_sites, roll_up_crowded, rolled_up_series
 from vadose.sinks.exports import export_wide_tables
-from vadose.sinks.files import log_outputs, mark_existing, raise_on_failure
+from vadose.sinks.files import existing_outputs, log_outputs, unfinished, with_exists
 from vadose.sinks.formats import file_format
 from vadose.sources.wide_csv import (
     DAILY_TABLES,
     SITE_TABLES,
     exported_records,
-    records_in_files,
+    paths_of,
+    records_in_folder,
     records_in_table,
     tables_in_folder,
 )
-from vadose.storage import materialize, qualify, require_folder
+from vadose.storage import materialize, qualify, require_folder, store_observing
 
 log = logging.getLogger(__name__)
 
+# Up to so many rows of a site are rolled up in memory, which for ten years of dates is 7 MB.
+SITE_ROW_LIMIT = 256
+
 _POSITION = ["longitude", "latitude"]
 _SITE = [*_POSITION, "path"]
 _TEXT_COLUMNS = ("network", "station", "sensor_name", "geometry")
@@ -46,7 +54,7 @@ class SiteRollup:
     def manifest(self) -> DataFrame:
         """Each site table as it is stored now, with its ``status`` in this run and its sites, dates and values."""
         cells = SITE_TABLES.dated_cells()["cell"]
-        stored = exported_records(self.outputs, self.root).groupBy(*SITE_TABLES.key_columns()).agg(
+        stored = exported_records(self.outputs, self.root, SITE_TABLES).groupBy(*SITE_TABLES.key_columns()).agg(
             F.count("*").alias("site_count"),
             F.max(F.size(cells)).cast("long").alias("date_count"),
             F.sum(F.size(F.array_remove(cells, ""))).alias("value_count"),
@@ -62,40 +70,46 @@ def run_site_rollup(spark: SparkSession, data_root: str, overwrite: bool = False
 
 
 def roll_up_daily_tables(
-    files: DataFrame, output_root: str, overwrite: bool = False, median_group_limit: int = MEDIAN_GROUP_LIMIT
+    files: DataFrame, output_root: str, overwrite: bool = False, median_group_limit: int = SITE_ROW_LIMIT
 ) -> SiteRollup:
     """Write the site tables that don't exist yet, or all with ``overwrite``. Finished daily tables aren't read.
 
-    ``files`` has each ``path`` below the data root with its ``content``, or with ``size_bytes`` if it lies under
+    ``files`` has each ``path`` below the data root with its ``content``, or without if it lies under
     ``output_root``. A table that is empty, has another layout or has no row with a position is reported and skipped.
     """
-    root = qualify(files.sparkSession, output_root)
-    outputs = mark_existing(_outputs(files), root, file_format("csv"), overwrite)
-    pending = lookup_table(outputs.where(~F.col("exists")))
-    files = files.join(pending, "path", "left_semi")
-    records = records_in_table(files, DAILY_TABLES) if "content" in files.columns else records_in_files(files, root)
-
-    rows = materialize(_parsed_rows(records)).where(has_position())
-    sites = with_position(_site_attributes(rows), ["path"], _POSITION)
-    series = _site_series(rows, crowded_sites(sites, median_group_limit).select(*_SITE))
-    rolled_up = materialize(sites.join(large_table(series), _SITE, "left"))
-    raise_on_failure(export_wide_tables(_table_rows(rolled_up, pending), root))
-
-    unusable = outputs.where(~F.col("exists")).select("path").subtract(sites.select("path"))
-    count, example = unusable.agg(F.count("*"), F.min("path")).first()
-    if count:
-        log.warning("Skipped %d daily tables without readable rows, such as %s.", count, example)
+    root, files = qualify(files.sparkSession, output_root), files.where(DAILY_TABLES.matches(F.col("path")))
+    outputs = _with_outputs(files.select("path"))
+    finished = None if overwrite else existing_outputs(outputs, root, file_format("csv"))
+    if finished is not None:
+        files = files.join(lookup_table(unfinished(outputs, finished).select("path")), "path", "left_semi")
+    if "content" in files.columns:
+        records = records_in_table(files, DAILY_TABLES)
+    else:
+        only = None if finished is None else paths_of(files)
+        records = records_in_folder(files.sparkSession, root, DAILY_TABLES, only=only)
+
+    rows, is_unusable = _parsed_rows(records), F.col("group_size") == 0
+    sites, found = store_observing(
+        _numbered_sites(rows, files),
+        most_rows=F.max("sensor_count"),
+        unusable=F.count_if(is_unusable),
+        example=F.min(F.when(is_unusable, F.col("path"))),
+    )
+    crowded = crowded_sites(sites, median_group_limit) if (found["most_rows"] or 0) > median_group_limit else None
+    rolled_up = materialize(large_table(_rolled_up(rows.where(has_position()), crowded)).join(sites, _SITE))
+    export_wide_tables(_table_rows(rolled_up, finished), root).checked()
+
+    unusable, outputs = sites.where(is_unusable).select("path"), with_exists(outputs, finished)
+    if found["unusable"]:
+        log.warning("Skipped %(unusable)d daily tables without readable rows, such as %(example)s.", found)
     log_outputs(outputs.join(unusable, "path", "left_anti"))
     return SiteRollup(_site_days(rolled_up), unusable, outputs, root)
 
 
-def _outputs(paths: DataFrame) -> DataFrame:
-    """The ``output`` of each daily table and ``roll_up``."""
-    return (
-        paths.where(DAILY_TABLES.matches(F.col("path")))
-        .select("path", *DAILY_TABLES.key_columns(), each_of(ROLL_UPS).alias("roll_up"))
-        .select("path", "roll_up", F.concat_ws("/", *SITE_TABLES.segments()).alias("output"))
-    )
+def _with_outputs(rows: DataFrame) -> DataFrame:
+    """Each row of a daily table once per ``roll_up``, with its ``output``."""
+    named = rows.select("*", *DAILY_TABLES.key_columns(), each_of(ROLL_UPS).alias("roll_up"))
+    return named.withColumn("output", F.concat_ws("/", *SITE_TABLES.segments())).drop(*DAILY_TABLES.keys)
 
 
 def _parsed_rows(records: DataFrame) -> DataFrame:
@@ -119,30 +133,40 @@ def _parsed_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def _site_attributes(rows: DataFrame) -> DataFrame:
-    """Each site's first non-missing cell in every column that isn't a date."""
-    firsts = (first_known(F.col("attributes")[label], "row_no").alias(label) for label in DAILY_TABLES.leading)
-    return rows.groupBy(*_SITE).agg(
-        F.count("*").alias("sensor_count"),
-        F.struct(*firsts).alias("attributes"),
-        first_known("geometry", "row_no").alias("geometry"),
-    )
+def _numbered_sites(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Each site's ``sensor_count``, its ``position`` in its table, and their number as ``group_size``.
+
+    Every file also has one row without coordinates, before its sites, by which one that has none can be told.
+    """
+    places = rows.select("path", *(F.when(has_position(), F.col(name)).alias(name) for name in _POSITION))
+    places = places.unionByName(files.select("path"), allowMissingColumns=True)
+    counted = places.groupBy(*_SITE).agg(F.count("latitude").alias("sensor_count"))
+    numbered = with_position(counted, ["path"], _POSITION)
+    return numbered.withColumns({name: F.col(name) - 1 for name in ("position", "group_size")})
 
 
-def _site_series(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each site's roll-ups in date order. Unless a site is crowded, one shuffle of whole rows serves both steps."""
-    site_day, cells = [*_SITE, "date"], F.inline(F.arrays_zip("dates", "values")).alias("date", "value")
-    rows, crowded_rows = split_off(rows.select(*_SITE, "dates", "values"), crowded)
-    days = rows.repartition(*_SITE).select(*_SITE, cells).groupBy(*site_day).agg(*roll_ups("value"))
-    if crowded_rows is not None:
-        days = days.unionByName(roll_up_crowded(crowded_rows.select(*_SITE, cells), site_day))
-    return days.groupBy(*_SITE).agg(packed_series(*ROLL_UPS).alias("series"))
+def _rolled_up(rows: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Each site's first non-missing cell in every column that isn't a date, and its roll-ups in date order."""
+    firsts = (first_known(F.col("attributes")[label], "row_no").alias(label) for label in DAILY_TABLES.leading)
+    attributes = [F.struct(*firsts).alias("attributes"), first_known("geometry", "row_no").alias("geometry")]
+    rows, crowded_rows = (rows, None) if crowded is None else split_off(rows, crowded.select(*_SITE))
+    sites = (
+        rows.groupBy(*_SITE)
+        .agg(*attributes, F.any_value("dates").alias("dates"), F.collect_list("values").alias("rows"))
+        .withColumn("series", rolled_up_series(F.col("dates"), F.col("rows")))
+        .drop("dates", "rows")
+    )
+    if crowded_rows is None:
+        return sites
+    cells = crowded_rows.select(*_SITE, F.inline(F.arrays_zip("dates", "values")).alias("date", "value"))
+    series = roll_up_crowded(cells, [*_SITE, "date"]).groupBy(*_SITE).agg(packed_series(*ROLL_UPS).alias("series"))
+    return sites.unionByName(crowded_rows.groupBy(*_SITE).agg(*attributes).join(series, _SITE, "left"))
 
 
-def _table_rows(rolled_up: DataFrame, outputs: DataFrame) -> DataFrame:
+def _table_rows(rolled_up: DataFrame, finished: DataFrame | None) -> DataFrame:
     """Each site once per output. A daily table without dates gives its sites no series, and so no cells."""
     cells = chosen_by("roll_up", {name: F.col(f"series.{name}") for name in ROLL_UPS})
-    return rolled_up.join(outputs, "path").withColumns(
+    return unfinished(_with_outputs(rolled_up), finished).withColumns(
         {"labels": F.coalesce("series.date", F.array()), "cells": F.coalesce(cells, F.array())}
     )
 

@@ -37,8 +37,8 @@ class SiteMeans:
 
     def __init__(self, spark: SparkSession, root: str):
         self.daily = StoredTable(spark, f"{root}/daily", _DAILY)
-        self.sites = StoredTable(spark, f"{root}/sites", _SITE_DAYS, keys=[*SITE, "date"], combine=_pooled)
-        self._stations = StoredTable(spark, f"{root}/stations", _STATIONS, keys=SITE, combine=_first_stations)
+        self.sites = StoredTable(spark, f"{root}/sites", _SITE_DAYS, _pooled)
+        self._stations = StoredTable(spark, f"{root}/stations", _STATIONS, _first_stations)
 
     def station_list(self) -> DataFrame:
         """Each site with the name of its first station, for satellite extraction."""
@@ -50,13 +50,13 @@ class SiteMeans:
         Returns each stored network with its ``status`` (created, updated, skipped or overwritten) and what it holds.
         """
         known = self._stations.read().select(*NETWORK, F.lit(True).alias("is_known")).distinct()
-        resumed = self._pass_on_latest_load()
-        if not (overwrite or self.daily.is_empty()):
+        resumed = self._pass_on_load()
+        if not (overwrite or self.daily.is_new()):
             finished = self.daily.read().select("archive").distinct()
             archives = archives.join(lookup_table(finished), "archive", "left_anti")
-        load = f"{_REBUILD if overwrite else 'update'} {uuid.uuid4().hex}"
-        self.daily.append(read_archive_days(archives).located(), load, replace=overwrite)
-        changed = resumed.union(self._pass_on_latest_load()).distinct().withColumn("is_changed", F.lit(True))
+        days = read_archive_days(archives).located()
+        _store(self.daily, days, f"{_REBUILD if overwrite else 'update'}-{uuid.uuid4().hex}")
+        changed = resumed.union(self._pass_on_load()).distinct().withColumn("is_changed", F.lit(True))
 
         status = F.when(F.col("is_known").isNull(), "created").when(F.col("is_changed"), "updated").otherwise("skipped")
         holdings = self.sites.read().groupBy(*NETWORK).agg(
@@ -72,17 +72,29 @@ class SiteMeans:
             log.info("Site means of %s/%s: %s, %d rows.", row.continent, row.network, row.status, row.row_count)
         return report
 
-    def _pass_on_latest_load(self) -> DataFrame:
-        """Give the other tables the latest daily load if they lack it, and return the networks that it touches."""
-        load = self.daily.latest_load()
-        if load is None or self._stations.has(load):
+    def compact(self) -> None:
+        """Rewrite the site table and the station list, so that reading them combines nothing."""
+        self.sites.compact()
+        self._stations.compact()
+
+    def _pass_on_load(self) -> DataFrame:
+        """Give the other tables the daily load that they lack, if any, and return the networks that it touches."""
+        load = next((load for load in self.daily.loads() if not self._stations.has(load)), None)
+        if load is None:
             return self.daily.read().select(*NETWORK).limit(0)
-        days, replace = self.daily.read_written_by(load), load.startswith(_REBUILD)
-        self.sites.append(site_daily_means(days), load, replace=replace)
-        self._stations.append(_first_stations(days.select(*SITE, *MEMBER, "station").distinct()), load, replace=replace)
+        days = self.daily.read_load(load)
+        _store(self.sites, site_daily_means(days), load)
+        _store(self._stations, _first_stations(days.select(*SITE, *MEMBER, "station").distinct()), load)
         return days.select(*NETWORK)
 
 
+def _store(table: StoredTable, rows: DataFrame, load: str) -> None:
+    if load.startswith(_REBUILD) and not table.has(load):
+        table.rewrite(rows, load)
+    else:
+        table.append(rows, load)
+
+
 def _pooled(site_days: DataFrame) -> DataFrame:
     count = F.col("sensor_count")
     mean = F.try_divide(F.sum(count * F.col("soil_moisture")), F.sum(count))

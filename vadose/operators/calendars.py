@@ -13,7 +13,7 @@ from vadose.storage import materialize
 
 
 def with_calendar(sensors: DataFrame, daily: DataFrame, *summaries: Column) -> DataFrame:
-    """Give each sensor ``summaries`` of its days, and its network's ``calendar_start`` and ``calendar_end``.
+    """Give each sensor ``summaries`` of its days, ``calendar_start`` and ``calendar_end``, and ``network_size``.
 
     Silent sensors stay, with null summaries. The calendar is null where the whole network is silent.
     """
@@ -21,7 +21,9 @@ def with_calendar(sensors: DataFrame, daily: DataFrame, *summaries: Column) -> D
     per_sensor = daily.groupBy("sensor_key").agg(*span, *summaries)
     summarised = materialize(sensors.join(large_table(per_sensor), "sensor_key", "left"))
     calendars = summarised.groupBy(*NETWORK).agg(
-        F.min("_first").alias("calendar_start"), F.max("_last").alias("calendar_end")
+        F.min("_first").alias("calendar_start"),
+        F.max("_last").alias("calendar_end"),
+        F.count("*").alias("network_size"),
     )
     return summarised.join(lookup_table(calendars), list(NETWORK)).drop("_first", "_last")
 
@@ -33,12 +35,13 @@ def calendar_days() -> Column:
 
 def calendar_series(sensors: DataFrame, daily: DataFrame, *values: str) -> DataFrame:
     """Give each sensor its network's ``dates`` and a ``series`` with one entry (date, values...) for each."""
-    dates = F.coalesce(F.sequence("calendar_start", "calendar_end"), F.array())
-    return (
-        with_calendar(sensors, daily, packed_series(*values).alias("series"))
-        .withColumn("dates", dates)
-        .withColumn("series", padded_series(F.col("series"), F.col("dates"), *values))
-    )
+    return padded_to_calendar(with_calendar(sensors, daily, packed_series(*values).alias("series")), *values)
+
+
+def padded_to_calendar(sensors: DataFrame, *values: str) -> DataFrame:
+    """The ``calendar_series`` of sensors that have their calendar and a packed ``series`` already."""
+    dated = sensors.withColumn("dates", F.coalesce(F.sequence("calendar_start", "calendar_end"), F.array()))
+    return dated.withColumn("series", padded_series(F.col("series"), F.col("dates"), *values))
 
 
 def daily_calendar(sensors: DataFrame, observations: DataFrame) -> DataFrame:

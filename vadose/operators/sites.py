@@ -54,6 +54,29 @@ def roll_ups(value: str, median: Column | None = None) -> list[Column]:
     return [F.count(value).alias("sensor_count"), *(result.alias(name) for name, result in results.items())]
 
 
+def rolled_up_series(dates: Column, rows: Column) -> Column:
+    """A packed series of the ``ROLL_UPS`` of some rows, each an array with a value or null for every date."""
+
+    def known_values(date: Column, index: Column) -> Column:
+        values = F.sort_array(F.array_compact(F.transform(rows, lambda row: F.get(row, index))))
+        return F.struct(date.alias("date"), values.alias("values"))
+
+    def rolled_up(day: Column) -> Column:
+        values, count = day["values"], F.size(day["values"])
+        lower, upper = (F.get(values, F.shiftright(count - shift, 1)) for shift in (1, 0))
+
+        def finish(total: Column) -> Column:
+            mean = F.try_divide(total, count)
+            squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) * (value - mean))
+            deviation = F.when(count > 1, F.sqrt(squares / (count - 1)))
+            results = (mean, F.get(values, 0), F.get(values, count - 1), lower / 2 + upper / 2, deviation)
+            return F.struct(day["date"].alias("date"), *(value.alias(name) for value, name in zip(results, ROLL_UPS)))
+
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value, finish)
+
+    return F.sort_array(F.transform(F.transform(dates, known_values), rolled_up))
+
+
 def roll_up_crowded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``roll_ups`` of ``value`` for groups too large for one task: the median comes from a distributed sort."""
     flagged = values.select(*keys, "value", F.col("value").isNull().alias("is_missing"))

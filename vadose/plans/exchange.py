@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vadose.functions.names import from_path_segment
 from vadose.functions.spectral import OPTICAL_VARIABLES
 from vadose.functions.values import MOISTURE_RANGE, finite
-from vadose.jobs.daily_tables import LONG_TABLE_SCHEMA, export_daily_tables, export_long_daily_tables
+from vadose.jobs.daily_tables import export_daily_tables, export_long_daily_tables, read_long_daily_tables
 from vadose.jobs.extraction import read_archive_days
 from vadose.jobs.features import extract_features, read_station_lists
 from vadose.jobs.layers import write_daily_points, write_long_csv, write_sensor_profiles
@@ -148,7 +148,7 @@ def export_partitioned(
     early, _ = split_deliveries(readings, cutoff)
     export_long_daily_tables(early, root, ["mean", "max"], format_name)
     export_long_daily_tables(readings, root, ["mean", "max"], format_name, overwrite=["mean"])
-    return read_exports(spark, root, format_name, LONG_TABLE_SCHEMA).groupBy("statistic", *NETWORK).agg(
+    return read_long_daily_tables(spark, root, format_name).groupBy("statistic", *NETWORK).agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),
         F.sum("value").alias("value_sum"),

@@ -1,9 +1,13 @@
 """Queries that keep stored tables current, delivery by delivery or from a stream, and return the final table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vadose.functions.spectral import OPTICAL_VARIABLES
+from vadose.functions.statistics import STATISTICS
 from vadose.jobs.ingest import ReadingStore
-from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics, split_deliveries
+from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics, RunningDailyValues, split_deliveries
 from vadose.operators.scenes import acquired_in, clear_optical
 from vadose.operators.sensors import soil_moisture
 from vadose.operators.sites import distinct_sites
@@ -11,7 +15,7 @@ from vadose.sources.archives import archives_in_table
 from vadose.sources.tables import Tables
 from vadose.storage import new_work_folder
 from vadose.streaming.archives import ingest_archives
-from vadose.streaming.pixels import SiteNdvi
+from vadose.streaming.pixels import SiteSamples
 from vadose.streaming.readings import LatestReadings, ReportingSessions, ScreenedReadings, follow_daily_statistics
 
 
@@ -27,9 +31,10 @@ def observation_upsert(spark: SparkSession, folder: str, cutoff: str = "2025-02-
 def daily_incremental_refresh(spark: SparkSession, folder: str, cutoff: str = "2025-03-01") -> DataFrame:
     """Store daily means as of ``cutoff``, refresh them with the later deliveries, and show which days changed."""
     daily = RunningDailyStatistics(spark, new_work_folder(spark, "daily"))
-    for load, readings in enumerate(split_deliveries(soil_moisture(Tables(spark, folder).observations), cutoff)):
-        daily.add(readings, load)
-    return daily.read().select("sensor_key", "date", "reading_count", "sm_mean", "refresh_action")
+    first, later = split_deliveries(soil_moisture(Tables(spark, folder).observations), cutoff)
+    daily.add(first, "first")
+    daily.add(later, "later")
+    return daily.read_changes("later").select("sensor_key", "date", "reading_count", "sm_mean", "refresh_action")
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +48,14 @@ def stream_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily soil-moisture statistics per sensor, kept current from the stream however late a reading comes."""
     daily = RunningDailyStatistics(spark, new_work_folder(spark, "daily"))
     follow_daily_statistics(Tables(spark, folder).stream("observations"), daily).awaitTermination()
-    return daily.read().drop("refresh_action")
+    return daily.read().drop("sm_sum")
+
+
+def stream_daily_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """All six daily statistics from the stream, the exact median among them, equal to those of a full rebuild."""
+    daily = RunningDailyValues(spark, new_work_folder(spark, "daily"))
+    follow_daily_statistics(Tables(spark, folder).stream("observations"), daily).awaitTermination()
+    return daily.read().select("sensor_key", "date", "reading_count", *(f"sm_{name}" for name in STATISTICS))
 
 
 def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +81,14 @@ def stream_late_and_repeated(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ndvi_at_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's NDVI series, kept current from a stream of optical pixels."""
-    tables, series = Tables(spark, folder), SiteNdvi(spark, new_work_folder(spark, "ndvi"))
+    return stream_optical_features(spark, folder, ["NDVI"]).drop("variable").withColumnRenamed("value", "ndvi")
+
+
+def stream_optical_features(
+    spark: SparkSession, folder: str, variables: Iterable[str] = OPTICAL_VARIABLES
+) -> DataFrame:
+    """The bands and indices of every site and date, kept current from a stream of optical pixels."""
+    tables, series = Tables(spark, folder), SiteSamples(spark, new_work_folder(spark, "optical"), variables)
     sites, scenes = distinct_sites(soil_moisture(tables.sensors)), clear_optical(acquired_in(tables.scenes))
     series.follow(tables.stream("optical_pixels"), sites, scenes, tables.grids).awaitTermination()
     return series.read()

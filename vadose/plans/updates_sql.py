@@ -1,5 +1,6 @@
 """The final tables of ``updates`` as DuckDB SQL that computes them in one go."""
 
+from vadose.plans import ground_sql, satellite_sql
 from vadose.plans.satellite_sql import RASTER_VIEWS
 from vadose.plans.shared_sql import GROUND_VIEWS, masked
 
@@ -55,3 +56,7 @@ FROM kinds GROUP BY continent, network, date
 """
 
 STREAM_NDVI_AT_SITES = f"WITH {RASTER_VIEWS} SELECT * FROM ndvi_samples"
+
+# These streams must end where the batch queries do.
+STREAM_DAILY_MEDIANS = ground_sql.DAILY_STATISTICS
+STREAM_OPTICAL_FEATURES = satellite_sql.OPTICAL_FEATURES_JOB

@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One network, scene or site can dominate a join; split it even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stored tables have few partitions per task, so they can be written without sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Readings compress to about two bytes a row, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -1,20 +1,16 @@
-"""Exports: wide tables with a column per date, long tables per key, and point layers.
+"""Exports for spreadsheets and GIS tools: wide tables with a column per date, and point layers.
 
-An *output* is named by its path below the root, without extension. Whatever its size, a wide table is one file, and a
-long table or a layer is one folder of parts. Every export returns the receipts of ``vadose.sinks.files.write_files``.
+Whatever its size, a wide table is one file and a layer is one folder of parts.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from vadose.functions.geometry import point
-from vadose.functions.names import output_path
-from vadose.operators.balancing import lookup_table, task_count
-from vadose.sinks.files import mark_existing, raise_on_failure, write_files, write_single_part
+from vadose.functions.geometry import point, point_wkt
+from vadose.operators.balancing import task_count
+from vadose.sinks.files import Receipts, write_files, write_folder
 from vadose.sinks.formats import file_format
+from vadose.sinks.tables import export_table
 from vadose.storage import qualify, require_absent
 
 # One task sorts and writes about this many cells of a wide table, which are 100 to 200 MB of text.
@@ -23,74 +19,42 @@ CELLS_PER_TASK = 10_000_000
 
 def export_wide_tables(
     rows: DataFrame, root: str, format_name: str = "csv", cells_per_task: int = CELLS_PER_TASK
-) -> DataFrame:
-    """Write table rows (see ``vadose.sinks.formats``) to their ``output``, in which ``position`` counts them from 0.
+) -> Receipts:
+    """Write table rows (see ``vadose.sinks.formats``) to their ``output``, a path below the root without extension.
 
-    An output that can't be written shows in the receipts and raises nothing.
+    ``position`` counts an output's rows from 0 to below its ``group_size``. An output that can't be written shows in
+    the receipts and raises nothing.
     """
     chosen, position = file_format(format_name), F.col("position")
     rows_per_part = F.ceil(cells_per_task / (len(rows.schema["attributes"].dataType) + F.size("labels")))
     part = F.floor(position / rows_per_part).alias("part")
+    is_last = (position == F.col("group_size") - 1).alias("is_last")
     # Rendering before the shuffle leaves the labels behind, except in the row that opens a part.
-    payload = rows.select("output", part, position, *chosen.render(rows, position % rows_per_part == 0))
+    payload = rows.select("output", part, position, is_last, *chosen.render(rows, position % rows_per_part == 0))
     # An explicit number of tasks: much of the cost lies in the number of files, which adaptive execution doesn't see.
     clustered = payload.repartition(task_count(rows.sparkSession), "output", "part")
     return write_files(clustered.sortWithinPartitions("output", "part", "position").drop("position"), root, chosen)
 
 
-def export_long_tables(
-    rows: DataFrame,
-    root: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    format_name: str = "csv",
-    *,
-    overwrite: bool | Column = False,
-) -> DataFrame:
-    """Write one output ``<root>/<key>/.../<key>`` per value of ``keys``, whose parts follow each other by ``order``.
-
-    An output that exists is replaced only if ``overwrite``, which may be a condition on the keys, holds. ``rows`` is
-    read three times, so store it first if it is costly.
-    """
-    chosen = file_format(format_name)
-    outputs = rows.select(*keys).distinct().withColumn("output", output_path(*keys))
-    pending = mark_existing(outputs, root, chosen, overwrite, as_folders=True).where(~F.col("exists"))
-    table = (
-        rows.join(lookup_table(pending), list(keys))
-        .select("output", F.struct(*order).alias("position"), F.struct(*rows.columns).alias("attributes"))
-        .repartitionByRange(task_count(rows.sparkSession), "output", "position")
-        .sortWithinPartitions("output", "position")
-    )
-    return _write_folders(table, root, format_name)
-
-
 def export_point_layer(
     rows: DataFrame,
     folder: str,
     name: str,
     format_name: str = "parquet",
-    position: tuple[str, str] | None = ("longitude", "latitude"),
+    position: tuple[str, str] = ("longitude", "latitude"),
     *,
     overwrite: bool = False,
-) -> DataFrame:
-    """Write all rows, with an EPSG:4326 point from the ``position`` columns, as the output ``<folder>/<name>``.
+) -> None:
+    """Write all rows, with an EPSG:4326 point from the ``position`` columns, as ``<folder>/<name>.<format>``.
 
     Nothing is shuffled: each partition becomes one part, and a layer without rows has one part without rows. It is
-    an error if the layer exists, unless ``overwrite`` is set. Without ``position`` the result is a plain table.
+    an error if the layer exists, unless ``overwrite`` is set.
     """
-    spark, chosen = rows.sparkSession, file_format(format_name)
+    spark, chosen, geometry = rows.sparkSession, file_format(format_name), point(*position)
+    if chosen.extension == "csv":
+        export_table(rows.withColumn("geometry", point_wkt(geometry)), folder, name, "csv", overwrite=overwrite)
+        return
+    target = f"{qualify(spark, folder)}/{name}.{chosen.extension}"
     if not overwrite:
-        require_absent(spark, f"{folder}/{name}.{chosen.extension}")
-    geometry = [point(*position).alias("geometry")] if position else []
-    table = rows.select(F.lit(name).alias("output"), F.struct(*rows.columns).alias("attributes"), *geometry)
-    receipts = _write_folders(table, folder, format_name)
-    if receipts.isEmpty():
-        blank = chosen.without_rows(to_arrow_schema(table.schema))
-        write_single_part(qualify(spark, folder), f"{name}.{chosen.extension}", blank)
-    return receipts
-
-
-def _write_folders(table: DataFrame, root: str, format_name: str) -> DataFrame:
-    chosen, part = file_format(format_name), F.spark_partition_id().cast("long").alias("part")
-    payload = table.select("output", part, *chosen.render(table, F.lit(True)))
-    return raise_on_failure(write_files(payload, root, chosen, as_folders=True))
+        require_absent(spark, target)
+    write_folder(rows.select(F.struct("*").alias("attributes"), geometry.alias("geometry")), target, chosen)

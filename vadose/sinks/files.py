@@ -1,12 +1,8 @@
-"""Write many named outputs, each with its own columns, in one Spark job.
+"""Write what Spark's writers can't: named files with columns of their own, GeoJSON, and GeoParquet's footer.
 
-Spark's writers choose the file names themselves, give all files of a write the same header, and can't add GeoParquet
-metadata. Here each output becomes ``<output>.<extension>``, which at any size is either one file or a folder of parts.
-
-Tasks write the parts of all outputs in parallel, into a hidden folder of the run. A second stage puts each output
-together there, a file by streaming its parts end to end, and only then renames it. An output that exists is therefore
-whole, whichever tasks were lost or ran twice. A folder can't be renamed over another, so the one that it replaces is
-first set aside under a hidden name; a run that is killed just then leaves no output, and the next run writes it.
+Tasks write parts into a hidden folder of the run, each attempt under a new name. The list of these parts is stored
+before anything is put together, so it no longer changes when an executor is lost. An output gets its name only once all
+its listed parts were found with their listed sizes. One that exists is therefore whole, whichever tasks ran twice.
 """
 
 import contextlib
@@ -15,6 +11,7 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
@@ -22,93 +19,155 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from vadose.operators.balancing import lookup_unless_empty
 from vadose.sinks.formats import FileFormat
+from vadose.sinks.staging import publish_folder, published, staging_folder
 from vadose.sources.folders import with_file_info
-from vadose.storage import list_names, materialize, open_filesystem, qualify
+from vadose.storage import list_names, materialize, open_filesystem, qualify, store_observing
 
 log = logging.getLogger(__name__)
 
-_RECEIPTS = pa.schema([("output", pa.string()), ("error", pa.string())])
-_STAGED = pa.schema([("output", pa.string()), ("part", pa.int64()), ("staged", pa.string())])
+# A part that is ``staged``, or the receipt of an output that is finished or has failed.
+_PARTS = pa.schema(
+    {"output": pa.string(), "part": pa.int64(), "staged": pa.string(), "size_bytes": pa.int64(), "error": pa.string()}
+)
+# The log names this many outputs of a run.
+_NAMED_OUTPUTS = 200
 
 
 class ExportError(OSError):
     """Some outputs could not be written. All others are complete."""
 
 
-def mark_existing(
-    outputs: DataFrame, root: str, file_format: FileFormat, overwrite: bool | Column = False, as_folders: bool = False
-) -> DataFrame:
-    """Add ``exists`` to rows with an ``output``: whether it is there and, as ``overwrite`` doesn't hold, is to stay.
+@dataclass(frozen=True)
+class Receipts:
+    """The stored ``rows`` of ``output`` and ``error``, and their totals as observed during the write."""
 
-    The answer is stored, so later writes don't change it.
-    """
+    rows: DataFrame
+    written: int
+    failed: int
+    first_failure: str | None
+
+    def checked(self) -> "Receipts":
+        """These receipts, or an ``ExportError`` that names a failed output."""
+        if self.failed:
+            raise ExportError(f"{self.failed} outputs could not be written, such as {self.first_failure}")
+        return self
+
+
+def existing_outputs(outputs: DataFrame, root: str, file_format: FileFormat) -> DataFrame | None:
+    """A lookup of each ``output`` whose file is there now, or None if there is none. Later writes don't change it."""
     root = qualify(outputs.sparkSession, root)
-    if overwrite is True or not list_names(root):
-        return outputs.withColumn("exists", F.lit(False))
-    found = with_file_info(outputs, root, F.concat("output", F.lit(f".{file_format.extension}")))
-    exists = F.col("is_folder") if as_folders else F.col("size_bytes").isNotNull()
-    return materialize(found.select(*outputs.columns, (exists & ~F.lit(overwrite)).alias("exists")))
+    if not list_names(root):
+        return None
+    found = with_file_info(outputs.select("output"), root, F.concat("output", F.lit(f".{file_format.extension}")))
+    return lookup_unless_empty(found.where(F.col("size_bytes").isNotNull()).select("output"))
+
+
+def unfinished(rows: DataFrame, finished: DataFrame | None) -> DataFrame:
+    """The rows whose ``output`` isn't among the finished ones."""
+    return rows if finished is None else rows.join(finished, "output", "left_anti")
+
+
+def with_exists(rows: DataFrame, finished: DataFrame | None) -> DataFrame:
+    """Add ``exists``: whether a row's ``output`` is among the finished ones."""
+    if finished is None:
+        return rows.withColumn("exists", F.lit(False))
+    return rows.join(finished.select("output", F.lit(True).alias("exists")), "output", "left").fillna({"exists": False})
 
 
 def log_outputs(outputs: DataFrame) -> None:
-    """Name each of the outputs from ``mark_existing`` as skipped or as written."""
+    """Name the first outputs ``with_exists`` as skipped or as written."""
     if log.isEnabledFor(logging.INFO):
-        for output, exists in outputs.select("output", "exists").orderBy("output").toLocalIterator():
+        named = outputs.select("output", "exists").orderBy("output").take(_NAMED_OUTPUTS + 1)
+        for output, exists in named[:_NAMED_OUTPUTS]:
             log.info("Skipped %s, which exists." if exists else "Wrote %s.", output)
+        if len(named) > _NAMED_OUTPUTS:
+            totals = outputs.agg(F.count_if(~F.col("exists")), F.count_if("exists")).first()
+            log.info("And so on: %d outputs were written, and %d skipped.", *totals)
 
 
-def write_files(payload: DataFrame, root: str, file_format: FileFormat, as_folders: bool = False) -> DataFrame:
-    """Write rendered rows, and return a receipt of ``output`` and ``error`` for each output.
+def write_files(payload: DataFrame, root: str, file_format: FileFormat) -> Receipts:
+    """Write rendered rows as the files ``<output>.<extension>``. One that fails stays as it was, and stops no other.
 
-    The rows of one ``output`` and ``part`` must stand together, in order, in one partition. An output that can't be
-    written stays as it was and doesn't stop the others.
+    The rows of one ``output`` and ``part`` must stand together, in order, in one partition, and ``is_last`` must mark
+    the end of an output. A file of one part is finished by the task that writes it. Only larger ones need another
+    stage, which streams their parts end to end.
     """
     root = qualify(payload.sparkSession, root)
-    assemble = _publish_folder if as_folders else partial(_publish_file, join=file_format.join)
-    with _staging_folder(root) as staging:
-        return materialize(
-            payload.mapInArrow(partial(_stage, staging, file_format.write), from_arrow_schema(_STAGED))
-            .repartition("output")
-            .sortWithinPartitions("output", "part")
-            .mapInArrow(partial(_publish, root, file_format.extension, assemble), from_arrow_schema(_RECEIPTS))
-        )
-
-
-def write_single_part(root: str, name: str, content: bytes) -> None:
-    """Make ``name``, below a qualified folder, a folder with one part of this content."""
-    filesystem, base = open_filesystem(root)
-    with _staging_folder(root) as staging:
-        part = f"{open_filesystem(staging)[1]}/part"
-        with filesystem.open_output_stream(part) as stream:
-            stream.write(content)
-        _publish_folder(filesystem, [part], f"{base}/{name}")
-
-
-def raise_on_failure(receipts: DataFrame) -> DataFrame:
-    """The receipts, or an ``ExportError`` that names a failed output."""
-    failed = receipts.where(F.col("error").isNotNull())
-    if example := failed.first():
-        raise ExportError(f"{failed.count()} outputs could not be written, such as {example.output}: {example.error}")
+    finish = partial(_finish_file, root, file_format.extension, file_format.join)
+    with staging_folder(root) as staging:
+        stage = partial(_stage, staging, file_format.write, finish)
+        receipts, has_parts = _stored(payload.mapInArrow(stage, from_arrow_schema(_PARTS)))
+        if has_parts:
+            finished = receipts.rows.where(F.col("staged").isNull())
+            receipts, _ = _stored(finished.union(_put_together(receipts.rows, finish)))
     return receipts
 
 
-@contextlib.contextmanager
-def _staging_folder(root: str) -> Iterator[str]:
-    """A new hidden folder for one write. It goes at the end, together with whatever lost tasks left in it."""
-    location = f"{root}/.staging-{uuid.uuid4().hex}"
-    filesystem, path = open_filesystem(location)
-    filesystem.create_dir(path)
+def write_folders(table: DataFrame, root: str, file_format: FileFormat) -> int:
+    """Write table rows as the folders ``output`` below a qualified root, a part for each partition, and count them.
+
+    Unless all of them could be put together, none is published.
+    """
+    part = F.spark_partition_id().cast("long").alias("part")
+    payload = table.select("output", part, *file_format.render(table, F.lit(True)))
+    with staging_folder(root) as staging:
+        stage = partial(_stage, staging, file_format.write, None)
+        parts = materialize(payload.mapInArrow(stage, from_arrow_schema(_PARTS)))
+        receipts, _ = _stored(_put_together(parts, partial(_gather, staging, file_format.extension)))
+        for (output,) in receipts.checked().rows.select("output").toLocalIterator():
+            publish_folder(table.sparkSession, f"{staging}/{output}", f"{root}/{output}")
+    return receipts.written
+
+
+def write_folder(table: DataFrame, target: str, file_format: FileFormat) -> None:
+    """Write table rows as one qualified folder. Without rows it gets one part that holds only the columns."""
+    root, name = posixpath.split(target)
+    if not write_folders(table.withColumn("output", F.lit(name)), root, file_format):
+        with published(table.sparkSession, target) as staged:
+            filesystem, folder = open_filesystem(staged)
+            filesystem.create_dir(folder)
+            with filesystem.open_output_stream(f"{folder}/{_part_name(0, file_format.extension)}") as stream:
+                stream.write(file_format.without_rows(to_arrow_schema(table.schema)))
+
+
+def _stored(parts: DataFrame) -> tuple[Receipts, bool]:
+    """Store a list of receipts and parts, and tell whether it has any parts."""
+    is_part, is_failure = F.col("staged").isNotNull(), F.col("error").isNotNull()
+    rows, totals = store_observing(
+        parts,
+        parts=F.count_if(is_part),
+        written=F.count_if(~is_part & ~is_failure),
+        failed=F.count_if(is_failure),
+        first_failure=F.min(F.concat("output", F.lit(": "), "error")),
+    )
+    has_parts = totals.pop("parts") > 0
+    return Receipts(rows, **totals), has_parts
+
+
+def _put_together(parts: DataFrame, finish: Callable[[str, list[dict]], None]) -> DataFrame:
+    """The receipts of calling ``finish`` with the staged parts of each output, in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+        outputs = itertools.groupby(records, itemgetter("output"))
+        yield pa.RecordBatch.from_pylist([_receipt(finish, output, list(own)) for output, own in outputs], _PARTS)
+
+    by_output = parts.where(F.col("staged").isNotNull()).repartition("output").sortWithinPartitions("output", "part")
+    return by_output.mapInArrow(run, from_arrow_schema(_PARTS))
+
+
+def _receipt(finish: Callable[[str, list[dict]], None], output: str, parts: list[dict]) -> dict:
     try:
-        yield location
-    finally:
-        # A task that is still being killed may get in the way, which mustn't fail a write that is complete.
-        with contextlib.suppress(OSError):
-            filesystem.delete_dir(path)
+        finish(output, parts)
+    except OSError as failure:
+        return {"output": output, "error": str(failure)}
+    return {"output": output}
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
@@ -121,63 +180,56 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (output[start].as_py(), part[start].as_py()), batch.slice(start, stop - start)
 
 
-def _stage(staging: str, write: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each part of one partition under a name of its own, and report where."""
+def _stage(
+    staging: str, write: Callable, finish: Callable | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write each part of one partition under a name of its own, and ``finish`` the outputs that have no other."""
     filesystem, folder = open_filesystem(staging)
-    records = []
+    records, has_ended = [], False
+
+    def watched(runs: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        nonlocal has_ended
+        for _, batch in runs:
+            has_ended = finish is not None and batch["is_last"][-1].as_py()
+            yield batch
+
     for (output, part), runs in itertools.groupby(_runs(batches), itemgetter(0)):
-        records.append({"output": output, "part": part, "staged": f"{folder}/{uuid.uuid4().hex}"})
-        with filesystem.open_output_stream(records[-1]["staged"]) as stream:
-            write(stream, map(itemgetter(1), runs))
-    yield pa.RecordBatch.from_pylist(records, _STAGED)
+        record = {"output": output, "part": part, "staged": f"{folder}/{uuid.uuid4().hex}"}
+        with filesystem.open_output_stream(record["staged"]) as stream:
+            write(stream, watched(runs))
+            record["size_bytes"] = stream.tell()
+        records.append(_receipt(finish, output, [record]) if part == 0 and has_ended else record)
+    yield pa.RecordBatch.from_pylist(records, _PARTS)
 
 
-def _publish(
-    root: str, extension: str, assemble: Callable, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Turn the staged parts of each output into the output."""
-    filesystem, base = open_filesystem(root)
-    receipts = []
-    records = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-    for output, parts in itertools.groupby(records, itemgetter("output")):
-        receipts.append({"output": output})
-        target = f"{base}/{output}.{extension}"
-        try:
-            filesystem.create_dir(posixpath.dirname(target))
-            assemble(filesystem, [part["staged"] for part in parts], target)
-        except OSError as failure:
-            receipts[-1]["error"] = str(failure)
-    yield pa.RecordBatch.from_pylist(receipts, _RECEIPTS)
-
-
-def _exists(filesystem: fs.FileSystem, path: str) -> bool:
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
-
-
-def _publish_file(filesystem: fs.FileSystem, parts: list[str], target: str, join: Callable) -> None:
-    whole = parts[0]
+def _verify(filesystem: fs.FileSystem, parts: list[dict], paths: list[str]) -> None:
+    for part, found in zip(parts, filesystem.get_file_info(paths)):
+        if found.size != part["size_bytes"]:
+            raise OSError(f"part {part['part']} should have {part['size_bytes']} bytes, but has {found.size or 'none'}")
+
+
+def _finish_file(root: str, extension: str, join: Callable, output: str, parts: list[dict]) -> None:
+    (filesystem, base), paths = open_filesystem(root), [part["staged"] for part in parts]
+    _verify(filesystem, parts, paths)
+    whole, target = paths[0], f"{base}/{output}.{extension}"
     if len(parts) > 1:
         whole = f"{whole}-{uuid.uuid4().hex}"
         with filesystem.open_output_stream(whole) as stream:
-            join(stream, map(filesystem.open_input_file, parts))
-    moved_by_earlier_attempt = not _exists(filesystem, whole) and _exists(filesystem, target)
-    if not moved_by_earlier_attempt:
-        filesystem.move(whole, target)
-
-
-def _publish_folder(filesystem: fs.FileSystem, parts: list[str], target: str) -> None:
-    whole, (folder, name) = f"{parts[0]}-gathered", posixpath.split(target)
-    for number, part in enumerate(parts):
-        if _exists(filesystem, part):
-            filesystem.create_dir(whole)
-            filesystem.move(part, f"{whole}/part-{number:05}{posixpath.splitext(name)[1]}")
-    if not _exists(filesystem, target):
-        filesystem.move(whole, target)
-    elif _exists(filesystem, whole):
-        replaced = f"{folder}/.{name}.replaced-{uuid.uuid4().hex}"
-        filesystem.move(target, replaced)
-        try:
-            filesystem.move(whole, target)
-        except BaseException:
-            filesystem.move(replaced, target)
-            raise
+            join(stream, map(filesystem.open_input_file, paths))
+    filesystem.create_dir(posixpath.dirname(target))
+    filesystem.move(whole, target)
+
+
+def _gather(staging: str, extension: str, output: str, parts: list[dict]) -> None:
+    filesystem, base = open_filesystem(staging)
+    places = [f"{base}/{output}/{_part_name(number, extension)}" for number in range(len(parts))]
+    filesystem.create_dir(f"{base}/{output}")
+    for part, place in zip(parts, places):
+        # Another attempt at this task may have moved it.
+        with contextlib.suppress(OSError):
+            filesystem.move(part["staged"], place)
+    _verify(filesystem, parts, places)
+
+
+def _part_name(number: int, extension: str) -> str:
+    return f"part-{number:05}.{extension}"

@@ -57,22 +57,28 @@ class FileFormat:
 
 
 def _attributes(rows: DataFrame) -> Iterator[tuple[T.StructField, Column]]:
-    """Each attribute for the text formats, in which NaN and infinity are written as missing."""
+    """Each attribute for JSON, in which NaN and infinity are written as missing."""
     for field in rows.schema["attributes"].dataType:
         value = F.col("attributes")[field.name]
         yield field, finite(value) if isinstance(field.dataType, T.DoubleType) else value
 
 
-def _csv_cell(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StringType):
-        return csv_quoted(value)
-    return csv_quoted(F.to_json(value)) if isinstance(kind, _NESTED) else value.cast("string")
+def as_csv_value(value: Column, kind: T.DataType) -> Column:
+    """A value that a CSV cell can hold: nested ones become JSON, and NaN and infinity missing."""
+    if isinstance(kind, _NESTED):
+        return F.to_json(value)
+    return finite(value) if isinstance(kind, T.DoubleType) else value
+
+
+def _csv_cell(field: T.StructField) -> Column:
+    value = as_csv_value(F.col("attributes")[field.name], field.dataType)
+    return csv_quoted(value) if isinstance(field.dataType, (T.StringType, *_NESTED)) else value.cast("string")
 
 
 def _render_csv(rows: DataFrame, opens_file: Column) -> list[Column]:
     names = rows.schema["attributes"].dataType.names
     labels = [F.lit([_csv_label(name) for name in names])]
-    cells = [F.array(*(_csv_cell(value, field.dataType) for field, value in _attributes(rows)))]
+    cells = [F.array(*map(_csv_cell, rows.schema["attributes"].dataType))]
     if "cells" in rows.columns:
         labels.append(F.col("labels").cast("array<string>"))
         cells.append(F.col("cells").cast("array<string>"))

@@ -1,43 +1,32 @@
-"""Parquet tables that take appends and upserts, and survive a stop at any point.
+"""Parquet tables that grow load by load, and survive a stop at any point.
 
-A load writes only its own rows, into a new folder, and then replaces a small JSON file that lists the current folders
-of every partition. Until then readers see the table as it was. A load has a name, so running it again changes nothing.
-Rows of one key from several loads are combined when they are read, and for good once small folders have piled up.
-Data files are never changed or removed. One job writes at a time.
+A load is the partition ``version=<n>/load=<name>``. Spark writes it in a hidden folder, which is then renamed, so a
+load that exists is complete and running it again changes nothing. Rows of one key from several loads are combined when
+they are read. Rewriting the table starts the next version; of earlier ones only the folder names are ever used again,
+so their files can be cleared. One job writes at a time.
 """
 
-import json
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
-from urllib.parse import quote
+from collections.abc import Callable
+from urllib.parse import quote, unquote
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from vadose.operators.balancing import lookup_table
-from vadose.storage import exists, list_names, open_filesystem, qualify, read_parquet, read_text, write_text
+from vadose.sinks.staging import published
+from vadose.storage import exists, list_names, qualify, read_parquet
 
-_PARTITION = "partition"
-# The newest folders of a partition become one when there are this many of comparable size.
-_PILE = 8
 
-# The bytes in each folder of a partition, oldest first.
-Folders = dict[str, int]
-
-
-def by_period(time: str, period: str = "week") -> Column:
-    """Partition by the ``week``, ``month`` or ``year`` of a time or date column."""
-    return F.trunc(F.col(time).cast("date"), period)
+def week_of(time: str) -> Column:
+    """The Monday of a time or date column, as the ``period`` of a table."""
+    return F.trunc(F.col(time).cast("date"), "week").cast("string")
 
 
 class StoredTable:
-    """A table under ``root``. ``partition`` must have few values, such as weeks, that are plain folder names.
+    """A table under ``root``. With a text ``period``, each load is split into folders that a reader can choose among.
 
-    For upserts, ``combine`` reduces rows with the same ``keys`` to those that are to count. It must give the same
-    when applied in steps, and each load must bring rows that are combined already.
+    For upserts, ``combine`` reduces the rows of a key to those that are to count. It must give the same when applied in
+    steps, and each load must bring rows that are combined already.
     """
 
     def __init__(
@@ -45,127 +34,73 @@ class StoredTable:
         spark: SparkSession,
         root: str,
         schema: StructType | str,
-        partition: Column | None = None,
-        keys: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        period: Column | None = None,
     ):
         self.spark = spark
         self.root = qualify(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = (F.lit("all") if partition is None else partition).alias(_PARTITION)
-        self._keys, self._combine = list(keys), combine
-
-    def latest_load(self) -> str | None:
-        """The name of the last committed load."""
-        return self._state()["load"]
+        self._combine, self._period = combine, period
 
-    def load_count(self) -> int:
-        """The number of committed loads."""
-        return self._state()["load_count"]
+    def loads(self) -> list[str]:
+        """The names of the loads since the table was last rewritten."""
+        folders = (name for version in self._versions()[-1:] for name in list_names(version))
+        return [unquote(name.removeprefix("load=")) for name in folders if name.startswith("load=")]
 
     def has(self, load: str) -> bool:
-        """Whether the load of that name is committed."""
-        return load == self.latest_load() or exists(self._record_of(load))
+        """Whether a load of that name was ever stored."""
+        return any(exists(_folder(version, load)) for version in reversed(self._versions()))
 
-    def is_empty(self) -> bool:
-        """Whether the table holds no rows."""
-        return not self._state()["partitions"]
+    def is_new(self) -> bool:
+        """Whether nothing was ever stored."""
+        return not self._versions()
 
     def read(self) -> DataFrame:
-        """The table as it is now. Only the keys that later loads have brought go through ``combine``."""
-        partitions = [list(folders) for folders in self._state()["partitions"].values()]
-        layered = [folders for folders in partitions if len(folders) > 1]
-        if not (layered and self._combine):
-            return self._scan(chain.from_iterable(partitions))
-        settled = self._scan(folders[0] for folders in partitions if len(folders) == 1)
-        oldest = self._scan(folders[0] for folders in layered)
-        newer = self._scan(chain.from_iterable(folders[1:] for folders in layered))
-        changed = lookup_table(newer.select(*self._keys).distinct())
-        combined = self._combine(newer.unionByName(oldest.join(changed, self._keys, "left_semi")))
-        return settled.unionByName(oldest.join(changed, self._keys, "left_anti")).unionByName(combined)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, not combined, of the partitions into which ``rows`` fall."""
-        partitions = self._state()["partitions"]
-        touched = {str(value) for (value,) in rows.select(self._partition).distinct().collect()}
-        return self._scan(chain.from_iterable(partitions[name] for name in touched & partitions.keys()))
-
-    def read_written_by(self, load: str) -> DataFrame:
-        """The rows that a committed load brought."""
-        state = self._state()
-        return self._scan(state["written"] if load == state["load"] else json.loads(read_text(self._record_of(load))))
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders that were merged, replaced or never committed, which can be cleared while no job runs."""
-        state = self._state()
-        needed = {*state["written"], *chain.from_iterable(state["partitions"].values())}
-        written = (self._partitions_in(f"data/{name}").values() for name in list_names(f"{self.root}/data"))
-        return [f"{self.root}/{folder}" for folder in chain.from_iterable(written) if folder not in needed]
-
-    def append(self, rows: DataFrame, load: str, *, replace: bool = False) -> None:
-        """Add rows, or ``replace`` all others by them, unless this load is committed already."""
-        if self.has(load):
-            return
-        state, written = self._state(), self._write(rows)
-        if state["load"] is not None:
-            write_text(self._record_of(state["load"]), json.dumps(state["written"]))
-        partitions = {} if replace else state["partitions"]
-        for name, folder in written.items():
-            partitions[name] = partitions.get(name, {}) | folder
-        folders, count = list(chain.from_iterable(written.values())), state["load_count"] + 1
-        self._commit({"load": load, "load_count": count, "written": folders, "partitions": partitions})
-        self._merge_folders(_piled_up)
+        """The table as it is now."""
+        rows = self.read_uncombined().drop("period")
+        return self._combine(rows).select(*rows.columns) if self._combine and len(self.loads()) > 1 else rows
+
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all loads with their ``period``, a filter on which prunes folders."""
+        return self._scan(self._versions()[-1:])
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load brought."""
+        folders = (_folder(version, load) for version in reversed(self._versions()))
+        return self._scan([next(filter(exists, folders))]).drop("period")
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add rows, unless this load is stored already."""
+        if self.is_new():
+            self.rewrite(rows, load)
+        elif not self.has(load):
+            with published(self.spark, _folder(self._versions()[-1], load)) as folder:
+                self._write(rows, folder)
+
+    def rewrite(self, rows: DataFrame, load: str) -> None:
+        """Replace all rows. Until that is complete, readers see the old ones."""
+        number = max((int(version.rpartition("=")[2]) for version in self._versions()), default=0) + 1
+        with published(self.spark, f"{self.root}/version={number:09}") as version:
+            self._write(rows, _folder(version, load))
 
     def compact(self) -> None:
-        """Rewrite each partition that has several folders as one, so that nothing is left to combine on reading."""
-        self._merge_folders(lambda folders: list(folders) if len(folders) > 1 else [])
-
-    def _merge_folders(self, choose: Callable[[Folders], list[str]]) -> None:
-        state = self._state()
-        chosen = set(chain.from_iterable(map(choose, state["partitions"].values())))
-        if chosen:
-            rows = self._scan(chosen)
-            merged = self._write(self._combine(rows) if self._combine else rows.hint("rebalance"))
-            for name, folders in state["partitions"].items():
-                kept = {folder: size for folder, size in folders.items() if folder not in chosen}
-                state["partitions"][name] = kept | merged.get(name, {})
-            self._commit(state)
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return read_parquet(self.spark, self.schema, (f"{self.root}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame) -> dict[str, Folders]:
-        """Write rows to a new place, and return the folder that each partition got."""
-        place, (filesystem, base) = f"data/{uuid.uuid4().hex}", open_filesystem(self.root)
-        rows.to(self.schema).select("*", self._partition).write.partitionBy(_PARTITION).parquet(f"{self.root}/{place}")
-        return {
-            name: {folder: sum(file.size for file in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}")))}
-            for name, folder in self._partitions_in(place).items()
-        }
-
-    def _partitions_in(self, place: str) -> dict[str, str]:
-        entries = (entry for entry in list_names(f"{self.root}/{place}") if entry.startswith(f"{_PARTITION}="))
-        return {entry.partition("=")[2]: f"{place}/{entry}" for entry in entries}
-
-    def _record_of(self, load: str) -> str:
-        """The file that proves an earlier load, so that no list of all loads is ever read."""
-        return f"{self.root}/commits/loads/{quote(load, safe='')}.json"
-
-    def _state(self) -> dict:
-        location = f"{self.root}/commits/current.json"
-        new = {"load": None, "load_count": 0, "written": [], "partitions": {}}
-        return json.loads(read_text(location)) if exists(location) else new
-
-    def _commit(self, state: dict) -> None:
-        write_text(f"{self.root}/commits/current.json", json.dumps(state))
-
-
-def _piled_up(folders: Folders) -> list[str]:
-    """The newest folders, if they are due for merging.
-
-    A folder that is larger than all later ones together is left alone. Merging thus at least doubles a folder, so a
-    row is rewritten only a logarithmic number of times, and a partition keeps a logarithmic number of folders.
-    """
-    sizes = list(folders.values())
-    first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
-    return list(folders)[first:] if len(sizes) - first >= _PILE else []
+        """Rewrite the table as one load, so that nothing is left to combine on reading."""
+        if len(self.loads()) > 1:
+            self.rewrite(self.read(), "compacted")
+
+    def _versions(self) -> list[str]:
+        return [f"{self.root}/{name}" for name in list_names(self.root) if name.startswith("version=")]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("period", StringType())])
+        return read_parquet(self.spark, schema, folders).select(*schema.names)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._period is None:
+            rows.to(self.schema).write.parquet(folder)
+        else:
+            rows.to(self.schema).withColumn("period", self._period).write.partitionBy("period").parquet(folder)
+
+
+def _folder(version: str, load: str) -> str:
+    return f"{version}/load={quote(load, safe='')}"

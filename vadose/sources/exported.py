@@ -1,7 +1,10 @@
 """Read exported tables and point layers back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vadose.sinks.formats import file_format
 from vadose.sources.folders import files_under, relative_path
@@ -27,10 +30,17 @@ def read_features(spark: SparkSession, folder: str, properties: str = "map<strin
     )
 
 
-def read_exports(spark: SparkSession, folder: str, format_name: str, schema: str) -> DataFrame:
-    """All exported tables under a folder that share one ``schema``, given as DDL."""
+def read_exports(
+    spark: SparkSession, folder: str, format_name: str, schema: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """All exported tables under a folder that share one ``schema``, given as DDL.
+
+    For a partitioned export, name its ``keys``. In CSV and Parquet they come from the folder names, so a filter on them
+    spares reading the other outputs.
+    """
     extension = file_format(format_name).extension
     if extension == "geojson":
         return read_features(spark, folder, f"struct<{schema}>").select("properties.*")
-    reader = files_under(spark, extension).schema(schema).format(extension)
-    return reader.load(require_folder(spark, folder), **(CSV_READ_OPTIONS if extension == "csv" else {}))
+    reader = files_under(spark, extension).option("recursiveFileLookup", not keys).schema(schema).format(extension)
+    rows = reader.load(require_folder(spark, folder), **(CSV_READ_OPTIONS if extension == "csv" else {}))
+    return rows.select(*StructType.fromDDL(schema).names).withColumns({key: F.ifnull(key, F.lit("")) for key in keys})

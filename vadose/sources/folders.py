@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from vadose.operators.balancing import task_count
 from vadose.storage import materialize, open_filesystem, path_part
 
+# The schema of Spark's ``binaryFile`` source.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 _BATCH_CHARACTERS = 8 << 20
 _INFO = pa.schema([("is_folder", pa.bool_()), ("size_bytes", pa.int64())])
 
@@ -54,13 +57,10 @@ def list_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
     return _files(reduce(DataFrame.union, levels)).where(F.col("path").endswith(ending))
 
 
-def list_files_in(spark: SparkSession, root: str, folders: Sequence[str | None]) -> DataFrame:
-    """Like ``list_files``, but only at the end of one chain of folder names, in which None stands for any."""
-    entries = _entries_of(_top(spark), root)
-    for name in folders:
-        is_wanted = F.col("is_folder") & (name is None or F.substring_index("path", "/", -1) == name)
-        entries = _entries_of(deal_out(entries.where(is_wanted)), root)
-    return _files(entries)
+def list_files_in(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """Like ``list_files``, but only what lies directly in some of the qualified folders below the root."""
+    paths = pa.table({"path": pa.array([folder.removeprefix(f"{root}/") for folder in folders], pa.string())})
+    return _files(_entries_of(deal_out(spark.createDataFrame(paths)), root))
 
 
 def with_file_info(rows: DataFrame, root: str, path: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.values import DECIMAL, finite, parse_decimal
+from vadose.operators.balancing import lookup_table
 from vadose.schemas import LAND_CLASSES, SOIL_PROPERTIES, UNKNOWN
 
 MEMBER = ("archive", "file_path")
@@ -103,8 +104,8 @@ def _numbered_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def attribute_lines(blocks: DataFrame) -> DataFrame:
-    """The ``attributes`` of each station ``folder``: the lines of its first attribute file that have a known key."""
+def station_attributes(blocks: DataFrame) -> DataFrame:
+    """A lookup of each station ``folder``'s ``attributes``: the lines with a known key of its first attribute file."""
 
     def parse(line: Column, index: Column) -> Column:
         key, _, top, bottom, value = (F.get(F.split(line, ";", 5), field) for field in range(5))
@@ -121,7 +122,7 @@ def attribute_lines(blocks: DataFrame) -> DataFrame:
         return (line["line_no"] > 1) & line["key"].isin(*SOIL_PROPERTIES, *LAND_CLASSES) & line["value"].isNotNull()
 
     known = F.filter(F.transform(F.split("text", "\n"), parse), is_known)
-    return (
+    return lookup_table(
         blocks.select(*MEMBER, _folder(), known.alias("lines"))
         .repartition("archive", "folder")
         .groupBy(*MEMBER, "folder")
@@ -143,7 +144,7 @@ def parse_headers(members: DataFrame) -> DataFrame:
     )
 
 
-def with_station_attributes(sensors: DataFrame, attribute_blocks: DataFrame) -> DataFrame:
+def with_station_attributes(sensors: DataFrame, attributes: DataFrame) -> DataFrame:
     """Add soil, climate and land cover: for each, the first line of the station's file that fits the sensor's depth."""
 
     def fits(line: Column) -> Column:
@@ -154,7 +155,7 @@ def with_station_attributes(sensors: DataFrame, attribute_blocks: DataFrame) ->
 
     return (
         sensors.withColumn("folder", _folder())
-        .join(attribute_lines(attribute_blocks), ["archive", "folder"], "left")
+        .join(attributes, ["archive", "folder"], "left")
         .withColumn("attributes", F.filter("attributes", fits))
         .select(
             *sensors.columns,

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vadose.jobs.ingest import ReadingStore
 from vadose.sources.archives import archives_under
-from vadose.sources.folders import relative_path
+from vadose.sources.folders import FILE_COLUMNS, relative_path
 from vadose.sources.tables import ANY_FILE_AGE
 from vadose.storage import require_folder
 from vadose.streaming.runner import start_stream
@@ -17,7 +17,7 @@ def arriving_archives(spark: SparkSession, data_root: str) -> DataFrame:
     root = require_folder(spark, data_root)
     files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
+        .schema(FILE_COLUMNS)
         .options(recursiveFileLookup=True, pathGlobFilter="*.zip", **ANY_FILE_AGE)
         .load(root)
     )

@@ -1,26 +1,32 @@
-"""Keep each site's NDVI series current as optical pixels arrive."""
+"""Keep each site's optical series current as pixels arrive."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vadose.operators.optical import ndvi_pixels
+from vadose.functions.spectral import OPTICAL_VARIABLES, optical_variable
+from vadose.functions.statistics import check_names
 from vadose.operators.sampling import CellPicker, covering_scenes
 from vadose.operators.scenes import acquisition_date
 from vadose.schemas import PIXEL, SITE
-from vadose.sinks.stored import StoredTable, by_period
+from vadose.sinks.stored import StoredTable
 from vadose.streaming.runner import start_stream
 
+_SAMPLE = [*SITE, "variable", "date"]
+
 
-class SiteNdvi:
-    """One NDVI per site and date, from the day's latest scene, in whatever order its pixels arrive."""
+class SiteSamples:
+    """One value per site, optical variable and date, from the day's latest scene, in whatever order pixels arrive."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, variables: Iterable[str] = OPTICAL_VARIABLES):
+        self.variables = list(check_names(variables, OPTICAL_VARIABLES, "optical variable"))
         schema = (
-            "continent string, network string, latitude double, longitude double, date date, ndvi double, "
-            "scene_id long, acquired_at timestamp_ntz"
+            "continent string, network string, latitude double, longitude double, variable string, date date, "
+            "value double, scene_id long, acquired_at timestamp_ntz"
         )
-        self.table = StoredTable(spark, root, schema, by_period("date", "year"), [*SITE, "date"], _latest)
+        self.table = StoredTable(spark, root, schema, _latest)
 
     def follow(
         self, pixels: DataFrame, sites: DataFrame, scenes: DataFrame, grids: DataFrame, interval: str | None = None
@@ -30,9 +36,12 @@ class SiteNdvi:
         cells = CellPicker(covering.select(*SITE, *PIXEL, "acquired_at", acquisition_date()))
 
         def upsert(batch: DataFrame, load: str) -> None:
-            self.table.append(_latest(cells.pick_distinct(batch)), load)
+            sampled = [*SITE, "date", "scene_id", "acquired_at"]
+            samples = cells.pick_distinct(batch).unpivot(sampled, self.variables, "variable", "value")
+            self.table.append(_latest(samples.where(F.col("value").isNotNull())), load)
 
-        return start_stream(ndvi_pixels(pixels), upsert, self.table.root, interval)
+        values = pixels.select(*PIXEL, *(optical_variable(name).alias(name) for name in self.variables))
+        return start_stream(values, upsert, self.table.root, interval)
 
     def read(self) -> DataFrame:
         """The stored series."""
@@ -40,5 +49,5 @@ class SiteNdvi:
 
 
 def _latest(samples: DataFrame) -> DataFrame:
-    latest = samples.groupBy(*SITE, "date").agg(F.max(F.struct("acquired_at", "scene_id", "ndvi")).alias("latest"))
-    return latest.select(*SITE, "date", "latest.*")
+    latest = samples.groupBy(*_SAMPLE).agg(F.max(F.struct("acquired_at", "scene_id", "value")).alias("latest"))
+    return latest.select(*_SAMPLE, "latest.*")

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vadose.functions.values import MOISTURE_RANGE, finite, is_measured, utc_time
-from vadose.jobs.refresh import RunningDailyStatistics
+from vadose.jobs.refresh import RunningDailyStatistics, RunningDailyValues
 from vadose.operators.balancing import large_table
 from vadose.operators.daily import reading_date
 from vadose.operators.sensors import soil_moisture
 from vadose.schemas import NETWORK, TABLES
-from vadose.sinks.stored import StoredTable, by_period
-from vadose.storage import qualify
+from vadose.sinks.stored import StoredTable, week_of
+from vadose.storage import materialize, qualify
 from vadose.streaming.runner import start_stream
 
 
 def follow_daily_statistics(
-    stream: DataFrame, daily: RunningDailyStatistics, interval: str | None = None
+    stream: DataFrame, daily: RunningDailyStatistics | RunningDailyValues, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the soil-moisture sensor-days that each batch touches."""
     readings = soil_moisture(stream).select("sensor_key", "ts", "value")
@@ -26,34 +26,34 @@ def follow_daily_statistics(
 
 
 class LatestReadings:
-    """The newest plausible reading of every soil-moisture sensor, with its position, for a live map."""
+    """The newest plausible reading of every soil-moisture sensor, with its position, for a live map.
 
-    _PLACE = ("network", "station", "latitude", "longitude")
+    Spark's state store holds one reading for each sensor, and every batch publishes all of them as the table's next
+    version. So a reader opens one small folder, however long the stream has run.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         schema = (
             "sensor_key long, network string, station string, latitude double, longitude double, "
-            "ts timestamp_ntz, value double, delivered_at timestamp_ntz"
+            "ts timestamp_ntz, value double"
         )
-        self.table = StoredTable(spark, root, schema, keys=["sensor_key"], combine=self._newest)
+        self.table = StoredTable(spark, root, schema)
 
     def follow(self, stream: DataFrame, sensors: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert from a stream of observations. A reading that arrives late never replaces a newer one."""
-        places = soil_moisture(sensors).select("sensor_key", *self._PLACE)
 
-        def upsert(batch: DataFrame, load: str) -> None:
-            self.table.append(self._newest(batch).join(places, "sensor_key"), load)
+        def publish(newest: DataFrame, load: str) -> None:
+            # The state is committed only by reading all of it, which a join alone needn't do.
+            readings = materialize(newest.select("sensor_key", "reading.*"))
+            self.table.rewrite(readings.join(soil_moisture(sensors), "sensor_key"), load)
 
-        readings = stream.select("sensor_key", "ts", "delivered_at", "value")
-        return start_stream(readings.where(F.col("value").between(*MOISTURE_RANGE)), upsert, self.table.root, interval)
+        plausible = stream.where(F.col("value").between(*MOISTURE_RANGE))
+        state = plausible.groupBy("sensor_key").agg(F.max(F.struct("ts", "delivered_at", "value")).alias("reading"))
+        return start_stream(state, publish, self.table.root, interval, "complete")
 
     def read(self) -> DataFrame:
         """One row per sensor that has reported."""
-        return self.table.read().drop("delivered_at")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        row = F.struct("ts", "delivered_at", "value", *(name for name in self._PLACE if name in rows.columns))
-        return rows.groupBy("sensor_key").agg(F.max(row).alias("row")).select("sensor_key", "row.*")
+        return self.table.read()
 
 
 class ReportingSessions:
@@ -61,7 +61,7 @@ class ReportingSessions:
 
     def __init__(self, spark: SparkSession, root: str, longest_pause: timedelta = timedelta(hours=36)):
         schema = "sensor_key long, session_start timestamp_ntz, session_end timestamp_ntz, reading_count long"
-        self.table = StoredTable(spark, root, schema, keys=["sensor_key"], combine=self._joined)
+        self.table = StoredTable(spark, root, schema, self._joined)
         self.longest_pause = longest_pause
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -110,10 +110,10 @@ class ScreenedReadings:
     def __init__(self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=7)):
         self.root = qualify(spark, root)
         self.allowed_delay = allowed_delay
-        self.accepted = StoredTable(spark, f"{self.root}/accepted", TABLES["observations"], by_period("ts"))
+        self.accepted = StoredTable(spark, f"{self.root}/accepted", TABLES["observations"], period=week_of("ts"))
         self.late = StoredTable(spark, f"{self.root}/late", TABLES["observations"])
         tally = "continent string, network string, date date, accepted_count long, repeat_count long, late_count long"
-        self._tallies = StoredTable(spark, f"{self.root}/counts", tally, keys=[*NETWORK, "date"], combine=self._summed)
+        self._tallies = StoredTable(spark, f"{self.root}/counts", tally, self._summed)
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Screen a stream of observations."""
@@ -123,19 +123,25 @@ class ScreenedReadings:
         """Accepted, repeated and late rows per network and day of the reading."""
         return self._tallies.read()
 
+    def compact(self) -> None:
+        """Rewrite each of the three tables as one load, while the stream is stopped."""
+        for table in (self.accepted, self.late, self._tallies):
+            table.compact()
+
     def _screen(self, batch: DataFrame, load: str) -> None:
         is_late = F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
         self.accepted.append(self._unseen(batch.where(~is_late)), load)
         self.late.append(batch.where(is_late), load)
-        self._tallies.append(self._tally(batch, is_late, self.accepted.read_written_by(load)), load)
+        self._tallies.append(self._tally(batch, is_late, self.accepted.read_load(load)), load)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """The first delivery of each reading that isn't stored yet."""
         readings = rows.withColumn("value", finite("value")).groupBy(*self._READING)
         distinct = readings.agg(F.min(F.struct(*self._DETAILS)).alias("first")).select(*self._READING, "first.*")
-        if self.accepted.is_empty():
+        if self.accepted.is_new():
             return distinct
-        stored = large_table(self.accepted.read_partitions_of(rows))
+        weeks = rows.agg(F.collect_set(week_of("ts"))).first()[0]
+        stored = large_table(self.accepted.read_uncombined().where(F.col("period").isin(weeks)))
         return distinct.join(stored, [distinct[name].eqNullSafe(stored[name]) for name in self._READING], "left_anti")
 
     def _summed(self, tallies: DataFrame) -> DataFrame:

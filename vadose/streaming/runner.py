@@ -1,8 +1,9 @@
 """Start a stream whose batches go into stored tables.
 
-Readings can come months late and none may be dropped, so no watermark could ever release streaming state. The state
-lives in the stored tables instead, to which a batch adds only its own rows. Spark replays a stopped batch under the
-same number, and a table ignores a load that it has committed, so every row counts exactly once.
+Where the keys are bounded, as sensors are, Spark's state store holds the result. Sensor-days and the like are not:
+readings can come months late and none may be dropped, so no watermark could ever release their state. For these a
+batch adds only its own rows to a stored table. Spark replays a stopped batch under the same number, and a table ignores
+a load that it has, so every row counts exactly once.
 """
 
 import json
@@ -15,18 +16,22 @@ from vadose.storage import read_text
 
 
 def start_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame, str], None], root: str, interval: str | None = None
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, str], None],
+    root: str,
+    interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Handle what has arrived and then stop, or with an ``interval`` such as "1 minute" keep looking for more.
 
-    Progress is kept under ``root``, beside the tables that it describes. Each batch comes with a load name made of
-    the stream's id and its number, so it can't be mistaken for a back-fill or for another stream's batch.
+    Progress and state are kept under ``root``, beside the tables that they describe. Each batch comes with a load name
+    made of the stream's id and its number, so it can't be mistaken for a back-fill or for another stream's batch.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(read_text(f"{root}/progress/metadata"))["id"]
-        handle_batch(batch, f"stream {stream_id} batch {number}")
+        handle_batch(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/progress")
-    return writer.trigger(**trigger).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
