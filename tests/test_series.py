@@ -48,7 +48,7 @@ def test_filling_by_days_agrees_with_numpy(spark, all_series):
 @given(some_series)
 def test_pivot_and_unpivot_round_trip(spark, all_series):
     rows = as_rows([*all_series, {0: 1.0}])
-    wide = series.pivot_dates(frame(spark, SERIES, rows), ["key"], "value")
+    wide = series.pivot_calendar(frame(spark, SERIES, rows), ["key"], "value")
     assert wide.columns[1:] == sorted(wide.columns[1:])
     assert tuples(series.unpivot_dates(wide, ["key"]).drop("label").dropna()) == tuples(
         [row for row in rows if None not in row]
@@ -70,6 +70,26 @@ def test_the_most_recent_sample_is_never_later_or_too_old(spark, all_series):
     assert_same_rows(joined, [(*row, *recent(*row)) for row in days])
 
 
+def test_a_given_axis_needs_no_job_and_has_every_day(spark, spark_jobs):
+    rows = frame(spark, SERIES, [(1, on(0), 0.25), (1, on(0), 0.5), (1, on(3), 1.0), (1, None, 2.0), (2, on(-1), 3.0)])
+    wide = series.pivot_dates(rows, ["key"], "value", series.DateAxis(on(0), on(2)))
+    assert wide.columns == ["key", *(str(on(offset)) for offset in range(3))] and not spark_jobs()
+    assert tuples(wide) == [(1, 0.5, None, None)]
+    with pytest.raises(ValueError, match="1 to 3653 days"):
+        series.DateAxis(on(0), on(series.MAX_DATE_COLUMNS))
+
+
+def test_of_a_long_span_the_latest_days_get_columns_and_the_others_stay_packed(spark):
+    rows = frame(spark, SERIES, [(1, day("1900-01-01"), 0.125), (1, on(0), 0.5), (2, on(-3652), 0.25)])
+    wide = series.pivot_calendar(rows, ["key"], "value")
+    assert wide.columns[:3] == ["key", "earlier", str(on(-3652))] and len(wide.columns) == 2 + series.MAX_DATE_COLUMNS
+    assert [{name: cell for name, cell in row.asDict(True).items() if cell} for row in sorted(wide.collect())] == [
+        {"key": 1, "earlier": [{"date": day("1900-01-01"), "value": 0.125}], str(on(0)): 0.5},
+        {"key": 2, str(on(-3652)): 0.25},
+    ]
+    assert series.pivot_calendar(rows.where("key > 2"), ["key"], "value").columns == ["key"]
+
+
 def test_unpivot_turns_unreadable_labels_and_cells_into_null(spark):
     wide = frame(spark, "key int, `2024-01-01` string, `2024-02-30` string, note string", [(1, "1d", " 0.5 ", "NaN")])
     assert tuples(series.unpivot_dates(wide, ["key"])) == [

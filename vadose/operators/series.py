@@ -4,13 +4,36 @@ A series has at most one entry per date, so its length is bounded by the calenda
 lie behind it. That is what makes it safe to hold one series in an array or a window.
 """
 
+import datetime
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.values import parse_decimal, parse_iso_date
+from vadose.storage import store_observing
+
+# Ten years. Planning time grows with the columns, and spreadsheets and GIS tools take few more.
+MAX_DATE_COLUMNS = 3653
+
+
+@dataclass(frozen=True)
+class DateAxis:
+    """The date columns of a wide table: every day from ``first`` to ``last``, at most ``MAX_DATE_COLUMNS``."""
+
+    first: datetime.date
+    last: datetime.date
+
+    def __post_init__(self):
+        if not 0 <= (self.last - self.first).days < MAX_DATE_COLUMNS:
+            raise ValueError(f"An axis has 1 to {MAX_DATE_COLUMNS} days, unlike {self.first} to {self.last}.")
+
+    @property
+    def labels(self) -> list[str]:
+        """Each day as ``yyyy-MM-dd``, ascending."""
+        return [str(self.first + datetime.timedelta(day)) for day in range((self.last - self.first).days + 1)]
 
 
 def packed_series(*values: str) -> Column:
@@ -48,9 +71,39 @@ def union_series(*tables: DataFrame) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
-def pivot_dates(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One ``yyyy-MM-dd`` column per date, ascending, from at most one row per key and date. Reads ``rows`` twice."""
-    return rows.withColumn("label", F.col("date").cast("string")).groupBy(*keys).pivot("label").agg(F.max(value))
+def pivot_dates(
+    rows: DataFrame, keys: Sequence[str], value: str, axis: DateAxis, others: str | None = None
+) -> DataFrame:
+    """A row per key and a column per day of the axis, null without a value. Of a repeated date the greatest counts.
+
+    The columns are known without looking at the rows, so this runs no job, and a stream's batches all get the same.
+    Values off the axis are left out, unless ``others`` names a column for them as a packed series.
+    """
+    date = F.col("date")
+    is_on_axis = date.between(axis.first, axis.last)
+    days = rows.where(date.isNotNull() if others else is_on_axis).groupBy(*keys, date).agg(F.max(value).alias(value))
+    series = days.groupBy(*keys).agg(packed_series(value).alias("_series"))
+    on_axis = F.filter("_series", lambda entry: entry["date"].between(axis.first, axis.last))
+    cells = padded_series(F.col("_on_axis"), F.sequence(F.lit(axis.first), F.lit(axis.last)), value)[value]
+    # Unpacked by a generator, the cells are computed once and not for every column.
+    packed = series.withColumn("_on_axis", on_axis).withColumn("_cells", F.explode_outer(F.array(cells)))
+    rest = [F.array_except("_series", "_on_axis").alias(others)] if others else []
+    return packed.select(*keys, *rest, *(F.expr(f"_cells[{n}] AS `{day}`") for n, day in enumerate(axis.labels)))
+
+
+def pivot_calendar(rows: DataFrame, keys: Sequence[str], value: str, most_days: int = MAX_DATE_COLUMNS) -> DataFrame:
+    """``pivot_dates`` from the first date of the rows to their last. Without rows there are only the keys.
+
+    Of a longer span than ``most_days``, the latest days get columns, and all before them stay in the packed series
+    ``earlier``. So one reading that is dated 1900 neither adds 45,000 columns nor is lost.
+    """
+    rows, span = store_observing(rows.select(*keys, "date", value), first=F.min("date"), last=F.max("date"))
+    if span["last"] is None:
+        return rows.select(*keys).limit(0)
+    if (span["last"] - span["first"]).days < most_days:
+        return pivot_dates(rows, keys, value, DateAxis(**span))
+    latest = DateAxis(span["last"] - datetime.timedelta(most_days - 1), span["last"])
+    return pivot_dates(rows, keys, value, latest, others="earlier")
 
 
 def unpivot_dates(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ from vadose.operators.quality import sensor_levels
 from vadose.operators.sensors import readings_of, soil_moisture
 from vadose.schemas import NETWORK
 from vadose.sources.tables import Tables
-from vadose.storage import materialize, new_work_folder
+from vadose.storage import new_work_folder
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +91,8 @@ def daily_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid daily means as one wide DataFrame: a row per sensor and a column per date."""
-    means = materialize(daily.valid_daily_means(_readings(spark, folder)))
-    return series.pivot_dates(means, ["sensor_key"], "sm_mean")
+    """The valid daily means as one wide DataFrame: a row per sensor, and a column for every day of their span."""
+    return series.pivot_calendar(daily.valid_daily_means(_readings(spark, folder)), ["sensor_key"], "sm_mean")
 
 
 def sensor_data_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,12 @@ FROM moisture_sensors JOIN (SELECT DISTINCT continent, network, date FROM sensor
 LEFT JOIN (SELECT sensor_key, date, sum(v) AS total FROM readings GROUP BY sensor_key, date) USING (sensor_key, date)
 """
 
-PIVOT_DATES = f"WITH {GROUND_VIEWS} PIVOT valid_days ON date USING max(sm_mean) GROUP BY sensor_key"
+PIVOT_DATES = f"""
+WITH {GROUND_VIEWS},
+axis AS (SELECT min(date) + unnest(range(max(date) - min(date) + 1))::INT AS date FROM valid_days),
+wide AS (PIVOT (FROM axis LEFT JOIN valid_days USING (date)) ON date USING max(sm_mean) GROUP BY sensor_key)
+SELECT * FROM wide WHERE sensor_key IS NOT NULL
+"""
 
 SENSOR_DATA_GAPS = f"""
 WITH {GROUND_VIEWS},
