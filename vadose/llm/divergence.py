@@ -52,20 +52,21 @@ def audit_sources(docs: DataFrame, rules: AuditRules = AuditRules()) -> DataFram
     texts = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in (*_GROUP, "text")))
     counted = _term_counts(texts, ["lang"]).groupBy("lang", "term")
     totals = counted.agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
-    kept = lookup_table(totals.where(F.col("documents") >= rules.min_documents).drop("documents"))
+    frequent = totals.where(F.col("documents") >= rules.min_documents).drop("documents")
+    kept = lookup_table(frequent.withColumn("term_id", F.monotonically_increasing_id()))
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
 
     # Most terms are rare. A second pass over the texts costs less than shuffling their counts for every source.
-    of_kept = _term_counts(texts, _GROUP).join(kept, ["lang", "term"], "left_semi")
-    counts = materialize(of_kept.groupBy(*_GROUP, "term").agg(F.sum("count").alias("count")))
-    every_group = counts.drop("term").union(texts.select(*_GROUP, F.lit(0)))
+    of_kept = _term_counts(texts, _GROUP).join(kept, ["lang", "term"])
+    counts = materialize(of_kept.groupBy("term_id", "source").agg(F.sum("count").alias("count"))).join(kept, "term_id")
+    every_group = counts.select(*_GROUP, "count").union(texts.select(*_GROUP, F.lit(0)))
     sizes = every_group.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
     described = sizes.join(lookup_table(languages), "lang", "left").fillna(0)
     groups = lookup_table(with_position(materialize(described), ["lang"], ["source"]))
 
     postings = counts.join(groups, _GROUP).withColumn("share", _share(F.col("count"), "total", rules))
     excess = F.col("share") - _share(F.col("lang_count"), "lang_total", rules)
-    excesses = postings.join(kept, ["lang", "term"]).select(*_GROUP, F.col("term").alias("item"), excess.alias("value"))
+    excesses = postings.select(*_GROUP, F.col("term").alias("item"), excess.alias("value"))
     terms = _ranked(excesses.where(F.col("value") > 0), "term").where(F.col("rank") <= rules.top_terms)
     return _ranked(_distances(postings, groups, rules), "pair").union(terms)
 
@@ -87,7 +88,8 @@ def _term_counts(texts: DataFrame, keys: list[str]) -> DataFrame:
         return *names, words.spellings.take(spelling[example]), np.bincount(row[occurrence]), np.bincount(row)
 
     schema = f"{' string, '.join(keys)} string, term string, count long, documents long"
-    return map_slices(texts.select(*keys, "text"), count, schema)
+    # Texts of the same keys share a slice once they are sorted, and so give far fewer rows.
+    return map_slices(texts.select(*keys, "text").sortWithinPartitions(*keys), count, schema)
 
 
 def _share(count: Column, total: str, rules: AuditRules) -> Column:
@@ -115,7 +117,7 @@ def _distances(postings: DataFrame, groups: DataFrame, rules: AuditRules) -> Dat
     group_blocks = F.ceil(F.col("group_size") / rules.block_groups)
     own_block, other_block = F.floor(F.col("position") / rules.block_groups), F.col("other_block")
     place = ("lang", "position", "group_size")
-    indexed = postings.select(*place, "term", "share", F.pmod(F.xxhash64("term"), term_blocks).alias("term_block"))
+    indexed = postings.select(*place, "term_id", "share", F.pmod(F.hash("term_id"), term_blocks).alias("term_block"))
     zeros = groups.select(
         *place,
         "source",
@@ -173,7 +175,7 @@ def _accumulate(
     entries: pa.Table, block_groups: int, lang: str, row_block: int, peer_block: int, term_block: int
 ) -> pa.Table:
     """A tile's part of the distance between each group of its one block and each later one of its other."""
-    term = entries["term"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    term = entries["term_id"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     rows, peers = (_Block.of(entries, term, block, block_groups) for block in (row_block, peer_block))
     zero_gaps = abs(rows.zeros[:, None] - peers.zeros)
     distances = rows.against(peers.zeros) + peers.against(rows.zeros).T
