@@ -32,8 +32,8 @@ def packed_ids(vocabulary: str, texts: list) -> list[bytes]:
 
 
 def bits_for_each(ids: np.ndarray) -> float:
-    code = compress_ids(ids, int(ids.max()) + 1)
-    assert np.array_equal(decompress_ids(code, len(ids), int(ids.max()) + 1), ids)
+    code = compress_ids(ids)
+    assert np.array_equal(decompress_ids(code, len(ids)), ids)
     return 8 * len(code) / len(ids)
 
 
@@ -53,9 +53,9 @@ def test_every_order_of_context_is_learned():
     assert bits_for_each(np.stack([first, second + 32, (first + second) % 32 + 64], 1).ravel()) < 4.9
 
 
-def test_ids_beyond_the_alphabet_are_refused():
+def test_ids_that_are_too_large_are_refused():
     with pytest.raises(ValueError, match="at most"):
-        compress_ids(np.array([1 << 20]), (1 << 20) + 1)
+        compress_ids(np.array([1 << 20]))
 
 
 def test_odd_documents_come_back_whole_and_in_order(spark, tmp_path, vocabulary, like_a_cluster):

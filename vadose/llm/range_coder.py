@@ -3,98 +3,103 @@
 The ids of a block are cut into lanes that are coded in lockstep, so a step is a few array operations over one id of
 every lane. The lanes share one model, which starts empty and learns after each step. All arithmetic is on integers, so
 every machine decodes what any other has encoded.
+
+The code is a deflated bitmap of the ids that occur, and then the 32-bit words of all lanes in the order in which the
+decoder asks for them. A *symbol* is the number of an id among those that occur.
 """
 
+import zlib
+
 import numpy as np
 
 from vadose.llm.batches import GOLDEN, mix
 
 ID_BITS = 20
-_LANE_IDS = 511
+# No power of two, for which the ids of one step would all compete for the same few lines of the cache.
+_LANE_IDS = 496
 # A probability has 30 bits: those of a weight in the mixture, times those of the order-0 distribution.
 _WEIGHT_BITS, _BASE_BITS = 8, 22
 _PRECISION = _WEIGHT_BITS + _BASE_BITS
 _WORD = np.dtype("<u4")
 _WORD_LIMIT = 1 << 32
 
-# What a context remembers is one integer. From its low end: two ids, the trust in the first, a check and the step.
-_TRUST_AT, _CHECK_AT, _STEP_AT = 2 * ID_BITS, 2 * ID_BITS + 3, 54
-_ID_MASK, _FULL_TRUST, _CHECK_MASK = (1 << ID_BITS) - 1, 7, (1 << _STEP_AT) - (1 << _CHECK_AT)
-_GUESSES = 4
-_STEPS_BETWEEN_ESTIMATES = 32
+# What a context remembers is one integer. From its low end: a symbol, the trust in it, and a check of the context.
+_SYMBOL_MASK, _FULL_TRUST, _CHECK_MASK = (1 << ID_BITS) - 1, 7, -1 << ID_BITS + 3
+# The trust of two contexts, and whether they agree.
+_STATES = 2 * (_FULL_TRUST + 1) ** 2
+_STEPS_BETWEEN_ESTIMATES = 64
 
 
 class _Mixture:
-    """Predicts the next id of every lane.
+    """Predicts the next symbol of every lane.
 
-    Order 2 and order 1 each guess two ids: the one that has mostly followed the lane's last two ids, or its last id,
-    and the latest other. Order 0 is a distribution over all ids. Each of the five is weighted by how often it was right
-    when the contexts had the same trust and agreement.
+    Order 2 and order 1 each guess the symbol that has mostly followed the lane's last two, or its last one. Order 0 is
+    a distribution over all symbols. Each of the three is weighted by how often it was the first to be right when the
+    contexts had the same trust and agreement.
     """
 
-    def __init__(self, alphabet: int, steps: int, lanes: int):
-        self._slot_bits = max((steps * lanes).bit_length() - 2, 12)
-        self._memory = np.zeros(2 << self._slot_bits, np.int64)
-        self._contexts = np.zeros((2, lanes), np.uint64)
-        self._unguessed = np.zeros(alphabet, np.int64)
-        self._right = np.ones((_GUESSES + 1, 2 * (_FULL_TRUST + 1) ** 2), np.int64)
+    def __init__(self, symbols: int, steps: int, lanes: int):
+        self._slot_count = 1 << max((steps * lanes).bit_length() - 2, 12)
+        # The hashed contexts of order 2, and then one place for each symbol.
+        self._memory = np.zeros(self._slot_count + symbols, np.int32)
+        self._hash_of = mix(np.arange(symbols, dtype=np.uint64) + GOLDEN).astype(np.int32)
+        self._last_hash, self._checks = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self._slots = np.repeat([[0], [self._slot_count]], lanes, axis=1)
+        self._right, self._unguessed = np.ones((3, _STATES), np.int64), np.zeros(symbols + 1, np.int64)
+        # Few symbols need few bits, which keeps the table from a probability back to its symbol small.
+        self._spare_bits = max(_BASE_BITS - symbols.bit_length() - 4, 0)
         self._step = 0
 
     def predict(self) -> None:
         if self._step % _STEPS_BETWEEN_ESTIMATES == 0 or self._step.bit_count() == 1:
             self._estimate()
-        hashes = mix(self._contexts + GOLDEN)
-        self._slots = (hashes >> 64 - self._slot_bits).view(np.int64)
-        self._slots[1] += 1 << self._slot_bits
-        self._checks = (hashes << 20).view(np.int64) & _CHECK_MASK
         entries = self._memory.take(self._slots)
-        entries *= entries & _CHECK_MASK == self._checks
-        self._guesses = np.concatenate([entries, entries >> ID_BITS], dtype=np.int32) & _ID_MASK
-        self._trust = entries >> _TRUST_AT & _FULL_TRUST
-        self._state = (self._trust[0] << 4) + (self._trust[1] << 1) + (self._guesses[0] == self._guesses[1])
+        entries[0] *= entries[0] & _CHECK_MASK == self._checks
+        self._guesses, self._trust = entries & _SYMBOL_MASK, entries >> ID_BITS & _FULL_TRUST
+        self._state = self._trust[0] << 4 | self._trust[1] << 1 | (self._guesses[0] == self._guesses[1])
         weights = self._weights.take(self._state, axis=1)
-        self._spikes, self._base_weight = weights[:_GUESSES] << _BASE_BITS, weights[_GUESSES]
+        self._spikes, self._base_weight = weights[:2] << _BASE_BITS, weights[2] << self._spare_bits
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of all lower ids, and that of the id itself."""
-        low = self._mass_below(ids)
-        return low.astype(np.uint64), (self._mass_below(ids + 1) - low).astype(np.uint64)
+    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of all lower symbols, and that of the symbol itself."""
+        low = self._mass_below(symbols)
+        return low.astype(np.uint64), (self._mass_below(symbols + 1) - low).astype(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold the targets: the lowest guess not passed, unless order 0 stops earlier."""
+        """The symbols whose intervals hold the targets: the lowest guess not passed, unless order 0 stops earlier."""
         is_passed = self._mass_below(self._guesses + 1) <= targets
-        in_base = (targets - (self._spikes * is_passed).sum(0, np.int32)) // self._base_weight
-        lowest_guess = (self._guesses | is_passed * np.int32(1 << ID_BITS)).min(0)
-        return np.minimum(self._below.searchsorted(in_base, "right").astype(np.int32) - 1, lowest_guess)
-
-    def learn(self, ids: np.ndarray) -> None:
-        is_wrong = self._guesses != ids
-        first_right = is_wrong[0] * (1 + is_wrong[1] * (1 + is_wrong[2] * (1 + is_wrong[3])))
-        np.add.at(self._right.reshape(-1), first_right * self._right.shape[1] + self._state, 1)
-        np.add.at(self._unguessed, ids, first_right // _GUESSES)
-
-        # A favourite gains trust when it is right, and loses some when it is wrong. Without any, it is replaced.
-        favourites, others, is_missed = self._guesses[:2], self._guesses[2:], is_wrong[:2]
-        swap = (favourites ^ ids) * (is_missed & (self._trust <= 1))
-        others = others + (ids - others) * is_missed ^ swap
-        trust = np.minimum(np.maximum(self._trust + 1 - 2 * is_missed, 1), _FULL_TRUST)
-        self._step += 1
-        entries = self._step << _STEP_AT | self._checks | trust << _TRUST_AT | others.astype(np.int64) << ID_BITS
-        # Where lanes meet in a slot the greatest entry stays, so the order of the updates doesn't matter.
-        np.maximum.at(self._memory, self._slots.reshape(-1), (entries | favourites ^ swap).reshape(-1))
-        self._contexts[0] = self._contexts[1] << ID_BITS
-        self._contexts[1] = ids
-        self._contexts[0] |= self._contexts[1]
-
-    def _mass_below(self, ids: np.ndarray) -> np.ndarray:
-        guessed = (self._spikes * (self._guesses < ids[..., None, :])).sum(-2, np.int32)
-        return self._base_weight * self._below.take(ids) + guessed
+        in_base = (targets - np.add(*(self._spikes * is_passed))) // self._base_weight
+        lowest_guess = np.minimum(*(self._guesses | is_passed * np.int32(1 << ID_BITS)))
+        return np.minimum(self._symbol_at.take(in_base, mode="clip"), lowest_guess)
+
+    def learn(self, symbols: np.ndarray) -> None:
+        is_wrong = (self._guesses != symbols).astype(np.int32)
+        is_unguessed = is_wrong[0] & is_wrong[1]
+        outcomes = (is_wrong[0] + is_unguessed) * _STATES + self._state
+        self._right += np.bincount(outcomes, minlength=self._right.size).reshape(self._right.shape)
+        np.add.at(self._unguessed, ((symbols + 1) * is_unguessed).astype(np.intp), 1)
+
+        # A guess gains trust when it is right, and loses some when it is wrong. Without any, it is replaced.
+        trust = np.minimum(self._trust + 1 - 2 * is_wrong, _FULL_TRUST)
+        entries = self._guesses ^ (self._guesses ^ symbols) * (trust < 1) | np.maximum(trust, 1) << ID_BITS
+        entries[0] |= self._checks
+        # Where lanes meet in a slot, the last of them wins.
+        self._memory.put(self._slots, entries)
+
+        hashes = self._hash_of.take(symbols)
+        pairs = 3 * self._last_hash ^ hashes
+        self._slots[0], self._slots[1] = pairs & self._slot_count - 1, symbols + self._slot_count
+        self._last_hash, self._checks, self._step = hashes, pairs & _CHECK_MASK, self._step + 1
+
+    def _mass_below(self, symbols: np.ndarray) -> np.ndarray:
+        second, first = (spike * (guess < symbols) for spike, guess in zip(self._spikes, self._guesses))
+        return self._base_weight * self._below.take(symbols) + first + second
 
     def _estimate(self) -> None:
         self._weights = _shares(self._right, _WEIGHT_BITS)
-        # An id that hasn't come yet counts for a sixteenth.
-        self._below = np.cumulative_sum(_shares(16 * self._unguessed + 1, _BASE_BITS), include_initial=True)
-        self._below = self._below.astype(np.int32)
+        base = _shares(2 * self._unguessed[1:] + 1, _BASE_BITS - self._spare_bits)
+        self._below = np.cumsum(np.append(0, base), dtype=np.int32)
+        self._symbol_at = np.repeat(np.arange(len(base), dtype=np.int32), base)
 
 
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
@@ -108,52 +113,77 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // lanes), lanes
 
 
-def compress_ids(ids: np.ndarray, alphabet: int) -> bytes:
-    """Encode one or more ids that are all below ``alphabet``."""
-    if not 0 <= ids.min() <= ids.max() < alphabet <= 1 << ID_BITS:
-        raise ValueError(f"Token ids must be from 0 to below the size of the alphabet, which is at most 2^{ID_BITS}.")
-    steps, lanes = _shape(len(ids))
-    by_step = np.pad(ids.astype(np.int32), (0, steps * lanes - len(ids))).reshape(lanes, steps).T.copy()
-    model = _Mixture(alphabet, steps, lanes)
+def compress_ids(ids: np.ndarray) -> bytes:
+    """Encode one or more ids."""
+    if not 0 <= ids.min() <= ids.max() < 1 << ID_BITS:
+        raise ValueError(f"Token ids must not be negative, and have at most {ID_BITS} bits.")
+    (steps, lanes), occurs = _shape(len(ids)), np.zeros(ids.max() + 1, bool)
+    occurs[ids] = True
+    # Naming the ids only pays where they repeat.
+    occurs |= 2 * occurs.sum() > len(ids)
+    symbol_of = np.cumsum(occurs, dtype=np.int32) - 1
+    model, output = _Mixture(int(occurs.sum()), steps, lanes), _Words(len(ids), lanes)
     low, width, carry = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, bool)
-    words, is_sent = np.empty((steps + 2, lanes), np.uint64), np.ones((steps + 2, lanes), bool)
-    for step in range(steps + 2):
-        if step < steps:
-            model.predict()
-            (below, size), unit = model.interval(by_step[step]), width >> _PRECISION
-            model.learn(by_step[step])
-            raised = low + unit * below
-            low, width, carry = raised, unit * size, carry | (raised < low)
-            is_sent[step] = width < _WORD_LIMIT
-        words[step] = low >> 32 | carry * np.uint64(_WORD_LIMIT)
-        shift = is_sent[step] * np.uint64(32)
-        low, width, carry = low << shift, width << shift, carry & ~is_sent[step]
-
-    by_lane = words.T[is_sent.T]
-    while len(carried := np.flatnonzero(by_lane >= _WORD_LIMIT)):
-        by_lane[carried] -= np.uint64(_WORD_LIMIT)
-        by_lane[carried - 1] += np.uint64(1)
-    # The decoder is two words ahead in every lane. In the order in which it asks for them, lanes need no lengths.
-    is_asked = np.roll(is_sent, 2, axis=0)
-    words.T[is_asked.T] = by_lane
-    return words[is_asked].astype(_WORD).tobytes()
-
-
-def decompress_ids(payload: bytes, count: int, alphabet: int) -> np.ndarray:
+    for of_step in np.pad(ids, (0, steps * lanes - len(ids)), "edge").reshape(lanes, steps).T:
+        symbols, unit = symbol_of.take(of_step), width >> _PRECISION
+        model.predict()
+        below, size = model.interval(symbols)
+        model.learn(symbols)
+        raised = low + unit * below
+        low, width, carry = raised, unit * size, carry | (raised < low)
+        narrow = np.flatnonzero(width < _WORD_LIMIT)
+        output.send(narrow, low, carry)
+        width[narrow] <<= 32
+    return zlib.compress(np.packbits(occurs)) + output.finish(low, carry)
+
+
+class _Words:
+    """The encoder's output. The decoder is two words ahead in every lane, so each lane has two places reserved."""
+
+    def __init__(self, count: int, lanes: int):
+        self._words, self._previous = np.zeros(count + 6 * lanes + _LANE_IDS, _WORD), [np.arange(lanes)] * 2
+        self._next, self._after_next, self._used = np.arange(lanes), np.arange(lanes, 2 * lanes), 2 * lanes
+        self._carried = []
+
+    def send(self, lanes: np.ndarray, low: np.ndarray, carry: np.ndarray) -> None:
+        """Take the upper word and the carry out of some lanes."""
+        places, reserved, sent = self._next[lanes], self._after_next[lanes], low[lanes]
+        self._words[places], low[lanes] = sent >> 32, sent << 32
+        self._carried.append(places[carry[lanes]])
+        carry[lanes] = False
+        self._next[lanes], self._after_next[lanes] = reserved, np.arange(self._used, self._used + len(lanes))
+        self._previous.append(reserved)
+        self._used += len(lanes)
+
+    def finish(self, low: np.ndarray, carry: np.ndarray) -> bytes:
+        """Fill the reserved places, and add each carry to the word before it in its lane."""
+        size = self._used
+        for _ in range(2):
+            self.send(np.arange(len(low)), low, carry)
+        previous, carried = np.concatenate(self._previous), np.concatenate(self._carried)
+        while len(carried):
+            carried = previous[carried]
+            self._words[carried] += 1
+            carried = carried[self._words[carried] == 0]
+        return self._words[:size].tobytes()
+
+
+def decompress_ids(code: bytes, count: int) -> np.ndarray:
     """The ``count`` ids that ``compress_ids`` encoded."""
-    steps, lanes = _shape(count)
-    model, words = _Mixture(alphabet, steps, lanes), np.frombuffer(payload, _WORD).astype(np.uint64)
-    point, width, used = words[:lanes] << 32 | words[lanes : 2 * lanes], np.full(lanes, 2**64 - 1, np.uint64), 2 * lanes
-    by_step = np.empty((steps, lanes), np.int32)
+    (steps, lanes), inflater = _shape(count), zlib.decompressobj()
+    id_of = np.flatnonzero(np.unpackbits(np.frombuffer(inflater.decompress(code), np.uint8))).astype(np.uint32)
+    model, words = _Mixture(len(id_of), steps, lanes), np.frombuffer(inflater.unused_data, _WORD)
+    point, used = words[:lanes].astype(np.uint64) << 32 | words[lanes : 2 * lanes], 2 * lanes
+    width, by_lane = np.full(lanes, 2**64 - 1, np.uint64), np.empty((lanes, steps), np.uint32)
     for step in range(steps):
         model.predict()
         unit = width >> _PRECISION
-        by_step[step] = ids = model.find((point // unit).astype(np.int32))
-        below, size = model.interval(ids)
-        model.learn(ids)
-        point, width = point - unit * below, unit * size
+        symbols = model.find((point // unit).astype(np.int32))
+        below, size = model.interval(symbols)
+        model.learn(symbols)
+        by_lane[:, step], point, width = id_of.take(symbols), point - unit * below, unit * size
         narrow = np.flatnonzero(width < _WORD_LIMIT)
         point[narrow] = point[narrow] << 32 | words[used : used + len(narrow)]
         width[narrow] <<= 32
         used += len(narrow)
-    return by_step.T.reshape(-1)[:count]
+    return by_lane.reshape(-1)[:count]

@@ -3,7 +3,7 @@
 A folder holds the files ``part-<number>.tok``, and ``index.parquet`` with a row for each of their blocks. A block has
 whole documents and a model of its own, so it can be read, checked and decoded alone. In little-endian order it is:
 
-- a header: ``VTK1``, the numbers of documents, of ids and of possible ids, the bytes of code, and the ids' CRC-32;
+- a header: ``VTK1``, the numbers of documents, of ids and of bytes of code, and the CRC-32 of the ids;
 - a table: for each document its id, whether that is null, and its number of ids;
 - the code, from ``vadose.llm.range_coder``;
 - the CRC-32 of all the above.
@@ -29,11 +29,11 @@ from vadose.operators.balancing import lookup_table
 from vadose.sources.folders import deal_out
 from vadose.storage import exists, materialize, open_filesystem, qualify, require_absent, staging_path
 
-# Coding a block of this many ids takes about 100 MB.
+# Coding a block of this many ids takes about 50 MB.
 BLOCK_IDS = 1 << 21
 INDEX = "index.parquet"
 
-_MAGIC, _HEADER = b"VTK1", "<4sIQIQI"
+_MAGIC, _HEADER = b"VTK1", "<4sIQQI"
 _TABLE = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _BLOCKS = pa.schema(
     dict.fromkeys(("part", "offset", "size", "start", "n_tokens", "n_documents", "first_id", "last_id"), pa.int64())
@@ -134,9 +134,8 @@ def _pack(documents: pa.RecordBatch) -> tuple[bytes, int]:
     ids, table = data.view(ID_TYPE), np.empty(len(documents), _TABLE)
     table["doc_id"], table["is_null"] = documents["doc_order"], documents["doc_id"].is_null()
     table["n_tokens"] = np.diff(offsets) // ID_TYPE.itemsize
-    alphabet = int(ids.max()) + 1
-    code = compress_ids(ids, alphabet)
-    header = struct.pack(_HEADER, _MAGIC, len(table), len(ids), alphabet, len(code), zlib.crc32(data))
+    code = compress_ids(ids)
+    header = struct.pack(_HEADER, _MAGIC, len(table), len(ids), len(code), zlib.crc32(data))
     return _with_checksum(header + table.tobytes() + code), len(ids)
 
 
@@ -145,8 +144,8 @@ def _unpack(block: bytes, place: str) -> tuple[np.ndarray, np.ndarray]:
     content = block[:-4]
     if not content.startswith(_MAGIC) or block != _with_checksum(content):
         raise DamagedBlockError(f"The block in {place} fails its checksum.")
-    _, documents, count, alphabet, code_bytes, checksum = struct.unpack_from(_HEADER, content)
-    ids = decompress_ids(content[-code_bytes:], count, alphabet).astype(ID_TYPE)
+    _, documents, count, code_bytes, checksum = struct.unpack_from(_HEADER, content)
+    ids = decompress_ids(content[-code_bytes:], count).astype(ID_TYPE, copy=False)
     if zlib.crc32(ids) != checksum:
         raise DamagedBlockError(f"The block in {place} decodes to other ids than were written.")
     return np.frombuffer(content, _TABLE, documents, struct.calcsize(_HEADER)), ids
