@@ -79,10 +79,13 @@ LEFT JOIN (SELECT sensor_key, date, sum(v) AS total FROM readings GROUP BY senso
 """
 
 PIVOT_DATES = f"""
-WITH {GROUND_VIEWS},
-axis AS (SELECT min(date) + unnest(range(max(date) - min(date) + 1))::INT AS date FROM valid_days),
-wide AS (PIVOT (FROM axis LEFT JOIN valid_days USING (date)) ON date USING max(sm_mean) GROUP BY sensor_key)
-SELECT * FROM wide WHERE sensor_key IS NOT NULL
+SELECT * FROM (
+    PIVOT (
+        WITH {GROUND_VIEWS},
+        axis AS (SELECT min(date) + unnest(range(max(date) - min(date) + 1))::INT AS date FROM valid_days)
+        FROM axis LEFT JOIN valid_days USING (date)
+    ) ON date USING max(sm_mean) GROUP BY sensor_key
+) WHERE sensor_key IS NOT NULL
 """
 
 SENSOR_DATA_GAPS = f"""
