@@ -63,6 +63,7 @@ _CHANGES = {
     ],
     "radar_pixels": [_MOVED, *(_sometimes(name, _PIXEL, 80, *_NOT_FINITE) for name in ("vv", "vh", "angle"))],
     "dem": [_MOVED, _sometimes("elevation", "grid_id, px, py", 150, *_NOT_FINITE)],
+    "daily_history": [_sometimes("sm_mean", "sensor_key, date", 300, *_NOT_FINITE, "0", "1")],
     "members": [
         _sometimes(
             "lines", "member_id", 25, "[]", "[NULL] || lines", "['lon 120.5', '# station 10.5 20.5']",

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_over
 
-GROUPS = ("catalog", "downloads", "exchange", "ground", "reports", "satellite", "updates")
+GROUPS = ("catalog", "downloads", "exchange", "ground", "monitoring", "reports", "satellite", "updates")
 
 
 def _cases():

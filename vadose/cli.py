@@ -14,14 +14,18 @@ from vadose.functions.backscatter import REFERENCE_ANGLE
 from vadose.functions.statistics import STATISTICS, TABLE_STATISTICS
 from vadose.jobs import features, layers
 from vadose.jobs.catalog import run_catalog
+from vadose.jobs.daily_tables import export_long_daily_tables
 from vadose.jobs.extraction import EVIDENCE, run_extraction
 from vadose.jobs.ingest import ReadingStore
 from vadose.jobs.input_tables import build_input_tables
+from vadose.jobs.monitoring import write_drought_classes, write_moisture_maps
+from vadose.jobs.onboarding import Holdings
 from vadose.jobs.rollup import run_site_rollup
 from vadose.jobs.site_means import SiteMeans, run_site_means
 from vadose.operators.catalog import CASCADE, METHODS
 from vadose.operators.scenes import STUDY_PERIOD, Period
-from vadose.plans import catalog, downloads, exchange, ground, reports, satellite, updates
+from vadose.operators.sensors import soil_moisture
+from vadose.plans import catalog, downloads, exchange, ground, monitoring, reports, satellite, updates
 from vadose.session import build_session
 from vadose.sinks.formats import FORMATS
 from vadose.sources.archives import archives_in_folder
@@ -36,7 +40,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of ``vadose.plans`` by name."""
     return {
         name: function
-        for module in (catalog, downloads, exchange, ground, reports, satellite, updates)
+        for module in (catalog, downloads, exchange, ground, monitoring, reports, satellite, updates)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -109,6 +113,35 @@ def _long_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     layers.write_long_csv(tables.sensors, tables.observations, options.output)
 
 
+def _long_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write long daily tables, partitioned by statistic, continent and network."""
+    readings, replaced = soil_moisture(Tables(spark, options.tables).observations), options.statistics
+    export_long_daily_tables(
+        readings, options.output, options.statistics, options.format, replaced if options.overwrite else ()
+    )
+
+
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take new downloads into one sensor register and one table of readings."""
+    holdings = Holdings(spark, options.output)
+    if options.start_from:
+        earlier = Tables(spark, options.start_from)
+        holdings.start_from(earlier.sensors, earlier.observations)
+    holdings.onboard(archives_in_folder(spark, options.data_root))
+
+
+def _drought(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Class every sensor-day against the same season of earlier years."""
+    tables = Tables(spark, options.tables)
+    write_drought_classes(tables.observations, tables.daily_history, options.output, options.window, options.overwrite)
+
+
+def _maps(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Interpolate the sites' surface moisture onto a global grid, day by day."""
+    tables, grid = Tables(spark, options.tables), (options.cell_size, options.reach)
+    write_moisture_maps(tables.sensors, tables.observations, options.output, *grid, options.overwrite)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = named_queries()[options.name](spark, options.tables)
@@ -152,10 +185,19 @@ def _parser() -> argparse.ArgumentParser:
     command("long-csv", _long_csv, tables=_TABLES, output="new folder for the CSV files")
     profile = command("profile", _profile, tables=_TABLES, output="folder for the layer")
     points = command("daily-points", _daily_points, tables=_TABLES, output="folder for the layer")
-
-    for layer in (profile, points):
+    long = command("long-tables", _long_tables, tables=_TABLES, output="root of the partitioned table")
+    long.add_argument("--statistics", nargs="+", default=TABLE_STATISTICS, choices=STATISTICS)
+    onboard = command("onboard", _onboard, data_root=_DATA_ROOT, output="folder of the register and the readings")
+    onboard.add_argument("--start-from", metavar="TABLES", help="first copy in these sensors and observations")
+    drought = command("drought", _drought, tables=_TABLES, output="folder for the classes and the report")
+    drought.add_argument("--window", type=int, default=15, help="days on either side that count as the same season")
+    maps = command("maps", _maps, tables=_TABLES, output="root of the maps")
+    maps.add_argument("--cell-size", type=float, default=0.25, help="in degrees")
+    maps.add_argument("--reach", type=float, default=50.0, help="in kilometres")
+
+    for layer in (profile, points, long):
         layer.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
-    for writing in (extract, roll_up, sample, means, locate, profile, points):
+    for writing in (extract, roll_up, sample, means, locate, profile, points, long, drought, maps):
         writing.add_argument("--overwrite", action="store_true", help="replace the outputs that exist")
 
     query = command("query", _query)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 MOISTURE_RANGE = (0.0, 1.0)
 # What providers write in place of a reading.
 FILL_VALUES = (-9999.0, -999.0)
+# Computed values that differ by less than this are equal but for rounding.
+TOLERANCE = 1e-9
 
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 SPACE = r"\p{IsWhite_Space}"

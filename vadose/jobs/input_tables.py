@@ -5,12 +5,12 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vadose.functions.values import chosen_by, utc_time
+from vadose.functions.values import utc_time
 from vadose.jobs.ingest import build_register
 from vadose.operators.balancing import spread
 from vadose.schemas import TABLES
 from vadose.sources.archives import archive_continent, network_folder, read_members
-from vadose.sources.sensor_files import MEMBER, SENSOR_FILE, VARIABLE_NAMES, parse_lines
+from vadose.sources.sensor_files import MEMBER, SENSOR_FILE, parse_lines, service_period, variable_name
 from vadose.sources.tables import Tables
 
 
@@ -20,9 +20,7 @@ def build_input_tables(archives: DataFrame, folder: str, delivered_at: datetime.
     Every usable sensor file is one sensor. Its key is a hash of its archive and path, so the readings need no join
     and a file keeps its key from one build to the next. Bad lines are left out; a ``ReadingStore`` lists them.
     """
-    sensors = build_register(archives, f"{folder}/register").withColumns(
-        {**_identity(), "timerange_from": _day_in_name(-2), "timerange_to": _day_in_name(-1)}
-    )
+    sensors = build_register(archives, f"{folder}/register").withColumns({**_identity(), **service_period()})
     if not sensors.groupBy("sensor_key").count().where(F.col("count") > 1).isEmpty():
         raise ValueError("Two sensor files hash to the same key; rename one of the archives.")
     sensors.to(TABLES["sensors"]).write.parquet(f"{folder}/sensors.parquet")
@@ -36,16 +34,9 @@ def build_input_tables(archives: DataFrame, folder: str, delivered_at: datetime.
 
 def _identity() -> dict[str, Column]:
     """The columns that a sensor and its readings share. An unknown variable keeps its code as its name."""
-    variable = chosen_by("variable_code", {code: F.lit(name) for code, name in VARIABLE_NAMES.items()})
     return {
         "sensor_key": F.xxhash64(*MEMBER),
         "continent": archive_continent(F.col("archive")),
         "network": network_folder(),
-        "variable": F.coalesce(variable, "variable_code", F.lit("")),
+        "variable": F.coalesce(variable_name(), "variable_code", F.lit("")),
     }
-
-
-def _day_in_name(field: int) -> Column:
-    """One of the ``yyyyMMdd`` fields that end a sensor file's name."""
-    text = F.substring_index(F.try_element_at(F.split("file_path", "_"), F.lit(field)), ".", 1)
-    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd")).cast("timestamp_ntz")

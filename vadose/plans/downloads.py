@@ -10,6 +10,7 @@ from vadose.jobs.catalog import report_unreadable
 from vadose.jobs.extraction import RUN_LOG, extract_daily_tables
 from vadose.jobs.ingest import ReadingStore, build_register
 from vadose.jobs.input_tables import build_input_tables
+from vadose.jobs.onboarding import Holdings
 from vadose.jobs.site_means import SiteMeans
 from vadose.operators import ledger
 from vadose.operators.quality import quality_report
@@ -91,6 +92,14 @@ def site_means_refresh_job(spark: SparkSession, folder: str, cutoff: str = "2025
     return reduce(DataFrame.union, reports)
 
 
+def download_onboarding_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the downloads into copies of the register and the readings, and summarise each sensor that they touch."""
+    tables, holdings = Tables(spark, folder), Holdings(spark, new_work_folder(spark, "holdings"))
+    holdings.start_from(tables.sensors, tables.observations)
+    holdings.onboard(_archives(spark, folder))
+    return holdings.summary()
+
+
 def pending_work(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:
     """The daily tables of the registered networks that no run has produced yet."""
     tables = Tables(spark, folder)

@@ -70,4 +70,5 @@ TABLES = {
     ),
     "radar_pixels": _table(scene_id=_LONG, px=_LONG, py=_LONG, vv=_DOUBLE, vh=_DOUBLE, angle=_DOUBLE),
     "dem": _table(grid_id=_LONG, px=_LONG, py=_LONG, elevation=_DOUBLE),
+    "daily_history": _table(sensor_key=_LONG, date=T.DateType(), sm_mean=_DOUBLE),
 }

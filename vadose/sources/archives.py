@@ -1,7 +1,7 @@
 """Zip archives of sensor files, from a folder tree or from a table of (path, content).
 
 Both give an *archives* DataFrame: ``archive`` (the path ``<root>/<continent>/.../<name>.zip``), ``continent``,
-``size_bytes``, and either ``location`` or ``content``. Python only unpacks; all text is parsed by Spark.
+``size_bytes``, ``modified_at``, and either ``location`` or ``content``. Python only unpacks; Spark parses all text.
 
 A damaged archive or member becomes a row with an ``error``. A failure of the storage itself is raised instead, so
 that Spark retries the task and good data isn't written off as damaged.
@@ -44,10 +44,9 @@ _BLOCKS = pa.schema(
 
 def archives_in_table(files: DataFrame) -> DataFrame:
     """The archives among rows of ``path`` and ``content``."""
-    path = F.col("path")
-    return files.where(path.endswith(".zip")).select(
-        path.alias("archive"), archive_continent(path), F.length("content").cast("long").alias("size_bytes"), "content"
-    )
+    path, size = F.col("path"), F.length("content").cast("long").alias("size_bytes")
+    archives = files.where(path.endswith(".zip"))
+    return archives.select(path.alias("archive"), archive_continent(path), size, "modified_at", "content")
 
 
 def archives_in_folder(spark: SparkSession, data_root: str) -> DataFrame:
@@ -57,10 +56,10 @@ def archives_in_folder(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def archives_under(files: DataFrame, root: str) -> DataFrame:
-    """Archives from rows of ``path`` and ``size_bytes`` under a qualified folder."""
+    """Archives from rows of ``path``, ``size_bytes`` and ``modified_at`` under a qualified folder."""
     path = F.concat(F.lit(f"{root.rpartition('/')[2]}/"), "path")
-    location = F.concat(F.lit(f"{root}/"), "path")
-    return files.select(path.alias("archive"), archive_continent(path), "size_bytes", location.alias("location"))
+    location = F.concat(F.lit(f"{root}/"), "path").alias("location")
+    return files.select(path.alias("archive"), archive_continent(path), "size_bytes", "modified_at", location)
 
 
 def archive_continent(path: Column) -> Column:

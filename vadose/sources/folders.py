@@ -19,7 +19,7 @@ from vadose.storage import materialize, open_filesystem, path_part
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 _BATCH_CHARACTERS = 8 << 20
-_INFO = pa.schema([("is_folder", pa.bool_()), ("size_bytes", pa.int64())])
+_INFO = pa.schema([("is_folder", pa.bool_()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
 
 
 def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
@@ -46,7 +46,7 @@ def deal_out(rows: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
-    """``path`` and ``size_bytes`` of the files at any depth below a qualified folder.
+    """``path``, ``size_bytes`` and ``modified_at`` of the files at any depth below a qualified folder.
 
     The folders of each level are dealt out anew, so a large branch is listed by many tasks. Spark's file sources would
     list on one machine, and pass over empty files, which have to be reported as failed downloads or exports.
@@ -64,7 +64,7 @@ def list_files_in(spark: SparkSession, root: str, folders: Sequence[str]) -> Dat
 
 
 def with_file_info(rows: DataFrame, root: str, path: Column) -> DataFrame:
-    """Add ``is_folder`` and ``size_bytes``, which only a file has, for a path below a qualified folder."""
+    """Add ``is_folder``, ``modified_at`` and, for a file, ``size_bytes`` of a path below a qualified folder."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(root)
@@ -78,7 +78,8 @@ def with_file_info(rows: DataFrame, root: str, path: Column) -> DataFrame:
 
 
 def _describe(entry: fs.FileInfo) -> dict:
-    return {"is_folder": entry.type == fs.FileType.Directory, "size_bytes": entry.size if entry.is_file else None}
+    size = entry.size if entry.is_file else None
+    return {"is_folder": entry.type == fs.FileType.Directory, "size_bytes": size, "modified_at": entry.mtime}
 
 
 def _top(spark: SparkSession) -> DataFrame:

@@ -8,7 +8,7 @@ file has a title line and then ``key;unit;depth_from;depth_to;value`` lines.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vadose.functions.values import DECIMAL, finite, parse_decimal
+from vadose.functions.values import DECIMAL, chosen_by, finite, parse_decimal
 from vadose.operators.balancing import lookup_table
 from vadose.schemas import LAND_CLASSES, SOIL_PROPERTIES, UNKNOWN
 
@@ -47,6 +47,21 @@ def _variable_code() -> Column:
     return F.try_element_at(F.split("file_path", "_"), F.lit(-6)).alias("variable_code")
 
 
+def variable_name() -> Column:
+    """What a row's ``variable_code`` stands for; null if it is unknown."""
+    return chosen_by("variable_code", {code: F.lit(name) for code, name in VARIABLE_NAMES.items()})
+
+
+def service_period() -> dict[str, Column]:
+    """``timerange_from`` and ``timerange_to``, from the two ``yyyyMMdd`` fields that end a sensor file's name."""
+
+    def day(field: int) -> Column:
+        text = F.substring_index(F.try_element_at(F.split("file_path", "_"), F.lit(field)), ".", 1)
+        return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd")).cast("timestamp_ntz")
+
+    return {"timerange_from": day(-2), "timerange_to": day(-1)}
+
+
 def _folder() -> Column:
     return F.regexp_replace("file_path", r"(?:^|/)[^/]*+\z", "").alias("folder")
 

@@ -45,6 +45,7 @@ class Tables:
     optical_pixels = _table("optical_pixels")
     radar_pixels = _table("radar_pixels")
     dem = _table("dem")
+    daily_history = _table("daily_history")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -21,7 +21,8 @@ def arriving_archives(spark: SparkSession, data_root: str) -> DataFrame:
         .options(recursiveFileLookup=True, pathGlobFilter="*.zip", **ANY_FILE_AGE)
         .load(root)
     )
-    return archives_under(files.select(relative_path(root).alias("path"), F.col("length").alias("size_bytes")), root)
+    listed = files.select(relative_path(root), "length", F.convert_timezone(None, F.lit("UTC"), "modificationTime"))
+    return archives_under(listed.toDF("path", "size_bytes", "modified_at"), root)
 
 
 def ingest_archives(archives: DataFrame, store: ReadingStore, interval: str | None = None) -> StreamingQuery:
