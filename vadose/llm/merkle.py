@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.values import as_column
-from vadose.llm.documents import with_results
+from vadose.llm.documents import once, with_results
 from vadose.operators.balancing import lookup_table
 from vadose.operators.ranking import with_position
 from vadose.storage import materialize
@@ -105,14 +105,17 @@ class _Forest:
     def proven(self, partitions: DataFrame) -> DataFrame:
         """Each leaf's ``row`` with the columns of its partition, whose ``proof`` is extended down to the leaf."""
 
-        def entry(member: Column) -> Column:
+        def entry(member: Column, levels: Column) -> Column:
             def step(nodes: Column, level: Column) -> Column:
                 return self._step(nodes, F.floor(member["place"] / self._power()[level]))
 
-            lower = F.transform(F.slice("levels", 1, "height"), step)
-            return F.struct(member["row"].alias("row"), lower.alias("lower"))
+            return F.struct(member["row"].alias("row"), F.transform(levels, step).alias("lower"))
 
-        entries = self._subtrees("row").select("tree", "partition", F.transform("members", entry).alias("entries"))
+        def of_all_members(levels: Column) -> Column:
+            return F.transform("members", lambda member: entry(member, levels))
+
+        all_entries = once(F.slice("levels", 1, "height"), of_all_members).alias("entries")
+        entries = self._subtrees("row").select("tree", "partition", all_entries)
         rows = entries.join(partitions, ["tree", "partition"]).select(*partitions.columns, F.inline_outer("entries"))
         return rows.withColumn("proof", F.concat("lower", "proof"))
 
@@ -121,8 +124,8 @@ class _Forest:
 
         def with_parents(levels: Column, _: Column) -> Column:
             nodes = F.element_at(levels, -1)
-            firsts = F.sequence(F.lit(1), F.size(nodes), F.lit(self._fanout))
-            return F.array_append(levels, F.transform(firsts, lambda at: _parent(F.slice(nodes, at, self._fanout))))
+            firsts = F.sequence(F.lit(0), F.size(nodes) - 1, F.lit(self._fanout))
+            return F.array_append(levels, F.transform(firsts, lambda first: self._parent(nodes, first)))
 
         members = F.collect_list(F.struct("place", "leaf", *carried))
         ordered = F.array_sort(members, lambda one, other: one["place"] - other["place"])
@@ -143,11 +146,12 @@ class _Forest:
         held = held.withColumns({"root": F.when(is_real, F.col("root")), "proof": F.array().cast(_PROOF)})
         for number, span in enumerate(self._powers[: roots.agg(F.max(rounds)).first()[0] or 0]):
             digit, swapped = F.expr(f"partition div {span} % {self._fanout}"), F.col("swapped")
+            parent = self._parent(swapped, F.lit(0))
             partners = Window.partitionBy("tree", partition - digit * span).orderBy(partition)
             everyone = partners.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             held = held.withColumn("swapped", F.collect_list("root").over(everyone)).withColumns(
                 {
-                    "root": F.when(number >= rounds, F.col("root")).when(F.size(swapped) > 0, _parent(swapped)),
+                    "root": F.when(number >= rounds, F.col("root")).when(F.size(swapped) > 0, parent),
                     "proof": F.slice(F.array_append("proof", self._step(swapped, digit)), 1, rounds),
                 }
             )
@@ -155,14 +159,15 @@ class _Forest:
 
     def _step(self, nodes: Column, place: Column) -> Column:
         """The siblings of the node at a place among the nodes of its level."""
-        before = (place % self._fanout).cast("int")
-        left = F.slice(nodes, place.cast("int") - before + 1, before)
-        right = F.slice(nodes, place.cast("int") + 2, self._fanout - 1 - before)
-        return F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right"))
+        place, distances = place.cast("int"), range(1, self._fanout)
+        before = place % self._fanout
+        left = (F.when(before >= apart, F.get(nodes, place - apart)) for apart in reversed(distances))
+        right = (F.when(before + apart < self._fanout, F.get(nodes, place + apart)) for apart in distances)
+        return F.struct(F.concat_ws("", *left).alias("left"), F.concat_ws("", *right).alias("right"))
+
+    def _parent(self, nodes: Column, first: Column) -> Column:
+        # Nodes are picked one by one, because within a lambda Spark's ``slice`` copies the whole array.
+        return F.sha2(F.concat_ws("", *(F.get(nodes, first + child) for child in range(self._fanout))), 256)
 
     def _power(self) -> Column:
         return F.expr(f"array({', '.join(f'{power}L' for power in self._powers)})")
-
-
-def _parent(children: Column) -> Column:
-    return F.sha2(F.array_join(children, ""), 256)
