@@ -10,7 +10,16 @@ import pytest
 from tests.llm.samples import ODD_ROWS, assert_columns_passed_through, documents, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows
 from vadose.llm.documents import read_table
-from vadose.llm.ngrams import END, START, Vocabulary, fit_kneser_ney, frequent_words, repeated_words, token_losses
+from vadose.llm.ngrams import (
+    END,
+    START,
+    Vocabulary,
+    fit_kneser_ney,
+    frequent_words,
+    repeated_words,
+    token_losses,
+    word_counts,
+)
 from vadose.llm.queries import cross_entropy_scores
 from vadose.llm.selection import cross_entropy_difference
 
@@ -55,7 +64,8 @@ def all_repeated_words(texts: list[str]) -> Vocabulary:
 
 
 def test_the_vocabulary_holds_the_frequent_words_and_others_count_as_their_shape(spark):
-    vocabulary = frequent_words(documents(spark, ["a a a b", " b\nc c d ", "a a a b d d e a a a a a", None]), 0.15)
+    counts = word_counts(documents(spark, ["a a a b", " b\nc c d ", "a a a b d d e a a a a a", None]))
+    vocabulary = frequent_words(counts, 0.15)
     assert vocabulary.words.to_pylist() == ["a", "b", "d"]
     tokens, counts = vocabulary.tokens(pa.array(["a cat dog Dog dog. dog!! 1984 elephant", ""]))
     assert counts.tolist() == [9, 1] and tokens[-2:].tolist() == [END, END]
@@ -65,7 +75,7 @@ def test_the_vocabulary_holds_the_frequent_words_and_others_count_as_their_shape
 @pytest.mark.parametrize(("order", "resident_share"), [(1, 1e-9), (3, 0.002)])
 def test_losses_of_seen_and_unseen_texts(spark, like_a_cluster, order, resident_share):
     texts = [prose(seed, 20 * seed) for seed in range(16)] + [prose(3, 60)]
-    vocabulary = frequent_words(documents(spark, texts), 0.001)
+    vocabulary = frequent_words(word_counts(documents(spark, texts)), 0.001)
     textbook = TextbookModel(texts, vocabulary, order)
     assert order == 1 or textbook.discounts[order] != [0, 0.5, 1.0, 1.5]
     for gram in textbook.ngrams(texts[1])[:3]:

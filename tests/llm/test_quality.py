@@ -1,5 +1,6 @@
 """The text statistics are exact, and the perplexity bands reject junk at both ends. The junk is made up."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -10,11 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, assert_columns_passed_through, documents, prose, rows_of, with_clashing_columns
+from tests.support import assert_same_rows
 from vadose.llm import text_statistics
+from vadose.llm.documents import key_columns, read_table
+from vadose.llm.ngrams import word_counts
 from vadose.llm.quality import QualityRules, rate_quality
 from vadose.llm.queries import perplexity_quality
+from vadose.llm.word_model import word_losses
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,7 +49,7 @@ def test_each_language_has_its_own_band_with_two_ends(spark, like_a_cluster):
     texts = [(n, prose(n, 200, name), name) for n, name in enumerate(["aa", "cc"] * 40)]
     texts += [(100, noise, "aa"), (101, table, "aa"), (102, noise, "rare"), (103, prose(1, 200), "rare")]
     texts += [(104, prose(2, 49), "aa"), (105, f"{prose(3, 40)} " * 2, "aa")]
-    docs, rules = documents(spark, texts), QualityRules(order=2, word_share=0.004, min_range=0.1)
+    docs, rules = documents(spark, texts), QualityRules(order=2, word_share=0.004, min_range=0.1, upper_fence=3)
     rows = rows_of(rate_quality(docs, rules, training=docs.where(docs.text != noise)))
     assert [row["doc_id"] for row in rows if not row["kept"]] == [100, 101, 102, 104, 105]
     assert [row["doc_id"] for row in rows if row["base_failed"]] == [104, 105]
@@ -94,3 +100,45 @@ def test_verdicts_agree_with_labels_that_the_model_never_sees(spark, tables_fold
     rated = [row for row in perplexity_quality(spark, tables_folder).collect() if row.doc_id in labels]
     assert np.mean([row.kept for row in rated if labels[row.doc_id] and not row.base_failed]) > 0.99
     assert np.mean([row.kept for row in rated if not labels[row.doc_id]]) < 0.1
+
+
+@pytest.mark.parametrize(("resident_share", "leave_own_out"), [(1e-9, True), (0.01, True), (0.01, False)])
+def test_word_losses_are_those_of_a_plain_loop_whichever_words_are_joined(spark, resident_share, leave_own_out):
+    rows = [(n, prose(n, 30 * n, name), name) for n, name in enumerate(["aa", "cc"] * 6)]
+
+    def loss(text: str, lang: str) -> float | None:
+        counts = Counter(word for _, other, name in rows if name == lang for word in other.split())
+        own = Counter(text.split() * leave_own_out)
+        total = counts.total() - own.total() + 0.5 * (1 + sum(count > 1 for count in counts.values()))
+        elsewhere = [(counts[word] > 1) * (counts[word] - own[word]) for word in text.split()]
+        return float(np.mean([math.log(total / (count + 0.5)) for count in elsewhere])) if text else None
+
+    docs = documents(spark, rows)
+    keyed = docs.withColumns({**key_columns(), "group": F.xxhash64("lang")})
+    losses = word_losses(keyed.union(keyed), word_counts(docs, "lang"), leave_own_out, resident_share)
+    assert_same_rows(losses.select("doc_order", "word_loss"), [(n, loss(text, lang)) for n, text, lang in rows])
+
+
+def test_texts_of_shuffled_or_invented_words_are_rejected_although_the_models_saw_them(spark, tables_folder):
+    # Among only a thousand documents, the model of the form would learn the shuffled ones by heart.
+    folder = f"{tables_folder}/../sf0.1"
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    docs, chance = read_table(spark, folder), random.Random(1)
+    originals = docs.join(good, "doc_id").where("n_chars > 1500").orderBy("doc_id").take(40)
+    counts = Counter(word for (text,) in docs.select("text").collect() for word in text.split())
+
+    def invented(word: str) -> str:
+        return word if counts[word] > 500 else re.sub("[a-z]", lambda _: chance.choice("abcdefghijklmnopqrstu"), word)
+
+    shuffled = [" ".join(chance.sample(words := row.text.split(), len(words))) for row in originals[:20]]
+    texts = shuffled + [" ".join(map(invented, row.text.split())) for row in originals[20:]]
+    junk = documents(spark, [(number - 40, text, originals[number].lang) for number, text in enumerate(texts)])
+    rejected = [not row["kept"] for row in rows_of(rate_quality(docs.unionByName(junk)).where("doc_id < 0"))]
+    assert sum(rejected[:20]) >= 14 and sum(rejected[20:]) >= 18
+
+
+def test_copies_count_once_however_many_other_rows_there_are(spark):
+    docs = documents(spark, [prose(n, 200) for n in range(40)] + [prose(0, 200), None])
+    padded = docs.unionByName(spark.range(100, 30_100).toDF("doc_id"), allowMissingColumns=True)
+    small, large = (rate_quality(rows).where("doc_id = 0").select("perplexity", "kept") for rows in (docs, padded))
+    assert_same_rows(small, large)

@@ -114,24 +114,28 @@ class NgramModel(NamedTuple):
     weights: DataFrame  # gram, weight, and the gram's share of all tokens
 
 
-def frequent_words(docs: DataFrame, min_share: float, within: str | None = None) -> Vocabulary:
-    """The words that occur more than once in a group and make up at least ``min_share`` of its words.
+def word_counts(docs: DataFrame, within: str | None = None) -> DataFrame:
+    """The stored ``count`` of each ``word`` that occurs more than once in a ``group``, and as the null word its total.
 
-    The column ``within`` tells the groups apart; by default there is one. Each gives at most 1 / ``min_share`` words.
+    A group is the hash of the column ``within``; by default there is one.
     """
 
     def count(batch: pa.RecordBatch) -> tuple:
         words, (groups, group) = Words.of(batch["text"]), factorize(batch["group"].to_numpy())
         pairs, pair = factorize(words.spelling * len(groups) + group[words.text])
         spelling, owner = np.divmod(pairs, len(groups))
-        # The null word carries the total of a group.
         spellings = pa.concat_arrays([words.spellings.take(spelling), pa.nulls(len(groups), words.spellings.type)])
         totals = np.bincount(group[words.text], minlength=len(groups))
         return np.append(groups[owner], groups), spellings, np.append(np.bincount(pair), totals)
 
     texts = docs.select(F.xxhash64(within or F.lit(0)).alias("group"), text_or_empty().alias("text"))
     partial, added = map_slices(texts, count, "group long, word string, count long"), F.sum("count").alias("count")
-    counts = materialize(partial.groupBy("group", "word").agg(added).where(F.col("count") > 1))
+    return materialize(partial.groupBy("group", "word").agg(added).where(F.col("count") > 1))
+
+
+def frequent_words(counts: DataFrame, min_share: float) -> Vocabulary:
+    """Those of the ``word_counts`` with at least ``min_share`` of a group, which has at most 1 / ``min_share`` such."""
+    added = F.sum("count").alias("count")
     limits = counts.where(F.isnull("word")).select("group", (min_share * F.col("count")).alias("least"))
     frequent = counts.dropna().join(sized_for_join(limits), "group").where(F.col("count") >= F.col("least"))
     leading = frequent.groupBy("word").agg(added).toArrow().sort_by([("count", "descending"), ("word", "ascending")])

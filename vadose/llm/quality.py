@@ -1,7 +1,9 @@
 """Reject documents whose perplexity is unusual for their language.
 
-One Kneser-Ney model is counted over the whole corpus. Scrambled text surprises it far more than prose does, and lists,
-tables and keyword spam far less, so each language gets both an upper and a lower limit.
+Two models are counted over all different texts. A Kneser-Ney trigram model judges a text's *form*: its tokens are the
+frequent words of each language, and the shapes of the others. Scrambled text surprises it far more than prose does, and
+lists, tables and keyword spam far less, so each language gets both an upper and a lower limit. Which word stands behind
+a shape is judged by a model of the whole vocabulary, for which invented words are too surprising.
 """
 
 from typing import NamedTuple
@@ -10,25 +12,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.llm.documents import KEY, key_columns, text_or_empty, with_results
-from vadose.llm.ngrams import fit_kneser_ney, frequent_words, token_losses
+from vadose.llm.ngrams import fit_kneser_ney, frequent_words, token_losses, word_counts
 from vadose.llm.text_statistics import with_text_statistics
-from vadose.operators.balancing import large_table, sized_for_join
+from vadose.llm.word_model import word_losses
+from vadose.operators.balancing import large_table, lookup_table, sized_for_join
 from vadose.storage import materialize
 
 # Quartiles come from counts of all texts by their loss, rounded to this many decimals.
 _LOSS_DECIMALS = 3
-# A text whose copies exceed this share of the documents would be learned by heart. There are under 10,000 such texts.
-_MUCH_COPIED_SHARE = 1e-4
+_LIMITS = ("low", "high", "word_high")
 
 
 class QualityRules(NamedTuple):
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 3
-    # Words with a smaller share of every language count as their shape, so the model judges the form, not the topic.
+    # Words with a smaller share of every language count as their shape in the model of the form.
     word_share: float = 4e-4
-    # A band reaches this many interquartile ranges beyond the quartiles of log-perplexity: Tukey's outer fences.
-    fence: float = 3.0
+    # A band reaches this many interquartile ranges below and above the quartiles of log-perplexity. Scrambling a text
+    # raises it much less than repetition lowers it.
+    lower_fence: float = 3.0
+    upper_fence: float = 2.0
     # The least such range, in nats, so that a language of mostly one text doesn't reject all its others.
     min_range: float = 0.2
     # A language with fewer different texts takes the band of the whole corpus.
@@ -36,69 +40,79 @@ class QualityRules(NamedTuple):
 
 
 def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training: DataFrame | None = None) -> DataFrame:
-    """Add the text statistics, ``base_failed``, ``perplexity``, ``min_perplexity``, ``max_perplexity`` and ``kept``.
+    """Add the text statistics, ``base_failed``, ``perplexity`` and ``word_perplexity`` with their limits, and ``kept``.
 
     ``base_failed`` marks texts that are too short or too repetitive, which null and empty ones are. They are never
-    kept, and have no say in the bands. Any other text is kept if its perplexity lies within the band of its ``lang``,
-    limits included. A null ``lang`` is a language of its own. Copies of a text have one say in the bands together.
+    kept, and have no say in the bands. Any other text is kept if both perplexities lie within the limits of its
+    ``lang``, these included. A null ``lang`` is a language of its own. Copies of a text count once, at any size.
 
-    The model is counted over ``training``, by default all the documents, with a much copied text taken once. For a
-    corpus of only a few pages, give other texts, or the model learns the junk by heart. Each ``lang`` brings its own
-    frequent words, however small its part of the corpus. Training texts without that column are one language.
+    The models are counted over ``training``, by default all the documents. For a corpus of only a few pages, give other
+    texts, or the model of the form learns the junk by heart. Each ``lang`` brings its own frequent words, however small
+    its part of the corpus. Training texts without that column are in the null language.
     """
-    training = _much_copied_once(docs if training is None else training)
-    model = fit_kneser_ney(training, frequent_words(training, rules.word_share, "language"), rules.order)
-    keys = {**key_columns(), "language": F.col("lang")}
-    statistics = with_text_statistics(docs.select(*(column.alias(name) for name, column in keys.items()), "text"))
+    texts = _each_text_once(docs if training is None else training)
+    counts = word_counts(texts, "language")
+    model = fit_kneser_ney(texts, frequent_words(counts, rules.word_share), rules.order)
+    keys, group = {**key_columns(), "language": F.col("lang")}, F.xxhash64("language").alias("group")
+    keyed = docs.select(*(column.alias(name) for name, column in keys.items()), text_or_empty().alias("text"))
+    of_words = word_losses(keyed.select(*KEY, group, "text"), counts, leave_own_out=training is None)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     measured = materialize(
-        statistics.drop("text")
+        with_text_statistics(keyed.select("*", group))
+        .drop("text")
         .distinct()
         .withColumn("base_failed", (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words))
+        .join(large_table(of_words), [*KEY, "group"])
         .join(large_table(token_losses(docs, model).drop("n_tokens")), list(KEY))
     )
     bands = materialize(_bands(measured.where(~F.col("base_failed")), rules))
-    overall = bands.where("is_overall").select("low", "high").first() or (None, None)
+    overall = bands.where("is_overall").select(*_LIMITS).first() or [None] * len(_LIMITS)
 
     def verdict(band: Column) -> dict[str, Column]:
-        low, high = (F.coalesce(band[name], F.lit(limit)) for name, limit in zip(("low", "high"), overall))
+        low, high, word_high = (F.coalesce(band[name], F.lit(limit)) for name, limit in zip(_LIMITS, overall))
+        has_odd_words = F.ifnull(F.col("word_loss") > word_high, F.lit(False))
         return {
             "perplexity": F.exp("loss"),
             "min_perplexity": F.exp(low),
             "max_perplexity": F.exp(high),
-            "kept": ~F.col("base_failed") & F.col("loss").between(low, high),
+            "word_perplexity": F.exp("word_loss"),
+            "max_word_perplexity": F.exp(word_high),
+            "kept": ~F.col("base_failed") & F.col("loss").between(low, high) & ~has_odd_words,
         }
 
     own_bands = bands.where(~F.col("is_overall") & (F.col("texts") >= rules.min_texts))
     rated = with_results(measured, own_bands, verdict, {"language": F.col("language")}, sized_for_join)
-    return with_results(docs, rated.drop("loss"), keys=keys)
+    return with_results(docs, rated.drop("loss", "word_loss", "group"), keys=keys)
 
 
-def _much_copied_once(docs: DataFrame) -> DataFrame:
-    """All texts, but a much copied one only once, whether its copies have different ids, the same id or none."""
-    language = F.xxhash64("lang" if "lang" in map(str.lower, docs.columns) else F.lit(None)).alias("language")
-    texts = docs.select(key_columns()["text_hash"].alias("text_hash"), text_or_empty().alias("text"), language)
-    limit = max(_MUCH_COPIED_SHARE * docs.count(), 1)
-    much_copied = F.broadcast(materialize(texts.groupBy("text_hash").count().where(F.col("count") > limit)))
-    copies = texts.join(much_copied, "text_hash", "left_semi").groupBy("text_hash", "text")
+def _each_text_once(docs: DataFrame) -> DataFrame:
+    """The different texts, whether copies have different ids, the same id or none. Only the copies are regrouped."""
+    language = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None).cast("string")
+    texts = docs.select(key_columns()["text_hash"], text_or_empty(), language).toDF("text_hash", "text", "language")
+    copied = lookup_table(texts.groupBy("text_hash").count().where(F.col("count") > 1).drop("count"))
+    copies = texts.join(copied, "text_hash", "left_semi").groupBy("text_hash", "text")
     single = materialize(copies.agg(F.min("language").alias("language")))
-    return texts.join(much_copied, "text_hash", "left_anti").unionByName(single)
+    return texts.join(copied, "text_hash", "left_anti").unionByName(single)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``low`` and ``high`` limit of the loss for each language, and in a row that ``is_overall``."""
+    """The ``_LIMITS`` of both losses for each language, and in a row that ``is_overall``."""
+    losses = measured.groupBy("language", "text_hash").agg(F.array(F.min("loss"), F.min("word_loss")).alias("losses"))
     bins = (
-        measured.groupBy("language", "text_hash")
-        .agg(F.round(F.min("loss"), _LOSS_DECIMALS).alias("bin"))
-        .groupingSets([["bin", "language"], ["bin"]], "bin", "language")
+        losses.select("language", F.posexplode("losses").alias("model", "loss"))
+        .withColumn("bin", F.round("loss", _LOSS_DECIMALS))
+        .groupingSets([["model", "bin", "language"], ["model", "bin"]], "model", "bin", "language")
         .agg((F.grouping("language") == 1).alias("is_overall"), F.count("*").alias("texts"))
     )
-    language = Window.partitionBy("is_overall", "language")
+    language = Window.partitionBy("is_overall", "language", "model")
     reached = F.sum("texts").over(language.orderBy("bin")) / F.sum("texts").over(language)
-    lower, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in (0.25, 0.75))
-    margin = rules.fence * F.greatest(upper - lower, F.lit(rules.min_range))
-    return (
-        bins.withColumn("reached", reached)
-        .groupBy("is_overall", "language")
-        .agg(F.sum("texts").alias("texts"), (lower - margin).alias("low"), (upper + margin).alias("high"))
-    )
+
+    def fences(model: int) -> tuple[Column, Column]:
+        own = F.when(F.col("model") == model, F.col("bin"))
+        lower, upper = (F.min(F.when(F.col("reached") >= share, own)) for share in (0.25, 0.75))
+        spread = F.greatest(upper - lower, F.lit(rules.min_range))
+        return lower - rules.lower_fence * spread, upper + rules.upper_fence * spread
+
+    limits = (limit.alias(name) for limit, name in zip([*fences(0), fences(1)[1]], _LIMITS))
+    texts = F.sum(F.when(F.col("model") == 0, F.col("texts"))).alias("texts")
+    return bins.withColumn("reached", reached).groupBy("is_overall", "language").agg(texts, *limits)

@@ -69,7 +69,7 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts of each text, whether it is kept, and its perplexity beside the band of its language."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    band = ("perplexity", "min_perplexity", "max_perplexity")
+    band = ("perplexity", "min_perplexity", "max_perplexity", "word_perplexity", "max_word_perplexity")
     return rate_quality(read_table(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", *band)
 
 
