@@ -91,3 +91,11 @@ def test_odd_rows_and_the_first_document_keeping_its_lines(spark):
     assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(row[:2] for row in expected)
     assert_columns_passed_through(rows)
     assert drop_template_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_text_of_a_family_of_near_copies_survives_once_or_is_left_to_a_later_step(spark):
+    shared, endings = "\n".join(prose(n, 80) for n in range(9)), [f"End{'x' * n}" for n in range(6)]
+    texts = [f"{shared}\n{ending}" for ending in endings]
+    rows = rows_of(drop_template_lines(documents(spark, texts)))
+    assert [(row["text"], row["removed_lines"]) for row in rows] == [(texts[0], 0), *((end, 9) for end in endings[1:])]
+    assert [row["text"] for row in rows_of(drop_template_lines(documents(spark, texts), spare_copies=True))] == texts

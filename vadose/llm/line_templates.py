@@ -52,6 +52,8 @@ class TemplateRules(NamedTuple):
     min_tokens: int = 3
     # Such a line must also be this many times as frequent as chance would make it, for each of its words.
     min_excess: float = 10.0
+    # Recurring lines of this many characters that are also most of their text are no boilerplate, but a near copy.
+    min_copy_characters: int = 300
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -72,32 +74,44 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     return with_group_values(templated, ["template"], KEY, texts, first, having=F.col("texts") >= rules.min_texts)
 
 
-def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False, spare_copies: bool = False
+) -> DataFrame:
     """Drop from ``text`` the lines with a recurring template; add ``removed_lines`` and their ``removed_templates``.
 
-    Lines end at a line feed, and those that stay keep their exact content and order. With ``keep_first``, the document
-    with the lowest id keeps its lines, so that the common text of many near copies isn't lost altogether. A null or
-    empty text stays as it is, and a text that loses all its lines becomes empty.
+    Lines end at a line feed, and those that stay keep their exact content and order. A near copy keeps the lines that
+    no lower id has, so a family's text survives once; with ``keep_first`` every document does. With ``spare_copies``,
+    near copies stay whole for a later step to choose among. A null or empty text stays as it is, and a text that loses
+    all its lines becomes empty.
     """
-    lines = recurring_lines(docs, rules)
-    if keep_first:
-        lines = lines.where(F.col("doc_order") > F.col("first"))
-    dropped = lines.groupBy(*KEY).agg(
-        F.collect_set("line_number").alias("numbers"), F.sort_array(F.collect_set("template")).alias("templates")
+
+    def dropped(condition: Column) -> Column:
+        numbers, templates = (F.collect_set(F.when(condition, F.col(name))) for name in ("line_number", "template"))
+        return F.struct(numbers.alias("numbers"), F.sort_array(templates).alias("templates"))
+
+    is_later = F.col("doc_order") > F.col("first")
+    choices = recurring_lines(docs, rules).groupBy(*KEY).agg(
+        dropped(is_later | (not keep_first)).alias("usual"), dropped(is_later & (not spare_copies)).alias("of_copy")
     )
 
     def rewrite(found: Column) -> dict[str, Column]:
+        def characters(lines: Column) -> Column:
+            return F.aggregate(found["usual"]["numbers"], F.lit(0), lambda total, at: total + F.length(lines[at]))
+
         def others(lines: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["numbers"])
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), chosen["numbers"])
             return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
+        most = F.greatest(F.length("text") / 2, F.lit(rules.min_copy_characters))
+        is_copy = found.isNotNull() & (once(F.split("text", "\n"), characters) >= most)
+        chosen = F.when(is_copy, found["of_copy"]).otherwise(found["usual"])
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), others)),
-            "removed_lines": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
-            "removed_templates": F.coalesce(found["templates"], F.array()),
+            "removed_lines": F.coalesce(F.array_size(chosen["numbers"]), F.lit(0)).cast("long"),
+            "removed_templates": F.coalesce(chosen["templates"], F.array()),
         }
 
-    return with_results(docs, materialize(dropped), rewrite)
+    return with_results(docs, materialize(choices), rewrite)
 
 
 def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -121,7 +135,7 @@ def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _without_chance_lines(shapes: DataFrame, docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Leave out the short lines that chance explains, were all lines of their size filled with words drawn from prose."""
+    """Leave out the short lines that chance explains, were all lines of their size filled with words from prose."""
 
     def spell(batch: pa.RecordBatch) -> tuple:
         words = _plain_words(batch["shape"])
