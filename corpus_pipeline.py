@@ -17,7 +17,7 @@ from vadose.llm.line_templates import drop_template_lines
 from vadose.llm.near_duplicates import drop_near_duplicates
 from vadose.llm.packing import pack_documents
 from vadose.llm.passages import remove_repeated_passages
-from vadose.llm.quality import rate_quality
+from vadose.llm.quality import QualityRules, rate_quality
 from vadose.llm.queries import PACKING_TOKENIZER
 from vadose.llm.tokenization import tokenizer_file
 from vadose.storage import new_work_folder
@@ -29,8 +29,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines with a recurring template. The first document keeps them, so a family of near copies leaves one."""
-    return _shortened(docs, partial(drop_template_lines, keep_first=True), "removed_lines")
+    """Drop lines with a recurring template from all but their first document. Near copies stay whole, to be found."""
+    return _shortened(docs, partial(drop_template_lines, keep_first=True, spare_copies=True), "removed_lines")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _shortened(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], removed: str) -> DataFrame:
-    """Apply an operator that cuts texts, drop the documents that lose all their words, and recount ``n_chars``."""
-    stays = (F.col(removed) == 0) | F.col("text").rlike(r"\S")
+def _shortened(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], removed: str, min_words: int = QualityRules().min_words
+) -> DataFrame:
+    """Apply an operator that cuts texts, drop those that it leaves under ``min_words``, and recount ``n_chars``."""
+    stays = (F.col(removed) == 0) | F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{min_words}}}")
     result = rewritten(docs, lambda texts: operator(texts).where(stays))
     return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result

@@ -60,3 +60,15 @@ def test_a_later_stage_keeps_null_texts_and_drops_only_what_it_has_emptied(spark
     docs = documents(spark, [None, "", prose(1, 80), prose(1, 80)])
     rows = rows_of(corpus_pipeline.substring_dedup(spark, docs, "unused"))
     assert [(row["text"], row["n_chars"]) for row in rows] == [(None, None), ("", 0), (prose(1, 80), len(prose(1, 80)))]
+
+
+def test_thirty_near_copies_leave_one_whole_document(spark):
+    lines = [prose(n, 60) for n in range(12)]
+    texts = ["\n".join([*lines[: n % 12], edited(lines[n % 12], n), *lines[n % 12 + 1 :]]) for n in range(30)]
+    docs = corpus_pipeline.line_dedup(spark, documents(spark, texts), "unused").checkpoint()
+    assert [row["text"] for row in rows_of(corpus_pipeline.near_dedup(spark, docs, "unused"))] == texts[:1]
+
+
+def test_a_document_that_is_cut_to_a_stub_goes(spark):
+    docs = documents(spark, [prose(1, 80), f"{prose(1, 80)} {prose(2, 20)}", f"{prose(1, 80)} {prose(3, 60)}", "short"])
+    assert [row["doc_id"] for row in rows_of(corpus_pipeline.substring_dedup(spark, docs, "unused"))] == [0, 2, 3]
