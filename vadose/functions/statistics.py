@@ -31,11 +31,22 @@ def check_statistics(names: Iterable[str]) -> tuple[str, ...]:
     return check_names(names, STATISTICS, "statistic")
 
 
-def statistic(name: str, value: Column | str, *, sample: bool = False) -> Column:
-    """The aggregate called ``name``. The deviation divides by n, or by n - 1 for a ``sample``."""
+def statistic(name: str, value: Column | str, *, sample: bool = False, is_bounded: bool = False) -> Column:
+    """The aggregate called ``name``. The deviation divides by n, or by n - 1 for a ``sample``.
+
+    Where a group's size ``is_bounded``, the median comes from a plain list, which is several times faster.
+    """
+    if is_bounded and name == "median":
+        return middle_of(F.sort_array(F.collect_list(value)))
     return F.stddev_samp(value) if sample and name == "std" else _AGGREGATES[name](value)
 
 
+def middle_of(ascending: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    lower, upper = (F.get(ascending, F.shiftright(F.size(ascending) - shift, 1)) for shift in (1, 0))
+    return lower / 2 + upper / 2
+
+
 def first_known(value: Column | str, order: Column | str) -> Column:
     """The non-null value that comes first by ``order``."""
     value = as_column(value)

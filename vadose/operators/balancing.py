@@ -66,7 +66,8 @@ def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Otherwise all rows stay, since shuffling them to drop some costs more than it saves. A later join must decide.
     """
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
+    keys, fits = store_and_measure(wanted)
+    return rows.join(F.broadcast(keys), wanted.columns, "left_semi") if fits else rows
 
 
 def large_table(rows: DataFrame) -> DataFrame:

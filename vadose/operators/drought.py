@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vadose.functions.statistics import middle_of
 from vadose.functions.values import MOISTURE_RANGE, TOLERANCE
 from vadose.operators.balancing import large_table
 from vadose.operators.series import packed_series, padded_series
@@ -42,8 +43,7 @@ def drought_classes(days: DataFrame, history: DataFrame, window_days: int = 15,
         baseline, count = day["baseline"], F.size(day["baseline"])
         below = F.size(F.filter(baseline, lambda value: day["sm_mean"] - value >= TOLERANCE))
         not_above = F.size(F.filter(baseline, lambda value: value - day["sm_mean"] < TOLERANCE))
-        lower, upper = (F.get(baseline, F.shiftright(count - shift, 1)) for shift in (1, 0))
-        results = {"baseline_days": count.cast("long"), "median": (lower + upper) / 2, "halves": below + not_above}
+        results = {"baseline_days": count.cast("long"), "median": middle_of(baseline), "halves": below + not_above}
         own = (day[name].alias(name) for name in ("date", "sm_mean"))
         return F.struct(*own, *(value.alias(name) for name, value in results.items()))
 

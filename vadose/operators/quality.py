@@ -32,7 +32,7 @@ FENCE_WIDTH = 1.5
 
 
 def _of_valid_means(*columns: str) -> list[Column]:
-    return [statistic(name.removeprefix("sm_"), "sm_mean").alias(name) for name in columns]
+    return [statistic(name.removeprefix("sm_"), "sm_mean", is_bounded=True).alias(name) for name in columns]
 
 
 def sensor_profiles(sensors: DataFrame, observations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vadose.functions.geometry import has_position
-from vadose.functions.statistics import TABLE_STATISTICS, check_statistics, first_known, statistic
+from vadose.functions.statistics import TABLE_STATISTICS, check_statistics, first_known, middle_of, statistic
 from vadose.functions.values import finite
 from vadose.operators.balancing import split_off
 from vadose.operators.daily import daily_statistics
@@ -48,7 +48,7 @@ def crowded_sites(sites: DataFrame, limit: int = MEDIAN_GROUP_LIMIT) -> DataFram
 
 def roll_ups(value: str, median: Column | None = None) -> list[Column]:
     """The aggregates ``sensor_count`` and ``ROLL_UPS`` of a column; the deviation is that of a sample."""
-    results = {name: statistic(name.removeprefix("agg_"), value, sample=True) for name in ROLL_UPS}
+    results = {name: statistic(name.removeprefix("agg_"), value, sample=True, is_bounded=True) for name in ROLL_UPS}
     if median is not None:
         results["agg_median"] = median
     return [F.count(value).alias("sensor_count"), *(result.alias(name) for name, result in results.items())]
@@ -63,13 +63,12 @@ def rolled_up_series(dates: Column, rows: Column) -> Column:
 
     def rolled_up(day: Column) -> Column:
         values, count = day["values"], F.size(day["values"])
-        lower, upper = (F.get(values, F.shiftright(count - shift, 1)) for shift in (1, 0))
 
         def finish(total: Column) -> Column:
             mean = F.try_divide(total, count)
             squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) * (value - mean))
             deviation = F.when(count > 1, F.sqrt(squares / (count - 1)))
-            results = (mean, F.get(values, 0), F.get(values, count - 1), lower / 2 + upper / 2, deviation)
+            results = (mean, F.get(values, 0), F.get(values, count - 1), middle_of(values), deviation)
             return F.struct(day["date"].alias("date"), *(value.alias(name) for value, name in zip(results, ROLL_UPS)))
 
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value, finish)

@@ -10,6 +10,8 @@ from vadose.storage import is_local
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Even without the web page, Spark describes the plan for it anew at every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # One network, scene or site can dominate a join; split it even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
