@@ -14,11 +14,15 @@ from tests.sample_archives import DOWNLOADS, sensor_path, sensor_text
 from tests.support import arrow_table, assert_same_rows, day, table, time, tuples, write_tree, zip_bytes
 from vadose.cli import main
 from vadose.jobs.catalog import EmptyCatalogError, build_catalog, run_catalog
+from vadose.jobs.daily_tables import read_long_daily_tables
 from vadose.jobs.extraction import read_run_log, run_extraction
 from vadose.jobs.features import export_samples, export_terrain, extract_features, read_samples, read_station_lists
 from vadose.jobs.layers import LONG_CSV_SCHEMA
 from vadose.jobs.rollup import roll_up_daily_tables, run_site_rollup
 from vadose.jobs.site_means import SiteMeans, run_site_means
+from vadose.plans import downloads, exchange
+from vadose.sources import wide_csv
+from vadose.sources.archives import archives_in_folder, inventory
 from vadose.sources.exported import read_exports
 from vadose.sources.folders import expand_rows
 from vadose.sources.tables import Tables
@@ -83,6 +87,26 @@ def test_an_output_that_cannot_be_written_fails_alone_and_is_made_up_for_from_th
     assert tuples(second.days.sensors.select("continent").distinct()) == [("africa",)]
 
 
+def test_sensors_are_numbered_across_stretches_and_archives(spark, tmp_path, like_a_cluster, monkeypatch):
+    def download(stations: range) -> bytes:
+        places = [(network, f"S{number}") for number in stations for network in ("NET", "OTHER")]
+        return zip_bytes({sensor_path(*place): sensor_text(*place, "2024/01/01 00:00 0.5") for place in places})
+
+    monkeypatch.setattr("vadose.jobs.extraction._STRETCH_MEMBERS", 3)
+    write_tree(tmp_path, {"asia/a.zip": download(range(8)), "asia/b.zip": download(range(8, 12))})
+    assert run_extraction(spark, str(tmp_path), statistics=["mean"]).totals == {"success": 2, "skipped": 0, "failed": 0}
+    with (tmp_path / "asia/extracted_data/mean/NET.csv").open() as file:
+        numbered = [(row["sensor_id"], row["station"]) for row in csv.DictReader(file)]
+    assert numbered == [(str(number), f"S{number}") for number in range(12)]
+    assert read_run_log(spark, str(tmp_path)).count() == 4
+
+
+def test_an_empty_folder_gives_empty_runs(spark, tmp_path):
+    for _ in range(2):
+        assert set(run_extraction(spark, str(tmp_path), finished_by="log").totals.values()) == {0}
+    assert run_site_rollup(spark, str(tmp_path)).manifest().isEmpty()
+
+
 @pytest.mark.parametrize("options", [{"format_name": "shp"}, {"statistics": ["mean", "mode"]}, {"statistics": []}])
 def test_extraction_rejects_unknown_names_before_writing(spark, root, options):
     with pytest.raises(ValueError, match="choose from"):
@@ -266,6 +290,29 @@ def test_tables_built_from_archives_feed_the_layers(spark, root, tmp_path):
     assert tuples(read_exports(spark, str(layers), "csv", LONG_CSV_SCHEMA).select("soil_moisture")) == means
 
 
+def test_long_tables_maps_and_drought_classes_from_the_command_line(spark, tables_folder, tmp_path):
+    export = ["long-tables", tables_folder, str(tmp_path / "long"), "--format", "CSV", "--statistics"]
+    assert main([*export, "mean", "max"]) == main([*export, "max", "sum", "--overwrite"]) == 0
+    counts = dict(tuples(read_long_daily_tables(spark, str(tmp_path / "long"), "csv").groupBy("statistic").count()))
+    assert counts["mean"] == counts["max"] == counts["sum"] and len(counts) == 3
+    assert main(["drought", tables_folder, str(tmp_path)]) == 0
+    assert main(["drought", tables_folder, str(tmp_path)]) == 1
+    assert main(["maps", tables_folder, str(tmp_path / "maps"), "--cell-size", "0.7"]) == 1
+
+
+def test_a_real_folder_tree_gives_what_the_tables_of_its_files_give(spark, awkward_folder, tmp_path, set_option):
+    for name in ("archives", "csv_files"):
+        files = pq.read_table(f"{awkward_folder}/{name}.parquet").to_pydict()
+        write_tree(tmp_path, dict(zip(files["path"], files["content"])))
+    root = str(tmp_path / "data")
+    set_option("spark.sql.files.maxPartitionBytes", "16k")
+    set_option("spark.sql.files.openCostInBytes", "0")
+    assert_same_rows(inventory(archives_in_folder(spark, root)), downloads.archive_inventory(spark, awkward_folder))
+    long = wide_csv.daily_values(wide_csv.records_in_folder(spark, root, wide_csv.DAILY_TABLES))
+    assert_same_rows(long, exchange.wide_csv_to_long(spark, awkward_folder))
+    assert_same_rows(run_site_rollup(spark, root).site_days, exchange.site_rollup_job(spark, awkward_folder))
+
+
 def test_catalog_from_archives(spark, tmp_path):
     members = {
         "NET_A/Hill/a.stm": "latitude: 13.5\nlongitude: 2.5",

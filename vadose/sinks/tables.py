@@ -51,6 +51,8 @@ def export_partitioned(
     rows for it. A large output is written by many tasks, whose parts follow each other by name. A root holds one table
     in one format, and a null key counts as an empty one. ``rows`` is read twice, so store it first if it is costly.
     """
+    if not keys:
+        raise ValueError("A partitioned export needs at least one key.")
     spark, chosen = rows.sparkSession, file_format(format_name)
     root, rows = qualify(spark, root), rows.fillna("", list(keys))
     is_new = not any(_partitions(root, keys))
@@ -63,12 +65,12 @@ def export_partitioned(
         table = ordered.select(partition_path(*keys).alias("output"), F.struct("*").alias("attributes"))
         write_folders(table, root, chosen)
         return
-    # Dynamic overwrite commits each partition by one rename, so even a stopped commit leaves only whole outputs.
     writer = _writer(ordered, chosen.extension).partitionBy(*keys)
     if is_new:
+        # Dynamic overwrite commits each partition by one rename, so even a stopped commit leaves only whole outputs.
         writer.option("partitionOverwriteMode", "dynamic").save(root, mode="overwrite")
         return
-    # It would delete an old output before the new one is in its place. Here the old one is kept, and can be put back.
+    # Spark would delete an old output before the new one is in its place. This keeps it, so it can be put back.
     with staging_folder(root) as staging:
         writer.save(f"{staging}/table")
         for partition in _partitions(f"{staging}/table", keys):
