@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, prose, rows_of, with_clashing_columns
 from tests.support import frame, tuples
-from vadose.llm.fingerprints import as_text, idf_lexicon, imatch_signatures, likeness
+from vadose.llm.fingerprints import SUBSET_SHARES, as_text, idf_lexicon, imatch_signatures, likeness
 
 
 def test_first_signatures_match_where_the_terms_of_the_band_do(spark, like_a_cluster):
@@ -61,3 +61,14 @@ def test_odd_rows(spark):
     assert {(row["term"], row["text_hash"]) for row in rows} == {("term", "text_hash")}
     nothing = documents(spark, [])
     assert imatch_signatures(nothing, idf_lexicon(nothing)).isEmpty()
+
+
+def test_every_signature_stands_for_the_terms_of_its_own_subset(spark):
+    docs = documents(spark, [f"{prose(seed % 4, 1500)} {prose(seed, 3 * seed)}" for seed in range(24)])
+    terms = docs.select("doc_id", F.transform(F.split("text", " "), lambda term: F.xxhash64(term)).alias("hashes"))
+    rows = rows_of(imatch_signatures(docs, idf_lexicon(docs, 0, 9)).join(terms, "doc_id"))
+    for number, share in enumerate(SUBSET_SHARES):
+        subsets = [{term for term in row["hashes"] if term >> number % 6 * 10 & 1023 < share * 1024} for row in rows]
+        signatures = [row["signatures"][number] for row in rows]
+        assert [signature is None for signature in signatures] == [not subset for subset in subsets]
+        assert list(map(signatures.index, signatures)) == list(map(subsets.index, subsets))

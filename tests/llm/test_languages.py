@@ -75,3 +75,39 @@ def test_held_out_accuracy(spark, tables_folder):
     held_out = language_mixtures(spark, tables_folder).where("held_out").collect()
     assert 0.2 < len(held_out) / len(truth) < 0.3
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.98
+
+
+def mixture_by_loops(text: str, model: languages.LanguageModel) -> dict[str, float]:
+    def log_likelihood(word: str) -> np.ndarray:
+        data = f" {word.lower()} ".encode()
+        ngrams = [data[at : at + length] for length in range(1, 5) for at in range(len(data) - length + 1)]
+        features = [int.from_bytes(b"\1" + ngram) * int(languages.GOLDEN) % 2**64 >> 47 for ngram in ngrams]
+        return model.log_likelihoods[:, features].sum(axis=1, dtype=float) / 4
+
+    def fitted(allowed: list[int]) -> tuple[np.ndarray, float]:
+        shares = np.isin(range(len(model.languages)), allowed) / len(allowed)
+        for _ in range(8):
+            shares = np.mean([shares * span / (shares @ span) for span in spans], axis=0)
+        return shares, sum(np.log(shares @ span) for span in spans)
+
+    words = text.split()
+    spans = [np.exp(sum(map(log_likelihood, words[at : at + 4]))) for at in range(0, len(words), 4)]
+    first, *others = np.argsort(-fitted(list(range(len(model.languages))))[0])
+    chosen = [first]
+    while others and fitted([*chosen, others[0]])[1] - fitted(chosen)[1] > 4 * np.log1p(len(words)):
+        chosen.append(others.pop(0))
+    return {model.languages[language]: fitted(chosen)[0][language] for language in chosen}
+
+
+def test_the_chosen_languages_and_their_shares_are_those_of_plain_loops(spark, model):
+    texts = [f"{prose(n, 40)} {prose(n, n % 7, 'bb')} {prose(n, n // 7, 'cc')}" for n in range(35)]
+    rows = rows_of(languages.identify_languages(documents(spark, texts), model))
+    assert {len(row["languages"]) for row in rows} == {1, 2, 3}
+    for row, text in zip(rows, texts):
+        found = {entry["lang"]: entry["share"] for entry in row["languages"]}
+        assert found == pytest.approx(mixture_by_loops(text, model), abs=1e-4)
+
+
+def test_more_labels_than_a_task_can_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 256"):
+        languages.fit_languages(documents(spark, [(n, "word", f"label{n}") for n in range(257)]))

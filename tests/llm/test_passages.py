@@ -1,5 +1,8 @@
 """Chunks follow the content, and repeated passages go while everything else stays."""
 
+import random
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -72,3 +75,16 @@ def test_odd_rows(spark):
     assert sorted(untouched, key=str) == sorted((row[:2] for row in [*ODD_ROWS[:-2], ODD_ROWS[-1], copies[0]]), key=str)
     assert_columns_passed_through(rows)
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_spans_are_those_of_a_dictionary_of_all_runs(spark):
+    chance, parts = random.Random(2), [prose(seed, 5 + 4 * seed, "bb") for seed in range(14)]
+    texts, seen, expected = [" ".join(chance.choices(parts, k=4)) for _ in range(30)], set(), []
+    for content in map(str.encode, texts):
+        cuts = list(accumulate(map(len, chunks_byte_by_byte(content.decode(), 16)), initial=0))
+        runs = [(a, next(b for b in cuts if b >= a + 128)) for a in cuts if a + 128 <= len(content)]
+        runs += [(start, len(content)) for start, _ in runs[-1:]]
+        expected.append({place for start, end in runs if content[start:end] in seen for place in range(start, end)})
+        seen |= {content[start:end] for start, end in runs}
+    spans = [row["removed_spans"] for row in rows_of(remove_repeated_passages(documents(spark, texts)))]
+    assert [{place for span in own for place in range(*span.values())} for own in spans] == expected != [set()] * 30

@@ -1,7 +1,7 @@
 """I-Match fingerprints, in DataFrame functions alone.
 
 A lexicon holds the terms that are neither common nor rare. A signature is the hash of a document's sorted, distinct
-terms from that lexicon, so word order, filler words and stray typos don't change it. Further signatures use random
+terms from that lexicon, so word order and terms outside the band don't change it. Further signatures use random
 subsets of the lexicon, and survive an edit that misses the subset. See Chowdhury et al. (2002), and Kołcz, Chowdhury
 and Alspector, "Improved Robustness of Signature-Based Near-Replica Detection via Lexicon Randomization" (2004).
 """
@@ -40,7 +40,8 @@ def idf_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 10.0) ->
     """The hash of every ``term`` whose ln(documents / documents with the term) lies within the band, stored.
 
     By default those are the terms in at most 22% of the documents and in at least 1 of 22,000. That lower limit keeps
-    the lexicon from growing with the corpus. Every row counts as a document, also a repeated or empty one.
+    the lexicon from growing with the corpus; in a smaller one, lower ``max_idf`` to leave out typos. Every row counts
+    as a document, also a repeated or empty one.
     """
     terms = docs.select(F.explode(_distinct_terms(text_or_empty())).alias("term")).where(F.col("term") != "")
     frequencies = terms.groupBy(F.xxhash64("term").alias("term")).count()

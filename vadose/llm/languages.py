@@ -35,7 +35,10 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams of every ``text`` under its ``lang``. Rows that lack either, or a letter, teach nothing."""
+    """Count the n-grams of every ``text`` under its ``lang``. Rows that lack either, or a letter, teach nothing.
+
+    Every task holds the whole model, so more than ``MAX_LANGUAGES`` labels are a ``ValueError``.
+    """
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
     partial = map_slices(texts, _count_features, "lang string, feature int, count double")
     counted = materialize(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")))

@@ -41,10 +41,12 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, reach: int = 16) ->
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, reach: int = 16) -> DataFrame:
     """Cut from ``text`` what a document with a lower id holds too, and add ``removed_spans`` and ``removed_bytes``.
 
-    Whatever is removed is an exact repeat of at least ``min_bytes``; with the defaults, a passage of fifty words is
-    all but certain to be found. Cuts fall between words, or between characters where there is no space nearby. Texts
-    that are null, empty or shorter than ``min_bytes`` stay as they are. Rows that share an id, or that have none, take
-    nothing from each other, and repeats within one document stay.
+    What is removed repeats at least ``min_bytes``, unless two of the n digests collide, as about n² / 2⁶⁵ pairs do: one
+    chunk in seven million at 100 TB. With the defaults, a passage of fifty words is all but certain to be found.
+
+    Cuts fall between words, or between characters where there is no space nearby. Texts that are null, empty or shorter
+    than ``min_bytes`` stay as they are. Rows that share an id, or that have none, take nothing from each other, and
+    repeats within one document stay.
     """
 
     def rewrite(found: Column) -> dict[str, Column]:
