@@ -33,6 +33,8 @@ from vadose.storage import exists, materialize, open_filesystem, qualify, requir
 BLOCK_IDS = 1 << 21
 INDEX = "index.parquet"
 
+# Texts are encoded so many bytes at a time. The more, the less often the same words have to be looked up.
+_TEXT_BYTES = 4 << 20
 _MAGIC, _HEADER = b"VTK1", "<4sIQQI"
 _TABLE = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _BLOCKS = pa.schema(
@@ -107,7 +109,7 @@ def _write_file(
     filesystem.create_dir(base)
     staged, index, start = staging_path(target), [], 0
     with filesystem.open_output_stream(staged) as stream:
-        for documents in slices(map(encode, slices(batches)), block_ids * ID_TYPE.itemsize, row_bytes=0):
+        for documents in slices(map(encode, slices(batches, _TEXT_BYTES)), block_ids * ID_TYPE.itemsize, row_bytes=0):
             block, count = _pack(documents)
             span = (documents["doc_order"][place].as_py() for place in (0, -1))
             index.append((part, stream.tell(), len(block), start, count, len(documents), *span))
