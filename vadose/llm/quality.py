@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.llm.documents import KEY, key_columns, text_or_empty, with_results
-from vadose.llm.ngrams import fit_kneser_ney, frequent_words, token_losses, word_counts
+from vadose.llm.ngrams import Vocabulary, fit_kneser_ney, frequent_words, token_losses, word_counts
 from vadose.llm.text_statistics import with_text_statistics
 from vadose.llm.word_model import word_losses
 from vadose.operators.balancing import large_table, lookup_table, sized_for_join
@@ -50,12 +50,11 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
     texts, or the model of the form learns the junk by heart. Each ``lang`` brings its own frequent words, however small
     its part of the corpus. Training texts without that column are in the null language.
     """
-    texts = _each_text_once(docs if training is None else training)
-    counts = word_counts(texts, "language")
-    model = fit_kneser_ney(texts, frequent_words(counts, rules.word_share), rules.order)
     keys, group = {**key_columns(), "language": F.col("lang")}, F.xxhash64("language").alias("group")
     keyed = docs.select(*(column.alias(name) for name, column in keys.items()), text_or_empty().alias("text"))
-    of_words = word_losses(keyed.select(*KEY, group, "text"), counts, leave_own_out=training is None)
+    texts = _each_text_once(docs if training is None else training)
+    vocabulary, of_words = _from_word_counts(texts, keyed.select(*KEY, group, "text"), rules, training is None)
+    model = fit_kneser_ney(texts, vocabulary, rules.order)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     measured = materialize(
         with_text_statistics(keyed.select("*", group))
@@ -95,6 +94,14 @@ def _each_text_once(docs: DataFrame) -> DataFrame:
     return texts.join(copied, "text_hash", "left_anti").unionByName(single)
 
 
+def _from_word_counts(
+    training: DataFrame, scored: DataFrame, rules: QualityRules, leave_own_out: bool
+) -> tuple[Vocabulary, DataFrame]:
+    """The frequent words and the stored word losses. Neither refers to the counts, so Spark can free their disk."""
+    counts = word_counts(training, "language")
+    return frequent_words(counts, rules.word_share), materialize(word_losses(scored, counts, leave_own_out))
+
+
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``_LIMITS`` of both losses for each language, and in a row that ``is_overall``."""
     losses = measured.groupBy("language", "text_hash").agg(F.array(F.min("loss"), F.min("word_loss")).alias("losses"))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from vadose.llm.batches import Words, factorize, hash_strings, map_slices, mix
 from vadose.llm.documents import KEY, KEY_SCHEMA
 from vadose.llm.ngrams import RESIDENT_SHARE
-from vadose.operators.balancing import large_table, lookup_table
-from vadose.storage import store_observing
+from vadose.operators.balancing import large_table, store_and_measure
 
 # What is added to the count of every word, and of the one that stands for all unknown ones.
 PRIOR_COUNT = 0.5
@@ -27,15 +26,12 @@ def word_losses(
     It is null for a text without words, and 0 in a group without counts. Up to 1 / ``resident_share`` words go to every
     task in a sorted hash array. Of more, those with that share do, and the others are joined. That changes no loss.
     """
-
-    def identify(batch: pa.RecordBatch) -> tuple:
-        return _ids(batch["group"].to_numpy(), hash_strings(batch["word"])), batch["count"]
-
-    known = map_slices(counts.dropna(), identify, "word long, count long")
-    known, size = store_observing(known, words=F.count("*"), tokens=F.sum("count"))
-    has_others = resident_share * size["words"] > 1
-    is_resident = F.col("count") >= (resident_share * size["tokens"] if has_others else 0)
-    resident = known.where(is_resident).toArrow().sort_by("word")
+    sizes = F.max("count").alias("total"), F.count("word").alias("vocabulary")
+    totals, fits = store_and_measure(counts.groupBy("group").agg(*sizes))
+    tokens, vocabulary = totals.agg(F.sum("total"), F.sum("vocabulary")).first()
+    has_others = resident_share * (vocabulary or 0) > 1
+    is_resident = F.col("count") >= (resident_share * tokens if has_others else 0)
+    resident = _hashed(counts.where(is_resident)).toArrow().sort_by("word")
     hashes = np.append(resident["word"].to_numpy(), np.iinfo(np.int64).max)
     resident_counts = np.append(resident["count"].to_numpy(), 0)
 
@@ -45,10 +41,12 @@ def word_losses(
         pairs, pair = factorize(words.text << 32 | words.spelling)
         text, own = pairs >> 32, np.bincount(pair)
         ids = _ids(batch["group"].to_numpy()[text], hash_strings(words.spellings)[pairs & 0xFFFFFFFF])
-        at = np.searchsorted(hashes, ids)
-        is_found = hashes[at] == ids
-        is_open = ~is_found & has_others
-        elsewhere = np.maximum(resident_counts[at] * is_found - own * leave_own_out, 0)
+        # In ascending order, the searches stay within the cache.
+        distinct, which = np.unique(ids, return_inverse=True)
+        at = np.searchsorted(hashes, distinct)
+        found = (resident_counts[at] * (hashes[at] == distinct))[which]
+        is_open = (found == 0) & has_others
+        elsewhere = np.maximum(found - own * leave_own_out, 0)
         sums = np.bincount(text, own * ~is_open * np.log(elsewhere + PRIOR_COUNT), len(batch))
         owner, padding = np.append(np.arange(len(batch)), text[is_open]), (0, is_open.sum())
         # The word in a text's own row only spreads those rows over the tasks.
@@ -59,15 +57,22 @@ def word_losses(
     parts = map_slices(texts, look_up, f"{KEY_SCHEMA}, group long, word long, own long, logs double, words long")
     if has_others:
         elsewhere = F.greatest(F.col("count") - int(leave_own_out) * F.col("own"), F.lit(0))
-        parts = parts.join(large_table(known.where(~is_resident)), "word", "left")
+        parts = parts.join(large_table(_hashed(counts.where(~is_resident))), "word", "left")
         parts = parts.withColumn("logs", F.col("logs") + F.col("own") * F.log(elsewhere + PRIOR_COUNT))
     means = parts.groupBy(*KEY, "group").agg(
         F.try_divide(F.sum("logs"), F.sum("words")).alias("mean_log"), F.max("words").alias("words")
     )
-    totals = counts.groupBy("group").agg(F.max("count").alias("total"), F.count("word").alias("vocabulary"))
     others = F.greatest(F.col("total") - int(leave_own_out) * F.col("words"), F.lit(0))
     loss = F.log(others + PRIOR_COUNT * (F.coalesce("vocabulary", F.lit(0)) + 1)) - F.col("mean_log")
-    return means.join(lookup_table(totals), "group", "left").select(*KEY, "group", loss.alias("word_loss"))
+    scored = means.join(F.broadcast(totals) if fits else large_table(totals), "group", "left")
+    return scored.select(*KEY, "group", loss.alias("word_loss"))
+
+
+def _hashed(counts: DataFrame) -> DataFrame:
+    def identify(batch: pa.RecordBatch) -> tuple:
+        return _ids(batch["group"].to_numpy(), hash_strings(batch["word"])), batch["count"]
+
+    return map_slices(counts.dropna(), identify, "word long, count long")
 
 
 def _ids(groups: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
