@@ -35,7 +35,7 @@ class QualityRules(NamedTuple):
     upper_fence: float = 2.0
     # The least such range, in nats, so that a language of mostly one text doesn't reject all its others.
     min_range: float = 0.2
-    # A language with fewer different texts takes the band of the whole corpus.
+    # A language with fewer different texts takes the band of the whole corpus, and its rare words aren't judged.
     min_texts: int = 30
 
 
@@ -50,22 +50,22 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
     texts, or the model of the form learns the junk by heart. Each ``lang`` brings its own frequent words, however small
     its part of the corpus. Training texts without that column are in the null language.
     """
-    keys, group = {**key_columns(), "language": F.col("lang")}, F.xxhash64("language").alias("group")
+    keys = {**key_columns(), "language": F.col("lang")}
     keyed = docs.select(*(column.alias(name) for name, column in keys.items()), text_or_empty().alias("text"))
     texts = _each_text_once(docs if training is None else training)
-    vocabulary, of_words = _from_word_counts(texts, keyed.select(*KEY, group, "text"), rules, training is None)
+    vocabulary, of_words = _from_word_counts(texts, keyed.select(*KEY, "text"), rules, training is None)
     model = fit_kneser_ney(texts, vocabulary, rules.order)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     measured = materialize(
-        with_text_statistics(keyed.select("*", group))
+        with_text_statistics(keyed)
         .drop("text")
         .distinct()
         .withColumn("base_failed", (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words))
-        .join(large_table(of_words), [*KEY, "group"])
+        .join(large_table(of_words), list(KEY))
         .join(large_table(token_losses(docs, model).drop("n_tokens")), list(KEY))
     )
     bands = materialize(_bands(measured.where(~F.col("base_failed")), rules))
-    overall = bands.where("is_overall").select(*_LIMITS).first() or [None] * len(_LIMITS)
+    overall = bands.where("is_overall").select("low", "high", F.lit(None)).first() or [None] * len(_LIMITS)
 
     def verdict(band: Column) -> dict[str, Column]:
         low, high, word_high = (F.coalesce(band[name], F.lit(limit)) for name, limit in zip(_LIMITS, overall))
@@ -81,7 +81,7 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules(), training
 
     own_bands = bands.where(~F.col("is_overall") & (F.col("texts") >= rules.min_texts))
     rated = with_results(measured, own_bands, verdict, {"language": F.col("language")}, sized_for_join)
-    return with_results(docs, rated.drop("loss", "word_loss", "group"), keys=keys)
+    return with_results(docs, rated.drop("loss", "word_loss"), keys=keys)
 
 
 def _each_text_once(docs: DataFrame) -> DataFrame:
@@ -97,9 +97,14 @@ def _each_text_once(docs: DataFrame) -> DataFrame:
 def _from_word_counts(
     training: DataFrame, scored: DataFrame, rules: QualityRules, leave_own_out: bool
 ) -> tuple[Vocabulary, DataFrame]:
-    """The frequent words and the stored word losses. Neither refers to the counts, so Spark can free their disk."""
-    counts = word_counts(training, "language")
-    return frequent_words(counts, rules.word_share), materialize(word_losses(scored, counts, leave_own_out))
+    """The frequent words and the stored word losses. Neither refers to the counts, so Spark can free their disk.
+
+    The words of all languages are pooled, or a text would be rejected for quoting another.
+    """
+    counts, corpus = word_counts(training, "language"), F.lit(0).cast("long").alias("group")
+    pooled = counts.groupBy("word").agg(F.sum("count").alias("count")).select("*", corpus)
+    losses = word_losses(scored.select("*", corpus), pooled, leave_own_out).drop("group")
+    return frequent_words(counts, rules.word_share), materialize(losses)
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How surprising a text's words are for its language, under a unigram model of the whole vocabulary.
+"""How surprising a text's words are for its corpus, under a unigram model of the whole vocabulary.
 
 A model that has counted a text knows all its words, however absurd. So a text's own counts are taken out again before
 it is scored, which is exact and needs no second model.
