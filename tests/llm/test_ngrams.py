@@ -10,16 +10,7 @@ import pytest
 from tests.llm.samples import ODD_ROWS, assert_columns_passed_through, documents, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows
 from vadose.llm.documents import read_table
-from vadose.llm.ngrams import (
-    END,
-    START,
-    Vocabulary,
-    fit_kneser_ney,
-    frequent_words,
-    repeated_words,
-    token_losses,
-    word_counts,
-)
+from vadose.llm.ngrams import END, START, Vocabulary, fit_kneser_ney, frequent_words, token_losses, word_counts
 from vadose.llm.queries import cross_entropy_scores
 from vadose.llm.selection import cross_entropy_difference
 
@@ -92,20 +83,27 @@ def test_the_difference_of_two_models_ranks_unseen_texts_of_the_target_first(spa
     target = [prose(seed, 200, "bb") for seed in range(8)]
     texts = [prose(50 + number, 60, "bb" if number < 3 else "aa") for number in range(12)]
     near, far = (TextbookModel(corpus, all_repeated_words(target), 2) for corpus in (target, texts))
-    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), resident_share=0.005))
+    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), block_bytes=3000))
     scores = [row["score"] for row in rows]
     assert scores == pytest.approx([near.loss(text) - far.loss(text) for text in texts])
     assert max(scores[:3]) < min(scores[3:])
 
 
-def test_joined_words_score_like_resident_ones(spark):
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_block_for_each_text_gives_the_textbook_scores(spark, like_a_cluster, order):
     target = [prose(seed, 200, "bb") for seed in range(8)]
-    texts = [prose(50 + number, 60, "bb" if number < 3 else "aa") for number in range(12)] + [""]
-    table = repeated_words(documents(spark, target), 0.018)
-    assert len(table.resident) and table.others.count()
-    near, far = (TextbookModel(corpus, all_repeated_words(target), 3) for corpus in (target, texts))
-    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), 3, 0.018))
+    texts = [prose(50 + number, 60, "bb" if number < 3 else "aa") for number in range(12)] + ["", target[0], target[0]]
+    near, far = (TextbookModel(corpus, all_repeated_words(target), order) for corpus in (target, texts))
+    rows = rows_of(cross_entropy_difference(documents(spark, texts), documents(spark, target), order, block_bytes=1))
     assert [row["score"] for row in rows] == pytest.approx([near.loss(text) - far.loss(text) for text in texts])
+    assert rows[-1]["score"] == rows[-2]["score"]
+
+
+def test_each_length_is_counted_once_and_nothing_is_broadcast(spark):
+    scored = cross_entropy_difference(documents(spark, [prose(1, 50), prose(2, 50)]), documents(spark, [prose(3, 50)]))
+    scored.collect()
+    plan = scored._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("FlatMapGroupsInArrow") == 4 and "Broadcast" not in plan
 
 
 def test_a_word_seen_twice_in_a_large_target_differs_from_others_of_its_shape(spark):

@@ -45,12 +45,14 @@ def slices(
         yield pa.concat_batches(held)
 
 
-def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
     """New rows of the given schema. ``compute`` turns each slice of ``rows`` into one array for each column."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit):
             yield pa.record_batch(list(compute(part)), schema=fields)
 
     return rows.mapInArrow(run, schema)

@@ -2,13 +2,13 @@
 
 A model is a table that gives each n-gram one weight, such that the log-likelihood of a text is the sum of the weights
 of its n-grams of all orders; unseen ones weigh nothing. The weight holds what the n-gram gains over backing off, plus
-the cost of backing off from it at the next word. Models can therefore be subtracted, and looked up in parts: frequent
-n-grams in sorted hash arrays that every task holds, and all the others by a join. No n-gram is pruned.
+the cost of backing off from it at the next word. A model can therefore be looked up in parts: frequent n-grams in
+sorted hash arrays that every task holds, and all the others by a join. No n-gram is pruned.
 """
 
 import math
 import string
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vadose.llm.batches import Words, byte_set, factorize, flat_bytes, hash_strings, map_slices, offsets_of, spell_out
-from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty, with_results
+from vadose.llm.batches import Words, byte_set, factorize, flat_bytes, map_slices, offsets_of, spell_out
+from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty
 from vadose.operators.balancing import large_table, sized_for_join
 from vadose.storage import materialize
 
@@ -33,15 +33,13 @@ _KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", string.punctuation)
 _BYTE_KIND = np.select([byte_set(kind.encode()) for kind in _KINDS], range(1, len(_KINDS) + 1))
 _LENGTH_LIMITS = (5, 20)
 _SHAPES = (len(_KINDS) + 1, len(_KINDS) + 1, len(_LENGTH_LIMITS) + 1)
+SHAPE_COUNT = math.prod(_SHAPES)
 # Token ids start at 1, so that n-grams of different orders never share a hash, and the empty n-gram has hash 0.
 START, END, _FIRST_SHAPE = 1, 2, 3
-_FIRST_WORD = _FIRST_SHAPE + math.prod(_SHAPES)
+_FIRST_WORD = _FIRST_SHAPE + SHAPE_COUNT
 # The discounts for counts of 1, 2 and more where the counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Gives the token ids of all texts of a batch, each followed by ``END``, and the number of them for each text.
-Tokenize = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-
 
 class Vocabulary(NamedTuple):
     """A short list of words that every task holds. Their ids are so small that those of an n-gram fit in one long."""
@@ -61,55 +59,12 @@ class Vocabulary(NamedTuple):
         """The token ids of all texts, each followed by ``END``, and the number of them for each text."""
         words = Words.of(texts)
         known = pc.index_in(words.spellings, self.words).fill_null(-1).to_numpy()
-        return _tokens(words, known >= 0, _FIRST_WORD + known)
-
-    def prepare(self, texts: DataFrame) -> tuple[DataFrame, Tokenize]:
-        """The rows to send to the tasks, and what turns them into tokens there."""
-        return texts, lambda batch: self.tokens(batch["text"])
-
-
-class WordTable(NamedTuple):
-    """A vocabulary of any size, in which the id of a word is its 64-bit hash."""
-
-    size: int  # the words, the shapes and the end of a text
-    resident: np.ndarray  # the sorted ids that every task holds
-    others: DataFrame | None  # the id of every other ``word``, if there is any
-
-    @property
-    def bits(self) -> int:
-        """The width of the ids that are no hashes."""
-        return _FIRST_WORD.bit_length()
-
-    def prepare(self, texts: DataFrame) -> tuple[DataFrame, Tokenize]:
-        """The texts, each beside those of its words that a join finds among the ``others``, and their tokenizer."""
-        resident = self.resident
-
-        def ask(batch: pa.RecordBatch) -> tuple:
-            words = Words.of(batch["text"])
-            ids = _word_ids(words)
-            is_open = ~_is_among(ids, resident)[words.spelling]
-            text, spelling = np.divmod(np.unique((words.text * len(ids) + words.spelling)[is_open]), len(ids))
-            return batch["text_hash"].take(text), ids[spelling]
-
-        def tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            words = Words.of(batch["text"])
-            ids = _word_ids(words)
-            is_known = _is_among(ids, resident)
-            if "joined" in batch.schema.names:
-                is_known |= np.isin(ids, batch["joined"].flatten().to_numpy())
-            return _tokens(words, is_known, ids)
-
-        if self.others is None:
-            return texts, tokenize
-        key = {"text_hash": F.xxhash64("text")}
-        asked = map_slices(texts.select("text").withColumns(key), ask, "text_hash long, word long")
-        found = asked.join(large_table(self.others), "word", "left_semi")
-        by_text = materialize(found.groupBy("text_hash").agg(F.collect_set("word").alias("joined")))
-        return with_results(texts, by_text, keys=key), tokenize
+        tokens = np.where(known >= 0, _FIRST_WORD + known, shape_ids(words.spellings))[words.spelling]
+        return np.insert(tokens, np.cumsum(words.counts), END), words.counts + 1
 
 
 class NgramModel(NamedTuple):
-    vocabulary: Vocabulary | WordTable
+    vocabulary: Vocabulary
     order: int
     weights: DataFrame  # gram, weight, and the gram's share of all tokens
 
@@ -142,26 +97,7 @@ def frequent_words(counts: DataFrame, min_share: float) -> Vocabulary:
     return Vocabulary(leading["word"].combine_chunks().cast(pa.string()))
 
 
-def repeated_words(docs: DataFrame, resident_share: float = RESIDENT_SHARE) -> WordTable:
-    """All words that occur more than once.
-
-    Up to 1 / ``resident_share`` words go to every task. Of more, those with that share do, and the others are joined.
-    """
-
-    def count(batch: pa.RecordBatch) -> tuple:
-        words = Words.of(batch["text"])
-        return _word_ids(words), words.frequencies()
-
-    partial = map_slices(docs.select(text_or_empty().alias("text")), count, "word long, count long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1))
-    size, total = counts.agg(F.count("*"), F.sum("count")).first()
-    is_resident = F.col("count") >= (resident_share * total if resident_share * size > 1 else 0)
-    resident = np.sort(counts.where(is_resident).select("word").toArrow()["word"].to_numpy())
-    others = counts.where(~is_resident).select("word") if len(resident) < size else None
-    return WordTable(_FIRST_WORD + size - END, resident, others)
-
-
-def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary | WordTable, order: int) -> NgramModel:
+def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary, order: int) -> NgramModel:
     """An interpolated model of every whole text. Without any document, all tokens are equally likely."""
     bits, gram, count = vocabulary.bits, F.col("gram"), F.col("count")
     if not 1 <= order <= 63 // bits:
@@ -204,27 +140,17 @@ def fit_kneser_ney(docs: DataFrame, vocabulary: Vocabulary | WordTable, order: i
     return NgramModel(vocabulary, order, _add_up(costs, *gains[:-1]).union(gains[-1]))
 
 
-def subtract(model: NgramModel, other: NgramModel) -> NgramModel:
-    """The weights whose sum over a text is its log-likelihood under ``model`` less that under ``other``."""
-    ours, theirs = model.vocabulary, other.vocabulary
-    are_lists = isinstance(ours, Vocabulary) and isinstance(theirs, Vocabulary)
-    if model.order != other.order or not (ours.words.equals(theirs.words) if are_lists else ours is theirs):
-        raise ValueError("Only models with the same order and vocabulary can be compared.")
-    return model._replace(weights=_add_up(model.weights, other.weights.withColumn("weight", -F.col("weight"))))
-
-
 def token_losses(docs: DataFrame, model: NgramModel, resident_share: float = RESIDENT_SHARE) -> DataFrame:
     """For each document key, ``n_tokens`` (its words and its end) and ``loss``, in nats for each token."""
     weights, is_resident = materialize(model.weights), F.col("share") >= resident_share
     resident = weights.where(is_resident).select("gram", "weight").toArrow().sort_by("gram")
     hashes = np.append(resident["gram"].to_numpy(), np.iinfo(np.int64).max)
     values = np.append(resident["weight"].to_numpy(), 0.0)
-    texts, tokenize = model.vocabulary.prepare(keyed_texts(docs))
-    bits, order = model.vocabulary.bits, model.order
+    vocabulary, bits, order = model.vocabulary, model.vocabulary.bits, model.order
 
     def look_up(batch: pa.RecordBatch) -> tuple:
         """A row for each text with the sum of its resident weights, and a row for each of its other n-grams."""
-        tokens, counts = tokenize(batch)
+        tokens, counts = vocabulary.tokens(batch["text"])
         text, _ = spell_out(counts)
         # The empty n-gram counts for every token. The hash in a text's own row only spreads those rows over the tasks.
         sums, owners = counts * values[np.searchsorted(hashes, 0)], [np.arange(len(counts))]
@@ -242,27 +168,27 @@ def token_losses(docs: DataFrame, model: NgramModel, resident_share: float = RES
         keys = (batch[name].take(owner) for name in KEY)
         return *keys, np.concatenate(asked), np.pad(sums, padding), np.pad(counts, padding)
 
-    parts = map_slices(texts, look_up, f"{KEY_SCHEMA}, gram long, resident double, tokens long")
+    parts = map_slices(keyed_texts(docs), look_up, f"{KEY_SCHEMA}, gram long, resident double, tokens long")
     joined = parts.join(large_table(weights.where(~is_resident).select("gram", "weight")), "gram", "left")
     loss = -F.sum(F.when(F.col("tokens") > 0, F.col("resident")).otherwise(F.col("weight"))) / F.sum("tokens")
     return joined.groupBy(*KEY).agg(F.max("tokens").alias("n_tokens"), loss.alias("loss"))
 
 
-def _word_ids(words: Words) -> np.ndarray:
-    return hash_strings(words.spellings).view(np.int64)
-
-
-def _is_among(ids: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return ordered.take(np.searchsorted(ordered, ids), mode="clip") == ids if len(ordered) else np.zeros(len(ids), bool)
+def shape_ids(spellings: pa.Array) -> np.ndarray:
+    """The token that stands for each of these words if it is outside the vocabulary."""
+    data, offsets = flat_bytes(spellings)
+    first, last = (_BYTE_KIND[np.append(data, np.uint8(0))[at]] for at in (offsets[:-1], offsets[1:] - 1))
+    length = np.searchsorted(_LENGTH_LIMITS, np.diff(offsets))
+    return _FIRST_SHAPE + np.ravel_multi_index((first, last, length), _SHAPES)
 
 
-def _tokens(words: Words, is_known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens and their number for each text, where a known spelling has its id and any other that of its shape."""
-    data, offsets = flat_bytes(words.spellings)
-    first, last = (_BYTE_KIND[np.append(data, np.uint8(0))[at]] for at in (offsets[:-1], offsets[1:] - 1))
-    shape = np.ravel_multi_index((first, last, np.searchsorted(_LENGTH_LIMITS, np.diff(offsets))), _SHAPES)
-    tokens = np.where(is_known, ids, _FIRST_SHAPE + shape)[words.spelling]
-    return np.insert(tokens, np.cumsum(words.counts), END), words.counts + 1
+def estimate_discounts(having: Sequence[int]) -> tuple[float, ...]:
+    """What is taken off counts of 1, 2 and more, from the numbers of n-grams that have a count of 1 to 4."""
+    if not all(having):
+        return _FALLBACK_DISCOUNTS
+    scale = having[0] / (having[0] + 2 * having[1])
+    discounts = tuple(count - (count + 1) * scale * having[count] / having[count - 1] for count in (1, 2, 3))
+    return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
 def _ngram_hashes(tokens: np.ndarray, counts: np.ndarray, bits: int, order: int) -> list[np.ndarray]:
@@ -283,36 +209,23 @@ def _suffixes(order: int) -> list[str]:
     return [f"last_{length}" for length in range(1, order + 1)]
 
 
-def _count_ngrams(docs: DataFrame, vocabulary: Vocabulary | WordTable, order: int) -> DataFrame:
+def _count_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
     """The stored ``count`` of each n-gram, beside its ``_suffixes``."""
-    texts, tokenize = vocabulary.prepare(docs.select(text_or_empty().alias("text")))
-    bits, names = vocabulary.bits, _suffixes(order)
-    # Where the ids stand side by side, masks give the shorter suffixes, which then needn't be shuffled.
-    masked = order - 1 if isinstance(vocabulary, Vocabulary) else 0
+    bits, (*shorter, whole) = vocabulary.bits, _suffixes(order)
 
     def count(batch: pa.RecordBatch) -> tuple:
-        hashes = _ngram_hashes(*tokenize(batch), bits, order)
-        distinct, which = factorize(hashes[-1])
-        place = np.empty(len(distinct), np.int64)
-        place[which] = np.arange(len(which))
         # Sorted rows compress better in the shuffle.
-        ranked = np.argsort(distinct)
-        return *(grams[place[ranked]] for grams in hashes[masked:]), np.bincount(which)[ranked]
+        return np.unique(_ngram_hashes(*vocabulary.tokens(batch["text"]), bits, order)[-1], return_counts=True)
 
-    partial = map_slices(texts, count, ", ".join(f"{name} long" for name in (*names[masked:], "count")))
-    counts = materialize(partial.groupBy(*names[masked:]).agg(F.sum("count").alias("count")))
-    masks = {name: (1 << bits * length) - 1 for length, name in enumerate(names[:masked], 1)}
-    return counts.select("*", *(F.col(names[-1]).bitwiseAND(mask).alias(name) for name, mask in masks.items()))
+    partial = map_slices(docs.select(text_or_empty().alias("text")), count, f"{whole} long, count long")
+    counts = materialize(partial.groupBy(whole).agg(F.sum("count").alias("count")))
+    # The ids stand side by side, so masks give the shorter suffixes, which then needn't be shuffled.
+    masks = {name: (1 << bits * length) - 1 for length, name in enumerate(shorter, 1)}
+    return counts.select("*", *(F.col(whole).bitwiseAND(mask).alias(name) for name, mask in masks.items()))
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
-    """What is taken off counts of 1, 2 and more, from the numbers of n-grams that have a count of 1 to 4."""
-    having = counts.agg(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).first()
-    if not all(having):
-        return _FALLBACK_DISCOUNTS
-    scale = having[0] / (having[0] + 2 * having[1])
-    discounts = tuple(count - (count + 1) * scale * having[count] / having[count - 1] for count in (1, 2, 3))
-    return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
+    return estimate_discounts(counts.agg(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).first())
 
 
 def _add_up(*weights: DataFrame) -> DataFrame:

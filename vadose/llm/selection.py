@@ -1,16 +1,41 @@
 """Score documents by how much more they resemble a target corpus than the corpus they come from.
 
-This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
+This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010),
+under two interpolated, modified Kneser-Ney models.
+
+The background is the scored corpus itself, so its model is as large as the corpus, and is never stored as a table.
+Instead the texts are split into words once, in blocks, and the shuffle that counts an n-gram also hands its count back
+to the blocks that hold it. There is one such exchange for the vocabulary, and one for each length from the order down
+to the empty n-gram. Each block then has all the counts that its own probabilities need.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vadose.llm.batches import GOLDEN, Words, factorize, flat_bytes, hash_strings, map_slices, mix, offsets_of
+from vadose.llm.block_sums import Sums, from_varints, map_blocks, read_sums, to_varints, with_sums
+from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_results
+from vadose.llm.ngrams import END, SHAPE_COUNT, START, estimate_discounts, shape_ids
+from vadose.storage import store_observing
+
+# Working on a block of this much text takes some 250 MB.
+BLOCK_BYTES = 8 << 20
 
-from vadose.llm.documents import with_results
-from vadose.llm.ngrams import RESIDENT_SHARE, fit_kneser_ney, repeated_words, subtract, token_losses
+_TARGET, _BACKGROUND = _MODELS = (0, 1)
+# What a model knows of an n-gram: its count, and of the n-grams that continue it the total count and how many have a
+# count of 1, 2 and more. The empty n-gram also has the number of known words and, for each length, how many n-grams
+# have a count of 1 to 4.
+_COUNT, _TOTAL, _FOLLOWERS, _KNOWN_WORDS, _HAVING = 0, 1, slice(2, 5), 5, slice(6, None)
+_PACKED = (*KEY, "lengths", "words", "shapes", "spelling")
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, order: int = 2, resident_share: float = RESIDENT_SHARE
+    docs: DataFrame, target: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add ``n_tokens`` and ``score``: the loss under a model of ``target`` less that under a model of all ``docs``.
 
@@ -20,12 +45,134 @@ def cross_entropy_difference(
     empty target gives a model under which all shapes are equally likely. Documents that are themselves part of the
     target score lower than others of their kind, and more so the smaller the target is.
 
-    ``resident_share`` decides which words and n-grams every task holds and which are joined. It changes no score.
+    No n-gram is pruned; words and n-grams are told apart by 64-bit hashes. A block ends with the text that reaches
+    ``block_bytes``, however long that is, and its size changes no score.
     """
-    vocabulary = repeated_words(target, resident_share)
-    difference = subtract(fit_kneser_ney(target, vocabulary, order), fit_kneser_ney(docs, vocabulary, order))
+    if order < 1:
+        raise ValueError("The order must be at least 1.")
+    of_target = _blocks(target.select(F.lit(0).alias("doc_id"), "text"), _TARGET, block_bytes)
+    both = of_target.union(_blocks(docs, _BACKGROUND, block_bytes))
+    blocks, seen = store_observing(both.withColumn("block", F.monotonically_increasing_id()), blocks=F.count("*"))
+    buckets = max(seen["blocks"], 1)
+    blocks = with_sums(blocks, "vocabulary", _tally_words, buckets)
+    for length in range(order, -1, -1):
+        blocks = with_sums(blocks, f"length_{length}", partial(_tally_ngrams, order=order, length=length), buckets)
+    scores = map_blocks(blocks, partial(_score, order=order), f"{KEY_SCHEMA}, n_tokens long, score double")
+    return with_results(docs, scores.dropDuplicates(KEY))
+
+
+def _blocks(docs: DataFrame, model: int, block_bytes: int) -> DataFrame:
+    """A row for each block of texts: its distinct words, the frequent ones first, and the texts as their numbers."""
+
+    def pack(batch: pa.RecordBatch) -> list:
+        words = Words.of(batch["text"])
+        by_frequency = np.argsort(-words.frequencies(), kind="stable")
+        spellings, numbers = words.spellings.take(by_frequency), np.argsort(by_frequency)[words.spelling]
+        keys = (batch[name].to_numpy() for name in KEY)
+        shapes = shape_ids(spellings).astype(np.uint8)
+        arrays = (*keys, words.counts, hash_strings(spellings), shapes, to_varints(numbers)[0])
+        return [[array.tobytes()] for array in arrays]
+
+    schema = ", ".join(f"{name} binary" for name in _PACKED)
+    return map_slices(keyed_texts(docs), pack, schema, block_bytes).withColumn("model", F.lit(model))
+
+
+def _unpacked(block: pa.RecordBatch, name: str, element: type = np.uint8) -> np.ndarray:
+    return flat_bytes(block[name])[0].copy().view(element)
+
+
+class _Level(NamedTuple):
+    """The distinct n-grams of one length in a block."""
+
+    keys: np.ndarray
+    suffix: np.ndarray  # each one's place in the level below without its first token
+    context: np.ndarray  # and without its last token
+
+
+class _Ngrams:
+    """The n-grams of a block, whose texts each stand between ``START`` and ``END``."""
+
+    def __init__(self, block: pa.RecordBatch, order: int):
+        words, lengths = _unpacked(block, "words", np.uint64), _unpacked(block, "lengths", np.int64)
+        self.block, self.model = block, block["model"][0].as_py()
+        self.vocabulary = read_sums(block, "vocabulary", words)
+        self.n_tokens, self.starts = lengths + 1, offsets_of(lengths + 2)[:-1]
+        ids = np.where(self.vocabulary.totals[:, 0] > 1, words, _unpacked(block, "shapes"))
+        edges, marks = np.repeat(offsets_of(lengths), 2)[1:-1], np.tile([START, END], len(lengths))
+        tokens = np.insert(ids[from_varints(_unpacked(block, "spelling"))], edges, marks)
+
+        # ``ending`` is, for each token, the place of the longest n-gram so far that ends there.
+        self.ending = np.zeros(len(tokens), np.int64)
+        self.levels = [_Level(np.zeros(1, np.uint64), *np.zeros((2, 1), np.int64))]
+        for _ in range(order):
+            before = np.roll(self.levels[-1].keys[self.ending], 1)
+            before[self.starts] = 0
+            keys, ending = factorize(mix(before * GOLDEN + tokens))
+            example = np.empty(len(keys), np.int64)
+            example[ending] = np.arange(len(ending))
+            self.levels.append(_Level(keys, self.ending[example], self.ending[example - 1]))
+            self.ending = ending
+
+    def sums(self, length: int) -> Sums:
+        """What the corpus knows of the n-grams of a length, by n-gram, figure and model."""
+        keys = self.levels[length].keys
+        sums = read_sums(self.block, f"length_{length}", keys)
+        return Sums(*(part.reshape(len(keys), -1, len(_MODELS)) for part in sums))
+
+    def owned_counts(self, length: int) -> np.ndarray:
+        return self.sums(length).owned()[:, _COUNT, self.model]
+
+
+def _tally_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a block, and how often the target has each of them there."""
+    words = _unpacked(block, "words", np.uint64)
+    if block["model"][0].as_py() != _TARGET:
+        return words, np.zeros((len(words), 1), np.int64)
+    return words, np.bincount(from_varints(_unpacked(block, "spelling")), minlength=len(words))[:, None]
+
+
+def _tally_ngrams(block: pa.RecordBatch, order: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a length, and what the block adds to the figures of its model."""
+    ngrams = _Ngrams(block, order)
+    keys = ngrams.levels[length].keys
+    count = partial(np.bincount, minlength=len(keys))
+    if length == order:
+        figures = [count(np.delete(ngrams.ending, ngrams.starts))]
+    else:
+        # Below the highest order, an n-gram counts the different tokens that it follows.
+        longer, owned = ngrams.levels[length + 1], ngrams.owned_counts(length + 1)
+        figures = [count(longer.suffix[owned > 0]), count(longer.context, owned)]
+        figures += [count(longer.context[chosen]) for chosen in (owned == 1, owned == 2, owned > 2)]
+    if length == 0:
+        figures.append(np.count_nonzero(ngrams.vocabulary.owned() > 1))
+        for owned in map(ngrams.owned_counts, range(1, order + 1)):
+            figures += [np.count_nonzero(owned == times) for times in (1, 2, 3, 4)]
+    values = np.zeros((len(keys), len(figures), len(_MODELS)), np.int64)
+    values[:, :, ngrams.model] = np.column_stack(figures)
+    return keys, values.reshape(len(keys), -1)
+
+
+def _probabilities(levels: list[_Level], figures: list[np.ndarray], vocabulary_size: int) -> np.ndarray:
+    """Under one model, the probability of the last token of each of the longest n-grams."""
+    p = np.array([1 / vocabulary_size])
+    for length, having in enumerate(figures[0][0, _HAVING].reshape(-1, 4).tolist(), 1):
+        level, contexts, count = levels[length], figures[length - 1], figures[length][:, _COUNT]
+        discounts = np.array([0, *estimate_discounts(having)])
+        freed, total = (contexts[:, _FOLLOWERS] * discounts[1:]).sum(1), contexts[level.context, _TOTAL]
+        lower = p[level.suffix]
+        mass = count - discounts.take(count, mode="clip") + freed[level.context] * lower
+        p = np.divide(mass, total, out=lower, where=total > 0)
+    return p
 
-    def columns(found: Column) -> dict[str, Column]:
-        return {"n_tokens": found["n_tokens"], "score": found["loss"]}
 
-    return with_results(docs, token_losses(docs, difference, resident_share), columns)
+def _score(block: pa.RecordBatch, order: int) -> list:
+    if block["model"][0].as_py() == _TARGET:
+        return [[]] * (len(KEY) + 2)
+    ngrams = _Ngrams(block, order)
+    figures = [ngrams.sums(length).totals for length in range(order + 1)]
+    size = figures[0][0, _KNOWN_WORDS, _TARGET] + SHAPE_COUNT + 1
+    near, far = (_probabilities(ngrams.levels, [known[:, :, model] for known in figures], size) for model in _MODELS)
+    differences = np.log(far / near)[ngrams.ending]
+    differences[ngrams.starts] = 0
+    scores = np.add.reduceat(differences, ngrams.starts) / ngrams.n_tokens
+    return [*(_unpacked(block, name, np.int64) for name in KEY), ngrams.n_tokens, scores]
