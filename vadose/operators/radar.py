@@ -13,7 +13,7 @@ from vadose.functions.backscatter import REFERENCE_ANGLE, to_decibels, to_linear
 from vadose.functions.geometry import METRES_PER_DEGREE, cell_latitude, downhill_direction
 from vadose.functions.statistics import check_names
 from vadose.functions.values import finite, is_finite
-from vadose.operators.balancing import lookup_table, thinned
+from vadose.operators.balancing import large_table, lookup_table, thinned
 from vadose.operators.sampling import CellPicker, cells_under, latest_per_day
 from vadose.operators.scenes import pixels_of
 from vadose.operators.terrain import slope_and_aspect, slope_and_aspect_at
@@ -193,6 +193,54 @@ def _picked_with_look_direction(cells: CellPicker, grids: DataFrame, pixels: Dat
     return picked.join(cells.lookup(_look_directions(blocks, geometry)), "scene_id")
 
 
+class PiecewiseSampler:
+    """The radar variables at the ``cells_under`` some sites, for scenes whose pixels come in pieces.
+
+    A look direction depends on all pixels of its scene, so each piece can change values that were sampled before. A
+    piece is therefore reduced to *summaries*, one for each block, which add up to those of the whole scene. Beyond the
+    sampled pixels they hold no bands: only the sum of the angles, and which cells went into it.
+    """
+
+    SUMMARY = (
+        "scene_id long, tile_x long, tile_y long, acquired_at timestamp_ntz, pixel_count long, angle_count long, "
+        "angle_sum double, cells array<struct<px: long, py: long>>, "
+        "picks array<struct<px: long, py: long, vv: double, vh: double, angle: double>>"
+    )
+
+    def __init__(self, cells: CellPicker, grids: DataFrame, dem: DataFrame, reference_angle: float = REFERENCE_ANGLE):
+        self._cells, self._formulas = cells, _formulas(reference_angle)
+        self._geometry = lookup_table(_block_geometry(cells.wanted.select("scene_id", "grid_id").distinct(), grids))
+        self._times = cells.lookup(cells.wanted.select("scene_id", "acquired_at").distinct())
+        self._flags = cells.lookup(cells.wanted.select(*PIXEL, F.lit(True).alias("is_wanted")).distinct())
+        self._slopes = lookup_table(slope_and_aspect_at(cells.wanted.select(*GRID_CELL).distinct(), dem, grids))
+
+    def piece(self, pixels: DataFrame) -> DataFrame:
+        """Store the distinct pixels of the sampled scenes, with their block and ``acquired_at``."""
+        return materialize(_by_block(self._geometry, pixels, *_BANDS).join(self._times, "scene_id"))
+
+    def summarise(self, piece: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The summaries of those pixels of a ``piece`` that no ``earlier`` summary has counted."""
+        touched = earlier.join(lookup_table(piece.select(*_BLOCK).distinct()), _BLOCK, "left_semi")
+        fresh = piece.join(large_table(touched.select("scene_id", F.inline("cells"))), list(PIXEL), "left_anti")
+        return fresh.join(self._flags, list(PIXEL), "left").groupBy(*_BLOCK, "acquired_at").agg(
+            F.count("*").alias("pixel_count"),
+            F.count("angle").alias("angle_count"),
+            F.sum("angle").alias("angle_sum"),
+            F.collect_list(F.struct("px", "py")).alias("cells"),
+            F.collect_list(F.when(F.col("is_wanted"), F.struct("px", "py", *_BANDS))).alias("picks"),
+        )
+
+    def samples(self, summaries: DataFrame) -> DataFrame:
+        """The ``RADAR_VARIABLES`` of each site and scene, and the scene's ``pixel_count`` that they rest on."""
+        means = summaries.groupBy(*_BLOCK).agg(F.try_divide(F.sum("angle_sum"), F.sum("angle_count")).alias("angle"))
+        sizes = summaries.groupBy("scene_id").agg(F.sum("pixel_count").alias("pixel_count"))
+        scenes = self._cells.lookup(_look_directions(means, self._geometry).join(sizes, "scene_id"))
+        picked = self._cells.pick(summaries.select("scene_id", F.inline("picks"))).join(scenes, "scene_id")
+        values = (self._formulas[name].alias(name) for name in RADAR_VARIABLES)
+        on_terrain = _with_incidence(picked.join(self._slopes, list(GRID_CELL), "left"))
+        return on_terrain.select(*SITE, "scene_id", "acquired_at", "pixel_count", *values)
+
+
 def layover_and_shadow(scenes: DataFrame, grids: DataFrame, pixels: DataFrame, dem: DataFrame) -> DataFrame:
     """Flag every distinct pixel by the older terrain rule; all flags are null without angle or terrain.
 

@@ -8,14 +8,14 @@ from vadose.functions.spectral import OPTICAL_VARIABLES
 from vadose.functions.statistics import STATISTICS
 from vadose.jobs.ingest import ReadingStore
 from vadose.jobs.refresh import CurrentReadings, RunningDailyStatistics, RunningDailyValues, split_deliveries
-from vadose.operators.scenes import acquired_in, clear_optical
+from vadose.operators.scenes import acquired_in, clear_optical, dual_polarised_radar
 from vadose.operators.sensors import soil_moisture
 from vadose.operators.sites import distinct_sites
 from vadose.sources.archives import archives_in_table
 from vadose.sources.tables import Tables
 from vadose.storage import new_work_folder
 from vadose.streaming.archives import ingest_archives
-from vadose.streaming.pixels import SiteSamples
+from vadose.streaming.pixels import RadarSamples, SiteSamples
 from vadose.streaming.readings import LatestReadings, ReportingSessions, ScreenedReadings, follow_daily_statistics
 
 
@@ -92,3 +92,11 @@ def stream_optical_features(
     sites, scenes = distinct_sites(soil_moisture(tables.sensors)), clear_optical(acquired_in(tables.scenes))
     series.follow(tables.stream("optical_pixels"), sites, scenes, tables.grids).awaitTermination()
     return series.read()
+
+
+def stream_radar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten radar variables of every site and date, revised as the pixels of their scenes stream in."""
+    tables, series = Tables(spark, folder), RadarSamples(spark, new_work_folder(spark, "radar"))
+    sites, scenes = distinct_sites(soil_moisture(tables.sensors)), dual_polarised_radar(acquired_in(tables.scenes))
+    series.follow(tables.stream("radar_pixels"), sites, scenes, tables.grids, tables.dem).awaitTermination()
+    return series.read()

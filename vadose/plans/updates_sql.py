@@ -60,3 +60,4 @@ STREAM_NDVI_AT_SITES = f"WITH {RASTER_VIEWS} SELECT * FROM ndvi_samples"
 # These streams must end where the batch queries do.
 STREAM_DAILY_MEDIANS = ground_sql.DAILY_STATISTICS
 STREAM_OPTICAL_FEATURES = satellite_sql.OPTICAL_FEATURES_JOB
+STREAM_RADAR_FEATURES = satellite_sql.RADAR_FEATURES_JOB

@@ -1,14 +1,17 @@
-"""Keep each site's optical series current as pixels arrive."""
+"""Keep each site's optical and radar series current as pixels arrive."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vadose.functions.backscatter import REFERENCE_ANGLE
 from vadose.functions.spectral import OPTICAL_VARIABLES, optical_variable
 from vadose.functions.statistics import check_names
-from vadose.operators.sampling import CellPicker, covering_scenes
+from vadose.operators.balancing import lookup_unless_empty
+from vadose.operators.radar import RADAR_VARIABLES, PiecewiseSampler
+from vadose.operators.sampling import CellPicker, cells_under, covering_scenes, latest_per_day
 from vadose.operators.scenes import acquisition_date
 from vadose.schemas import PIXEL, SITE
 from vadose.sinks.stored import StoredTable
@@ -51,3 +54,60 @@ class SiteSamples:
 def _latest(samples: DataFrame) -> DataFrame:
     latest = samples.groupBy(*_SAMPLE).agg(F.max(F.struct("acquired_at", "scene_id", "value")).alias("latest"))
     return latest.select(*_SAMPLE, "latest.*")
+
+
+class RadarSamples:
+    """One value per site, radar variable and date, equal at all times to a batch run over the pixels so far.
+
+    ``blocks`` holds the summaries of each batch, and ``samples`` the values of each site and scene. A batch revises the
+    scenes to which it brings new pixels, and reads only the summaries of their quarters. A repeated pixel changes
+    nothing, in whatever batch it comes. Sites, scenes and terrain must stay the same for one ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reference_angle: float = REFERENCE_ANGLE):
+        schema = (
+            "continent string, network string, latitude double, longitude double, scene_id long, "
+            f"acquired_at timestamp_ntz, pixel_count long, {', '.join(f'{name} double' for name in RADAR_VARIABLES)}"
+        )
+        self.blocks = StoredTable(spark, f"{root}/blocks", PiecewiseSampler.SUMMARY, period=_quarter())
+        self.samples = StoredTable(spark, f"{root}/samples", schema, _best_informed)
+        self._reference_angle = reference_angle
+
+    def follow(
+        self,
+        pixels: DataFrame,
+        sites: DataFrame,
+        scenes: DataFrame,
+        grids: DataFrame,
+        dem: DataFrame,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Revise the samples from a stream of pixels. The wanted cells and their terrain are found once."""
+        sampler = PiecewiseSampler(cells_under(sites, scenes, grids), grids, dem, self._reference_angle)
+
+        def revise(batch: DataFrame, load: str) -> None:
+            piece = sampler.piece(batch)
+            is_touched = F.col("period").isin([row[0] for row in piece.select(_quarter()).distinct().collect()])
+            self.blocks.append(sampler.summarise(piece, self.blocks.read_uncombined().where(is_touched)), load)
+            # The changed scenes come from the stored load, so a batch that stopped between the two tables can resume.
+            changed = lookup_unless_empty(self.blocks.read_load(load).select("scene_id").distinct())
+            if changed is not None:
+                summaries = self.blocks.read_uncombined().where(is_touched).join(changed, "scene_id", "left_semi")
+                self.samples.append(sampler.samples(summaries), load)
+
+        return start_stream(pixels, revise, self.samples.root, interval)
+
+    def read(self, variables: Iterable[str] = RADAR_VARIABLES) -> DataFrame:
+        """The stored series. Of a day's scenes, the latest with a value counts."""
+        return latest_per_day(self.samples.read(), check_names(variables, RADAR_VARIABLES, "radar variable"))
+
+
+def _quarter() -> Column:
+    return F.trunc(F.col("acquired_at").cast("date"), "quarter").cast("string")
+
+
+def _best_informed(samples: DataFrame) -> DataFrame:
+    """For each site and scene, the values that rest on the most pixels."""
+    keys = [*SITE, "scene_id", "acquired_at"]
+    best = F.max(F.struct("pixel_count", *RADAR_VARIABLES)).alias("best")
+    return samples.groupBy(*keys).agg(best).select(*keys, "best.*")
