@@ -18,7 +18,7 @@ from vadose.jobs.daily_tables import export_long_daily_tables
 from vadose.jobs.extraction import EVIDENCE, run_extraction
 from vadose.jobs.ingest import ReadingStore
 from vadose.jobs.input_tables import build_input_tables
-from vadose.jobs.monitoring import write_drought_classes, write_moisture_maps
+from vadose.jobs.monitoring import write_drought_classes, write_homogenised_history, write_moisture_maps
 from vadose.jobs.onboarding import Holdings
 from vadose.jobs.rollup import run_site_rollup
 from vadose.jobs.site_means import SiteMeans, run_site_means
@@ -130,10 +130,16 @@ def _onboard(spark: SparkSession, options: argparse.Namespace) -> None:
     holdings.onboard(archives_in_folder(spark, options.data_root))
 
 
+def _homogenise(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the jumps of replaced or recalibrated sensors out of the daily history."""
+    tables = Tables(spark, options.tables)
+    write_homogenised_history(tables.sensors, tables.daily_history, options.output, options.shift, options.overwrite)
+
+
 def _drought(spark: SparkSession, options: argparse.Namespace) -> None:
     """Class every sensor-day against the same season of earlier years."""
-    tables = Tables(spark, options.tables)
-    write_drought_classes(tables.observations, tables.daily_history, options.output, options.window, options.overwrite)
+    tables, history = Tables(spark, options.tables), Tables(spark, options.history or options.tables).daily_history
+    write_drought_classes(tables.observations, history, options.output, options.window, options.overwrite)
 
 
 def _maps(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,15 +195,18 @@ def _parser() -> argparse.ArgumentParser:
     long.add_argument("--statistics", nargs="+", default=TABLE_STATISTICS, choices=STATISTICS)
     onboard = command("onboard", _onboard, data_root=_DATA_ROOT, output="folder of the register and the readings")
     onboard.add_argument("--start-from", metavar="TABLES", help="first copy in these sensors and observations")
+    level = command("homogenise", _homogenise, tables=_TABLES, output="folder for the history and its level shifts")
+    level.add_argument("--shift", type=float, default=0.05, help="the least jump to take out, in m³/m³")
     drought = command("drought", _drought, tables=_TABLES, output="folder for the classes and the report")
     drought.add_argument("--window", type=int, default=15, help="days on either side that count as the same season")
+    drought.add_argument("--history", metavar="FOLDER", help="take the baseline from this output of homogenise")
     maps = command("maps", _maps, tables=_TABLES, output="root of the maps")
     maps.add_argument("--cell-size", type=float, default=0.25, help="in degrees")
     maps.add_argument("--reach", type=float, default=50.0, help="in kilometres")
 
     for layer in (profile, points, long):
         layer.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
-    for writing in (extract, roll_up, sample, means, locate, profile, points, long, drought, maps):
+    for writing in (extract, roll_up, sample, means, locate, profile, points, long, level, drought, maps):
         writing.add_argument("--overwrite", action="store_true", help="replace the outputs that exist")
 
     query = command("query", _query)

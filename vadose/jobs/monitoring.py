@@ -1,4 +1,4 @@
-"""Products for following conditions day by day: drought classes, and gridded maps of surface moisture."""
+"""Products for following conditions day by day: a homogeneous history, drought classes, and gridded maps."""
 
 import logging
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vadose.operators.balancing import lookup_table
 from vadose.operators.daily import valid_daily_means
-from vadose.operators.drought import class_shares, drought_classes
+from vadose.operators.drought import class_shares, drought_classes, valid_history
+from vadose.operators.dynamics import level_shifts
 from vadose.operators.gridding import gridded_moisture
+from vadose.operators.homogenisation import homogenised, with_echoes
 from vadose.operators.matchups import surface_moisture
 from vadose.operators.sensors import soil_moisture
 from vadose.schemas import NETWORK
@@ -20,6 +22,22 @@ log = logging.getLogger(__name__)
 _MAPS = "px long, py long, site_count long, nearest_km double, soil_moisture double, date date"
 
 
+def write_homogenised_history(
+    sensors: DataFrame, history: DataFrame, folder: str, least_shift: float = 0.05, overwrite: bool = False
+) -> DataFrame:
+    """Write and return ``daily_history.parquet``: the valid days, with each sensor brought to its latest level.
+
+    It can stand in for ``history``, so that a drought baseline doesn't span two probes. ``level_shifts.parquet`` lists
+    the jumps that were found; those that are only the echo of a neighbour's are marked, and not corrected.
+    """
+    days = materialize(valid_history(history))
+    shifts = materialize(with_echoes(level_shifts(soil_moisture(sensors), days, least_shift), sensors))
+    adjusted = homogenised(days, shifts.where(~F.col("is_echo")))
+    export_table(adjusted, folder, "daily_history", overwrite=overwrite)
+    export_table(shifts, folder, "level_shifts", overwrite=overwrite)
+    return history.sparkSession.read.schema(adjusted.schema).parquet(f"{folder}/daily_history.parquet")
+
+
 def write_drought_classes(
     observations: DataFrame, history: DataFrame, folder: str, window_days: int = 15, overwrite: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.jobs.monitoring import write_drought_classes, write_moisture_maps
+from vadose.jobs.monitoring import write_drought_classes, write_homogenised_history, write_moisture_maps
 from vadose.operators import dynamics
 from vadose.operators.daily import station_daily_values, valid_daily_means
 from vadose.operators.drought import valid_history
@@ -40,6 +40,12 @@ def sensor_level_shifts(spark: SparkSession, folder: str, least_shift: float = 0
     return dynamics.level_shifts(soil_moisture(tables.sensors), valid_history(tables.daily_history), least_shift)
 
 
+def homogenised_history_job(spark: SparkSession, folder: str, least_shift: float = 0.05) -> DataFrame:
+    """Write and return the daily history with each sensor's level shifts taken out."""
+    tables, output = Tables(spark, folder), new_work_folder(spark, "history")
+    return write_homogenised_history(tables.sensors, tables.daily_history, output, least_shift)
+
+
 def representative_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Each network's sites, ranked by how steadily they follow its mean surface moisture."""
     tables = Tables(spark, folder)

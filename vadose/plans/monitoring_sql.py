@@ -95,6 +95,23 @@ SELECT * FROM shifts a WHERE 0.05 - abs(shift) < 1e-9 AND NOT EXISTS (
 )
 """
 
+HOMOGENISED_HISTORY_JOB = f"""
+WITH {_HISTORY},
+found AS (SELECT s.*, continent, network, station FROM ({SENSOR_LEVEL_SHIFTS}) s JOIN sensors USING (sensor_key)),
+own AS (
+    SELECT * FROM found a WHERE neighbour_count >= 3 OR NOT EXISTS (
+        FROM found b WHERE b.continent = a.continent AND b.network = a.network AND b.station = a.station
+        AND b.neighbour_count < 3 AND abs(b.date - a.date) <= 30 AND a.shift * b.shift < 0
+        AND [round(abs(b.shift), 9), round(abs(b.step), 9)] >= [round(abs(a.shift), 9), round(abs(a.step), 9)]
+    )
+),
+adjusted AS (
+    SELECT h.sensor_key, h.date, h.sm_mean AS measured, coalesce(sum(own.shift), 0) AS adjustment
+    FROM history h LEFT JOIN own ON own.sensor_key = h.sensor_key AND own.date > h.date GROUP BY ALL
+)
+SELECT sensor_key, date, least(greatest(measured + adjustment, 0), 1) AS sm_mean, measured, adjustment FROM adjusted
+"""
+
 REPRESENTATIVE_SITES = f"""
 WITH {_SITE_DAYS},
 differences AS (
