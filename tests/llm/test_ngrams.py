@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, assert_columns_passed_through, documents, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows
@@ -99,6 +100,15 @@ def test_a_block_for_each_text_gives_the_textbook_scores(spark, like_a_cluster,
     assert rows[-1]["score"] == rows[-2]["score"]
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_a_condition_chooses_the_target_even_where_blocks_are_cut_again(spark, set_option, reuse):
+    set_option("spark.sql.exchange.reuse", reuse)
+    texts = [prose(number, 90, "bb" if number < 5 else "aa") for number in range(12)]
+    near, far = (TextbookModel(corpus, all_repeated_words(texts[:4]), 2) for corpus in (texts[:4], texts))
+    rows = rows_of(cross_entropy_difference(documents(spark, texts), F.when(F.col("doc_id") < 4, True), 2, 1500))
+    assert [row["score"] for row in rows] == pytest.approx([near.loss(text) - far.loss(text) for text in texts])
+
+
 def test_each_length_is_counted_once_and_nothing_is_broadcast(spark):
     scored = cross_entropy_difference(documents(spark, [prose(1, 50), prose(2, 50)]), documents(spark, [prose(3, 50)]))
     scored.collect()

@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,8 @@ from vadose.operators.balancing import large_table
 Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 _VARINT_LIMITS = 1 << 7 * np.arange(1, 9)
+# A message with fewer keys isn't worth a call of the compressor.
+_KEYS_TO_COMPRESS = 32
 
 
 class Sums(NamedTuple):
@@ -57,6 +61,16 @@ def from_varints(data: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def compressed(content: bytes, width: int = 1) -> bytes:
+    """Numbers of ``width`` bytes, compressed with their first bytes together, then their second, and so on."""
+    return zstandard.compress(np.frombuffer(content, np.uint8).reshape(-1, width).T.tobytes(), 1)
+
+
+def expanded(content: bytes, width: int = 1) -> bytes:
+    """The reverse of ``compressed``."""
+    return np.frombuffer(zstandard.decompress(content), np.uint8).reshape(width, -1).T.tobytes()
+
+
 def map_blocks(blocks: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """New rows of the given schema. ``compute`` turns each single row of ``blocks`` into one array for each column."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -82,28 +96,40 @@ def with_sums(blocks: DataFrame, name: str, tally: Tally, buckets: int) -> DataF
         keys, (data, offsets) = keys[ascending], to_varints(values[ascending].ravel())
         bucket = ((keys >> 32) * buckets >> 32).view(np.int64)
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-        sender = np.full(len(cuts) - 1, block["block"][0].as_py())
-        return bucket[cuts[:-1]], sender, binaries(keys, cuts), binaries(data, offsets[cuts * values.shape[1]])
-
-    asked = map_blocks(blocks, ask, "bucket long, sender long, keys binary, values binary")
-    replies = asked.groupBy("bucket").applyInArrow(_reply, "bucket long, sender long, sums binary")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "sums")))["sums"]
+        sender, is_long = np.full(len(cuts) - 1, block["block"][0].as_py()), np.diff(cuts) >= _KEYS_TO_COMPRESS
+        sent_keys = _recoded(binaries(keys, cuts), is_long, compressed, keys.itemsize)
+        sent_values = _recoded(binaries(data, offsets[cuts * values.shape[1]]), is_long, compressed)
+        return bucket[cuts[:-1]], sender, is_long, sent_keys, sent_values
+
+    address = "bucket long, sender long, is_compressed boolean"
+    asked = map_blocks(blocks, ask, f"{address}, keys binary, values binary")
+    replies = asked.groupBy("bucket").applyInArrow(_reply, f"{address}, sums binary")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "is_compressed", "sums")))
     by_block = replies.groupBy(F.col("sender").alias("block")).agg(in_order.alias(name))
     return blocks.join(large_table(by_block), "block", "left")
 
 
 def read_sums(block: pa.RecordBatch, name: str, keys: np.ndarray) -> Sums:
     """The sums in a column from ``with_sums``, for the ``keys`` that the block sent."""
-    replied = from_varints(flat_bytes(block[name].flatten())[0]).reshape(len(keys), -1)
+    _, is_compressed, sums = block[name].flatten().flatten()
+    replied = from_varints(flat_bytes(_recoded(sums, is_compressed, expanded))[0]).reshape(len(keys), -1)
     flagged = np.empty_like(replied)
     flagged[np.argsort(keys)] = replied
     return Sums(flagged >> 1, (flagged & 1).astype(bool))
 
 
+def _recoded(messages: pa.Array, chosen: Sequence[bool], code: Callable[..., bytes], width: int = 1) -> pa.Array:
+    """The messages, with the chosen ones ``compressed`` or ``expanded``."""
+    coded = [code(message, width) for message in messages.filter(chosen).to_pylist()]
+    return pc.replace_with_mask(messages, chosen, pa.array(coded, messages.type))
+
+
 def _reply(asked: pa.Table) -> pa.Table:
     """Replace each value of a bucket by twice its key's total, plus 1 for the first block that added to it."""
     asked = asked.sort_by("sender")
-    (key_bytes, cuts), (value_bytes, _) = (flat_bytes(asked[name].combine_chunks()) for name in ("keys", "values"))
+    is_compressed = asked["is_compressed"].combine_chunks()
+    key_bytes, cuts = flat_bytes(_recoded(asked["keys"].combine_chunks(), is_compressed, expanded, width=8))
+    value_bytes, _ = flat_bytes(_recoded(asked["values"].combine_chunks(), is_compressed, expanded))
     distinct, key = factorize(key_bytes.view(np.uint64))
     values = from_varints(value_bytes).reshape(len(key), -1)
     for column in values.T:
@@ -115,4 +141,4 @@ def _reply(asked: pa.Table) -> pa.Table:
         column[first[totals > 0]] += 1
     data, offsets = to_varints(values.ravel())
     sums = binaries(data, offsets[cuts // distinct.itemsize * values.shape[1]])
-    return asked.select(["bucket", "sender"]).append_column("sums", sums)
+    return asked.drop_columns(["keys", "values"]).append_column("sums", _recoded(sums, is_compressed, compressed))

@@ -38,8 +38,9 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each document is from those that ``labels`` calls good and not toxic; lower is closer."""
     docs = read_table(spark, sf_dir).select("doc_id", "text")
     good = read_table(spark, sf_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    target = docs.join(lookup_table(good.select("doc_id")), "doc_id", "left_semi")
-    return cross_entropy_difference(docs, target).select("doc_id", "score", "n_tokens")
+    marks = lookup_table(good.select("doc_id", F.lit(True).alias("is_good")).distinct())
+    scored = cross_entropy_difference(docs.join(marks, "doc_id", "left"), F.col("is_good"))
+    return scored.select("doc_id", "score", "n_tokens")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,19 +9,21 @@ to the blocks that hold it. There is one such exchange for the vocabulary, and o
 to the empty n-gram. Each block then has all the counts that its own probabilities need.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vadose.llm.batches import GOLDEN, Words, factorize, flat_bytes, hash_strings, map_slices, mix, offsets_of
-from vadose.llm.block_sums import Sums, from_varints, map_blocks, read_sums, to_varints, with_sums
-from vadose.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_results
+from vadose.llm.batches import GOLDEN, Words, factorize, hash_strings, mix, offsets_of, slices
+from vadose.llm.block_sums import Sums, compressed, expanded, from_varints, map_blocks, read_sums, to_varints, with_sums
+from vadose.llm.documents import KEY, KEY_SCHEMA, key_columns, text_or_empty, with_results
 from vadose.llm.ngrams import END, SHAPE_COUNT, START, estimate_discounts, shape_ids
-from vadose.storage import store_observing
 
 # Working on a block of this much text takes some 250 MB.
 BLOCK_BYTES = 8 << 20
@@ -31,11 +33,15 @@ _TARGET, _BACKGROUND = _MODELS = (0, 1)
 # count of 1, 2 and more. The empty n-gram also has the number of known words and, for each length, how many n-grams
 # have a count of 1 to 4.
 _COUNT, _TOTAL, _FOLLOWERS, _KNOWN_WORDS, _HAVING = 0, 1, slice(2, 5), 5, slice(6, None)
-_PACKED = (*KEY, "lengths", "words", "shapes", "spelling")
+# For each model, the column that says whether a text counts towards it.
+_MEMBERSHIP = ("in_target", "in_background")
+_PACKED = (*KEY, *_MEMBERSHIP, "lengths", "words", "shapes", "spelling")
+# What a row counts for in a block besides its text.
+_ROW_BYTES = 64
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, target: DataFrame | Column, order: int = 2, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add ``n_tokens`` and ``score``: the loss under a model of ``target`` less that under a model of all ``docs``.
 
@@ -45,15 +51,18 @@ def cross_entropy_difference(
     empty target gives a model under which all shapes are equally likely. Documents that are themselves part of the
     target score lower than others of their kind, and more so the smaller the target is.
 
+    The target is a table of texts, or a condition on ``docs``, which saves reading those texts twice; null is false.
     No n-gram is pruned; words and n-grams are told apart by 64-bit hashes. A block ends with the text that reaches
     ``block_bytes``, however long that is, and its size changes no score.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
-    of_target = _blocks(target.select(F.lit(0).alias("doc_id"), "text"), _TARGET, block_bytes)
-    both = of_target.union(_blocks(docs, _BACKGROUND, block_bytes))
-    blocks, seen = store_observing(both.withColumn("block", F.monotonically_increasing_id()), blocks=F.count("*"))
-    buckets = max(seen["blocks"], 1)
+    if isinstance(target, Column):
+        texts = _texts(docs, F.coalesce(target, F.lit(False)), True)
+    else:
+        texts = _texts(docs, False, True).union(_texts(target.select(F.lit(0).alias("doc_id"), "text"), True, False))
+    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    blocks, buckets = _blocks(texts, block_bytes), size // block_bytes + 1
     blocks = with_sums(blocks, "vocabulary", _tally_words, buckets)
     for length in range(order, -1, -1):
         blocks = with_sums(blocks, f"length_{length}", partial(_tally_ngrams, order=order, length=length), buckets)
@@ -61,24 +70,35 @@ def cross_entropy_difference(
     return with_results(docs, scores.dropDuplicates(KEY))
 
 
-def _blocks(docs: DataFrame, model: int, block_bytes: int) -> DataFrame:
-    """A row for each block of texts: its distinct words, the frequent ones first, and the texts as their numbers."""
+def _texts(docs: DataFrame, *membership: Column | bool) -> DataFrame:
+    columns = key_columns() | dict(zip(_MEMBERSHIP, map(F.lit, membership))) | {"text": text_or_empty()}
+    return docs.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """A row for each block of texts: its distinct words, the frequent ones first, and the texts as their numbers.
+
+    All exchanges read the blocks from one shuffle. The texts are sorted, so that a task that runs again cuts the same
+    blocks, and a block's number depends on its content, so that it can never be given the replies to another.
+    """
 
-    def pack(batch: pa.RecordBatch) -> list:
-        words = Words.of(batch["text"])
-        by_frequency = np.argsort(-words.frequencies(), kind="stable")
-        spellings, numbers = words.spellings.take(by_frequency), np.argsort(by_frequency)[words.spelling]
-        keys = (batch[name].to_numpy() for name in KEY)
-        shapes = shape_ids(spellings).astype(np.uint8)
-        arrays = (*keys, words.counts, hash_strings(spellings), shapes, to_varints(numbers)[0])
-        return [[array.tobytes()] for array in arrays]
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, batch in enumerate(slices(batches, block_bytes, _ROW_BYTES), TaskContext.get().partitionId() << 32):
+            words = Words.of(batch["text"])
+            by_frequency = np.argsort(-words.frequencies(), kind="stable")
+            spellings, numbers = words.spellings.take(by_frequency), np.argsort(by_frequency)[words.spelling]
+            of_texts = (batch[name].to_numpy(zero_copy_only=False) for name in (*KEY, *_MEMBERSHIP))
+            of_words = hash_strings(spellings), shape_ids(spellings).astype(np.uint8), to_varints(numbers)[0]
+            parts = [compressed(array.tobytes()) for array in (*of_texts, words.counts, *of_words)]
+            number = xxhash.xxh3_64_intdigest(b"".join(parts), place) - 2**63
+            yield pa.record_batch([[value] for value in (number, *parts)], ["block", *_PACKED])
 
-    schema = ", ".join(f"{name} binary" for name in _PACKED)
-    return map_slices(keyed_texts(docs), pack, schema, block_bytes).withColumn("model", F.lit(model))
+    schema = ", ".join(["block long", *(f"{name} binary" for name in _PACKED)])
+    return texts.sortWithinPartitions(*KEY, *_MEMBERSHIP).mapInArrow(pack, schema).repartition("block")
 
 
 def _unpacked(block: pa.RecordBatch, name: str, element: type = np.uint8) -> np.ndarray:
-    return flat_bytes(block[name])[0].copy().view(element)
+    return np.frombuffer(expanded(block[name][0].as_py()), element)
 
 
 class _Level(NamedTuple):
@@ -94,8 +114,7 @@ class _Ngrams:
 
     def __init__(self, block: pa.RecordBatch, order: int):
         words, lengths = _unpacked(block, "words", np.uint64), _unpacked(block, "lengths", np.int64)
-        self.block, self.model = block, block["model"][0].as_py()
-        self.vocabulary = read_sums(block, "vocabulary", words)
+        self.block, self.vocabulary = block, read_sums(block, "vocabulary", words)
         self.n_tokens, self.starts = lengths + 1, offsets_of(lengths + 2)[:-1]
         ids = np.where(self.vocabulary.totals[:, 0] > 1, words, _unpacked(block, "shapes"))
         edges, marks = np.repeat(offsets_of(lengths), 2)[1:-1], np.tile([START, END], len(lengths))
@@ -119,37 +138,40 @@ class _Ngrams:
         sums = read_sums(self.block, f"length_{length}", keys)
         return Sums(*(part.reshape(len(keys), -1, len(_MODELS)) for part in sums))
 
-    def owned_counts(self, length: int) -> np.ndarray:
-        return self.sums(length).owned()[:, _COUNT, self.model]
+    def occurrences(self, model: int) -> np.ndarray:
+        """How often the block's texts of one model have each of the longest n-grams."""
+        is_counted = np.repeat(_unpacked(self.block, _MEMBERSHIP[model], bool), self.n_tokens + 1)
+        is_counted[self.starts] = False
+        return np.bincount(self.ending[is_counted], minlength=len(self.levels[-1].keys))
 
 
 def _tally_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words of a block, and how often the target has each of them there."""
-    words = _unpacked(block, "words", np.uint64)
-    if block["model"][0].as_py() != _TARGET:
-        return words, np.zeros((len(words), 1), np.int64)
-    return words, np.bincount(from_varints(_unpacked(block, "spelling")), minlength=len(words))[:, None]
+    words, spelling = _unpacked(block, "words", np.uint64), from_varints(_unpacked(block, "spelling"))
+    in_target = np.repeat(_unpacked(block, _MEMBERSHIP[_TARGET], bool), _unpacked(block, "lengths", np.int64))
+    return words, np.bincount(spelling[in_target], minlength=len(words))[:, None]
 
 
 def _tally_ngrams(block: pa.RecordBatch, order: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of a length, and what the block adds to the figures of its model."""
+    """The n-grams of a length, and what the block adds to their figures in both models."""
     ngrams = _Ngrams(block, order)
     keys = ngrams.levels[length].keys
-    count = partial(np.bincount, minlength=len(keys))
     if length == order:
-        figures = [count(np.delete(ngrams.ending, ngrams.starts))]
-    else:
+        return keys, np.column_stack([ngrams.occurrences(model) for model in _MODELS])
+    count, longer = partial(np.bincount, minlength=len(keys)), ngrams.levels[length + 1]
+    owned_counts = [ngrams.sums(above).owned()[:, _COUNT] for above in range(length + 1, order + 1)]
+
+    def figures_of(model: int) -> np.ndarray:
         # Below the highest order, an n-gram counts the different tokens that it follows.
-        longer, owned = ngrams.levels[length + 1], ngrams.owned_counts(length + 1)
-        figures = [count(longer.suffix[owned > 0]), count(longer.context, owned)]
+        owned = owned_counts[0][:, model]
+        figures = [count(longer.suffix[owned > 0]), count(longer.context, owned).astype(np.int64)]
         figures += [count(longer.context[chosen]) for chosen in (owned == 1, owned == 2, owned > 2)]
-    if length == 0:
-        figures.append(np.count_nonzero(ngrams.vocabulary.owned() > 1))
-        for owned in map(ngrams.owned_counts, range(1, order + 1)):
-            figures += [np.count_nonzero(owned == times) for times in (1, 2, 3, 4)]
-    values = np.zeros((len(keys), len(figures), len(_MODELS)), np.int64)
-    values[:, :, ngrams.model] = np.column_stack(figures)
-    return keys, values.reshape(len(keys), -1)
+        if length == 0:
+            figures.append(np.count_nonzero(ngrams.vocabulary.owned() > 1))
+            figures += [np.count_nonzero(level[:, model] == times) for level in owned_counts for times in (1, 2, 3, 4)]
+        return np.column_stack(figures)
+
+    return keys, np.dstack([figures_of(model) for model in _MODELS]).reshape(len(keys), -1)
 
 
 def _probabilities(levels: list[_Level], figures: list[np.ndarray], vocabulary_size: int) -> np.ndarray:
@@ -166,8 +188,6 @@ def _probabilities(levels: list[_Level], figures: list[np.ndarray], vocabulary_s
 
 
 def _score(block: pa.RecordBatch, order: int) -> list:
-    if block["model"][0].as_py() == _TARGET:
-        return [[]] * (len(KEY) + 2)
     ngrams = _Ngrams(block, order)
     figures = [ngrams.sums(length).totals for length in range(order + 1)]
     size = figures[0][0, _KNOWN_WORDS, _TARGET] + SHAPE_COUNT + 1
@@ -175,4 +195,6 @@ def _score(block: pa.RecordBatch, order: int) -> list:
     differences = np.log(far / near)[ngrams.ending]
     differences[ngrams.starts] = 0
     scores = np.add.reduceat(differences, ngrams.starts) / ngrams.n_tokens
-    return [*(_unpacked(block, name, np.int64) for name in KEY), ngrams.n_tokens, scores]
+    is_scored = _unpacked(block, _MEMBERSHIP[_BACKGROUND], bool)
+    keys = (_unpacked(block, name, np.int64) for name in KEY)
+    return [column[is_scored] for column in (*keys, ngrams.n_tokens, scores)]
