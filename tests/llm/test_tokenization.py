@@ -53,6 +53,11 @@ def test_every_meeting_of_tricky_pieces(name):
     assert_like_the_library(name, [lead + a + b for lead in ("", "x", " ", "\n") for a in TRICKY for b in TRICKY])
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_latin_1_character_before_every_ascii_one(name):
+    assert_like_the_library(name, [f" f{chr(last)}{chr(then)}s" for last in range(0xC0, 0x100) for then in range(0x80)])
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_long_words_and_runs_of_one_symbol(name):
     assert_like_the_library(name, ["a" * 1001, "=" * 777, "ab" * 500, " " * 99 + "x", prose(1, 600).replace(" ", "")])

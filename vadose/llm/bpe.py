@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from vadose.llm.batches import binaries, byte_set, flat_bytes, offsets_of
+from vadose.llm.batches import binaries, byte_set, factorize, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 _NO_MERGE = np.iinfo(np.int32).max
@@ -22,6 +22,8 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # A run of Latin-1 letters is one word under every version of Unicode, and is in composed form already.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _ASCII_LETTER = byte_set(string.ascii_letters.encode())
+# After the byte C3, these complete a Latin-1 letter.
+_LATIN_LETTER_END = byte_set({*range(0x80, 0xC0)} - {0x97, 0xB7})
 # Bytes that start a visible character. Unicode's wider spaces all start with C2, E1, E2 or E3.
 _VISIBLE_START = byte_set({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3})
 
@@ -33,6 +35,11 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if byte in visible else next(stand_ins)) for byte in range(256)]
 
 
+def _among(content: bytes, members: np.ndarray) -> np.ndarray:
+    """Which bytes are in a ``byte_set``. Unlike indexing, this doesn't first widen every byte to eight."""
+    return np.frombuffer(content.translate(members.tobytes()), bool)
+
+
 class MergeRules:
     """Merges as sorted keys of their two symbols. ``rules`` has a row (left, right, merged) for each, by rank."""
 
@@ -44,9 +51,10 @@ class MergeRules:
         self._merged = rules[:, 2].astype(np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) << 32 | right
+        # Pairs repeat a lot, and finding the distinct ones costs less than searching for all.
+        keys, which = factorize(left.astype(np.int64) << 32 | right)
         found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE)
+        return np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE).take(which)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """The tokens of words whose symbols lie end to end. Each round merges the lowest-ranked pair of every word."""
@@ -111,14 +119,16 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text among them."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _ASCII_LETTER.take(data[:-1]) & self._ends_word.take(data[1:])
-        is_cut[:-2] |= (data[:-1] == 0x20) & self._follows_space.take(data[1:])
+        content, is_cut = data.tobytes(), np.zeros(len(data) + 1, bool)
+        is_cut[2:] = (data[:-1] == 0xC3) & _among(content, _LATIN_LETTER_END)[1:]
+        is_cut[1:] |= _among(content, _ASCII_LETTER)
+        is_cut[:-1] &= _among(content, self._ends_word)
+        is_cut[:-2] |= (data[:-1] == 0x20) & _among(content, self._follows_space)[1:]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = binaries(data, cuts).dictionary_encode()
         ids = self._recall(segments.dictionary.cast(pa.string())).take(segments.indices)
-        return ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return ids.values.to_numpy().view(np.uint32).astype(ID_TYPE, copy=False), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of these ids. A file without a decoder gives its tokens as they are spelled, with spaces."""

@@ -62,11 +62,14 @@ class _Mixture:
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of all lower symbols, and that of the symbol itself."""
-        low = self._mass_below(symbols)
-        return low.astype(np.uint64), (self._mass_below(symbols + 1) - low).astype(np.uint64)
+        size = self._base_weight * self._base.take(symbols) + np.add(*(self._spikes * (self._guesses == symbols)))
+        return self._mass_below(symbols).astype(np.uint64), size.astype(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the targets: the lowest guess not passed, unless order 0 stops earlier."""
+        if self._symbol_at is None:
+            every_symbol = np.arange(len(self._base), dtype=np.min_scalar_type(-len(self._base)))
+            self._symbol_at = np.repeat(every_symbol, self._base)
         is_passed = self._mass_below(self._guesses + 1) <= targets
         in_base = (targets - np.add(*(self._spikes * is_passed))) // self._base_weight
         lowest_guess = np.minimum(*(self._guesses | is_passed * np.int32(1 << ID_BITS)))
@@ -97,9 +100,9 @@ class _Mixture:
 
     def _estimate(self) -> None:
         self._weights = _shares(self._right, _WEIGHT_BITS)
-        base = _shares(2 * self._unguessed[1:] + 1, _BASE_BITS - self._spare_bits)
-        self._below = np.cumsum(np.append(0, base), dtype=np.int32)
-        self._symbol_at = np.repeat(np.arange(len(base), dtype=np.int32), base)
+        self._base = _shares(2 * self._unguessed[1:] + 1, _BASE_BITS - self._spare_bits)
+        self._below = np.cumsum(np.append(0, self._base), dtype=np.int32)
+        self._symbol_at = None
 
 
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
