@@ -128,7 +128,8 @@ class BytePairCodec:
         cuts = np.flatnonzero(is_cut)
         segments = binaries(data, cuts).dictionary_encode()
         ids = self._recall(segments.dictionary.cast(pa.string())).take(segments.indices)
-        return ids.values.to_numpy().view(np.uint32).astype(ID_TYPE, copy=False), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        flat = ids.values.to_numpy().view(np.uint32).astype(ID_TYPE, copy=False)
+        return flat, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of these ids. A file without a decoder gives its tokens as they are spelled, with spaces."""
