@@ -352,3 +352,24 @@ def test_rows_are_never_misnumbered_if_the_splits_change_between_the_passes(spar
     set_option("spark.sql.files.maxPartitionBytes", "30")
     with pytest.raises(Exception, match="A.csv was cut differently"):
         records.collect()
+
+
+@pytest.mark.parametrize(("limit", "joins"), [(1000, False), (70, True)])
+def test_small_exports_are_read_back_by_name_and_large_ones_alike(spark, tmp_path, monkeypatch, capsys, limit, joins):
+    monkeypatch.setattr(wide_csv, "WHOLE_FILE_BYTES", limit)
+    header, folder = "network,station,Latitude,Longitude,2024-01-01", "satellite_data/asia/NDVI"
+    tables = {
+        "QUOTED.csv": f'{header}\r\nA,"two\n\n""lines""",1,2,0.5\r\n\r\nA,Süd,1,2,\n',
+        "SMALL.csv": f"{header}\nB,cut\n",
+        "EMPTY.csv": "",
+        "UNWANTED.csv": f"{header}\nC,S,1,2,3\n",
+    }
+    write_tree(tmp_path / folder, tables)
+    names = ["QUOTED", "SMALL", "SMALL", "EMPTY", "MISSING"]
+    outputs, layout = frame(spark, "output string", [(f"{folder}/{name}",) for name in names]), wide_csv.FEATURE_TABLES
+    records = wide_csv.exported_records(outputs, str(tmp_path), layout)
+    assert tuples(records.select(F.col("cells")[0], "row_no", F.col("cells")[1], F.explode(layout.inner_cells()))) == [
+        ("A", 0, 'two\n\n"lines"', "0.5"), ("A", 1, "Süd", ""), ("B", 0, "cut", None),
+    ]
+    records.explain()
+    assert ("Join" in capsys.readouterr().out) == joins

@@ -53,7 +53,7 @@ class SiteRollup:
 
     def manifest(self) -> DataFrame:
         """Each site table as it is stored now, with its ``status`` in this run and its sites, dates and values."""
-        cells = SITE_TABLES.dated_cells()["cell"]
+        cells = SITE_TABLES.inner_cells()
         stored = exported_records(self.outputs, self.root, SITE_TABLES).groupBy(*SITE_TABLES.key_columns()).agg(
             F.count("*").alias("site_count"),
             F.max(F.size(cells)).cast("long").alias("date_count"),
