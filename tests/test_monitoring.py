@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.support import assert_same_rows, day, frame, reading, table, tuples
 from vadose.jobs.monitoring import read_moisture_maps, write_drought_classes, write_moisture_maps
 from vadose.operators import dynamics
-from vadose.operators.drought import drought_classes
+from vadose.operators.drought import drought_classes, valid_history
 from vadose.operators.gridding import gridded_moisture
 
 DAYS = "sensor_key long, date date, sm_mean double"
@@ -90,6 +91,21 @@ def test_one_sensors_jump_is_found_and_that_of_the_whole_station_is_not(spark, l
     assert_same_rows(dynamics.level_shifts(sensors, days), [(0, on(100), 0.125, count - 1, 0.125), *opposite])
 
 
+def test_small_stations_are_compared_without_storing_steps_and_like_large_ones(spark, capsys):
+    names = ["Hill"] * 5 + ["Vale"] * 4 + ["Dale"] * 2 + ["Lone"]
+    sensors = table(spark, "sensors", [{"sensor_key": key, "station": name} for key, name in enumerate(names)])
+    rows = [(key, on(n), key**2 / 128 * (n >= 40)) for key in range(len(names)) for n in range(key, 80)]
+    days = valid_history(frame(spark, DAYS, rows + rows[::7]))
+    shifts = dynamics.level_shifts(sensors, days, day_count=len(rows))
+    shifts.explain()
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"Exchange \w+partitioning\((\w+)", plan)
+    assert "sm_mean" in plan and shuffles == ["sensor_key", "station_id", "sensor_key"]
+    found = tuples(shifts)
+    assert (4, on(40), 16 / 128, 4, 13.5 / 128) in found and (5, on(40), 25 / 128, 3, -24 / 128) in found
+    assert_same_rows(dynamics.level_shifts(sensors, days, station_limit=2), found)
+
+
 def test_the_site_at_the_networks_mean_comes_first(spark):
     rows = [("asia", "N", site, 1.0, on(n), site * (n + 1) / 64) for site in (1.0, 2.0, 3.0) for n in range(10)]
     ranked = dynamics.representative_sites(frame(spark, SITE_DAYS, [*rows, ("asia", "N", 1.0, 1.0, on(10), 0.5)]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vadose.functions.statistics import middle_of
 from vadose.functions.values import MOISTURE_RANGE, TOLERANCE
-from vadose.operators.balancing import large_table
+from vadose.operators.balancing import large_table, tasks_for
 from vadose.operators.series import packed_series, padded_series
 from vadose.schemas import NETWORK
 
@@ -15,8 +15,10 @@ CLASSES = (*CLASS_LIMITS, "none", "unknown")
 
 
 def valid_history(history: DataFrame) -> DataFrame:
-    """The plausible daily means of earlier years, each once."""
-    return history.where(F.col("sm_mean").between(*MOISTURE_RANGE)).dropDuplicates(["sensor_key", "date"])
+    """The plausible daily means of earlier years, each once. Work by sensor that follows needs no further shuffle."""
+    plausible = history.where(F.col("sm_mean").between(*MOISTURE_RANGE))
+    by_sensor = plausible.repartition(tasks_for(history.sparkSession, history.count()), "sensor_key")
+    return by_sensor.dropDuplicates(["sensor_key", "date"])
 
 
 def drought_classes(days: DataFrame, history: DataFrame, window_days: int = 15, fewest_days: int = 20) -> DataFrame:

@@ -1,14 +1,14 @@
 """How series behave over time: drying after rain, lasting jumps, and steadiness against the network.
 
-Windows run over the days of one sensor, which the calendar bounds. Whatever compares the members of a station or a
-network does so by a range sort or an aggregate, so these can be of any size.
+Windows run over the days of one sensor, which the calendar bounds. Whatever compares the members of a large station or
+a network does so by a range sort or an aggregate, so these can be of any size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vadose.functions.values import TOLERANCE
-from vadose.operators.balancing import large_table, lookup_table
+from vadose.operators.balancing import large_table, lookup_table, split_off, tasks_for
 from vadose.operators.ranking import with_position
 from vadose.schemas import NETWORK, PRECIPITATION, SITE, STATION
 from vadose.storage import materialize
@@ -17,7 +17,10 @@ from vadose.storage import materialize
 WET_RAIN, WET_RISE = 1.0, 0.01
 # A soil is taken to dry towards this much less than its driest day.
 RESIDUAL_MARGIN = 0.01
+# Up to so many sensors of a station are compared within one task.
+STATION_SENSOR_LIMIT = 128
 _LEAST_DECAY = 1e-6
+_STATION_DAY = ["station_id", "day"]
 
 
 def drydown_rates(sensors: DataFrame, valid_days: DataFrame, rain: DataFrame, fewest_days: int = 5) -> DataFrame:
@@ -65,13 +68,23 @@ def drydown_rates(sensors: DataFrame, valid_days: DataFrame, rain: DataFrame, fe
 
 
 def level_shifts(
-    sensors: DataFrame, valid_days: DataFrame, least_shift: float = 0.05, span_days: int = 30, fewest_days: int = 20
+    sensors: DataFrame,
+    valid_days: DataFrame,
+    least_shift: float = 0.05,
+    span_days: int = 30,
+    fewest_days: int = 20,
+    *,
+    day_count: int | None = None,
+    station_limit: int = STATION_SENSOR_LIMIT,
 ) -> DataFrame:
     """The dates on which a sensor jumps against the others of its station, as after a replacement or recalibration.
 
     Its ``step`` is its mean over the span from a date on less that over the span before, each of ``fewest_days`` or
     more. The ``shift`` is that less the median step of its neighbours, which takes out the weather. Within a span on
     either side, only the greatest shift is reported, and of equal ones the first.
+
+    ``day_count``, roughly the rows of ``valid_days``, spares computing them just to size the tasks. Stations with more
+    sensors than ``station_limit`` are spread over many tasks. Neither changes the result.
     """
     timeline = Window.partitionBy("sensor_key").orderBy("day")
 
@@ -79,22 +92,26 @@ def level_shifts(
         span = timeline.rangeBetween(first, first + span_days - 1)
         return F.when(F.count("*").over(span) >= fewest_days, F.avg("sm_mean").over(span))
 
-    dated = valid_days.withColumn("day", F.unix_date("date"))
+    tasks = tasks_for(valid_days.sparkSession, valid_days.count() if day_count is None else day_count)
+    dated = valid_days.repartition(tasks, "sensor_key").withColumn("day", F.unix_date("date"))
     steps = dated.select("sensor_key", "day", (mean(0) - mean(-span_days)).alias("step")).dropna()
-    station_day = [*STATION, "day"]
-    placed = materialize(steps.join(sensors.select("sensor_key", *STATION), "sensor_key"))
-    ranked = with_position(placed, station_day, ["step"]).where(F.col("group_size") > 1)
-
-    # Whichever step is left out, the middle of the others lies among the three in the middle of all.
-    others, size = F.col("group_size") - 1, F.abs("shift")
-    place = F.col("position") - F.shiftright(others - 1, 1)
-    middles = ranked.where(place.between(0, 2)).groupBy(*station_day)
-    middles = middles.agg(F.array(*(F.max(F.when(place == n, F.col("step"))) for n in range(3))).alias("middle"))
+
+    # A number stands for the station's three names, which would outweigh the steps in a shuffle.
+    stations = sensors.groupBy(*STATION).count().where(F.col("count") > 1)
+    stations = materialize(stations.withColumn("station_id", F.monotonically_increasing_id()))
+    members = sensors.select("sensor_key", *STATION).join(stations, list(STATION)).select("sensor_key", "station_id")
+    placed = steps.join(lookup_table(members), "sensor_key")
+    placed, crowded = split_off(placed, stations.where(F.col("count") > station_limit).select("station_id"))
+    ranked = _ranked_in_tasks(placed.repartition(tasks, "station_id"))
+    if crowded is not None:
+        ranked = ranked.unionByName(_ranked_in_ranges(crowded))
+
+    others, size, place = F.col("group_size") - 1, F.abs("shift"), F.col("position") - _middle_start()
     lower, upper = (F.get("middle", (n + (n >= place).cast("int")).cast("int")) for n in (F.lit(0), 1 - others % 2))
     before, after = (F.max(size).over(timeline.rangeBetween(*span)) for span in ((-span_days, -1), (1, span_days)))
     is_outdone = F.coalesce((size - before < TOLERANCE) | (after - size >= TOLERANCE), F.lit(False))
     return (
-        ranked.join(large_table(middles), station_day)
+        ranked.where(others > 0)
         .withColumn("shift", F.col("step") - (lower + upper) / 2)
         .where(least_shift - size < 2 * TOLERANCE)
         .withColumn("is_outdone", is_outdone)
@@ -104,6 +121,31 @@ def level_shifts(
     )
 
 
+def _middle_start() -> Column:
+    """Whichever step is left out, the middle of the others lies among the three from this position on."""
+    return F.shiftright(F.greatest(F.col("group_size") - 2, F.lit(0)), 1)
+
+
+def _ranked_in_tasks(steps: DataFrame) -> DataFrame:
+    """Add each step's ``position`` among the ``group_size`` of its station and day, and their three ``middle`` ones."""
+    by_step = Window.partitionBy(*_STATION_DAY).orderBy("step")
+    in_order = F.collect_list("step").over(by_step.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        steps.withColumns({"position": (F.row_number().over(by_step) - 1).cast("long"), "steps": in_order})
+        .withColumn("group_size", F.size("steps").cast("long"))
+        .withColumn("middle", F.slice("steps", (_middle_start() + 1).cast("int"), 3))
+        .drop("steps")
+    )
+
+
+def _ranked_in_ranges(steps: DataFrame) -> DataFrame:
+    """Like ``_ranked_in_tasks``, for stations of any size, at the cost of several shuffles."""
+    ranked, place = with_position(steps, _STATION_DAY, ["step"]), F.col("position") - _middle_start()
+    middles = ranked.where(place.between(0, 2)).groupBy(*_STATION_DAY)
+    middles = middles.agg(F.array(*(F.max(F.when(place == n, F.col("step"))) for n in range(3))).alias("middle"))
+    return ranked.join(large_table(middles), _STATION_DAY)
+
+
 def representative_sites(site_days: DataFrame, fewest_sites: int = 3, fewest_days: int = 10) -> DataFrame:
     """Rank each network's sites by how steadily their ``soil_moisture`` follows the network's mean.
 
