@@ -37,7 +37,8 @@ def drydown_rates(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_level_shifts(spark: SparkSession, folder: str, least_shift: float = 0.05) -> DataFrame:
     """The dates on which a soil-moisture sensor's history jumps against the other sensors of its station."""
     tables = Tables(spark, folder)
-    return dynamics.level_shifts(soil_moisture(tables.sensors), valid_history(tables.daily_history), least_shift)
+    probes, history = soil_moisture(tables.sensors), tables.daily_history
+    return dynamics.level_shifts(probes, valid_history(history), least_shift, day_count=history.count())
 
 
 def homogenised_history_job(spark: SparkSession, folder: str, least_shift: float = 0.05) -> DataFrame:
