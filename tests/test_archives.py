@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tests.sample_archives import DEEP, DOWNLOADS, HILL, VALE, sensor_path, sensor_text, with_damaged_member
 from tests.support import assert_same_rows, table, time, tuples, write_tree, zip_bytes
 from vadose.jobs.ingest import ReadingStore, build_register
-from vadose.sources.archives import archives_in_folder, archives_in_table, inventory, read_members, scan_members
+from vadose.sources.archives import (
+    archives_in_folder,
+    archives_in_table,
+    inventory,
+    read_members,
+    scan_members,
+    unpacked_size,
+)
 from vadose.sources.sensor_files import SENSOR_FILE, parse_lines
 
 
@@ -137,3 +144,22 @@ def test_a_load_that_stops_before_its_ledger_entry_leaves_no_trace(spark, downlo
     assert store.readings().isEmpty()
     store.load(downloads)
     assert store.readings().count() == 6
+
+
+def test_the_lines_of_one_archive_are_sorted_in_as_many_tasks_as_its_size_calls_for(spark, tmp_path, set_option):
+    set_option("spark.vadose.rowsPerTask", "100")
+    cores, store = spark.sparkContext.defaultParallelism, ReadingStore(spark, str(tmp_path))
+    lines = [f"2024/01/01 {hour}:00 1" for hour in range(15, 25)]
+    members = {sensor_path("NET", f"S{n}"): sensor_text("NET", f"S{n}", *lines) for n in range(20 * cores)}
+    store.load(one_archive(spark, zip_bytes(members)))
+    for kind in ("readings", "quarantine"):
+        assert len(list(tmp_path.glob(f"lines/*/kind={kind}/*.parquet"))) >= 2 * cores
+    assert (store.readings().count(), store.quarantine().count()) == (9 * len(members), len(members))
+
+
+def test_a_damaged_directory_cannot_ask_for_any_number_of_tasks(spark):
+    content = zip_bytes({HILL: "x" * 5000, "notes.txt": "y" * 700})
+    assert unpacked_size(one_archive(spark, content), SENSOR_FILE) == 5000
+    size_field = content.index(b"PK\x01\x02") + 24
+    damaged = content[:size_field] + b"\xff\xff\xff\x7f" + content[size_field + 4 :]
+    assert unpacked_size(one_archive(spark, damaged), SENSOR_FILE) == 1032 * len(content)

@@ -6,13 +6,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vadose.operators.balancing import lookup_table, sized_for_join, spread
+from vadose.operators.balancing import lookup_table, sized_for_join, tasks_for
 from vadose.sinks.stored import StoredTable
-from vadose.sources.archives import read_headers, read_members
+from vadose.sources.archives import read_headers, read_members, unpacked_size
 from vadose.sources.sensor_files import (
     ATTRIBUTE_FILE,
     MEMBER,
     SENSOR_FILE,
+    SHORTEST_READING,
     member_problem,
     parse_headers,
     parse_lines,
@@ -56,8 +57,10 @@ class ReadingStore:
                 return
             archives = archives.join(sized_for_join(new), "archive")
         batch, is_bad = uuid.uuid4().hex, F.col("problem").isNotNull()
-        lines = parse_lines(spread(read_members(archives, SENSOR_FILE)), headers=False)
-        records = lines.select(
+        # The writer sorts all lines of a task by kind, so the number of tasks has to follow the unpacked size.
+        tasks = tasks_for(self.spark, unpacked_size(archives, SENSOR_FILE) // SHORTEST_READING)
+        blocks = read_members(archives, SENSOR_FILE).repartition(tasks, *MEMBER, "first_line")
+        records = parse_lines(blocks, headers=False).select(
             *MEMBER, "line_no", "variable_code", "ts", "value", "quality_flag", "provider_flag", "problem",
             F.when(is_bad, F.col("line")).alias("text"),
             F.when(is_bad, "quarantine").otherwise("readings").alias("kind"),

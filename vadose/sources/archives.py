@@ -32,6 +32,8 @@ BLOCK_CHARACTERS = 1 << 20
 # The continent of an archive that lies directly in the data root.
 NO_CONTINENT = "unassigned"
 
+# Deflate shrinks nothing by more than this.
+_GREATEST_RATIO = 1032
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 _MEMBER = [
     ("archive", pa.string()), ("continent", pa.string()), ("file_path", pa.string()), ("member_index", pa.int32())
@@ -78,6 +80,16 @@ def list_members(archives: DataFrame) -> DataFrame:
     return expand_rows(_dealt_out(archives), _directory_entries, _LISTING)
 
 
+def unpacked_size(archives: DataFrame, pattern: str) -> int:
+    """About how many bytes the members that match ``pattern`` hold, to size tasks by. Nothing is unpacked.
+
+    A damaged directory can claim any size, so it is believed only as far as its archive could hold that much.
+    """
+    members = list_members(archives).where(F.col("file_path").rlike(pattern))
+    claims = members.groupBy("archive", "size_bytes").agg(F.sum(F.col("unpacked_bytes").cast("double")).alias("claim"))
+    return int(claims.agg(F.sum(F.least("claim", F.col("size_bytes") * _GREATEST_RATIO))).first()[0] or 0)
+
+
 def inventory(archives: DataFrame) -> DataFrame:
     """Whether each archive opens, and how many members, sensor files and networks it holds."""
     is_file, is_sensor_file = ~F.col("file_path").endswith("/"), F.col("file_path").endswith(".stm")

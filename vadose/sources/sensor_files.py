@@ -5,6 +5,8 @@ line is the header, and the others read ``yyyy/MM/dd HH:mm value quality_flag pr
 file has a title line and then ``key;unit;depth_from;depth_to;value`` lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ NOT_PARSED = "not_parsed"
 HEADER_FIELDS = (
     "experiment", "network", "station", "latitude", "longitude", "elevation", "depth_from", "depth_to", "instrument",
 )
+# No line with a reading has fewer bytes.
+SHORTEST_READING = len("yyyy/MM/dd HH:mm 0\n")
 
 _READING = (
     r"^[ \t]*+(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}[ \t]++[0-9]{2}:[0-9]{2}[ \t]++" rf"(?:{DECIMAL}|NaN)(?![^ \t])"
@@ -77,11 +81,12 @@ def member_problem() -> Column:
     )
 
 
-def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
+def parse_lines(blocks: DataFrame, headers: bool = True, carried: Sequence[str] = ()) -> DataFrame:
     """One row per non-blank line of the usable members, and one per skipped member or archive.
 
     Line 1 is the header, which is kept only with ``headers``. Any other row is a reading, unless ``problem`` says
     why not; ``line`` then holds the bad line or header, or the error. ``NaN`` is a reading without a value.
+    Further columns of the blocks are ``carried`` on to each of their lines.
     """
     problem, line, fields = F.col("problem"), F.col("line"), F.col("fields")
     is_data, is_blank = problem.isNull() & (F.col("line_no") > 1), F.trim(_untabbed(line)) == ""
@@ -93,7 +98,7 @@ def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
         "provider_flag": F.get(fields, 4),
     }
     return (
-        _numbered_lines(blocks)
+        _numbered_lines(blocks, carried)
         .where(problem.isNotNull() | (~is_blank & (is_data | headers)))
         .withColumn("fields", F.when(is_data & line.rlike(_READING), _fields(line)))
         .withColumns(reading)
@@ -102,7 +107,7 @@ def parse_lines(blocks: DataFrame, headers: bool = True) -> DataFrame:
     )
 
 
-def _numbered_lines(blocks: DataFrame) -> DataFrame:
+def _numbered_lines(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
     """All lines of the usable members. Any other member gives one row with its error or header, or its blocks."""
     is_usable = F.col("problem").isNull()
     lines = (
@@ -111,7 +116,7 @@ def _numbered_lines(blocks: DataFrame) -> DataFrame:
         .when(F.col("problem") == NOT_PARSED, F.array("text"))
         .when(F.col("first_line") == 1, F.array("header"))
     )
-    member = [*MEMBER, "continent", "member_index", "variable_code", "problem"]
+    member = [*MEMBER, "continent", "member_index", "variable_code", "problem", *carried]
     return (
         blocks.select("*", _variable_code(), member_problem().alias("problem"))
         .select(*member, "first_line", F.posexplode(lines).alias("index", "line"))
