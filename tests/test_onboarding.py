@@ -59,3 +59,17 @@ def test_the_query_agrees_with_sql_over_the_parsed_archives(spark, awkward_folde
     assert {row["is_new"] for row in rows} == {True, False} and len({row["sensor_key"] for row in rows}) == len(rows)
     without_new_keys = [tuple((row | {"sensor_key": None} if row["is_new"] else row).values()) for row in rows]
     assert_same_rows(without_new_keys, connection.sql(downloads_sql.ONBOARDED_SENSORS).to_arrow_table())
+
+
+def test_readings_are_merged_in_as_many_tasks_as_their_number_calls_for(spark, tmp_path, set_option):
+    set_option("spark.vadose.rowsPerTask", "12")
+    tasks, holdings = 3 * spark.sparkContext.defaultParallelism, Holdings(spark, str(tmp_path / "out"))
+    dates = [f"{1900 + year}-{month:02}-01" for year in range(tasks) for month in range(1, 13)]
+    hill = {"sensor_key": 1, "depth_from": 0.05, "depth_to": 0.1, "instrument": "Probe mk 2"}
+    earlier = [reading(date, 0.125, sensor_key=1) for date in dates]
+    holdings.start_from(table(spark, "sensors", [hill]), table(spark, "observations", earlier))
+    lines = "\n".join(f"{date.replace('-', '/')} 00:00 0.5" for date in dates[1:])
+    holdings.onboard(archives_in_folder(spark, write_tree(tmp_path / "data", {"africa/a.zip": download(Hill=lines)})))
+    assert all(len(holdings.readings.read_load(load).inputFiles()) > tasks / 2 for load in holdings.readings.loads())
+    assert holdings.readings.read().rdd.getNumPartitions() == 2 * tasks
+    assert tuples(holdings.summary().select("reading_count", "value_sum")) == [(len(dates), len(dates) / 2 - 0.375)]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from vadose.functions.values import finite
-from vadose.operators.balancing import lookup_table, spread
+from vadose.operators.balancing import lookup_table, tasks_for
 from vadose.operators.ranking import with_position
 from vadose.schemas import STATION, TABLES
 from vadose.sinks.stored import StoredTable
-from vadose.sources.archives import read_headers, read_members
+from vadose.sources.archives import read_headers, read_members, unpacked_size
 from vadose.sources.sensor_files import (
     ATTRIBUTE_FILE,
     MEMBER,
     SENSOR_FILE,
+    SHORTEST_READING,
     member_problem,
     parse_headers,
     parse_lines,
@@ -76,8 +77,7 @@ class Holdings:
 
         keyed = usable.select(*MEMBER, "modified_at", _identity()).join(self._keys(), "identity").drop("identity")
         keyed = lookup_table(keyed.withColumnRenamed("modified_at", "delivered_at"))
-        lines = parse_lines(spread(read_members(archives, SENSOR_FILE)), headers=False)
-        self.readings.append(_current(lines.where(F.col("problem").isNull()).join(keyed, list(MEMBER))), load)
+        self.readings.append(_downloaded(archives, keyed), load)
 
         problem = F.coalesce("problem", F.when(F.col("sensor_key").isNull(), "unknown_variable"))
         outcomes = headers.join(keyed, list(MEMBER), "left").withColumn("problem", problem)
@@ -89,7 +89,8 @@ class Holdings:
         """Each sensor that has downloaded files, with their number and the count and sum of all its readings."""
         files = self.members.read().dropna(subset="sensor_key").groupBy("sensor_key")
         files = lookup_table(files.agg(F.count_distinct(*MEMBER).alias("file_count")))
-        readings = self.readings.read().join(files, "sensor_key", "left_semi").groupBy("sensor_key")
+        touched = self.readings.read_uncombined().join(files, "sensor_key", "left_semi")
+        readings = _current(touched).groupBy("sensor_key")
         totals = readings.agg(F.count("*").alias("reading_count"), F.sum("value").alias("value_sum"))
         described = self.register.read().join(files, "sensor_key").join(totals, "sensor_key", "left")
         counts = ("file_count", "reading_count", "value_sum")
@@ -123,8 +124,23 @@ def _identity() -> Column:
     return F.struct(*IDENTITY).alias("identity")
 
 
-def _current(readings: DataFrame) -> DataFrame:
-    """One reading per sensor and time. A downloaded one replaces any other, and of several the last to come wins."""
+def _downloaded(archives: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The current readings of the ``keyed`` members. Keys are joined to whole blocks of text, not to each line."""
+    tasks = tasks_for(archives.sparkSession, unpacked_size(archives, SENSOR_FILE) // SHORTEST_READING)
+    blocks = read_members(archives, SENSOR_FILE).join(keyed, list(MEMBER)).repartition(tasks, *MEMBER, "first_line")
+    lines = parse_lines(blocks, headers=False, carried=["sensor_key", "delivered_at"])
+    return _current(lines.where(F.col("problem").isNull()), tasks)
+
+
+def _current(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One reading per sensor and time. A downloaded one replaces any other, and of several the last to come wins.
+
+    This aggregate sorts its input, so the rows are first dealt out to ``tasks``, by default as many as their count
+    calls for. A sensor's month stays together, because it then compresses well.
+    """
+    tasks = tasks or tasks_for(readings.sparkSession, readings.count())
+    dealt = readings.withColumn("month", F.trunc(F.col("ts").cast("date"), "month"))
+    dealt = dealt.repartition(tasks, "sensor_key", "month")
     is_downloaded, value = F.col("archive").isNotNull().alias("is_downloaded"), finite("value").alias("value")
     latest = F.max(F.struct(is_downloaded, "delivered_at", *MEMBER, "line_no", value, "quality_flag")).alias("latest")
-    return readings.groupBy("sensor_key", "ts").agg(latest).select("sensor_key", "ts", "latest.*")
+    return dealt.groupBy("sensor_key", "ts", "month").agg(latest).select("sensor_key", "ts", "latest.*")
