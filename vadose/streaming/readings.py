@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vadose.functions.values import MOISTURE_RANGE, finite, is_measured, utc_time
 from vadose.jobs.refresh import RunningDailyStatistics, RunningDailyValues
-from vadose.operators.balancing import large_table
+from vadose.operators.balancing import large_table, tasks_for
 from vadose.operators.daily import reading_date
 from vadose.operators.sensors import soil_moisture
 from vadose.schemas import NETWORK, TABLES
 from vadose.sinks.stored import StoredTable, week_of
-from vadose.storage import materialize, qualify
+from vadose.storage import materialize, qualify, store_observing
 from vadose.streaming.runner import start_stream
 
 
@@ -130,17 +130,28 @@ class ScreenedReadings:
 
     def _screen(self, batch: DataFrame, load: str) -> None:
         is_late = F.col("delivered_at") > F.col("ts") + F.lit(self.allowed_delay)
-        self.accepted.append(self._unseen(batch.where(~is_late)), load)
+        days = batch.groupBy(*NETWORK, reading_date())
+        arrived, on_time = store_observing(
+            days.agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late_count")),
+            rows=F.sum("on_time"),
+            weeks=F.collect_set(F.when(F.col("on_time") > 0, week_of("date"))),
+        )
+        self.accepted.append(self._unseen(batch.where(~is_late), on_time["rows"] or 0, list(on_time["weeks"])), load)
         self.late.append(batch.where(is_late), load)
-        self._tallies.append(self._tally(batch, is_late, self.accepted.read_load(load)), load)
+        self._tallies.append(self._tally(arrived, self.accepted.read_load(load)), load)
+
+    def _unseen(self, rows: DataFrame, row_count: int, weeks: list[str]) -> DataFrame:
+        """The first delivery of each reading that isn't stored yet.
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """The first delivery of each reading that isn't stored yet."""
-        readings = rows.withColumn("value", finite("value")).groupBy(*self._READING)
+        The aggregate and the writer both sort, so the rows are first cut into ranges that fit in memory. A range spans
+        few weeks, and so gives few files.
+        """
+        ranges = rows.withColumns({"value": finite("value"), "week": F.trunc(F.col("ts").cast("date"), "week")})
+        ranges = ranges.repartitionByRange(tasks_for(rows.sparkSession, row_count), "week", "sensor_key", "ts")
+        readings = ranges.groupBy(*self._READING, "week")
         distinct = readings.agg(F.min(F.struct(*self._DETAILS)).alias("first")).select(*self._READING, "first.*")
         if self.accepted.is_new():
             return distinct
-        weeks = rows.agg(F.collect_set(week_of("ts"))).first()[0]
         stored = large_table(self.accepted.read_uncombined().where(F.col("period").isin(weeks)))
         return distinct.join(stored, [distinct[name].eqNullSafe(stored[name]) for name in self._READING], "left_anti")
 
@@ -148,10 +159,7 @@ class ScreenedReadings:
         return tallies.groupBy(*NETWORK, "date").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     @staticmethod
-    def _tally(batch: DataFrame, is_late: Column, fresh: DataFrame) -> DataFrame:
-        arrived = batch.groupBy(*NETWORK, reading_date()).agg(
-            F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late_count")
-        )
+    def _tally(arrived: DataFrame, fresh: DataFrame) -> DataFrame:
         accepted = fresh.groupBy(*NETWORK, reading_date()).agg(F.count("*").alias("accepted_count"))
         counts = arrived.join(accepted, [*NETWORK, "date"], "left").fillna({"accepted_count": 0})
         return counts.withColumn("repeat_count", F.col("on_time") - F.col("accepted_count"))
