@@ -5,7 +5,11 @@ import pytest
 
 from tests.sample_archives import sensor_path, sensor_text
 from tests.support import arrow_table, time, tuples, zip_bytes
+from vadose.jobs.ingest import ReadingStore
 from vadose.plans import downloads
+from vadose.sources.archives import archives_in_table
+from vadose.sources.tables import Tables
+from vadose.streaming.archives import ingest_archives
 
 
 @pytest.fixture
@@ -23,3 +27,10 @@ def test_stored_readings_are_written_by_more_tasks_than_cores(spark, tmp_path, c
     readings = downloads.archive_readings_load(spark, str(tmp_path))
     assert len(readings.inputFiles()) >= 2 * cores
     assert tuples(readings.select("value")) == [(1.0,)] * 200 * cores
+
+
+def test_a_batch_of_the_stream_is_written_by_more_tasks_than_cores(spark, tmp_path, cores):
+    store = ReadingStore(spark, str(tmp_path / "store"))
+    ingest_archives(archives_in_table(Tables(spark, str(tmp_path)).stream("archives")), store).awaitTermination()
+    assert len(list(tmp_path.glob("store/lines/*/kind=readings/*.parquet"))) >= 2 * cores
+    assert tuples(store.ledger().select("sensor_file_count", "reading_count")) == [(20 * cores, 200 * cores)]
